@@ -1,0 +1,107 @@
+"""Many independent models in one job: one per fire, or one per held-out region."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from burnshed.model.features import feature_vector
+from burnshed.model.forest import CalibratedForest
+from burnshed.model.settings import FOLDS, ForestSettings
+from burnshed.model.training import HELD_OUT, is_grown_on, total_votes, unit_groves, votes_per_step, with_folds, work_units
+from burnshed.operators.arrays import Arrays, map_rows
+from burnshed.operators.calibration import SCORE_STEPS, calibrated, fit_curves
+from burnshed.operators.metrics import score_counts
+from burnshed.operators.partitioning import join_lookup
+from burnshed.workspace import materialize, materialize_measured
+
+
+def fit_and_score_groups(
+    basins: DataFrame, keys: Sequence[str], settings: ForestSettings = ForestSettings(), held_out: Column | None = None
+) -> DataFrame:
+    """Fit a calibrated forest to each group of labelled basins, and score that group with it.
+
+    With ``held_out``, the marked basins are kept out of fitting and calibration, and only they are
+    scored. Returns the keys, ``huc_id``, ``debris_flow``, ``is_trained`` and ``debris_flow_prob``. A group
+    with fewer than three training basins of either label gets no model, and their mean label instead
+    (0.5 if there are none). No group affects another.
+    """
+    keys = list(keys)
+    basins = basins.withColumns(
+        {
+            "is_training": F.lit(True) if held_out is None else ~held_out,
+            "is_scored": F.lit(True) if held_out is None else held_out,
+        }
+    )
+    labels = "count_if(is_training AND debris_flow = 1), count_if(is_training AND debris_flow = 0)"
+    is_large = F.col("group_size") > settings.task_rows
+    groups, found = materialize_measured(
+        basins.groupBy(*keys).agg(
+            F.expr("count(*) AS group_size"),
+            F.expr(f"least({labels}) >= {FOLDS} AS is_trained"),
+            F.expr("coalesce(avg(debris_flow) FILTER (WHERE is_training), 0.5) AS mean_label"),
+        ),
+        large_groups=F.count_if(F.col("is_trained") & is_large),
+        packed_basins=F.sum(F.when(~is_large, F.col("group_size"))),
+    )
+    sized = join_lookup(basins, groups, keys, spread_by=["huc_id"])
+
+    parts = [_score_packed_groups(sized.where(F.col("is_trained") & ~is_large), keys, found["packed_basins"] or 0, settings)]
+    if found["large_groups"]:
+        # Each of these fits fills the cluster by itself, so they run one after another.
+        large = materialize(sized.where(F.col("is_trained") & is_large).repartitionByRange(*keys, "huc_id"))
+        for group in groups.where(F.col("is_trained") & is_large).select(*keys).toLocalIterator():
+            parts.append(_score_large_group(large, group, settings).select(parts[0].columns))
+    untrained = sized.where("is_scored AND NOT is_trained").withColumnRenamed("mean_label", "debris_flow_prob")
+    trained = reduce(DataFrame.unionByName, parts).withColumn("is_trained", F.lit(True))
+    return trained.unionByName(untrained.select(trained.columns))
+
+
+def _score_packed_groups(basins: DataFrame, keys: list[str], count: int, settings: ForestSettings) -> DataFrame:
+    features = feature_vector(basins, settings.features).alias("features")
+    examples = basins.select(*keys, "huc_id", features, "debris_flow", "is_training", "is_scored")
+    folded = with_folds(examples.where("is_training"), keys, settings.seed).unionByName(
+        examples.where("NOT is_training").withColumn("fold", F.lit(HELD_OUT))
+    )
+    units = work_units(folded.drop("is_training"), keys, range(FOLDS), count, settings.trees)
+    basin = "huc_id string, debris_flow int, is_scored boolean, calibrates boolean"
+    scores = materialize(
+        map_rows(units, partial(_unit_votes, settings=settings), [*keys, "fold"], f"{basin}, votes bigint")
+        .groupBy(*keys, "fold", "huc_id", "debris_flow", "is_scored", "calibrates")
+        .agg((F.rint(F.sum("votes") / votes_per_step(settings)) / SCORE_STEPS).alias("prob"))
+    )
+    forest = [*keys, "fold"]
+    curves = fit_curves(score_counts(scores.where("calibrates"), forest), forest, settings.calibration)
+    return (
+        join_lookup(scores.where("is_scored"), curves, forest, spread_by=["huc_id"])
+        .withColumn("prob", calibrated(settings.calibration, F.col("prob"), F.col("curve")))
+        .groupBy(*keys, "huc_id", "debris_flow")
+        .agg(mean_over_folds().alias("debris_flow_prob"))
+    )
+
+
+def mean_over_folds() -> Column:
+    """The mean of a basin's ``prob`` in each ``fold``, added in a fixed order so that reruns agree to the last digit."""
+    return F.expr(f"({' + '.join(f'max(prob) FILTER (WHERE fold = {fold})' for fold in range(FOLDS))}) / {FOLDS}")
+
+
+def _unit_votes(unit: Arrays, settings: ForestSettings) -> Arrays:
+    """Grow a unit's trees and use them on the spot, since they are far larger than the basins they score."""
+    examples = unit["examples"]
+    wanted = examples["is_scored"] | ~is_grown_on(unit)
+    features = examples["features"][wanted]
+    return {
+        **{name: examples[name][wanted] for name in ("huc_id", "debris_flow", "is_scored")},
+        "calibrates": examples["fold"][wanted] == unit["fold"],
+        "votes": sum(total_votes(grove, features) for grove, _ in unit_groves(unit, settings, settings.trees)),
+    }
+
+
+def _score_large_group(basins: DataFrame, group: Row, settings: ForestSettings) -> DataFrame:
+    for key, value in group.asDict().items():
+        basins = basins.where(F.col(key) == value)
+    model = CalibratedForest(settings).fit(basins.where("is_training"), with_importances=False)
+    return materialize(model.score(basins.where("is_scored")))

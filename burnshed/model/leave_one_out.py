@@ -1,0 +1,111 @@
+"""Holding out one basin at a time, for every fire at once, without growing a forest per basin.
+
+A tree draws each basin independently, and misses it with probability 1/e. The trees that missed a
+basin are therefore a forest grown on the other basins. Growing e times the usual number of trees
+gives every basin a forest of the usual size that never saw it, and each of these gets a
+calibration curve of its own, so a basin's label has no part in its prediction.
+"""
+
+from __future__ import annotations
+
+import math
+from functools import partial
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from burnshed.model.features import feature_vector
+from burnshed.model.grouped import fit_and_score_groups, mean_over_folds
+from burnshed.model.settings import FOLDS, ForestSettings
+from burnshed.model.training import is_grown_on, unit_groves, with_folds, work_units
+from burnshed.model.trees import VOTE_UNIT
+from burnshed.model.validation import SKILL_METRICS, rounded_metrics
+from burnshed.operators.arrays import Arrays, map_rows
+from burnshed.operators.calibration import SCORE_STEPS, isotonic_knots, sigmoid, solve_sigmoid
+from burnshed.operators.metrics import probability_metrics
+from burnshed.operators.partitioning import join_lookup
+from burnshed.workspace import materialize, materialize_measured
+
+# A curve per basin makes the cost grow with the square of a fire's basins. In a larger fire, where one
+# basin more or less no longer changes the model, a fixed number of parts are held out in turn instead.
+ONE_BY_ONE_BASINS = 10_000
+LARGE_FIRE_FOLDS = 5
+
+_BASINS_AT_ONCE = 64
+
+
+def leave_one_basin_out(
+    basins: DataFrame, settings: ForestSettings = ForestSettings(), one_by_one_basins: int = ONE_BY_ONE_BASINS
+) -> DataFrame:
+    """Per fire: its size, the number of folds, and the metrics of its pooled held-out probabilities.
+
+    A fire needs four basins of each label, so that three remain without any one. Others have 0 folds
+    and null metrics.
+    """
+    one_by_one = F.col("n_samples") <= min(one_by_one_basins, settings.task_rows)
+    can_validate = F.expr(f"least(n_positive, n_samples - n_positive) > {FOLDS}")
+    fires, found = materialize_measured(
+        basins.groupBy("fire_id").agg(F.expr("count(*) AS n_samples"), F.expr("count_if(debris_flow = 1) AS n_positive")),
+        basins=F.sum("n_samples"),
+        large_fires=F.count_if(can_validate & ~one_by_one),
+    )
+    sized = join_lookup(basins, fires.where(can_validate), ["fire_id"], spread_by=["huc_id"])
+    cases = _one_by_one(sized.where(one_by_one), found["basins"] or 0, settings)
+    if found["large_fires"]:
+        parts = sized.where(~one_by_one).withColumn("part", F.explode(F.lit(list(range(LARGE_FIRE_FOLDS)))))
+        held_out = F.pmod(F.hash("huc_id", F.lit(settings.seed)), F.lit(LARGE_FIRE_FOLDS)) == F.col("part")
+        scored = fit_and_score_groups(parts, ["fire_id", "part"], settings, held_out)
+        cases = cases.unionByName(scored.selectExpr("fire_id", "huc_id", "debris_flow", "debris_flow_prob AS prob"))
+
+    skill = probability_metrics(materialize(cases), ["fire_id"]).select("fire_id", *rounded_metrics(*SKILL_METRICS))
+    folds = F.when(~can_validate, 0).when(one_by_one, F.col("n_samples")).otherwise(LARGE_FIRE_FOLDS)
+    return fires.withColumn("n_folds", folds).join(skill, "fire_id", "left")
+
+
+def held_out_probabilities(unit: Arrays, settings: ForestSettings) -> Arrays:
+    """What one fold's forest and curve, both made without a basin, predict for it; for every basin of a fire."""
+    examples, grown_on = unit["examples"], is_grown_on(unit)
+    groves = unit_groves(unit, settings, math.ceil(math.e * settings.trees))
+    votes, missed = map(np.concatenate, zip(*((grove.votes(examples["features"]), draws == 0) for grove, draws in groves)))
+    # Which trees may speak for which basin. No tree saw the calibration fold, so it gets the usual number.
+    usable = np.zeros(votes.shape, bool)
+    usable[:, grown_on], usable[: settings.trees, ~grown_on] = missed, True
+
+    calibrating = np.flatnonzero(~grown_on)
+    calibration_votes, labels = votes[:, calibrating].astype(float), examples["debris_flow"][calibrating]
+    probabilities = []
+    for basins in np.array_split(np.arange(grown_on.size), math.ceil(grown_on.size / _BASINS_AT_ONCE)):
+        forests = usable[:, basins].T.astype(float)
+        step = np.maximum(forests.sum(axis=1, keepdims=True), 1) * VOTE_UNIT / SCORE_STEPS
+        own_scores = np.rint((forests * votes[:, basins].T).sum(axis=1, keepdims=True) / step) / SCORE_STEPS
+        scores = np.rint(forests @ calibration_votes / step) / SCORE_STEPS
+        is_other = calibrating != basins[:, None]
+        calibrate = _by_sigmoid if settings.calibration == "sigmoid" else _by_isotonic
+        probabilities.append(calibrate(own_scores, scores, labels, is_other))
+    return {"huc_id": examples["huc_id"], "debris_flow": examples["debris_flow"], "prob": np.concatenate(probabilities)}
+
+
+def _one_by_one(basins: DataFrame, count: int, settings: ForestSettings) -> DataFrame:
+    examples = basins.select("fire_id", "huc_id", feature_vector(basins, settings.features).alias("features"), "debris_flow")
+    units = work_units(with_folds(examples, ["fire_id"], settings.seed), ["fire_id"], range(FOLDS), count, max_batches=1)
+    per_fold = map_rows(
+        units, partial(held_out_probabilities, settings=settings), ["fire_id", "fold"], "huc_id string, debris_flow int, prob double"
+    )
+    return per_fold.groupBy("fire_id", "huc_id", "debris_flow").agg(mean_over_folds().alias("prob"))
+
+
+def _by_sigmoid(own_scores: np.ndarray, scores: np.ndarray, labels: np.ndarray, counted: np.ndarray) -> np.ndarray:
+    centre = scores.mean(axis=1, where=counted, keepdims=True)
+    slope, intercept = solve_sigmoid((scores - centre) * counted, labels * counted, (1 - labels) * counted)
+    return sigmoid(slope * (own_scores - centre) + intercept)[:, 0]
+
+
+def _by_isotonic(own_scores: np.ndarray, scores: np.ndarray, labels: np.ndarray, counted: np.ndarray) -> np.ndarray:
+    def one_basin(own: np.ndarray, others: np.ndarray, kept: np.ndarray) -> np.ndarray:
+        distinct, position, cases = np.unique(others[kept], return_inverse=True, return_counts=True)
+        positives = np.bincount(position, labels[kept])
+        knots = isotonic_knots({"low": distinct, "high": distinct, "positives": positives, "cases": cases})
+        return np.interp(own, knots["scores"], knots["values"])
+
+    return np.concatenate(list(map(one_basin, own_scores, scores, counted)))

@@ -1,0 +1,129 @@
+"""Spreading the training of many forests over the cluster.
+
+*Examples* have the columns that name their model, ``huc_id``, a ``features`` array and the label
+``debris_flow``. A model of bounded size is packed into one row, which is copied once per fold and
+batch of trees, so that all trees of all such models grow in a single Spark stage. A larger model
+is never gathered: MLlib grows its trees from the partitioned rows.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from burnshed.model.settings import FOLDS, ForestSettings
+from burnshed.model.trees import VOTE_UNIT, Grove, bin_features, grow
+from burnshed.operators.arrays import Arrays
+from burnshed.operators.calibration import SCORE_STEPS
+from burnshed.operators.ordering import number_rows
+from burnshed.workspace import fresh_folder
+
+# The fold of examples that a model scores but neither grows nor calibrates on.
+HELD_OUT = -1
+
+_EXAMPLES_PER_BATCH = 2_500
+_MAX_BATCHES = 8
+_EXAMPLES_PER_TASK = 25_000
+# Trees are grown and read a few at a time, so that the working arrays stay in the processor's cache.
+_CACHED_PAIRS = 1 << 16
+
+
+def with_folds(examples: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
+    """Deal each model's positives, and then its negatives, to the folds in a shuffled but repeatable order."""
+    dealt = number_rows(examples, [*keys, "debris_flow"], [F.xxhash64(F.lit(seed), "huc_id"), "huc_id"], "fold")
+    return dealt.withColumn("fold", F.expr(f"int(pmod(if(debris_flow = 1, fold - 1, -fold), {FOLDS}))"))
+
+
+def work_units(examples: DataFrame, keys: Sequence[str], folds: Sequence[int], total_examples: int, max_batches: int) -> DataFrame:
+    """One row per model, ``fold`` and ``batch``, each with all ``examples`` of the model, spread evenly over tasks.
+
+    Every model must be known to have at most ``ForestSettings.task_rows`` examples.
+    """
+    tasks = max(examples.sparkSession.sparkContext.defaultParallelism, math.ceil(total_examples / _EXAMPLES_PER_TASK))
+    batches = f"int(least(ceil(size(examples) / {_EXAMPLES_PER_BATCH}), {min(_MAX_BATCHES, max_batches)}))"
+    others = [name for name in examples.columns if name not in (*keys, "huc_id")]
+    return (
+        examples.groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct("huc_id", *others))).alias("examples"))
+        .withColumns({"batches": F.expr(batches), "fold": F.explode(F.lit(list(folds)))})
+        .selectExpr("*", "explode(sequence(0, batches - 1)) AS batch")
+        .repartition(tasks)
+    )
+
+
+def unit_groves(unit: Arrays, settings: ForestSettings, trees: int) -> Iterator[tuple[Grove, np.ndarray]]:
+    """Grow a work unit's share of a forest of ``trees``, yielding each grove with its bootstrap draws."""
+    examples = unit["examples"]
+    used = is_grown_on(unit)
+    labels = examples["debris_flow"][used].astype(int)
+    bins, thresholds = bin_features(examples["features"][used], settings.max_bins)
+    rng = np.random.default_rng([settings.seed, unit["fold"], unit["batch"]])
+    share, at_once = len(range(unit["batch"], trees, unit["batches"])), max(1, _CACHED_PAIRS // labels.size)
+    for done in range(0, share, at_once):
+        draws = rng.poisson(size=(min(at_once, share - done), labels.size))
+        yield grow(bins, thresholds, labels, draws, settings, rng), draws
+
+
+def is_grown_on(unit: Arrays) -> np.ndarray:
+    """Which examples of a work unit its trees may draw."""
+    return ~np.isin(unit["examples"]["fold"], (unit["fold"], HELD_OUT))
+
+
+def total_votes(grove: Grove, features: np.ndarray) -> np.ndarray:
+    """The sum of a grove's votes for each row."""
+    pieces = np.array_split(features, 1 + len(features) * grove.roots.size // _CACHED_PAIRS)
+    return np.concatenate([grove.votes(piece).sum(axis=0, dtype=np.int64) for piece in pieces])
+
+
+def votes_per_step(settings: ForestSettings) -> float:
+    """A forest's score is its mean vote in whole steps of ``1 / SCORE_STEPS``; this many votes make one step."""
+    return settings.trees * VOTE_UNIT / SCORE_STEPS
+
+
+def distributed_groves(examples: DataFrame, fold: int, total_examples: int, settings: ForestSettings) -> DataFrame:
+    """Have MLlib grow the forest of one fold, and return each of its trees as a grove."""
+    spark = examples.sparkSession
+    # MLlib seeds its bootstrap by partition, so a rerun must find the same rows in the same places.
+    rows = (
+        examples.where(F.col("fold") != fold)
+        .repartition(math.ceil(total_examples / _EXAMPLES_PER_TASK), "huc_id")
+        .sortWithinPartitions("huc_id")
+        .select(array_to_vector("features").alias("features"), F.col("debris_flow").alias("label"))
+    )
+    learner = RandomForestClassifier(
+        numTrees=settings.trees,
+        maxDepth=settings.max_depth,
+        minInstancesPerNode=settings.min_leaf_rows,
+        maxBins=settings.max_bins,
+        featureSubsetStrategy=str(settings.features_per_split),
+        seed=settings.seed + fold,
+    )
+    saved = fresh_folder(spark, "forest")
+    learner.fit(rows).save(saved)
+    node = f"""struct(
+        id,
+        greatest(split.featureIndex, 0) AS feature,
+        coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold,
+        if(leftChild < 0, id, leftChild) AS low,
+        if(leftChild < 0, id, rightChild) AS high,
+        int(rint({VOTE_UNIT} * impurityStats[1] / greatest(impurityStats[0] + impurityStats[1], 1))) AS vote,
+        if(leftChild < 0, 0, gain * (impurityStats[0] + impurityStats[1])) AS gain)"""
+    return (
+        spark.read.parquet(f"{saved}/data")
+        .select("treeID", "nodeData.*")
+        .selectExpr("treeID", f"{node} AS node")
+        .groupBy("treeID")
+        .agg(F.expr("sort_array(collect_list(node)) AS nodes"), F.expr("greatest(sum(node.gain), 1e-9) AS all_gain"))
+        .selectExpr(
+            f"{fold} AS fold",
+            "array(0) AS roots",
+            *(f"nodes.{name}" for name in ("feature", "threshold", "low", "high", "vote")),
+            "transform(nodes.gain, gain -> gain / all_gain) AS gain",
+        )
+    )

@@ -1,0 +1,12 @@
+WITH scored AS (
+    SELECT scenario, huc_id, fire_id, round_even(score * 100, 0) / 100 AS hazard_score,
+           CASE WHEN score < 25 THEN 'Low' WHEN score < 50 THEN 'Moderate' WHEN score < 75 THEN 'High' ELSE 'Critical' END AS risk_tier
+    FROM (
+        SELECT huc_id, fire_id,
+               unnest(['default', 'probability_only', 'severity_only', 'unknown_key']) AS scenario,
+               unnest([0.5 * chance + 0.25 * burn + 0.15 * slope + 0.1 * rain, chance, burn,
+                       0.5 * chance + 0.25 * burn + 0.15 * slope]) * 100 AS score
+        FROM ${scaled_within_fire}
+    )
+)
+SELECT *, risk_tier <> max(risk_tier) FILTER (scenario = 'default') OVER (PARTITION BY huc_id) AS tier_changed FROM scored
