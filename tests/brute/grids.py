@@ -78,9 +78,9 @@ class Grid:
     def touched(self, polygons, crs):
         """A mask of the cells that share area with an outline."""
         mask = np.zeros(self.values.shape, bool)
-        for row, col in touched_cells(polygons, crs, self.crs, self.x0, self.y0, self.dx, self.dy):
-            if 0 <= row < mask.shape[0] and 0 <= col < mask.shape[1]:
-                mask[row, col] = True
+        for polygon in polygons:
+            for row, west, east in _trapezoids(polygon, crs, self):
+                mask[row, max(math.floor(west), 0) : max(math.ceil(east), 0)] = True
         return mask
 
 
@@ -89,29 +89,22 @@ def severity(dnbr):
     return sum(code * ((dnbr >= low) & (dnbr < high)) for code, (low, high) in ranges.items())
 
 
-def touched_cells(polygons, crs, grid_crs, x0, y0, dx, dy):
-    """Cut each polygon into trapezoids, in exact arithmetic, and list the cells that those with an area overlap."""
-    cells = set()
-    for polygon in polygons:
-        edges = []
-        for ring in polygon:
-            points = convert(*np.transpose(ring), crs, grid_crs).T
-            exact = [((Fraction(y0) - Fraction(y)) / Fraction(dy), (Fraction(x) - Fraction(x0)) / Fraction(dx)) for x, y in points]
-            edges += [sorted(pair) for pair in pairwise(exact) if pair[0][0] != pair[1][0]]
-        by_row = defaultdict(list)
-        for (top, start), (bottom, end) in edges:
-            for row in range(math.floor(top), math.ceil(bottom)):
+def _trapezoids(polygon, crs, grid):
+    """Cut a polygon into trapezoids in exact arithmetic; yield the row and column range of each that has an area."""
+    x0, y0, dx, dy = map(Fraction, (grid.x0, grid.y0, grid.dx, grid.dy))
+    by_row = defaultdict(list)
+    for ring in polygon:
+        points = [((y0 - Fraction(y)) / dy, (Fraction(x) - x0) / dx) for x, y in convert(*np.transpose(ring), crs, grid.crs).T]
+        for (top, start), (bottom, end) in map(sorted, pairwise(points)):
+            for row in range(max(math.floor(top), 0), min(math.ceil(bottom), len(grid.values))) if top < bottom else ():
                 lean = (end - start) / (bottom - top)
                 by_row[row].append((max(top, row), min(bottom, row + 1), lean, start - lean * top))
-        for row, lines in by_row.items():
-            crossings = {(b[3] - a[3]) / (a[2] - b[2]) for a, b in combinations(lines, 2) if _cross(a, b)}
-            for upper, lower in pairwise(sorted(crossings | {level for line in lines for level in line[:2]})):
-                present = [(lean * upper + at, lean * lower + at) for top, bottom, lean, at in lines if top <= upper < bottom]
-                present.sort(key=sum)
-                for west, east in zip(present[::2], present[1::2]):
-                    if west != east:
-                        cells.update((row, col) for col in range(math.floor(min(west)), math.ceil(max(east))))
-    return cells
+    for row, lines in by_row.items():
+        crossings = {(b[3] - a[3]) / (a[2] - b[2]) for a, b in combinations(lines, 2) if _cross(a, b)}
+        for upper, lower in pairwise(sorted(crossings | {level for line in lines for level in line[:2]})):
+            present = [(lean * upper + at, lean * lower + at) for top, bottom, lean, at in lines if top <= upper < bottom]
+            present.sort(key=sum)
+            yield from ((row, min(west), max(east)) for west, east in zip(present[::2], present[1::2]) if west != east)
 
 
 def _cross(a, b):

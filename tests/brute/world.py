@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 
 from burnshed.plans.sql import statement
-from tests.brute.grids import Grid, severity, touched_cells
+from tests.brute.grids import Grid, severity
 from tests.brute.water import Water
 
 WINDOWS = (6, 24, 72)
@@ -108,9 +108,12 @@ class World:
     @cached_property
     def rain_points(self):
         """The latitude and longitude of the weather cells that each basin touches."""
-        lattice = ("EPSG:4326", -1 / 128, 1 / 128, 1 / 64, 1 / 64)
+        points = self.sql("rain_revision_upsert")
+        west, north = points.longitude.min(), points.latitude.max()
+        shape = int(np.ptp(points.latitude) * 64) + 1, int(np.ptp(points.longitude) * 64) + 1
+        lattice = Grid(np.empty(shape), "EPSG:4326", west - 1 / 128, north + 1 / 128, 1 / 64, 1 / 64)
         return {
-            basin.huc_id: [(-row / 64, col / 64) for row, col in touched_cells(basin.polygons, basin.crs, *lattice)]
+            basin.huc_id: [(north - row / 64, west + col / 64) for row, col in np.argwhere(lattice.touched(basin.polygons, basin.crs))]
             for basin in self.basins
         }
 
