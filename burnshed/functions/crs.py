@@ -15,6 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from burnshed.functions.staging import evaluate
+
 LONLAT = "EPSG:4326"
 ALBERS = "EPSG:5070"
 UTM_PREFIX = "EPSG:326"
@@ -164,7 +166,6 @@ def convert_coordinates(
     rows: DataFrame, x: Column, y: Column, source: str, target: str, into: tuple[str, str] = ("x", "y")
 ) -> DataFrame:
     """Add the point ``(x, y)`` in the target CRS as two columns, staying within whole-stage codegen."""
-    kept = [f"`{name}`" for name in rows.columns]
     rows = rows.withColumns({"_x": x, "_y": y, "_moves": F.expr(f"{_sql(source)} != {_sql(target)}")})
     for crs, direction in ((source, "inverse"), (target, "forward")):
         alternatives = _alternatives(crs, direction)
@@ -176,8 +177,7 @@ def convert_coordinates(
                     next_x += f"WHEN _moves AND {applies} THEN {step_x} "
                     next_y += f"WHEN _moves AND {applies} THEN {step_y} "
             rows = rows.withColumns({"_x": F.expr(f"{next_x} ELSE _x END"), "_y": F.expr(f"{next_y} ELSE _y END")})
-    # Emitting the result from a generator keeps later filters from being rewritten into copies of the formulas.
-    return rows.selectExpr(*kept, f"inline(array(struct(_x AS {into[0]}, _y AS {into[1]})))")
+    return evaluate(rows, **dict(zip(into, ("_x", "_y")))).drop("_x", "_y", "_moves")
 
 
 def _is_name(crs: str) -> bool:

@@ -13,22 +13,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from burnshed.functions.geometry import converted_geometry
+from burnshed.functions.grid import HEADER
 from burnshed.operators.partitioning import join_lookup
 
-# Both ends of every side of a polygon, sorted along the straight line that the side lies on. Taken
-# two by two they are the polygon's true boundary: a stretch that is traced twice (a spike, or a
-# hole that runs along the shell) has no area beside it and drops out.
+# Every side of a polygon, from a to b, with the straight line that it lies on.
+_SIDES = """
+    flatten(transform(polygon, ring -> zip_with(
+        slice(ring, 1, size(ring) - 1),
+        slice(ring, 2, size(ring) - 1),
+        (a, b) -> struct(
+            try_divide(b.y - a.y, b.x - a.x) AS slope,
+            CASE WHEN a.x = b.x THEN a.x
+                 WHEN a.y = b.y THEN a.y
+                 ELSE (a.y * b.x - b.y * a.x) / (b.x - a.x) END AS intercept,
+            a.x AS xa, a.y AS ya, b.x AS xb, b.y AS yb))))
+"""
+
+# Both ends of every side, sorted along its line. Taken two by two they are the true boundary: a stretch
+# that is traced twice (a spike, or a hole that runs along the shell) has no area beside it and drops out.
 _BOUNDARY_ENDS = """
-    sort_array(flatten(transform(
-        flatten(transform(polygon, ring -> transform(
-            sequence(1, size(ring) - 1), i -> sort_array(array(ring[i - 1], ring[i]))))),
-        side -> transform(side, point -> struct(
-            try_divide(side[1].y - side[0].y, side[1].x - side[0].x) AS slope,
-            CASE WHEN side[0].x = side[1].x THEN point.x
-                 WHEN side[0].y = side[1].y THEN point.y
-                 ELSE (side[0].y * side[1].x - side[1].y * side[0].x) / (side[1].x - side[0].x) END AS intercept,
-            point.x AS x,
-            point.y AS y)))))
+    sort_array(CAST(
+        arrays_zip(sides.slope || sides.slope, sides.intercept || sides.intercept, sides.xa || sides.xb, sides.ya || sides.yb)
+        AS array<struct<slope: double, intercept: double, x: double, y: double>>))
 """
 
 
@@ -81,21 +87,16 @@ def _edges(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
         values = f"flatten(flatten(geometry)).{axis}"
         return f"least((array_max({values}) - array_min({values})) / {size} + 2, {extent})"
 
-    grid = ("dx", "dy", "width", "height")
     return (
         placed.where("geometry IS NOT NULL")
         .withColumn("geometry", converted_geometry("geometry", "outline_crs", "crs"))
         .withColumn("box_cells", F.expr(f"{cells_across('x', 'dx', 'width')} * {cells_across('y', 'dy', 'height')}"))
-        .selectExpr(*keys, *grid, "x0", "y0", "box_cells", "posexplode(geometry) AS (polygon_idx, polygon)")
-        .selectExpr("*", f"{_BOUNDARY_ENDS} AS ends")
-        .selectExpr(
-            *keys,
-            *grid,
-            "box_cells",
-            "polygon_idx",
-            """inline(transform(sequence(0, size(ends) - 2, 2), i -> struct(
-                   ends[i].x - x0 AS x1, y0 - ends[i].y AS y1, ends[i + 1].x - x0 AS x2, y0 - ends[i + 1].y AS y2)))""",
-        )
+        .selectExpr(*keys, *HEADER, "box_cells", "posexplode_outer(geometry) AS (polygon_idx, polygon)")
+        .selectExpr("* EXCEPT (polygon)", f"{_SIDES} AS sides")
+        .selectExpr("* EXCEPT (sides)", f"{_BOUNDARY_ENDS} AS ends")
+        .selectExpr("* EXCEPT (ends)", "ends.x AS xs", "ends.y AS ys")
+        .selectExpr("*", "explode(sequence(0, size(xs) - 2, 2)) AS i")
+        .selectExpr("*", "xs[i] - x0 AS x1", "y0 - ys[i] AS y1", "xs[i + 1] - x0 AS x2", "y0 - ys[i + 1] AS y2")
         .where("x1 != x2 OR y1 != y2")
     )
 

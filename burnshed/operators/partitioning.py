@@ -36,6 +36,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def partition_by_work(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle packed rows by key. Their bytes understate the work in them, so the partitions are never merged."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _size_in_bytes(rows: DataFrame) -> int:
     """The planner's size figure. It starts from file sizes and takes no credit for filters or grouping."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from burnshed.functions.clock import HOURS_PER_DAY, day_number, hour_timestamp
 from burnshed.functions.crs import LONLAT
 from burnshed.functions.grid import cell_centre
+from burnshed.functions.staging import evaluate
 from burnshed.operators.cover import outline_spans, span_cells
 from burnshed.operators.ordering import estimate_percentiles
-from burnshed.operators.partitioning import join_lookup
+from burnshed.operators.partitioning import join_lookup, partition_by_work
 from burnshed.workspace import materialize
 
 POINT = ("latitude", "longitude")
@@ -33,6 +34,7 @@ TRIGGER_WINDOW_H = 24
 GRID_SPACING_DEG = 1 / 64
 
 _OPEN_BOUND_DAYS = 1 << 30
+_TERMS_PER_STEP = 24
 
 
 def pack_days(readings: DataFrame) -> DataFrame:
@@ -52,9 +54,8 @@ def pack_days(readings: DataFrame) -> DataFrame:
 
 def hourly_totals(days: DataFrame, windows: Sequence[int] = WINDOWS_H, series: Sequence[str] = POINT) -> DataFrame:
     """``accum_<w>h_mm`` at every listed hour, null if the window has no reading. ``hour_no`` counts from 1970."""
-    return _listed_hours(_with_recent(days, windows, series)).selectExpr(
-        *series, "day", "hour_no", *(f"{_total_sql(window)} AS accum_{window}h_mm" for window in windows)
-    )
+    totals = _with_totals(_listed_hours(_with_recent(days, windows, series)), windows)
+    return totals.select(*series, "day", "hour_no", *(f"accum_{window}h_mm" for window in windows))
 
 
 def point_peaks(days: DataFrame, windows: Sequence[int] = WINDOWS_H) -> DataFrame:
@@ -76,20 +77,13 @@ def nth_peaks(days: DataFrame, window: int = TRIGGER_WINDOW_H, top_n: int = 3) -
     """
     if top_n < 1:
         raise ValueError(f"top_n must be at least 1; got {top_n}.")
-    complete = f"aggregate({_window_sql(window)}, 0D, (total, mm) -> total + mm)"
-    listed = f"filter(sequence(0, {HOURS_PER_DAY - 1}), hour -> hours[hour] IS NOT NULL)"
-    totals = f"transform({listed}, hour -> struct(day * {HOURS_PER_DAY} + hour AS hour_no, {complete} AS mm))"
-
-    def best(values: str) -> str:
-        return f"slice(sort_array({values}, false), 1, {top_n})"
-
+    total = f"accum_{window}h_mm"
+    totals = _with_totals(_listed_hours(_with_recent(days, [window], POINT)), [window], complete=True)
+    # These lists are bounded by the hours in the calendar.
     per_point = materialize(
-        _with_recent(days, [window], POINT)
-        .selectExpr(*POINT, f"{totals} AS totals")
-        .groupBy(*POINT)
-        .agg(
-            F.expr(best(f"flatten(collect_list({best('totals.mm')}))")).alias("highest"),
-            F.expr(best(f"flatten(collect_list({best('totals')}))")).alias("latest"),
+        totals.groupBy(*POINT).agg(
+            F.expr(f"slice(sort_array(collect_list({total}), false), 1, {top_n}) AS highest"),
+            F.expr(f"slice(sort_array(collect_list(struct(hour_no, {total})), false), 1, {top_n}) AS latest"),
         )
     )
     last_hour = per_point.select(F.expr("max(latest[0].hour_no)")).scalar()
@@ -105,10 +99,10 @@ def nth_peaks(days: DataFrame, window: int = TRIGGER_WINDOW_H, top_n: int = 3) -
 def daily_totals(days: DataFrame, span_days: int = 30) -> DataFrame:
     """Each listed day's rain, and the total and the number of readings over the ``span_days`` ending with it."""
     trailing = Window.partitionBy(*POINT).orderBy("day").rangeBetween(1 - span_days, 0)
-    readings = "filter(hours, mm -> mm IS NOT NULL AND NOT isnan(mm))"
     return (
-        days.selectExpr(*POINT, "day", f"{readings} AS readings")
-        .selectExpr(*POINT, "day", f"{_sum_sql('readings')} AS day_mm", "size(readings) AS readings")
+        days.selectExpr(*POINT, "day", "explode(hours) AS mm")
+        .groupBy(*POINT, "day")
+        .agg(F.expr("sum(nanvl(mm, null)) AS day_mm"), F.expr("count(nanvl(mm, null)) AS readings"))
         .select(
             *POINT,
             F.date_from_unix_date("day").alias("rain_date"),
@@ -187,9 +181,9 @@ def rain_before_reports(
     unlisted = probes.select(*POINT, "day").distinct().join(days, [*POINT, "day"], "left_anti")
     recent = _with_recent(days.unionByName(unlisted, allowMissingColumns=True), windows, POINT)
     totals = (
-        probes.join(recent, [*POINT, "day"])
+        _with_totals(probes.join(recent, [*POINT, "day"]), windows)
         .groupBy(*moment)
-        .agg(*(F.expr(f"max({_total_sql(window)}) AS rain_{window}h_mm") for window in windows))
+        .agg(*(F.max(f"accum_{window}h_mm").alias(f"rain_{window}h_mm") for window in windows))
     )
     return join_lookup(dated, totals, moment, spread_by=["report_id"], how="left").drop("day", "hour")
 
@@ -204,21 +198,30 @@ def fire_rain_quantiles(
     """Estimated percentiles of all 24-hour totals at the points that a fire's basins touch."""
     points = basin_points(outlines, spacing).select("fire_id", *POINT).distinct()
     hours = _listed_hours(_with_recent(days, [TRIGGER_WINDOW_H], POINT).join(points.hint("merge"), list(POINT)))
-    totals = hours.selectExpr("fire_id", f"{_total_sql(TRIGGER_WINDOW_H)} AS total")
+    totals = _with_totals(hours, [TRIGGER_WINDOW_H]).selectExpr("fire_id", "accum_24h_mm AS total")
     fractions = {f"p{percentile}_mm": percentile / 100 for percentile in percentiles}
     return estimate_percentiles(totals, ["fire_id"], "total", fractions, rank_error, "total_count").where("total_count > 0")
 
 
-def _with_recent(days: DataFrame, windows: Sequence[int], series: Sequence[str]) -> DataFrame:
-    """Add ``recent``: the readings of the day and of enough days before it for the longest window, null if missing."""
+def lead_in_days(windows: Sequence[int]) -> int:
+    """How many days before its own the longest window of an hour can reach."""
     if not windows or min(windows) < 1:
         raise ValueError(f"Windows must be at least one hour long; got {list(windows)}.")
-    back = math.ceil((max(windows) - 1) / HOURS_PER_DAY)
-    nearby = Window.partitionBy(*series).orderBy("day").rangeBetween(-back, 0)
-    readings = F.struct("day", F.expr("transform(hours, mm -> nanvl(mm, null))"))
-    one_day = f"coalesce(try_element_at(by_day, earlier), array_repeat(double(null), {HOURS_PER_DAY}))"
-    return days.withColumn("by_day", F.map_from_entries(F.collect_list(readings).over(nearby))).selectExpr(
-        "* EXCEPT (by_day)", f"flatten(transform(sequence(day - {back}, day), earlier -> {one_day})) AS recent"
+    return math.ceil((max(windows) - 1) / HOURS_PER_DAY)
+
+
+def _with_recent(days: DataFrame, windows: Sequence[int], series: Sequence[str]) -> DataFrame:
+    """Add ``recent``: the readings from the end of the day backward, as far as any window reaches; null if missing."""
+    back = lead_in_days(windows)
+    nearby = Window.partitionBy("series_hash", *series).orderBy("day").rangeBetween(-back, 0)
+    no_readings = f"array_repeat(double(null), {HOURS_PER_DAY})"
+    recent = ", ".join(f"coalesce(try_element_at(by_day, day - {age}), {no_readings})" for age in range(back + 1))
+    return (
+        # Spark would not recognize a partitioning by floating-point keys as the one that the window needs.
+        partition_by_work(days.withColumn("series_hash", F.xxhash64(*series)), "series_hash")
+        .withColumn("by_day", F.expr("struct(day, reverse(transform(hours, mm -> nanvl(mm, null))))"))
+        .withColumn("by_day", F.map_from_entries(F.collect_list("by_day").over(nearby)))
+        .selectExpr("* EXCEPT (by_day, series_hash)", f"concat({recent}) AS recent")
     )
 
 
@@ -227,14 +230,19 @@ def _listed_hours(days: DataFrame) -> DataFrame:
     return hours.selectExpr("*", f"day * {HOURS_PER_DAY} + hour AS hour_no")
 
 
-def _window_sql(window: int) -> str:
-    """SQL for the readings of the window that ends with ``hour``, counted back from the end of ``recent``."""
-    return f"slice(recent, hour - {HOURS_PER_DAY - 1 + window}, {window})"
-
+def _with_totals(hours: DataFrame, windows: Sequence[int], complete: bool = False) -> DataFrame:
+    """Add ``accum_<w>h_mm`` at ``hour``. It is null without any reading, or with ``complete`` without all of them.
 
-def _sum_sql(readings: str) -> str:
-    return f"aggregate({readings}, double(null), (total, mm) -> coalesce(total + mm, total, mm))"
-
-
-def _total_sql(window: int) -> str:
-    return _sum_sql(_window_sql(window))
+    The sums are spelled out term by term, which compiles to plain additions, and each window carries
+    on from the next shorter one. A sliding frame would interpret every term of every window.
+    """
+    hours = hours.selectExpr("*", f"{HOURS_PER_DAY - 1} - hour AS newest", "0D AS total")
+    summed = 0
+    for end in sorted({*windows, *range(_TERMS_PER_STEP, max(windows), _TERMS_PER_STEP)}):
+        readings = (f"get(recent, newest + {age})" for age in range(summed, end))
+        terms = readings if complete else (f"coalesce({reading}, 0D)" for reading in readings)
+        hours, summed = evaluate(hours, total=" + ".join(["total", *terms])), end
+        if end in windows:
+            has_reading = f"recent[newest] IS NOT NULL OR array_max(slice(recent, newest + 1, {end})) IS NOT NULL"
+            hours = hours.selectExpr("*", f"if({has_reading}, total, null) AS accum_{end}h_mm")
+    return hours

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from burnshed.functions.burn import STANDARD_RANGES, ClassRanges, severity_code
 from burnshed.functions.grid import HEADER, ground_cell_size
+from burnshed.functions.staging import evaluate
 from burnshed.operators.cover import basin_spans
 from burnshed.operators.ordering import IN_MEMORY_VALUES, aggregate_with_percentiles, estimate_percentiles
 from burnshed.operators.raster import CELL, Raster, Tiles
@@ -133,34 +134,40 @@ def _basin_slopes(dem: Raster, outlines: DataFrame, margin: int) -> DataFrame:
 
 def _with_slope(positions: DataFrame) -> DataFrame:
     at = Tiles.neighbour_sql
-    west, east = "if(col_idx > 0, -1, 0)", "if(col_idx < width - 1, 1, 0)"
-    north, south = "if(row_idx > 0, -1, 0)", "if(row_idx < height - 1, 1, 0)"
-    return positions.selectExpr(
+    steps = positions.selectExpr(
         "*",
-        f"try_divide({at(east=east)} - {at(east=west)}, ({east} - {west}) * cell_x_m) AS grad_x",
-        f"try_divide({at(south=south)} - {at(south=north)}, ({south} - {north}) * cell_y_m) AS grad_y",
-    ).selectExpr("*", "degrees(atan(sqrt(grad_x * grad_x + grad_y * grad_y))) AS slope_deg")
+        "if(col_idx > 0, -1, 0) AS west",
+        "if(col_idx < width - 1, 1, 0) AS east",
+        "if(row_idx > 0, -1, 0) AS north",
+        "if(row_idx < height - 1, 1, 0) AS south",
+    )
+    gradients = evaluate(
+        steps,
+        grad_x=f"try_divide({at(east='east')} - {at(east='west')}, (east - west) * cell_x_m)",
+        grad_y=f"try_divide({at(south='south')} - {at(south='north')}, (south - north) * cell_y_m)",
+    )
+    return gradients.selectExpr("*", "degrees(atan(sqrt(grad_x * grad_x + grad_y * grad_y))) AS slope_deg")
 
 
 def _with_ruggedness(positions: DataFrame, **windows: int) -> DataFrame:
+    """Add ``elevation`` and the index for each window. Squares are summed one row of the windows at a time."""
+
     def steps(window: int) -> range:
         return range(-window_reach(window), window_reach(window) + 1)
 
-    def mirrored_step(index: str, step: int, extent: str) -> str:
-        folded = f"pmod({index} + {step}L, 2L * {extent})"
-        return f"if({index} + {step}L BETWEEN 0 AND {extent} - 1, {step}, int(least({folded}, 2L * {extent} - 1 - {folded}) - {index}))"
-
-    def index(window: int) -> str:
-        rows = (
-            " + ".join(f"pow(get(values, `row {south}` + `col {east}`) - elevation, 2)" for east in steps(window))
-            for south in steps(window)
-        )
-        return f"sqrt({' + '.join(f'({row})' for row in rows)})"
+    def mirrored(step: int, index: str, extent: str) -> str:
+        """SQL for a step along one axis, turned back as often as it meets an edge of the grid."""
+        folded = f"abs(pmod({index} + {step + 0.5}D + {extent}, 2D * {extent}) - {extent})"
+        return f"if({index} + {step}D BETWEEN 0 AND {extent} - 1D, {step}, int({folded}) - {index})" if step else "0"
 
     widest = steps(max(windows.values()))
-    return positions.selectExpr(
-        "*",
-        f"{Tiles.neighbour_sql()} AS elevation",
-        *(f"slot + {mirrored_step('row_idx', step, 'height')} * stride AS `row {step}`" for step in widest),
-        *(f"{mirrored_step('col_idx', step, 'width')} AS `col {step}`" for step in widest),
-    ).selectExpr("*", *(f"{index(window)} AS {name}" for name, window in windows.items()))
+    across = {f"across {east}": mirrored(east, "col_idx", "width") for east in widest}
+    cells = evaluate(positions, elevation=Tiles.neighbour_sql(), **across, **dict.fromkeys(windows, "0D"))
+    for south in widest:
+        sums = {
+            name: " + ".join([name, *(f"pow(get(values, line + `across {east}`) - elevation, 2)" for east in steps(window))])
+            for name, window in windows.items()
+            if south in steps(window)
+        }
+        cells = evaluate(cells.withColumn("line", F.expr(f"slot + {mirrored(south, 'row_idx', 'height')} * stride")), **sums)
+    return cells.withColumns({name: F.sqrt(name) for name in windows})

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +16,7 @@ from burnshed.operators.rain import (
     event_days,
     event_points,
     hourly_totals,
+    lead_in_days,
     pack_days,
     peak_columns,
 )
@@ -63,7 +62,7 @@ class DailyDigest:
         def around(before: int, after: int) -> DataFrame:
             return arrived.selectExpr(*POINT, f"explode(sequence(day - {before}, day + {after})) AS day")
 
-        reach = math.ceil((max(self.windows) - 1) / HOURS_PER_DAY)
+        reach = lead_in_days(self.windows)
         needed = around(reach, reach)
         days = self.days.read_around(needed).join(needed, [*POINT, "day"], "left_semi")
         hour = F.struct("hour_no", F.col("accum_24h_mm").alias("total"))
