@@ -145,8 +145,8 @@ def utm_crs(zone: Column) -> Column:
     return F.concat(F.lit(UTM_PREFIX), F.lpad(zone.cast("string"), 2, "0"))
 
 
-def converted_points_sql(points: str, source: str, target: str) -> str:
-    """SQL that converts the array of ``struct<x, y>`` given by the SQL ``points``."""
+def converted_points_sql(points: str, source: str, target: str, depth: int = 1) -> str:
+    """SQL that converts the ``struct<x, y>`` points which the SQL ``points`` holds in arrays nested ``depth`` deep."""
 
     def leg(array: str, crs: str, direction: str) -> str:
         branches = ""
@@ -158,8 +158,13 @@ def converted_points_sql(points: str, source: str, target: str) -> str:
             branches += f"WHEN {applies} THEN {moved} "
         return f"CASE {branches} ELSE {array} END" if branches else array
 
-    converted = f"transform(array({leg(points, source, 'inverse')}), lonlat -> {leg('lonlat', target, 'forward')})[0]"
-    return f"if({_sql(source)} = {_sql(target)}, {points}, {converted})"
+    def converted(array: str, depth: int) -> str:
+        if depth > 1:
+            return f"transform({array}, part{depth} -> {converted(f'part{depth}', depth - 1)})"
+        lonlat = f"transform(array({array}), given -> {leg('given', source, 'inverse')})"
+        return f"transform({lonlat}, lonlat -> {leg('lonlat', target, 'forward')})[0]"
+
+    return f"if({_sql(source)} = {_sql(target)}, {points}, {converted(points, depth)})"
 
 
 def convert_coordinates(

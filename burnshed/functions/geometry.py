@@ -21,8 +21,7 @@ WKB_MULTIPOLYGON = 6
 
 def converted_geometry(name: str, source: str, target: str) -> Column:
     """The geometry column with every point converted; no point is added, dropped or reordered."""
-    ring = converted_points_sql("ring", source, target)
-    return F.expr(f"transform({name}, polygon -> transform(polygon, ring -> {ring}))")
+    return F.expr(converted_points_sql(name, source, target, depth=3))
 
 
 def outline_figures(name: str) -> dict[str, Column]:

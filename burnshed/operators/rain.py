@@ -79,12 +79,15 @@ def nth_peaks(days: DataFrame, window: int = TRIGGER_WINDOW_H, top_n: int = 3) -
         raise ValueError(f"top_n must be at least 1; got {top_n}.")
     total = f"accum_{window}h_mm"
     totals = _with_totals(_listed_hours(_with_recent(days, [window], POINT)), [window], complete=True)
-    # These lists are bounded by the hours in the calendar.
+
+    def top(values: str, name: str) -> Column:
+        return F.expr(f"slice(sort_array({values}, false), 1, {top_n}) AS {name}")
+
     per_point = materialize(
-        totals.groupBy(*POINT).agg(
-            F.expr(f"slice(sort_array(collect_list({total}), false), 1, {top_n}) AS highest"),
-            F.expr(f"slice(sort_array(collect_list(struct(hour_no, {total})), false), 1, {top_n}) AS latest"),
-        )
+        totals.groupBy(*POINT, "day")
+        .agg(top(f"collect_list({total})", "highest"), top(f"collect_list(struct(hour_no, {total}))", "latest"))
+        .groupBy(*POINT)
+        .agg(*(top(f"flatten(collect_list({name}))", name) for name in ("highest", "latest")))
     )
     last_hour = per_point.select(F.expr("max(latest[0].hour_no)")).scalar()
     place = F.col("top_n") - 1
@@ -176,7 +179,7 @@ def rain_before_reports(
     dated = reports.where("observed_at IS NOT NULL").withColumns({"day": day_number("observed_at"), "hour": F.hour("observed_at")})
     dated = materialize(join_lookup(dated, outlines.select("huc_id"), ["huc_id"], spread_by=["report_id"]))
     # However many reports a basin has, it is probed at most once per hour.
-    probes = materialize(dated.select(*moment).distinct().join(basin_points(outlines, spacing), "huc_id"))
+    probes = materialize(join_lookup(basin_points(outlines, spacing), dated.select(*moment).distinct(), ["huc_id"], POINT))
     # A report can fall on a day without rows and still be preceded by rain.
     unlisted = probes.select(*POINT, "day").distinct().join(days, [*POINT, "day"], "left_anti")
     recent = _with_recent(days.unionByName(unlisted, allowMissingColumns=True), windows, POINT)

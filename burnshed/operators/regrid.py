@@ -8,14 +8,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from burnshed.functions.crs import LONLAT, convert_coordinates, converted_points_sql
 from burnshed.functions.grid import HEADER, METRES_PER_DEGREE, cell_centre, holding_cell
+from burnshed.functions.staging import evaluate
 from burnshed.operators.partitioning import join_lookup
-from burnshed.operators.raster import STRIP_WIDTH, TILE_SIZE, Raster
+from burnshed.operators.raster import CELL, STRIP_WIDTH, TILE_SIZE, Raster
+from burnshed.workspace import materialize_measured
 
 OVERVIEW_FACTORS = (2, 4, 8, 16, 32)
 
@@ -26,23 +29,25 @@ def reproject(raster: Raster, crs: str = LONLAT, cell_size_m: float | None = Non
     A raster that is already in ``crs`` keeps its grid. Any other gets square cells of ``cell_size_m``
     (by default its own cell width) with borders on whole multiples of that size.
     """
-    moved = raster.where(F.col("crs") != crs)
+    kept, moved = raster.where(F.col("crs") == crs), raster.where(F.col("crs") != crs)
+    grids, found = materialize_measured(_new_grids(_with_target_grid(moved.grids, crs, cell_size_m)), moved=F.count("*"))
+    if not found["moved"]:
+        return raster
     tiles = moved.tiles()
     reach = _outline_sql("`left` - 1", "top - 1", "tile_width + 2", "tile_height + 2", steps="2")
     candidates = _new_cells(
-        _with_target_grid(tiles.rows, crs, cell_size_m).selectExpr("*", f"{converted_points_sql(reach, 'crs', crs)} AS reach"),
+        _with_target_grid(tiles.rows, crs, cell_size_m)
+        .withColumn("reach", F.expr(reach))
+        .withColumn("reach", F.expr(converted_points_sql("reach", "crs", crs))),
         rows=("(new_y0 - array_max(reach.y)) / new_dy", "(new_y0 - array_min(reach.y)) / new_dy"),
         cols=("(array_min(reach.x) - new_x0) / new_dx", "(array_max(reach.x) - new_x0) / new_dx"),
     )
     located = convert_coordinates(candidates, *cell_centre("new_"), source=crs, target="crs")
-    cells = (
-        _within_tile(located.withColumns(dict(zip(("source_row", "source_col"), holding_cell()))))
-        .selectExpr("fire_id", "row_idx", "col_idx", f"{tiles.value_sql('source_row', 'source_col')} AS value")
-        .where("value IS NOT NULL")
-        .withColumn("value", F.col("value").cast(raster.strips.schema["values"].dataType.elementType))
-    )
-    grids = _new_grids(_with_target_grid(moved.grids, crs, cell_size_m))
-    return raster.where(F.col("crs") == crs).union(Raster.from_cells(cells, grids, "value"))
+    value = F.expr(tiles.value_sql("source_row", "source_col")).cast(raster.strips.schema["values"].dataType.elementType)
+    cells = _within_tile(located.withColumns(dict(zip(("source_row", "source_col"), holding_cell()))))
+    merged = kept.union(Raster.from_cells(cells.select(*CELL, value.alias("value")).dropna(subset="value"), grids, "value"))
+    # A literal CRS lets the optimizer drop later conversions to the same one.
+    return replace(merged, grids=merged.grids.withColumn("crs", F.lit(crs)))
 
 
 def resample(raster: Raster, cell_size_m: float) -> Raster:
@@ -177,10 +182,10 @@ def _with_target_grid(headers: DataFrame, crs: str, cell_size_m: float | None) -
         size, steps = f"{metres} / {METRES_PER_DEGREE}", "1"
     else:
         size, steps = metres, f"int(least(ceil(greatest(width, height) / {STRIP_WIDTH}), 1024))"
-    border = converted_points_sql(_outline_sql("0", "0", "width", "height", steps), "crs", crs)
+    headers = headers.withColumn("border", F.expr(_outline_sql("0", "0", "width", "height", steps)))
     west, east = "floor(array_min(border.x) / size)", "ceil(array_max(border.x) / size)"
     south, north = "floor(array_min(border.y) / size)", "ceil(array_max(border.y) / size)"
-    return headers.selectExpr("*", f"inline(array(struct({size} AS size, {border} AS border)))").selectExpr(
+    return evaluate(headers, size=size, border=converted_points_sql("border", "crs", crs)).selectExpr(
         "* EXCEPT (size, border)",
         *_new_header(f"'{crs}'", f"{west} * size", f"{north} * size", "size", f"{east} - {west}", f"{north} - {south}"),
     )
@@ -198,11 +203,12 @@ def _new_grids(headers: DataFrame) -> DataFrame:
 
 def _new_cells(tiles: DataFrame, rows: tuple[str, str], cols: tuple[str, str]) -> DataFrame:
     """Pair each tile with the cells of its new grid between two fractional rows and two such columns."""
-    bounds = tiles.selectExpr(
-        "*",
-        f"""inline(array(struct(
-                int(greatest(floor({rows[0]}), 0)) AS from_row, int(least(floor({rows[1]}), new_height - 1)) AS to_row,
-                int(greatest(floor({cols[0]}), 0)) AS from_col, int(least(floor({cols[1]}), new_width - 1)) AS to_col)))""",
+    bounds = evaluate(
+        tiles,
+        from_row=f"int(greatest(floor({rows[0]}), 0))",
+        to_row=f"int(least(floor({rows[1]}), new_height - 1))",
+        from_col=f"int(greatest(floor({cols[0]}), 0))",
+        to_col=f"int(least(floor({cols[1]}), new_width - 1))",
     )
     return (
         bounds.where("from_row <= to_row AND from_col <= to_col")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from burnshed.functions.burn import STANDARD_RANGES, ClassRanges, severity_code
@@ -14,6 +15,7 @@ from burnshed.operators.cover import basin_spans
 from burnshed.operators.ordering import IN_MEMORY_VALUES, aggregate_with_percentiles, estimate_percentiles
 from burnshed.operators.raster import CELL, Raster, Tiles
 from burnshed.operators.regrid import overlay
+from burnshed.workspace import checkpoint, materialize, materialize_measured
 
 SLOPE_PERCENTILES = (50, 75, 90)
 RUGGEDNESS_WINDOW = 3
@@ -66,9 +68,14 @@ def basin_terrain_stats(
     Slope and ruggedness see the whole raster, not just the basin, and each layer skips its own voids.
     """
     fractions = _slope_fractions(percentiles)
-    cells = _basin_slopes(dem, outlines, margin=max(1, window_reach(ruggedness_window)))
+    tiles = dem.tiles(margin=max(1, window_reach(ruggedness_window))).with_columns(ground_cell_size())
+    spans, is_large = basin_spans(outlines, dem.grids), None
+    if _any_grid_exceeds(dem, in_memory_values):
+        spans, found = materialize_measured(spans, large=F.count_if(F.col("box_cells") > in_memory_values))
+        if found["large"]:
+            tiles, is_large = replace(tiles, rows=checkpoint(tiles.rows)), F.col("box_cells") > in_memory_values
     stats = aggregate_with_percentiles(
-        _with_ruggedness(cells, tri=ruggedness_window),
+        _with_ruggedness(_with_slope(tiles.positions_in(spans)), tri=ruggedness_window),
         ["huc_id", "fire_id"],
         "slope_deg",
         fractions,
@@ -78,7 +85,7 @@ def basin_terrain_stats(
             F.expr("max(elevation) - min(elevation) AS elevation_range"),
             F.expr("avg(tri) AS tri_mean"),
         ],
-        _if_any_grid_exceeds(dem, in_memory_values, F.col("box_cells")),
+        is_large,
     )
     figures = ("slope_mean", "elevation_mean", "elevation_range", "tri_mean")
     return stats.where("slope_mean IS NOT NULL").select("huc_id", "fire_id", *fractions, *figures)
@@ -88,7 +95,8 @@ def basin_slope_estimates(
     dem: Raster, outlines: DataFrame, percentiles: Sequence[float] = SLOPE_PERCENTILES, rank_error: float = 0.01
 ) -> DataFrame:
     """Slope percentiles per basin from mergeable sketches, each within ``rank_error`` of its true rank."""
-    slopes = _basin_slopes(dem, outlines, margin=1).where("grad_x IS NOT NULL AND grad_y IS NOT NULL")
+    positions = dem.tiles(margin=1).with_columns(ground_cell_size()).positions_in(basin_spans(outlines, dem.grids))
+    slopes = _with_slope(positions).where("grad_x IS NOT NULL AND grad_y IS NOT NULL")
     return estimate_percentiles(
         slopes, ["huc_id", "fire_id"], "slope_deg", _slope_fractions(percentiles), rank_error, count="slope_count"
     )
@@ -98,14 +106,20 @@ def slope_by_severity(
     dem: Raster, burn: Raster, ranges: ClassRanges = STANDARD_RANGES, in_memory_values: int = IN_MEMORY_VALUES
 ) -> DataFrame:
     """Count, mean and exact 90th percentile of the slopes that lie on each severity class of each fire."""
-    cells = overlay(slope(dem), burn, "dnbr").withColumn("severity_code", severity_code(F.col("dnbr"), ranges))
+    cells = overlay(slope(dem), burn, "dnbr").select(
+        "fire_id",
+        severity_code(F.col("dnbr"), ranges).alias("severity_code"),
+        "slope_deg",
+        F.expr(f"bigint(width) * height > {in_memory_values} AS is_large"),
+    )
+    any_large = _any_grid_exceeds(dem, in_memory_values)
     return aggregate_with_percentiles(
-        cells,
+        materialize(cells) if any_large else cells,
         ["fire_id", "severity_code"],
         "slope_deg",
         _slope_fractions([90]),
         [F.expr("count(*) AS cell_count"), F.expr("avg(slope_deg) AS slope_mean")],
-        _if_any_grid_exceeds(dem, in_memory_values, F.expr("bigint(width) * height")),
+        F.col("is_large") if any_large else None,
     )
 
 
@@ -116,9 +130,8 @@ def window_reach(window: int) -> int:
     return window // 2
 
 
-def _if_any_grid_exceeds(raster: Raster, limit: int, cells: Column) -> Column | None:
-    """The test ``cells > limit``, or None where the headers show that no raster is that large."""
-    return None if raster.grids.where(f"bigint(width) * height > {limit}").isEmpty() else cells > limit
+def _any_grid_exceeds(raster: Raster, cells: int) -> bool:
+    return not raster.grids.where(f"bigint(width) * height > {cells}").isEmpty()
 
 
 def _slope_fractions(percentiles: Sequence[float]) -> dict[str, float]:
@@ -127,11 +140,6 @@ def _slope_fractions(percentiles: Sequence[float]) -> dict[str, float]:
     return {f"slope_p{percentile:g}".replace(".", "_"): percentile / 100 for percentile in percentiles}
 
 
-def _basin_slopes(dem: Raster, outlines: DataFrame, margin: int) -> DataFrame:
-    tiles = dem.tiles(margin).with_columns(ground_cell_size())
-    return _with_slope(tiles.positions_in(basin_spans(outlines, dem.grids)))
-
-
 def _with_slope(positions: DataFrame) -> DataFrame:
     at = Tiles.neighbour_sql
     steps = positions.selectExpr(

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from burnshed.functions.crs import ALBERS
 from burnshed.operators.burn import basin_burn_stats
 from burnshed.operators.cover import basin_spans
 from burnshed.operators.drainage import basin_flow_stats, route_flow
@@ -79,6 +80,14 @@ def basin_feature_table(
     return spark.read.schema(features.schema).parquet(f"{folder}/features")
 
 
+def basin_feature_table_metric(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The feature table on equal-area grids with 30 m elevation cells, plus each basin's greatest flow accumulation.
+
+    Burned areas are then true, and slopes, ruggedness and flow compare between fires whatever their delivered cell size.
+    """
+    return basin_feature_table(spark, data_dir, output_dir, HazardSettings(crs=ALBERS, dem_cell_size_m=30.0, with_drainage=True))
+
+
 def basin_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much burn, elevation and rain data each basin has. One without any would rank as Critical unnoticed."""
     tables = Tables(spark, data_dir)

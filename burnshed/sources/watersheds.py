@@ -43,7 +43,8 @@ def read_outlines(tables: Tables, crs: str | None = None) -> DataFrame:
     )
     if counts["unusable"]:
         logger.warning("%(unusable)d of %(basins)d basins have an unusable outline and touch no cell.", counts)
-    return outlines
+    # A literal CRS lets the optimizer drop later conversions to the same one.
+    return outlines.withColumn("outline_crs", F.lit(crs)) if crs else outlines
 
 
 def read_geojson_outlines(spark: SparkSession, path: str, fire_id: int, id_col: str = "huc12", name_col: str = "name") -> DataFrame:

@@ -79,8 +79,10 @@ class World:
 
     @cache
     def masks(self, layer, lonlat=False):
-        """Each basin whose fire has the layer, with the cells it touches."""
-        grids = self.grids(layer, lonlat)
+        return self.masks_on(self.grids(layer, lonlat))
+
+    def masks_on(self, grids):
+        """Each basin whose fire has a grid, with the cells it touches."""
         return [(basin, grids[basin.fire_id].touched(basin.polygons, basin.crs)) for basin in self.basins if basin.fire_id in grids]
 
     @staticmethod
@@ -95,10 +97,11 @@ class World:
                 rows.append((basin.huc_id, basin.fire_id, dnbr.size, dnbr.mean(), dnbr.std(), dnbr.max(), *shares))
         return pd.DataFrame(rows, columns=["huc_id", "fire_id", *BURN_COLUMNS])
 
-    def terrain_stats(self, lonlat=False):
-        layers = {fire: (grid.slope(), grid.values, grid.ruggedness()) for fire, grid in self.grids("dem", lonlat).items()}
+    @staticmethod
+    def terrain_stats(grids, masks):
+        layers = {fire: (grid.slope(), grid.values, grid.ruggedness()) for fire, grid in grids.items()}
         rows = []
-        for basin, mask in self.masks("dem", lonlat):
+        for basin, mask in masks:
             slope, height, rugged = (pd.Series(layer[mask]).dropna() for layer in layers[basin.fire_id])
             if len(slope):
                 means = slope.mean(), height.mean(), height.max() - height.min(), rugged.mean()
@@ -141,7 +144,8 @@ class World:
     def features(self, rain_source="rain_ingest"):
         rain = self.rain_stats(rain_source)
         burn = self.burn_stats(self.grids("dnbr", True), self.masks("dnbr", True)).drop(columns="valid_cells")
-        return rain[["huc_id", "fire_id"]].merge(burn, how="left").merge(self.terrain_stats(lonlat=True), how="left").merge(rain)
+        terrain = self.terrain_stats(self.grids("dem", True), self.masks("dem", True))
+        return rain[["huc_id", "fire_id"]].merge(burn, how="left").merge(terrain, how="left").merge(rain)
 
     def supplied_scores(self, rain_source="rain_ingest"):
         agency = self.sql("provider_cases").query("provider == 'agency'").set_index("huc_id")["prob"]

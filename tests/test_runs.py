@@ -30,6 +30,20 @@ def test_feature_table(spark, data_dir, world, caplog):
     assert f"{world.features().mean_dnbr.count()} have burn" in caplog.text
 
 
+def test_feature_table_on_equal_area_grids(spark, data_dir, world):
+    def in_albers(grid):
+        return grid.reprojected("EPSG:5070", grid.dx * 111000 if grid.crs == "EPSG:4326" else grid.dx)
+
+    dems = {fire: in_albers(grid).resampled(30) for fire, grid in world.grids("dem").items()}
+    burns = {fire: in_albers(grid) for fire, grid in world.grids("dnbr").items()}
+    result = to_pandas(features.basin_feature_table_metric(spark, data_dir))
+    burn, terrain = world.burn_stats(burns, world.masks_on(burns)), world.terrain_stats(dems, world.masks_on(dems))
+    for expected in (burn.drop(columns="valid_cells"), terrain):
+        assert_same(result.dropna(subset=expected.columns[2])[expected.columns], expected, ["huc_id"])
+    cells = result.fire_id.map({fire: np.isfinite(grid.values).sum() for fire, grid in dems.items()})
+    assert result.max_flow_accum.between(1, cells)[result.elevation_mean.notna()].all()
+
+
 def test_coverage_audit(spark, data_dir, world):
     counts = {
         (basin.huc_id, layer): (mask.sum(), np.isfinite(world.grids(layer)[basin.fire_id].values[mask]).sum())

@@ -21,6 +21,11 @@ def awkward_grids():
     return {0: Grid(wide, dx=10.0, dy=20.0), **{i: Grid(rng.integers(0, 9, shape) * 1.0) for i, shape in enumerate(shapes, 1)}}
 
 
+@pytest.fixture(scope="module")
+def basin_stats(world):
+    return world.terrain_stats(world.grids("dem"), world.masks("dem"))
+
+
 def test_slope_across_seams_edges_and_voids(spark, awkward_grids):
     expected = cell_table({fire: Grid(grid.slope()) for fire, grid in awkward_grids.items()}, "slope_deg")
     assert_same(slope(raster(spark, awkward_grids)).select(*CELL, "slope_deg"), expected, CELL)
@@ -57,18 +62,18 @@ def test_each_layer_drops_its_own_voids(spark):
     }
 
 
-def test_basin_stats(spark, data_dir, world):
-    assert_same(terrain.terrain_basin_stats(spark, data_dir), world.terrain_stats(), ["huc_id"])
+def test_basin_stats(spark, data_dir, basin_stats):
+    assert_same(terrain.terrain_basin_stats(spark, data_dir), basin_stats, ["huc_id"])
 
 
-def test_basins_too_large_for_memory_get_the_same_percentiles(spark, data_dir, world, cluster_sized):
+def test_basins_too_large_for_memory_get_the_same_percentiles(spark, data_dir, basin_stats, cluster_sized):
     tables = Tables(spark, data_dir)
-    assert_same(basin_terrain_stats(read_dem(tables), read_outlines(tables), in_memory_values=300), world.terrain_stats(), ["huc_id"])
+    assert_same(basin_terrain_stats(read_dem(tables), read_outlines(tables), in_memory_values=300), basin_stats, ["huc_id"])
 
 
-def test_estimated_percentiles_keep_their_rank_error(spark, data_dir, world):
+def test_estimated_percentiles_keep_their_rank_error(spark, data_dir, world, basin_stats):
     result = to_pandas(terrain.terrain_basin_percentiles_approx(spark, data_dir)).set_index("huc_id")
-    assert set(result.index) == set(world.terrain_stats().huc_id)
+    assert set(result.index) == set(basin_stats.huc_id)
     slopes = {fire: grid.slope() for fire, grid in world.grids("dem").items()}
     for basin, mask in world.masks("dem"):
         if basin.huc_id in result.index:
