@@ -182,7 +182,9 @@ def convert_coordinates(
                     next_x += f"WHEN _moves AND {applies} THEN {step_x} "
                     next_y += f"WHEN _moves AND {applies} THEN {step_y} "
             rows = rows.withColumns({"_x": F.expr(f"{next_x} ELSE _x END"), "_y": F.expr(f"{next_y} ELSE _y END")})
-    return evaluate(rows, **dict(zip(into, ("_x", "_y")))).drop("_x", "_y", "_moves")
+        if alternatives:
+            rows = evaluate(rows, _x="_x", _y="_y")
+    return rows.withColumnsRenamed(dict(zip(("_x", "_y"), into))).drop("_moves")
 
 
 def _is_name(crs: str) -> bool:

@@ -1,7 +1,7 @@
 -- One row per archived basin and component of the score, capped but not yet scaled.
 WITH basins AS (
     SELECT * FROM past_basins
-    LEFT JOIN (SELECT DISTINCT huc_id, prob FROM supplied_probs WHERE provider = 'agency' AND prob BETWEEN 0 AND 1) USING (huc_id)
+    LEFT JOIN (SELECT huc_id, prob FROM ${provider_cases} WHERE provider = 'agency') USING (huc_id)
 )
 SELECT huc_id, fire_id, prob, component, if(isfinite(raw), least(raw, cap), NULL) AS value
 FROM (

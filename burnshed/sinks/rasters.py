@@ -69,7 +69,8 @@ def write_tile_pyramid(
         F.transform("values", lambda value: F.coalesce(value.cast("float"), void)),
         F.array_repeat(void, F.expr("tile_height * tile_width - size(values)")),
     )
-    tiles = pyramid.tiles(size=tile_size).rows.select(*_LEVEL, *HEADER, void.alias("nodata"), *_FRAME, values.alias("values"))
+    tiles = pyramid.tiles(size=tile_size).rows.where("array_max(values) IS NOT NULL")
+    tiles = tiles.select(*_LEVEL, *HEADER, void.alias("nodata"), *_FRAME, values.alias("values"))
     writer = tiles.sortWithinPartitions("factor", "fire_id", "tile_row", "tile_col").write.partitionBy("factor")
     writer = writer.option("parquet.block.row.count.limit", _TILES_PER_ROW_GROUP).option("compression", compression)
     with new_version(spark, path) as folder:
