@@ -73,7 +73,8 @@ def _albers(parallels: tuple[float, float], origin_lon: float, origin_lat: float
 
     n, c, unit, lon0 = map(_number, (cone, constant, EQUATOR_RADIUS_M / cone, origin_lon))
     apex = _number(EQUATOR_RADIUS_M / cone * np.sqrt(constant - cone * zone_area(np.radians(origin_lat))))
-    area = f"{_number(1 - e2)} * ({{y}} / (1 - {_number(e2)} * {{y}} * {{y}}) + atanh({_number(e)} * {{y}}) / {_number(e)})"
+    e_sine = f"{_number(e)} * {{y}}"
+    area = f"{_number(1 - e2)} * ({{y}} / (1 - pow({e_sine}, 2)) + atanh({e_sine}) / {_number(e)})"
     return _Projection(
         ALBERS,
         forward=(

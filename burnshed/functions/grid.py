@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from burnshed.functions.crs import LONLAT
 
 HEADER = ("crs", "x0", "y0", "dx", "dy", "width", "height")
+HEADER_SCHEMA = "crs string, x0 double, y0 double, dx double, dy double, width int, height int"
 
 # Ground length of one degree: a round figure for cell sizes and areas, and finer ones for gradients.
 METRES_PER_DEGREE = 111000

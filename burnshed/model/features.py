@@ -28,6 +28,11 @@ def feature_vector(basins: DataFrame, features: Sequence[str]) -> Column:
     return F.array(*feature_columns(basins, features)).cast("array<float>")
 
 
+def as_examples(basins: DataFrame, features: Sequence[str], *kept: str | Column) -> DataFrame:
+    """Labelled basins as the forests take them: ``huc_id``, a ``features`` array, ``debris_flow`` and ``kept``."""
+    return basins.select("huc_id", feature_vector(basins, features).alias("features"), "debris_flow", *kept)
+
+
 def training_matrix(basins: DataFrame, labels: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """``huc_id``, the features without gaps, and the label ``debris_flow``."""
     return with_labels(basins.select("huc_id", *feature_columns(basins, features)), labels)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burnshed.model.features import feature_vector
+from burnshed.model.features import as_examples, feature_vector
 from burnshed.model.settings import FOLDS, ForestSettings
 from burnshed.model.training import distributed_groves, total_votes, unit_groves, votes_per_step, with_folds, work_units
 from burnshed.model.trees import GROVE_COLUMNS, Grove
@@ -23,6 +23,7 @@ from burnshed.operators.arrays import Arrays, map_rows
 from burnshed.operators.calibration import SCORE_STEPS, calibrated, fit_curves
 from burnshed.operators.metrics import score_counts
 from burnshed.operators.outcomes import DECISION_THRESHOLD, prediction
+from burnshed.operators.partitioning import deal
 from burnshed.sinks.versions import current_version, new_version, read_text, write_text
 from burnshed.workspace import concurrently, materialize_measured
 
@@ -47,9 +48,9 @@ class CalibratedForest:
 
         Importances take a fourth forest, which a model that is only used once can do without.
         """
-        settings = self.settings
+        spark, settings = basins.sparkSession, self.settings
         examples, counts = materialize_measured(
-            with_folds(_examples(basins, settings), [], settings.seed).repartition(basins.sparkSession.sparkContext.defaultParallelism),
+            deal(with_folds(as_examples(basins, settings.features), [], settings.seed)),
             basins=F.count("*"),
             positives=F.count_if(F.col("debris_flow") == 1),
         )
@@ -59,7 +60,7 @@ class CalibratedForest:
 
         groves = _grow_forests(examples, range(FOLDS + with_importances), counts["basins"], settings)
         is_scoring = groves["fold"].to_numpy() < FOLDS
-        scores = _forest_scores(basins.sparkSession, groves.filter(is_scoring), settings, F.col("features"), F.col("fold"))
+        scores = _forest_scores(spark, groves.filter(is_scoring), settings, F.col("features"), F.col("fold"))
         held_back = score_counts(examples.withColumn("prob", scores[F.col("fold")]), ["fold"])
         curves = sorted(fit_curves(held_back, ["fold"], settings.calibration).take(FOLDS))
 
@@ -74,7 +75,8 @@ class CalibratedForest:
             features = feature_vector(basins, self.settings.features)
         scores = _forest_scores(basins.sparkSession, self._groves, self.settings, features, F.lit(None).cast("int"))
         curves = (F.from_json(F.lit(json.dumps(curve)), _curve_type(curve)) for curve in self._curves)
-        return sum(calibrated(self.settings.calibration, scores[fold], curve) for fold, curve in enumerate(curves)) / FOLDS
+        per_fold = (calibrated(self.settings.calibration, scores[fold], curve) for fold, curve in enumerate(curves))
+        return sum(per_fold) / FOLDS
 
     def score(self, basins: DataFrame, threshold: float = DECISION_THRESHOLD) -> DataFrame:
         """Add ``debris_flow_prob`` and the 0/1 prediction ``debris_flow_pred``."""
@@ -107,16 +109,13 @@ class CalibratedForest:
 
 def gini_importances(basins: DataFrame, settings: ForestSettings = ForestSettings()) -> dict[str, float]:
     """Each feature's share of the Gini decrease in one uncalibrated forest on all labelled basins, greatest first."""
-    examples, counts = materialize_measured(_examples(basins, settings).withColumn("fold", F.lit(0)), basins=F.count("*"))
+    examples = as_examples(basins, settings.features, F.lit(0).alias("fold"))
+    examples, counts = materialize_measured(examples, basins=F.count("*"))
     if counts["basins"] < 2:
         raise ValueError(f"A forest needs at least two basins; got {counts['basins']}.")
     return _importances(_grow_forests(examples, [FOLDS], counts["basins"], settings), settings)
 
 
-def _examples(basins: DataFrame, settings: ForestSettings) -> DataFrame:
-    return basins.select("huc_id", feature_vector(basins, settings.features).alias("features"), "debris_flow")
-
-
 def _grow_forests(examples: DataFrame, folds: Sequence[int], count: int, settings: ForestSettings) -> pa.Table:
     """The groves of one forest per fold, grown without that fold. No example is in the fold ``FOLDS``."""
     if count > settings.task_rows:
@@ -126,10 +125,13 @@ def _grow_forests(examples: DataFrame, folds: Sequence[int], count: int, setting
     def groves_of(unit: Arrays) -> Arrays:
         return Grove(*zip(*(grove for grove, _ in unit_groves(unit, settings, settings.trees))))._asdict()
 
-    return map_rows(work_units(examples, [], folds, count, settings.trees), groves_of, ["fold"], GROVE_COLUMNS).toArrow()
+    units = work_units(examples, [], folds, count, settings.trees)
+    return map_rows(units, groves_of, ["fold"], GROVE_COLUMNS).toArrow()
 
 
-def _forest_scores(spark: SparkSession, groves: pa.Table, settings: ForestSettings, features: Column, only_fold: Column) -> Column:
+def _forest_scores(
+    spark: SparkSession, groves: pa.Table, settings: ForestSettings, features: Column, only_fold: Column
+) -> Column:
     """An array with each forest's score. Where ``only_fold`` is not null, the other forests are skipped."""
     shared = spark.sparkContext.broadcast(groves.drop_columns("gain"))
 
@@ -151,7 +153,9 @@ def _forest_scores(spark: SparkSession, groves: pa.Table, settings: ForestSettin
 
 
 def _curve_type(curve: dict[str, Any]) -> str:
-    return ", ".join(f"`{name}` {'array<double>' if isinstance(value, list) else 'double'}" for name, value in curve.items())
+    return ", ".join(
+        f"`{name}` {'array<double>' if isinstance(value, list) else 'double'}" for name, value in curve.items()
+    )
 
 
 def _importances(groves: pa.Table, settings: ForestSettings) -> dict[str, float]:

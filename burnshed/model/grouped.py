@@ -8,10 +8,18 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from burnshed.model.features import feature_vector
+from burnshed.model.features import as_examples
 from burnshed.model.forest import CalibratedForest
 from burnshed.model.settings import FOLDS, ForestSettings
-from burnshed.model.training import HELD_OUT, is_grown_on, total_votes, unit_groves, votes_per_step, with_folds, work_units
+from burnshed.model.training import (
+    HELD_OUT,
+    is_grown_on,
+    total_votes,
+    unit_groves,
+    votes_per_step,
+    with_folds,
+    work_units,
+)
 from burnshed.operators.arrays import Arrays, map_rows
 from burnshed.operators.calibration import SCORE_STEPS, calibrated, fit_curves
 from burnshed.operators.metrics import score_counts
@@ -49,7 +57,8 @@ def fit_and_score_groups(
     )
     sized = join_lookup(basins, groups, keys, spread_by=["huc_id"])
 
-    parts = [_score_packed_groups(sized.where(F.col("is_trained") & ~is_large), keys, found["packed_basins"] or 0, settings)]
+    packable = sized.where(F.col("is_trained") & ~is_large)
+    parts = [_score_packed_groups(packable, keys, found["packed_basins"] or 0, settings)]
     if found["large_groups"]:
         # Each of these fits fills the cluster by itself, so they run one after another.
         large = materialize(sized.where(F.col("is_trained") & is_large).repartitionByRange(*keys, "huc_id"))
@@ -61,8 +70,7 @@ def fit_and_score_groups(
 
 
 def _score_packed_groups(basins: DataFrame, keys: list[str], count: int, settings: ForestSettings) -> DataFrame:
-    features = feature_vector(basins, settings.features).alias("features")
-    examples = basins.select(*keys, "huc_id", features, "debris_flow", "is_training", "is_scored")
+    examples = as_examples(basins, settings.features, *keys, "is_training", "is_scored")
     folded = with_folds(examples.where("is_training"), keys, settings.seed).unionByName(
         examples.where("NOT is_training").withColumn("fold", F.lit(HELD_OUT))
     )
@@ -84,7 +92,7 @@ def _score_packed_groups(basins: DataFrame, keys: list[str], count: int, setting
 
 
 def mean_over_folds() -> Column:
-    """The mean of a basin's ``prob`` in each ``fold``, added in a fixed order so that reruns agree to the last digit."""
+    """The mean of a basin's ``prob`` in each ``fold``, added in a fixed order so that reruns agree exactly."""
     return F.expr(f"({' + '.join(f'max(prob) FILTER (WHERE fold = {fold})' for fold in range(FOLDS))}) / {FOLDS}")
 
 

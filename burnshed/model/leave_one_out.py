@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from burnshed.model.features import feature_vector
+from burnshed.model.features import as_examples
 from burnshed.model.grouped import fit_and_score_groups, mean_over_folds
 from burnshed.model.settings import FOLDS, ForestSettings
 from burnshed.model.training import is_grown_on, unit_groves, with_folds, work_units
@@ -46,7 +46,8 @@ def leave_one_basin_out(
     one_by_one = F.col("n_samples") <= min(one_by_one_basins, settings.task_rows)
     can_validate = F.expr(f"least(n_positive, n_samples - n_positive) > {FOLDS}")
     fires, found = materialize_measured(
-        basins.groupBy("fire_id").agg(F.expr("count(*) AS n_samples"), F.expr("count_if(debris_flow = 1) AS n_positive")),
+        basins.groupBy("fire_id")
+        .agg(F.expr("count(*) AS n_samples"), F.expr("count_if(debris_flow = 1) AS n_positive")),
         basins=F.sum("n_samples"),
         large_fires=F.count_if(can_validate & ~one_by_one),
     )
@@ -66,8 +67,9 @@ def leave_one_basin_out(
 def held_out_probabilities(unit: Arrays, settings: ForestSettings) -> Arrays:
     """What one fold's forest and curve, both made without a basin, predict for it; for every basin of a fire."""
     examples, grown_on = unit["examples"], is_grown_on(unit)
-    groves = unit_groves(unit, settings, math.ceil(math.e * settings.trees))
-    votes, missed = map(np.concatenate, zip(*((grove.votes(examples["features"]), draws == 0) for grove, draws in groves)))
+    groves = list(unit_groves(unit, settings, math.ceil(math.e * settings.trees)))
+    votes = np.concatenate([grove.votes(examples["features"]) for grove, _ in groves])
+    missed = np.concatenate([draws == 0 for _, draws in groves])
     # Which trees may speak for which basin. No tree saw the calibration fold, so it gets the usual number.
     usable = np.zeros(votes.shape, bool)
     usable[:, grown_on], usable[: settings.trees, ~grown_on] = missed, True
@@ -87,10 +89,13 @@ def held_out_probabilities(unit: Arrays, settings: ForestSettings) -> Arrays:
 
 
 def _one_by_one(basins: DataFrame, count: int, settings: ForestSettings) -> DataFrame:
-    examples = basins.select("fire_id", "huc_id", feature_vector(basins, settings.features).alias("features"), "debris_flow")
-    units = work_units(with_folds(examples, ["fire_id"], settings.seed), ["fire_id"], range(FOLDS), count, max_batches=1)
+    examples = with_folds(as_examples(basins, settings.features, "fire_id"), ["fire_id"], settings.seed)
+    units = work_units(examples, ["fire_id"], range(FOLDS), count, max_batches=1)
     per_fold = map_rows(
-        units, partial(held_out_probabilities, settings=settings), ["fire_id", "fold"], "huc_id string, debris_flow int, prob double"
+        units,
+        partial(held_out_probabilities, settings=settings),
+        ["fire_id", "fold"],
+        "huc_id string, debris_flow int, prob double",
     )
     return per_fold.groupBy("fire_id", "huc_id", "debris_flow").agg(mean_over_folds().alias("prob"))
 

@@ -22,6 +22,7 @@ from burnshed.model.trees import VOTE_UNIT, Grove, bin_features, grow
 from burnshed.operators.arrays import Arrays
 from burnshed.operators.calibration import SCORE_STEPS
 from burnshed.operators.ordering import number_rows
+from burnshed.operators.partitioning import deal
 from burnshed.workspace import fresh_folder
 
 # The fold of examples that a model scores but neither grows nor calibrates on.
@@ -40,21 +41,22 @@ def with_folds(examples: DataFrame, keys: Sequence[str], seed: int) -> DataFrame
     return dealt.withColumn("fold", F.expr(f"int(pmod(if(debris_flow = 1, fold - 1, -fold), {FOLDS}))"))
 
 
-def work_units(examples: DataFrame, keys: Sequence[str], folds: Sequence[int], total_examples: int, max_batches: int) -> DataFrame:
+def work_units(
+    examples: DataFrame, keys: Sequence[str], folds: Sequence[int], total_examples: int, max_batches: int
+) -> DataFrame:
     """One row per model, ``fold`` and ``batch``, each with all ``examples`` of the model, spread evenly over tasks.
 
     Every model must be known to have at most ``ForestSettings.task_rows`` examples.
     """
-    tasks = max(examples.sparkSession.sparkContext.defaultParallelism, math.ceil(total_examples / _EXAMPLES_PER_TASK))
     batches = f"int(least(ceil(size(examples) / {_EXAMPLES_PER_BATCH}), {min(_MAX_BATCHES, max_batches)}))"
     others = [name for name in examples.columns if name not in (*keys, "huc_id")]
-    return (
+    units = (
         examples.groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct("huc_id", *others))).alias("examples"))
         .withColumns({"batches": F.expr(batches), "fold": F.explode(F.lit(list(folds)))})
         .selectExpr("*", "explode(sequence(0, batches - 1)) AS batch")
-        .repartition(tasks)
     )
+    return deal(units, math.ceil(total_examples / _EXAMPLES_PER_TASK))
 
 
 def unit_groves(unit: Arrays, settings: ForestSettings, trees: int) -> Iterator[tuple[Grove, np.ndarray]]:

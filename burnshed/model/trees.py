@@ -57,7 +57,12 @@ def bin_features(features: np.ndarray, max_bins: int) -> tuple[np.ndarray, np.nd
 
 
 def grow(
-    bins: np.ndarray, thresholds: np.ndarray, labels: np.ndarray, draws: np.ndarray, settings: ForestSettings, rng: np.random.Generator
+    bins: np.ndarray,
+    thresholds: np.ndarray,
+    labels: np.ndarray,
+    draws: np.ndarray,
+    settings: ForestSettings,
+    rng: np.random.Generator,
 ) -> Grove:
     """Grow one tree per row of ``draws``, which says how often it drew each basin. All trees deepen together."""
     node, row = np.nonzero(draws)
@@ -67,13 +72,22 @@ def grow(
         size = np.bincount(node, weight, tree.size)
         positives = np.bincount(node, weight * labels[row], tree.size)
         feature, cut, gain = np.zeros(tree.size, int), np.zeros(tree.size, int), np.zeros(tree.size)
-        is_open = (size >= 2 * settings.min_leaf_rows) & (positives > 0) & (positives < size) & (depth < settings.max_depth)
+        is_open = (
+            (size >= 2 * settings.min_leaf_rows) & (positives > 0) & (positives < size) & (depth < settings.max_depth)
+        )
         if is_open.any():
             kept = is_open[node]
             node, row, weight = node[kept], row[kept], weight[kept]
             tried = rng.random((is_open.sum(), bins.shape[1])).argsort(axis=1)[:, : settings.features_per_split]
             feature[is_open], cut[is_open], gain[is_open] = _best_splits(
-                (np.cumsum(is_open) - 1)[node], row, weight, labels, bins, thresholds.shape[1] + 1, tried, settings.min_leaf_rows
+                (np.cumsum(is_open) - 1)[node],
+                row,
+                weight,
+                labels,
+                bins,
+                thresholds.shape[1] + 1,
+                tried,
+                settings.min_leaf_rows,
             )
         splits = gain > 1e-9
         child = 2 * (np.cumsum(splits) - 1)
@@ -100,10 +114,13 @@ def _best_splits(
     tried: np.ndarray,
     min_leaf_rows: int,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per node, the feature among those ``tried`` and the bin to cut after that lower Gini impurity most, and by how much."""
+    """Per node: the best of the features ``tried``, the bin to cut after, and the fall in Gini impurity."""
     nodes = len(tried)
     slot, row_start = labels[row] * nodes + node, row * bins.shape[1]
-    histograms = [np.bincount(bins.ravel()[row_start + feature[node]] * (2 * nodes) + slot, weight, bin_count * 2 * nodes) for feature in tried.T]
+    histograms = [
+        np.bincount(bins.ravel()[row_start + feature[node]] * (2 * nodes) + slot, weight, bin_count * 2 * nodes)
+        for feature in tried.T
+    ]
     below = np.reshape(histograms, (-1, bin_count, 2, nodes)).cumsum(axis=1)
     low_positives, positives = below[:, :-1, 1], below[0, -1, 1]
     low_size, size = below[:, :-1, 0] + low_positives, below[0, -1, 0] + positives

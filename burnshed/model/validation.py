@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from burnshed.functions.numeric import round_half_even
-from burnshed.model.features import feature_vector
+from burnshed.model.features import as_examples
 from burnshed.model.forest import CalibratedForest
 from burnshed.model.grouped import fit_and_score_groups
 from burnshed.model.settings import ForestSettings
 from burnshed.operators.metrics import probability_metrics
 from burnshed.operators.ordering import number_rows
 from burnshed.operators.outcomes import basin_region, prediction
+from burnshed.operators.partitioning import deal, side_by_side
 from burnshed.workspace import materialize, materialize_measured
 
 SKILL_METRICS = ("auc_roc", "brier_score", "f1", "ece")
@@ -21,6 +22,8 @@ METRIC_DECIMALS = 4
 # Every fold trains on nearly all basins, so more groups than this are taken for a mistake.
 MAX_FOLDS = 1000
 
+_PERMUTED_BASINS_PER_TASK = 25_000
+
 
 def fold_plan(basins: DataFrame, group: Column | None = None) -> DataFrame:
     """Repeat each basin once per ``fold_group``, with its own ``basin_group`` and ``is_test`` where the two agree.
@@ -50,9 +53,9 @@ def held_out_predictions(
     )
 
 
-def pooled_cases(predictions: DataFrame, scope: str = "all") -> DataFrame:
+def pooled_cases(predictions: DataFrame) -> DataFrame:
     """Scored basins as one group of cases, keyed by ``scope``, for :mod:`burnshed.operators.metrics`."""
-    return predictions.select(F.lit(scope).alias("scope"), F.col("debris_flow_prob").alias("prob"), "debris_flow")
+    return predictions.select(F.lit("all").alias("scope"), F.col("debris_flow_prob").alias("prob"), "debris_flow")
 
 
 def rounded_metrics(*names: str) -> list[Column]:
@@ -62,11 +65,13 @@ def rounded_metrics(*names: str) -> list[Column]:
 
 def pooled_skill(held_out: DataFrame) -> DataFrame:
     """One row with ``n_folds`` and the metrics of all held-out predictions together, not a mean over folds."""
-    folds = held_out.select(F.count_distinct("fold_group").cast("int")).scalar()
-    return probability_metrics(pooled_cases(held_out), ["scope"]).select(folds.alias("n_folds"), *rounded_metrics(*SKILL_METRICS))
+    skill = probability_metrics(pooled_cases(held_out), ["scope"]).select(*rounded_metrics(*SKILL_METRICS))
+    return side_by_side(held_out.selectExpr("int(count(DISTINCT fold_group)) AS n_folds"), skill)
 
 
-def cross_validate(basins: DataFrame, settings: ForestSettings = ForestSettings(), group: Column | None = None) -> DataFrame:
+def cross_validate(
+    basins: DataFrame, settings: ForestSettings = ForestSettings(), group: Column | None = None
+) -> DataFrame:
     """Hold out one group at a time and return :func:`pooled_skill`."""
     return pooled_skill(materialize(held_out_predictions(basins, settings, group)))
 
@@ -79,15 +84,12 @@ def permutation_importance(model: CalibratedForest, basins: DataFrame) -> DataFr
     """
     model.require_fitted()
     names = model.settings.features
-    rows = basins.select(F.lit("all").alias("scope"), "huc_id", feature_vector(basins, names).alias("features"), "debris_flow")
+    rows = as_examples(basins, names, F.lit("all").alias("scope"))
     order = [F.xxhash64("huc_id", F.lit(model.settings.seed)), "huc_id"]
     circle, found = materialize_measured(number_rows(rows, ["scope"], order, "seat"), seats=F.count("*"))
     neighbours = circle.select((F.col("seat") % found["seats"] + 1).alias("seat"), F.col("features").alias("borrowed"))
-    variants = (
-        circle.join(neighbours, "seat")
-        .repartition(max(basins.sparkSession.sparkContext.defaultParallelism, found["seats"] // 100_000))
-        .withColumn("shuffled", F.explode(F.sequence(F.lit(-1), F.lit(len(names) - 1))))
-    )
+    pairs = deal(circle.join(neighbours, "seat"), found["seats"] // _PERMUTED_BASINS_PER_TASK)
+    variants = pairs.selectExpr("*", f"explode(sequence(-1, {len(names) - 1})) AS shuffled")
     features = F.expr("transform(features, (value, index) -> if(index = shuffled, borrowed[index], value))")
     cases = variants.select("shuffled", "debris_flow", model.probability(variants, features).alias("prob"))
     areas = materialize(probability_metrics(materialize(cases), ["shuffled"]).select("shuffled", "auc_roc"))

@@ -107,7 +107,9 @@ def burn_map(
 def severity_areas(burn: Raster, schemes: Mapping[str, ClassRanges]) -> DataFrame:
     """Cells, area and share of each severity class per fire, under each named set of class ranges."""
     codes = {f"code_{i}": severity_code(F.col("value"), ranges) for i, ranges in enumerate(schemes.values())}
-    named = [F.struct(F.lit(name).alias("scheme"), F.col(code).alias("severity_code")) for name, code in zip(schemes, codes)]
+    named = [
+        F.struct(F.lit(name).alias("scheme"), F.col(code).alias("severity_code")) for name, code in zip(schemes, codes)
+    ]
     return (
         burn.cells()
         .withColumns({"cell_area": cell_area_km2(), **codes})

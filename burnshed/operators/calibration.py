@@ -25,6 +25,9 @@ SCORE_STEPS = 1 << 16
 _MAX_NEWTON_STEPS = 200
 # Newton's method squares its error, so a step that moves no logit further than this is the last one needed.
 _LAST_STEP = 1e-5
+_FIT_COLUMNS = (
+    "slope double, intercept double, centre double, reach double, if_positive double, if_negative double, done boolean"
+)
 _BLOCK_COLUMNS = "low double, high double, positives bigint, cases bigint"
 
 
@@ -41,7 +44,9 @@ def calibrated(method: str, score: Column, curve: Column) -> Column:
         return 1 / (1 + F.exp(-_logit(score, curve)))
     scores, values = curve["scores"], curve["values"]
     last = F.size(scores) - 1
-    strides = F.transform(F.sequence(F.floor(F.log2(last + 1)), F.lit(0), F.lit(-1)), lambda bit: F.pow(2, bit).cast("int"))
+    strides = F.transform(
+        F.sequence(F.floor(F.log2(last + 1)), F.lit(0), F.lit(-1)), lambda bit: F.pow(2, bit).cast("int")
+    )
 
     def interpolated(x: Column) -> Column:
         def bisect(below: Column, stride: Column) -> Column:
@@ -65,12 +70,18 @@ def fit_sigmoid(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     bins = (
         counts.groupBy(*keys, F.floor(F.col("prob") * SCORE_STEPS))
-        .agg(F.expr("struct(min(prob) AS low, max(prob) AS high, sum(positives) AS positives, sum(negatives) AS negatives) AS bin"))
+        .agg(
+            F.min("prob").alias("low"),
+            F.max("prob").alias("high"),
+            F.sum("positives").alias("positives"),
+            F.sum("negatives").alias("negatives"),
+        )
         .groupBy(*keys)
-        .agg(F.expr("sort_array(collect_list(bin)) AS bins"))
+        .agg(F.expr("sort_array(collect_list(struct(low, high, positives, negatives))) AS bins"))
+    )
+    fits = map_rows(bins, _fit_histogram, keys, _FIT_COLUMNS).selectExpr(
+        "*", "double('inf') AS loss", "0D AS slope_step", "0D AS intercept_step"
     )
-    state = "slope double, intercept double, centre double, reach double, if_positive double, if_negative double, done boolean"
-    fits = map_rows(bins, _fit_histogram, keys, state).selectExpr("*", "double('inf') AS loss", "0D AS slope_step", "0D AS intercept_step")
     for _ in range(_MAX_NEWTON_STEPS):
         fits, progress = materialize_measured(fits, pending=F.count_if(~F.col("done")))
         if not progress["pending"]:

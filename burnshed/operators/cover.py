@@ -33,7 +33,8 @@ _SIDES = """
 # that is traced twice (a spike, or a hole that runs along the shell) has no area beside it and drops out.
 _BOUNDARY_ENDS = """
     sort_array(CAST(
-        arrays_zip(sides.slope || sides.slope, sides.intercept || sides.intercept, sides.xa || sides.xb, sides.ya || sides.yb)
+        arrays_zip(sides.slope || sides.slope, sides.intercept || sides.intercept,
+                   sides.xa || sides.xb, sides.ya || sides.yb)
         AS array<struct<slope: double, intercept: double, x: double, y: double>>))
 """
 
@@ -77,7 +78,9 @@ def outline_spans(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def span_cells(spans: DataFrame) -> DataFrame:
     """Expand spans to one row per cell."""
-    return spans.selectExpr("* EXCEPT (box_cells, first_col, last_col)", "explode(sequence(first_col, last_col)) AS col_idx")
+    return spans.selectExpr(
+        "* EXCEPT (box_cells, first_col, last_col)", "explode(sequence(first_col, last_col)) AS col_idx"
+    )
 
 
 def _edges(placed: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -17,7 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from burnshed.operators.arrays import Arrays, map_groups, map_rows
-from burnshed.operators.drainage.tiles import DRAINAGE_TILE_SIZE, TILE, Tile, deliver, drainage_tiles, on_seam, settle_seams
+from burnshed.operators.drainage.tiles import (
+    DRAINAGE_TILE_SIZE,
+    TILE,
+    Tile,
+    deliver,
+    drainage_tiles,
+    on_seam,
+    settle_seams,
+)
 from burnshed.operators.raster import Raster
 from burnshed.workspace import checkpoint, materialize, materialize_measured
 
@@ -26,6 +34,8 @@ OCEAN = -1
 # A block is this many smaller blocks, or tiles, wide and high.
 BLOCK_SIDE = 4
 
+_EDGE_COLUMNS = "a bigint, b bigint, level double"
+
 
 class Edges(NamedTuple):
     """Undirected edges between the nodes ``a`` and ``b``, passable from ``level`` up."""
@@ -38,16 +48,19 @@ class Edges(NamedTuple):
 def fill_depressions(dem: Raster, tile_size: int = DRAINAGE_TILE_SIZE) -> DataFrame:
     """``filled_elevation`` and ``fill_depth`` of every valid cell. Water leaves at the grid's edge and at voids."""
     tiles = settle_seams(drainage_tiles(dem, tile_size), dem, tile_size, _with_spill_levels)
-    cells = map_rows(tiles, _filled_cells, ["fire_id"], "row_idx int, col_idx int, elevation double, filled_elevation double")
+    cells = map_rows(
+        tiles, _filled_cells, ["fire_id"], "row_idx int, col_idx int, elevation double, filled_elevation double"
+    )
     return cells.withColumn("fill_depth", F.col("filled_elevation") - F.col("elevation"))
 
 
 def with_filled_surface(tiles: DataFrame) -> DataFrame:
     """Store the filled ``surface`` with each tile, for phases that visit a tile more than once."""
-    filled = map_rows(
-        _with_spill_levels(tiles), lambda row: {"surface": [filled_surface(Tile(row))]}, tiles.columns, "surface array<double>"
-    )
-    return checkpoint(filled)
+
+    def surface(row: Arrays) -> Arrays:
+        return {"surface": [filled_surface(Tile(row))]}
+
+    return checkpoint(map_rows(_with_spill_levels(tiles), surface, tiles.columns, "surface array<double>"))
 
 
 def filled_surface(tile: Tile) -> np.ndarray:
@@ -95,31 +108,36 @@ def contract(edges: Edges, fixed: np.ndarray) -> tuple[np.ndarray, np.ndarray, E
 
 def _with_spill_levels(tiles: DataFrame) -> DataFrame:
     """Attach the final level of every seam cell to the tiles around it."""
-    block = [*TILE, "tile_size", "height", "width"]
-    edges = map_rows(tiles, _seam_edges, block, "a bigint, b bigint, level double")
-    edges = edges.withColumn("block_size", F.col("tile_size").cast("bigint"))
-    stages = []
-    while True:
-        larger = {name: F.expr(f"int({name} div {BLOCK_SIDE})") for name in ("tile_row", "tile_col")}
-        blocks = edges.withColumns({**larger, "block_size": F.col("block_size") * BLOCK_SIDE})
-        merged, left = materialize_measured(
-            map_groups(blocks, _contract_block, [*block, "block_size"], "a bigint, b bigint, level double, merged boolean"),
-            edges=F.count_if(~F.col("merged")),
-        )
-        stages.append(merged.where("merged").selectExpr("fire_id", "tile_size", "a AS cell", "b AS anchor", "level"))
-        edges = merged.where("NOT merged").drop("merged")
-        if not left["edges"]:
-            break
-
-    levels = stages.pop().drop("anchor")
-    for stage in reversed(stages):
+    *lower_stages, top_stage = _merge_blocks(tiles)
+    levels = top_stage.drop("anchor")
+    for stage in reversed(lower_stages):
         anchors = levels.selectExpr("fire_id", "cell AS anchor", "level AS anchor_level")
-        inland = stage.where(F.col("anchor") != OCEAN).join(anchors, ["fire_id", "anchor"])
-        inland = inland.withColumn("level", F.greatest("level", "anchor_level")).drop("anchor_level")
-        levels = levels.unionByName(materialize(inland.unionByName(stage.where(F.col("anchor") == OCEAN)).drop("anchor")))
+        # Most cells of a raster may hang on the ocean, so those stay out of the join.
+        coastal, inland = stage.where(F.col("anchor") == OCEAN), stage.where(F.col("anchor") != OCEAN)
+        inland = inland.join(anchors, ["fire_id", "anchor"]).withColumn("level", F.greatest("level", "anchor_level"))
+        levels = levels.union(materialize(coastal.select(levels.columns).union(inland.select(levels.columns))))
     return deliver(tiles, levels, "spill")
 
 
+def _merge_blocks(tiles: DataFrame) -> list[DataFrame]:
+    """Contract ever larger blocks. Returns per stage each merged ``cell``, its ``anchor`` and its floor ``level``."""
+    block = [*TILE, "tile_size", "block_size", "height", "width"]
+    next_block = {
+        "tile_row": F.expr(f"int(tile_row div {BLOCK_SIDE})"),
+        "tile_col": F.expr(f"int(tile_col div {BLOCK_SIDE})"),
+        "block_size": F.col("block_size") * BLOCK_SIDE,
+    }
+    edges = map_rows(tiles.selectExpr("*", "bigint(tile_size) AS block_size"), _seam_edges, block, _EDGE_COLUMNS)
+    stages = []
+    while True:
+        blocks = map_groups(edges.withColumns(next_block), _contract_block, block, f"{_EDGE_COLUMNS}, merged boolean")
+        blocks, remaining = materialize_measured(blocks, edges=F.count_if(~F.col("merged")))
+        stages.append(blocks.where("merged").selectExpr("fire_id", "tile_size", "a AS cell", "b AS anchor", "level"))
+        if not remaining["edges"]:
+            return stages
+        edges = blocks.where("NOT merged").drop("merged")
+
+
 def _contract_tile(tile: Tile) -> tuple[np.ndarray, np.ndarray, Edges]:
     """Contract a tile to its seam cells and the ocean, which is the node after the last slot."""
     once = tile.valid[tile.around] & ((tile.steps > 0) | ~tile.is_own[tile.around])
@@ -129,7 +147,9 @@ def _contract_tile(tile: Tile) -> tuple[np.ndarray, np.ndarray, Edges]:
         np.concatenate([there, np.full(exits.size, tile.slots.size)]),
         np.concatenate([np.maximum(tile.elevation[here], tile.elevation[there]), tile.elevation[exits]]),
     )
-    return contract(edges, np.append(on_seam(tile.cell, tile.row["tile_size"], tile.row["height"], tile.row["width"]), True))
+    return contract(
+        edges, np.append(on_seam(tile.cell, tile.row["tile_size"], tile.row["height"], tile.row["width"]), True)
+    )
 
 
 def _seam_edges(row: Arrays) -> Arrays:
@@ -156,4 +176,8 @@ def _lowest_per_pair(edges: Edges, cells: np.ndarray) -> Edges:
 
 def _filled_cells(row: Arrays) -> Arrays:
     tile = Tile(row)
-    return {**tile.locate(tile.own), "elevation": tile.elevation[tile.own], "filled_elevation": filled_surface(tile)[tile.own]}
+    return {
+        **tile.locate(tile.own),
+        "elevation": tile.elevation[tile.own],
+        "filled_elevation": filled_surface(tile)[tile.own],
+    }

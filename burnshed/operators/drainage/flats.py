@@ -72,8 +72,9 @@ def with_flat_seams(tiles: DataFrame) -> DataFrame:
         known, counts = materialize_measured(known, changes=F.count_if("changed"))
         if not counts["changes"]:
             break
-        news = mailboxes(known.drop("farthest"), "flats").where("exists(flats, seam -> seam.changed AND NOT seam.is_own)")
-        fresh = seam_cells(tiles.join(news, list(TILE))).select("fire_id", "cell", F.struct(*state, "farthest").alias("new"))
+        mail = mailboxes(known.drop("farthest"), "flats")
+        woken = tiles.join(mail.where("exists(flats, seam -> seam.changed AND NOT seam.is_own)"), list(TILE))
+        fresh = seam_cells(woken).select("fire_id", "cell", F.struct(*state, "farthest").alias("new"))
         known = known.join(fresh, ["fire_id", "cell"], "left").selectExpr(
             "fire_id",
             "tile_size",
@@ -116,7 +117,9 @@ def find_flats(tile: Tile, surface: np.ndarray) -> Flats:
     return flats._replace(flat_id=flats.flat_id[part], farthest=flats.farthest[part])
 
 
-def _spread(distance: np.ndarray, front: np.ndarray, passable: np.ndarray, surface: np.ndarray, steps: np.ndarray) -> None:
+def _spread(
+    distance: np.ndarray, front: np.ndarray, passable: np.ndarray, surface: np.ndarray, steps: np.ndarray
+) -> None:
     """Lower ``distance`` breadth first from the ``front``, across passable cells of the same height."""
     while front.size:
         # From the margin a step may leave the arrays or wrap to the other side; both land in the margin again.
@@ -131,7 +134,10 @@ def _level_seam_cells(row: Arrays) -> Arrays:
     tile = Tile(row)
     surface = filled_surface(tile)
     slots = tile.own[((surface[tile.around] == surface[tile.own]) & ~tile.is_own[tile.around]).any(axis=0)]
-    return {"cell": tile.cell[slots], **{name: values[slots] for name, values in find_flats(tile, surface)._asdict().items()}}
+    return {
+        "cell": tile.cell[slots],
+        **{name: values[slots] for name, values in find_flats(tile, surface)._asdict().items()},
+    }
 
 
 def _flat_cells(row: Arrays) -> Arrays:

@@ -33,7 +33,9 @@ def channel_network(flow: DataFrame, threshold: int = CHANNEL_CELLS) -> DataFram
     )
 
 
-def basin_flow_stats(flow: DataFrame, grids: DataFrame, outlines: DataFrame, threshold: int = CHANNEL_CELLS) -> DataFrame:
+def basin_flow_stats(
+    flow: DataFrame, grids: DataFrame, outlines: DataFrame, threshold: int = CHANNEL_CELLS
+) -> DataFrame:
     """Valid cells, greatest flow accumulation and channel cells of each basin; inflow from outside it counts."""
     tiles = Raster.from_cells(flow, grids.drop("nodata"), "double(flow_accum)").tiles()
     return (

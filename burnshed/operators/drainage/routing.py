@@ -17,7 +17,15 @@ from burnshed.operators.arrays import Arrays, map_rows
 from burnshed.operators.drainage.depressions import filled_surface, with_filled_surface
 from burnshed.operators.drainage.flats import find_flats, with_flat_seams
 from burnshed.operators.drainage.neighbours import DIRECTIONS, TERMINAL
-from burnshed.operators.drainage.tiles import DRAINAGE_TILE_SIZE, ROW_UNIT, TILE, Tile, deliver, drainage_tiles, settle_seams
+from burnshed.operators.drainage.tiles import (
+    DRAINAGE_TILE_SIZE,
+    ROW_UNIT,
+    TILE,
+    Tile,
+    deliver,
+    drainage_tiles,
+    settle_seams,
+)
 from burnshed.operators.raster import Raster
 from burnshed.workspace import materialize_measured
 
@@ -43,7 +51,9 @@ def route_flow(dem: Raster, weights: Raster | None = None, tile_size: int = DRAI
     if weights is not None:
         packed = drainage_tiles(weights, tile_size).selectExpr(*TILE, "values AS weights")
         tiles = tiles.join(packed.hint("merge"), list(TILE), "left")
-    columns = f"row_idx int, col_idx int, flow_dir int, outlet_row int, outlet_col int, path_steps bigint, {_ddl(tiles)}"
+    columns = (
+        f"row_idx int, col_idx int, flow_dir int, outlet_row int, outlet_col int, path_steps bigint, {_ddl(tiles)}"
+    )
     tiles = settle_seams(tiles, dem, tile_size, with_filled_surface, with_flat_seams, _with_entries)
     return map_rows(tiles, _routed_cells, ["fire_id"], columns)
 

@@ -10,14 +10,19 @@ from pyspark.sql import functions as F
 
 from burnshed.functions.numeric import clip, finite, round_half_even, round_total
 from burnshed.operators.ordering import number_rows
-from burnshed.operators.partitioning import join_lookup
+from burnshed.operators.partitioning import join_lookup, side_by_side
 
 logger = logging.getLogger(__name__)
 
 Weights = Mapping[str, float]
 
 # The components of the score: their default weights, and the caps applied before scaling.
-DEFAULT_WEIGHTS: Weights = {"debris_flow_prob": 0.5, "pct_high_severity": 0.25, "slope_p90": 0.15, "max_accum_24h_mm": 0.1}
+DEFAULT_WEIGHTS: Weights = {
+    "debris_flow_prob": 0.5,
+    "pct_high_severity": 0.25,
+    "slope_p90": 0.15,
+    "max_accum_24h_mm": 0.1,
+}
 CAPS = {"pct_high_severity": 100.0, "slope_p90": 60.0, "max_accum_24h_mm": 150.0}
 COMPONENTS = tuple(DEFAULT_WEIGHTS)
 OPTIONAL_COMPONENTS = ("slope_p90", "max_accum_24h_mm")
@@ -36,7 +41,14 @@ TIER_ADVICE = {
 }
 
 DEFAULT_EVENT_NAME = "Wildfire Event"
-RANKING_FIGURES = ("hazard_score", "debris_flow_prob", "pct_high_severity", "slope_p90", "max_accum_24h_mm", "burn_area_km2")
+RANKING_FIGURES = (
+    "hazard_score",
+    "debris_flow_prob",
+    "pct_high_severity",
+    "slope_p90",
+    "max_accum_24h_mm",
+    "burn_area_km2",
+)
 
 
 def check_weights(weights: Weights) -> None:
@@ -72,7 +84,9 @@ def risk_tier(score: Column, unscored_tier: str | None = UNSCORED_TIER) -> Colum
     return tier.otherwise(TIERS[-1])
 
 
-def weight_scenarios(basins: DataFrame, scenarios: Mapping[str, Weights], baseline: Weights = DEFAULT_WEIGHTS) -> DataFrame:
+def weight_scenarios(
+    basins: DataFrame, scenarios: Mapping[str, Weights], baseline: Weights = DEFAULT_WEIGHTS
+) -> DataFrame:
     """Score each basin under every named set of weights. Sets that don't sum to 1 are reported and left out."""
     outcomes = []
     for name, weights in scenarios.items():
@@ -88,7 +102,9 @@ def weight_scenarios(basins: DataFrame, scenarios: Mapping[str, Weights], baseli
     return (
         _with_scaled(basins, ["fire_id"])
         .select("huc_id", "fire_id", _score(baseline)["risk_tier"].alias("baseline_tier"), F.inline(F.array(*outcomes)))
-        .selectExpr("scenario", "huc_id", "fire_id", "hazard_score", "risk_tier", "risk_tier != baseline_tier AS tier_changed")
+        .selectExpr(
+            "scenario", "huc_id", "fire_id", "hazard_score", "risk_tier", "risk_tier != baseline_tier AS tier_changed"
+        )
     )
 
 
@@ -121,9 +137,9 @@ def tier_summary(hazard: DataFrame, fires: DataFrame, advice: Mapping[str, str]
         hazard.groupBy("fire_id", "risk_tier")
         .agg(F.struct(*(value.alias(name) for name, value in figures.items())).alias("figures"))
         .groupBy("fire_id")
-        .agg(F.expr("map_from_entries(collect_list(struct(risk_tier, figures)) FILTER (WHERE risk_tier IS NOT NULL)) AS by_tier"))
+        .agg(F.expr("collect_list(struct(risk_tier AS tier, figures)) AS by_tier"))
     )
-    found = F.try_element_at("by_tier", F.col("risk_tier"))
+    found = F.expr("get(filter(by_tier, entry -> entry.tier = risk_tier), 0).figures")
     return (
         with_event_name(per_fire, fires)
         .select("*", F.inline(F.array(*tiers)))
@@ -181,9 +197,11 @@ def _with_scaled(basins: DataFrame, within: Sequence[str]) -> DataFrame:
         raise KeyError(f"The hazard index needs the columns {required}; got {basins.columns}.")
     basins = basins.withColumns({name: F.lit(0.0) for name in absent})
     values = {name: clip(finite(name), high=CAPS[name]) if name in CAPS else finite(name) for name in COMPONENTS}
-    bounds = F.struct(*(F.struct(F.min(value).alias("low"), F.max(value).alias("high")).alias(name) for name, value in values.items()))
+    bounds = F.struct(
+        *(F.struct(F.min(value).alias("low"), F.max(value).alias("high")).alias(name) for name, value in values.items())
+    )
     ranges = basins.groupBy(*within).agg(bounds.alias("bounds"))
-    bounded = join_lookup(basins, ranges, within, spread_by=["huc_id"]) if within else basins.withColumn("bounds", ranges.scalar())
+    bounded = join_lookup(basins, ranges, within, spread_by=["huc_id"]) if within else side_by_side(basins, ranges)
 
     def scaled(name: str) -> Column:
         low, high = F.col(f"bounds.{name}.low"), F.col(f"bounds.{name}.high")
@@ -193,5 +211,6 @@ def _with_scaled(basins: DataFrame, within: Sequence[str]) -> DataFrame:
 
 
 def _score(weights: Weights, unscored_tier: str | None = UNSCORED_TIER) -> dict[str, Column]:
-    score = sum((F.col("scaled")[name] * float(weights[name]) for name in COMPONENTS if name in weights), F.lit(0.0)) * 100
+    terms = (F.col("scaled")[name] * float(weights[name]) for name in COMPONENTS if name in weights)
+    score = sum(terms, F.lit(0.0)) * 100
     return {"hazard_score": round_half_even(score, 2), "risk_tier": risk_tier(score, unscored_tier)}

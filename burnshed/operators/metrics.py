@@ -38,6 +38,7 @@ def probability_metrics(cases: DataFrame, keys: Sequence[str], bins: int = CALIB
     probability of 0.3 falls just below the fourth edge, and one of 1 in no bin.
     """
     edges = [index * (1 / bins) for index in range(bins)] + [1.0]
+    squared_error = "positives * pow(1 - prob, 2) + negatives * pow(prob, 2)"
     surplus = "positives - prob * (positives + negatives)"
     gaps = (f"abs(sum(if(prob >= {low!r}D AND prob < {high!r}D, {surplus}, 0)))" for low, high in zip(edges, edges[1:]))
     return (
@@ -46,7 +47,7 @@ def probability_metrics(cases: DataFrame, keys: Sequence[str], bins: int = CALIB
         .agg(
             *_sample_counts(),
             F.expr(f"{_ROC_AREA} AS auc_roc"),
-            F.expr("sum(positives * pow(1 - prob, 2) + negatives * pow(prob, 2)) / sum(positives + negatives) AS brier_score"),
+            F.expr(f"sum({squared_error}) / sum(positives + negatives) AS brier_score"),
             _confusion(DECISION_THRESHOLD)["f1"].alias("f1"),
             F.expr(f"({' + '.join(gaps)}) / sum(positives + negatives) AS ece"),
             F.expr("try_divide(sum(positives * (hits / (hits + false_alarms))), sum(positives)) AS average_precision"),
@@ -54,7 +55,9 @@ def probability_metrics(cases: DataFrame, keys: Sequence[str], bins: int = CALIB
     )
 
 
-def confusion_counts(cases: DataFrame, keys: Sequence[str], thresholds: Sequence[float] = (DECISION_THRESHOLD,)) -> DataFrame:
+def confusion_counts(
+    cases: DataFrame, keys: Sequence[str], thresholds: Sequence[float] = (DECISION_THRESHOLD,)
+) -> DataFrame:
     """The four confusion counts and F1 per group and threshold, in one pass. Reaching the threshold is positive."""
     counted = cases.withColumns({"positives": F.col("debris_flow"), "negatives": 1 - F.col("debris_flow")})
     per_group = counted.groupBy(*keys).agg(F.array(*map(_confusion, thresholds)).alias("counts"))
@@ -69,7 +72,10 @@ def roc_curve(cases: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def pr_curve(cases: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Precision and recall at every distinct probability, after precision 1 and recall 0 as point 0."""
-    rates = {"precision_value": ("hits / (hits + false_alarms)", 1), "recall_value": ("try_divide(hits, all_positives)", 0)}
+    rates = {
+        "precision_value": ("hits / (hits + false_alarms)", 1),
+        "recall_value": ("try_divide(hits, all_positives)", 0),
+    }
     return _curve(cases, keys, rates)
 
 
@@ -119,7 +125,9 @@ def _sample_counts() -> list[Column]:
 
 def _confusion(threshold: float) -> Column:
     tp, fp, fn, tn = (
-        f"sum(if(prob {side} {float(threshold)!r}D, {label}, 0))" for side in (">=", "<") for label in ("positives", "negatives")
+        f"sum(if(prob {side} {float(threshold)!r}D, {label}, 0))"
+        for side in (">=", "<")
+        for label in ("positives", "negatives")
     )
     counts = ", ".join(f"{count} AS {name}" for count, name in zip((tp, fp, fn, tn), CONFUSION))
     f1 = f"coalesce(try_divide(2 * {tp}, 2 * {tp} + {fp} + {fn}), 0)"
@@ -139,7 +147,9 @@ def _descending(slices: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _curve(cases: DataFrame, keys: Sequence[str], rates: dict[str, tuple[str, int]]) -> DataFrame:
     """A curve from the formula and the starting value of each rate."""
     slices = _score_slices(cases, keys)
-    totals = slices.groupBy(*keys).agg(F.expr("sum(positives) AS all_positives"), F.expr("sum(negatives) AS all_negatives"))
+    totals = slices.groupBy(*keys).agg(
+        F.expr("sum(positives) AS all_positives"), F.expr("sum(negatives) AS all_negatives")
+    )
     points = join_lookup(_descending(slices, keys), totals, keys, spread_by=["prob"]).selectExpr(
         *keys, "point_idx", "prob AS threshold", *(f"{formula} AS {name}" for name, (formula, _) in rates.items())
     )

@@ -87,7 +87,9 @@ def estimate_percentiles(
     return grouped.select(*keys, count, *(F.col("estimates")[i].alias(name) for i, name in enumerate(percentiles)))
 
 
-def _ranked_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percentiles: Mapping[str, float]) -> DataFrame:
+def _ranked_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, percentiles: Mapping[str, float]
+) -> DataFrame:
     slices = ordered_slices(rows.groupBy(*keys, value).count(), keys, [value])
     sizes = slices.groupBy(*keys).agg(F.sum("count").alias("size"))
     ranked = join_lookup(running_totals(slices, keys, [value], through=F.col("count")), sizes, keys, [value])

@@ -49,7 +49,11 @@ def check_against_reports(hazard: DataFrame, reports: DataFrame) -> DataFrame:
     """One row per field report on a scored basin, with the basin's figures and whether it was predicted right."""
     figures = ("fire_id", "debris_flow_prob", "hazard_score", "risk_tier")
     return join_lookup(reports, hazard.select("huc_id", *figures), ["huc_id"], spread_by=["report_id"]).select(
-        "report_id", "huc_id", *figures, "debris_flow_observed", is_correct(F.col("debris_flow_prob")).alias("is_correct")
+        "report_id",
+        "huc_id",
+        *figures,
+        "debris_flow_observed",
+        is_correct(F.col("debris_flow_prob")).alias("is_correct"),
     )
 
 

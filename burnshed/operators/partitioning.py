@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_SETTING = "spark.burnshed.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 8 << 20
-SALTS_PER_CORE = 4
+SALTS_PER_PARTITION = 4
 
 
 def join_lookup(
@@ -24,21 +24,35 @@ def join_lookup(
     spark, keys = rows.sparkSession, list(keys)
     if _size_in_bytes(lookup) <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES))):
         return rows.join(F.broadcast(lookup), keys, how)
-    salts = SALTS_PER_CORE * spark.sparkContext.defaultParallelism
+    salts = SALTS_PER_PARTITION * _shuffle_partitions(rows)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
     copies = salted.select(*keys, "_salt").distinct().join(lookup, keys)
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def deal(rows: DataFrame, tasks: int = 0) -> DataFrame:
+    """Deal rows that are costly to process evenly to all cores, or to ``tasks`` tasks if those are more."""
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan whose rows are costly to process but lie in few files."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    """:func:`deal` the rows of a scan, unless its files already give every core a share."""
+    return deal(scan) if scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism else scan
 
 
 def partition_by_work(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle packed rows by key. Their bytes understate the work in them, so the partitions are never merged."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(_shuffle_partitions(rows), *keys)
+
+
+def side_by_side(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """Add the columns of one-row tables to ``first``. Scalar subqueries carry them, so no join is needed."""
+    parts = {f"_part_{index}": row.select(F.struct("*")).scalar() for index, row in enumerate(others)}
+    return first.withColumns(parts).select(*first.columns, *(f"{name}.*" for name in parts))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _size_in_bytes(rows: DataFrame) -> int:

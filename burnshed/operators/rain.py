@@ -62,7 +62,9 @@ def point_peaks(days: DataFrame, windows: Sequence[int] = WINDOWS_H) -> DataFram
     """Each point's greatest totals, and the earliest hour at which its heaviest 24 hours ended."""
     totals = hourly_totals(days, sorted({*windows, TRIGGER_WINDOW_H}))
     heaviest = F.expr("max(struct(accum_24h_mm, -hour_no AS earliness)) FILTER (WHERE accum_24h_mm IS NOT NULL)")
-    return totals.groupBy(*POINT).agg(*peak_columns(windows), hour_timestamp(-heaviest["earliness"]).alias("peak_24h_end"))
+    return totals.groupBy(*POINT).agg(
+        *peak_columns(windows), hour_timestamp(-heaviest["earliness"]).alias("peak_24h_end")
+    )
 
 
 def peak_columns(windows: Sequence[int]) -> list[Column]:
@@ -137,7 +139,9 @@ def basin_points(outlines: DataFrame, spacing: float = GRID_SPACING_DEG) -> Data
 
 def event_points(outlines: DataFrame, fires: DataFrame, spacing: float = GRID_SPACING_DEG) -> DataFrame:
     """:func:`basin_points` with the ``first_day`` and ``last_day`` of the fire's event window, stored for reuse."""
-    windows = fires.select("fire_id", day_number("event_start").alias("first_day"), day_number("event_end").alias("last_day"))
+    windows = fires.select(
+        "fire_id", day_number("event_start").alias("first_day"), day_number("event_end").alias("last_day")
+    )
     points = join_lookup(basin_points(outlines, spacing), windows, ["fire_id"], spread_by=["huc_id"], how="left")
     return materialize(points.fillna({"first_day": -_OPEN_BOUND_DAYS, "last_day": _OPEN_BOUND_DAYS}))
 
@@ -149,14 +153,22 @@ def event_days(days: DataFrame, points: DataFrame) -> DataFrame:
 
 
 def basin_rain_stats(
-    days: DataFrame, basins: DataFrame, points: DataFrame, windows: Sequence[int] = WINDOWS_H, trigger_mm: float = TRIGGER_MM
+    days: DataFrame,
+    basins: DataFrame,
+    points: DataFrame,
+    windows: Sequence[int] = WINDOWS_H,
+    trigger_mm: float = TRIGGER_MM,
 ) -> DataFrame:
     """For every basin, the mean and the greatest of its points' peaks within the event window, and the trigger flag.
 
     ``points`` comes from :func:`event_points`. Rain from before the window never counts. Without a
     24-hour window the flag is 0.
     """
-    peaks = hourly_totals(event_days(days, points), windows, EVENT_SERIES).groupBy(*EVENT_SERIES).agg(*peak_columns(windows))
+    peaks = (
+        hourly_totals(event_days(days, points), windows, EVENT_SERIES)
+        .groupBy(*EVENT_SERIES)
+        .agg(*peak_columns(windows))
+    )
     stats = (
         join_lookup(points, materialize(peaks), EVENT_SERIES, spread_by=["huc_id"])
         .groupBy("huc_id")
@@ -176,10 +188,13 @@ def rain_before_reports(
 ) -> DataFrame:
     """Add ``rain_<w>h_mm``, the basin's greatest total up to ``observed_at``, to the dated reports on known basins."""
     moment = ["huc_id", "day", "hour"]
-    dated = reports.where("observed_at IS NOT NULL").withColumns({"day": day_number("observed_at"), "hour": F.hour("observed_at")})
+    dated = reports.where("observed_at IS NOT NULL").withColumns(
+        {"day": day_number("observed_at"), "hour": F.hour("observed_at")}
+    )
     dated = materialize(join_lookup(dated, outlines.select("huc_id"), ["huc_id"], spread_by=["report_id"]))
     # However many reports a basin has, it is probed at most once per hour.
-    probes = materialize(join_lookup(basin_points(outlines, spacing), dated.select(*moment).distinct(), ["huc_id"], POINT))
+    moments = dated.select(*moment).distinct()
+    probes = materialize(join_lookup(basin_points(outlines, spacing), moments, ["huc_id"], spread_by=POINT))
     # A report can fall on a day without rows and still be preceded by rain.
     unlisted = probes.select(*POINT, "day").distinct().join(days, [*POINT, "day"], "left_anti")
     recent = _with_recent(days.unionByName(unlisted, allowMissingColumns=True), windows, POINT)
@@ -203,7 +218,8 @@ def fire_rain_quantiles(
     hours = _listed_hours(_with_recent(days, [TRIGGER_WINDOW_H], POINT).join(points.hint("merge"), list(POINT)))
     totals = _with_totals(hours, [TRIGGER_WINDOW_H]).selectExpr("fire_id", "accum_24h_mm AS total")
     fractions = {f"p{percentile}_mm": percentile / 100 for percentile in percentiles}
-    return estimate_percentiles(totals, ["fire_id"], "total", fractions, rank_error, "total_count").where("total_count > 0")
+    estimates = estimate_percentiles(totals, ["fire_id"], "total", fractions, rank_error, "total_count")
+    return estimates.where("total_count > 0")
 
 
 def lead_in_days(windows: Sequence[int]) -> int:

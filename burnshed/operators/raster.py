@@ -78,7 +78,9 @@ class Raster:
     def masked_strips(self) -> DataFrame:
         """The strips with null in place of every missing value."""
         is_clean = "array_max(values) - array_min(values) < float('inf') AND array_contains(values, nodata) IS NOT TRUE"
-        return self.strips.withColumn("values", F.expr(f"if({is_clean}, values, transform(values, v -> {valid_value_sql('v')}))"))
+        return self.strips.withColumn(
+            "values", F.expr(f"if({is_clean}, values, transform(values, v -> {valid_value_sql('v')}))")
+        )
 
     def listed_cells(self) -> DataFrame:
         """Every cell that had a row, with its header and its ``value`` as a double, null for a void."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from burnshed.functions.crs import LONLAT, convert_coordinates, converted_points_sql
 from burnshed.functions.grid import HEADER, METRES_PER_DEGREE, cell_centre, holding_cell
 from burnshed.functions.staging import evaluate
-from burnshed.operators.partitioning import join_lookup
+from burnshed.operators.partitioning import deal, join_lookup
 from burnshed.operators.raster import CELL, STRIP_WIDTH, TILE_SIZE, Raster
 from burnshed.workspace import materialize_measured
 
@@ -30,22 +30,12 @@ def reproject(raster: Raster, crs: str = LONLAT, cell_size_m: float | None = Non
     (by default its own cell width) with borders on whole multiples of that size.
     """
     kept, moved = raster.where(F.col("crs") == crs), raster.where(F.col("crs") != crs)
-    grids, found = materialize_measured(_new_grids(_with_target_grid(moved.grids, crs, cell_size_m)), moved=F.count("*"))
+    grids, found = materialize_measured(
+        _new_grids(_with_target_grid(moved.grids, crs, cell_size_m)), moved=F.count("*")
+    )
     if not found["moved"]:
         return raster
-    tiles = moved.tiles()
-    reach = _outline_sql("`left` - 1", "top - 1", "tile_width + 2", "tile_height + 2", steps="2")
-    candidates = _new_cells(
-        _with_target_grid(tiles.rows, crs, cell_size_m)
-        .withColumn("reach", F.expr(reach))
-        .withColumn("reach", F.expr(converted_points_sql("reach", "crs", crs))),
-        rows=("(new_y0 - array_max(reach.y)) / new_dy", "(new_y0 - array_min(reach.y)) / new_dy"),
-        cols=("(array_min(reach.x) - new_x0) / new_dx", "(array_max(reach.x) - new_x0) / new_dx"),
-    )
-    located = convert_coordinates(candidates, *cell_centre("new_"), source=crs, target="crs")
-    value = F.expr(tiles.value_sql("source_row", "source_col")).cast(raster.strips.schema["values"].dataType.elementType)
-    cells = _within_tile(located.withColumns(dict(zip(("source_row", "source_col"), holding_cell()))))
-    merged = kept.union(Raster.from_cells(cells.select(*CELL, value.alias("value")).dropna(subset="value"), grids, "value"))
+    merged = kept.union(Raster.from_cells(_warped_cells(moved, crs, cell_size_m), grids, "value"))
     # A literal CRS lets the optimizer drop later conversions to the same one.
     return replace(merged, grids=merged.grids.withColumn("crs", F.lit(crs)))
 
@@ -58,7 +48,9 @@ def resample(raster: Raster, cell_size_m: float) -> Raster:
     if cell_size_m <= 0:
         raise ValueError(f"The cell size must be positive; got {cell_size_m}.")
     size = f"if(crs = '{LONLAT}', {cell_size_m / METRES_PER_DEGREE!r}D, {float(cell_size_m)!r}D)"
-    new_grid = _new_header("crs", "x0", "y0", size, f"ceil(width * dx / {size} - 0.5D)", f"ceil(height * dy / {size} - 0.5D)")
+    new_grid = _new_header(
+        "crs", "x0", "y0", size, f"ceil(width * dx / {size} - 0.5D)", f"ceil(height * dy / {size} - 0.5D)"
+    )
     tiles = raster.tiles(margin=1)
     candidates = _new_cells(
         tiles.rows.selectExpr("*", *new_grid),
@@ -117,7 +109,9 @@ def overviews(raster: Raster, factors: Sequence[int] = OVERVIEW_FACTORS) -> Data
     )
     return (
         blocks.withColumn("factor", F.explode(F.lit(sorted(set(factors)))))
-        .groupBy(*tile, "factor", F.expr("int(row_idx div factor) AS row_idx"), F.expr("int(col_idx div factor) AS col_idx"))
+        .groupBy(
+            *tile, "factor", F.expr("int(row_idx div factor) AS row_idx"), F.expr("int(col_idx div factor) AS col_idx")
+        )
         .agg(F.expr("sum(cells) AS valid_cells"), F.expr("sum(total) / sum(cells) AS value"))
         .drop("tile_row", "tile_col")
     )
@@ -153,17 +147,36 @@ def overlay(cells: DataFrame, other: Raster, name: str) -> DataFrame:
 def fill_voids(raster: Raster, fill_value: float) -> Raster:
     """Give every missing cell of each grid, listed or not, the fill value."""
     strip = ["fire_id", "row_idx", "first_col"]
-    everywhere = (
-        raster.grids.selectExpr("fire_id", "width", "explode(sequence(0, height - 1)) AS row_idx")
-        .repartition(raster.grids.sparkSession.sparkContext.defaultParallelism)
-        .selectExpr("fire_id", "row_idx", f"explode(sequence(0, width - 1, {STRIP_WIDTH})) AS first_col")
-    )
+    rows = deal(raster.grids.selectExpr("fire_id", "width", "explode(sequence(0, height - 1)) AS row_idx"))
+    everywhere = rows.selectExpr("fire_id", "row_idx", f"explode(sequence(0, width - 1, {STRIP_WIDTH})) AS first_col")
     fill = F.lit(float(fill_value))
     filled = F.coalesce(F.transform("values", lambda value: F.coalesce(value, fill)), F.array_repeat(fill, STRIP_WIDTH))
     strips = everywhere.join(raster.masked_strips().select(*strip, "values").hint("merge"), strip, "left")
     return Raster.from_strips(strips.withColumn("values", filled), raster.grids.drop("nodata"))
 
 
+def _warped_cells(raster: Raster, crs: str, cell_size_m: float | None) -> DataFrame:
+    """Let each tile try the new cells within its projected outline, and keep those whose centre it holds."""
+    tiles = raster.tiles()
+    # A spare cell on every side allows for the curve between the outline's points.
+    outline = _outline_sql("`left` - 1", "top - 1", "tile_width + 2", "tile_height + 2", steps="2")
+    candidates = _new_cells(
+        _with_target_grid(tiles.rows, crs, cell_size_m)
+        .withColumn("reach", F.expr(outline))
+        .withColumn("reach", F.expr(converted_points_sql("reach", "crs", crs))),
+        rows=("(new_y0 - array_max(reach.y)) / new_dy", "(new_y0 - array_min(reach.y)) / new_dy"),
+        cols=("(array_min(reach.x) - new_x0) / new_dx", "(array_max(reach.x) - new_x0) / new_dx"),
+    )
+    located = convert_coordinates(candidates, *cell_centre("new_"), source=crs, target="crs")
+    source_row, source_col = holding_cell()
+    value_type = raster.strips.schema["values"].dataType.elementType
+    return (
+        _within_tile(located.withColumns({"source_row": source_row, "source_col": source_col}))
+        .select(*CELL, F.expr(tiles.value_sql("source_row", "source_col")).cast(value_type).alias("value"))
+        .where("value IS NOT NULL")
+    )
+
+
 def _outline_sql(left: str, top: str, columns: str, rows: str, steps: str) -> str:
     """SQL for points around a block of cells: its corners, with each side divided into ``steps`` parts."""
 
@@ -220,5 +233,5 @@ def _new_cells(tiles: DataFrame, rows: tuple[str, str], cols: tuple[str, str]) -
 def _within_tile(located: DataFrame) -> DataFrame:
     """Keep a new cell only with the tile that holds its source cell, so that it appears once."""
     return located.where(
-        "source_row >= top AND source_row < top + tile_height AND source_col >= `left` AND source_col < `left` + tile_width"
+        "source_row BETWEEN top AND top + tile_height - 1 AND source_col BETWEEN `left` AND `left` + tile_width - 1"
     )

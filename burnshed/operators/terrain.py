@@ -32,7 +32,9 @@ def slope(dem: Raster) -> DataFrame:
     lone void inside the raster still gets a slope.
     """
     cells = _with_slope(dem.tiles(margin=1).with_columns(ground_cell_size()).positions())
-    return cells.where("grad_x IS NOT NULL AND grad_y IS NOT NULL").select(*CELL, *HEADER, "grad_x", "grad_y", "slope_deg")
+    return cells.where("grad_x IS NOT NULL AND grad_y IS NOT NULL").select(
+        *CELL, *HEADER, "grad_x", "grad_y", "slope_deg"
+    )
 
 
 def aspect(dem: Raster) -> DataFrame:
@@ -168,14 +170,14 @@ def _with_ruggedness(positions: DataFrame, **windows: int) -> DataFrame:
         folded = f"abs(pmod({index} + {step + 0.5}D + {extent}, 2D * {extent}) - {extent})"
         return f"if({index} + {step}D BETWEEN 0 AND {extent} - 1D, {step}, int({folded}) - {index})" if step else "0"
 
+    def squares(window: int) -> str:
+        return " + ".join(f"pow(get(values, line + `across {east}`) - elevation, 2)" for east in steps(window))
+
     widest = steps(max(windows.values()))
     across = {f"across {east}": mirrored(east, "col_idx", "width") for east in widest}
     cells = evaluate(positions, elevation=Tiles.neighbour_sql(), **across, **dict.fromkeys(windows, "0D"))
     for south in widest:
-        sums = {
-            name: " + ".join([name, *(f"pow(get(values, line + `across {east}`) - elevation, 2)" for east in steps(window))])
-            for name, window in windows.items()
-            if south in steps(window)
-        }
-        cells = evaluate(cells.withColumn("line", F.expr(f"slot + {mirrored(south, 'row_idx', 'height')} * stride")), **sums)
+        line = F.expr(f"slot + {mirrored(south, 'row_idx', 'height')} * stride")
+        sums = {name: f"{name} + {squares(window)}" for name, window in windows.items() if south in steps(window)}
+        cells = evaluate(cells.withColumn("line", line), **sums)
     return cells.withColumns({name: F.sqrt(name) for name in windows})

@@ -1,4 +1,4 @@
-"""Jobs that score the archive of past basins with bought probabilities, report on it and test it against field reports."""
+"""Jobs that score the archive of past basins with bought probabilities, report on it and back-test it."""
 
 from __future__ import annotations
 
@@ -41,7 +41,9 @@ def hazard_index(
     return scored.select("huc_id", "fire_id", *_SCORE, *(f"norm_{name}" for name in COMPONENTS))
 
 
-def hazard_weight_scenarios(spark: SparkSession, data_dir: str, scenarios: Mapping[str, Weights] = SCENARIOS) -> DataFrame:
+def hazard_weight_scenarios(
+    spark: SparkSession, data_dir: str, scenarios: Mapping[str, Weights] = SCENARIOS
+) -> DataFrame:
     """Scores under other weights, and which basins they move to another tier."""
     return hazard.weight_scenarios(_basins(Tables(spark, data_dir)), scenarios)
 
@@ -70,9 +72,13 @@ def portfolio_top_basins(spark: SparkSession, data_dir: str, count: int = 100) -
 
 def observed_event_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back-test: every field report beside its basin's probability and tier."""
-    checked, counts = materialize_measured(_checked(Tables(spark, data_dir)), reports=F.count("*"), correct=F.count_if("is_correct"))
+    checked, counts = materialize_measured(
+        _checked(Tables(spark, data_dir)), reports=F.count("*"), correct=F.count_if("is_correct")
+    )
     share = 100 * counts["correct"] / max(counts["reports"], 1)
-    logger.info("%d of %d field reports were predicted correctly (%.1f%%).", counts["correct"], counts["reports"], share)
+    logger.info(
+        "%d of %d field reports were predicted correctly (%.1f%%).", counts["correct"], counts["reports"], share
+    )
     return checked
 
 
@@ -91,7 +97,9 @@ def index_table_export(spark: SparkSession, data_dir: str, output_dir: str | Non
         from_parquet = spark.read.schema(table.schema).parquet(f"{folder}/parquet")
         write_csv(from_parquet, f"{folder}/csv")
     from_csv = read_csv(spark, f"{folder}/csv", table.schema)
-    both = from_parquet.withColumn("file_format", F.lit("parquet")).unionByName(from_csv.withColumn("file_format", F.lit("csv")))
+    both = from_parquet.withColumn("file_format", F.lit("parquet")).unionByName(
+        from_csv.withColumn("file_format", F.lit("csv"))
+    )
     return both.select("huc_id", "file_format", "fire_id", "event_name", "burn_area_km2", *_SCORE)
 
 

@@ -42,7 +42,9 @@ def severity_class(spark: SparkSession, data_dir: str, ranges: ClassRanges = STA
     return coded.withColumn("severity_name", severity_name(F.col("severity_code")))
 
 
-def severity_area_by_fire(spark: SparkSession, data_dir: str, schemes: Mapping[str, ClassRanges] = SCHEMES) -> DataFrame:
+def severity_area_by_fire(
+    spark: SparkSession, data_dir: str, schemes: Mapping[str, ClassRanges] = SCHEMES
+) -> DataFrame:
     """Each fire's area per severity class, side by side for several sets of class ranges."""
     return severity_areas(read_burn(Tables(spark, data_dir)), schemes)
 

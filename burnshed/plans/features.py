@@ -46,7 +46,9 @@ def basin_features(tables: Tables, outlines: DataFrame, settings: HazardSettings
         return stats.drop("valid_cells")
 
     def terrain() -> DataFrame:
-        return basin_terrain_stats(loaded_dem(tables, settings), outlines, settings.slope_percentiles, settings.ruggedness_window)
+        return basin_terrain_stats(
+            loaded_dem(tables, settings), outlines, settings.slope_percentiles, settings.ruggedness_window
+        )
 
     def drainage() -> DataFrame:
         dem = loaded_dem(tables, settings)
@@ -83,9 +85,11 @@ def basin_feature_table(
 def basin_feature_table_metric(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The feature table on equal-area grids with 30 m elevation cells, plus each basin's greatest flow accumulation.
 
-    Burned areas are then true, and slopes, ruggedness and flow compare between fires whatever their delivered cell size.
+    Burned areas are then true, and terrain figures compare between fires whatever their delivered cell size.
     """
-    return basin_feature_table(spark, data_dir, output_dir, HazardSettings(crs=ALBERS, dem_cell_size_m=30.0, with_drainage=True))
+    return basin_feature_table(
+        spark, data_dir, output_dir, HazardSettings(crs=ALBERS, dem_cell_size_m=30.0, with_drainage=True)
+    )
 
 
 def basin_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,19 +100,28 @@ def basin_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     def raster_counts(raster: Raster, name: str) -> DataFrame:
         spans, tiles = materialize(basin_spans(outlines, raster.grids)), raster.tiles()
         touched = spans.groupBy("huc_id").agg(F.expr(f"sum(last_col - first_col + 1) AS {name}_touched"))
-        valid = tiles.positions_in(spans).groupBy("huc_id").agg(F.expr(f"count({tiles.neighbour_sql()}) AS {name}_valid"))
+        valid = tiles.positions_in(spans).groupBy("huc_id").agg(
+            F.expr(f"count({tiles.neighbour_sql()}) AS {name}_valid")
+        )
         return materialize(touched.join(valid, "huc_id", "left"))
 
     def rain_counts() -> DataFrame:
         points = event_points(outlines, tables.read("fires"))
         days = pack_days(read_rain(tables).where("precip_mm_h IS NOT NULL"))
         with_rain = materialize(event_days(days, points).select(*EVENT_SERIES).distinct())
-        return join_lookup(points, with_rain, EVENT_SERIES, ["huc_id"]).groupBy("huc_id").agg(F.count("*").alias("rain_points"))
+        return join_lookup(points, with_rain, EVENT_SERIES, ["huc_id"]).groupBy("huc_id").agg(
+            F.count("*").alias("rain_points")
+        )
 
     parts = concurrently(
-        spark, lambda: raster_counts(read_burn(tables), "burn"), lambda: raster_counts(read_dem(tables), "dem"), rain_counts
+        spark,
+        lambda: raster_counts(read_burn(tables), "burn"),
+        lambda: raster_counts(read_dem(tables), "dem"),
+        rain_counts,
+    )
+    counted = reduce(
+        lambda basins, part: basins.join(part, "huc_id", "left"), parts, outlines.select("huc_id", "fire_id", "problem")
     )
-    counted = reduce(lambda basins, part: basins.join(part, "huc_id", "left"), parts, outlines.select("huc_id", "fire_id", "problem"))
     return counted.fillna(0).selectExpr(
         "* EXCEPT (problem)",
         """CASE WHEN problem IS NOT NULL THEN 'unusable_outline'

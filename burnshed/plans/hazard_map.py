@@ -24,7 +24,8 @@ def hazard_raster_export(
     outlines = read_outlines(tables, settings.crs)
     basins = basin_features(tables, outlines, settings).join(read_provider_probs(tables), "huc_id", "left")
     scores = hazard_index(materialize(basins), settings.weights)
-    write_tile_pyramid(paint_basins(outlines, scores, "hazard_score", materialize(loaded_dem(tables, settings).grids)), output_dir)
+    painted = paint_basins(outlines, scores, "hazard_score", loaded_dem(tables, settings).grids)
+    write_tile_pyramid(painted, output_dir)
     return read_tile_cells(spark, output_dir).withColumnRenamed("value", "hazard_score")
 
 

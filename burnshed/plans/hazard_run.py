@@ -11,6 +11,7 @@ from burnshed.model.forest import CalibratedForest
 from burnshed.model.validation import SKILL_METRICS, cross_validate
 from burnshed.operators.hazard import hazard_index, tier_counts
 from burnshed.operators.outcomes import with_labels
+from burnshed.operators.partitioning import side_by_side
 from burnshed.plans.features import basin_features
 from burnshed.plans.models import saved_archive_model
 from burnshed.settings import HazardSettings
@@ -19,7 +20,7 @@ from burnshed.sinks.versions import new_version
 from burnshed.sources.basins import DEFAULT_PROVIDER, read_provider_probs
 from burnshed.sources.tables import Tables
 from burnshed.sources.watersheds import read_outlines
-from burnshed.workspace import concurrently, fresh_folder, materialize
+from burnshed.workspace import concurrently, fresh_folder, materialize, store_json
 
 HEADLINE_COLUMNS = (
     "huc_id",
@@ -87,14 +88,14 @@ def run_hazard(
             counts["n_positive"] = F.count_if(F.col("debris_flow") == 1)
         summary = hazard.agg(*(count.alias(name) for name, count in counts.items()))
         if validate:
-            skill = cross_validate(basins, forest, validation_group).select(F.struct("*")).scalar()
-            summary = summary.withColumn("skill", skill).select(*counts, "skill.*")
-        summary.write.json(path, ignoreNullFields=False)
-        return spark.read.schema(summary.schema).json(path)
+            summary = side_by_side(summary, cross_validate(basins, forest, validation_group))
+        return store_json(summary, path)
 
     with new_version(spark, output_dir) as folder:
         summary, _ = concurrently(
-            spark, lambda: summarize(f"{folder}/summary"), lambda: write_products(hazard, outlines, tables.read("fires"), folder)
+            spark,
+            lambda: summarize(f"{folder}/summary"),
+            lambda: write_products(hazard, outlines, tables.read("fires"), folder),
         )
     return HazardRun(folder, spark.read.schema(hazard.schema).parquet(f"{folder}/basins"), summary, model)
 
@@ -131,13 +132,14 @@ def hazard_run_pretrained(
     """A run for new, unlabelled fires with a saved model. Without one, a model of the archive is saved first."""
     tables = Tables(spark, data_dir)
     model_path = model_path or saved_archive_model(tables, settings.forest)
-    return run_hazard(tables, _folder(spark, output_dir), settings, model_path=model_path).basins.select(*HEADLINE_COLUMNS)
+    run = run_hazard(tables, _folder(spark, output_dir), settings, model_path=model_path)
+    return run.basins.select(*HEADLINE_COLUMNS)
 
 
 def hazard_run_cross_validated(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: HazardSettings = HazardSettings()
 ) -> DataFrame:
-    """A training run that also holds out one region at a time. Returns its tier counts and the skill on unseen regions."""
+    """A training run that also holds out one region at a time. Returns tier counts and the skill on unseen regions."""
     tables = Tables(spark, data_dir)
     run = run_hazard(tables, _folder(spark, output_dir), settings, labels=tables.read("basin_labels"), validate=True)
     return run.summary.select("total_basins", "n_positive", "n_folds", *tier_counts(), *SKILL_METRICS)

@@ -19,7 +19,9 @@ def ingest_label_csv(spark: SparkSession, data_dir: str, csv_path: str) -> DataF
     """One label per id in the CSV files, marking conflicts and whether the id is that of a current or past basin."""
     tables = Tables(spark, data_dir)
     known = tables.read("watersheds").select("huc_id").union(tables.read("past_basins").select("huc_id")).distinct()
-    labels = reduce_labels(read_label_csv(spark, csv_path)).join(known.withColumn("is_known", F.lit(True)), "huc_id", "left")
+    labels = reduce_labels(read_label_csv(spark, csv_path)).join(
+        known.withColumn("is_known", F.lit(True)), "huc_id", "left"
+    )
     labels, counts = materialize_measured(
         labels.fillna({"is_known": False}),
         labelled=F.count("*"),

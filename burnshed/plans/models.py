@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +16,23 @@ from burnshed.model.leave_one_out import leave_one_basin_out
 from burnshed.model.settings import ForestSettings
 from burnshed.operators import metrics
 from burnshed.operators.outcomes import with_labels
-from burnshed.operators.partitioning import spread
+from burnshed.operators.partitioning import side_by_side, spread
 from burnshed.sinks.versions import new_version
 from burnshed.sources.basins import read_past_basins
 from burnshed.sources.tables import Tables
-from burnshed.workspace import concurrently, fresh_folder, materialize
+from burnshed.workspace import concurrently, fresh_folder, materialize, store_json
+
+_REPORT_CURVES = (metrics.roc_curve, metrics.pr_curve, metrics.calibration_curve)
+_REPORT_COLUMNS = (
+    "n_samples",
+    "n_positive",
+    "n_folds",
+    "feature_columns",
+    *validation.SKILL_METRICS,
+    "average_precision",
+    *metrics.CONFUSION,
+    "data_hash",
+)
 
 
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +70,9 @@ def feature_importance(spark: SparkSession, data_dir: str, settings: ForestSetti
     return spark.createDataFrame(ranked, "feature string, importance double, importance_rank int")
 
 
-def permutation_importance(spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
+def permutation_importance(
+    spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
     """How much ranking skill the model loses when each feature is shuffled among the basins."""
     basins = labelled_archive(Tables(spark, data_dir))
     return validation.permutation_importance(CalibratedForest(settings).fit(basins, with_importances=False), basins)
@@ -69,13 +85,17 @@ def cv_fold_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.selectExpr("fold_group AS fold_region", "huc_id", "basin_group AS huc_region", "is_test", "debris_flow")
 
 
-def spatial_cv_predictions(spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
+def spatial_cv_predictions(
+    spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
     """Each basin's probability from a model that never saw its region."""
     predictions = validation.held_out_predictions(labelled_archive(Tables(spark, data_dir)), settings)
     return predictions.withColumnRenamed("fold_group", "fold_region")
 
 
-def leave_one_basin_out_cv(spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
+def leave_one_basin_out_cv(
+    spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
     """The skill of each fire's own model on basins held out one at a time."""
     return leave_one_basin_out(labelled_archive(Tables(spark, data_dir)), settings)
 
@@ -110,31 +130,22 @@ def write_validation_report(
     held_out = materialize(validation.held_out_predictions(labelled, model.settings, group))
     cases = materialize(validation.pooled_cases(held_out if diagnose_held_out else model.score(labelled)))
 
-    figures = (
-        lambda: labelled.select("huc_id", *features.feature_columns(labelled, names), "debris_flow").agg(*features.fingerprint_columns(names)),
-        lambda: validation.pooled_skill(held_out),
-        lambda: metrics.probability_metrics(cases, ["scope"]).select(*validation.rounded_metrics("average_precision")),
-        lambda: metrics.confusion_counts(cases, ["scope"]).select(*metrics.CONFUSION),
-    )
-    data, *others = concurrently(spark, *figures)
-    report = data.select("*", *(row.select(F.struct("*")).scalar().alias(f"part_{i}") for i, row in enumerate(others)))
-    report = report.select("*", *(f"part_{i}.*" for i in range(len(others)))).select(
-        "n_samples",
-        "n_positive",
-        "n_folds",
-        F.lit(list(names)).alias("feature_columns"),
-        *validation.SKILL_METRICS,
-        "average_precision",
-        *metrics.CONFUSION,
-        "data_hash",
-    )
-    with new_version(spark, output_dir) as folder:
-        curves = (
-            lambda curve=curve: curve(cases, ["scope"]).drop("scope").write.parquet(f"{folder}/{curve.__name__}")
-            for curve in (metrics.roc_curve, metrics.pr_curve, metrics.calibration_curve)
+    def write_metrics(path: str) -> DataFrame:
+        report = side_by_side(
+            features.training_matrix(basins, labels, names).agg(*features.fingerprint_columns(names)),
+            validation.pooled_skill(held_out),
+            metrics.probability_metrics(cases, ["scope"]).select(*validation.rounded_metrics("average_precision")),
+            metrics.confusion_counts(cases, ["scope"]).select(*metrics.CONFUSION),
         )
-        concurrently(spark, lambda: report.write.json(f"{folder}/metrics", ignoreNullFields=False), *curves)
-    return spark.read.schema(report.schema).json(f"{folder}/metrics")
+        return store_json(report.withColumn("feature_columns", F.lit(list(names))).select(*_REPORT_COLUMNS), path)
+
+    def write_curve(curve: Callable[..., DataFrame], folder: str) -> None:
+        curve(cases, ["scope"]).drop("scope").write.parquet(f"{folder}/{curve.__name__}")
+
+    with new_version(spark, output_dir) as folder:
+        curves = (partial(write_curve, curve, folder) for curve in _REPORT_CURVES)
+        report, *_ = concurrently(spark, partial(write_metrics, f"{folder}/metrics"), *curves)
+    return report
 
 
 def labelled_archive(tables: Tables) -> DataFrame:

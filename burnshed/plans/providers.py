@@ -56,7 +56,11 @@ def sigmoid_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
     cases = materialize(_cases(spark, data_dir))
     curves = fit_sigmoid(metrics.score_counts(cases, _PROVIDER), _PROVIDER)
     return join_lookup(cases, curves, _PROVIDER, spread_by=["huc_id"]).select(
-        "provider", "huc_id", "prob", "debris_flow", calibrated("sigmoid", F.col("prob"), F.col("curve")).alias("calibrated_prob")
+        "provider",
+        "huc_id",
+        "prob",
+        "debris_flow",
+        calibrated("sigmoid", F.col("prob"), F.col("curve")).alias("calibrated_prob"),
     )
 
 

@@ -20,7 +20,9 @@ from burnshed.workspace import fresh_folder
 STUDY_AREA = Box(min_lon=-121.5, min_lat=40.5, max_lon=-117.96875, max_lat=42.0)
 
 
-def rain_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None, variable: str = RAIN_VARIABLE) -> DataFrame:
+def rain_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, variable: str = RAIN_VARIABLE
+) -> DataFrame:
     """Store the rain of the weather grid in millimetres, split by date, each reading once."""
     store = RainStore(spark, output_dir or fresh_folder(spark, "rain"))
     store.load(read_rain(Tables(spark, data_dir), variable))
@@ -50,7 +52,11 @@ def rain_extract(
 def rain_rolling_totals(spark: SparkSession, data_dir: str, windows: Sequence[int] = WINDOWS_H) -> DataFrame:
     """Trailing rain totals at every point and listed hour."""
     totals = rain.hourly_totals(_days(Tables(spark, data_dir)), windows)
-    return totals.withColumn("hour_no", hour_timestamp(F.col("hour_no"))).withColumnRenamed("hour_no", "valid_time").drop("day")
+    return (
+        totals.withColumn("hour_no", hour_timestamp(F.col("hour_no")))
+        .withColumnRenamed("hour_no", "valid_time")
+        .drop("day")
+    )
 
 
 def rain_30day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +80,9 @@ def rain_basin_stats(
     """Each basin's peak rain during its fire's event window, and whether it reached the trigger."""
     tables = Tables(spark, data_dir)
     outlines = read_outlines(tables)
-    return rain.basin_rain_stats(_days(tables), outlines, rain.event_points(outlines, tables.read("fires")), windows, trigger_mm)
+    return rain.basin_rain_stats(
+        _days(tables), outlines, rain.event_points(outlines, tables.read("fires")), windows, trigger_mm
+    )
 
 
 def observed_event_rain(spark: SparkSession, data_dir: str, trigger_mm: float = TRIGGER_MM) -> DataFrame:

@@ -23,7 +23,11 @@ COMMON_CELL_SIZE_M = 30.0
 
 
 def burn_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, crs: str = LONLAT, fill_value: float | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    crs: str = LONLAT,
+    fill_value: float | None = None,
 ) -> DataFrame:
     """Store the delivered burn maps in one CRS, with voids left out or set to ``fill_value``."""
     burn = reproject(read_burn(Tables(spark, data_dir)), crs)
@@ -32,7 +36,11 @@ def burn_ingest(
 
 
 def dem_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, crs: str = LONLAT, cell_size_m: float | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    crs: str = LONLAT,
+    cell_size_m: float | None = None,
 ) -> DataFrame:
     """Store the elevation rasters in one CRS, optionally resampled to one cell size."""
     dem = reproject(read_dem(Tables(spark, data_dir)), crs)
@@ -56,7 +64,9 @@ def raster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A catalogue of all rasters with their shape, cell size and value range, to be checked before a run."""
     tables = Tables(spark, data_dir)
     tiles = tables.read("band_tiles").dropDuplicates(["fire_id", "layer", "tile_row", "tile_col"])
-    cells = _map_values(tables).unionByName(band_cells(tiles, read_grids(tables, *BANDS)).select("fire_id", "layer", "value"))
+    cells = _map_values(tables).unionByName(
+        band_cells(tiles, read_grids(tables, *BANDS)).select("fire_id", "layer", "value")
+    )
     return profile_rasters(read_grids(tables), cells, "value", ["fire_id", "layer"])
 
 
@@ -94,7 +104,9 @@ def tiled_raster_export(spark: SparkSession, data_dir: str, output_dir: str | No
 def _store(raster: Raster, name: str, crs: str, output_dir: str) -> DataFrame:
     axes = ("longitude", "latitude") if crs == LONLAT else ("x", "y")
     centre = (coordinate.alias(axis) for coordinate, axis in zip(cell_centre(), axes))
-    return write_cells(raster.cells().select(*CELL, *centre, F.col("value").alias(name)), raster.grids, name, output_dir)
+    return write_cells(
+        raster.cells().select(*CELL, *centre, F.col("value").alias(name)), raster.grids, name, output_dir
+    )
 
 
 def _map_values(tables: Tables) -> DataFrame:

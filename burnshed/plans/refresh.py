@@ -23,7 +23,11 @@ class HazardStore:
     """The scored ``basins``, with the stored ``rain`` and the weather points of each basin that a refresh needs."""
 
     def __init__(
-        self, spark: SparkSession, path: str, settings: HazardSettings = HazardSettings(), buckets: int = DEFAULT_BUCKETS
+        self,
+        spark: SparkSession,
+        path: str,
+        settings: HazardSettings = HazardSettings(),
+        buckets: int = DEFAULT_BUCKETS,
     ) -> None:
         self.spark, self.settings = spark, settings
         self.basins = KeyedTable.bucketed(spark, f"{path}/basins", ["huc_id"], buckets, by=["fire_id"])
@@ -31,12 +35,13 @@ class HazardStore:
         self._points_path = f"{path}/points"
 
     def build(self, tables: Tables, probabilities: DataFrame) -> None:
-        """Score all basins on the rain as delivered. These scores stay on as ``previous_score`` and ``previous_tier``."""
+        """Score all basins on the rain as delivered, and keep that as ``previous_score`` and ``previous_tier``."""
         outlines = read_outlines(tables, self.settings.crs)
 
         def store_points() -> None:
+            points = event_points(outlines, tables.read("fires"), self.settings.rain_spacing_deg)
             with new_version(self.spark, self._points_path) as folder:
-                event_points(outlines, tables.read("fires"), self.settings.rain_spacing_deg).write.parquet(f"{folder}/points")
+                points.write.parquet(f"{folder}/points")
 
         features, *_ = concurrently(
             self.spark,
@@ -53,16 +58,15 @@ class HazardStore:
         Scores are scaled within a fire, so all basins of such a fire are rescored, and no others.
         """
         points = self.spark.read.parquet(f"{current_version(self.spark, self._points_path)}/points")
-        series = event_days(pack_days(revisions), points).select(*EVENT_SERIES).distinct()
-        fires, _ = concurrently(
-            self.spark,
-            lambda: materialize(points.select("fire_id", *EVENT_SERIES).distinct().join(series, list(EVENT_SERIES)).select("fire_id").distinct()),
-            lambda: self.rain.correct(revisions),
-        )
+        corrected = event_days(pack_days(revisions), points).select(*EVENT_SERIES).distinct()
+        reached = join_lookup(points, corrected, EVENT_SERIES, spread_by=["huc_id"]).select("fire_id").distinct()
+        fires, _ = concurrently(self.spark, lambda: materialize(reached), lambda: self.rain.correct(revisions))
         points = materialize(join_lookup(points, fires, ["fire_id"], spread_by=["huc_id"]))
         basins = join_lookup(self.basins.read_around(fires), fires, ["fire_id"], spread_by=["huc_id"])
         readings = self.rain.read().join(points.select(*POINT).distinct(), list(POINT), "left_semi")
-        rain = basin_rain_stats(pack_days(readings), basins, points, self.settings.rain_windows_h, self.settings.rain_trigger_mm)
+        rain = basin_rain_stats(
+            pack_days(readings), basins, points, self.settings.rain_windows_h, self.settings.rain_trigger_mm
+        )
         self.basins.upsert(self._scored(basins.drop(*rain.drop("huc_id").columns).join(rain, "huc_id")))
 
     def _scored(self, basins: DataFrame) -> DataFrame:
@@ -73,7 +77,8 @@ def hazard_refresh_revised_rain(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: HazardSettings = HazardSettings()
 ) -> DataFrame:
     """Apply the rain corrections to the stored basin table, building that first if need be, and show what moved."""
-    tables, store = Tables(spark, data_dir), HazardStore(spark, output_dir or fresh_folder(spark, "hazard-store"), settings)
+    tables = Tables(spark, data_dir)
+    store = HazardStore(spark, output_dir or fresh_folder(spark, "hazard-store"), settings)
     if not store.basins.exists():
         store.build(tables, read_provider_probs(tables))
     store.correct_rain(read_revisions(tables))

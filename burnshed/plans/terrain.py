@@ -24,12 +24,17 @@ def aspect_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return terrain.aspect(read_dem(Tables(spark, data_dir)))
 
 
-def ruggedness_cells(spark: SparkSession, data_dir: str, window: int = RUGGEDNESS_WINDOW, wide_window: int = 7) -> DataFrame:
+def ruggedness_cells(
+    spark: SparkSession, data_dir: str, window: int = RUGGEDNESS_WINDOW, wide_window: int = 7
+) -> DataFrame:
     """The terrain ruggedness index of every cell that has one, and that of a wider window."""
-    return terrain.ruggedness(read_dem(Tables(spark, data_dir)), tri=window, tri_wide=wide_window).where("tri IS NOT NULL")
+    dem = read_dem(Tables(spark, data_dir))
+    return terrain.ruggedness(dem, tri=window, tri_wide=wide_window).where("tri IS NOT NULL")
 
 
-def terrain_basin_stats(spark: SparkSession, data_dir: str, percentiles: Sequence[float] = SLOPE_PERCENTILES) -> DataFrame:
+def terrain_basin_stats(
+    spark: SparkSession, data_dir: str, percentiles: Sequence[float] = SLOPE_PERCENTILES
+) -> DataFrame:
     """Each basin's steepness, relief and ruggedness, with exact slope percentiles."""
     tables = Tables(spark, data_dir)
     return terrain.basin_terrain_stats(read_dem(tables), read_outlines(tables), percentiles)

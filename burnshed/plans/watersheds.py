@@ -28,7 +28,11 @@ def watershed_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
     usable = outlines.where("problem IS NULL").drop("problem")
     rejected = outlines.where("problem IS NOT NULL").select(*BASIN, "problem")
     with new_version(spark, output_dir or fresh_folder(spark, "watersheds")) as folder:
-        concurrently(spark, lambda: usable.write.parquet(f"{folder}/usable"), lambda: rejected.write.parquet(f"{folder}/rejected"))
+        concurrently(
+            spark,
+            lambda: usable.write.parquet(f"{folder}/usable"),
+            lambda: rejected.write.parquet(f"{folder}/rejected"),
+        )
     stored = spark.read.schema(outlines.schema).parquet(f"{folder}/usable", f"{folder}/rejected")
     figures = outline_figures("geometry")
     return stored.withColumns(figures).selectExpr(*BASIN, "problem IS NULL AS is_usable", *figures)

@@ -28,7 +28,8 @@ def write_geoparquet(rows: DataFrame, path: str, crs: str = LONLAT, row_group_ro
     """Write rows with a ``geometry`` in ``outline_crs`` to a new folder, as WKB multi-polygons in ``crs``."""
     column = {"encoding": "WKB", "geometry_types": ["MultiPolygon"], "crs": _projjson(crs)}
     footer = {"version": "1.0.0", "primary_column": "geometry", "columns": {"geometry": column}}
-    encoded = rows.withColumn("geometry", to_wkb(converted_geometry("geometry", "outline_crs", crs))).drop("outline_crs")
+    wkb = to_wkb(converted_geometry("geometry", "outline_crs", crs))
+    encoded = rows.withColumn("geometry", wkb).drop("outline_crs")
     schema = to_arrow_schema(encoded.schema.toNullable()).with_metadata({"geo": json.dumps(footer)})
     folder = make_folder(rows.sparkSession, path)
 
@@ -49,14 +50,16 @@ def write_geoparquet(rows: DataFrame, path: str, crs: str = LONLAT, row_group_ro
 
 
 def read_geoparquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read GeoParquet files, with the primary geometry as ``outline_wkb``, decoded as ``geometry``, and its ``outline_crs``."""
+    """Read GeoParquet. The primary geometry becomes ``outline_wkb``, ``geometry`` and ``outline_crs``."""
     rows = spark.read.parquet(path)
     files, first = arrow_location(rows.inputFiles()[0])
     footer = json.loads(pq.read_metadata(first, filesystem=files).metadata[b"geo"])
     name = footer["primary_column"]
     identifier = (footer["columns"][name].get("crs") or {"id": {"code": "CRS84"}}).get("id", {})
     crs = LONLAT if identifier.get("code") == "CRS84" else f"{identifier.get('authority')}:{identifier.get('code')}"
-    return rows.withColumnRenamed(name, "outline_wkb").withColumns({"geometry": from_wkb("outline_wkb"), "outline_crs": F.lit(crs)})
+    return rows.withColumnRenamed(name, "outline_wkb").withColumns(
+        {"geometry": from_wkb("outline_wkb"), "outline_crs": F.lit(crs)}
+    )
 
 
 def _projjson(crs: str) -> dict[str, Any]:
@@ -76,7 +79,9 @@ def _projjson(crs: str) -> dict[str, Any]:
         "type": "GeographicCRS",
         "name": datum,
         "datum": {"type": "GeodeticReferenceFrame", "name": datum, "ellipsoid": shape},
-        "coordinate_system": axes("ellipsoidal", "degree", ("Geodetic latitude", "Lat", "north"), ("Geodetic longitude", "Lon", "east")),
+        "coordinate_system": axes(
+            "ellipsoidal", "degree", ("Geodetic latitude", "Lat", "north"), ("Geodetic longitude", "Lon", "east")
+        ),
     }
     identifier = {"id": {"authority": "EPSG", "code": int(crs.partition(":")[2])}}
     if crs == LONLAT:

@@ -17,31 +17,33 @@ from burnshed.workspace import concurrently
 # this many basins in fire-<id>.html.1, .2 and so on; joined in that order they are one document.
 BASINS_PER_FILE = 100_000
 
+_INDEX_SCHEMA = "fire_id bigint, event_name string, total_basins bigint, top_huc_id string"
+
 # Heading and number format of each column shown.
 _HEADLINES = {
-    "total_basins": ("Basins assessed", "%d"),
-    "critical_count": ("Critical", "%d"),
-    "high_count": ("High", "%d"),
-    "total_burn_area_km2": ("Burned area (km²)", "%.1f"),
+    "total_basins": ("Basins assessed", "0"),
+    "critical_count": ("Critical", "0"),
+    "high_count": ("High", "0"),
+    "total_burn_area_km2": ("Burned area (km²)", "0.0"),
 }
 _TIER_COLUMNS = {
     "risk_tier": ("Tier", None),
-    "basin_count": ("Basins", "%d"),
-    "burn_area_km2": ("Burned area (km²)", "%.1f"),
-    "mean_hazard_score": ("Mean score", "%.1f"),
-    "mean_debris_flow_prob": ("Mean probability", "%.3f"),
+    "basin_count": ("Basins", "0"),
+    "burn_area_km2": ("Burned area (km²)", "0.0"),
+    "mean_hazard_score": ("Mean score", "0.0"),
+    "mean_debris_flow_prob": ("Mean probability", "0.000"),
     "recommended_action": ("Advice", None),
 }
 _BASIN_COLUMNS = {
-    "hazard_rank": ("Rank", "%d"),
+    "hazard_rank": ("Rank", "0"),
     "huc_id": ("Basin", None),
     "risk_tier": ("Tier", None),
-    "hazard_score": ("Score", "%.2f"),
-    "debris_flow_prob": ("Debris-flow probability", "%.3f"),
-    "pct_high_severity": ("Severely burned (%)", "%.1f"),
-    "slope_p90": ("Slope, 90th percentile (°)", "%.1f"),
-    "max_accum_24h_mm": ("Heaviest 24 h rain (mm)", "%.1f"),
-    "burn_area_km2": ("Burned area (km²)", "%.1f"),
+    "hazard_score": ("Score", "0.00"),
+    "debris_flow_prob": ("Debris-flow probability", "0.000"),
+    "pct_high_severity": ("Severely burned (%)", "0.0"),
+    "slope_p90": ("Slope, 90th percentile (°)", "0.0"),
+    "max_accum_24h_mm": ("Heaviest 24 h rain (mm)", "0.0"),
+    "burn_area_km2": ("Burned area (km²)", "0.0"),
 }
 
 _OPENING = """<!DOCTYPE html>
@@ -122,7 +124,8 @@ def write_reports(
 def read_reports(spark: SparkSession, path: str, fire_id: int | None = None) -> DataFrame:
     """The index of written reports with each whole document as ``report_html``, for one fire or for all."""
     pattern = r"^fire-(-?\d+)\.html\.?(\d*)$"
-    pieces = spark.read.text(f"{path}/html" if fire_id is None else f"{path}/html/fire-{fire_id}.html*", wholetext=True).select(
+    files = f"{path}/html" if fire_id is None else f"{path}/html/fire-{fire_id}.html*"
+    pieces = spark.read.text(files, wholetext=True).select(
         F.regexp_extract("_metadata.file_name", pattern, 1).cast("bigint").alias("fire_id"),
         F.regexp_extract("_metadata.file_name", pattern, 2).try_cast("int").alias("piece"),
         "value",
@@ -130,8 +133,7 @@ def read_reports(spark: SparkSession, path: str, fire_id: int | None = None) ->
     documents = pieces.groupBy("fire_id").agg(
         F.expr("array_join(sort_array(collect_list(struct(piece, value))).value, '') AS report_html")
     )
-    index = spark.read.schema("fire_id bigint, event_name string, total_basins bigint, top_huc_id string").parquet(f"{path}/index")
-    return index.join(documents, "fire_id")
+    return spark.read.schema(_INDEX_SCHEMA).parquet(f"{path}/index").join(documents, "fire_id")
 
 
 def _escaped(text: Column) -> Column:
@@ -145,7 +147,10 @@ def _heading(columns: Mapping[str, tuple[str, str | None]]) -> Column:
 
 
 def _row(columns: Mapping[str, tuple[str, str | None]]) -> Column:
-    cells = "".join(f"<td>{number_format or '%s'}</td>" for _, number_format in columns.values())
-    values = [F.col(name) if number_format else _escaped(F.col(name)) for name, (_, number_format) in columns.items()]
+    values = [
+        F.expr(f"format_number({name}, '{pattern}')") if pattern else _escaped(F.col(name))
+        for name, (_, pattern) in columns.items()
+    ]
+    cells = "<td>%s</td>" * len(values)
     style = F.lower(_escaped(F.col("risk_tier"))) if "risk_tier" in columns else F.lit("headline")
     return F.format_string(f'<tr class="%s">{cells}</tr>\n', style, *values)

@@ -26,7 +26,7 @@ _MANIFEST = "_manifest.json"
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Rows identified by ``keys``, split by the column ``partition``, which the SQL ``partition_sql`` derives from them.
+    """Rows identified by ``keys``, split by a ``partition`` value that ``partition_sql`` derives from a row.
 
     Partitions must be few, like dates or hash buckets, since the manifest lists them.
     """
@@ -59,7 +59,9 @@ class KeyedTable:
             for version in locations.get(value, ())
         ]
         schema = StructType.fromJson(manifest["schema"])
-        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema).limit(0)
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The current rows of the partitions into which ``rows`` would fall."""
@@ -124,7 +126,11 @@ class KeyedTable:
             writer.partitionBy(self.partition).mode("append").parquet(folder)
             for value in written.get["values"]:
                 partitions.setdefault(str(value), []).append(_name(folder))
-            manifest = {"schema": rows.schema.jsonValue(), "partition_sql": self.partition_sql, "partitions": partitions}
+            manifest = {
+                "schema": rows.schema.jsonValue(),
+                "partition_sql": self.partition_sql,
+                "partitions": partitions,
+            }
             write_text(self.spark, f"{folder}/{_MANIFEST}", json.dumps(manifest))
 
 

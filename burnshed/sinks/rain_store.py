@@ -34,7 +34,9 @@ class RainStore:
             f"{self.table.partition_sql} AS rain_date",
             "precip_mm_h",
             "revised_at",
-            "CASE WHEN revised_at IS NULL THEN 'kept' WHEN was_delivered THEN 'updated' ELSE 'inserted' END AS merge_action",
+            """CASE WHEN revised_at IS NULL THEN 'kept'
+                    WHEN was_delivered THEN 'updated'
+                    ELSE 'inserted' END AS merge_action""",
         )
 
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from burnshed.functions.grid import HEADER
+from burnshed.functions.grid import HEADER, HEADER_SCHEMA
 from burnshed.operators.profile import profile_rasters
 from burnshed.operators.raster import Raster
 from burnshed.operators.regrid import OVERVIEW_FACTORS, overviews
@@ -21,21 +21,28 @@ EXPORT_TILE_SIZE = 512
 EXPORT_NODATA = -9999.0
 
 _LEVEL = ("fire_id", "factor")
-_LEVEL_SCHEMA = "fire_id bigint, factor int, crs string, x0 double, y0 double, dx double, dy double, width int, height int, nodata float"
+_LEVEL_SCHEMA = f"fire_id bigint, factor int, {HEADER_SCHEMA}, nodata float"
 _FRAME = ("tile_row", "tile_col", "top", "left", "tile_height", "tile_width")
 # Readers decode a whole row group at once, so it holds only this many tiles.
 _TILES_PER_ROW_GROUP = 64
 
 
 def write_cells(cells: DataFrame, grids: DataFrame, value: str, path: str) -> DataFrame:
-    """Publish the tables ``cells``, ``grids`` and ``profile`` (each raster's shape and range); return the stored cells."""
+    """Publish ``cells``, ``grids`` and a ``profile`` of each raster's shape and range; return the stored cells."""
     spark, totals = cells.sparkSession, Observation()
     with new_version(spark, path) as folder:
         headers = grids.select("fire_id", *HEADER)
-        concurrently(spark, lambda: cells.write.parquet(f"{folder}/cells"), lambda: headers.write.parquet(f"{folder}/grids"))
+        concurrently(
+            spark, lambda: cells.write.parquet(f"{folder}/cells"), lambda: headers.write.parquet(f"{folder}/grids")
+        )
         stored = spark.read.schema(cells.schema).parquet(f"{folder}/cells")
         profile = profile_rasters(spark.read.schema(headers.schema).parquet(f"{folder}/grids"), stored, value)
-        figures = ("count(*) AS rasters", "sum(valid_cells) AS cells", "min(min_value) AS least", "max(max_value) AS greatest")
+        figures = (
+            "count(*) AS rasters",
+            "sum(valid_cells) AS cells",
+            "min(min_value) AS least",
+            "max(max_value) AS greatest",
+        )
         profile.observe(totals, *map(F.expr, figures)).write.parquet(f"{folder}/profile")
     logger.info("Stored %s: %s. Each raster is described in %s/profile.", value, totals.get, folder)
     return stored
@@ -90,7 +97,9 @@ def read_tile_cells(spark: SparkSession, path: str, factor: int = 1) -> DataFram
         .where(F.col("factor") == factor)
         .selectExpr("*", "posexplode(values) AS (slot, value)")
         .where("value != nodata")
-        .selectExpr("fire_id", "top + int(slot div tile_width) AS row_idx", "`left` + slot % tile_width AS col_idx", "value")
+        .selectExpr(
+            "fire_id", "top + int(slot div tile_width) AS row_idx", "`left` + slot % tile_width AS col_idx", "value"
+        )
     )
 
 

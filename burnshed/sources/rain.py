@@ -34,11 +34,15 @@ def read_rain(
 ) -> DataFrame:
     """Readings of one weather variable, repeats included. The period and the box are pushed into the scan."""
     tables.require("rain_hours", [*READING_KEY, variable])
-    weather = tables.read("rain_hours", f"valid_time timestamp_ntz, latitude double, longitude double, `{variable}` float")
+    weather = tables.read(
+        "rain_hours", f"valid_time timestamp_ntz, latitude double, longitude double, `{variable}` float"
+    )
     weather = weather.where(within_period(F.col("valid_time"), start, end))
     if box:
         min_lon, min_lat, max_lon, max_lat = box
-        weather = weather.where(F.col("longitude").between(min_lon, max_lon) & F.col("latitude").between(min_lat, max_lat))
+        weather = weather.where(
+            F.col("longitude").between(min_lon, max_lon) & F.col("latitude").between(min_lat, max_lat)
+        )
     return in_millimetres(weather, variable)
 
 

@@ -47,10 +47,16 @@ def read_outlines(tables: Tables, crs: str | None = None) -> DataFrame:
     return outlines.withColumn("outline_crs", F.lit(crs)) if crs else outlines
 
 
-def read_geojson_outlines(spark: SparkSession, path: str, fire_id: int, id_col: str = "huc12", name_col: str = "name") -> DataFrame:
+def read_geojson_outlines(
+    spark: SparkSession, path: str, fire_id: int, id_col: str = "huc12", name_col: str = "name"
+) -> DataFrame:
     """One fire's outlines from GeoJSON ``FeatureCollection`` files, with id and name taken from the properties."""
     feature = "struct<properties: map<string, string>, geometry: string>"
-    features = spark.read.schema(f"features array<{feature}>").json(path, multiLine=True, mode="FAILFAST").select(F.inline("features"))
+    features = (
+        spark.read.schema(f"features array<{feature}>")
+        .json(path, multiLine=True, mode="FAILFAST")
+        .select(F.inline("features"))
+    )
     no_id = F.concat(F.lit(f"A feature lacks {id_col}; it has "), F.map_keys("properties").cast("string"))
     return parse_outlines(
         spread(features).select(
@@ -63,7 +69,9 @@ def read_geojson_outlines(spark: SparkSession, path: str, fire_id: int, id_col:
     )
 
 
-def read_geoparquet_outlines(spark: SparkSession, path: str, id_col: str = "huc_id", name_col: str = "basin_name") -> DataFrame:
+def read_geoparquet_outlines(
+    spark: SparkSession, path: str, id_col: str = "huc_id", name_col: str = "basin_name"
+) -> DataFrame:
     """Outlines from GeoParquet files that have a ``fire_id`` and the two named columns."""
     rows = read_geoparquet(spark, path)
     if id_col not in rows.columns:
@@ -75,7 +83,9 @@ def read_geoparquet_outlines(spark: SparkSession, path: str, id_col: str = "huc_
 
 def outlines_in(outlines: DataFrame, crs: str) -> DataFrame:
     """Convert all outlines to one CRS."""
-    return outlines.withColumns({"geometry": converted_geometry("geometry", "outline_crs", crs), "outline_crs": F.lit(crs)})
+    return outlines.withColumns(
+        {"geometry": converted_geometry("geometry", "outline_crs", crs), "outline_crs": F.lit(crs)}
+    )
 
 
 def parse_outlines(watersheds: DataFrame) -> DataFrame:
@@ -100,7 +110,7 @@ def parse_outlines(watersheds: DataFrame) -> DataFrame:
                     CASE get(items, 0).type WHEN 'Polygon' THEN array({coordinates(3)})
                                             WHEN 'MultiPolygon' THEN {coordinates(4)} END,
                     polygon -> transform(polygon, ring -> transform(
-                        ring, point -> if(size(point) = 2, struct(point[0] AS x, point[1] AS y), null)))) AS geometry""",
+                        ring, xy -> if(size(xy) = 2, struct(xy[0] AS x, xy[1] AS y), null)))) AS geometry""",
         )
     )
     return _validated(parsed)
@@ -111,6 +121,11 @@ def _validated(parsed: DataFrame) -> DataFrame:
         parsed.withColumn("outline_crs", F.coalesce("crs", F.lit(LONLAT)))
         .withColumn("problem", F.expr(f"coalesce(problem, {_SHAPE_PROBLEM})"))
         .selectExpr(
-            "huc_id", "fire_id", "basin_name", "outline_crs", "if(problem IS NULL, geometry, null) AS geometry", "problem"
+            "huc_id",
+            "fire_id",
+            "basin_name",
+            "outline_crs",
+            "if(problem IS NULL, geometry, null) AS geometry",
+            "problem",
         )
     )

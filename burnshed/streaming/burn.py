@@ -72,7 +72,9 @@ def stream_band_dnbr(
         return f"explode(sequence({first}, {last})) AS block_{axis}"
 
     def absorb(batch: DataFrame) -> None:
-        placed = join_lookup(batch, band_placements(grids, BANDS), ["fire_id", "layer"], spread_by=["tile_row", "tile_col"])
+        placed = join_lookup(
+            batch, band_placements(grids, BANDS), ["fire_id", "layer"], spread_by=["tile_row", "tile_col"]
+        )
         arrived = placed.selectExpr("*", blocks_reached("row")).selectExpr("*", blocks_reached("col"))
         arrived = materialize(arrived.select(*tile, "pixels").dropDuplicates(list(tile)))
         tiles.insert_new(arrived)

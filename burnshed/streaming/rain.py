@@ -60,7 +60,7 @@ class DailyDigest:
         self.days.merge(arrived, lambda days: days.groupBy(*POINT, "day").agg(hours.alias("hours")))
 
         def around(before: int, after: int) -> DataFrame:
-            return arrived.selectExpr(*POINT, f"explode(sequence(day - {before}, day + {after})) AS day")
+            return arrived.selectExpr(*POINT, f"explode(sequence(day - {before}, day + {after})) AS day").hint("merge")
 
         reach = lead_in_days(self.windows)
         needed = around(reach, reach)
@@ -89,7 +89,14 @@ def stream_rain_ingest(
     """Append arriving readings to the stored rain table, each once. Returns what it holds per point and date."""
     output_dir = output_dir or fresh_folder(spark, "rain-stream")
     store = RainStore(spark, f"{output_dir}/rain")
-    maintain(store.table, Tables(spark, data_dir), "rain_hours", lambda batch: store.append(in_millimetres(batch)), output_dir, stream)
+    maintain(
+        store.table,
+        Tables(spark, data_dir),
+        "rain_hours",
+        lambda batch: store.append(in_millimetres(batch)),
+        output_dir,
+        stream,
+    )
     return (
         store.read()
         .groupBy(*POINT, "rain_date")

@@ -32,7 +32,12 @@ def run_stream(writer: DataStreamWriter, output_dir: str, settings: StreamSettin
 
 
 def maintain(
-    result: KeyedTable, tables: Tables, source: str, absorb: Callable[[DataFrame], None], output_dir: str, settings: StreamSettings
+    result: KeyedTable,
+    tables: Tables,
+    source: str,
+    absorb: Callable[[DataFrame], None],
+    output_dir: str,
+    settings: StreamSettings,
 ) -> DataFrame:
     """Pass each batch of the table ``source`` to ``absorb``, which updates ``result``; then return the result."""
     stream = tables.stream(source, settings.files_per_batch)

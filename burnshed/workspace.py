@@ -45,6 +45,12 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def store_json(rows: DataFrame, path: str) -> DataFrame:
+    """Write a new folder of JSON lines, with nulls spelled out, and return it as read back."""
+    rows.write.json(path, ignoreNullFields=False)
+    return rows.sparkSession.read.schema(rows.schema).json(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, by way of a Parquet table on shared storage.
 

@@ -54,7 +54,10 @@ def to_lonlat(x, y, crs):
     lat = np.full(np.shape(x), 40.0)
     for _ in range(8):
         here = from_lonlat(lon, lat, crs)
-        east, north = (from_lonlat(lon + 1e-5, lat, crs) - here) / 1e-5, (from_lonlat(lon, lat + 1e-5, crs) - here) / 1e-5
+        east, north = (
+            (from_lonlat(lon + 1e-5, lat, crs) - here) / 1e-5,
+            (from_lonlat(lon, lat + 1e-5, crs) - here) / 1e-5,
+        )
         miss_x, miss_y, area = x - here[0], y - here[1], east[0] * north[1] - east[1] * north[0]
         lon = lon + (miss_x * north[1] - miss_y * north[0]) / area
         lat = lat + (miss_y * east[0] - miss_x * east[1]) / area

@@ -37,7 +37,9 @@ class Grid:
         if self.crs == crs:
             return self
         size, (height, width) = size or self.dx / 111000, self.values.shape
-        x, y = convert([self.x0, self.x0 + width * self.dx] * 2, np.repeat([self.y0, self.y0 - height * self.dy], 2), self.crs, crs)
+        x, y = convert(
+            [self.x0, self.x0 + width * self.dx] * 2, np.repeat([self.y0, self.y0 - height * self.dy], 2), self.crs, crs
+        )
         west, north = math.floor(x.min() / size) - spare, math.ceil(y.max() / size) + spare
         shape = north - math.floor(y.min() / size) + spare, math.ceil(x.max() / size) - west + spare
         target = Grid(np.empty(shape), crs, west * size, north * size, size, size)
@@ -65,11 +67,15 @@ class Grid:
             return np.full(self.values.shape, np.nan)
         spacing = self.dy, self.dx
         if self.crs == "EPSG:4326":
-            spacing = self.dy * 110540, self.dx * 111320 * math.cos(math.radians(self.y0 - len(self.values) * self.dy / 2))
+            spacing = self.dy * 110540, self.dx * 111320 * math.cos(
+                math.radians(self.y0 - len(self.values) * self.dy / 2)
+            )
         return np.degrees(np.arctan(np.hypot(*np.gradient(self.values, *spacing))))
 
     def ruggedness(self, window=3):
-        around = np.lib.stride_tricks.sliding_window_view(np.pad(self.values, window // 2, "symmetric"), (window, window))
+        around = np.lib.stride_tricks.sliding_window_view(
+            np.pad(self.values, window // 2, "symmetric"), (window, window)
+        )
         return np.sqrt(((around - self.values[..., None, None]) ** 2).sum(axis=(2, 3)))
 
     def cell_area(self):
@@ -94,7 +100,9 @@ def _trapezoids(polygon, crs, grid):
     x0, y0, dx, dy = map(Fraction, (grid.x0, grid.y0, grid.dx, grid.dy))
     by_row = defaultdict(list)
     for ring in polygon:
-        points = [((y0 - Fraction(y)) / dy, (Fraction(x) - x0) / dx) for x, y in convert(*np.transpose(ring), crs, grid.crs).T]
+        points = [
+            ((y0 - Fraction(y)) / dy, (Fraction(x) - x0) / dx) for x, y in convert(*np.transpose(ring), crs, grid.crs).T
+        ]
         for (top, start), (bottom, end) in map(sorted, pairwise(points)):
             for row in range(max(math.floor(top), 0), min(math.ceil(bottom), len(grid.values))) if top < bottom else ():
                 lean = (end - start) / (bottom - top)
@@ -102,7 +110,9 @@ def _trapezoids(polygon, crs, grid):
     for row, lines in by_row.items():
         crossings = {(b[3] - a[3]) / (a[2] - b[2]) for a, b in combinations(lines, 2) if _cross(a, b)}
         for upper, lower in pairwise(sorted(crossings | {level for line in lines for level in line[:2]})):
-            present = [(lean * upper + at, lean * lower + at) for top, bottom, lean, at in lines if top <= upper < bottom]
+            present = [
+                (lean * upper + at, lean * lower + at) for top, bottom, lean, at in lines if top <= upper < bottom
+            ]
             present.sort(key=sum)
             yield from ((row, min(west), max(east)) for west, east in zip(present[::2], present[1::2]) if west != east)
 

@@ -14,7 +14,11 @@ class Water:
         self.grid = grid
         self.elevation = {cell: float(value) for cell, value in np.ndenumerate(grid.values) if not np.isnan(value)}
         self.beside = {
-            (row, col): {code: (row + south, col + east) for code, (south, east) in STEPS.items() if (row + south, col + east) in self.elevation}
+            (row, col): {
+                code: (row + south, col + east)
+                for code, (south, east) in STEPS.items()
+                if (row + south, col + east) in self.elevation
+            }
             for row, col in self.elevation
         }
         self.filled = self._flood()
@@ -60,11 +64,17 @@ class Water:
     def _flats(self):
         """``(to_low, from_high, rise)`` of every flat cell."""
         level, found = self.filled, {}
-        flat = {cell for cell, around in self.beside.items() if len(around) == 8 and min(map(level.get, around.values())) >= level[cell]}
+        flat = {
+            cell
+            for cell, around in self.beside.items()
+            if len(around) == 8 and min(map(level.get, around.values())) >= level[cell]
+        }
         for seed in flat:
             if seed not in found:
                 cells = self._steps_from([seed], flat)
-                outflow = [c for c in cells if any(o not in flat and level[o] == level[c] for o in self.beside[c].values())]
+                outflow = [
+                    c for c in cells if any(o not in flat and level[o] == level[c] for o in self.beside[c].values())
+                ]
                 rim = [c for c in cells if any(level[o] > level[c] for o in self.beside[c].values())]
                 low, high = self._steps_from(outflow, flat), self._steps_from(rim or cells, flat)
                 top = max(high.values())

@@ -13,7 +13,15 @@ from tests.brute.grids import Grid, severity
 from tests.brute.water import Water
 
 WINDOWS = (6, 24, 72)
-BURN_COLUMNS = ["valid_cells", "mean_dnbr", "std_dnbr", "max_dnbr", "pct_high_severity", "pct_unburned", "burn_area_km2"]
+BURN_COLUMNS = [
+    "valid_cells",
+    "mean_dnbr",
+    "std_dnbr",
+    "max_dnbr",
+    "pct_high_severity",
+    "pct_unburned",
+    "burn_area_km2",
+]
 TERRAIN_COLUMNS = ["slope_p50", "slope_p75", "slope_p90", "slope_mean", "elevation_mean", "elevation_range", "tri_mean"]
 
 
@@ -23,8 +31,12 @@ def parse_outline(text):
         shape = json.loads(text)
         polygons = {"Polygon": [shape["coordinates"]], "MultiPolygon": shape["coordinates"]}[shape["type"]]
         rings = [ring for polygon in polygons for ring in polygon]
-        numeric = all(len(point) == 2 and {type(axis) for axis in point} <= {int, float} for ring in rings for point in ring)
-        return polygons if all(polygons) and numeric and all(len(ring) >= 4 and ring[0] == ring[-1] for ring in rings) else []
+        numeric = all(
+            len(point) == 2 and {type(axis) for axis in point} <= {int, float} for ring in rings for point in ring
+        )
+        return polygons if all(polygons) and numeric and all(
+            len(ring) >= 4 and ring[0] == ring[-1] for ring in rings
+        ) else []
     except (TypeError, ValueError, KeyError):
         return []
 
@@ -32,7 +44,12 @@ def parse_outline(text):
 def hazard_scores(basins):
     """Add ``hazard_score`` and ``risk_tier`` to basins with the four components."""
     score = 0
-    for name, weight, cap in (("debris_flow_prob", 0.5, 1), ("pct_high_severity", 0.25, 100), ("slope_p90", 0.15, 60), ("max_accum_24h_mm", 0.1, 150)):
+    for name, weight, cap in (
+        ("debris_flow_prob", 0.5, 1),
+        ("pct_high_severity", 0.25, 100),
+        ("slope_p90", 0.15, 60),
+        ("max_accum_24h_mm", 0.1, 150),
+    ):
         value = basins[name].astype(float).clip(upper=cap)
         low, high = (value.groupby(basins["fire_id"]).transform(bound) for bound in ("min", "max"))
         score = score + weight * ((value - low) / (high - low)).mask(low == high, 0)
@@ -58,7 +75,9 @@ class World:
     def grids(self, layer, lonlat=False):
         if lonlat:
             return {fire: grid.reprojected() for fire, grid in self.grids(layer).items()}
-        return self.grids_of(layer, self.query(f"SELECT * FROM ({statement('listed_cells')}) WHERE layer = '{layer}'"), "value")
+        return self.grids_of(
+            layer, self.query(f"SELECT * FROM ({statement('listed_cells')}) WHERE layer = '{layer}'"), "value"
+        )
 
     def grids_of(self, layer, cells, value):
         grids = {}
@@ -74,7 +93,9 @@ class World:
 
     @cached_property
     def basins(self):
-        rows = self.query("SELECT * REPLACE (coalesce(crs, 'EPSG:4326') AS crs) FROM watersheds LEFT JOIN fires USING (fire_id)")
+        rows = self.query(
+            "SELECT * REPLACE (coalesce(crs, 'EPSG:4326') AS crs) FROM watersheds LEFT JOIN fires USING (fire_id)"
+        )
         return list(rows.assign(polygons=rows["geojson"].map(parse_outline)).itertuples())
 
     @cache
@@ -83,7 +104,11 @@ class World:
 
     def masks_on(self, grids):
         """Each basin whose fire has a grid, with the cells it touches."""
-        return [(basin, grids[basin.fire_id].touched(basin.polygons, basin.crs)) for basin in self.basins if basin.fire_id in grids]
+        return [
+            (basin, grids[basin.fire_id].touched(basin.polygons, basin.crs))
+            for basin in self.basins
+            if basin.fire_id in grids
+        ]
 
     @staticmethod
     def burn_stats(grids, masks):
@@ -116,7 +141,10 @@ class World:
         shape = int(np.ptp(points.latitude) * 64) + 1, int(np.ptp(points.longitude) * 64) + 1
         lattice = Grid(np.empty(shape), "EPSG:4326", west - 1 / 128, north + 1 / 128, 1 / 64, 1 / 64)
         return {
-            basin.huc_id: [(north - row / 64, west + col / 64) for row, col in np.argwhere(lattice.touched(basin.polygons, basin.crs))]
+            basin.huc_id: [
+                (north - row / 64, west + col / 64)
+                for row, col in np.argwhere(lattice.touched(basin.polygons, basin.crs))
+            ]
             for basin in self.basins
         }
 
@@ -138,7 +166,11 @@ class World:
     def event_totals(self, basin, series, window):
         """The trailing totals within the event window at each of a basin's points."""
         period = slice(*(None if pd.isna(day) else str(day) for day in (basin.event_start, basin.event_end)))
-        return [series[point][period].rolling(f"{window}h").sum() for point in self.rain_points[basin.huc_id] if point in series]
+        return [
+            series[point][period].rolling(f"{window}h").sum()
+            for point in self.rain_points[basin.huc_id]
+            if point in series
+        ]
 
     @cache
     def features(self, rain_source="rain_ingest"):

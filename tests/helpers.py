@@ -26,7 +26,9 @@ def assert_same(actual, expected, keys, tolerance=1e-9):
     """Both have the same columns in order and the same rows in any order, and ``keys`` identify a row."""
     actual, expected = (to_pandas(rows).sort_values(keys, ignore_index=True) for rows in (actual, expected))
     assert not actual.duplicated(keys).any()
-    pd.testing.assert_frame_equal(actual, expected, check_dtype=False, check_exact=not tolerance, rtol=tolerance, atol=tolerance)
+    pd.testing.assert_frame_equal(
+        actual, expected, check_dtype=False, check_exact=not tolerance, rtol=tolerance, atol=tolerance
+    )
 
 
 def assert_near_rank(estimate, values, fraction, rank_error):
@@ -92,4 +94,6 @@ def geojson(*polygons):
 
 def outlines(spark, shapes, crs="EPSG:5070"):
     """Parsed outlines of fire 1 from lists of polygons by basin id."""
-    return parse_outlines(frame(spark, [(name, 1, None, crs, geojson(*polygons)) for name, polygons in shapes.items()], "watersheds"))
+    return parse_outlines(
+        frame(spark, [(name, 1, None, crs, geojson(*polygons)) for name, polygons in shapes.items()], "watersheds")
+    )

@@ -57,7 +57,9 @@ def test_bands_are_matched_by_centre_and_not_by_index(spark, cluster_sized):
 
 def test_basin_figures_by_hand(spark):
     grid = Grid(np.array([[50.0, 200.0, 500.0, 700.0, np.nan]]), "EPSG:5070", 0.0, 100.0, 200.0, 100.0)
-    basins = outlines(spark, {"all": [[box(0, 0, 1000, 100)]], "one": [[box(410, 1, 411, 2)]], "void": [[box(800, 0, 900, 50)]]})
+    basins = outlines(
+        spark, {"all": [[box(0, 0, 1000, 100)]], "one": [[box(410, 1, 411, 2)]], "void": [[box(800, 0, 900, 50)]]}
+    )
     stats = {row.huc_id: row[2:] for row in basin_burn_stats(raster(spark, {1: grid}), basins).collect()}
     assert stats == {
         "all": pytest.approx((4, 362.5, np.std([50, 200, 500, 700]), 700, 50, 25, 0.06)),
@@ -66,9 +68,13 @@ def test_basin_figures_by_hand(spark):
 
 
 def test_basin_stats_from_delivered_maps(spark, data_dir, world):
-    assert_same(burn.burn_basin_stats(spark, data_dir), world.burn_stats(world.grids("dnbr"), world.masks("dnbr")), ["huc_id"])
+    assert_same(
+        burn.burn_basin_stats(spark, data_dir), world.burn_stats(world.grids("dnbr"), world.masks("dnbr")), ["huc_id"]
+    )
 
 
 def test_basin_stats_from_bands(spark, data_dir, world):
     grids = world.grids_of("pre_nir", world.sql("burn_map_from_bands"), "dnbr")
-    assert_same(burn.burn_basin_stats_from_bands(spark, data_dir), world.burn_stats(grids, world.masks("pre_nir")), ["huc_id"])
+    assert_same(
+        burn.burn_basin_stats_from_bands(spark, data_dir), world.burn_stats(grids, world.masks("pre_nir")), ["huc_id"]
+    )

@@ -91,7 +91,9 @@ def test_paths_and_weights_carry_across_tiles(spark, hard_terrain, tile_size):
 def test_a_raster_with_seams_but_no_data_on_them(spark):
     values = np.full((40, 40), np.nan)
     values[2:5, 2:5] = [[5, 5, 5], [5, 1, 5], [5, 4, 5]]
-    assert_same(route_flow(raster(spark, {1: Grid(values)}), tile_size=16), routed_table({1: Water(Grid(values))}), CELL, 0)
+    assert_same(
+        route_flow(raster(spark, {1: Grid(values)}), tile_size=16), routed_table({1: Water(Grid(values))}), CELL, 0
+    )
 
 
 def test_pits_flats_and_ties_of_the_raw_surface(spark):
@@ -126,7 +128,9 @@ def test_flow_accumulation(spark, data_dir, routed):
 
 
 def test_outlet_catchments(spark, data_dir, routed):
-    assert_same(drainage.outlet_catchments(spark, data_dir), routed[[*CELL, "outlet_row", "outlet_col", "path_steps"]], CELL, 0)
+    assert_same(
+        drainage.outlet_catchments(spark, data_dir), routed[[*CELL, "outlet_row", "outlet_col", "path_steps"]], CELL, 0
+    )
 
 
 def test_channel_network(spark, data_dir, world, routed):

@@ -24,7 +24,11 @@ def test_tier_boundaries(spark):
 
 
 def test_tier_follows_the_unrounded_score(spark):
-    assert scores(spark, [(0, 0), (0.24996, 0), (1, 0)], weights=BY_PROBABILITY) == [(0, "Low"), (25, "Low"), (100, "Critical")]
+    assert scores(spark, [(0, 0), (0.24996, 0), (1, 0)], weights=BY_PROBABILITY) == [
+        (0, "Low"),
+        (25, "Low"),
+        (100, "Critical"),
+    ]
 
 
 def test_caps_apply_and_absent_optional_components_add_nothing(spark):
@@ -60,8 +64,14 @@ def test_scenarios_report_wrong_sums_and_names(spark, caplog):
 
 
 def test_summary_has_every_tier_and_takes_ties_to_even(spark):
-    rows = [(1, "Low", score, None, area) for score, area in ((0.1, 0.05), (0.2, 0.1), (0.45, 0.1), (None, float("inf")))]
-    hazard = frame(spark, rows, "fire_id bigint, risk_tier string, hazard_score double, debris_flow_prob double, burn_area_km2 double")
+    rows = [
+        (1, "Low", score, None, area) for score, area in ((0.1, 0.05), (0.2, 0.1), (0.45, 0.1), (None, float("inf")))
+    ]
+    hazard = frame(
+        spark,
+        rows,
+        "fire_id bigint, risk_tier string, hazard_score double, debris_flow_prob double, burn_area_km2 double",
+    )
     summary = tier_summary(hazard, frame(spark, [], "fires"), advice={}).orderBy("tier_order").collect()
     assert [row.basin_count for row in summary] == [0, 0, 0, 4]
     assert summary[3][1:] == ("Low", 4, "Wildfire Event", 4, 0.2, 0.2, 0.0, "Unknown")

@@ -12,7 +12,11 @@ from tests.helpers import assert_same, frame, roc_area, to_pandas
 
 
 def cases(spark, **groups):
-    rows = [(name, float(prob), int(label)) for name, (probs, labels) in groups.items() for prob, label in zip(probs, labels, strict=True)]
+    rows = [
+        (name, float(prob), int(label))
+        for name, (probs, labels) in groups.items()
+        for prob, label in zip(probs, labels, strict=True)
+    ]
     return frame(spark, rows, "provider string, prob double, debris_flow int")
 
 
@@ -58,7 +62,9 @@ def test_exact_roc_area_across_tasks(spark, cluster_sized):
     rng = np.random.default_rng(1)
     probs = rng.random(3000).round(3)
     labels = rng.random(3000) < probs
-    assert probability_metrics(cases(spark, big=(probs, labels)), ["provider"]).first().auc_roc == pytest.approx(roc_area(labels, probs))
+    assert probability_metrics(
+        cases(spark, big=(probs, labels)), ["provider"]
+    ).first().auc_roc == pytest.approx(roc_area(labels, probs))
 
 
 def test_estimated_roc_area_stays_within_tolerance(spark, data_dir, world):
@@ -73,7 +79,10 @@ def test_estimated_roc_area_stays_within_tolerance(spark, data_dir, world):
 
 def test_crowded_probabilities_get_their_exact_roc_area(spark):
     groups = cases(spark, crowded=(np.arange(10) * 1e-9, np.arange(10) > 6), spread=([0.1, 0.9], [1, 0]))
-    assert dict(estimate_roc_area(groups, ["provider"]).select("provider", "auc_roc").collect()) == {"crowded": 1, "spread": 0}
+    assert dict(estimate_roc_area(groups, ["provider"]).select("provider", "auc_roc").collect()) == {
+        "crowded": 1,
+        "spread": 0,
+    }
 
 
 def test_sigmoid_recalibration(spark, data_dir, world):
@@ -99,15 +108,23 @@ def test_sigmoid_on_awkward_groups(spark):
         rare=([0] * 399 + [1], [0] * 399 + [1]),
     )
     curves = fit_curves(score_counts(groups, ["provider"]), ["provider"], "sigmoid")
-    result = groups.join(curves, "provider").withColumn("calibrated_prob", calibrated("sigmoid", F.col("prob"), F.col("curve")))
+    result = groups.join(curves, "provider").withColumn(
+        "calibrated_prob", calibrated("sigmoid", F.col("prob"), F.col("curve"))
+    )
     for _, rows in to_pandas(result).groupby("provider"):
         assert_is_platt_optimum(rows)
 
 
 def test_isotonic_recalibration_across_tasks(spark, data_dir, world, cluster_sized):
-    counts = world.sql("provider_cases").groupby(["provider", "prob"]).outcome.agg(case_count="count", positive_count="sum").reset_index()
+    counts = (
+        world.sql("provider_cases")
+        .groupby(["provider", "prob"])
+        .outcome.agg(case_count="count", positive_count="sum")
+        .reset_index()
+    )
     expected = pd.concat(
-        rows.assign(calibrated_prob=isotonic_by_definition(rows.positive_count, rows.case_count)) for _, rows in counts.groupby("provider")
+        rows.assign(calibrated_prob=isotonic_by_definition(rows.positive_count, rows.case_count))
+        for _, rows in counts.groupby("provider")
     )
     assert_same(providers.isotonic_recalibration(spark, data_dir), expected, ["provider", "prob"], 0)
 
@@ -115,7 +132,9 @@ def test_isotonic_recalibration_across_tasks(spark, data_dir, world, cluster_siz
 def test_isotonic_curve_is_linear_between_knots_and_constant_beyond(spark):
     counts = score_counts(cases(spark, one=([0.2, 0.4, 0.5, 0.8], [0, 1, 0, 1])), ["provider"])
     at = (calibrated("isotonic", F.lit(score), F.col("curve")) for score in (0.0, 0.25, 0.45, 0.65, 0.8, 1.0))
-    assert tuple(fit_curves(counts, ["provider"], "isotonic").select(*at).first()) == pytest.approx((0, 0.125, 0.5, 0.75, 1, 1))
+    assert tuple(fit_curves(counts, ["provider"], "isotonic").select(*at).first()) == pytest.approx(
+        (0, 0.125, 0.5, 0.75, 1, 1)
+    )
 
 
 @given(st.lists(st.tuples(st.integers(0, 4), st.integers(0, 4)).filter(any), min_size=1, max_size=30))
@@ -123,4 +142,6 @@ def test_pooling_gives_the_least_squares_fit(blocks):
     positives, negatives = np.transpose(blocks)
     scores = np.arange(len(blocks)) / len(blocks)
     knots = isotonic_knots({"low": scores, "high": scores, "positives": positives, "cases": positives + negatives})
-    assert np.interp(scores, knots["scores"], knots["values"]) == pytest.approx(isotonic_by_definition(positives, positives + negatives))
+    assert np.interp(scores, knots["scores"], knots["values"]) == pytest.approx(
+        isotonic_by_definition(positives, positives + negatives)
+    )

@@ -28,7 +28,9 @@ def basin_rows(count, seed, fire=1, region="01"):
     signal, weak, noise, chance = rng.normal(size=(4, count))
     noise[::17] = np.nan
     labels = 2 * signal + weak / 2 + chance > 1
-    return [(f"{region}{fire:04d}{i:06d}", fire, signal[i], weak[i], noise[i], 1.0, int(labels[i])) for i in range(count)]
+    return [
+        (f"{region}{fire:04d}{i:06d}", fire, signal[i], weak[i], noise[i], 1.0, int(labels[i])) for i in range(count)
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -64,8 +66,13 @@ def test_a_tree_makes_the_best_split_at_every_node():
 
     def check(node, weights, depth):
         assert grove.vote[node] / VOTE_UNIT == pytest.approx(weights @ labels / weights.sum(), abs=1e-6)
-        sides = [(weights * (values[:, 0] <= cut), weights * (values[:, 0] > cut)) for cut in (grove.threshold[node], *values[:, 0])]
-        allowed = [impurity(low) + impurity(high) for low, high in sides[1:] if min(low.sum(), high.sum()) >= 3 and depth < 3]
+        sides = [
+            (weights * (values[:, 0] <= cut), weights * (values[:, 0] > cut))
+            for cut in (grove.threshold[node], *values[:, 0])
+        ]
+        allowed = [
+            impurity(low) + impurity(high) for low, high in sides[1:] if min(low.sum(), high.sum()) >= 3 and depth < 3
+        ]
         if grove.low[node] == node:
             assert min(allowed, default=np.inf) > impurity(weights) - 1e-9
         else:
@@ -115,7 +122,9 @@ def test_absent_features_count_as_zero_with_a_warning(model, unseen, caplog):
         partial = model.score(unseen.select("noise", "signal", "huc_id"))
     assert "['weak', 'constant']" in caplog.text
     zeroed = model.score(unseen.withColumns({"weak": F.lit(0.0), "constant": F.lit(float("inf"))}))
-    assert_same(partial.select("huc_id", "debris_flow_prob"), zeroed.select("huc_id", "debris_flow_prob"), ["huc_id"], 0)
+    assert_same(
+        partial.select("huc_id", "debris_flow_prob"), zeroed.select("huc_id", "debris_flow_prob"), ["huc_id"], 0
+    )
 
 
 def test_misuse_is_refused(spark, training, tmp_path):
@@ -139,7 +148,12 @@ def test_groups_are_independent_whatever_their_size(spark):
 
     least = [(*row[:-1], index % 2) for index, row in enumerate(basin_rows(6, 6, fire=4))]
     together = fit(basin_rows(200, 3), basin_rows(300, 4, fire=2), basin_rows(4, 5, fire=3), least)
-    assert together.groupby("fire_id").is_trained.agg(["all", "count"]).to_numpy().tolist() == [[1, 200], [1, 300], [0, 4], [1, 6]]
+    assert together.groupby("fire_id").is_trained.agg(["all", "count"]).to_numpy().tolist() == [
+        [1, 200],
+        [1, 300],
+        [0, 4],
+        [1, 6],
+    ]
     assert together.debris_flow_prob.between(0, 1).all()
     for fire in (1, 2):
         assert_skilful(together[together.fire_id == fire])
@@ -152,17 +166,29 @@ def test_one_group_gets_the_model_that_it_would_get_alone(model, training):
 
 
 def test_held_out_labels_never_reach_their_own_predictions(spark):
-    basins = frame(spark, basin_rows(150, 6) + basin_rows(150, 7, region="02") + basin_rows(150, 8, region="03"), BASINS)
+    basins = frame(
+        spark, basin_rows(150, 6) + basin_rows(150, 7, region="02") + basin_rows(150, 8, region="03"), BASINS
+    )
     flipped = basins.withColumn("debris_flow", F.expr("if(huc_id LIKE '02%', 1 - debris_flow, debris_flow)"))
     before, after = (to_pandas(held_out_predictions(rows, SMALL)) for rows in (basins, flipped))
     assert_skilful(before)
-    assert_same(*(rows.query("fold_group == '02'").drop(columns="debris_flow") for rows in (before, after)), ["huc_id"], 0)
+    assert_same(
+        *(rows.query("fold_group == '02'").drop(columns="debris_flow") for rows in (before, after)), ["huc_id"], 0
+    )
 
 
 def test_folds_without_enough_labels_predict_the_mean(spark):
-    basins = frame(spark, [(*row[:-1], int(index == 0)) for index, row in enumerate(basin_rows(4, 9) + basin_rows(1, 9, region="02"))], BASINS)
-    assert set(held_out_predictions(basins, SMALL).select("fold_group", "debris_flow_prob").collect()) == {("01", 0), ("02", 0.25)}
-    assert held_out_predictions(basins, SMALL, F.col("fire_id")).select("debris_flow_prob").distinct().collect() == [(0.5,)]
+    basins = frame(
+        spark,
+        [(*row[:-1], int(index == 0)) for index, row in enumerate(basin_rows(4, 9) + basin_rows(1, 9, region="02"))],
+        BASINS,
+    )
+    assert set(
+        held_out_predictions(basins, SMALL).select("fold_group", "debris_flow_prob").collect()
+    ) == {("01", 0), ("02", 0.25)}
+    assert held_out_predictions(
+        basins, SMALL, F.col("fire_id")
+    ).select("debris_flow_prob").distinct().collect() == [(0.5,)]
 
 
 @pytest.mark.parametrize("calibration", ["sigmoid", "isotonic"])
@@ -172,7 +198,12 @@ def test_a_left_out_basin_does_not_inform_its_own_probability(calibration):
     labels, settings = (features[:, 0] > 0.5).astype(int), replace(SMALL, calibration=calibration, features=("x",))
 
     def probabilities(labels):
-        examples = {"huc_id": np.arange(60), "fold": np.arange(60) % 3, "features": features[:, :1], "debris_flow": labels}
+        examples = {
+            "huc_id": np.arange(60),
+            "fold": np.arange(60) % 3,
+            "features": features[:, :1],
+            "debris_flow": labels,
+        }
         return held_out_probabilities({"examples": examples, "fold": 0, "batch": 0, "batches": 1}, settings)["prob"]
 
     before = probabilities(labels)
@@ -195,7 +226,8 @@ def test_permuting_the_signal_costs_the_most(model, unseen):
     result = to_pandas(permutation_importance(model, unseen)).set_index("feature")
     scored = to_pandas(model.score(unseen))
     assert result.baseline_auc.to_numpy() == pytest.approx(roc_area(scored.debris_flow, scored.debris_flow_prob))
-    assert result.importance["signal"] > 0.25 and abs(result.importance["noise"]) < 0.02 and result.importance["constant"] == 0
+    assert result.importance["signal"] > 0.25 and abs(result.importance["noise"]) < 0.02
+    assert result.importance["constant"] == 0
 
 
 def test_fingerprint_follows_content_only(spark):
@@ -206,7 +238,11 @@ def test_fingerprint_follows_content_only(spark):
     first, second, other = ("011", 1.0, 2.0, 1), ("012", 1.0, 2.0, 0), ("021", 0.0, 0.0, 0)
     original = hashes(first, second, other)
     assert original == hashes(other, second, first) and all(len(value) == 8 for value in original.values())
-    for changed in (hashes(first, other), hashes(("011", 2.0, 1.0, 1), second, other), hashes((*first[:3], 0), (*second[:3], 1), other)):
+    for changed in (
+        hashes(first, other),
+        hashes(("011", 2.0, 1.0, 1), second, other),
+        hashes((*first[:3], 0), (*second[:3], 1), other),
+    ):
         assert [changed[scope] == original[scope] for scope in ("all", "01", "02")] == [False, False, True]
 
 
@@ -233,13 +269,21 @@ def test_feature_ranking(spark, data_dir):
 
 def test_validation_report(spark, data_dir, tmp_path):
     report = models.model_validation_report(spark, data_dir, str(tmp_path)).first()
-    held_out, fitted = (to_pandas(job(spark, data_dir)) for job in (models.spatial_cv_predictions, models.model_train_sigmoid))
-    assert (report.n_samples, report.n_positive, report.data_hash) == models.data_fingerprint(spark, data_dir).where("data_scope = 'all'").first()[1:]
+    held_out, fitted = (
+        to_pandas(job(spark, data_dir)) for job in (models.spatial_cv_predictions, models.model_train_sigmoid)
+    )
+    assert (
+        report.n_samples,
+        report.n_positive,
+        report.data_hash,
+    ) == models.data_fingerprint(spark, data_dir).where("data_scope = 'all'").first()[1:]
     assert (report.n_folds, report.feature_columns) == (held_out.fold_region.nunique(), list(FEATURES))
     assert report.auc_roc == round(roc_area(held_out.debris_flow, held_out.debris_flow_prob), 4)
     assert report.brier_score == round(((held_out.debris_flow - held_out.debris_flow_prob) ** 2).mean(), 4)
     confusion = pd.crosstab(fitted.debris_flow_pred, fitted.debris_flow).to_numpy().ravel().tolist()
     assert [report.true_negative, report.false_negative, report.false_positive, report.true_positive] == confusion
     folder = current_version(spark, str(tmp_path))
-    assert len(pd.read_parquet(f"{folder}/roc_curve")) == len(pd.read_parquet(f"{folder}/pr_curve")) == fitted.debris_flow_prob.nunique() + 1
+    assert len(
+        pd.read_parquet(f"{folder}/roc_curve")
+    ) == len(pd.read_parquet(f"{folder}/pr_curve")) == fitted.debris_flow_prob.nunique() + 1
     assert pd.read_parquet(f"{folder}/calibration_curve").case_count.sum() == report.n_samples

@@ -75,14 +75,23 @@ def cover(spark, shapes, grid=UNIT_GRID):
 
 
 def test_unusable_outlines_get_a_reason(spark):
-    rows = [(repr(text), 1, None, None, text) for text in TEXTS] + [("mercator", 1, None, "EPSG:3857", polygon(f"[{RING}]"))]
+    rows = [(repr(text), 1, None, None, text) for text in TEXTS] + [
+        ("mercator", 1, None, "EPSG:3857", polygon(f"[{RING}]"))
+    ]
     parsed = parse_outlines(frame(spark, rows, "watersheds")).collect()
-    assert {row.huc_id: row.problem for row in parsed} == {"mercator": "unsupported_crs", **{repr(t): p for t, p in TEXTS.items()}}
+    assert {row.huc_id: row.problem for row in parsed} == {
+        "mercator": "unsupported_crs",
+        **{repr(t): p for t, p in TEXTS.items()},
+    }
     assert all((row.geometry is None) == (row.problem is not None) for row in parsed)
 
 
 def test_reading_reports_unusable_outlines_and_needs_the_id(spark, tmp_path, caplog):
-    deliver(tmp_path / "good", "watersheds", [("01", 1, None, None, None), ("02", 1, None, None, geojson([box(0, 0, 1, 1)]))])
+    deliver(
+        tmp_path / "good",
+        "watersheds",
+        [("01", 1, None, None, None), ("02", 1, None, None, geojson([box(0, 0, 1, 1)]))],
+    )
     with caplog.at_level(logging.WARNING):
         assert read_outlines(Tables(spark, str(tmp_path / "good"))).count() == 2
     assert "1 of 2 basins" in caplog.text
@@ -93,12 +102,21 @@ def test_reading_reports_unusable_outlines_and_needs_the_id(spark, tmp_path, cap
 
 def test_feature_collection_files(spark, tmp_path):
     features = [
-        {"type": "Feature", "properties": {"huc12": "012", "name": "Dry Creek"}, "geometry": json.loads(geojson([box(0.1, 0, 1, 1)]))},
+        {
+            "type": "Feature",
+            "properties": {"huc12": "012", "name": "Dry Creek"},
+            "geometry": json.loads(geojson([box(0.1, 0, 1, 1)])),
+        },
         {"type": "Feature", "properties": {"huc12": "013"}, "geometry": None},
     ]
     (tmp_path / "basins.geojson").write_text(json.dumps({"type": "FeatureCollection", "features": features}, indent=1))
     usable, empty = read_geojson_outlines(spark, str(tmp_path), fire_id=7).orderBy("huc_id").collect()
-    assert (usable.huc_id, usable.fire_id, usable.basin_name, usable.geometry[0][0][0]) == ("012", 7, "Dry Creek", (0.1, 0.0))
+    assert (usable.huc_id, usable.fire_id, usable.basin_name, usable.geometry[0][0][0]) == (
+        "012",
+        7,
+        "Dry Creek",
+        (0.1, 0.0),
+    )
     assert empty.problem == "no_outline"
     with pytest.raises(Exception, match="lacks code.*huc12"):
         read_geojson_outlines(spark, str(tmp_path), fire_id=7, id_col="code").collect()
@@ -136,7 +154,9 @@ def test_touching_needs_shared_area(spark):
     }
 
 
-@pytest.mark.parametrize("grid", [UNIT_GRID, Grid(np.zeros((11, 7)), "EPSG:5070", -0.5, 8.25, 1.25, 0.75)], ids=["unit", "oblong"])
+@pytest.mark.parametrize(
+    "grid", [UNIT_GRID, Grid(np.zeros((11, 7)), "EPSG:5070", -0.5, 8.25, 1.25, 0.75)], ids=["unit", "oblong"]
+)
 def test_random_tangles_on_a_lattice_match_exact_arithmetic(spark, cluster_sized, grid):
     rng = np.random.default_rng(3)
 
@@ -144,7 +164,9 @@ def test_random_tangles_on_a_lattice_match_exact_arithmetic(spark, cluster_sized
         points = (rng.integers(-2, 20, (rng.integers(3, 7), 2)) / 2).tolist()
         return [*points, points[0]]
 
-    shapes = {str(i): [[ring() for _ in range(rng.integers(1, 3))] for _ in range(rng.integers(1, 3))] for i in range(400)}
+    shapes = {
+        str(i): [[ring() for _ in range(rng.integers(1, 3))] for _ in range(rng.integers(1, 3))] for i in range(400)
+    }
     expected = {name: list(zip(*np.nonzero(grid.touched(shape, grid.crs)))) for name, shape in shapes.items()}
     assert cover(spark, shapes, grid) == expected
 
@@ -180,7 +202,10 @@ def test_every_point_is_reprojected(spark, data_dir, world):
         for polygon_idx, part in enumerate(basin.polygons):
             zone = int((convert(*basin.polygons[0][0][0], basin.crs, "EPSG:4326")[0] + 180) // 6) + 1
             for ring_idx, ring in enumerate(part):
-                systems = (convert(*np.transpose(ring), basin.crs, crs).T for crs in ("EPSG:4326", "EPSG:5070", f"EPSG:326{zone:02d}"))
+                systems = (
+                    convert(*np.transpose(ring), basin.crs, crs).T
+                    for crs in ("EPSG:4326", "EPSG:5070", f"EPSG:326{zone:02d}")
+                )
                 for point_idx, (degrees, albers, utm) in enumerate(zip(*systems)):
                     rows.append((basin.huc_id, polygon_idx, ring_idx, point_idx, *degrees, *albers, zone, *utm))
     result = to_pandas(watersheds.watershed_reproject(spark, data_dir))

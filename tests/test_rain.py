@@ -21,7 +21,9 @@ def readings(spark, by_hour):
 
 
 def test_windows_span_clock_hours_and_count_repeats_once(spark):
-    days = pack_days(readings(spark, [(22, None), (23, 1.0), (23, 1.0), (24, None), (25, None), (26, -0.5), (200, 4.0)]))
+    days = pack_days(
+        readings(spark, [(22, None), (23, 1.0), (23, 1.0), (24, None), (25, None), (26, -0.5), (200, 4.0)])
+    )
     totals = hourly_totals(days, [1, 2, 177, 178]).orderBy("hour_no").collect()
     assert [row[4:] for row in totals] == [
         (None, None, None, None),
@@ -34,7 +36,9 @@ def test_windows_span_clock_hours_and_count_repeats_once(spark):
 
 
 def test_an_outlier_spoils_only_the_windows_that_hold_it(spark):
-    totals = hourly_totals(pack_days(readings(spark, [(0, 1e30), (1, 0.25), (2, 0.5), (30, 1.0)])), [2, 30]).orderBy("hour_no")
+    totals = hourly_totals(
+        pack_days(readings(spark, [(0, 1e30), (1, 0.25), (2, 0.5), (30, 1.0)])), [2, 30]
+    ).orderBy("hour_no")
     assert [row[4:] for row in totals.collect()] == [(1e30, 1e30), (1e30, 1e30), (0.75, 1e30), (1.0, 1.75)]
 
 
@@ -79,7 +83,9 @@ def test_open_bounds_keep_everything(spark, data_dir, world):
 
 def test_store_keeps_the_newest_issue_in_any_order(spark, tmp_path):
     def revisions(*issues):
-        rows = [(40.0, -120.0, START + timedelta(hours=hour), mm, START + timedelta(days=age)) for hour, mm, age in issues]
+        rows = [
+            (40.0, -120.0, START + timedelta(hours=hour), mm, START + timedelta(days=age)) for hour, mm, age in issues
+        ]
         return frame(spark, rows, f"{READINGS}, revised_at timestamp_ntz")
 
     store, delivered = RainStore(spark, str(tmp_path)), readings(spark, [(0, 1.0), (1, 2.0), (1, 2.0), (30, 3.0)])
@@ -98,10 +104,15 @@ def test_basin_stats(spark, data_dir, world):
 def test_rain_before_field_reports(spark, data_dir, world):
     reports = world.query("SELECT DISTINCT report_id, huc_id, debris_flow_observed, observed_at FROM observed_events")
     series, rows = world.rain_series(), []
-    for *report, moment in reports[reports.huc_id.isin(world.rain_points)].dropna(subset="observed_at").itertuples(index=False):
+    dated = reports[reports.huc_id.isin(world.rain_points)].dropna(subset="observed_at")
+    for *report, moment in dated.itertuples(index=False):
         points = [series[point] for point in world.rain_points[report[1]] if point in series]
         totals = [
-            pd.Series([mm[moment - timedelta(hours=hours, microseconds=-1) : moment].sum(min_count=1) for mm in points], dtype=float).max()
+            pd.Series(
+                [mm[moment - timedelta(hours=hours, microseconds=-1) : moment].sum(min_count=1) for mm in points],
+                dtype=float,
+            )
+            .max()
             for hours in WINDOWS
         ]
         rows.append((*report, *totals, totals[1] >= 25))
@@ -111,7 +122,9 @@ def test_rain_before_field_reports(spark, data_dir, world):
 
 def test_fire_quantiles_keep_their_rank_error(spark, data_dir, world):
     touched = {(basin.fire_id, *point) for basin in world.basins for point in world.rain_points[basin.huc_id]}
-    totals = pd.DataFrame(list(touched), columns=["fire_id", "latitude", "longitude"]).merge(world.sql("rain_rolling_totals"))
+    totals = pd.DataFrame(list(touched), columns=["fire_id", "latitude", "longitude"]).merge(
+        world.sql("rain_rolling_totals")
+    )
     expected = dict(list(totals.dropna(subset="accum_24h_mm").groupby("fire_id").accum_24h_mm))
     result = to_pandas(rain.rain_quantiles_approx(spark, data_dir))
     assert dict(zip(result.fire_id, result.total_count)) == {fire: len(values) for fire, values in expected.items()}

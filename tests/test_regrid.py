@@ -41,7 +41,9 @@ def test_conversions_between_all_systems_are_accurate_to_a_hundredth_of_a_millim
     nested = converted_points_sql("array(struct(a AS x, b AS y))", "source", "target")
     flat = convert_coordinates(points, F.col("a"), F.col("b"), "source", "target")
     for result in map(to_pandas, (flat, points.selectExpr("*", f"inline({nested})"))):
-        metres = np.hypot(result.x - result.want_x, result.y - result.want_y) * np.where(result.target == SYSTEMS[0], 111000, 1)
+        metres = np.hypot(
+            result.x - result.want_x, result.y - result.want_y
+        ) * np.where(result.target == SYSTEMS[0], 111000, 1)
         assert metres.max() < 1e-5
         assert (metres[result.source == result.target] == 0).all()
 
@@ -62,7 +64,9 @@ def test_unsupported_crs_fails(spark, tmp_path):
         read_grids(Tables(spark, str(tmp_path))).collect()
 
 
-@pytest.mark.parametrize("job, layer, name", [(rasters.burn_ingest, "dnbr", "dnbr"), (rasters.dem_ingest, "dem", "elevation")])
+@pytest.mark.parametrize(
+    "job, layer, name", [(rasters.burn_ingest, "dnbr", "dnbr"), (rasters.dem_ingest, "dem", "elevation")]
+)
 def test_ingest_stores_cells_headers_and_profile(spark, data_dir, world, tmp_path, job, layer, name):
     grids = world.grids(layer, True)
     assert_same(job(spark, data_dir, str(tmp_path)), located_cells(grids, ["longitude", "latitude"], name), CELL, 1e-13)
@@ -86,7 +90,9 @@ def test_resampling(spark, data_dir, world):
 
 def test_raster_quantiles_keep_their_rank_error(spark, data_dir, world):
     result = to_pandas(rasters.raster_quantiles_approx(spark, data_dir))
-    assert len(result) == sum(np.isfinite(grid.values).any() for layer in ("dem", "dnbr") for grid in world.grids(layer).values())
+    assert len(result) == sum(
+        np.isfinite(grid.values).any() for layer in ("dem", "dnbr") for grid in world.grids(layer).values()
+    )
     for row in result.itertuples():
         values = world.grids(row.layer)[row.fire_id].values
         values = values[~np.isnan(values)]
@@ -134,16 +140,34 @@ def test_resampling_up_and_down_across_tiles(spark):
 
 def test_odd_cells_are_masked_or_ignored(spark):
     header = frame(spark, [(1, "dem", "EPSG:5070", 0.0, 0.0, 1.0, 1.0, 6, 1, -9999.0)], "raster_grids")
-    on_grid = [(1, 0, 0, 7.0), (1, 0, 0, 7.0), (1, 0, 1, -9999.0), (1, 0, 2, np.nan), (1, 0, 3, -np.inf), (1, 0, 4, None)]
+    on_grid = [
+        (1, 0, 0, 7.0),
+        (1, 0, 0, 7.0),
+        (1, 0, 1, -9999.0),
+        (1, 0, 2, np.nan),
+        (1, 0, 3, -np.inf),
+        (1, 0, 4, None),
+    ]
     off_grid = [(1, 0, 6, 1.0), (1, 1, 0, 1.0), (1, -1, 0, 1.0), (1, 0, -3, 1.0), (2, 0, 0, 1.0)]
     cells = Raster.from_cells(frame(spark, on_grid + off_grid, "dem_cells"), header, "elevation")
-    assert dict(cells.listed_cells().select("col_idx", "value").collect()) == {0: 7.0, 1: None, 2: None, 3: None, 4: None}
+    assert dict(cells.listed_cells().select("col_idx", "value").collect()) == {
+        0: 7.0,
+        1: None,
+        2: None,
+        3: None,
+        4: None,
+    }
     assert cells.tiles().rows.first()["values"] == [7.0, None, None, None, None, None]
-    assert dict(fill_voids(cells, 0).cells().select("col_idx", "value").collect()) == {0: 7.0, **dict.fromkeys(range(1, 6), 0.0)}
+    assert dict(fill_voids(cells, 0).cells().select("col_idx", "value").collect()) == {
+        0: 7.0,
+        **dict.fromkeys(range(1, 6), 0.0),
+    }
 
 
 def test_overviews_average_cells_and_not_finer_means(spark):
     values = np.full((4, 4), np.nan)
     values[0, :3], values[3, 3] = (1, 2, 9), 100
-    coarse = overviews(raster(spark, {1: Grid(values)}), (2, 3, 4)).where("factor > 2").select("factor", "valid_cells", "value")
+    coarse = overviews(raster(spark, {1: Grid(values)}), (2, 3, 4)).where("factor > 2").select(
+        "factor", "valid_cells", "value"
+    )
     assert sorted(map(tuple, coarse.collect())) == [(3, 1, 100.0), (3, 3, 4.0), (4, 4, 28.0)]

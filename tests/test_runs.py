@@ -54,22 +54,41 @@ def test_coverage_audit(spark, data_dir, world):
     for basin in world.basins:
         burn, dem = (counts.get((basin.huc_id, layer), (0, 0)) for layer in ("dnbr", "dem"))
         points = sum(totals.notna().any() for totals in world.event_totals(basin, world.rain_series(), 1))
-        present = {"unusable_outline": basin.polygons, "no_burn": burn[1], "no_terrain": dem[1], "no_rain": points, "ok": False}
-        rows.append((basin.huc_id, basin.fire_id, *burn, *dem, points, next(name for name, found in present.items() if not found)))
+        present = {
+            "unusable_outline": basin.polygons,
+            "no_burn": burn[1],
+            "no_terrain": dem[1],
+            "no_rain": points,
+            "ok": False,
+        }
+        rows.append(
+            (
+                basin.huc_id,
+                basin.fire_id,
+                *burn,
+                *dem,
+                points,
+                next(name for name, found in present.items() if not found),
+            )
+        )
     result = features.basin_coverage_audit(spark, data_dir)
     assert_same(result, pd.DataFrame(rows, columns=result.columns), ["huc_id"])
 
 
 def test_run_with_supplied_probabilities_publishes_all_products(spark, data_dir, world, tmp_path, cluster_sized):
     expected = world.supplied_scores()
-    assert_same(hazard_run.hazard_run_supplied(spark, data_dir, str(tmp_path)), expected[list(HEADLINE_COLUMNS)], ["huc_id"])
+    assert_same(
+        hazard_run.hazard_run_supplied(spark, data_dir, str(tmp_path)), expected[list(HEADLINE_COLUMNS)], ["huc_id"]
+    )
     folder = Path(current_version(spark, str(tmp_path)))
     from_csv = pd.concat(pd.read_csv(file, dtype={"huc_id": str}) for file in folder.glob("basins_csv/*.csv"))
     from_geoparquet = pd.read_parquet(folder / "basins")
     assert_same(from_csv, from_geoparquet.drop(columns=["basin_name", "geometry"]), ["huc_id"])
     assert_same(from_csv[expected.columns], expected, ["huc_id"])
     assert from_geoparquet.geometry.count() == sum(bool(basin.polygons) for basin in world.basins)
-    assert len(pd.read_parquet(folder / "tier_summary")) == 4 * len(list(folder.glob("reports/html/*.html"))) == 4 * expected.fire_id.nunique()
+    assert len(
+        pd.read_parquet(folder / "tier_summary")
+    ) == 4 * len(list(folder.glob("reports/html/*.html"))) == 4 * expected.fire_id.nunique()
 
 
 def test_training_run_and_its_cross_validation(spark, data_dir, world, tmp_path):
@@ -109,7 +128,11 @@ def test_hazard_map(spark, data_dir, world):
 
 def test_refresh_equals_a_fresh_run_however_corrections_are_batched(spark, data_dir, world, tmp_path):
     before, after = world.supplied_scores(), world.supplied_scores("rain_revision_upsert")
-    expected = after.assign(previous_score=before.hazard_score, previous_tier=before.risk_tier, tier_changed=before.risk_tier != after.risk_tier)
+    expected = after.assign(
+        previous_score=before.hazard_score,
+        previous_tier=before.risk_tier,
+        tier_changed=before.risk_tier != after.risk_tier,
+    )
     tables, store = Tables(spark, data_dir), refresh.HazardStore(spark, str(tmp_path))
     store.build(tables, read_provider_probs(tables))
     store.correct_rain(read_revisions(tables).where("hour(revised_at) < 12"))

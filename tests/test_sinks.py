@@ -52,7 +52,9 @@ def test_keyed_table_changes_only_what_it_must(spark, tmp_path):
     table.upsert(rows((1, "a"), (2, "b"), (11, "c"), (21, "d")))
     untouched = table.read([2]).inputFiles()
     with pytest.raises(Exception, match="stopped"):
-        table.merge(rows((1, "lost")), lambda pooled: pooled.withColumn("text", F.raise_error("stopped").cast("string")))
+        table.merge(
+            rows((1, "lost")), lambda pooled: pooled.withColumn("text", F.raise_error("stopped").cast("string"))
+        )
     table.upsert(rows((1, "A")), replacing=rows((1, None), (11, None)).select("id"))
     for _ in range(2):
         table.insert_new(rows((2, "ignored"), (3, "e")))
@@ -65,9 +67,29 @@ def test_keyed_table_changes_only_what_it_must(spark, tmp_path):
 
 def test_csv_loses_nothing(spark, tmp_path):
     # Names made up for the test, to be as awkward as possible.
-    names = [None, "", " ", " padded ", "a,b", 'say "hi"', '""', "back\\slash\\", '\\"', "two\nlines", "dos\r\nend", "\r", "Cañada", "#x", "null"]
+    names = [
+        None,
+        "",
+        " ",
+        " padded ",
+        "a,b",
+        'say "hi"',
+        '""',
+        "back\\slash\\",
+        '\\"',
+        "two\nlines",
+        "dos\r\nend",
+        "\r",
+        "Cañada",
+        "#x",
+        "null",
+    ]
     numbers = [None, 0.1 + 0.2, 1e-300, -1.7976931348623157e308]
-    rows = frame(spark, [(name, f"00{i}", numbers[i % 4], name) for i, name in enumerate(names)], "a string, id string, x double, b string")
+    rows = frame(
+        spark,
+        [(name, f"00{i}", numbers[i % 4], name) for i, name in enumerate(names)],
+        "a string, id string, x double, b string",
+    )
     write_csv(rows.coalesce(2), str(tmp_path / "csv"))
     assert set(read_csv(spark, str(tmp_path / "csv"), rows.schema).collect()) == set(rows.collect())
 
@@ -80,27 +102,45 @@ def test_tiles_restore_every_cell(spark, tmp_path):
     write_tile_pyramid(raster(spark, grids), str(tmp_path), tile_size=8, factors=[4])
     assert_same(read_tile_raster(spark, str(tmp_path)).cells().select(*CELL, "value"), cell_table(grids), CELL, 0)
     tiles = read_tiles(spark, str(tmp_path)).where("fire_id = 1").collect()
-    assert len(tiles) == 3 * 5 - 1 + 2 and all(len(tile["values"]) == tile.tile_height * tile.tile_width for tile in tiles)
-    assert {(tile.factor, tile.dx, tile.width, tile.height, tile.nodata) for tile in tiles} == {(1, 30, 37, 21, -9999), (4, 120, 10, 6, -9999)}
+    assert len(tiles) == 3 * 5 - 1 + 2 and all(
+        len(tile["values"]) == tile.tile_height * tile.tile_width for tile in tiles
+    )
+    assert {(tile.factor, tile.dx, tile.width, tile.height, tile.nodata) for tile in tiles} == {
+        (1, 30, 37, 21, -9999),
+        (4, 120, 10, 6, -9999),
+    }
 
 
 def test_wkb_in_either_byte_order(spark):
     ring = box(0.1, 0.2, 0.3, 0.4)
-    blobs = [wkb_polygon([ring]), wkb_polygon([ring], ">"), None, wkb_polygon([ring])[:-3], struct.pack("<BIdd", 1, 1, 0, 0)]
+    blobs = [
+        wkb_polygon([ring]),
+        wkb_polygon([ring], ">"),
+        None,
+        wkb_polygon([ring])[:-3],
+        struct.pack("<BIdd", 1, 1, 0, 0),
+    ]
     decoded = frame(spark, [(blob,) for blob in blobs], "wkb binary").select(from_wkb("wkb")).collect()
     assert [row[0] for row in decoded] == [[[list(map(tuple, ring))]]] * 2 + [None] * 3
 
 
 @pytest.mark.parametrize("crs", ["EPSG:4326", "EPSG:5070", "EPSG:32611"])
 def test_geoparquet_files_describe_themselves_and_read_back(spark, tmp_path, crs):
-    shape = [[box(-118, 40, -117, 41), box(-117.6, 40.4, -117.5, 40.5)], [box(-116, 40, -115, 41), box(-116, 40, -115.5, 40.5)]]
+    shape = [
+        [box(-118, 40, -117, 41), box(-117.6, 40.4, -117.5, 40.5)],
+        [box(-116, 40, -115, 41), box(-116, 40, -115.5, 40.5)],
+    ]
     path = tmp_path / "geo parquet"
-    write_geoparquet(outlines(spark, {f"0{i}": shape for i in range(7)} | {"bad": []}, "EPSG:4326").coalesce(1), str(path), crs, 3)
+    write_geoparquet(
+        outlines(spark, {f"0{i}": shape for i in range(7)} | {"bad": []}, "EPSG:4326").coalesce(1), str(path), crs, 3
+    )
     (footer,) = map(pq.read_metadata, path.glob("*.parquet"))
     column = json.loads(footer.metadata[b"geo"])["columns"]["geometry"]
     assert (column["encoding"], column["crs"]["id"]["code"]) == ("WKB", int(crs[5:]))
     assert [footer.row_group(index).num_rows for index in range(footer.num_row_groups)] == [3, 3, 2]
-    restored = dict(outlines_in(read_geoparquet_outlines(spark, str(path)), "EPSG:4326").select("huc_id", "geometry").collect())
+    restored = dict(
+        outlines_in(read_geoparquet_outlines(spark, str(path)), "EPSG:4326").select("huc_id", "geometry").collect()
+    )
     assert restored.pop("bad") is None
     assert np.array(list(restored.values())) == pytest.approx(np.array([shape] * 7), abs=1e-11)
 
@@ -118,15 +158,26 @@ def test_geoparquet_export(spark, data_dir, world):
         points = convert(*np.concatenate([ring for part in basin.polygons for ring in part]).T, basin.crs, "EPSG:4326")
         assert row[6:] == pytest.approx((points.shape[1], *points.min(axis=1), *points.max(axis=1)), abs=1e-11)
         if basin.crs == "EPSG:4326":
-            assert row.outline_wkb == struct.pack("<BII", 1, 6, len(basin.polygons)) + b"".join(map(wkb_polygon, basin.polygons))
+            assert row.outline_wkb == struct.pack("<BII", 1, 6, len(basin.polygons)) + b"".join(
+                map(wkb_polygon, basin.polygons)
+            )
 
 
 def test_reports_list_every_basin_in_order_however_they_are_split(spark, data_dir, world, tmp_path):
     whole = to_pandas(archive.hazard_report_export(spark, data_dir, str(tmp_path / "whole")))
-    tables = (spark.read.parquet(f"{current_version(spark, str(tmp_path / 'whole'))}/{name}") for name in ("event_kpis", "tier_summary", "ranking"))
+    tables = (
+        spark.read.parquet(f"{current_version(spark, str(tmp_path / 'whole'))}/{name}")
+        for name in ("event_kpis", "tier_summary", "ranking")
+    )
     kpis, tiers, ranked = tables
     # An event name made up for the test, to show that markup is escaped.
-    write_reports(kpis.withColumn("event_name", F.lit("<b>R&D</b> 100%s")), tiers, ranked, str(tmp_path / "split"), basins_per_file=3)
+    write_reports(
+        kpis.withColumn("event_name", F.lit("<b>R&D</b> 100%s")),
+        tiers,
+        ranked,
+        str(tmp_path / "split"),
+        basins_per_file=3,
+    )
     split = to_pandas(read_reports(spark, str(tmp_path / "split")))
 
     ranking = world.sql("basin_ranking").sort_values("hazard_rank").groupby("fire_id").huc_id.agg(list)
@@ -135,7 +186,13 @@ def test_reports_list_every_basin_in_order_however_they_are_split(spark, data_di
         basins, document = ranking[report.fire_id], report.report_html
         assert (report.total_basins, report.top_huc_id) == (len(basins), basins[0])
         assert re.findall(r"\d{12}", document) == basins
-        assert re.findall(r"<td>(Critical|High|Moderate|Low)</td>", document)[:4] == ["Critical", "High", "Moderate", "Low"]
+        assert re.findall(r"<td>(Critical|High|Moderate|Low)</td>", document)[:4] == [
+            "Critical",
+            "High",
+            "Moderate",
+            "Low",
+        ]
         assert html.unescape(re.search(r"<h1>([^<]*)</h1>", document)[1]) == report.event_name
-        assert document.startswith("<!DOCTYPE html>") and document.endswith("</html>\n") and "UTC" in document and "estimates" in document
+        assert document.startswith("<!DOCTYPE html>") and document.endswith("</html>\n")
+        assert "UTC" in document and "estimates" in document
     assert read_reports(spark, str(tmp_path / "split"), split.fire_id[0]).first().report_html == split.report_html[0]

@@ -1,4 +1,4 @@
-"""Each stream gets its table shuffled and partly repeated, is stopped in the middle of a batch, and must still end right."""
+"""Each stream gets its table shuffled and partly repeated, is stopped in mid-batch, and must still end right."""
 
 from pathlib import Path
 
@@ -32,7 +32,10 @@ def arrivals(data_dir, tmp_path):
         rows = pq.read_table(f"{data_dir}/{source}.parquet")
         order = np.random.default_rng(1).permutation(len(rows))
         half, stragglers = len(rows) // 2, min(len(rows) // 4, 25)
-        return inbox, [rows.take(part) for part in (order[:half], order[half // 2 : -stragglers], np.r_[order[-stragglers:], order[:2]])]
+        return inbox, [
+            rows.take(part)
+            for part in (order[:half], order[half // 2 : -stragglers], np.r_[order[-stragglers:], order[:2]])
+        ]
 
     return prepare
 
@@ -79,10 +82,14 @@ def test_exceedance_spells(replay, world):
 def test_basin_alerts(replay, world):
     rows = []
     for basin in world.basins:
-        wet = [totals[totals >= 25] for totals in world.event_totals(basin, world.rain_series(), 24) if totals.max() >= 25]
+        wet = [
+            totals[totals >= 25] for totals in world.event_totals(basin, world.rain_series(), 24) if totals.max() >= 25
+        ]
         if wet:
             hours = pd.concat(wet)
-            rows.append((basin.huc_id, basin.fire_id, hours.index.min(), hours.index.max(), hours.index.nunique(), hours.max()))
+            rows.append(
+                (basin.huc_id, basin.fire_id, hours.index.min(), hours.index.max(), hours.index.nunique(), hours.max())
+            )
     result = replay(rain.stream_basin_rain_alerts, "rain_hours", "alerts")
     assert_same(result, pd.DataFrame(rows, columns=result.columns), ["huc_id"])
 
@@ -107,7 +114,9 @@ def test_scoring_equals_the_batch_scores_of_the_saved_model(spark, data_dir, arr
     for delivery in (first, everything.join(first.select(["huc_id"]), "huc_id", join_type="left anti")):
         deliver(inbox, "past_basins", delivery)
         result = basins.stream_basin_scoring(spark, str(inbox), str(tmp_path / "output"))
-    in_batch = CalibratedForest.load(spark, str(tmp_path / "output" / "model")).score(Tables(spark, data_dir).read("past_basins"))
+    in_batch = CalibratedForest.load(spark, str(tmp_path / "output" / "model")).score(
+        Tables(spark, data_dir).read("past_basins")
+    )
     assert_same(result, in_batch.select(result.columns), ["huc_id"], 0)
 
 

@@ -18,7 +18,10 @@ def awkward_grids():
     wide = np.where(rng.random((129, 70)) < 0.01, np.nan, rng.integers(0, 50, (129, 70)))
     wide[64, 64] = wide[63, 10] = np.nan
     shapes = [(1, 1), (1, 5), (5, 1), (2, 2), (2, 3)]
-    return {0: Grid(wide, dx=10.0, dy=20.0), **{i: Grid(rng.integers(0, 9, shape) * 1.0) for i, shape in enumerate(shapes, 1)}}
+    return {
+        0: Grid(wide, dx=10.0, dy=20.0),
+        **{i: Grid(rng.integers(0, 9, shape) * 1.0) for i, shape in enumerate(shapes, 1)},
+    }
 
 
 @pytest.fixture(scope="module")
@@ -46,13 +49,23 @@ def test_aspect_of_planes(spark):
     rows, cols = np.indices((3, 3)) * 30.0
     planes = {1: Grid(cols), 2: Grid(rows), 3: Grid(-cols), 4: Grid(-rows), 5: Grid(cols - rows), 6: Grid(rows * 0 + 7)}
     bearings = aspect(raster(spark, planes)).select("fire_id", "aspect_deg", "uphill_deg").distinct().collect()
-    assert sorted(map(tuple, bearings)) == [(1, 270, 90), (2, 0, 180), (3, 90, 270), (4, 180, 0), (5, 225, 45), (6, -1, -1)]
+    assert sorted(map(tuple, bearings)) == [
+        (1, 270, 90),
+        (2, 0, 180),
+        (3, 90, 270),
+        (4, 180, 0),
+        (5, 225, 45),
+        (6, -1, -1),
+    ]
 
 
 def test_each_layer_drops_its_own_voids(spark):
     values = np.indices((3, 3))[1] * 30.0
     values[1, 1] = np.nan
-    dem, basins = raster(spark, {1: Grid(values, x0=0.0, y0=90.0)}), outlines(spark, {"middle": [[box(40, 40, 50, 50)]]})
+    dem, basins = (
+        raster(spark, {1: Grid(values, x0=0.0, y0=90.0)}),
+        outlines(spark, {"middle": [[box(40, 40, 50, 50)]]}),
+    )
     assert basin_terrain_stats(dem, basins, percentiles=[12.5]).drop("huc_id", "fire_id").first().asDict() == {
         "slope_p12_5": 45.0,
         "slope_mean": 45.0,
@@ -68,7 +81,9 @@ def test_basin_stats(spark, data_dir, basin_stats):
 
 def test_basins_too_large_for_memory_get_the_same_percentiles(spark, data_dir, basin_stats, cluster_sized):
     tables = Tables(spark, data_dir)
-    assert_same(basin_terrain_stats(read_dem(tables), read_outlines(tables), in_memory_values=300), basin_stats, ["huc_id"])
+    assert_same(
+        basin_terrain_stats(read_dem(tables), read_outlines(tables), in_memory_values=300), basin_stats, ["huc_id"]
+    )
 
 
 def test_estimated_percentiles_keep_their_rank_error(spark, data_dir, world, basin_stats):
