@@ -1,7 +1,7 @@
 """The spatial join between basin outlines and grid cells.
 
 A basin touches a cell if they share area, however little. The join is a scan-line fill: edges are
-cut at the grid rows they cross, and windows pair the crossings of each row. The result is a table
+cut at the grid rows they cross, and a window sweeps each row from the west. The result is a table
 of row *spans*, which grows with the length of the outlines and not with their area.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from burnshed.functions.geometry import converted_geometry
@@ -54,26 +54,21 @@ def outline_spans(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
     Each row of ``placed`` has a ``geometry`` in ``outline_crs`` and a grid header. The result also
     has ``box_cells``, an upper bound on the number of cells that the outline touches.
     """
-    pieces = _row_pieces(_edges(placed, keys), keys)
-    row = f"PARTITION BY {', '.join(keys)}, row_idx"
-    # A polygon crosses a row's centre line an even number of times, and is inside after every odd one.
-    crossings = f"({row} ORDER BY crossing IS NULL, polygon_idx, crossing)"
-    inside_until = f"if(row_number() OVER {crossings} % 2 = 1, lead(crossing) OVER {crossings}, null)"
-    overlapping = pieces.selectExpr(
-        *keys,
-        "box_cells",
-        "row_idx",
-        "floor(least(greatest(west / dx, 0), width)) AS first_col",
-        f"ceil(least(greatest(greatest(east, {inside_until}) / dx, 0), width)) - 1 AS last_col",
+    earlier = (
+        Window.partitionBy(*keys, "row_idx")
+        .orderBy("first_col", F.desc("last_col"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    # No edge meets the cells between one piece and those before it. They are inside the basin if some
+    # polygon has crossed the row an odd number of times so far, which leaves its mark standing.
+    after_earlier = F.max("last_col").over(earlier) + 1
+    is_inside = F.bit_xor("crossing_mark").over(earlier) != 0
+    first_col = F.when(is_inside, after_earlier).otherwise(F.greatest("first_col", after_earlier))
+    return (
+        _row_pieces(_edges(placed, keys), keys)
+        .select(*keys, "box_cells", "row_idx", first_col.alias("first_col"), "last_col")
+        .where("first_col <= last_col")
     )
-    earlier = f"({row} ORDER BY first_col, last_col DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    return overlapping.selectExpr(
-        *keys,
-        "box_cells",
-        "row_idx",
-        f"int(greatest(first_col, max(last_col) OVER {earlier} + 1)) AS first_col",
-        "int(last_col) AS last_col",
-    ).where("first_col <= last_col")
 
 
 def span_cells(spans: DataFrame) -> DataFrame:
@@ -105,36 +100,33 @@ def _edges(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _row_pieces(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The part of an edge inside each grid row: its reach to ``west`` and ``east``, and its ``crossing``."""
+    """The columns whose interior an edge meets in each grid row; none if it runs along a column border.
 
-    def x_at(y: str) -> str:
-        return f"x1 + ({y} - y1) * (x2 - x1) / (y2 - y1)"
+    A piece that crosses the row's centre line carries the ``crossing_mark`` of its polygon.
+    """
+
+    def within(offset: str, size: str, extent: str) -> str:
+        return f"least(greatest({offset} / {size}, 0), {extent})"
 
     def clipped_x(end: int) -> str:
-        north, south = "row_idx * dy", "(row_idx + 1) * dy"
-        return (
-            f"CASE WHEN y1 = y2 THEN x{end} WHEN y{end} < {north} THEN {x_at(north)}"
-            f" WHEN y{end} > {south} THEN {x_at(south)} ELSE x{end} END"
-        )
+        y = f"least(greatest(y{end}, row_idx * dy), (row_idx + 1D) * dy)"
+        return f"if(y1 = y2 OR y{end} = {y}, x{end}, x1 + ({y} - y1) * (x2 - x1) / (y2 - y1))"
 
-    middle = "(row_idx + 0.5D) * dy"
     return (
         edges.selectExpr(
             "*",
-            "int(floor(least(greatest(least(y1, y2) / dy, 0), height))) AS first_row",
-            "int(ceil(least(greatest(greatest(y1, y2) / dy, 0), height))) - 1 AS last_row",
+            f"int(floor({within('least(y1, y2)', 'dy', 'height')})) AS first_row",
+            f"int(ceil({within('greatest(y1, y2)', 'dy', 'height')})) - 1 AS last_row",
         )
         .selectExpr("*", "explode(if(first_row <= last_row, sequence(first_row, last_row), array())) AS row_idx")
         .selectExpr("*", f"{clipped_x(1)} AS start_x", f"{clipped_x(2)} AS end_x")
         .selectExpr(
             *keys,
             "box_cells",
-            "dx",
-            "width",
-            "polygon_idx",
             "row_idx",
-            "least(start_x, end_x) AS west",
-            "greatest(start_x, end_x) AS east",
-            f"if((y1 <= {middle}) != (y2 <= {middle}), {x_at(middle)}, null) AS crossing",
+            f"int(floor({within('least(start_x, end_x)', 'dx', 'width')})) AS first_col",
+            f"int(ceil({within('greatest(start_x, end_x)', 'dx', 'width')})) - 1 AS last_col",
+            """if((y1 <= (row_idx + 0.5D) * dy) != (y2 <= (row_idx + 0.5D) * dy), xxhash64(polygon_idx), 0)
+               AS crossing_mark""",
         )
     )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from burnshed.functions.grid import HEADER
-from burnshed.operators.partitioning import join_lookup
+from burnshed.operators.partitioning import join_lookup, partition_by_work
 
 CELL = ("fire_id", "row_idx", "col_idx")
 STRIP_WIDTH = 16
@@ -136,7 +136,8 @@ class Raster:
         )
         gap = "piece.slot - if(i = 0, 0, pieces[i - 1].slot + size(pieces[i - 1].run))"
         assembled = (
-            pieces.groupBy(*self.keys, "tile_row", "tile_col")
+            partition_by_work(pieces, *self.keys, "tile_row", "tile_col")
+            .groupBy(*self.keys, "tile_row", "tile_col")
             .agg(
                 F.expr("sort_array(collect_list(struct(slot, run))) AS pieces"),
                 *(F.expr(f"first({name}) AS {name}") for name in HEADER),

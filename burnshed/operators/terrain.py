@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ RUGGEDNESS_WINDOW = 3
 LEVEL_GRADIENT = 1e-6
 LEVEL_ASPECT = -1.0
 
+_SQUARES_PER_STEP = 20
+
 
 def slope(dem: Raster) -> DataFrame:
     """``grad_x`` (rise eastward), ``grad_y`` (rise southward) and ``slope_deg`` of cells, with their headers.
@@ -160,7 +163,7 @@ def _with_slope(positions: DataFrame) -> DataFrame:
 
 
 def _with_ruggedness(positions: DataFrame, **windows: int) -> DataFrame:
-    """Add ``elevation`` and the index for each window. Squares are summed one row of the windows at a time."""
+    """Add ``elevation`` and the index for each window. Squares are summed a few rows of the windows at a time."""
 
     def steps(window: int) -> range:
         return range(-window_reach(window), window_reach(window) + 1)
@@ -170,14 +173,16 @@ def _with_ruggedness(positions: DataFrame, **windows: int) -> DataFrame:
         folded = f"abs(pmod({index} + {step + 0.5}D + {extent}, 2D * {extent}) - {extent})"
         return f"if({index} + {step}D BETWEEN 0 AND {extent} - 1D, {step}, int({folded}) - {index})" if step else "0"
 
-    def squares(window: int) -> str:
-        return " + ".join(f"pow(get(values, line + `across {east}`) - elevation, 2)" for east in steps(window))
+    def squares(window: int, lines: Sequence[int]) -> list[str]:
+        around = product((south for south in lines if south in steps(window)), steps(window))
+        return [f"pow(get(values, `line {south}` + `across {east}`) - elevation, 2)" for south, east in around]
 
     widest = steps(max(windows.values()))
-    across = {f"across {east}": mirrored(east, "col_idx", "width") for east in widest}
-    cells = evaluate(positions, elevation=Tiles.neighbour_sql(), **across, **dict.fromkeys(windows, "0D"))
-    for south in widest:
-        line = F.expr(f"slot + {mirrored(south, 'row_idx', 'height')} * stride")
-        sums = {name: f"{name} + {squares(window)}" for name, window in windows.items() if south in steps(window)}
-        cells = evaluate(cells.withColumn("line", line), **sums)
+    offsets = {f"across {east}": mirrored(east, "col_idx", "width") for east in widest}
+    offsets |= {f"line {south}": f"slot + {mirrored(south, 'row_idx', 'height')} * stride" for south in widest}
+    cells = evaluate(positions, elevation=Tiles.neighbour_sql(), **offsets, **dict.fromkeys(windows, "0D"))
+    lines_per_step = max(1, _SQUARES_PER_STEP // sum(windows.values()))
+    for first in range(0, len(widest), lines_per_step):
+        lines = widest[first : first + lines_per_step]
+        cells = evaluate(cells, **{name: " + ".join([name, *squares(size, lines)]) for name, size in windows.items()})
     return cells.withColumns({name: F.sqrt(name) for name in windows})

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burnshed.functions.crs import ALBERS
+from burnshed.functions.crs import ALBERS, LONLAT
 from burnshed.operators.burn import basin_burn_stats
 from burnshed.operators.cover import basin_spans
 from burnshed.operators.drainage import basin_flow_stats, route_flow
@@ -28,6 +28,11 @@ from burnshed.workspace import concurrently, fresh_folder, materialize, material
 logger = logging.getLogger(__name__)
 
 
+def loaded_outlines(tables: Tables, settings: HazardSettings) -> DataFrame:
+    """The outlines, converted up front if rasters and weather will all be in degrees. None is ever converted twice."""
+    return read_outlines(tables, LONLAT if settings.crs == LONLAT else None)
+
+
 def loaded_dem(tables: Tables, settings: HazardSettings) -> Raster:
     """Elevation in the CRS, and at the cell size, that the settings ask for."""
     dem = reproject(read_dem(tables), settings.crs)
@@ -76,7 +81,7 @@ def basin_feature_table(
 ) -> DataFrame:
     """Derive and store the feature table that the model and the hazard index read."""
     tables = Tables(spark, data_dir)
-    features = basin_features(tables, read_outlines(tables, settings.crs), settings)
+    features = basin_features(tables, loaded_outlines(tables, settings), settings)
     with new_version(spark, output_dir or fresh_folder(spark, "features")) as folder:
         features.write.parquet(f"{folder}/features")
     return spark.read.schema(features.schema).parquet(f"{folder}/features")

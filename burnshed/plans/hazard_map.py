@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from burnshed.operators.cover import basin_spans, span_cells
 from burnshed.operators.hazard import hazard_index
 from burnshed.operators.raster import Raster
-from burnshed.plans.features import basin_features, loaded_dem
+from burnshed.plans.features import basin_features, loaded_dem, loaded_outlines
 from burnshed.settings import HazardSettings
 from burnshed.sinks.rasters import read_tile_cells, write_tile_pyramid
 from burnshed.sources.basins import read_provider_probs
 from burnshed.sources.tables import Tables
-from burnshed.sources.watersheds import read_outlines
 from burnshed.workspace import fresh_folder, materialize
 
 
@@ -21,7 +20,7 @@ def hazard_raster_export(
 ) -> DataFrame:
     """Score basins with supplied probabilities, paint the scores onto the terrain grid and publish them as tiles."""
     tables, output_dir = Tables(spark, data_dir), output_dir or fresh_folder(spark, "hazard-tiles")
-    outlines = read_outlines(tables, settings.crs)
+    outlines = loaded_outlines(tables, settings)
     basins = basin_features(tables, outlines, settings).join(read_provider_probs(tables), "huc_id", "left")
     scores = hazard_index(materialize(basins), settings.weights)
     painted = paint_basins(outlines, scores, "hazard_score", loaded_dem(tables, settings).grids)

@@ -12,14 +12,13 @@ from burnshed.model.validation import SKILL_METRICS, cross_validate
 from burnshed.operators.hazard import hazard_index, tier_counts
 from burnshed.operators.outcomes import with_labels
 from burnshed.operators.partitioning import side_by_side
-from burnshed.plans.features import basin_features
+from burnshed.plans.features import basin_features, loaded_outlines
 from burnshed.plans.models import saved_archive_model
 from burnshed.settings import HazardSettings
 from burnshed.sinks.products import write_products
 from burnshed.sinks.versions import new_version
 from burnshed.sources.basins import DEFAULT_PROVIDER, read_provider_probs
 from burnshed.sources.tables import Tables
-from burnshed.sources.watersheds import read_outlines
 from burnshed.workspace import concurrently, fresh_folder, materialize, store_json
 
 HEADLINE_COLUMNS = (
@@ -71,7 +70,7 @@ def run_hazard(
     model = CalibratedForest.load(spark, model_path) if model_path else None
     forest = model.settings if model else settings.forest
 
-    outlines = read_outlines(tables, settings.crs)
+    outlines = loaded_outlines(tables, settings)
     basins = basin_features(tables, outlines, settings)
     if labels is not None:
         basins = materialize(with_labels(basins, labels))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from burnshed.operators.hazard import hazard_index
 from burnshed.operators.partitioning import join_lookup
 from burnshed.operators.rain import EVENT_SERIES, POINT, basin_rain_stats, event_days, event_points, pack_days
-from burnshed.plans.features import basin_features
+from burnshed.plans.features import basin_features, loaded_outlines
 from burnshed.settings import HazardSettings
 from burnshed.sinks.keyed_table import DEFAULT_BUCKETS, KeyedTable
 from burnshed.sinks.rain_store import RainStore
@@ -15,7 +15,6 @@ from burnshed.sinks.versions import current_version, new_version
 from burnshed.sources.basins import read_provider_probs
 from burnshed.sources.rain import read_rain, read_revisions
 from burnshed.sources.tables import Tables
-from burnshed.sources.watersheds import read_outlines
 from burnshed.workspace import concurrently, fresh_folder, materialize
 
 
@@ -36,7 +35,7 @@ class HazardStore:
 
     def build(self, tables: Tables, probabilities: DataFrame) -> None:
         """Score all basins on the rain as delivered, and keep that as ``previous_score`` and ``previous_tier``."""
-        outlines = read_outlines(tables, self.settings.crs)
+        outlines = loaded_outlines(tables, self.settings)
 
         def store_points() -> None:
             points = event_points(outlines, tables.read("fires"), self.settings.rain_spacing_deg)

@@ -34,9 +34,8 @@ def parse_outline(text):
         numeric = all(
             len(point) == 2 and {type(axis) for axis in point} <= {int, float} for ring in rings for point in ring
         )
-        return polygons if all(polygons) and numeric and all(
-            len(ring) >= 4 and ring[0] == ring[-1] for ring in rings
-        ) else []
+        closed = all(len(ring) >= 4 and ring[0] == ring[-1] for ring in rings)
+        return polygons if all(polygons) and numeric and closed else []
     except (TypeError, ValueError, KeyError):
         return []
 

@@ -62,9 +62,8 @@ def test_exact_roc_area_across_tasks(spark, cluster_sized):
     rng = np.random.default_rng(1)
     probs = rng.random(3000).round(3)
     labels = rng.random(3000) < probs
-    assert probability_metrics(
-        cases(spark, big=(probs, labels)), ["provider"]
-    ).first().auc_roc == pytest.approx(roc_area(labels, probs))
+    result = probability_metrics(cases(spark, big=(probs, labels)), ["provider"]).first()
+    assert result.auc_roc == pytest.approx(roc_area(labels, probs))
 
 
 def test_estimated_roc_area_stays_within_tolerance(spark, data_dir, world):

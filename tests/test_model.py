@@ -183,12 +183,10 @@ def test_folds_without_enough_labels_predict_the_mean(spark):
         [(*row[:-1], int(index == 0)) for index, row in enumerate(basin_rows(4, 9) + basin_rows(1, 9, region="02"))],
         BASINS,
     )
-    assert set(
-        held_out_predictions(basins, SMALL).select("fold_group", "debris_flow_prob").collect()
-    ) == {("01", 0), ("02", 0.25)}
-    assert held_out_predictions(
-        basins, SMALL, F.col("fire_id")
-    ).select("debris_flow_prob").distinct().collect() == [(0.5,)]
+    by_region = held_out_predictions(basins, SMALL).select("fold_group", "debris_flow_prob")
+    assert set(by_region.collect()) == {("01", 0), ("02", 0.25)}
+    all_held_out = held_out_predictions(basins, SMALL, F.col("fire_id"))
+    assert {row.debris_flow_prob for row in all_held_out.collect()} == {0.5}
 
 
 @pytest.mark.parametrize("calibration", ["sigmoid", "isotonic"])
@@ -272,18 +270,14 @@ def test_validation_report(spark, data_dir, tmp_path):
     held_out, fitted = (
         to_pandas(job(spark, data_dir)) for job in (models.spatial_cv_predictions, models.model_train_sigmoid)
     )
-    assert (
-        report.n_samples,
-        report.n_positive,
-        report.data_hash,
-    ) == models.data_fingerprint(spark, data_dir).where("data_scope = 'all'").first()[1:]
+    fingerprint = models.data_fingerprint(spark, data_dir).where("data_scope = 'all'").first()
+    assert (report.n_samples, report.n_positive, report.data_hash) == fingerprint[1:]
     assert (report.n_folds, report.feature_columns) == (held_out.fold_region.nunique(), list(FEATURES))
     assert report.auc_roc == round(roc_area(held_out.debris_flow, held_out.debris_flow_prob), 4)
     assert report.brier_score == round(((held_out.debris_flow - held_out.debris_flow_prob) ** 2).mean(), 4)
     confusion = pd.crosstab(fitted.debris_flow_pred, fitted.debris_flow).to_numpy().ravel().tolist()
     assert [report.true_negative, report.false_negative, report.false_positive, report.true_positive] == confusion
     folder = current_version(spark, str(tmp_path))
-    assert len(
-        pd.read_parquet(f"{folder}/roc_curve")
-    ) == len(pd.read_parquet(f"{folder}/pr_curve")) == fitted.debris_flow_prob.nunique() + 1
+    for curve in ("roc_curve", "pr_curve"):
+        assert len(pd.read_parquet(f"{folder}/{curve}")) == fitted.debris_flow_prob.nunique() + 1
     assert pd.read_parquet(f"{folder}/calibration_curve").case_count.sum() == report.n_samples

@@ -36,9 +36,8 @@ def test_windows_span_clock_hours_and_count_repeats_once(spark):
 
 
 def test_an_outlier_spoils_only_the_windows_that_hold_it(spark):
-    totals = hourly_totals(
-        pack_days(readings(spark, [(0, 1e30), (1, 0.25), (2, 0.5), (30, 1.0)])), [2, 30]
-    ).orderBy("hour_no")
+    days = pack_days(readings(spark, [(0, 1e30), (1, 0.25), (2, 0.5), (30, 1.0)]))
+    totals = hourly_totals(days, [2, 30]).orderBy("hour_no")
     assert [row[4:] for row in totals.collect()] == [(1e30, 1e30), (1e30, 1e30), (0.75, 1e30), (1.0, 1.75)]
 
 

@@ -41,9 +41,8 @@ def test_conversions_between_all_systems_are_accurate_to_a_hundredth_of_a_millim
     nested = converted_points_sql("array(struct(a AS x, b AS y))", "source", "target")
     flat = convert_coordinates(points, F.col("a"), F.col("b"), "source", "target")
     for result in map(to_pandas, (flat, points.selectExpr("*", f"inline({nested})"))):
-        metres = np.hypot(
-            result.x - result.want_x, result.y - result.want_y
-        ) * np.where(result.target == SYSTEMS[0], 111000, 1)
+        unit = np.where(result.target == SYSTEMS[0], 111000, 1)
+        metres = np.hypot(result.x - result.want_x, result.y - result.want_y) * unit
         assert metres.max() < 1e-5
         assert (metres[result.source == result.target] == 0).all()
 

@@ -86,9 +86,8 @@ def test_run_with_supplied_probabilities_publishes_all_products(spark, data_dir,
     assert_same(from_csv, from_geoparquet.drop(columns=["basin_name", "geometry"]), ["huc_id"])
     assert_same(from_csv[expected.columns], expected, ["huc_id"])
     assert from_geoparquet.geometry.count() == sum(bool(basin.polygons) for basin in world.basins)
-    assert len(
-        pd.read_parquet(folder / "tier_summary")
-    ) == 4 * len(list(folder.glob("reports/html/*.html"))) == 4 * expected.fire_id.nunique()
+    assert len(list(folder.glob("reports/html/*.html"))) == expected.fire_id.nunique()
+    assert len(pd.read_parquet(folder / "tier_summary")) == 4 * expected.fire_id.nunique()
 
 
 def test_training_run_and_its_cross_validation(spark, data_dir, world, tmp_path):
