@@ -1,9 +1,9 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
 from burnshed.operators.partitioning import BROADCAST_LIMIT_SETTING
+from burnshed.session import local_builder
 from tests.brute.world import World
 
 
@@ -14,11 +14,7 @@ def pytest_addoption(parser):
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
+        local_builder()
         # Far from UTC, so that anything that depends on the session's zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
