@@ -175,6 +175,8 @@ def convert_coordinates(
     rows = rows.withColumns({"_x": x, "_y": y, "_moves": F.expr(f"{_sql(source)} != {_sql(target)}")})
     for crs, direction in ((source, "inverse"), (target, "forward")):
         alternatives = _alternatives(crs, direction)
+        if alternatives:
+            rows = evaluate(rows, _x="_x", _y="_y")
         for steps in zip_longest(*(steps for _, steps in alternatives)):
             next_x = next_y = "CASE "
             for (applies, _), step in zip(alternatives, steps):
@@ -183,9 +185,7 @@ def convert_coordinates(
                     next_x += f"WHEN _moves AND {applies} THEN {step_x} "
                     next_y += f"WHEN _moves AND {applies} THEN {step_y} "
             rows = rows.withColumns({"_x": F.expr(f"{next_x} ELSE _x END"), "_y": F.expr(f"{next_y} ELSE _y END")})
-        if alternatives:
-            rows = evaluate(rows, _x="_x", _y="_y")
-    return rows.withColumnsRenamed(dict(zip(("_x", "_y"), into))).drop("_moves")
+    return evaluate(rows, **dict(zip(into, ("_x", "_y")))).drop("_x", "_y", "_moves")
 
 
 def _is_name(crs: str) -> bool:

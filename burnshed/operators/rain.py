@@ -52,9 +52,15 @@ def pack_days(readings: DataFrame) -> DataFrame:
     )
 
 
-def hourly_totals(days: DataFrame, windows: Sequence[int] = WINDOWS_H, series: Sequence[str] = POINT) -> DataFrame:
-    """``accum_<w>h_mm`` at every listed hour, null if the window has no reading. ``hour_no`` counts from 1970."""
-    totals = _with_totals(_listed_hours(_with_recent(days, windows, series)), windows)
+def hourly_totals(
+    days: DataFrame, windows: Sequence[int] = WINDOWS_H, series: Sequence[str] = POINT, wanted: Column | None = None
+) -> DataFrame:
+    """``accum_<w>h_mm`` at every listed hour, null if the window has no reading. ``hour_no`` counts from 1970.
+
+    With ``wanted``, days that fail that condition get no totals, but still count toward those of later days.
+    """
+    days = _with_recent(days, windows, series)
+    totals = _with_totals(_listed_hours(days if wanted is None else days.where(wanted)), windows)
     return totals.select(*series, "day", "hour_no", *(f"accum_{window}h_mm" for window in windows))
 
 

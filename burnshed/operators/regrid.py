@@ -88,25 +88,25 @@ def resample(raster: Raster, cell_size_m: float) -> Raster:
 def overviews(raster: Raster, factors: Sequence[int] = OVERVIEW_FACTORS) -> DataFrame:
     """Per factor and block of that many cells a side, the number of ``valid_cells`` and their mean ``value``.
 
-    Blocks never straddle tiles, so both aggregations reuse the tiles' partitioning.
+    Blocks never straddle tiles, so the aggregation reuses the tiles' partitioning.
     """
     if not factors or min(factors) < 2:
         raise ValueError(f"Overview factors must be 2 or more; got {list(factors)}.")
-    finest, coarsest = math.gcd(*factors), math.lcm(*factors)
+    coarsest = math.lcm(*factors)
     tiles = raster.tiles(size=coarsest * math.ceil(TILE_SIZE / coarsest))
     tile = ("fire_id", "tile_row", "tile_col")
-    blocks = (
-        tiles.positions()
-        .selectExpr(
-            *tile,
-            f"row_idx - row_idx % {finest} AS row_idx",
-            f"col_idx - col_idx % {finest} AS col_idx",
-            f"{tiles.neighbour_sql()} AS value",
-        )
-        .where("value IS NOT NULL")
-        .groupBy(*tile, "row_idx", "col_idx")
-        .agg(F.expr("count(*) AS cells"), F.expr("sum(value) AS total"))
-    )
+    # If all factors are even, cells are first added up four at a time, straight from the tile.
+    side = math.gcd(2, *factors)
+    values = [
+        f"if(col_idx < width - {east}, {tiles.neighbour_sql(south, east)}, null)"
+        for south in range(side)
+        for east in range(side)
+    ]
+    blocks = evaluate(
+        tiles.positions().where(f"row_idx % {side} = 0 AND col_idx % {side} = 0"),
+        cells=" + ".join(f"int({value} IS NOT NULL)" for value in values),
+        total=" + ".join(f"coalesce({value}, 0)" for value in values),
+    ).where("cells > 0")
     return (
         blocks.withColumn("factor", F.explode(F.lit(sorted(set(factors)))))
         .groupBy(

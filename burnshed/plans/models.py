@@ -6,6 +6,7 @@ from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,8 +67,9 @@ def per_fire_models(spark: SparkSession, data_dir: str, settings: ForestSettings
 def feature_importance(spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """The features ranked by how much the forest's splits rely on them."""
     shares = gini_importances(labelled_archive(Tables(spark, data_dir)), settings)
-    ranked = [(name, share, rank) for rank, (name, share) in enumerate(shares.items(), start=1)]
-    return spark.createDataFrame(ranked, "feature string, importance double, importance_rank int")
+    ranks = pa.array(range(1, len(shares) + 1), pa.int32())
+    ranked = pa.table({"feature": list(shares), "importance": list(shares.values()), "importance_rank": ranks})
+    return spark.createDataFrame(ranked)
 
 
 def permutation_importance(

@@ -59,15 +59,18 @@ class DailyDigest:
         hours = F.array(*(F.expr(f"max(hours[{hour}])") for hour in range(HOURS_PER_DAY)))
         self.days.merge(arrived, lambda days: days.groupBy(*POINT, "day").agg(hours.alias("hours")))
 
-        def around(before: int, after: int) -> DataFrame:
-            return arrived.selectExpr(*POINT, f"explode(sequence(day - {before}, day + {after})) AS day").hint("merge")
-
         reach = lead_in_days(self.windows)
-        needed = around(reach, reach)
-        days = self.days.read_around(needed).join(needed, [*POINT, "day"], "left_semi")
+        nearby = (
+            arrived.selectExpr(*POINT, "day", f"explode(sequence({-reach}, {reach})) AS later")
+            .groupBy(*POINT, F.expr("day + later AS day"))
+            .agg(F.expr("max(later) >= 0 AS is_changed"))
+        )
+        days = self.days.read_around(nearby).join(nearby.hint("merge"), [*POINT, "day"])
+        if self.points is not None:
+            days = event_days(days, self.points)
         hour = F.struct("hour_no", F.col("accum_24h_mm").alias("total"))
         digests = (
-            hourly_totals(days if self.points is None else event_days(days, self.points), self.windows, self.series)
+            hourly_totals(days, self.windows, self.series, wanted=F.col("is_changed"))
             .groupBy(*self.series, "day")
             .agg(
                 *peak_columns(self.windows),
@@ -75,7 +78,7 @@ class DailyDigest:
                 F.collect_list(F.when(F.col("accum_24h_mm") >= self.trigger_mm, hour)).alias("wet_hours"),
             )
         )
-        self.digests.upsert(digests.join(around(0, reach), [*POINT, "day"], "left_semi"))
+        self.digests.upsert(digests)
         return arrived.select(*POINT).distinct()
 
     def of(self, points: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The jobs that go from raw inputs to finished products."""
 
+import json
 import logging
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from burnshed.__main__ import main
 from burnshed.plans import features, hazard_map, hazard_run, refresh
 from burnshed.plans.hazard_run import HEADLINE_COLUMNS
 from burnshed.sinks.versions import current_version
@@ -110,6 +112,17 @@ def test_run_with_a_saved_model(spark, data_dir, world):
     assert roc_area(result.huc_id.isin(world.sql("flow_basins").huc_id), result.debris_flow_prob) > 0.65
 
 
+def test_command_line_with_label_files_and_a_settings_file(spark, data_dir, world, tmp_path, capsys):
+    labels, settings = tmp_path / "labels.csv", tmp_path / "run.toml"
+    world.database.execute(f"COPY basin_labels TO '{labels}'")
+    settings.write_text("rain_windows_h = [12, 24]\n[weights]\nslope_p90 = 1.0\n[forest]\ntrees = 10\n")
+    main([data_dir, str(tmp_path / "output"), "--labels", str(labels), "--settings", str(settings)])
+    summary = json.loads(capsys.readouterr().out)
+    basins = pd.read_parquet(f"{summary['folder']}/basins")
+    assert (summary["total_basins"], summary["n_positive"]) == (len(world.basins), basins.debris_flow.sum())
+    assert "max_accum_12h_mm" in basins and basins.hazard_score.equals(basins.norm_slope_p90)
+
+
 def test_run_needs_a_source_of_probabilities(spark, data_dir, tmp_path):
     with pytest.raises(ValueError, match="needs labels to train on"):
         hazard_run.run_hazard(Tables(spark, data_dir), str(tmp_path))
