@@ -22,6 +22,8 @@ from burnshed.workspace import materialize_measured
 DEFAULT_BUCKETS = 8
 
 _MANIFEST = "_manifest.json"
+# A partition that appends have scattered over this many versions is rewritten in one piece.
+_MAX_PIECES = 16
 
 
 @dataclass(frozen=True)
@@ -91,12 +93,13 @@ class KeyedTable:
         self._commit(combine(self.read(touched).unionByName(rows)), self._partitions_except(touched))
 
     def insert_new(self, rows: DataFrame) -> None:
-        """Append the rows whose key is not stored yet, rewriting nothing. ``rows`` must not repeat a key."""
+        """Append the rows whose key is not stored yet. ``rows`` must not repeat a key."""
         if not self.exists():
             return self.replace_all(rows)
         rows, touched = self._staged(rows)
         unseen = rows.join(self.read(touched), list(self.keys), "left_anti")
-        self._commit(unseen.select(rows.columns), self._partitions_except([]))
+        scattered = [value for value, holders in self._manifest()["partitions"].items() if len(holders) >= _MAX_PIECES]
+        self._commit(self.read(scattered).unionByName(unseen), self._partitions_except(scattered))
 
     def unused_versions(self) -> list[str]:
         """Older version folders that the table no longer reads, for a retention policy to clear."""

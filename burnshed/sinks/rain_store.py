@@ -20,7 +20,7 @@ class RainStore:
         self.table.merge(_as_delivered(readings), _newest)
 
     def append(self, readings: DataFrame) -> None:
-        """Store the delivered readings of points and hours that have no row yet, without rewriting any date."""
+        """Store the delivered readings of points and hours that have no row yet, by adding files."""
         self.table.insert_new(_newest(_as_delivered(readings)))
 
     def correct(self, revisions: DataFrame) -> None:

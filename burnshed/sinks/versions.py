@@ -1,7 +1,7 @@
 """Outputs that a rerun replaces in one step.
 
 Each run writes a new ``version=<n>`` folder and marks it complete last. Readers take the newest
-complete version, so a stopped run leaves the earlier output intact, and nothing is ever deleted.
+complete version, so a stopped run leaves the earlier output intact, and no output is ever deleted.
 """
 
 from __future__ import annotations
@@ -9,13 +9,14 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Any
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
+from burnshed.workspace import hadoop_location
+
 COMPLETE_MARK = "_COMPLETE"
 
 
@@ -31,7 +32,7 @@ def new_version(spark: SparkSession, path: str) -> Iterator[str]:
 
 def versions(spark: SparkSession, path: str) -> Iterator[str]:
     """All version folders under ``path``, complete or not, newest first."""
-    files, pattern = _locate(spark, f"{path}/version=*")
+    files, pattern = hadoop_location(spark, f"{path}/version=*")
     found = files.globStatus(pattern) or []
     return (f"{path.rstrip('/')}/{found[index].getPath().getName()}" for index in reversed(range(len(found))))
 
@@ -51,20 +52,20 @@ def current_version(spark: SparkSession, path: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
-    files, location = _locate(spark, path)
+    files, location = hadoop_location(spark, path)
     return files.exists(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder and return its full URI, in the form that :func:`task_file` takes."""
-    files, location = _locate(spark, path)
+    files, location = hadoop_location(spark, path)
     files.mkdirs(location)
     return files.makeQualified(location).toUri().toASCIIString()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file that must not exist yet."""
-    files, location = _locate(spark, path)
+    files, location = hadoop_location(spark, path)
     stream = files.create(location, False)
     try:
         stream.write(bytearray(text.encode()))
@@ -74,7 +75,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
-    files, location = _locate(spark, path)
+    files, location = hadoop_location(spark, path)
     stream = files.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -95,8 +96,3 @@ def task_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
     with files.open_output_stream(draft) as stream:
         yield stream
     files.move(draft, f"{folder}/{name}")
-
-
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

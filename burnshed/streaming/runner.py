@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from burnshed.sinks.keyed_table import DEFAULT_BUCKETS, KeyedTable
 from burnshed.sources.tables import Tables
+from burnshed.workspace import temporary_stages
 
 
 @dataclass(frozen=True)
@@ -40,8 +41,13 @@ def maintain(
     settings: StreamSettings,
 ) -> DataFrame:
     """Pass each batch of the table ``source`` to ``absorb``, which updates ``result``; then return the result."""
+
+    def each_batch(batch: DataFrame, _number: int) -> None:
+        with temporary_stages(tables.spark):
+            absorb(batch)
+
     stream = tables.stream(source, settings.files_per_batch)
-    run_stream(stream.writeStream.foreachBatch(lambda batch, _: absorb(batch)), output_dir, settings)
+    run_stream(stream.writeStream.foreachBatch(each_batch), output_dir, settings)
     if not result.exists():
         absorb(tables.spark.createDataFrame([], stream.schema))
     return result.read()

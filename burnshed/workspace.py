@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import Any, TypeVar
 from urllib.parse import urlparse
@@ -18,6 +20,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 T = TypeVar("T")
 
+_stages_made: ContextVar[list[str] | None] = ContextVar("stages_made", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach. Only local mode may fall back to a temporary one."""
@@ -39,6 +43,12 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def hadoop_location(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path objects for any location that Spark can read."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read back."""
     rows.write.parquet(path)
@@ -56,7 +66,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike an RDD checkpoint, the table tells the planner its true size and lets readers prune columns.
     """
-    return store(rows, fresh_folder(rows.sparkSession, "stage"))
+    path = fresh_folder(rows.sparkSession, "stage")
+    if (made := _stages_made.get()) is not None:
+        made.append(path)
+    return store(rows, path)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -66,6 +79,20 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return stored, observation.get
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the tables that :func:`materialize` made within it, and nothing else."""
+    made: list[str] = []
+    token = _stages_made.set(made)
+    try:
+        yield
+    finally:
+        _stages_made.reset(token)
+        for path in made:
+            files, location = hadoop_location(spark, path)
+            files.delete(location, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """A reliable checkpoint on shared storage, for rows too wide for Parquet's batched reader, such as tiles."""
     context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
@@ -78,5 +105,5 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def concurrently(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Submit independent Spark jobs side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]

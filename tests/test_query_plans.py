@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,7 +9,14 @@ from pyspark.sql import functions as F
 
 from burnshed.operators.partitioning import join_lookup
 from burnshed.plans import archive, burn, drainage, providers, rain, rasters, terrain, watersheds
-from burnshed.workspace import SHARED_FOLDER_SETTING, checkpoint, materialize, shared_folder
+from burnshed.workspace import (
+    SHARED_FOLDER_SETTING,
+    checkpoint,
+    concurrently,
+    materialize,
+    shared_folder,
+    temporary_stages,
+)
 
 # The JVM interprets any method with more bytecode than this.
 JIT_LIMIT = 8000
@@ -79,6 +87,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert checkpoint(spark.range(3)).count() == 3 and folder in spark.sparkContext.getCheckpointDir()
 
 
+def test_only_the_stages_of_a_block_are_cleared_after_it(spark):
+    earlier = materialize(spark.range(3))
+    before = set(Path(shared_folder(spark)).iterdir())
+    with temporary_stages(spark):
+        concurrently(spark, lambda: materialize(earlier), lambda: materialize(earlier))
+        assert len(set(Path(shared_folder(spark)).iterdir()) - before) == 2
+    assert set(Path(shared_folder(spark)).iterdir()) == before and earlier.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):

@@ -65,6 +65,15 @@ def test_keyed_table_changes_only_what_it_must(spark, tmp_path):
         KeyedTable.bucketed(spark, str(tmp_path), ["id"]).read()
 
 
+def test_scattered_appends_are_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("burnshed.sinks.keyed_table._MAX_PIECES", 2)
+    table = KeyedTable.bucketed(spark, str(tmp_path), ["id"], buckets=1)
+    for end in (2, 3, 5):
+        table.insert_new(spark.range(end))
+    assert sorted(row.id for row in table.read().collect()) == list(range(5))
+    assert len(table.read().inputFiles()) == 1 and len(table.unused_versions()) == 2
+
+
 def test_csv_loses_nothing(spark, tmp_path):
     # Names made up for the test, to be as awkward as possible.
     names = [
