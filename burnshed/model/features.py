@@ -30,7 +30,8 @@ def feature_vector(basins: DataFrame, features: Sequence[str]) -> Column:
 
 def as_examples(basins: DataFrame, features: Sequence[str], *kept: str | Column) -> DataFrame:
     """Labelled basins as the forests take them: ``huc_id``, a ``features`` array, ``debris_flow`` and ``kept``."""
-    return basins.select("huc_id", feature_vector(basins, features).alias("features"), "debris_flow", *kept)
+    label = F.expr("int(debris_flow <=> 1) AS debris_flow")
+    return basins.select("huc_id", feature_vector(basins, features).alias("features"), label, *kept)
 
 
 def training_matrix(basins: DataFrame, labels: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

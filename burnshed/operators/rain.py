@@ -88,14 +88,17 @@ def nth_peaks(days: DataFrame, window: int = TRIGGER_WINDOW_H, top_n: int = 3) -
     total = f"accum_{window}h_mm"
     totals = _with_totals(_listed_hours(_with_recent(days, [window], POINT)), [window], complete=True)
 
-    def top(values: str, name: str) -> Column:
+    def greatest_few(values: str, name: str) -> Column:
         return F.expr(f"slice(sort_array({values}, false), 1, {top_n}) AS {name}")
 
     per_point = materialize(
         totals.groupBy(*POINT, "day")
-        .agg(top(f"collect_list({total})", "highest"), top(f"collect_list(struct(hour_no, {total}))", "latest"))
+        .agg(
+            greatest_few(f"collect_list({total})", "highest"),
+            greatest_few(f"collect_list(struct(hour_no, {total}))", "latest"),
+        )
         .groupBy(*POINT)
-        .agg(*(top(f"flatten(collect_list({name}))", name) for name in ("highest", "latest")))
+        .agg(*(greatest_few(f"flatten(collect_list({name}))", name) for name in ("highest", "latest")))
     )
     last_hour = per_point.select(F.expr("max(latest[0].hour_no)")).scalar()
     place = F.col("top_n") - 1

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from burnshed.model.forest import CalibratedForest
 from burnshed.operators.outcomes import is_correct
-from burnshed.operators.partitioning import join_lookup
+from burnshed.operators.partitioning import deal, join_lookup
 from burnshed.plans.models import saved_archive_model
 from burnshed.sinks.keyed_table import KeyedTable
 from burnshed.sinks.versions import find_current_version
@@ -33,7 +33,8 @@ def stream_basin_scoring(
         model_path = f"{output_dir}/model"
         if find_current_version(spark, model_path) is None:
             saved_archive_model(tables, path=model_path)
-    scores = CalibratedForest.load(spark, model_path).score(tables.stream("past_basins", stream.files_per_batch))
+    arriving = deal(tables.stream("past_basins", stream.files_per_batch))
+    scores = CalibratedForest.load(spark, model_path).score(arriving)
     scores = scores.select("huc_id", "fire_id", "debris_flow_prob", "debris_flow_pred")
     run_stream(scores.writeStream.format("parquet").option("path", f"{output_dir}/scores"), output_dir, stream)
     return spark.read.schema(scores.schema).parquet(f"{output_dir}/scores")
