@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.ml.classification import RandomForestClassifier
@@ -23,7 +24,7 @@ from burnshed.operators.arrays import Arrays
 from burnshed.operators.calibration import SCORE_STEPS
 from burnshed.operators.ordering import number_rows
 from burnshed.operators.partitioning import deal
-from burnshed.workspace import fresh_folder
+from burnshed.workspace import checkpoint, fresh_folder
 
 # The fold of examples that a model scores but neither grows nor calibrates on.
 HELD_OUT = -1
@@ -31,6 +32,8 @@ HELD_OUT = -1
 _EXAMPLES_PER_BATCH = 2_500
 _MAX_BATCHES = 8
 _EXAMPLES_PER_TASK = 25_000
+# MLlib caches a bootstrap count per row and tree, and a histogram per node, so few trees per fit keep both small.
+_TREES_PER_MLLIB_FIT = 50
 # Trees are grown and read a few at a time, so that the working arrays stay in the processor's cache.
 _CACHED_PAIRS = 1 << 16
 
@@ -90,24 +93,32 @@ def votes_per_step(settings: ForestSettings) -> float:
 
 def distributed_groves(examples: DataFrame, fold: int, total_examples: int, settings: ForestSettings) -> DataFrame:
     """Have MLlib grow the forest of one fold, and return each of its trees as a grove."""
-    spark = examples.sparkSession
     # MLlib seeds its bootstrap by partition, so a rerun must find the same rows in the same places.
-    rows = (
+    rows = checkpoint(
         examples.where(F.col("fold") != fold)
         .repartition(math.ceil(total_examples / _EXAMPLES_PER_TASK), "huc_id")
         .sortWithinPartitions("huc_id")
         .select(array_to_vector("features").alias("features"), F.col("debris_flow").alias("label"))
     )
-    learner = RandomForestClassifier(
-        numTrees=settings.trees,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf_rows,
-        maxBins=settings.max_bins,
-        featureSubsetStrategy=str(settings.features_per_split),
-        seed=settings.seed + fold,
-    )
-    saved = fresh_folder(spark, "forest")
-    learner.fit(rows).save(saved)
+    seeds, batches = np.random.default_rng([settings.seed, fold]), []
+    for done in range(0, settings.trees, _TREES_PER_MLLIB_FIT):
+        learner = RandomForestClassifier(
+            numTrees=min(_TREES_PER_MLLIB_FIT, settings.trees - done),
+            maxDepth=settings.max_depth,
+            minInstancesPerNode=settings.min_leaf_rows,
+            maxBins=settings.max_bins,
+            featureSubsetStrategy=str(settings.features_per_split),
+            seed=int(seeds.integers(1 << 31)),
+        )
+        saved = fresh_folder(rows.sparkSession, "forest")
+        learner.fit(rows).save(saved)
+        nodes = rows.sparkSession.read.parquet(f"{saved}/data")
+        batches.append(nodes.select((F.col("treeID") + done).alias("tree"), "nodeData.*"))
+    return _as_groves(reduce(DataFrame.union, batches)).select(F.lit(fold).alias("fold"), "*")
+
+
+def _as_groves(nodes: DataFrame) -> DataFrame:
+    """Gather the nodes of each saved MLlib ``tree`` into a grove."""
     node = f"""struct(
         id,
         greatest(split.featureIndex, 0) AS feature,
@@ -117,13 +128,10 @@ def distributed_groves(examples: DataFrame, fold: int, total_examples: int, sett
         int(rint({VOTE_UNIT} * impurityStats[1] / greatest(impurityStats[0] + impurityStats[1], 1))) AS vote,
         if(leftChild < 0, 0, gain * (impurityStats[0] + impurityStats[1])) AS gain)"""
     return (
-        spark.read.parquet(f"{saved}/data")
-        .select("treeID", "nodeData.*")
-        .selectExpr("treeID", f"{node} AS node")
-        .groupBy("treeID")
+        nodes.selectExpr("tree", f"{node} AS node")
+        .groupBy("tree")
         .agg(F.expr("sort_array(collect_list(node)) AS nodes"), F.expr("greatest(sum(node.gain), 1e-9) AS all_gain"))
         .selectExpr(
-            f"{fold} AS fold",
             "array(0) AS roots",
             *(f"nodes.{name}" for name in ("feature", "threshold", "low", "high", "vote")),
             "transform(nodes.gain, gain -> gain / all_gain) AS gain",

@@ -97,7 +97,7 @@ def test_model_generalizes_and_finds_the_signal(model, unseen):
 
 
 def test_model_too_large_for_a_task_is_as_good(training, unseen):
-    large = CalibratedForest(replace(SMALL, task_rows=100)).fit(training)
+    large = CalibratedForest(replace(SMALL, trees=60, task_rows=100)).fit(training)
     assert_skilful(large.score(unseen))
     assert list(large.importances)[0] == "signal" and sum(large.importances.values()) == pytest.approx(1)
 
