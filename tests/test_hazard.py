@@ -94,6 +94,7 @@ def test_one_large_fire_of_tied_basins_is_ranked_across_tasks(spark, cluster_siz
 def test_label_files_keep_their_ids(spark, tmp_path):
     deliver(tmp_path, "watersheds", [("007", 1, None, None, None)])
     deliver(tmp_path, "past_basins", [("008", 2, *[None] * 14)])
+    # Label rows made up for the test, with ids damaged on purpose.
     (tmp_path / "labels.csv").write_text('huc_id,debris_flow\n007,1\n007,0\n007,1\n7,1\n008 ,\n008,9\n,1\n"",1\n')
     assert sorted(ingest_label_csv(spark, str(tmp_path), str(tmp_path / "labels.csv")).collect()) == [
         ("007", 3, 1, True, True),
