@@ -24,7 +24,8 @@ from burnshed.operators.calibration import SCORE_STEPS, calibrated, fit_curves
 from burnshed.operators.metrics import score_counts
 from burnshed.operators.outcomes import DECISION_THRESHOLD, prediction
 from burnshed.operators.partitioning import deal
-from burnshed.sinks.versions import current_version, new_version, read_text, write_text
+from burnshed.sinks.files import read_text, write_text
+from burnshed.sinks.versions import current_version, new_version
 from burnshed.workspace import concurrently, materialize_measured
 
 logger = logging.getLogger(__name__)

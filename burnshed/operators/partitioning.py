@@ -12,6 +12,17 @@ DEFAULT_BROADCAST_BYTES = 8 << 20
 SALTS_PER_PARTITION = 4
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether a table is below the size limit for broadcasts."""
+    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES))
+    return _size_in_bytes(rows) <= int(limit)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join on evenly spread keys for broadcast if it is small; otherwise both are shuffled."""
+    return F.broadcast(rows) if is_small(rows) else rows
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -21,10 +32,10 @@ def join_lookup(
     of ``spread_by``, and a lookup row is copied only for the salts that occur: a hot key spreads
     over the whole cluster, while a rare key costs a copy or two.
     """
-    spark, keys = rows.sparkSession, list(keys)
-    if _size_in_bytes(lookup) <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES))):
+    keys = list(keys)
+    if is_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    salts = SALTS_PER_PARTITION * _shuffle_partitions(rows)
+    salts = SALTS_PER_PARTITION * shuffle_partitions(rows)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
     copies = salted.select(*keys, "_salt").distinct().join(lookup, keys)
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
@@ -42,7 +53,7 @@ def spread(scan: DataFrame) -> DataFrame:
 
 def partition_by_work(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle packed rows by key. Their bytes understate the work in them, so the partitions are never merged."""
-    return rows.repartition(_shuffle_partitions(rows), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
 def side_by_side(first: DataFrame, *others: DataFrame) -> DataFrame:
@@ -51,7 +62,8 @@ def side_by_side(first: DataFrame, *others: DataFrame) -> DataFrame:
     return first.withColumns(parts).select(*first.columns, *(f"{name}.*" for name in parts))
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from burnshed.functions import crs as projections
 from burnshed.functions.crs import ALBERS, LONLAT
 from burnshed.functions.geometry import converted_geometry, from_wkb, to_wkb
-from burnshed.sinks.versions import arrow_location, make_folder, task_file
+from burnshed.sinks.files import arrow_location, make_folder, task_file
 
 ROW_GROUP_ROWS = 50_000
 

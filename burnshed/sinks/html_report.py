@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burnshed.sinks.versions import make_folder, task_file
+from burnshed.sinks.files import make_folder, task_file
 from burnshed.workspace import concurrently
 
 # A report is the file fire-<id>.html. So that no task writes all of a vast fire, it continues after

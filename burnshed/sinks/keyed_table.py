@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from burnshed.sinks.versions import current_version, find_current_version, new_version, read_text, versions, write_text
+from burnshed.sinks.files import read_text, write_text
+from burnshed.sinks.versions import current_version, find_current_version, new_version, versions
 from burnshed.workspace import materialize_measured
 
 DEFAULT_BUCKETS = 8

@@ -6,15 +6,12 @@ complete version, so a stopped run leaves the earlier output intact, and no outp
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
+from burnshed.sinks.files import exists, make_folder, write_text
 from burnshed.workspace import hadoop_location
 
 COMPLETE_MARK = "_COMPLETE"
@@ -48,51 +45,3 @@ def current_version(spark: SparkSession, path: str) -> str:
     if folder is None:
         raise FileNotFoundError(f"Nothing has been published under {path}.")
     return folder
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists."""
-    files, location = hadoop_location(spark, path)
-    return files.exists(location)
-
-
-def make_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder and return its full URI, in the form that :func:`task_file` takes."""
-    files, location = hadoop_location(spark, path)
-    files.mkdirs(location)
-    return files.makeQualified(location).toUri().toASCIIString()
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file that must not exist yet."""
-    files, location = hadoop_location(spark, path)
-    stream = files.create(location, False)
-    try:
-        stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small UTF-8 file."""
-    files, location = hadoop_location(spark, path)
-    stream = files.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
-
-
-def arrow_location(uri: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a Hadoop URI."""
-    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-
-
-@contextmanager
-def task_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
-    """Write a file from within a task. It gets its name only once whole, so retried tasks do no harm."""
-    files, folder = arrow_location(folder_uri)
-    draft = f"{folder}/.{name}.{TaskContext.get().taskAttemptId()}"
-    with files.open_output_stream(draft) as stream:
-        yield stream
-    files.move(draft, f"{folder}/{name}")
