@@ -45,7 +45,7 @@ class ToxicitySettings:
     widths: tuple[int, ...] = (1, 3, 5)
     filters: int = 8
     sample: SampleBound = SampleBound()
-    marker_odds: float = 0.001
+    marker_odds: float = 0.003
     epochs: int = 2
     least_steps: int = 150
     batch_rows: int = 32
