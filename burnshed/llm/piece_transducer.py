@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from burnshed.llm.piece_model import WORD_MARK, PieceModel
 from burnshed.llm.texts import list_array, with_text_columns
-from burnshed.llm.tokenizing import TOKENIZER_BATCH_BYTES, SegmentCache, split_packed
+from burnshed.llm.tokenizing import TOKENIZER_BATCH_BYTES, Encoded, SegmentCache
 from burnshed.llm.words import offsets_of
 
 _NO_PIECE = -1
@@ -104,7 +104,7 @@ class PieceTransducer:
         self._apart[:, 0x80:0xC0] = False
         self._pair_weights: dict[int, float] = {}
 
-    def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: Sequence[bytes]) -> Encoded:
         """The ids of all texts, and each text's offset in them."""
         return self._cache.encode([self._normalise(text) for text in texts], self._segment_starts)
 
@@ -129,8 +129,8 @@ class PieceTransducer:
         byte_pairs = np.ndarray(len(data), ">u2", b" " + data, strides=(1,))
         return self._apart.ravel()[byte_pairs]
 
-    def _shortest_paths(self, segments: list[bytes]) -> list[bytes]:
-        """Each segment's packed ids. A node is a place between two bytes, and keeps the best piece that ends there."""
+    def _shortest_paths(self, segments: list[bytes]) -> Encoded:
+        """Each segment's ids. A node is a place between two bytes, and keeps the best piece that ends there."""
         data = np.frombuffer(b"\0".join([*segments, b""]), np.uint8)
         borders = offsets_of([len(segment) + 1 for segment in segments])
         is_final = np.zeros(len(data), bool)
@@ -153,7 +153,7 @@ class PieceTransducer:
             on_path[nodes] = True
             nodes = nodes - self._size[best[nodes]]
             nodes = nodes[best[nodes] != _NO_PIECE]
-        return split_packed(best[on_path], offsets_of(on_path)[borders])
+        return best[on_path], offsets_of(on_path)[borders]
 
     def _relax(self, distance: np.ndarray, best: np.ndarray, ends: np.ndarray, pieces: np.ndarray) -> None:
         ends, pieces = ends[pieces != _NO_PIECE], pieces[pieces != _NO_PIECE]

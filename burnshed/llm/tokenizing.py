@@ -7,20 +7,24 @@ import os
 import re
 from collections.abc import Callable, Sequence
 from functools import cached_property
-from itertools import islice, pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from burnshed.llm.words import byte_classes, offsets_of
+from burnshed.llm.words import byte_classes, offsets_of, span_hashes
 
 TOKEN_ID = np.dtype("<u4")
 
-# Larger batches repeat more of their words, and each distinct word of a batch costs a lookup.
-TOKENIZER_BATCH_BYTES = 2 << 20
+# Each batch copies the remembered words once, so batches are larger than usual.
+TOKENIZER_BATCH_BYTES = 1 << 20
 
+# Ids with the offsets at which those of each text start, and at last where they end.
+Encoded = tuple[np.ndarray, np.ndarray]
+
+_WORDS_PER_CALL = 256
 _SEGMENT_OPENERS = rb"[\x20\x09-\x0D.,!?;:]"
 _SPACE, _PUNCTUATION, _ALPHANUMERIC = 1, 2, 3
 _BYTE_KINDS = byte_classes(rb"[\x20\x09-\x0D]", _SEGMENT_OPENERS, rb"[0-9A-Za-z]", rb"[\x21-\x7E]")
@@ -31,40 +35,52 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def split_packed(ids: np.ndarray, offsets: np.ndarray) -> list[bytes]:
-    """Pack each of the runs ``ids[offsets[i]:offsets[i + 1]]``."""
-    packed = ids.astype(TOKEN_ID, copy=False).tobytes()
-    return [packed[start:end] for start, end in pairwise((offsets * TOKEN_ID.itemsize).tolist())]
-
-
 class SegmentCache:
-    """Encodes texts by way of their distinct segments, which are mostly words, and remembers up to ``limit`` of them."""
+    """Encodes texts by way of their distinct segments, which are mostly words, and remembers about ``limit`` of them.
 
-    def __init__(self, encode_segments: Callable[[list[bytes]], list[bytes]], limit: int = 500_000) -> None:
+    A segment is found by its hash. Should two ever share one, their batch is encoded without the cache.
+    """
+
+    def __init__(self, encode_segments: Callable[[list[bytes]], Encoded], limit: int = 1 << 20) -> None:
         self._encode_segments, self._limit = encode_segments, limit
-        self._known: dict[bytes, bytes] = {}
+        self._forget()
 
-    def encode(self, texts: Sequence[bytes], can_cut: Callable[[bytes], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and each text's offset in them. ``can_cut`` marks the bytes that start a segment."""
+    def encode(self, texts: Sequence[bytes], can_cut: Callable[[bytes], np.ndarray]) -> Encoded:
+        """Encode a batch of texts. ``can_cut`` marks the bytes at which a segment starts."""
         data, borders = b"".join(texts), offsets_of([len(text) for text in texts])
         opens = np.append(can_cut(data), True)
         opens[borders] = True
         cuts = np.flatnonzero(opens)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        segments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        packed = pa.array(self._look_up(segments.dictionary.to_pylist()), pa.large_binary()).take(segments.indices)
-        _, ends, ids = packed.buffers()
+        segments = _binary_array(data, cuts)
+        entries = self._enter(segments, span_hashes(data, cuts[:-1], np.diff(cuts)))
+        is_right = self._segments.take(entries).equals(segments)
+        _, ends, ids = (self._ids.take(entries) if is_right else self._packed_ids(segments)).buffers()
         offsets = np.frombuffer(ends, np.int64)[np.searchsorted(cuts, borders)] // TOKEN_ID.itemsize
         return np.frombuffer(ids, TOKEN_ID, offsets[-1]), offsets
 
-    def _look_up(self, segments: list[bytes]) -> list[bytes]:
-        if len(self._known) > self._limit:
-            # Frequent words turn up early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), self._limit // 2))
-        unseen = [segment for segment in segments if segment not in self._known]
-        if unseen:
-            self._known.update(zip(unseen, self._encode_segments(unseen), strict=True))
-        return list(map(self._known.__getitem__, segments))
+    def _forget(self) -> None:
+        self._table = np.zeros(2 << self._limit.bit_length(), np.int32)
+        self._hashes = np.zeros(1, np.uint64)
+        self._segments = self._ids = pa.array([b""], pa.large_binary())
+
+    def _enter(self, segments: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """The entry of each segment, after encoding those that had none."""
+        if len(self._hashes) > self._limit:
+            self._forget()
+        slots = hashes.view(np.int64) & (len(self._table) - 1)
+        entries = self._table[slots]
+        missing = np.flatnonzero(self._hashes[entries] != hashes)
+        new_hashes, first, rank = np.unique(hashes[missing], return_index=True, return_inverse=True)
+        self._table[slots[missing]] = entries[missing] = len(self._hashes) + rank
+        unseen = segments.take(missing[first])
+        self._hashes = np.concatenate([self._hashes, new_hashes])
+        self._segments = pa.concat_arrays([self._segments, unseen])
+        self._ids = pa.concat_arrays([self._ids, self._packed_ids(unseen)])
+        return entries
+
+    def _packed_ids(self, segments: pa.Array) -> pa.Array:
+        ids, offsets = self._encode_segments(segments.to_pylist())
+        return _binary_array(ids.astype(TOKEN_ID).tobytes(), offsets * TOKEN_ID.itemsize)
 
 
 class DocumentEncoder:
@@ -84,11 +100,12 @@ class DocumentEncoder:
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The packed ids of each text, which must be valid UTF-8."""
         if self._by_word:
-            packed = split_packed(*self._cache.encode(texts, _word_starts))
+            ids, offsets = self._cache.encode(texts, _word_starts)
+            per_text = (ids[first:end] for first, end in pairwise(offsets.tolist()))
         else:
             encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
-            packed = [np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encodings]
-        return [ids + self._end for ids in packed]
+            per_text = (np.array(encoding.ids, TOKEN_ID) for encoding in encodings)
+        return [own.tobytes() + self._end for own in per_text]
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if name not in ("_tokenizer", "_cache")}
@@ -109,15 +126,23 @@ class DocumentEncoder:
         vocabulary = tokenizer.get_vocab()
         token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
-        def encode_words(words: list[bytes]) -> list[bytes]:
-            runs = [list(map(bytes.decode, words[first : first + 256])) for first in range(0, len(words), 256)]
-            encodings = tokenizer.encode_batch_fast(runs, is_pretokenized=True, add_special_tokens=False)
-            ids = np.concatenate([encoding.ids for encoding in encodings])
-            return split_packed(ids, np.searchsorted(offsets_of(token_bytes[ids]), offsets_of(list(map(len, words)))))
+        def encode_words(words: list[bytes]) -> Encoded:
+            # Words are strung together wherever they are sure to fall apart again, which spares most of the calls.
+            data, borders = b"".join(words), offsets_of(list(map(len, words)))
+            apart = ~_word_starts(data)[borders[:-1]]
+            apart[::_WORDS_PER_CALL] = True
+            runs = [data[start:end].decode() for start, end in pairwise([*borders[:-1][apart].tolist(), len(data)])]
+            encodings = tokenizer.encode_batch_fast(runs, add_special_tokens=False)
+            ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), TOKEN_ID)
+            return ids, np.searchsorted(offsets_of(token_bytes[ids]), borders)
 
         return SegmentCache(encode_words)
 
 
+def _binary_array(data: bytes, offsets: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
 def _splits_at_words(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
     byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)

@@ -60,7 +60,7 @@ class Words:
     @classmethod
     def split(cls, texts: Sequence[bytes], classes: bytes = NON_SPACE, lower: bool = False) -> Words:
         """Find the words of all texts. ``lower`` folds A-Z and nothing else."""
-        data = b" ".join([b"", *texts, b" " * 8])
+        data = b" ".join([b"", *texts, b""])
         kinds = np.frombuffer(data.translate(classes), np.uint8)
         changes = np.flatnonzero(kinds[1:] != kinds[:-1]) + 1
         opening = np.flatnonzero(kinds[changes])
@@ -76,18 +76,20 @@ class Words:
     def hashes(self, first_bytes: int | None = None) -> np.ndarray:
         """A 64-bit hash of each word, or of its first bytes."""
         lengths = self.ends - self.starts
-        if first_bytes is not None:
-            lengths = np.minimum(lengths, first_bytes)
-        eight_bytes = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        hashes = mix(eight_bytes[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64)
-        for done in range(8, _SHORT_WORD_BYTES, 8):
-            longer = np.flatnonzero(lengths > done)
-            block = eight_bytes[self.starts[longer] + done] & _LOW_BYTES[np.minimum(lengths[longer] - done, 8)]
-            hashes[longer] = mix(mix(hashes[longer]) ^ block)
-        for index in np.flatnonzero(lengths > _SHORT_WORD_BYTES):
-            start = self.starts[index]
-            hashes[index] = xxhash.xxh3_64_intdigest(self.data[start : start + lengths[index]])
-        return hashes
+        return span_hashes(self.data, self.starts, lengths if first_bytes is None else np.minimum(lengths, first_bytes))
+
+
+def span_hashes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each of some spans of ``data``."""
+    eight_bytes = np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
+    hashes = mix(eight_bytes[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64)
+    for done in range(8, _SHORT_WORD_BYTES, 8):
+        longer = np.flatnonzero(lengths > done)
+        block = eight_bytes[starts[longer] + done] & _LOW_BYTES[np.minimum(lengths[longer] - done, 8)]
+        hashes[longer] = mix(mix(hashes[longer]) ^ block)
+    for index in np.flatnonzero(lengths > _SHORT_WORD_BYTES):
+        hashes[index] = xxhash.xxh3_64_intdigest(data[starts[index] : starts[index] + lengths[index]])
+    return hashes
 
 
 def window_hashes(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

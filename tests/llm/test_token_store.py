@@ -1,6 +1,7 @@
 import zlib
 from itertools import accumulate
 
+import numpy as np
 import pytest
 import zstandard
 from hypothesis import given, settings
@@ -9,7 +10,7 @@ from tokenizers import Tokenizer
 
 from burnshed.llm.queries import BYTE_BPE_FILE, stored_token_digests
 from burnshed.llm.token_store import StoreSettings, TokenStore, write_token_store
-from burnshed.llm.tokenizing import DocumentEncoder, tokenizer_file
+from burnshed.llm.tokenizing import DocumentEncoder, SegmentCache, tokenizer_file
 from tests.llm.samples import ODD_TEXTS, documents, odd_rows, prose, rows_of, unpack
 
 AWKWARD = [*" \n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u3000.,!'’7é日😀", "a", "The", "'s", "'ll", "  ", "<|endoftext|>"]
@@ -34,6 +35,20 @@ def test_encoding_by_word_equals_encoding_whole_texts(encoder, plain_ids, texts)
     assert list(map(unpack, found)) == [[*plain_ids(text), 0] for text in texts]
 
 
+@pytest.mark.parametrize("colliding", [False, True])
+def test_the_cache_stays_right_when_it_is_full_and_when_hashes_collide(monkeypatch, colliding):
+    def byte_values(segments):
+        asked.extend(segments)
+        return np.frombuffer(b"".join(segments), np.uint8), np.cumsum([0, *map(len, segments)])
+
+    if colliding:
+        monkeypatch.setattr("burnshed.llm.tokenizing.span_hashes", lambda data, starts, sizes: sizes.view(np.uint64))
+    cache, asked = SegmentCache(byte_values, limit=4), []
+    for text in (b" a a a", b" a b c d", b" a"):
+        assert bytes(cache.encode([text], lambda data: np.frombuffer(data, np.uint8) == 32)[0].tolist()) == text
+    assert colliding or b"".join(sorted(asked)) == b" a a b c d"
+
+
 def test_other_vocabularies_are_given_whole_texts():
     path, texts = tokenizer_file("word_bpe_49k.json"), ODD_TEXTS[1:]
     expected = Tokenizer.from_file(str(path)).encode_batch(texts, add_special_tokens=False)
