@@ -12,28 +12,29 @@ from burnshed.functions.geometry import outline_figures
 from burnshed.operators.cover import basin_spans, span_cells
 from burnshed.operators.hazard import with_event_name
 from burnshed.sinks.geoparquet import read_geoparquet, write_geoparquet
-from burnshed.sinks.versions import new_version
+from burnshed.sinks.publishing import publishing
 from burnshed.sources.basins import DEFAULT_PROVIDER, read_provider_probs
 from burnshed.sources.rasters import read_grids
 from burnshed.sources.tables import Tables
 from burnshed.sources.watersheds import read_outlines
-from burnshed.workspace import concurrently, fresh_folder
+from burnshed.workspace import concurrently, fresh_folder, temporary_stages
 
 BASIN = ("huc_id", "fire_id", "basin_name")
 
 
 def watershed_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store usable outlines in longitude and latitude, set the others aside with a reason, and describe each basin."""
-    outlines = read_outlines(Tables(spark, data_dir), LONLAT)
-    usable = outlines.where("problem IS NULL").drop("problem")
-    rejected = outlines.where("problem IS NOT NULL").select(*BASIN, "problem")
-    with new_version(spark, output_dir or fresh_folder(spark, "watersheds")) as folder:
+    output_dir = output_dir or fresh_folder(spark, "watersheds")
+    with temporary_stages(spark), publishing(spark, output_dir, "usable", "rejected") as draft:
+        outlines = read_outlines(Tables(spark, data_dir), LONLAT)
+        usable = outlines.where("problem IS NULL").drop("problem")
+        rejected = outlines.where("problem IS NOT NULL").select(*BASIN, "problem")
         concurrently(
             spark,
-            lambda: usable.write.parquet(f"{folder}/usable"),
-            lambda: rejected.write.parquet(f"{folder}/rejected"),
+            lambda: usable.write.parquet(f"{draft}/usable"),
+            lambda: rejected.write.parquet(f"{draft}/rejected"),
         )
-    stored = spark.read.schema(outlines.schema).parquet(f"{folder}/usable", f"{folder}/rejected")
+    stored = spark.read.schema(outlines.schema).parquet(f"{output_dir}/usable", f"{output_dir}/rejected")
     figures = outline_figures("geometry")
     return stored.withColumns(figures).selectExpr(*BASIN, "problem IS NULL AS is_usable", *figures)
 
@@ -66,11 +67,11 @@ def basin_cell_cover(spark: SparkSession, data_dir: str, layers: Sequence[str] =
 def geoparquet_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, provider: str = DEFAULT_PROVIDER
 ) -> DataFrame:
-    """Publish basins with names, probabilities and outlines as GeoParquet, and return what the files hold."""
-    tables = Tables(spark, data_dir)
-    named = with_event_name(read_outlines(tables).drop("problem"), tables.read("fires"), default=None)
-    with new_version(spark, output_dir or fresh_folder(spark, "basins")) as folder:
-        write_geoparquet(named.join(read_provider_probs(tables, provider), "huc_id", "left"), folder)
-    stored = read_geoparquet(spark, folder).withColumns(outline_figures("geometry"))
+    """Publish ``basins`` with names, probabilities and outlines as GeoParquet, and return what the files hold."""
+    tables, output_dir = Tables(spark, data_dir), output_dir or fresh_folder(spark, "outlines")
+    with temporary_stages(spark), publishing(spark, output_dir, "basins") as draft:
+        named = with_event_name(read_outlines(tables).drop("problem"), tables.read("fires"), default=None)
+        write_geoparquet(named.join(read_provider_probs(tables, provider), "huc_id", "left"), f"{draft}/basins")
+    stored = read_geoparquet(spark, f"{output_dir}/basins").withColumns(outline_figures("geometry"))
     bounds = ("min_lon", "min_lat", "max_lon", "max_lat")
     return stored.select(*BASIN, "event_name", "debris_flow_prob", "outline_wkb", "point_count", *bounds)

@@ -33,6 +33,13 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return folder_uri(spark, path)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is free."""
+    (files, old), (_, new) = hadoop_location(spark, source), hadoop_location(spark, target)
+    if files.exists(new) or not (files.mkdirs(new.getParent()) and files.rename(old, new)):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file that must not exist yet."""
     files, location = hadoop_location(spark, path)

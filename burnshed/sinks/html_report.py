@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from burnshed.sinks.files import make_folder, task_file
 from burnshed.workspace import concurrently
 
-# A report is the file fire-<id>.html. So that no task writes all of a vast fire, it continues after
-# this many basins in fire-<id>.html.1, .2 and so on; joined in that order they are one document.
-BASINS_PER_FILE = 100_000
+# Tasks render a report in pieces of this many basins, and one task then streams the pieces into its file.
+BASINS_PER_PIECE = 50
 
 _INDEX_SCHEMA = "fire_id bigint, event_name string, total_basins bigint, top_huc_id string"
 
@@ -78,9 +77,9 @@ Confirm them in the field before acting on them.</p>
 
 
 def write_reports(
-    kpis: DataFrame, tiers: DataFrame, ranking: DataFrame, path: str, basins_per_file: int = BASINS_PER_FILE
+    kpis: DataFrame, tiers: DataFrame, ranking: DataFrame, path: str, basins_per_piece: int = BASINS_PER_PIECE
 ) -> None:
-    """Write the reports to ``<path>/html`` and a table of them to ``<path>/index``.
+    """Write each report to ``<path>/html/fire-<id>.html``, and a table of them to ``<path>/index``.
 
     The three inputs are the results of ``event_kpis``, ``tier_summary`` and ``rank_basins``.
     """
@@ -96,16 +95,15 @@ def write_reports(
         _heading(_BASIN_COLUMNS),
     )
 
-    def line(rank: Column, position: Column, html: Column) -> Column:
-        piece = F.floor((rank - 1) / basins_per_file)
-        name = F.concat_ws(".", F.format_string("fire-%d.html", "fire_id"), F.nullif(piece, F.lit(0)))
-        return F.struct(name.alias("file"), position.cast("bigint").alias("position"), html.alias("html"))
-
-    last, rank = F.col("total_basins"), F.col("hazard_rank")
+    rank = F.col("hazard_rank")
     frames = kpis.join(tiers.groupBy("fire_id").agg(tier_rows.alias("tier_rows")), "fire_id").select(
-        F.inline(F.array(line(F.lit(1), F.lit(0), opening), line(last, last + 1, F.lit(_CLOSING))))
+        "fire_id", F.explode(F.create_map(F.lit(-1), opening, "total_basins", F.lit(_CLOSING))).alias("piece", "html")
+    )
+    basin_rows = F.sort_array(F.collect_list(F.struct(rank, _row(_BASIN_COLUMNS).alias("html"))))["html"]
+    bodies = ranking.groupBy("fire_id", F.floor((rank - 1) / basins_per_piece).alias("piece")).agg(
+        F.array_join(basin_rows, "").alias("html")
     )
-    lines = frames.unionByName(ranking.select(F.inline(F.array(line(rank, rank, _row(_BASIN_COLUMNS))))))
+    pieces = frames.unionByName(bodies).withColumn("file", F.format_string("fire-%d.html", "fire_id"))
     folder = make_folder(spark, f"{path}/html")
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +113,7 @@ def write_reports(
                 stream.writelines(html.encode() for _, html in of_file)
             yield pa.record_batch({"file": [name]})
 
-    files = lines.repartition("file").sortWithinPartitions("file", "position").mapInArrow(write_files, "file string")
+    files = pieces.repartition("file").sortWithinPartitions("file", "piece").mapInArrow(write_files, "file string")
     leaders = ranking.where(rank == 1).selectExpr("fire_id", "huc_id AS top_huc_id")
     index = kpis.select("fire_id", "event_name", "total_basins").join(leaders, "fire_id")
     concurrently(spark, files.count, lambda: index.write.parquet(f"{path}/index"))
@@ -123,15 +121,10 @@ def write_reports(
 
 def read_reports(spark: SparkSession, path: str, fire_id: int | None = None) -> DataFrame:
     """The index of written reports with each whole document as ``report_html``, for one fire or for all."""
-    pattern = r"^fire-(-?\d+)\.html\.?(\d*)$"
-    files = f"{path}/html" if fire_id is None else f"{path}/html/fire-{fire_id}.html*"
-    pieces = spark.read.text(files, wholetext=True).select(
-        F.regexp_extract("_metadata.file_name", pattern, 1).cast("bigint").alias("fire_id"),
-        F.regexp_extract("_metadata.file_name", pattern, 2).try_cast("int").alias("piece"),
-        "value",
-    )
-    documents = pieces.groupBy("fire_id").agg(
-        F.expr("array_join(sort_array(collect_list(struct(piece, value))).value, '') AS report_html")
+    files = f"{path}/html" if fire_id is None else f"{path}/html/fire-{fire_id}.html"
+    documents = spark.read.text(files, wholetext=True).select(
+        F.regexp_extract("_metadata.file_name", r"^fire-(-?\d+)\.html$", 1).cast("bigint").alias("fire_id"),
+        F.col("value").alias("report_html"),
     )
     return spark.read.schema(_INDEX_SCHEMA).parquet(f"{path}/index").join(documents, "fire_id")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from burnshed.operators.hazard import event_kpis, rank_basins, tier_summary
@@ -10,22 +12,29 @@ from burnshed.sinks.geoparquet import write_geoparquet
 from burnshed.sinks.html_report import write_reports
 from burnshed.workspace import concurrently, store
 
+FORMATS = ("html", "parquet")
+FIRE_PRODUCTS = ("event_kpis", "tier_summary", "ranking", "reports")
+PRODUCTS = ("basins", "basins_csv", *FIRE_PRODUCTS)
+
 
-def write_products(hazard: DataFrame, outlines: DataFrame, fires: DataFrame, folder: str) -> None:
-    """Write the basin table as ``basins`` (GeoParquet) and ``basins_csv``, and the reports of each fire.
+def write_products(
+    hazard: DataFrame, outlines: DataFrame, fires: DataFrame, folder: str, formats: Collection[str] = FORMATS
+) -> None:
+    """Write ``basins_csv`` and each fire's tables, and as ``formats`` says GeoParquet ``basins`` and ``reports``.
 
     ``hazard`` is read several times, so it should be a stored table.
     """
-    shapes = outlines.select("huc_id", "basin_name", "outline_crs", "geometry")
-    concurrently(
-        hazard.sparkSession,
-        lambda: write_geoparquet(hazard.join(shapes, "huc_id", "left"), f"{folder}/basins"),
+    writers = [
         lambda: write_csv(hazard, f"{folder}/basins_csv"),
-        lambda: write_fire_reports(hazard, fires, folder),
-    )
+        lambda: write_fire_reports(hazard, fires, folder, with_html="html" in formats),
+    ]
+    if "parquet" in formats:
+        shapes = outlines.select("huc_id", "basin_name", "outline_crs", "geometry")
+        writers.append(lambda: write_geoparquet(hazard.join(shapes, "huc_id", "left"), f"{folder}/basins"))
+    concurrently(hazard.sparkSession, *writers)
 
 
-def write_fire_reports(hazard: DataFrame, fires: DataFrame, folder: str) -> None:
+def write_fire_reports(hazard: DataFrame, fires: DataFrame, folder: str, with_html: bool = True) -> None:
     """Write the tables ``event_kpis``, ``tier_summary`` and ``ranking``, and the HTML ``reports`` that show them."""
     kpis, tiers, ranking = concurrently(
         hazard.sparkSession,
@@ -33,4 +42,5 @@ def write_fire_reports(hazard: DataFrame, fires: DataFrame, folder: str) -> None
         lambda: store(tier_summary(hazard, fires), f"{folder}/tier_summary"),
         lambda: store(rank_basins(hazard), f"{folder}/ranking"),
     )
-    write_reports(kpis, tiers, ranking, f"{folder}/reports")
+    if with_html:
+        write_reports(kpis, tiers, ranking, f"{folder}/reports")

@@ -55,10 +55,9 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def store_json(rows: DataFrame, path: str) -> DataFrame:
-    """Write a new folder of JSON lines, with nulls spelled out, and return it as read back."""
+def write_json(rows: DataFrame, path: str) -> None:
+    """Write a new folder of JSON lines, with nulls spelled out."""
     rows.write.json(path, ignoreNullFields=False)
-    return rows.sparkSession.read.schema(rows.schema).json(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -67,8 +66,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike an RDD checkpoint, the table tells the planner its true size and lets readers prune columns.
     """
     path = fresh_folder(rows.sparkSession, "stage")
-    if (made := _stages_made.get()) is not None:
-        made.append(path)
+    mark_temporary(path)
     return store(rows, path)
 
 
@@ -79,9 +77,15 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return stored, observation.get
 
 
+def mark_temporary(path: str) -> None:
+    """Have the enclosing :func:`temporary_stages` block, if any, remove a folder that this run has made."""
+    if (made := _stages_made.get()) is not None:
+        made.append(path)
+
+
 @contextmanager
 def temporary_stages(spark: SparkSession) -> Iterator[None]:
-    """Remove, at the end of the block, the tables that :func:`materialize` made within it, and nothing else."""
+    """Remove, at the end of the block, what was materialized or marked as temporary within it, and nothing else."""
     made: list[str] = []
     token = _stages_made.set(made)
     try:
@@ -102,8 +106,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def concurrently(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
-    """Submit independent Spark jobs side by side and return their results in order."""
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+def concurrently(spark: SparkSession, *jobs: Callable[[], T], at_once: int | None = None) -> list[T]:
+    """Submit independent Spark jobs side by side, all or ``at_once`` of them, and return their results in order."""
+    with ThreadPoolExecutor(max_workers=at_once or len(jobs)) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]

@@ -7,7 +7,6 @@ import pytest
 
 from burnshed.operators.cover import basin_spans, span_cells
 from burnshed.plans import watersheds
-from burnshed.sinks.versions import current_version
 from burnshed.sources.tables import Tables
 from burnshed.sources.watersheds import parse_outlines, read_geojson_outlines, read_outlines
 from tests.brute.geodesy import convert
@@ -192,7 +191,7 @@ def test_ingest_describes_every_basin_and_sets_unusable_ones_aside(spark, data_d
         rows.append((basin.huc_id, basin.fire_id, basin.basin_name, bool(rings), *figures))
     result = watersheds.watershed_ingest(spark, data_dir, str(tmp_path))
     assert_same(result, pd.DataFrame(rows, columns=result.columns), ["huc_id"], 1e-12)
-    rejected = pd.read_parquet(f"{current_version(spark, str(tmp_path))}/rejected").dropna(subset="problem")
+    rejected = pd.read_parquet(tmp_path / "rejected").dropna(subset="problem")
     assert set(rejected.huc_id) == {basin.huc_id for basin in world.basins if not basin.polygons}
 
 
