@@ -1,4 +1,4 @@
-"""The calibrated random forest that gives a basin its debris-flow probability."""
+"""The calibrated random forest that gives a basin its debris-flow probability. MLlib grows and applies the trees."""
 
 from __future__ import annotations
 
@@ -10,26 +10,26 @@ from dataclasses import asdict
 from functools import partial, reduce
 from typing import Any
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burnshed.model.features import as_examples, feature_vector
 from burnshed.model.settings import FOLDS, ForestSettings
-from burnshed.model.training import distributed_groves, total_votes, unit_groves, votes_per_step, with_folds, work_units
-from burnshed.model.trees import GROVE_COLUMNS, Grove
-from burnshed.operators.arrays import Arrays, map_rows
-from burnshed.operators.calibration import SCORE_STEPS, calibrated, fit_curves
+from burnshed.operators.calibration import calibrated, fit_curves
 from burnshed.operators.metrics import score_counts
+from burnshed.operators.ordering import number_rows
 from burnshed.operators.outcomes import DECISION_THRESHOLD, prediction
-from burnshed.operators.partitioning import deal
 from burnshed.sinks.files import read_text, write_text
-from burnshed.sinks.versions import current_version, new_version
-from burnshed.workspace import concurrently, materialize_measured
+from burnshed.sinks.publishing import publishing, require_published
+from burnshed.workspace import checkpoint, concurrently, materialize, materialize_measured, temporary_stages
 
 logger = logging.getLogger(__name__)
 
+_EXAMPLES_PER_TASK = 10_000
+_LEAST_TASKS = 2
+
 
 class CalibratedForest:
     """Three random forests, each grown on two folds and calibrated on the third; their mean is the probability.
@@ -41,116 +41,129 @@ class CalibratedForest:
     def __init__(self, settings: ForestSettings = ForestSettings()) -> None:
         self.settings = settings
         self.importances: dict[str, float] | None = None
-        self._groves: pa.Table | None = None
+        self._forests: list[RandomForestClassificationModel] = []
         self._curves: list[dict[str, Any]] = []
 
     def fit(self, basins: DataFrame, with_importances: bool = True) -> CalibratedForest:
-        """Train on basins with ``huc_id``, the features and the label ``debris_flow``.
+        """Train on all basins, which have ``huc_id``, the features and the label ``debris_flow``.
 
         Importances take a fourth forest, which a model that is only used once can do without.
         """
         spark, settings = basins.sparkSession, self.settings
-        examples, counts = materialize_measured(
-            deal(with_folds(as_examples(basins, settings.features), [], settings.seed)),
-            basins=F.count("*"),
-            positives=F.count_if(F.col("debris_flow") == 1),
-        )
-        if min(counts["positives"], counts["basins"] - counts["positives"]) < FOLDS:
-            raise ValueError(f"Training needs at least {FOLDS} basins of each label; got {counts}.")
-        logger.info("Training on %(basins)d basins, %(positives)d of them with a debris flow.", counts)
-
-        groves = _grow_forests(examples, range(FOLDS + with_importances), counts["basins"], settings)
-        is_scoring = groves["fold"].to_numpy() < FOLDS
-        scores = _forest_scores(spark, groves.filter(is_scoring), settings, F.col("features"), F.col("fold"))
-        held_back = score_counts(examples.withColumn("prob", scores[F.col("fold")]), ["fold"])
-        curves = sorted(fit_curves(held_back, ["fold"], settings.calibration).take(FOLDS))
-
-        self._groves, self._curves = groves.filter(is_scoring), [row["curve"].asDict() for row in curves]
-        self.importances = _importances(groves.filter(~is_scoring), settings) if with_importances else None
+        with temporary_stages(spark):
+            examples, counts = _stored(with_folds(as_examples(basins, settings.features), [], settings.seed))
+            if min(counts["positives"], counts["basins"] - counts["positives"]) < FOLDS:
+                raise ValueError(f"Training needs at least {FOLDS} basins of each label; got {counts}.")
+            logger.info("Training on %(basins)d basins, %(positives)d of them with a debris flow.", counts)
+            # No example is in the fold after the last, so that forest is grown on all of them.
+            parts = (examples.where(F.col("fold") != fold) for fold in range(FOLDS + with_importances))
+            forests = concurrently(spark, *(partial(_grow, part, settings) for part in parts))
+
+            def held_back(fold: int) -> DataFrame:
+                scored = _with_score(examples.where(F.col("fold") == fold), forests[fold], F.col("features"), "prob")
+                return materialize(score_counts(scored, ["fold"]))
+
+            scores = reduce(DataFrame.union, concurrently(spark, *(partial(held_back, fold) for fold in range(FOLDS))))
+            curves = sorted(fit_curves(scores, ["fold"], settings.calibration).take(FOLDS))
+        self._forests, self._curves = forests[:FOLDS], [_repeatable(row["curve"].asDict()) for row in curves]
+        self.importances = _importances(forests[FOLDS], settings) if with_importances else None
         return self
 
-    def probability(self, basins: DataFrame, features: Column | None = None) -> Column:
-        """The probability for each row of a batch or streaming table, or for a ready-made feature array."""
+    def with_probability(
+        self, basins: DataFrame, name: str = "debris_flow_prob", features: Column | None = None
+    ) -> DataFrame:
+        """Add the probability to a batch or streaming table, from its feature columns or a ready-made array."""
         self.require_fitted()
         if features is None:
             features = feature_vector(basins, self.settings.features)
-        scores = _forest_scores(basins.sparkSession, self._groves, self.settings, features, F.lit(None).cast("int"))
+        scores = [f"_score_{fold}" for fold in range(FOLDS)]
+        for forest, score in zip(self._forests, scores):
+            basins = _with_score(basins, forest, features, score)
         curves = (F.from_json(F.lit(json.dumps(curve)), _curve_type(curve)) for curve in self._curves)
-        per_fold = (calibrated(self.settings.calibration, scores[fold], curve) for fold, curve in enumerate(curves))
-        return sum(per_fold) / FOLDS
+        per_fold = (calibrated(self.settings.calibration, F.col(score), curve) for score, curve in zip(scores, curves))
+        return basins.withColumn(name, sum(per_fold) / FOLDS).drop(*scores)
 
     def score(self, basins: DataFrame, threshold: float = DECISION_THRESHOLD) -> DataFrame:
         """Add ``debris_flow_prob`` and the 0/1 prediction ``debris_flow_pred``."""
-        scored = basins.withColumn("debris_flow_prob", self.probability(basins))
+        scored = self.with_probability(basins)
         return scored.withColumn("debris_flow_pred", prediction(F.col("debris_flow_prob"), threshold))
 
     def require_fitted(self) -> None:
         """Raise unless the model has been fitted or loaded."""
-        if self._groves is None:
+        if not self._forests:
             raise RuntimeError("The model is not fitted.")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the trees as Parquet, and settings, curves and importances as JSON, as a new version under ``path``."""
+        """Publish the ``forests`` in MLlib's format, and settings, curves and importances as ``model.json``."""
         self.require_fitted()
         details = {"settings": asdict(self.settings), "curves": self._curves, "importances": self.importances}
-        with new_version(spark, path) as folder:
-            spark.createDataFrame(self._groves).write.parquet(f"{folder}/groves")
-            write_text(spark, f"{folder}/model.json", json.dumps(details, indent=2))
+        with publishing(spark, path, "forests", "model.json") as draft:
+            saves = (partial(forest.save, f"{draft}/forests/{fold}") for fold, forest in enumerate(self._forests))
+            concurrently(spark, *saves)
+            write_text(spark, f"{draft}/model.json", json.dumps(details, indent=2))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> CalibratedForest:
         """Restore the model that was last saved under ``path``."""
-        folder = current_version(spark, path)
-        details = json.loads(read_text(spark, f"{folder}/model.json"))
+        require_published(spark, path)
+        details = json.loads(read_text(spark, f"{path}/model.json"))
         model = cls(ForestSettings(**details["settings"]))
-        model._groves = spark.read.schema(f"fold int, {GROVE_COLUMNS}").parquet(f"{folder}/groves").toArrow()
+        loads = (partial(RandomForestClassificationModel.load, f"{path}/forests/{fold}") for fold in range(FOLDS))
+        model._forests = concurrently(spark, *loads)
         model._curves, model.importances = details["curves"], details["importances"]
         return model
 
 
 def gini_importances(basins: DataFrame, settings: ForestSettings = ForestSettings()) -> dict[str, float]:
     """Each feature's share of the Gini decrease in one uncalibrated forest on all labelled basins, greatest first."""
-    examples = as_examples(basins, settings.features, F.lit(0).alias("fold"))
-    examples, counts = materialize_measured(examples, basins=F.count("*"))
-    if counts["basins"] < 2:
-        raise ValueError(f"A forest needs at least two basins; got {counts['basins']}.")
-    return _importances(_grow_forests(examples, [FOLDS], counts["basins"], settings), settings)
+    with temporary_stages(basins.sparkSession):
+        examples, counts = _stored(as_examples(basins, settings.features))
+        if counts["basins"] < 2:
+            raise ValueError(f"A forest needs at least two basins; got {counts['basins']}.")
+        return _importances(_grow(examples, settings), settings)
 
 
-def _grow_forests(examples: DataFrame, folds: Sequence[int], count: int, settings: ForestSettings) -> pa.Table:
-    """The groves of one forest per fold, grown without that fold. No example is in the fold ``FOLDS``."""
-    if count > settings.task_rows:
-        fits = (partial(distributed_groves, examples, fold, count, settings) for fold in folds)
-        return reduce(DataFrame.unionByName, concurrently(examples.sparkSession, *fits)).toArrow()
+def with_folds(examples: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
+    """Deal each model's positives, and then its negatives, to the folds in a shuffled but repeatable order."""
+    dealt = number_rows(examples, [*keys, "debris_flow"], [F.xxhash64(F.lit(seed), "huc_id"), "huc_id"], "fold")
+    return dealt.withColumn("fold", F.expr(f"int(pmod(if(debris_flow = 1, fold - 1, -fold), {FOLDS}))"))
 
-    def groves_of(unit: Arrays) -> Arrays:
-        return Grove(*zip(*(grove for grove, _ in unit_groves(unit, settings, settings.trees))))._asdict()
 
-    units = work_units(examples, [], folds, count, settings.trees)
-    return map_rows(units, groves_of, ["fold"], GROVE_COLUMNS).toArrow()
+def _stored(examples: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Count the examples and fix their places: MLlib seeds its bootstrap by partition, and reruns must agree."""
+    examples, counts = materialize_measured(
+        examples, basins=F.count("*"), positives=F.expr("count_if(debris_flow = 1)")
+    )
+    tasks = max(_LEAST_TASKS, math.ceil(counts["basins"] / _EXAMPLES_PER_TASK))
+    return checkpoint(examples.repartition(tasks, "huc_id").sortWithinPartitions("huc_id")), counts
+
+
+def _grow(examples: DataFrame, settings: ForestSettings) -> RandomForestClassificationModel:
+    learner = RandomForestClassifier(
+        featuresCol="_vector",
+        labelCol="debris_flow",
+        rawPredictionCol="_votes",
+        probabilityCol="_shares",
+        predictionCol="_class",
+        numTrees=settings.trees,
+        maxDepth=settings.max_depth,
+        minInstancesPerNode=settings.min_leaf_rows,
+        maxBins=settings.max_bins,
+        featureSubsetStrategy=str(settings.features_per_split),
+        seed=settings.seed,
+    )
+    # The copy lacks the training summary, which holds the session and cannot be sent to tasks.
+    return learner.fit(examples.select(array_to_vector("features").alias("_vector"), "debris_flow")).copy()
 
 
-def _forest_scores(
-    spark: SparkSession, groves: pa.Table, settings: ForestSettings, features: Column, only_fold: Column
-) -> Column:
-    """An array with each forest's score. Where ``only_fold`` is not null, the other forests are skipped."""
-    shared = spark.sparkContext.broadcast(groves.drop_columns("gain"))
+def _with_score(rows: DataFrame, forest: RandomForestClassificationModel, features: Column, name: str) -> DataFrame:
+    voted = forest.transform(rows.withColumn("_vector", array_to_vector(features)))
+    return voted.withColumn(name, vector_to_array("_shares")[1]).drop("_vector", "_votes", "_shares", "_class")
 
-    def scores(rows: pa.Array, wanted: pa.Array) -> pa.Array:
-        table = shared.value
-        matrix = rows.flatten().to_numpy().reshape(len(rows), len(settings.features))
-        votes = np.zeros((len(rows), FOLDS), np.int64)
-        for fold in range(FOLDS):
-            chosen = np.flatnonzero(wanted.fill_null(fold).to_numpy() == fold)
-            members = (
-                Grove(*(table[name][index].values.to_numpy() for name in Grove._fields[:-1]), gain=None)
-                for index in np.flatnonzero(table["fold"].to_numpy() == fold)
-            )
-            votes[chosen, fold] = sum(map(partial(total_votes, features=matrix[chosen]), members))
-        steps = np.rint(votes.ravel() / votes_per_step(settings))
-        return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * FOLDS, steps / SCORE_STEPS)
 
-    return F.arrow_udf(scores, "array<double>")(features, only_fold)
+def _repeatable(curve: dict[str, Any]) -> dict[str, Any]:
+    """Drop the last digits of a sigmoid's coefficients, which depend on the order in which tasks added up."""
+    return {name: value if isinstance(value, list) else round(value, 9) for name, value in curve.items()}
 
 
 def _curve_type(curve: dict[str, Any]) -> str:
@@ -159,11 +172,7 @@ def _curve_type(curve: dict[str, Any]) -> str:
     )
 
 
-def _importances(groves: pa.Table, settings: ForestSettings) -> dict[str, float]:
-    feature, gain = (groves[name].combine_chunks().flatten().to_numpy() for name in ("feature", "gain"))
-    everything = math.fsum(gain)
-    shares = {
-        name: math.fsum(gain[feature == index]) / everything if everything else 1 / len(settings.features)
-        for index, name in enumerate(settings.features)
-    }
-    return dict(sorted(shares.items(), key=lambda item: (-item[1], item[0])))
+def _importances(forest: RandomForestClassificationModel, settings: ForestSettings) -> dict[str, float]:
+    shares = forest.featureImportances.toArray()
+    named = zip(settings.features, shares.tolist() if shares.any() else [1 / len(shares)] * len(shares))
+    return dict(sorted(named, key=lambda item: (-item[1], item[0])))

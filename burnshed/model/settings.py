@@ -29,8 +29,9 @@ FOLDS = 3
 class ForestSettings:
     """Settings of a calibrated random forest.
 
-    ``max_bins`` limits the split points tried per feature. ``task_rows`` is the most basins that a
-    task may hold while it grows trees; a model with more is trained by MLlib across the cluster.
+    ``max_bins`` limits the split points tried per feature. A leaf's ``min_leaf_rows`` are rows of its tree's bootstrap
+    sample, in which a basin can stand more than once. ``fire_sample_rows`` bounds the labelled basins from which a
+    fire's own model learns; a model over all fires learns from all of them.
     """
 
     trees: int = 500
@@ -40,7 +41,7 @@ class ForestSettings:
     calibration: str = "sigmoid"
     features: tuple[str, ...] = FEATURES
     max_bins: int = 32
-    task_rows: int = 250_000
+    fire_sample_rows: int = 10_000
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "features", tuple(self.features))

@@ -1,7 +1,4 @@
-"""The work of one task: growing a *grove*, a batch of bagged decision trees, and reading its votes.
-
-MLlib trains one forest per series of jobs, which rules it out for thousands of small models.
-"""
+"""The random forest that one task grows for a small model, with the same bins, bootstrap and leaf rule as MLlib."""
 
 from __future__ import annotations
 
@@ -11,20 +8,29 @@ import numpy as np
 
 from burnshed.model.settings import ForestSettings
 
-GROVE_COLUMNS = (
-    "roots array<int>, feature array<int>, threshold array<double>, low array<int>, high array<int>,"
-    " vote array<int>, gain array<double>"
-)
+# Trees are grown and read a few at a time, so that the working arrays stay in the processor's cache.
+_CACHED_PAIRS = 1 << 16
+
 
-# Votes are whole multiples of 1 / VOTE_UNIT, so that they add up to the same in any order.
-VOTE_UNIT = 1 << 24
+def forest_scores(
+    features: np.ndarray, labels: np.ndarray, wanted: np.ndarray, settings: ForestSettings, rng: np.random.Generator
+) -> np.ndarray:
+    """Grow a forest on labelled features, and return its mean vote for each row of ``wanted``."""
+    bins, thresholds = bin_features(features, settings.max_bins)
+    total, at_once = np.zeros(len(wanted)), max(1, _CACHED_PAIRS // labels.size)
+    for done in range(0, settings.trees, at_once):
+        draws = rng.poisson(size=(min(at_once, settings.trees - done), labels.size))
+        grove = grow(bins, thresholds, labels.astype(int), draws, settings, rng)
+        pieces = np.array_split(wanted, 1 + len(wanted) * len(draws) // _CACHED_PAIRS)
+        total += np.concatenate([grove.votes(piece).sum(axis=0) for piece in pieces])
+    return total / settings.trees
 
 
 class Grove(NamedTuple):
-    """Trees as arrays over their nodes.
+    """A batch of trees as arrays over their nodes.
 
     A row moves on to ``high`` if its ``feature`` exceeds the ``threshold``, else to ``low``; a leaf
-    points to itself. ``vote`` is a node's share of positives and ``gain`` its share of its tree's Gini decrease.
+    points to itself. ``vote`` is a node's share of positives.
     """
 
     roots: np.ndarray
@@ -33,7 +39,6 @@ class Grove(NamedTuple):
     low: np.ndarray
     high: np.ndarray
     vote: np.ndarray
-    gain: np.ndarray
 
     def votes(self, features: np.ndarray) -> np.ndarray:
         """The vote of each tree (first axis) for each row of ``features``."""
@@ -66,12 +71,12 @@ def grow(
 ) -> Grove:
     """Grow one tree per row of ``draws``, which says how often it drew each basin. All trees deepen together."""
     node, row = np.nonzero(draws)
-    weight, tree = draws[node, row].astype(float), np.arange(len(draws))
+    weight, nodes = draws[node, row].astype(float), len(draws)
     levels, first = [], 0
     for depth in range(settings.max_depth + 1):
-        size = np.bincount(node, weight, tree.size)
-        positives = np.bincount(node, weight * labels[row], tree.size)
-        feature, cut, gain = np.zeros(tree.size, int), np.zeros(tree.size, int), np.zeros(tree.size)
+        size = np.bincount(node, weight, nodes)
+        positives = np.bincount(node, weight * labels[row], nodes)
+        feature, cut, gain = np.zeros(nodes, int), np.zeros(nodes, int), np.zeros(nodes)
         is_open = (
             (size >= 2 * settings.min_leaf_rows) & (positives > 0) & (positives < size) & (depth < settings.max_depth)
         )
@@ -91,17 +96,15 @@ def grow(
             )
         splits = gain > 1e-9
         child = 2 * (np.cumsum(splits) - 1)
-        low = first + np.where(splits, tree.size + child, np.arange(tree.size))
-        vote = np.rint(VOTE_UNIT * positives / np.maximum(size, 1)).astype(int)
-        levels.append((tree, feature, thresholds[feature, cut], low, low + splits, vote, gain * splits))
+        low = first + np.where(splits, nodes + child, np.arange(nodes))
+        levels.append((feature, thresholds[feature, cut], low, low + splits, positives / np.maximum(size, 1)))
         if not splits.any():
             break
         kept = splits[node]
         node, row, weight = node[kept], row[kept], weight[kept]
         node = child[node] + (bins[row, feature[node]] > cut[node])
-        first, tree = first + tree.size, np.repeat(tree[splits], 2)
-    tree, *fields, gain = map(np.concatenate, zip(*levels))
-    return Grove(np.arange(len(draws)), *fields, gain / np.maximum(np.bincount(tree, gain), 1e-9)[tree])
+        first, nodes = first + nodes, 2 * splits.sum()
+    return Grove(np.arange(len(draws)), *map(np.concatenate, zip(*levels)))
 
 
 def _best_splits(

@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+from itertools import batched
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from burnshed.functions.numeric import round_half_even
 from burnshed.model.features import as_examples
 from burnshed.model.forest import CalibratedForest
-from burnshed.model.grouped import fit_and_score_groups
-from burnshed.model.settings import ForestSettings
+from burnshed.model.settings import FOLDS, ForestSettings
 from burnshed.operators.metrics import probability_metrics
 from burnshed.operators.ordering import number_rows
 from burnshed.operators.outcomes import basin_region, prediction
 from burnshed.operators.partitioning import deal, side_by_side
-from burnshed.workspace import materialize, materialize_measured
+from burnshed.sinks.files import make_folder
+from burnshed.workspace import concurrently, fresh_folder, materialize, materialize_measured, temporary_stages
 
 SKILL_METRICS = ("auc_roc", "brier_score", "f1", "ece")
 METRIC_DECIMALS = 4
 
-# Every fold trains on nearly all basins, so more groups than this are taken for a mistake.
-MAX_FOLDS = 1000
-
+# Each fold fits three forests side by side and holds their trees until it has scored its group.
+_FOLDS_AT_ONCE = 3
 _PERMUTED_BASINS_PER_TASK = 25_000
 
 
@@ -30,27 +33,44 @@ def fold_plan(basins: DataFrame, group: Column | None = None) -> DataFrame:
 
     Groups are regions unless ``group`` says otherwise. Basins without a group form one of their own.
     """
-    group = basin_region() if group is None else group
-    grouped = basins.withColumn("basin_group", F.coalesce(group.cast("string"), F.lit("")))
-    names = sorted(row["basin_group"] for row in grouped.select("basin_group").distinct().take(MAX_FOLDS + 1))
-    if len(names) > MAX_FOLDS:
-        raise ValueError(f"More than {MAX_FOLDS} groups to hold out; use coarser ones, or leave_one_basin_out.")
-    folds = grouped.withColumn("fold_group", F.explode(F.lit(names).cast("array<string>")))
+    grouped = _with_group(basins, group)
+    folds = grouped.withColumn("fold_group", grouped.agg(F.collect_set("basin_group")).scalar())
+    folds = folds.withColumn("fold_group", F.explode("fold_group"))
     return folds.withColumn("is_test", F.col("basin_group") == F.col("fold_group"))
 
 
 def held_out_predictions(
     basins: DataFrame, settings: ForestSettings = ForestSettings(), group: Column | None = None
 ) -> DataFrame:
-    """Predict each labelled basin with a model that was fitted and calibrated without its group."""
-    scored = fit_and_score_groups(fold_plan(basins, group), ["fold_group"], settings, held_out=F.col("is_test"))
-    return scored.select(
-        "huc_id",
-        "fold_group",
-        "debris_flow",
-        "debris_flow_prob",
-        prediction(F.col("debris_flow_prob")).alias("debris_flow_pred"),
-    )
+    """Predict each labelled basin with a model that was fitted and calibrated without its group, as a stored table.
+
+    If the other groups have fewer than three basins of either label, their mean label stands in, or 0.5.
+    """
+    spark, folder = basins.sparkSession, fresh_folder(basins.sparkSession, "held-out")
+    label_counts = {"positives": F.expr("count_if(debris_flow = 1)"), "basins": F.count("*")}
+    columns = "huc_id string, fold_group string, debris_flow int, debris_flow_prob double"
+
+    def predict(number: int, fold: Row) -> None:
+        is_test = F.col("basin_group") == fold["basin_group"]
+        positives, others = (totals[name] - fold[name] for name in label_counts)
+        if min(positives, others - positives) < FOLDS:
+            scored = grouped.where(is_test).withColumn("debris_flow_prob", F.lit(positives / others if others else 0.5))
+        else:
+            model = CalibratedForest(settings).fit(grouped.where(~is_test), with_importances=False)
+            scored = model.with_probability(grouped.where(is_test))
+        scored.withColumnRenamed("basin_group", "fold_group").to(StructType.fromDDL(columns)).write.parquet(
+            f"{folder}/{number}"
+        )
+
+    make_folder(spark, folder)
+    with temporary_stages(spark):
+        grouped, totals = materialize_measured(_with_group(basins, group), **label_counts)
+        folds = grouped.groupBy("basin_group").agg(*(count.alias(name) for name, count in label_counts.items()))
+        fits = (partial(predict, *numbered) for numbered in enumerate(folds.toLocalIterator()))
+        for some in batched(fits, 100):
+            concurrently(spark, *some, at_once=_FOLDS_AT_ONCE)
+    predicted = spark.read.schema(columns).parquet(folder, recursiveFileLookup=True)
+    return predicted.withColumn("debris_flow_pred", prediction(F.col("debris_flow_prob")))
 
 
 def pooled_cases(predictions: DataFrame) -> DataFrame:
@@ -73,7 +93,7 @@ def cross_validate(
     basins: DataFrame, settings: ForestSettings = ForestSettings(), group: Column | None = None
 ) -> DataFrame:
     """Hold out one group at a time and return :func:`pooled_skill`."""
-    return pooled_skill(materialize(held_out_predictions(basins, settings, group)))
+    return pooled_skill(held_out_predictions(basins, settings, group))
 
 
 def permutation_importance(model: CalibratedForest, basins: DataFrame) -> DataFrame:
@@ -91,7 +111,7 @@ def permutation_importance(model: CalibratedForest, basins: DataFrame) -> DataFr
     pairs = deal(circle.join(neighbours, "seat"), found["seats"] // _PERMUTED_BASINS_PER_TASK)
     variants = pairs.selectExpr("*", f"explode(sequence(-1, {len(names) - 1})) AS shuffled")
     features = F.expr("transform(features, (value, index) -> if(index = shuffled, borrowed[index], value))")
-    cases = variants.select("shuffled", "debris_flow", model.probability(variants, features).alias("prob"))
+    cases = model.with_probability(variants, "prob", features).select("shuffled", "debris_flow", "prob")
     areas = materialize(probability_metrics(materialize(cases), ["shuffled"]).select("shuffled", "auc_roc"))
     baseline = areas.where("shuffled = -1").select(F.max("auc_roc")).scalar()
     return areas.where("shuffled >= 0").select(
@@ -100,3 +120,8 @@ def permutation_importance(model: CalibratedForest, basins: DataFrame) -> DataFr
         F.col("auc_roc").alias("permuted_auc"),
         (baseline - F.col("auc_roc")).alias("importance"),
     )
+
+
+def _with_group(basins: DataFrame, group: Column | None) -> DataFrame:
+    named = (basin_region() if group is None else group).cast("string")
+    return basins.withColumn("basin_group", F.coalesce(named, F.lit("")))

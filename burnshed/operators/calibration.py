@@ -107,6 +107,17 @@ def fit_isotonic(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return materialize(knots.select(*keys, F.struct("scores", "values").alias("curve")))
 
 
+def calibrate_arrays(method: str, scores: np.ndarray, labels: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Within one task: fit a curve to labelled scores, and return its values at the ``wanted`` scores."""
+    distinct, position, cases = np.unique(scores, return_inverse=True, return_counts=True)
+    positives = np.bincount(position, labels)
+    if method == "sigmoid":
+        slope, intercept = solve_sigmoid(distinct - distinct.mean(), positives, cases - positives)
+        return sigmoid(slope * (wanted - distinct.mean()) + intercept)
+    knots = isotonic_knots({"low": distinct, "high": distinct, "positives": positives, "cases": cases})
+    return np.interp(wanted, knots["scores"], knots["values"])
+
+
 def platt_targets(positives: np.ndarray, negatives: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The smoothed labels of a positive and of a negative case, given counts along the last axis."""
     all_positives, all_negatives = positives.sum(-1, keepdims=True), negatives.sum(-1, keepdims=True)

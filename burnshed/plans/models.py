@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
@@ -12,16 +11,15 @@ from pyspark.sql import functions as F
 
 from burnshed.model import features, validation
 from burnshed.model.forest import CalibratedForest, gini_importances
-from burnshed.model.grouped import fit_and_score_groups
-from burnshed.model.leave_one_out import leave_one_basin_out
+from burnshed.model.per_fire import leave_one_basin_out, per_fire_probabilities
 from burnshed.model.settings import ForestSettings
 from burnshed.operators import metrics
 from burnshed.operators.outcomes import with_labels
 from burnshed.operators.partitioning import side_by_side, spread
-from burnshed.sinks.versions import new_version
+from burnshed.sinks.publishing import publishing
 from burnshed.sources.basins import read_past_basins
 from burnshed.sources.tables import Tables
-from burnshed.workspace import concurrently, fresh_folder, materialize, store_json
+from burnshed.workspace import concurrently, fresh_folder, materialize, temporary_stages, write_json
 
 _REPORT_CURVES = (metrics.roc_curve, metrics.pr_curve, metrics.calibration_curve)
 _REPORT_COLUMNS = (
@@ -59,9 +57,7 @@ def model_train_isotonic(spark: SparkSession, data_dir: str, settings: ForestSet
 
 def per_fire_models(spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """Each basin's probability from a model of its own fire alone; null where that fire has too few labels."""
-    return fit_and_score_groups(labelled_archive(Tables(spark, data_dir)), ["fire_id"], settings).selectExpr(
-        "huc_id", "fire_id", "debris_flow", "is_trained", "if(is_trained, debris_flow_prob, null) AS debris_flow_prob"
-    )
+    return per_fire_probabilities(labelled_archive(Tables(spark, data_dir)), settings)
 
 
 def feature_importance(spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
@@ -128,26 +124,25 @@ def write_validation_report(
     """
     model.require_fitted()
     spark, names = basins.sparkSession, model.settings.features
-    labelled = materialize(with_labels(basins, labels))
-    held_out = materialize(validation.held_out_predictions(labelled, model.settings, group))
-    cases = materialize(validation.pooled_cases(held_out if diagnose_held_out else model.score(labelled)))
-
-    def write_metrics(path: str) -> DataFrame:
+    curves = {curve.__name__: curve for curve in _REPORT_CURVES}
+    with temporary_stages(spark), publishing(spark, output_dir, "metrics", *curves) as draft:
+        labelled = materialize(with_labels(basins, labels))
+        held_out = validation.held_out_predictions(labelled, model.settings, group)
+        cases = materialize(validation.pooled_cases(held_out if diagnose_held_out else model.score(labelled)))
         report = side_by_side(
             features.training_matrix(basins, labels, names).agg(*features.fingerprint_columns(names)),
             validation.pooled_skill(held_out),
             metrics.probability_metrics(cases, ["scope"]).select(*validation.rounded_metrics("average_precision")),
             metrics.confusion_counts(cases, ["scope"]).select(*metrics.CONFUSION),
         )
-        return store_json(report.withColumn("feature_columns", F.lit(list(names))).select(*_REPORT_COLUMNS), path)
+        report = report.withColumn("feature_columns", F.lit(list(names))).select(*_REPORT_COLUMNS)
 
-    def write_curve(curve: Callable[..., DataFrame], folder: str) -> None:
-        curve(cases, ["scope"]).drop("scope").write.parquet(f"{folder}/{curve.__name__}")
+        def write_curve(name: str) -> None:
+            curves[name](cases, ["scope"]).drop("scope").write.parquet(f"{draft}/{name}")
 
-    with new_version(spark, output_dir) as folder:
-        curves = (partial(write_curve, curve, folder) for curve in _REPORT_CURVES)
-        report, *_ = concurrently(spark, partial(write_metrics, f"{folder}/metrics"), *curves)
-    return report
+        curve_writers = (partial(write_curve, name) for name in curves)
+        concurrently(spark, partial(write_json, report, f"{draft}/metrics"), *curve_writers)
+    return spark.read.schema(report.schema).json(f"{output_dir}/metrics")
 
 
 def labelled_archive(tables: Tables) -> DataFrame:

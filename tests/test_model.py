@@ -7,15 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from burnshed.model.features import fingerprints
-from burnshed.model.forest import CalibratedForest
-from burnshed.model.grouped import fit_and_score_groups
-from burnshed.model.leave_one_out import held_out_probabilities, leave_one_basin_out
+from burnshed.model.forest import CalibratedForest, with_folds
+from burnshed.model.per_fire import leave_one_out_probabilities, per_fire_probabilities
 from burnshed.model.settings import FEATURES, ForestSettings
-from burnshed.model.training import with_folds
-from burnshed.model.trees import VOTE_UNIT, bin_features, grow
-from burnshed.model.validation import held_out_predictions, permutation_importance
+from burnshed.model.trees import bin_features, grow
+from burnshed.model.validation import fold_plan, held_out_predictions, permutation_importance
 from burnshed.plans import models
-from burnshed.sinks.versions import current_version
+from burnshed.sources.tables import Tables
 from tests.helpers import assert_same, frame, roc_area, to_pandas
 
 SMALL = ForestSettings(trees=30, max_depth=4, features=("signal", "weak", "noise", "constant"))
@@ -65,7 +63,7 @@ def test_a_tree_makes_the_best_split_at_every_node():
         return 2 * (weights @ labels) * (weights @ (1 - labels)) / weights.sum()
 
     def check(node, weights, depth):
-        assert grove.vote[node] / VOTE_UNIT == pytest.approx(weights @ labels / weights.sum(), abs=1e-6)
+        assert grove.vote[node] == pytest.approx(weights @ labels / weights.sum(), abs=1e-6)
         sides = [
             (weights * (values[:, 0] <= cut), weights * (values[:, 0] > cut))
             for cut in (grove.threshold[node], *values[:, 0])
@@ -96,10 +94,9 @@ def test_model_generalizes_and_finds_the_signal(model, unseen):
     assert sum(model.importances.values()) == pytest.approx(1)
 
 
-def test_model_too_large_for_a_task_is_as_good(training, unseen):
-    large = CalibratedForest(replace(SMALL, trees=60, task_rows=100)).fit(training)
-    assert_skilful(large.score(unseen))
-    assert list(large.importances)[0] == "signal" and sum(large.importances.values()) == pytest.approx(1)
+def test_scoring_stays_in_the_jvm(model, unseen, capsys):
+    model.score(unseen).explain()
+    assert "Python" not in capsys.readouterr().out
 
 
 def test_row_order_and_partitioning_change_nothing(model, training, unseen, cluster_sized):
@@ -141,28 +138,29 @@ def test_misuse_is_refused(spark, training, tmp_path):
         ForestSettings(calibration="linear")
 
 
-def test_groups_are_independent_whatever_their_size(spark):
+def test_fires_are_independent_and_all_their_basins_are_scored(spark, monkeypatch):
     def fit(*fires):
         basins = frame(spark, [row for rows in fires for row in rows], BASINS)
-        return to_pandas(fit_and_score_groups(basins, ["fire_id"], replace(SMALL, task_rows=250)))
+        return to_pandas(per_fire_probabilities(basins, replace(SMALL, fire_sample_rows=250)))
 
     least = [(*row[:-1], index % 2) for index, row in enumerate(basin_rows(6, 6, fire=4))]
     together = fit(basin_rows(200, 3), basin_rows(300, 4, fire=2), basin_rows(4, 5, fire=3), least)
-    assert together.groupby("fire_id").is_trained.agg(["all", "count"]).to_numpy().tolist() == [
-        [1, 200],
-        [1, 300],
-        [0, 4],
-        [1, 6],
-    ]
-    assert together.debris_flow_prob.between(0, 1).all()
+    by_fire = together.groupby("fire_id").is_trained.agg(["all", "count"])
+    assert by_fire.to_numpy().tolist() == [[1, 200], [1, 300], [0, 4], [1, 6]]
+    assert together.debris_flow_prob.between(0, 1).equals(together.is_trained)
     for fire in (1, 2):
         assert_skilful(together[together.fire_id == fire])
-    assert_same(together.query("fire_id == 1"), fit(basin_rows(200, 3)), ["huc_id"], 0)
+    monkeypatch.setattr("burnshed.model.per_fire._SCORED_PER_FIT", 70)
+    assert_same(together.query("fire_id == 2"), fit(basin_rows(300, 4, fire=2)), ["huc_id"], 0)
 
 
-def test_one_group_gets_the_model_that_it_would_get_alone(model, training):
-    grouped = fit_and_score_groups(training, ["fire_id"], SMALL).select("huc_id", "debris_flow_prob")
-    assert_same(grouped, model.score(training).select(grouped.columns), ["huc_id"])
+def test_the_model_of_one_fire_agrees_with_that_of_mllib(training):
+    settings = replace(SMALL, trees=200)
+    in_task = to_pandas(per_fire_probabilities(training, settings)).set_index("huc_id").debris_flow_prob
+    by_mllib = to_pandas(
+        CalibratedForest(settings).fit(training, False).score(training)
+    ).set_index("huc_id").debris_flow_prob
+    assert (in_task - by_mllib).abs().mean() < 0.02
 
 
 def test_held_out_labels_never_reach_their_own_predictions(spark):
@@ -189,35 +187,43 @@ def test_folds_without_enough_labels_predict_the_mean(spark):
     assert {row.debris_flow_prob for row in all_held_out.collect()} == {0.5}
 
 
-@pytest.mark.parametrize("calibration", ["sigmoid", "isotonic"])
-def test_a_left_out_basin_does_not_inform_its_own_probability(calibration):
-    rng = np.random.default_rng(3)
-    features = rng.random((60, 4)).astype(np.float32)
-    labels, settings = (features[:, 0] > 0.5).astype(int), replace(SMALL, calibration=calibration, features=("x",))
-
-    def probabilities(labels):
-        examples = {
-            "huc_id": np.arange(60),
-            "fold": np.arange(60) % 3,
-            "features": features[:, :1],
-            "debris_flow": labels,
-        }
-        return held_out_probabilities({"examples": examples, "fold": 0, "batch": 0, "batches": 1}, settings)["prob"]
-
-    before = probabilities(labels)
-    for basin in range(6):
-        after = probabilities(labels ^ (np.arange(60) == basin))
-        assert after[basin] == pytest.approx(before[basin], abs=1e-9)
-        assert not np.allclose(after, before)
+def test_any_number_of_groups_can_be_held_out(spark):
+    plan = fold_plan(spark.range(1_100), F.col("id"))
+    assert plan.agg(F.count("*"), F.count_if("is_test")).first() == (1_100**2, 1_100)
+
+
+@pytest.mark.parametrize(("calibration", "sample_rows"), [("sigmoid", 100), ("isotonic", 25)])
+def test_a_left_out_basin_does_not_inform_its_own_probability(spark, calibration, sample_rows):
+    # Each fire after the first is a copy of it with one label flipped.
+    rows = basin_rows(30, 3)
+    copies = [
+        (row[0], fire, *row[2:-1], row[-1] ^ (index == fire))
+        for fire in range(-1, 12)
+        for index, row in enumerate(rows)
+    ]
+    settings = replace(SMALL, calibration=calibration, fire_sample_rows=sample_rows)
+    found = to_pandas(leave_one_out_probabilities(frame(spark, copies, BASINS), settings))
+    before, *flipped = found.pivot(index="fire_id", columns="huc_id", values="prob").to_numpy()
+    assert all(after[basin] == before[basin] for basin, after in enumerate(flipped))
+    assert sum(not np.allclose(after, before) for after in flipped) >= 7
 
 
 def test_leaving_basins_out_tells_skill_from_noise(spark):
     rng = np.random.default_rng(4)
     noise = [(*row[:-1], int(rng.random() < 0.4)) for row in basin_rows(200, 11, fire=2)]
-    basins = frame(spark, basin_rows(200, 10) + noise + basin_rows(300, 12, fire=3) + basin_rows(5, 13, fire=4), BASINS)
-    skilled, noisy, large, tiny = leave_one_basin_out(basins, SMALL, one_by_one_basins=250).orderBy("fire_id").collect()
-    assert [fire.n_folds for fire in (skilled, noisy, large, tiny)] == [200, 200, 5, 0]
-    assert skilled.auc_roc > 0.85 and large.auc_roc > 0.85 and noisy.auc_roc < 0.62 and tiny.auc_roc is None
+    found = to_pandas(leave_one_out_probabilities(frame(spark, basin_rows(200, 10) + noise, BASINS), SMALL))
+    skilled, noisy = (roc_area(fire.debris_flow, fire.prob) for _, fire in found.groupby("fire_id"))
+    assert skilled > 0.85 and noisy < 0.62
+
+
+def test_every_basin_of_the_archive_is_a_fold_of_its_own(spark, data_dir):
+    settings = ForestSettings(trees=30)
+    cases = to_pandas(leave_one_out_probabilities(models.labelled_archive(Tables(spark, data_dir)), settings))
+    result = to_pandas(models.leave_one_basin_out_cv(spark, data_dir, settings)).set_index("fire_id")
+    assert len(result) == cases.fire_id.nunique()
+    for fire, own in cases.groupby("fire_id"):
+        assert result.n_folds[fire] == result.n_samples[fire] == len(own) >= result.n_modelled[fire]
+        assert result.brier_score[fire] == pytest.approx(((own.prob - own.debris_flow) ** 2).mean(), abs=1e-4)
 
 
 def test_permuting_the_signal_costs_the_most(model, unseen):
@@ -277,7 +283,6 @@ def test_validation_report(spark, data_dir, tmp_path):
     assert report.brier_score == round(((held_out.debris_flow - held_out.debris_flow_prob) ** 2).mean(), 4)
     confusion = pd.crosstab(fitted.debris_flow_pred, fitted.debris_flow).to_numpy().ravel().tolist()
     assert [report.true_negative, report.false_negative, report.false_positive, report.true_positive] == confusion
-    folder = current_version(spark, str(tmp_path))
     for curve in ("roc_curve", "pr_curve"):
-        assert len(pd.read_parquet(f"{folder}/{curve}")) == fitted.debris_flow_prob.nunique() + 1
-    assert pd.read_parquet(f"{folder}/calibration_curve").case_count.sum() == report.n_samples
+        assert len(pd.read_parquet(f"{tmp_path}/{curve}")) == fitted.debris_flow_prob.nunique() + 1
+    assert pd.read_parquet(f"{tmp_path}/calibration_curve").case_count.sum() == report.n_samples
