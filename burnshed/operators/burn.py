@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from burnshed.functions.burn import STANDARD_RANGES, ClassRanges, is_burned, is_severe, nbr, severity_code
 from burnshed.functions.grid import cell_area_km2
 from burnshed.operators.cover import basin_spans
-from burnshed.operators.partitioning import join_lookup
+from burnshed.operators.partitioning import join_in_bands
 from burnshed.operators.raster import Raster, valid_value_sql
 
 # The four band layers. Burn maps are drawn on the grid of the first.
@@ -26,7 +26,7 @@ def band_cells(tiles: DataFrame, grids: DataFrame) -> DataFrame:
     """Unpack band tiles into valid cells that carry the columns of ``grids``. Repeated tiles repeat them."""
     size = BAND_TILE_SIZE
     return (
-        join_lookup(tiles, grids, ["fire_id", "layer"], spread_by=["tile_row", "tile_col"])
+        join_in_bands(tiles, grids, ["fire_id", "layer"], "tile_row", f"(height - 1) div {size}")
         .where(f"tile_row BETWEEN 0 AND (height - 1) div {size} AND tile_col BETWEEN 0 AND (width - 1) div {size}")
         .selectExpr("*", "posexplode(pixels) AS (slot, pixel)")
         .selectExpr(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from burnshed.operators.drainage.neighbours import with_receiver
 from burnshed.operators.drainage.routing import route_flow
 from burnshed.operators.drainage.tiles import DRAINAGE_TILE_SIZE
 from burnshed.operators.raster import CELL, Raster
-from burnshed.operators.regrid import overlay
+from burnshed.operators.regrid import OTHER_HEADER, overlay, with_other_header
 
 # A cell is part of a stream channel if at least this many cells drain through it.
 CHANNEL_CELLS = 100
@@ -59,7 +61,8 @@ def upstream_burn_share(
     tile_size: int = DRAINAGE_TILE_SIZE,
 ) -> DataFrame:
     """For each channel cell, how many contributing cells the burn map covers, and how many burned severely."""
-    mapped = overlay(dem.cells().drop("value"), burn, "dnbr")
+    paired = replace(dem, strips=with_other_header(dem.strips, "row_idx", dem, burn))
+    mapped = overlay(paired.cells(*OTHER_HEADER).drop("value"), burn, "dnbr")
     severe = mapped.withColumn("severe", is_severe(severity_code(F.col("dnbr"), ranges)).cast("float"))
     flow = route_flow(dem, Raster.from_cells(severe, dem.grids.drop("nodata"), "severe"), tile_size)
     return flow.where(F.col("flow_accum") >= threshold).selectExpr(

@@ -30,7 +30,8 @@ def join_lookup(
 
     A lookup below the size limit is broadcast. Beyond it, the rows of a key are salted by the hash
     of ``spread_by``, and a lookup row is copied only for the salts that occur: a hot key spreads
-    over the whole cluster, while a rare key costs a copy or two.
+    over the whole cluster, while a rare key costs a copy or two. Finding those salts takes a second
+    pass over the keys of ``rows``; for rows that are costly to produce, see :func:`join_in_bands`.
     """
     keys = list(keys)
     if is_small(lookup):
@@ -41,6 +42,20 @@ def join_lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_in_bands(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], band: str, last_band: str) -> DataFrame:
+    """An inner :func:`join_lookup` that reads ``rows`` once, for a lookup that knows how far each key's rows extend.
+
+    The SQL ``band`` numbers the parts of a key's rows from 0, and ``last_band`` is the highest number that a lookup
+    row expects. Rows outside that range may be dropped.
+    """
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(keys))
+    salts = SALTS_PER_PARTITION * shuffle_partitions(rows)
+    copies = lookup.selectExpr("*", f"explode(sequence(0, int(least({last_band}, {salts - 1})))) AS _salt")
+    salted = rows.selectExpr("*", f"int(pmod({band}, {salts})) AS _salt")
+    return salted.join(copies.hint("merge"), [*keys, "_salt"]).drop("_salt")
+
+
 def deal(rows: DataFrame, tasks: int = 0) -> DataFrame:
     """Deal rows that are costly to process evenly to all cores, or to ``tasks`` tasks if those are more."""
     return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism))

@@ -8,19 +8,23 @@ strips and tiles with data exist, so cost follows the data and not a raster's de
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from burnshed.functions.grid import HEADER
-from burnshed.operators.partitioning import join_lookup, partition_by_work
+from burnshed.operators.partitioning import join_in_bands, partition_by_work
+from burnshed.workspace import materialize
 
 CELL = ("fire_id", "row_idx", "col_idx")
 STRIP_WIDTH = 16
 TILE_SIZE = 64
 
+# Where headers are too many to broadcast, each is copied once for this many rows of its raster.
+BAND_ROWS = 32
+
 
 def valid_value_sql(value: str) -> str:
     """SQL for a cell's value, or null if it is not finite or equals the header's ``nodata``."""
@@ -64,7 +68,7 @@ class Raster:
     def from_strips(cls, strips: DataFrame, grids: DataFrame, keys: tuple[str, ...] = ("fire_id",)) -> Raster:
         """Attach headers to the result of :func:`pack_strips`."""
         grids = grids.selectExpr(*keys, *HEADER, "nodata" if "nodata" in grids.columns else "float(null) AS nodata")
-        placed = join_lookup(strips, grids, keys, spread_by=["row_idx"])
+        placed = join_in_bands(strips, grids, keys, f"row_idx div {BAND_ROWS}", f"(height - 1) div {BAND_ROWS}")
         return cls(grids, placed.where("row_idx < height AND first_col < width"), keys)
 
     def where(self, header_condition: Column) -> Raster:
@@ -75,6 +79,10 @@ class Raster:
         """These rasters and those of ``other``, whose keys must be different ones."""
         return Raster(self.grids.unionByName(other.grids), self.strips.unionByName(other.strips), self.keys)
 
+    def stored(self) -> Raster:
+        """The same rasters, computed once for several readers."""
+        return replace(self, strips=materialize(self.strips))
+
     def masked_strips(self) -> DataFrame:
         """The strips with null in place of every missing value."""
         is_clean = "array_max(values) - array_min(values) < float('inf') AND array_contains(values, nodata) IS NOT TRUE"
@@ -82,7 +90,14 @@ class Raster:
             "values", F.expr(f"if({is_clean}, values, transform(values, v -> {valid_value_sql('v')}))")
         )
 
-    def listed_cells(self) -> DataFrame:
+    def map_values(self, function: Callable[[Column], Column]) -> Raster:
+        """Replace each valid value by ``function`` of it. Missing cells stay missing, and null makes a cell so."""
+        mapped = F.transform("values", lambda value: F.when(value.isNotNull(), function(value).cast("double")))
+        no_marker = {"nodata": F.lit(None).cast("float")}
+        strips = self.masked_strips().withColumns({"values": mapped, **no_marker})
+        return Raster(self.grids.withColumns(no_marker), strips, self.keys)
+
+    def listed_cells(self, *carried: str) -> DataFrame:
         """Every cell that had a row, with its header and its ``value`` as a double, null for a void."""
         return (
             self.strips.selectExpr("*", "posexplode(values) AS (slot, listed)")
@@ -90,15 +105,16 @@ class Raster:
             .selectExpr(
                 *self.keys,
                 *HEADER,
+                *carried,
                 "row_idx",
                 "first_col + slot AS col_idx",
                 f"double({valid_value_sql('listed')}) AS value",
             )
         )
 
-    def cells(self) -> DataFrame:
-        """The listed cells that have a valid value."""
-        return self.listed_cells().where("value IS NOT NULL")
+    def cells(self, *carried: str) -> DataFrame:
+        """The listed cells that have a valid value, with any further columns of their strips that are ``carried``."""
+        return self.listed_cells(*carried).where("value IS NOT NULL")
 
     def tiles(self, margin: int = 0, size: int = TILE_SIZE) -> Tiles:
         """Regroup into tiles of ``size`` cells a side, each with a copy of the ``margin`` cells around it."""

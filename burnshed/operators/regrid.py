@@ -16,26 +16,34 @@ from pyspark.sql import functions as F
 from burnshed.functions.crs import LONLAT, convert_coordinates, converted_points_sql
 from burnshed.functions.grid import HEADER, METRES_PER_DEGREE, cell_centre, holding_cell
 from burnshed.functions.staging import evaluate
-from burnshed.operators.partitioning import deal, join_lookup
-from burnshed.operators.raster import CELL, STRIP_WIDTH, TILE_SIZE, Raster
+from burnshed.operators.partitioning import deal, is_small, join_in_bands
+from burnshed.operators.raster import BAND_ROWS, CELL, STRIP_WIDTH, TILE_SIZE, Raster, Tiles
 from burnshed.workspace import materialize_measured
 
 OVERVIEW_FACTORS = (2, 4, 8, 16, 32)
+OTHER_HEADER = tuple(f"other_{name}" for name in HEADER)
 
 
-def reproject(raster: Raster, crs: str = LONLAT, cell_size_m: float | None = None) -> Raster:
+def reproject(raster: Raster, crs: str = LONLAT, cell_size_m: float | None = None, bilinear: bool = False) -> Raster:
     """Bring rasters into ``crs``; a new cell takes the value of the source cell that holds its centre.
 
     A raster that is already in ``crs`` keeps its grid. Any other gets square cells of ``cell_size_m``
     (by default its own cell width) with borders on whole multiples of that size.
+
+    With ``bilinear``, values are interpolated as in :func:`resample`, and rasters already in ``crs`` are resampled to
+    any given cell size too. Use that for slopes: copied values leave steps, which make even a plane look steeper.
     """
+
+    def in_place(rasters: Raster) -> Raster:
+        return resample(rasters, cell_size_m) if bilinear and cell_size_m else rasters
+
     kept, moved = raster.where(F.col("crs") == crs), raster.where(F.col("crs") != crs)
     grids, found = materialize_measured(
         _new_grids(_with_target_grid(moved.grids, crs, cell_size_m)), moved=F.count("*")
     )
     if not found["moved"]:
-        return raster
-    merged = kept.union(Raster.from_cells(_warped_cells(moved, crs, cell_size_m), grids, "value"))
+        return in_place(raster)
+    merged = in_place(kept).union(Raster.from_cells(_warped_cells(moved, crs, cell_size_m, bilinear), grids, "value"))
     # A literal CRS lets the optimizer drop later conversions to the same one.
     return replace(merged, grids=merged.grids.withColumn("crs", F.lit(crs)))
 
@@ -58,30 +66,7 @@ def resample(raster: Raster, cell_size_m: float) -> Raster:
         cols=("`left` * dx / new_dx", "(`left` + tile_width) * dx / new_dx"),
     )
     down, across = "(row_idx + 0.5D) * new_dy / dy", "(col_idx + 0.5D) * new_dx / dx"
-    located = candidates.selectExpr(
-        "*",
-        f"floor({down}) AS source_row",
-        f"floor({across}) AS source_col",
-        f"floor({down} - 0.5D) AS north",
-        f"floor({across} - 0.5D) AS west",
-        f"{down} - 0.5D - floor({down} - 0.5D) AS to_south",
-        f"{across} - 0.5D - floor({across} - 0.5D) AS to_east",
-    )
-    corners = {
-        "nw": ("north", "west", "(1 - to_south) * (1 - to_east)"),
-        "ne": ("north", "west + 1", "(1 - to_south) * to_east"),
-        "sw": ("north + 1", "west", "to_south * (1 - to_east)"),
-        "se": ("north + 1", "west + 1", "to_south * to_east"),
-    }
-    total = " + ".join(f"coalesce({name} * {weight}, 0)" for name, (_, _, weight) in corners.items())
-    weights = " + ".join(f"if({name} IS NULL, 0, {weight})" for name, (_, _, weight) in corners.items())
-    blended = f"least(greatest(({total}) / weights, least(nw, ne, sw, se)), greatest(nw, ne, sw, se))"
-    cells = (
-        _within_tile(located)
-        .selectExpr("*", *(f"{tiles.value_sql(row, col)} AS {name}" for name, (row, col, _) in corners.items()))
-        .selectExpr("*", f"{weights} AS weights")
-        .selectExpr("fire_id", "row_idx", "col_idx", f"if(weights > 1e-9, {blended}, null) AS value")
-    )
+    cells = _interpolated(tiles, candidates, down, across)
     return Raster.from_cells(cells, _new_grids(raster.grids.selectExpr("fire_id", *new_grid)), "value")
 
 
@@ -117,14 +102,21 @@ def overviews(raster: Raster, factors: Sequence[int] = OVERVIEW_FACTORS) -> Data
     )
 
 
+def with_other_header(packed: DataFrame, row: str, own: Raster, other: Raster) -> DataFrame:
+    """Attach ``OTHER_HEADER`` to the strips or tiles of ``own``, which start at ``row``, before they are unpacked."""
+    headers = other.grids.select("fire_id", *HEADER).toDF("fire_id", *OTHER_HEADER)
+    if is_small(headers):
+        return packed.join(F.broadcast(headers), "fire_id")
+    headers = headers.join(own.grids.selectExpr("fire_id", f"(height - 1) div {BAND_ROWS} AS last_band"), "fire_id")
+    return join_in_bands(packed, headers, ["fire_id"], f"{row} div {BAND_ROWS}", "last_band").drop("last_band")
+
+
 def overlay(cells: DataFrame, other: Raster, name: str) -> DataFrame:
-    """Give cells (with headers) the value that their fire's other raster has at their centre.
+    """Give cells, with their own and the ``OTHER_HEADER``, the value that the other raster has at their centre.
 
     Cells that find no valid value there are dropped.
     """
-    grids = other.grids.select("fire_id", *(F.col(name).alias(f"other_{name}") for name in HEADER))
-    placed = join_lookup(cells, grids, ["fire_id"], spread_by=["row_idx"])
-    located = convert_coordinates(placed, *cell_centre(), source="crs", target="other_crs")
+    located = convert_coordinates(cells, *cell_centre(), source="crs", target="other_crs")
     row, col = holding_cell("other_")
     probes = located.withColumns({"other_row": row, "other_col": col}).where(
         "other_row BETWEEN 0 AND other_height - 1 AND other_col BETWEEN 0 AND other_width - 1"
@@ -138,7 +130,7 @@ def overlay(cells: DataFrame, other: Raster, name: str) -> DataFrame:
             f"int(other_col - other_col % {STRIP_WIDTH}) AS first_col",
             f"int(other_col % {STRIP_WIDTH}) AS other_slot",
         )
-        .join(strips.hint("shuffle_hash"), strip)
+        .join(strips.hint("merge"), strip)
         .selectExpr(*cells.columns, f"double(other_values[other_slot]) AS {name}")
         .where(f"{name} IS NOT NULL")
     )
@@ -155,9 +147,37 @@ def fill_voids(raster: Raster, fill_value: float) -> Raster:
     return Raster.from_strips(strips.withColumn("values", filled), raster.grids.drop("nodata"))
 
 
-def _warped_cells(raster: Raster, crs: str, cell_size_m: float | None) -> DataFrame:
+def _interpolated(tiles: Tiles, candidates: DataFrame, down: str, across: str) -> DataFrame:
+    """Blend the four source cells around each new centre, which lies ``down`` and ``across`` from the grid's corner."""
+    located = candidates.selectExpr(
+        "*",
+        f"floor({down}) AS source_row",
+        f"floor({across}) AS source_col",
+        f"floor({down} - 0.5D) AS north",
+        f"floor({across} - 0.5D) AS west",
+        f"{down} - 0.5D - floor({down} - 0.5D) AS to_south",
+        f"{across} - 0.5D - floor({across} - 0.5D) AS to_east",
+    )
+    corners = {
+        "nw": ("north", "west", "(1 - to_south) * (1 - to_east)"),
+        "ne": ("north", "west + 1", "(1 - to_south) * to_east"),
+        "sw": ("north + 1", "west", "to_south * (1 - to_east)"),
+        "se": ("north + 1", "west + 1", "to_south * to_east"),
+    }
+    total = " + ".join(f"coalesce({name} * {weight}, 0)" for name, (_, _, weight) in corners.items())
+    weights = " + ".join(f"if({name} IS NULL, 0, {weight})" for name, (_, _, weight) in corners.items())
+    blended = f"least(greatest(({total}) / weights, least(nw, ne, sw, se)), greatest(nw, ne, sw, se))"
+    return (
+        _within_tile(located)
+        .selectExpr("*", *(f"{tiles.value_sql(row, col)} AS {name}" for name, (row, col, _) in corners.items()))
+        .selectExpr("*", f"{weights} AS weights")
+        .selectExpr("fire_id", "row_idx", "col_idx", f"if(weights > 1e-9, {blended}, null) AS value")
+    )
+
+
+def _warped_cells(raster: Raster, crs: str, cell_size_m: float | None, bilinear: bool) -> DataFrame:
     """Let each tile try the new cells within its projected outline, and keep those whose centre it holds."""
-    tiles = raster.tiles()
+    tiles = raster.tiles(margin=int(bilinear))
     # A spare cell on every side allows for the curve between the outline's points.
     outline = _outline_sql("`left` - 1", "top - 1", "tile_width + 2", "tile_height + 2", steps="2")
     candidates = _new_cells(
@@ -168,6 +188,8 @@ def _warped_cells(raster: Raster, crs: str, cell_size_m: float | None) -> DataFr
         cols=("(array_min(reach.x) - new_x0) / new_dx", "(array_max(reach.x) - new_x0) / new_dx"),
     )
     located = convert_coordinates(candidates, *cell_centre("new_"), source=crs, target="crs")
+    if bilinear:
+        return _interpolated(tiles, evaluate(located, down="(y0 - y) / dy", across="(x - x0) / dx"), "down", "across")
     source_row, source_col = holding_cell()
     value_type = raster.strips.schema["values"].dataType.elementType
     return (

@@ -15,7 +15,7 @@ from burnshed.functions.staging import evaluate
 from burnshed.operators.cover import basin_spans
 from burnshed.operators.ordering import IN_MEMORY_VALUES, aggregate_with_percentiles, estimate_percentiles
 from burnshed.operators.raster import CELL, Raster, Tiles
-from burnshed.operators.regrid import overlay
+from burnshed.operators.regrid import OTHER_HEADER, overlay, with_other_header
 from burnshed.workspace import checkpoint, materialize, materialize_measured
 
 SLOPE_PERCENTILES = (50, 75, 90)
@@ -34,10 +34,7 @@ def slope(dem: Raster) -> DataFrame:
     Differences are central, and one-sided at the grid's edge. They don't read the cell itself, so a
     lone void inside the raster still gets a slope.
     """
-    cells = _with_slope(dem.tiles(margin=1).with_columns(ground_cell_size()).positions())
-    return cells.where("grad_x IS NOT NULL AND grad_y IS NOT NULL").select(
-        *CELL, *HEADER, "grad_x", "grad_y", "slope_deg"
-    )
+    return _sloping_cells(dem.tiles(margin=1))
 
 
 def aspect(dem: Raster) -> DataFrame:
@@ -111,7 +108,9 @@ def slope_by_severity(
     dem: Raster, burn: Raster, ranges: ClassRanges = STANDARD_RANGES, in_memory_values: int = IN_MEMORY_VALUES
 ) -> DataFrame:
     """Count, mean and exact 90th percentile of the slopes that lie on each severity class of each fire."""
-    cells = overlay(slope(dem), burn, "dnbr").select(
+    tiles = dem.tiles(margin=1)
+    slopes = _sloping_cells(replace(tiles, rows=with_other_header(tiles.rows, "top", dem, burn)), *OTHER_HEADER)
+    cells = overlay(slopes, burn, "dnbr").select(
         "fire_id",
         severity_code(F.col("dnbr"), ranges).alias("severity_code"),
         "slope_deg",
@@ -145,6 +144,13 @@ def _slope_fractions(percentiles: Sequence[float]) -> dict[str, float]:
     return {f"slope_p{percentile:g}".replace(".", "_"): percentile / 100 for percentile in percentiles}
 
 
+def _sloping_cells(tiles: Tiles, *carried: str) -> DataFrame:
+    cells = _with_slope(tiles.with_columns(ground_cell_size()).positions())
+    return cells.where("grad_x IS NOT NULL AND grad_y IS NOT NULL").select(
+        *CELL, *HEADER, *carried, "grad_x", "grad_y", "slope_deg"
+    )
+
+
 def _with_slope(positions: DataFrame) -> DataFrame:
     at = Tiles.neighbour_sql
     steps = positions.selectExpr(

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from burnshed.functions.burn import severity_code
 from burnshed.functions.crs import ALBERS, LONLAT
 from burnshed.functions.grid import cell_centre
 from burnshed.operators.burn import BANDS, band_cells
@@ -14,10 +16,10 @@ from burnshed.operators.ordering import estimate_percentiles
 from burnshed.operators.profile import profile_rasters
 from burnshed.operators.raster import CELL, Raster
 from burnshed.operators.regrid import OVERVIEW_FACTORS, fill_voids, overviews, reproject, resample
-from burnshed.sinks.rasters import read_tiles, write_cells, write_tile_pyramid
+from burnshed.sinks.rasters import TileFormat, read_tiles, write_cells, write_tile_pyramid
 from burnshed.sources.rasters import read_burn, read_dem, read_grids
 from burnshed.sources.tables import Tables
-from burnshed.workspace import fresh_folder
+from burnshed.workspace import concurrently, fresh_folder, temporary_stages
 
 COMMON_CELL_SIZE_M = 30.0
 
@@ -43,8 +45,7 @@ def dem_ingest(
     cell_size_m: float | None = None,
 ) -> DataFrame:
     """Store the elevation rasters in one CRS, optionally resampled to one cell size."""
-    dem = reproject(read_dem(Tables(spark, data_dir)), crs)
-    dem = resample(dem, cell_size_m) if cell_size_m else dem
+    dem = reproject(read_dem(Tables(spark, data_dir)), crs, cell_size_m, bilinear=cell_size_m is not None)
     return _store(dem, "elevation", crs, output_dir or fresh_folder(spark, "dem"))
 
 
@@ -101,6 +102,40 @@ def tiled_raster_export(spark: SparkSession, data_dir: str, output_dir: str | No
     )
 
 
+def burn_raster_export(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    dnbr_format: TileFormat = TileFormat("int16", nodata=-9999, tile_size=256),
+    severity_format: TileFormat = TileFormat("int8", nodata=-128, tile_size=256),
+) -> DataFrame:
+    """Publish the burn maps as the pyramids ``dnbr`` and ``severity``, and describe each tile as it reads back."""
+    output_dir = output_dir or fresh_folder(spark, "burn-tiles")
+
+    def published(product: str, raster: Raster, layout: TileFormat) -> DataFrame:
+        write_tile_pyramid(raster, f"{output_dir}/{product}", layout)
+        return read_tiles(spark, f"{output_dir}/{product}").withColumn("product", F.lit(product))
+
+    with temporary_stages(spark):
+        burn = read_burn(Tables(spark, data_dir)).stored()
+        dnbr, severity = concurrently(
+            spark,
+            partial(published, "dnbr", burn, dnbr_format),
+            partial(published, "severity", burn.map_values(severity_code), severity_format),
+        )
+    tile = ("fire_id", "product", "factor", "tile_row", "tile_col", "stored_type")
+    return (
+        dnbr.unionByName(severity)
+        .selectExpr(*tile, "nodata", "explode(values) AS value")
+        .where("value != nodata")
+        .groupBy(*tile)
+        .agg(
+            F.count("*").alias("valid_cells"),
+            *(F.expr(f"{figure}(value + 0) AS {figure}_value") for figure in ("min", "max", "sum")),
+        )
+    )
+
+
 def _store(raster: Raster, name: str, crs: str, output_dir: str) -> DataFrame:
     axes = ("longitude", "latitude") if crs == LONLAT else ("x", "y")
     centre = (coordinate.alias(axis) for coordinate, axis in zip(cell_centre(), axes))

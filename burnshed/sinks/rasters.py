@@ -3,91 +3,122 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from burnshed.functions.grid import HEADER, HEADER_SCHEMA
 from burnshed.operators.profile import profile_rasters
 from burnshed.operators.raster import Raster
 from burnshed.operators.regrid import OVERVIEW_FACTORS, overviews
-from burnshed.sinks.versions import current_version, new_version
-from burnshed.workspace import concurrently
+from burnshed.sinks.files import read_text, write_text
+from burnshed.sinks.publishing import publishing, require_published
+from burnshed.workspace import concurrently, store
 
 logger = logging.getLogger(__name__)
 
-EXPORT_TILE_SIZE = 512
-EXPORT_NODATA = -9999.0
+# The types in which tiles can be stored, with their names in Spark.
+STORED_TYPES = {"int8": "tinyint", "int16": "smallint", "int32": "int", "float32": "float", "float64": "double"}
 
 _LEVEL = ("fire_id", "factor")
-_LEVEL_SCHEMA = f"fire_id bigint, factor int, {HEADER_SCHEMA}, nodata float"
+_LEVEL_SCHEMA = f"fire_id bigint, factor int, {HEADER_SCHEMA}, stored_type string, nodata double"
 _FRAME = ("tile_row", "tile_col", "top", "left", "tile_height", "tile_width")
 # Readers decode a whole row group at once, so it holds only this many tiles.
 _TILES_PER_ROW_GROUP = 64
 
 
+@dataclass(frozen=True)
+class TileFormat:
+    """How a pyramid is stored. ``nodata`` marks void cells, and must be a value of ``stored_type``."""
+
+    stored_type: str = "float32"
+    nodata: float = -9999
+    tile_size: int = 512
+    factors: tuple[int, ...] = OVERVIEW_FACTORS
+    compression: str = "zstd"
+
+    def __post_init__(self) -> None:
+        if self.stored_type not in STORED_TYPES:
+            raise ValueError(f"The stored type must be one of {list(STORED_TYPES)}; got {self.stored_type!r}.")
+        if np.float64(self.nodata).astype(self.stored_type).item() != self.nodata:
+            raise ValueError(f"The void marker {self.nodata} is no value of type {self.stored_type}.")
+
+    @property
+    def is_whole(self) -> bool:
+        """Whether values are stored as whole numbers."""
+        return self.stored_type.startswith("int")
+
+    def stored(self, value: Column) -> Column:
+        """A value as it is stored, whole numbers cut toward zero. It is null if it does not fit or is the marker."""
+        return F.nullif(value.try_cast(STORED_TYPES[self.stored_type]), F.lit(self.nodata))
+
+
 def write_cells(cells: DataFrame, grids: DataFrame, value: str, path: str) -> DataFrame:
     """Publish ``cells``, ``grids`` and a ``profile`` of each raster's shape and range; return the stored cells."""
     spark, totals = cells.sparkSession, Observation()
-    with new_version(spark, path) as folder:
-        headers = grids.select("fire_id", *HEADER)
-        concurrently(
-            spark, lambda: cells.write.parquet(f"{folder}/cells"), lambda: headers.write.parquet(f"{folder}/grids")
+    with publishing(spark, path, "cells", "grids", "profile") as draft:
+        written = concurrently(
+            spark,
+            lambda: store(grids.select("fire_id", *HEADER), f"{draft}/grids"),
+            lambda: store(cells, f"{draft}/cells"),
         )
-        stored = spark.read.schema(cells.schema).parquet(f"{folder}/cells")
-        profile = profile_rasters(spark.read.schema(headers.schema).parquet(f"{folder}/grids"), stored, value)
         figures = (
             "count(*) AS rasters",
             "sum(valid_cells) AS cells",
             "min(min_value) AS least",
             "max(max_value) AS greatest",
         )
-        profile.observe(totals, *map(F.expr, figures)).write.parquet(f"{folder}/profile")
-    logger.info("Stored %s: %s. Each raster is described in %s/profile.", value, totals.get, folder)
-    return stored
-
-
-def write_tile_pyramid(
-    raster: Raster,
-    path: str,
-    tile_size: int = EXPORT_TILE_SIZE,
-    factors: Sequence[int] = OVERVIEW_FACTORS,
-    nodata: float = EXPORT_NODATA,
-    compression: str = "zstd",
-) -> None:
-    """Publish a raster (factor 1) and its overviews as tiles of 32-bit floats, split by factor.
-
-    Every tile repeats the header of its level, so a client needs nothing else to place it.
+        profile_rasters(*written, value).observe(totals, *map(F.expr, figures)).write.parquet(f"{draft}/profile")
+    logger.info("Stored %s: %s. Each raster is described in %s/profile.", value, totals.get, path)
+    return spark.read.schema(cells.schema).parquet(f"{path}/cells")
+
+
+def write_tile_pyramid(raster: Raster, path: str, layout: TileFormat = TileFormat()) -> None:
+    """Publish a raster (factor 1) and its overviews as ``tiles``, split by factor, with their ``grids``.
+
+    Overviews average the stored values; whole numbers are rounded with halves away from zero. Every tile repeats
+    the header, type and void marker of its level, so a client needs nothing else to place and read it.
     """
-    spark, void = raster.grids.sparkSession, F.lit(nodata).cast("float")
-    levels = raster.grids.withColumn("factor", F.explode(F.lit([1, *factors]))).withColumns(
+    spark, void = raster.grids.sparkSession, F.lit(layout.nodata).cast(STORED_TYPES[layout.stored_type])
+    raster = raster.map_values(layout.stored)
+    levels = raster.grids.withColumn("factor", F.explode(F.lit([1, *layout.factors]))).withColumns(
         {
             **{size: F.col(size) * F.col("factor") for size in ("dx", "dy")},
             **{extent: F.ceil(F.col(extent) / F.col("factor")).cast("int") for extent in ("width", "height")},
-            "nodata": void,
         }
     )
-    pyramid = Raster(levels, raster.strips.withColumn("factor", F.lit(1)), _LEVEL)
-    if factors:
-        coarse = Raster.from_cells(overviews(raster, factors), levels, "float(value)", _LEVEL)
-        pyramid = Raster(levels, pyramid.strips.unionByName(coarse.strips), _LEVEL)
+    strips = raster.strips.withColumn("factor", F.lit(1))
+    if layout.factors:
+        means = overviews(raster, layout.factors)
+        strips = strips.unionByName(
+            Raster.from_cells(means, levels, "round(value)" if layout.is_whole else "value", _LEVEL).strips
+        )
     values = F.concat(
-        F.transform("values", lambda value: F.coalesce(value.cast("float"), void)),
+        F.transform("values", lambda value: F.coalesce(layout.stored(value), void)),
         F.array_repeat(void, F.expr("tile_height * tile_width - size(values)")),
     )
-    tiles = pyramid.tiles(size=tile_size).rows.where("array_max(values) IS NOT NULL")
-    tiles = tiles.select(*_LEVEL, *HEADER, void.alias("nodata"), *_FRAME, values.alias("values"))
+    level = (*_LEVEL, *HEADER, F.lit(layout.stored_type).alias("stored_type"), void.cast("double").alias("nodata"))
+    tiles = Raster(levels, strips, _LEVEL).tiles(size=layout.tile_size).rows.where("array_max(values) IS NOT NULL")
+    tiles = tiles.select(*level, *_FRAME, values.alias("values"))
     writer = tiles.sortWithinPartitions("factor", "fire_id", "tile_row", "tile_col").write.partitionBy("factor")
-    writer = writer.option("parquet.block.row.count.limit", _TILES_PER_ROW_GROUP).option("compression", compression)
-    with new_version(spark, path) as folder:
-        concurrently(spark, lambda: writer.parquet(f"{folder}/tiles"), lambda: levels.write.parquet(f"{folder}/grids"))
+    writer = writer.option("parquet.block.row.count.limit", _TILES_PER_ROW_GROUP)
+    with publishing(spark, path, "tiles", "grids", "stored_type") as draft:
+        concurrently(
+            spark,
+            lambda: writer.parquet(f"{draft}/tiles", compression=layout.compression),
+            lambda: levels.select(*level).write.parquet(f"{draft}/grids"),
+        )
+        write_text(spark, f"{draft}/stored_type", layout.stored_type)
 
 
 def read_tiles(spark: SparkSession, path: str) -> DataFrame:
     """The tiles of a published pyramid. Filters on ``factor``, ``fire_id`` and the tile indexes reach the files."""
-    schema = f"{_LEVEL_SCHEMA}, {', '.join(f'`{name}` int' for name in _FRAME)}, `values` array<float>"
-    return spark.read.schema(schema).parquet(f"{current_version(spark, path)}/tiles")
+    require_published(spark, path)
+    values = f"`values` array<{STORED_TYPES[read_text(spark, f'{path}/stored_type')]}>"
+    schema = ", ".join([_LEVEL_SCHEMA, *(f"`{name}` int" for name in _FRAME), values])
+    return spark.read.schema(schema).parquet(f"{path}/tiles")
 
 
 def read_tile_cells(spark: SparkSession, path: str, factor: int = 1) -> DataFrame:
@@ -105,5 +136,5 @@ def read_tile_cells(spark: SparkSession, path: str, factor: int = 1) -> DataFram
 
 def read_tile_raster(spark: SparkSession, path: str, factor: int = 1) -> Raster:
     """One level of a published pyramid, as input for the raster operators."""
-    grids = spark.read.schema(_LEVEL_SCHEMA).parquet(f"{current_version(spark, path)}/grids")
+    grids = spark.read.schema(_LEVEL_SCHEMA).parquet(f"{path}/grids")
     return Raster.from_cells(read_tile_cells(spark, path, factor), grids.where(F.col("factor") == factor), "value")

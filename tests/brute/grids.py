@@ -29,11 +29,24 @@ class Grid:
         inside = (rows >= 0) & (rows < height) & (cols >= 0) & (cols < width)
         return np.where(inside, self.values[(rows * inside).astype(int), (cols * inside).astype(int)], np.nan)
 
-    def sampled_on(self, other):
+    def blended_at(self, rows, cols):
+        total, weights = np.zeros(rows.shape), np.zeros(rows.shape)
+        for row in (np.floor(rows), np.floor(rows) + 1):
+            for col in (np.floor(cols), np.floor(cols) + 1):
+                value = self.at(row, col)
+                weight = (1 - abs(rows - row)) * (1 - abs(cols - col)) * ~np.isnan(value)
+                total, weights = total + weight * np.nan_to_num(value), weights + weight
+        return total / np.where(weights > 1e-9, weights, np.nan)
+
+    def sampled_on(self, other, bilinear=False):
         x, y = convert(*other.centres(), other.crs, self.crs)
-        return self.at(np.floor((self.y0 - y) / self.dy), np.floor((x - self.x0) / self.dx))
+        rows, cols, (height, width) = (self.y0 - y) / self.dy, (x - self.x0) / self.dx, self.values.shape
+        if not bilinear:
+            return self.at(np.floor(rows), np.floor(cols))
+        inside = (rows >= 0) & (rows < height) & (cols >= 0) & (cols < width)
+        return np.where(inside, self.blended_at(rows - 0.5, cols - 0.5), np.nan)
 
-    def reprojected(self, crs="EPSG:4326", size=None, spare=0):
+    def reprojected(self, crs="EPSG:4326", size=None, spare=0, bilinear=False):
         if self.crs == crs:
             return self
         size, (height, width) = size or self.dx / 111000, self.values.shape
@@ -43,7 +56,7 @@ class Grid:
         west, north = math.floor(x.min() / size) - spare, math.ceil(y.max() / size) + spare
         shape = north - math.floor(y.min() / size) + spare, math.ceil(x.max() / size) - west + spare
         target = Grid(np.empty(shape), crs, west * size, north * size, size, size)
-        target.values = self.sampled_on(target)
+        target.values = self.sampled_on(target, bilinear)
         return target
 
     def resampled(self, metres):
@@ -54,13 +67,7 @@ class Grid:
             return offsets[offsets < cells * step] / step - 0.5
 
         rows, cols = np.meshgrid(centres(height, self.dy), centres(width, self.dx), indexing="ij")
-        total, weights = np.zeros(rows.shape), np.zeros(rows.shape)
-        for row in (np.floor(rows), np.floor(rows) + 1):
-            for col in (np.floor(cols), np.floor(cols) + 1):
-                value = self.at(row, col)
-                weight = (1 - abs(rows - row)) * (1 - abs(cols - col)) * ~np.isnan(value)
-                total, weights = total + weight * np.nan_to_num(value), weights + weight
-        return Grid(total / np.where(weights > 1e-9, weights, np.nan), self.crs, self.x0, self.y0, size, size)
+        return Grid(self.blended_at(rows, cols), self.crs, self.x0, self.y0, size, size)
 
     def slope(self):
         if min(self.values.shape) < 2:

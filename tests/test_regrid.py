@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from burnshed.functions.crs import convert_coordinates, converted_points_sql
 from burnshed.operators.raster import Raster
 from burnshed.operators.regrid import fill_voids, overviews, reproject, resample
+from burnshed.operators.terrain import slope
 from burnshed.plans import rasters
-from burnshed.sinks.versions import current_version
 from burnshed.sources.rasters import read_grids
 from burnshed.sources.tables import Tables
 from tests.brute.geodesy import convert
@@ -69,8 +69,7 @@ def test_unsupported_crs_fails(spark, tmp_path):
 def test_ingest_stores_cells_headers_and_profile(spark, data_dir, world, tmp_path, job, layer, name):
     grids = world.grids(layer, True)
     assert_same(job(spark, data_dir, str(tmp_path)), located_cells(grids, ["longitude", "latitude"], name), CELL, 1e-13)
-    folder = current_version(spark, str(tmp_path))
-    stored = pd.read_parquet(f"{folder}/grids").merge(pd.read_parquet(f"{folder}/profile"))
+    stored = pd.read_parquet(tmp_path / "grids").merge(pd.read_parquet(tmp_path / "profile"))
     assert {row.fire_id: (row.x0, row.y0, (row.height, row.width), row.valid_cells) for row in stored.itertuples()} == {
         fire: (grid.x0, grid.y0, grid.values.shape, np.isfinite(grid.values).sum()) for fire, grid in grids.items()
     }
@@ -170,3 +169,17 @@ def test_overviews_average_cells_and_not_finer_means(spark):
         "factor", "valid_cells", "value"
     )
     assert sorted(map(tuple, coarse.collect())) == [(3, 1, 100.0), (3, 3, 4.0), (4, 4, 28.0)]
+
+
+def test_a_plane_keeps_its_slope_from_any_grid(spark):
+    def plane(crs, size):
+        (x0,), (y0,) = convert([-120.0], [40.0], "EPSG:4326", crs)
+        grid = Grid(np.empty((70, 90)), crs, float(x0), float(y0), size, size)
+        x, y = convert(*grid.centres(), crs, "EPSG:5070")
+        grid.values = np.tan(np.radians(20)) * (0.6 * (x - x.mean()) + 0.8 * (y - y.mean()))
+        return grid
+
+    sources = [("EPSG:4326", 1 / 2048), ("EPSG:4326", 1 / 4096), ("EPSG:32611", 45.0), ("EPSG:5070", 40.0)]
+    dem = raster(spark, {fire: plane(*source) for fire, source in enumerate(sources)})
+    slopes = to_pandas(slope(reproject(dem, "EPSG:5070", 30, bilinear=True))).groupby("fire_id").slope_deg
+    assert slopes.quantile([0.2, 0.9]).tolist() == pytest.approx([20] * 2 * len(sources), abs=0.01)
