@@ -5,11 +5,14 @@ edges join neighbouring cells at the higher of their two elevations, and every e
 the *ocean*. Each tile shrinks its graph to the seam cells; blocks of tiles then shrink theirs to
 the seams between blocks, and so on until only the ocean is left. Levels are handed back down the
 same way. This is the spill graph of Barnes (2016), merged in stages: the number of passes grows
-with the logarithm of a raster's side, whatever the shape of its depressions.
+with the logarithm of a raster's side, whatever the shape of its depressions. Where even the seams
+between the largest blocks are too many for a task, Spark first thins them out across the cluster.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 from burnshed.operators.arrays import Arrays, map_groups, map_rows
 from burnshed.operators.drainage.tiles import (
     DRAINAGE_TILE_SIZE,
+    ROW_UNIT,
     TILE,
     Tile,
     deliver,
@@ -26,6 +30,7 @@ from burnshed.operators.drainage.tiles import (
     on_seam,
     settle_seams,
 )
+from burnshed.operators.partitioning import join_lookup
 from burnshed.operators.raster import Raster
 from burnshed.workspace import checkpoint, materialize, materialize_measured
 
@@ -33,7 +38,12 @@ OCEAN = -1
 
 # A block is this many smaller blocks, or tiles, wide and high.
 BLOCK_SIDE = 4
+# A block's edges grow with its side, so blocks grow only this often.
+BLOCK_STAGES = 3
+# The most edges between such blocks that a task is given.
+TASK_EDGES = 2_000_000
 
+_BLOCK = (*TILE, "tile_size", "block_size", "height", "width")
 _EDGE_COLUMNS = "a bigint, b bigint, level double"
 
 
@@ -112,32 +122,57 @@ def _with_spill_levels(tiles: DataFrame) -> DataFrame:
     levels = top_stage.drop("anchor")
     for stage in reversed(lower_stages):
         anchors = levels.selectExpr("fire_id", "cell AS anchor", "level AS anchor_level")
-        # Most cells of a raster may hang on the ocean, so those stay out of the join.
-        coastal, inland = stage.where(F.col("anchor") == OCEAN), stage.where(F.col("anchor") != OCEAN)
-        inland = inland.join(anchors, ["fire_id", "anchor"]).withColumn("level", F.greatest("level", "anchor_level"))
-        levels = levels.union(materialize(coastal.select(levels.columns).union(inland.select(levels.columns))))
+        hung = join_lookup(stage, anchors, ["fire_id", "anchor"], spread_by=["cell"], how="left")
+        hung = hung.withColumn("level", F.greatest("level", "anchor_level"))
+        levels = levels.union(materialize(hung.select(levels.columns)))
     return deliver(tiles, levels, "spill")
 
 
-def _merge_blocks(tiles: DataFrame) -> list[DataFrame]:
-    """Contract ever larger blocks. Returns per stage each merged ``cell``, its ``anchor`` and its floor ``level``."""
-    block = [*TILE, "tile_size", "block_size", "height", "width"]
+def _merge_blocks(tiles: DataFrame) -> Iterator[DataFrame]:
+    """Contract ever larger blocks. Yields per stage each merged ``cell``, its ``anchor`` and its floor ``level``."""
     next_block = {
         "tile_row": F.expr(f"int(tile_row div {BLOCK_SIDE})"),
         "tile_col": F.expr(f"int(tile_col div {BLOCK_SIDE})"),
         "block_size": F.col("block_size") * BLOCK_SIDE,
     }
-    edges = map_rows(tiles.selectExpr("*", "bigint(tile_size) AS block_size"), _seam_edges, block, _EDGE_COLUMNS)
-    stages = []
-    while True:
-        blocks = map_groups(edges.withColumns(next_block), _contract_block, block, f"{_EDGE_COLUMNS}, merged boolean")
+    whole_raster = {"tile_row": F.lit(0), "tile_col": F.lit(0), "block_size": F.lit(ROW_UNIT)}
+    edges = map_rows(tiles.selectExpr("*", "bigint(tile_size) AS block_size"), _seam_edges, _BLOCK, _EDGE_COLUMNS)
+    for stage in count():
+        edges = edges.withColumns(next_block if stage < BLOCK_STAGES else whole_raster)
+        if stage >= BLOCK_STAGES and not edges.groupBy("fire_id").count().where(f"count > {TASK_EDGES}").isEmpty():
+            merged, edges = _thin_out(edges, seed=stage)
+            yield merged
+            continue
+        blocks = map_groups(edges, _contract_block, _BLOCK, f"{_EDGE_COLUMNS}, merged boolean")
         blocks, remaining = materialize_measured(blocks, edges=F.count_if(~F.col("merged")))
-        stages.append(blocks.where("merged").selectExpr("fire_id", "tile_size", "a AS cell", "b AS anchor", "level"))
+        yield blocks.where("merged").selectExpr("fire_id", "tile_size", "a AS cell", "b AS anchor", "level")
         if not remaining["edges"]:
-            return stages
+            return
         edges = blocks.where("NOT merged").drop("merged")
 
 
+def _thin_out(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The step of :func:`contract` as joins. Returns the merged cells, about one in four, and the remaining edges.
+
+    A coin decides which cells stay, and the others merge only into those, so that no chains form.
+    """
+
+    def moves(cell: str) -> str:
+        return f"({cell} != {OCEAN} AND xxhash64({cell}, {seed}) < 0)"
+
+    ends = edges.selectExpr("*", "inline(array(struct(a AS cell, b AS anchor), struct(b AS cell, a AS anchor)))")
+    lowest = F.expr(f"min(struct(level, {moves('anchor')} AS is_blocked, anchor)) AS lowest")
+    choices = ends.where(moves("cell")).groupBy("fire_id", "tile_size", "cell").agg(lowest)
+    merged = choices.where("NOT lowest.is_blocked").selectExpr("* EXCEPT (lowest)", "lowest.anchor", "lowest.level")
+    merged = materialize(merged)
+    for end, other in (("a", "b"), ("b", "a")):
+        anchors = merged.selectExpr("fire_id", f"cell AS {end}", "anchor")
+        renamed = join_lookup(edges, anchors, ["fire_id", end], spread_by=[other], how="left")
+        edges = renamed.withColumn(end, F.coalesce("anchor", end)).drop("anchor")
+    pairs = edges.where("a != b").groupBy(*_BLOCK, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return merged, materialize(pairs.agg(F.min("level").alias("level")))
+
+
 def _contract_tile(tile: Tile) -> tuple[np.ndarray, np.ndarray, Edges]:
     """Contract a tile to its seam cells and the ocean, which is the node after the last slot."""
     once = tile.valid[tile.around] & ((tile.steps > 0) | ~tile.is_own[tile.around])

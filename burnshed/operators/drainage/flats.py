@@ -7,6 +7,8 @@ next to a change take part in a pass.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -19,18 +21,24 @@ from burnshed.operators.drainage.tiles import (
     DRAINAGE_TILE_SIZE,
     TILE,
     Tile,
+    addressed,
     deliver,
     drainage_tiles,
     mailboxes,
     settle_seams,
 )
-from burnshed.operators.partitioning import join_lookup
+from burnshed.operators.partitioning import broadcast_if_small, join_lookup
 from burnshed.operators.raster import Raster
 from burnshed.workspace import materialize, materialize_measured
 
+logger = logging.getLogger(__name__)
+
 UNREACHED = 1 << 60
 
-_SEAM_COLUMNS = "cell bigint, to_low bigint, from_high bigint, flat_id bigint, farthest bigint"
+_SEAM_COLUMNS = "cell bigint, to_low bigint, from_high bigint, flat_id bigint, farthest bigint, changed boolean"
+_STATE = ("to_low", "from_high", "flat_id")
+# The log is folded into one table after this many passes, which keeps the plans small.
+_PASSES_PER_LOG = 32
 
 
 class Flats(NamedTuple):
@@ -60,30 +68,35 @@ def resolve_flats(dem: Raster, tile_size: int = DRAINAGE_TILE_SIZE) -> DataFrame
 def with_flat_seams(tiles: DataFrame) -> DataFrame:
     """Attach the final distances of the seam cells at which level ground crosses from tile to tile.
 
-    Distances and ids only ever fall, so the exchange always ends, and only when it is complete.
+    Distances and ids only ever fall, so the exchange always ends, and only when it is complete. A pass moves and
+    writes only the tiles that it wakes; a cell's state is its latest entry in the log of all passes.
     """
 
-    def seam_cells(of: DataFrame) -> DataFrame:
-        return map_rows(of, _level_seam_cells, ["fire_id", "tile_size"], _SEAM_COLUMNS)
-
-    state = ("to_low", "from_high", "flat_id")
-    known = seam_cells(tiles).withColumn("changed", F.lit(True))
-    while True:
-        known, counts = materialize_measured(known, changes=F.count_if("changed"))
-        if not counts["changes"]:
-            break
-        mail = mailboxes(known.drop("farthest"), "flats")
-        woken = tiles.join(mail.where("exists(flats, seam -> seam.changed AND NOT seam.is_own)"), list(TILE))
-        fresh = seam_cells(woken).select("fire_id", "cell", F.struct(*state, "farthest").alias("new"))
-        known = known.join(fresh, ["fire_id", "cell"], "left").selectExpr(
-            "fire_id",
-            "tile_size",
-            "cell",
-            f"({' OR '.join(f'new.{name} < {name}' for name in state)}) IS TRUE AS changed",
-            *(f"coalesce(new.{name}, {name}) AS {name}" for name in (*state, "farthest")),
-        )
+    def seam_cells(of: DataFrame, number: int) -> tuple[DataFrame, int]:
+        cells = map_rows(of, _level_seam_cells, ["fire_id", "tile_size"], _SEAM_COLUMNS)
+        cells, found = materialize_measured(cells.withColumn("pass", F.lit(number)), changes=F.count_if("changed"))
+        return cells, found["changes"]
+
+    def latest(entries: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
+        return entries.groupBy(*keys, "cell").agg(*(F.max_by(name, "pass").alias(name) for name in fields))
+
+    def current(log: DataFrame) -> DataFrame:
+        return materialize(latest(log, ["fire_id", "tile_size"], [*_STATE, "farthest", "changed", "pass"]))
+
+    frontier, changes = seam_cells(tiles, 0)
+    log, passes = frontier, 0
+    while changes:
+        passes += 1
+        woken = addressed(frontier.where("changed")).where("NOT is_own").select(*TILE).distinct()
+        woken = broadcast_if_small(materialize(woken))
+        letters = latest(addressed(log).join(woken, list(TILE), "left_semi"), [*TILE, "is_own"], _STATE)
+        informed = tiles.join(woken, list(TILE), "left_semi").join(mailboxes(letters, "flats"), list(TILE))
+        frontier, changes = seam_cells(informed, passes)
+        log = (log if passes % _PASSES_PER_LOG else current(log)).unionByName(frontier)
+    logger.info("The flats across seams settled in %d passes.", passes)
+    known = current(log).drop("changed", "pass")
     extents = known.groupBy("fire_id", "flat_id").agg(F.max("farthest").alias("farthest"))
-    settled = join_lookup(known.drop("farthest", "changed"), extents, ["fire_id", "flat_id"], spread_by=["cell"])
+    settled = join_lookup(known.drop("farthest"), extents, ["fire_id", "flat_id"], spread_by=["cell"])
     return deliver(tiles, materialize(settled), "flats")
 
 
@@ -134,10 +147,11 @@ def _level_seam_cells(row: Arrays) -> Arrays:
     tile = Tile(row)
     surface = filled_surface(tile)
     slots = tile.own[((surface[tile.around] == surface[tile.own]) & ~tile.is_own[tile.around]).any(axis=0)]
-    return {
-        "cell": tile.cell[slots],
-        **{name: values[slots] for name, values in find_flats(tile, surface)._asdict().items()},
-    }
+    found, earlier = find_flats(tile, surface)._asdict(), np.full((len(_STATE), surface.size), -1)
+    if received := tile.received("flats"):
+        earlier[:, received[0]] = [received[1][name] for name in _STATE]
+    changed = (earlier != [found[name] for name in _STATE]).any(axis=0)
+    return {name: values[slots] for name, values in {"cell": tile.cell, "changed": changed, **found}.items()}
 
 
 def _flat_cells(row: Arrays) -> Arrays:

@@ -26,6 +26,7 @@ from burnshed.operators.drainage.tiles import (
     drainage_tiles,
     settle_seams,
 )
+from burnshed.operators.partitioning import join_lookup
 from burnshed.operators.raster import Raster
 from burnshed.workspace import materialize_measured
 
@@ -86,7 +87,7 @@ def _with_entries(tiles: DataFrame) -> DataFrame:
             return deliver(tiles, entries, "entries")
         moving = entries.where("is_open")
         onward = entries.selectExpr("fire_id", "cell AS target", "struct(target, steps, is_open) AS next")
-        advanced = moving.join(onward, ["fire_id", "target"]).selectExpr(
+        advanced = join_lookup(moving, onward, ["fire_id", "target"], spread_by=["cell"]).selectExpr(
             "fire_id", "tile_size", "cell", "next.target", "steps + next.steps AS steps", "next.is_open", *loads
         )
         handed_on = moving.selectExpr("fire_id", "target AS cell", *loads)

@@ -85,13 +85,12 @@ def settle_seams(tiles: DataFrame, dem: Raster, size: int, *phases: Callable[[Da
     return tiles.where(~has_seams).unionByName(joined, allowMissingColumns=True)
 
 
-def mailboxes(seam_cells: DataFrame, name: str) -> DataFrame:
-    """Per tile, an array ``name`` of the seam cells in or around it. Its length is bounded by the tile's outline.
+def addressed(seam_cells: DataFrame) -> DataFrame:
+    """Repeat each seam cell for every tile that it lies in (``is_own``) or next to.
 
     ``seam_cells`` has ``fire_id``, ``tile_size``, ``cell`` and any fields to pass on.
     """
     row, col = f"(cell div {ROW_UNIT})", f"(cell % {ROW_UNIT})"
-    fields = [column for column in seam_cells.columns if column not in ("fire_id", "tile_size")]
 
     def tiles_near(index: str) -> str:
         return f"explode(sequence(int(greatest({index} - 1, 0) div tile_size), int(({index} + 1) div tile_size)))"
@@ -100,11 +99,15 @@ def mailboxes(seam_cells: DataFrame, name: str) -> DataFrame:
         seam_cells.selectExpr("*", f"{tiles_near(row)} AS tile_row")
         .selectExpr("*", f"{tiles_near(col)} AS tile_col")
         .selectExpr("*", f"tile_row = {row} div tile_size AND tile_col = {col} div tile_size AS is_own")
-        .groupBy(*TILE)
-        .agg(F.collect_list(F.struct(*fields, "is_own")).alias(name))
+        .drop("tile_size")
     )
 
 
+def mailboxes(letters: DataFrame, name: str) -> DataFrame:
+    """Per tile, an array ``name`` of the cells :func:`addressed` to it. Its length is bounded by the tile's outline."""
+    return letters.groupBy(*TILE).agg(F.collect_list(F.struct(*letters.drop(*TILE).columns)).alias(name))
+
+
 def deliver(tiles: DataFrame, seam_cells: DataFrame, name: str) -> DataFrame:
     """Attach to each tile its mailbox of seam cells."""
-    return tiles.join(mailboxes(seam_cells, name), list(TILE), "left")
+    return tiles.join(mailboxes(addressed(seam_cells), name), list(TILE), "left")

@@ -88,6 +88,22 @@ def test_paths_and_weights_carry_across_tiles(spark, hard_terrain, tile_size):
         assert cells.query("flow_dir == 0").flow_accum.sum() == len(cells)
 
 
+def test_seams_too_long_for_one_task_are_thinned_out_first(spark, hard_terrain, monkeypatch):
+    monkeypatch.setattr("burnshed.operators.drainage.depressions.BLOCK_STAGES", 1)
+    monkeypatch.setattr("burnshed.operators.drainage.depressions.TASK_EDGES", 1_000)
+    assert_same(fill_depressions(hard_raster(spark, hard_terrain), 2), filled_table(hard_terrain), CELL, 0)
+
+
+def test_one_river_through_one_lake_across_many_tiles(spark, cluster_sized):
+    rows, cols = np.indices((36, 72))
+    valley = 2.0 * abs(rows - 17) + cols
+    valley[6:30, 24:48] = 5
+    waters = {1: Water(Grid(valley))}
+    result = to_pandas(route_flow(hard_raster(spark, waters), tile_size=6))
+    assert_same(result, routed_table(waters), CELL, 0)
+    assert result.flow_accum.max() == valley.size
+
+
 def test_a_raster_with_seams_but_no_data_on_them(spark):
     values = np.full((40, 40), np.nan)
     values[2:5, 2:5] = [[5, 5, 5], [5, 1, 5], [5, 4, 5]]
