@@ -7,44 +7,71 @@ import json
 import logging
 import tomllib
 from collections.abc import Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from burnshed.plans.hazard_run import run_hazard
 from burnshed.settings import HazardSettings
+from burnshed.sinks.products import FORMATS
 from burnshed.sources.basins import read_label_csv, read_provider_probs
 from burnshed.sources.tables import Tables
+from burnshed.sources.watersheds import OutlineFiles
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the whole job and print its summary."""
-    parser = argparse.ArgumentParser(prog="burnshed", description="Rank burned basins by debris-flow hazard.")
-    parser.add_argument("data_dir", help="folder with the input tables")
-    parser.add_argument("output_dir", help="folder under which the products are published")
-    parser.add_argument("--settings", type=Path, help="TOML file with fields of HazardSettings")
-    parser.add_argument("--labels", help="CSV files of huc_id,debris_flow to train on")
-    parser.add_argument("--model", help="folder of a saved model to score with")
-    parser.add_argument("--provider", help="take this provider's probabilities from supplied_probs")
-    parser.add_argument("--validate", action="store_true", help="also cross-validate by region; needs --labels")
-    args = parser.parse_args(argv)
-
+    args = _parser().parse_args(argv)
     logging.basicConfig()
     logging.getLogger("burnshed").setLevel(logging.INFO)
-    settings = HazardSettings.from_mapping(tomllib.loads(args.settings.read_text("utf-8")) if args.settings else {})
+    values = tomllib.loads(args.settings.read_text("utf-8")) if args.settings else {}
+    given = {name: getattr(args, name) for name in ("event_name", "event_start", "event_end", "formats")}
+    settings = HazardSettings.from_mapping(values | {name: value for name, value in given.items() if value is not None})
+    files = OutlineFiles(args.geojson, args.geoparquet, args.id_col, fire_id=args.fire_id)
+
     spark = SparkSession.builder.appName("burnshed").config("spark.ui.enabled", "false").getOrCreate()
     tables = Tables(spark, args.data_dir)
     run = run_hazard(
         tables,
         args.output_dir,
         settings,
+        outline_files=files if args.geojson or args.geoparquet else None,
         labels=read_label_csv(spark, args.labels) if args.labels else None,
         model_path=args.model,
         probabilities=read_provider_probs(tables, args.provider) if args.provider else None,
+        save_model_to=args.save_model,
         validate=args.validate,
     )
     print(json.dumps({"folder": run.folder, **run.summary.first().asDict()}, indent=2))
 
 
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="burnshed", description="Rank burned basins by debris-flow hazard.")
+    parser.add_argument("data_dir", help="folder with the input tables")
+    parser.add_argument("output_dir", help="folder under which the products are published")
+    parser.add_argument("--settings", type=Path, help="TOML file with fields of HazardSettings")
+    parser.add_argument("--formats", nargs="*", choices=FORMATS, help="products to write beside the CSV; default: all")
+
+    outlines = parser.add_argument_group("outlines, in place of the table watersheds")
+    outlines.add_argument("--geojson", nargs="+", default=[], help="GeoJSON feature collections")
+    outlines.add_argument("--geoparquet", nargs="+", default=[], help="GeoParquet data sets, each in one CRS")
+    outlines.add_argument("--id-col", default=OutlineFiles.id_col, help="their property or column with the basin id")
+    outlines.add_argument("--fire-id", type=int, help="the fire of all these basins, if they name none")
+
+    event = parser.add_argument_group("event, in place of each fire's own")
+    event.add_argument("--event-name", help="name shown in the reports")
+    event.add_argument("--event-start", type=date.fromisoformat, help="first day of the rain that counts")
+    event.add_argument("--event-end", type=date.fromisoformat, help="last day of the rain that counts")
+
+    model = parser.add_argument_group("probabilities")
+    model.add_argument("--labels", help="CSV files of huc_id,debris_flow to train on")
+    model.add_argument("--save-model", help="folder in which to keep the trained model")
+    model.add_argument("--model", help="folder of a saved model to score with")
+    model.add_argument("--provider", help="take this provider's probabilities from supplied_probs")
+    model.add_argument("--validate", action="store_true", help="also cross-validate by region; needs --labels")
+    return parser
+
+
 if __name__ == "__main__":
     main()

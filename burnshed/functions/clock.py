@@ -17,6 +17,12 @@ def day_number(name: str) -> Column:
     return F.unix_date(F.col(name).cast("date"))
 
 
+def day_date(number: int) -> date | None:
+    """The date with this day number, or None if it lies beyond the calendar, as open bounds do."""
+    ordinal = date(1970, 1, 1).toordinal() + number
+    return date.fromordinal(ordinal) if date.min.toordinal() < ordinal < date.max.toordinal() else None
+
+
 def hour_timestamp(hours: Column) -> Column:
     """The timestamp that lies the given number of hours after 1970-01-01 00:00."""
     return F.expr("timestamp_ntz'1970-01-01 00:00:00'") + hours * F.expr("interval 1 hour")

@@ -127,7 +127,7 @@ def daily_totals(days: DataFrame, span_days: int = 30) -> DataFrame:
     )
 
 
-def basin_points(outlines: DataFrame, spacing: float = GRID_SPACING_DEG) -> DataFrame:
+def basin_points(outlines: DataFrame, spacing: float = GRID_SPACING_DEG, carried: Sequence[str] = ()) -> DataFrame:
     """The weather points whose cell each basin touches. Points lie on whole multiples of ``spacing`` degrees."""
     east, north = math.ceil(180 / spacing), math.ceil(90 / spacing)
     globe = {
@@ -142,17 +142,23 @@ def basin_points(outlines: DataFrame, spacing: float = GRID_SPACING_DEG) -> Data
     header = {name: F.lit(value) for name, value in globe.items()}
     # A spacing such as 0.1 is not exact in binary; ten decimals bring its multiples back to the stated coordinates.
     longitude, latitude = (F.round(degrees, 10) for degrees in cell_centre())
-    cells = span_cells(outline_spans(outlines.withColumns(header), ["huc_id", "fire_id"])).withColumns(header)
-    return cells.select("huc_id", "fire_id", latitude.alias("latitude"), longitude.alias("longitude"))
+    basin = ["huc_id", "fire_id", *carried]
+    cells = span_cells(outline_spans(outlines.withColumns(header), basin)).withColumns(header)
+    return cells.select(*basin, latitude.alias("latitude"), longitude.alias("longitude"))
 
 
 def event_points(outlines: DataFrame, fires: DataFrame, spacing: float = GRID_SPACING_DEG) -> DataFrame:
     """:func:`basin_points` with the ``first_day`` and ``last_day`` of the fire's event window, stored for reuse."""
+    return materialize(basin_points(with_event_window(outlines, fires), spacing, carried=["first_day", "last_day"]))
+
+
+def with_event_window(basins: DataFrame, fires: DataFrame) -> DataFrame:
+    """Add the numbers of the ``first_day`` and ``last_day`` of each basin's event window, far out if it is open."""
     windows = fires.select(
         "fire_id", day_number("event_start").alias("first_day"), day_number("event_end").alias("last_day")
     )
-    points = join_lookup(basin_points(outlines, spacing), windows, ["fire_id"], spread_by=["huc_id"], how="left")
-    return materialize(points.fillna({"first_day": -_OPEN_BOUND_DAYS, "last_day": _OPEN_BOUND_DAYS}))
+    windowed = join_lookup(basins, windows, ["fire_id"], spread_by=["huc_id"], how="left")
+    return windowed.fillna({"first_day": -_OPEN_BOUND_DAYS, "last_day": _OPEN_BOUND_DAYS})
 
 
 def event_days(days: DataFrame, points: DataFrame) -> DataFrame:

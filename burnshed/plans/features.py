@@ -15,62 +15,78 @@ from burnshed.operators.drainage import basin_flow_stats, route_flow
 from burnshed.operators.partitioning import join_lookup
 from burnshed.operators.rain import EVENT_SERIES, basin_rain_stats, event_days, event_points, pack_days
 from burnshed.operators.raster import Raster
-from burnshed.operators.regrid import reproject, resample
+from burnshed.operators.regrid import reproject
 from burnshed.operators.terrain import basin_terrain_stats
 from burnshed.settings import HazardSettings
-from burnshed.sinks.versions import new_version
-from burnshed.sources.rain import read_rain
+from burnshed.sinks.publishing import publishing
+from burnshed.sources.rain import READING_KEY, read_event_rain
 from burnshed.sources.rasters import read_burn, read_dem
 from burnshed.sources.tables import Tables
-from burnshed.sources.watersheds import read_outlines
-from burnshed.workspace import concurrently, fresh_folder, materialize, materialize_measured
+from burnshed.sources.watersheds import OutlineFiles, read_outlines
+from burnshed.workspace import concurrently, fresh_folder, materialize, materialize_measured, temporary_stages
 
 logger = logging.getLogger(__name__)
 
 
-def loaded_outlines(tables: Tables, settings: HazardSettings) -> DataFrame:
+def loaded_outlines(tables: Tables, settings: HazardSettings, files: OutlineFiles | None = None) -> DataFrame:
     """The outlines, converted up front if rasters and weather will all be in degrees. None is ever converted twice."""
-    return read_outlines(tables, LONLAT if settings.crs == LONLAT else None)
+    return read_outlines(tables, LONLAT if settings.crs == LONLAT else None, files)
+
+
+def loaded_fires(tables: Tables, outlines: DataFrame, settings: HazardSettings) -> DataFrame:
+    """The fires with the name and window that the settings give all of them, also those that ``fires`` lacks."""
+    given = {name: getattr(settings, name) for name in ("event_name", "event_start", "event_end")}
+    if not (replaced := {name: F.lit(value) for name, value in given.items() if value is not None}):
+        return tables.read("fires")
+    everyone = outlines.select("fire_id").distinct().join(tables.read("fires"), "fire_id", "left")
+    return materialize(everyone.withColumns(replaced))
+
+
+def loaded_points(tables: Tables, outlines: DataFrame, settings: HazardSettings) -> DataFrame:
+    """Each basin's weather points with its event window."""
+    return event_points(outlines, loaded_fires(tables, outlines, settings), settings.rain_spacing_deg)
 
 
 def loaded_dem(tables: Tables, settings: HazardSettings) -> Raster:
     """Elevation in the CRS, and at the cell size, that the settings ask for."""
-    dem = reproject(read_dem(tables), settings.crs)
-    return resample(dem, settings.dem_cell_size_m) if settings.dem_cell_size_m else dem
+    size = settings.dem_cell_size_m
+    return reproject(read_dem(tables), settings.crs, size, bilinear=size is not None)
 
 
-def basin_features(tables: Tables, outlines: DataFrame, settings: HazardSettings = HazardSettings()) -> DataFrame:
+def basin_features(
+    tables: Tables, outlines: DataFrame, settings: HazardSettings = HazardSettings(), with_rain: bool = True
+) -> DataFrame:
     """The burn, terrain and rain statistics of every basin, null where it has no data.
 
     The three grids are never aligned with each other. They are summarized side by side and meet by basin id.
     """
-    days = pack_days(read_rain(tables, settings.rain_variable))
+    tables.require("rain_hours", [*READING_KEY, settings.rain_variable])
 
     def burn() -> DataFrame:
         stats = basin_burn_stats(reproject(read_burn(tables), settings.crs), outlines, settings.severity_ranges)
         return stats.drop("valid_cells")
 
     def terrain() -> DataFrame:
-        return basin_terrain_stats(
-            loaded_dem(tables, settings), outlines, settings.slope_percentiles, settings.ruggedness_window
-        )
-
-    def drainage() -> DataFrame:
-        dem = loaded_dem(tables, settings)
-        return basin_flow_stats(route_flow(dem), dem.grids, outlines).select("huc_id", "max_flow_accum")
+        dem = loaded_dem(tables, settings).stored() if settings.with_drainage else loaded_dem(tables, settings)
+        stats = basin_terrain_stats(dem, outlines, settings.slope_percentiles, settings.ruggedness_window)
+        if not settings.with_drainage:
+            return stats
+        flow = basin_flow_stats(route_flow(dem), dem.grids, outlines)
+        return stats.join(flow.select("huc_id", "max_flow_accum"), "huc_id", "full")
 
     def rain() -> DataFrame:
-        points = event_points(outlines, tables.read("fires"), settings.rain_spacing_deg)
+        points = loaded_points(tables, outlines, settings)
+        days = pack_days(read_event_rain(tables, points, settings.rain_variable))
         return basin_rain_stats(days, outlines, points, settings.rain_windows_h, settings.rain_trigger_mm)
 
-    themes = (burn, terrain, drainage, rain) if settings.with_drainage else (burn, terrain, rain)
+    themes = (burn, terrain, rain) if with_rain else (burn, terrain)
     parts = concurrently(tables.spark, *(lambda theme=theme: materialize(theme().drop("fire_id")) for theme in themes))
     features, counts = materialize_measured(
         reduce(lambda basins, part: basins.join(part, "huc_id", "left"), parts, outlines.select("huc_id", "fire_id")),
         basins=F.count("*"),
         burn=F.count("mean_dnbr"),
         terrain=F.count("slope_mean"),
-        rain=F.count(f"max_accum_{settings.rain_windows_h[0]}h_mm"),
+        rain=F.count(f"max_accum_{settings.rain_windows_h[0]}h_mm" if with_rain else F.lit(None)),
     )
     logger.info("Of %(basins)d basins, %(burn)d have burn, %(terrain)d terrain and %(rain)d rain statistics.", counts)
     return features
@@ -79,12 +95,12 @@ def basin_features(tables: Tables, outlines: DataFrame, settings: HazardSettings
 def basin_feature_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: HazardSettings = HazardSettings()
 ) -> DataFrame:
-    """Derive and store the feature table that the model and the hazard index read."""
-    tables = Tables(spark, data_dir)
-    features = basin_features(tables, loaded_outlines(tables, settings), settings)
-    with new_version(spark, output_dir or fresh_folder(spark, "features")) as folder:
-        features.write.parquet(f"{folder}/features")
-    return spark.read.schema(features.schema).parquet(f"{folder}/features")
+    """Derive and publish ``features``, the table that the model and the hazard index read."""
+    tables, output_dir = Tables(spark, data_dir), output_dir or fresh_folder(spark, "features")
+    with temporary_stages(spark), publishing(spark, output_dir, "features") as draft:
+        features = basin_features(tables, loaded_outlines(tables, settings), settings)
+        features.write.parquet(f"{draft}/features")
+    return spark.read.schema(features.schema).parquet(f"{output_dir}/features")
 
 
 def basin_feature_table_metric(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -112,7 +128,7 @@ def basin_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def rain_counts() -> DataFrame:
         points = event_points(outlines, tables.read("fires"))
-        days = pack_days(read_rain(tables).where("precip_mm_h IS NOT NULL"))
+        days = pack_days(read_event_rain(tables, points).where("precip_mm_h IS NOT NULL"))
         with_rain = materialize(event_days(days, points).select(*EVENT_SERIES).distinct())
         return join_lookup(points, with_rain, EVENT_SERIES, ["huc_id"]).groupBy("huc_id").agg(
             F.count("*").alias("rain_points")

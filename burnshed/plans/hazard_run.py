@@ -12,14 +12,16 @@ from burnshed.model.validation import SKILL_METRICS, cross_validate
 from burnshed.operators.hazard import hazard_index, tier_counts
 from burnshed.operators.outcomes import with_labels
 from burnshed.operators.partitioning import side_by_side
-from burnshed.plans.features import basin_features, loaded_outlines
+from burnshed.plans.features import basin_features, loaded_fires, loaded_outlines
 from burnshed.plans.models import saved_archive_model
 from burnshed.settings import HazardSettings
-from burnshed.sinks.products import write_products
-from burnshed.sinks.versions import new_version
+from burnshed.sinks.delimited import read_csv
+from burnshed.sinks.products import PRODUCTS, write_products
+from burnshed.sinks.publishing import publishing
 from burnshed.sources.basins import DEFAULT_PROVIDER, read_provider_probs
 from burnshed.sources.tables import Tables
-from burnshed.workspace import concurrently, fresh_folder, materialize, store_json
+from burnshed.sources.watersheds import OutlineFiles
+from burnshed.workspace import concurrently, fresh_folder, materialize, temporary_stages, write_json
 
 HEADLINE_COLUMNS = (
     "huc_id",
@@ -49,54 +51,61 @@ def run_hazard(
     output_dir: str,
     settings: HazardSettings = HazardSettings(),
     *,
+    outline_files: OutlineFiles | None = None,
     labels: DataFrame | None = None,
     model_path: str | None = None,
     probabilities: DataFrame | None = None,
+    save_model_to: str | None = None,
     validate: bool = False,
     validation_group: Column | None = None,
 ) -> HazardRun:
-    """Score every basin of every fire, and publish the products as a new version of ``output_dir``.
+    """Score every basin of every fire, and publish the products under ``output_dir`` in place of any earlier ones.
 
-    Probabilities come from the first of these that is given: ready-made ``probabilities`` (one
-    ``debris_flow_prob`` per ``huc_id``), the model saved under ``model_path``, or a model trained on ``labels``.
+    The basins are those of ``outline_files``, or else of the table ``watersheds``. Probabilities come from the first
+    of these that is given: ready-made ``probabilities`` (one ``debris_flow_prob`` per ``huc_id``), the model saved
+    under ``model_path``, or a model trained on ``labels``, which ``save_model_to`` keeps with its importances.
     With ``validate``, the summary also says how well such a model does on held-out regions, or on the
     groups of ``validation_group``. Validating changes no score.
     """
-    if labels is None and model_path is None and probabilities is None:
+    trains = model_path is None and probabilities is None
+    if trains and labels is None:
         raise ValueError("A run needs labels to train on, a saved model or ready-made probabilities.")
     if validate and labels is None:
         raise ValueError("Cross-validation needs labels.")
+    if save_model_to and not trains:
+        raise ValueError("Only a run that trains a model can save one.")
     spark = tables.spark
     model = CalibratedForest.load(spark, model_path) if model_path else None
     forest = model.settings if model else settings.forest
 
-    outlines = loaded_outlines(tables, settings)
-    basins = basin_features(tables, outlines, settings)
-    if labels is not None:
-        basins = materialize(with_labels(basins, labels))
-    if probabilities is not None:
-        scored = basins.join(probabilities.select("huc_id", "debris_flow_prob"), "huc_id", "left")
-    else:
-        model = model or CalibratedForest(forest).fit(basins, with_importances=False)
-        scored = basins.withColumn("debris_flow_prob", model.probability(basins))
-    hazard = materialize(hazard_index(materialize(scored), settings.weights, unscored_tier=settings.unscored_tier))
-
-    def summarize(path: str) -> DataFrame:
-        counts = {"total_basins": F.count("*"), **tier_counts()}
+    with temporary_stages(spark), publishing(spark, output_dir, "summary", *PRODUCTS) as draft:
+        outlines = loaded_outlines(tables, settings, outline_files)
+        basins = basin_features(tables, outlines, settings)
         if labels is not None:
-            counts["n_positive"] = F.count_if(F.col("debris_flow") == 1)
-        summary = hazard.agg(*(count.alias(name) for name, count in counts.items()))
+            basins = materialize(with_labels(basins, labels))
+        if trains:
+            model = CalibratedForest(forest).fit(basins, with_importances=bool(save_model_to))
+        if save_model_to:
+            model.save(spark, save_model_to)
+        if probabilities is None:
+            scored = model.with_probability(basins)
+        else:
+            scored = basins.join(probabilities.select("huc_id", "debris_flow_prob"), "huc_id", "left")
+        hazard = materialize(hazard_index(materialize(scored), settings.weights, unscored_tier=settings.unscored_tier))
+
+        summary = _counts(hazard)
         if validate:
             summary = side_by_side(summary, cross_validate(basins, forest, validation_group))
-        return store_json(summary, path)
-
-    with new_version(spark, output_dir) as folder:
-        summary, _ = concurrently(
+        concurrently(
             spark,
-            lambda: summarize(f"{folder}/summary"),
-            lambda: write_products(hazard, outlines, tables.read("fires"), folder),
+            lambda: write_json(summary, f"{draft}/summary"),
+            lambda: write_products(hazard, outlines, loaded_fires(tables, outlines, settings), draft, settings.formats),
         )
-    return HazardRun(folder, spark.read.schema(hazard.schema).parquet(f"{folder}/basins"), summary, model)
+    if "parquet" in settings.formats:
+        published = spark.read.schema(hazard.schema).parquet(f"{output_dir}/basins")
+    else:
+        published = read_csv(spark, f"{output_dir}/basins_csv", hazard.schema)
+    return HazardRun(output_dir, published, spark.read.schema(summary.schema).json(f"{output_dir}/summary"), model)
 
 
 def hazard_run_supplied(
@@ -144,5 +153,31 @@ def hazard_run_cross_validated(
     return run.summary.select("total_basins", "n_positive", "n_folds", *tier_counts(), *SKILL_METRICS)
 
 
+def hazard_run_keep_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: HazardSettings = HazardSettings()
+) -> DataFrame:
+    """A training run that saves its ``model``, and a second run that needs only those files to give the same scores.
+
+    Returns both runs' results side by side, with the saved importances in the order of the model's features.
+    """
+    tables, folder = Tables(spark, data_dir), _folder(spark, output_dir)
+    labels, saved = tables.read("basin_labels"), f"{folder}/model"
+    trained = run_hazard(tables, f"{folder}/trained", settings, labels=labels, save_model_to=saved)
+    reloaded = run_hazard(tables, f"{folder}/reloaded", settings, model_path=saved)
+    again = reloaded.basins.selectExpr(
+        "huc_id", "debris_flow_prob AS reloaded_prob", "hazard_score AS reloaded_score", "risk_tier AS reloaded_tier"
+    )
+    shares, names = reloaded.model.importances, reloaded.model.settings.features
+    reliance = {"importances": F.lit([shares[name] for name in names]), "top_feature": F.lit(next(iter(shares)))}
+    return trained.basins.select(*HEADLINE_COLUMNS, "debris_flow").join(again, "huc_id").withColumns(reliance)
+
+
+def _counts(hazard: DataFrame) -> DataFrame:
+    counts = {"total_basins": F.count("*"), **tier_counts()}
+    if "debris_flow" in hazard.columns:
+        counts["n_positive"] = F.count_if(F.col("debris_flow") == 1)
+    return hazard.agg(*(count.alias(name) for name, count in counts.items()))
+
+
 def _folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or fresh_folder(spark, "hazard-run")

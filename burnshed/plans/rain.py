@@ -12,7 +12,7 @@ from burnshed.operators import rain
 from burnshed.operators.rain import TRIGGER_MM, TRIGGER_WINDOW_H, WINDOWS_H
 from burnshed.sinks.rain_store import RainStore
 from burnshed.sources.basins import read_field_reports
-from burnshed.sources.rain import RAIN_VARIABLE, Box, read_rain, read_revisions
+from burnshed.sources.rain import RAIN_VARIABLE, Box, read_event_rain, read_rain, read_revisions
 from burnshed.sources.tables import Tables
 from burnshed.sources.watersheds import read_outlines
 from burnshed.workspace import fresh_folder
@@ -80,9 +80,8 @@ def rain_basin_stats(
     """Each basin's peak rain during its fire's event window, and whether it reached the trigger."""
     tables = Tables(spark, data_dir)
     outlines = read_outlines(tables)
-    return rain.basin_rain_stats(
-        _days(tables), outlines, rain.event_points(outlines, tables.read("fires")), windows, trigger_mm
-    )
+    points = rain.event_points(outlines, tables.read("fires"))
+    return rain.basin_rain_stats(rain.pack_days(read_event_rain(tables, points)), outlines, points, windows, trigger_mm)
 
 
 def observed_event_rain(spark: SparkSession, data_dir: str, trigger_mm: float = TRIGGER_MM) -> DataFrame:

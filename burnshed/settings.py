@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 from typing import Any
 
 from burnshed.functions.burn import STANDARD_RANGES, ClassRanges
@@ -12,6 +13,7 @@ from burnshed.model.settings import ForestSettings
 from burnshed.operators.hazard import DEFAULT_WEIGHTS, UNSCORED_TIER, Weights, check_weights
 from burnshed.operators.rain import GRID_SPACING_DEG, TRIGGER_MM, WINDOWS_H
 from burnshed.operators.terrain import RUGGEDNESS_WINDOW, SLOPE_PERCENTILES, window_reach
+from burnshed.sinks.products import FORMATS
 from burnshed.sources.rain import RAIN_VARIABLE
 
 
@@ -19,10 +21,15 @@ from burnshed.sources.rain import RAIN_VARIABLE
 class HazardSettings:
     """Everything that can be tuned between the raw inputs and a basin's tier. Bad values fail before any work starts.
 
-    Rasters are first brought into ``crs``, and elevation also to ``dem_cell_size_m`` if that is set.
-    ``with_drainage`` adds the feature ``max_flow_accum``.
+    Rasters are first brought into ``crs``; with ``dem_cell_size_m``, elevation is interpolated onto cells of that size.
+    ``with_drainage`` adds the feature ``max_flow_accum``. An ``event_name``, ``event_start`` or ``event_end`` takes the
+    place of every fire's own for this run. ``formats`` chooses among ``html`` reports and the ``parquet`` basin table.
     """
 
+    event_name: str | None = None
+    event_start: date | None = None
+    event_end: date | None = None
+    formats: Sequence[str] = FORMATS
     crs: str = LONLAT
     dem_cell_size_m: float | None = None
     severity_ranges: ClassRanges = field(default_factory=lambda: dict(STANDARD_RANGES))
@@ -40,6 +47,11 @@ class HazardSettings:
     def __post_init__(self) -> None:
         check_weights(self.weights)
         window_reach(self.ruggedness_window)
+        if unknown := sorted(set(self.formats) - set(FORMATS)):
+            raise ValueError(f"Unknown formats {unknown}; choose from {list(FORMATS)}.")
+        for bound in ("event_start", "event_end"):
+            if isinstance(day := getattr(self, bound), str):
+                object.__setattr__(self, bound, date.fromisoformat(day))
 
     @classmethod
     def from_mapping(cls, values: Mapping[str, Any]) -> HazardSettings:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from burnshed.functions.clock import Moment, within_period
+from burnshed.functions.clock import Moment, day_date, within_period
 from burnshed.functions.numeric import finite
 from burnshed.sources.tables import Tables
 
@@ -25,6 +25,29 @@ class Box(NamedTuple):
     max_lat: float
 
 
+class Extent(NamedTuple):
+    """A period and an area. Any bound may be open."""
+
+    start: Moment | None = None
+    end: Moment | None = None
+    box: Box | None = None
+
+    def covers_readings(self) -> Column:
+        """The condition on readings, in a form that reaches the scan."""
+        inside = within_period(F.col("valid_time"), self.start, self.end)
+        if self.box is None:
+            return inside
+        min_lon, min_lat, max_lon, max_lat = self.box
+        return inside & F.col("longitude").between(min_lon, max_lon) & F.col("latitude").between(min_lat, max_lat)
+
+
+def event_extent(points: DataFrame) -> Extent:
+    """The dates from the earliest ``first_day`` to the latest ``last_day`` of some points, and the box around them."""
+    corners = (bound(axis) for bound in (F.min, F.max) for axis in ("longitude", "latitude"))
+    first, last, *box = points.agg(F.min("first_day"), F.max("last_day"), *corners).first()
+    return Extent(box=Box(1, 1, 0, 0)) if first is None else Extent(day_date(first), day_date(last), Box(*box))
+
+
 def read_rain(
     tables: Tables,
     variable: str = RAIN_VARIABLE,
@@ -37,13 +60,12 @@ def read_rain(
     weather = tables.read(
         "rain_hours", f"valid_time timestamp_ntz, latitude double, longitude double, `{variable}` float"
     )
-    weather = weather.where(within_period(F.col("valid_time"), start, end))
-    if box:
-        min_lon, min_lat, max_lon, max_lat = box
-        weather = weather.where(
-            F.col("longitude").between(min_lon, max_lon) & F.col("latitude").between(min_lat, max_lat)
-        )
-    return in_millimetres(weather, variable)
+    return in_millimetres(weather.where(Extent(start, end, box).covers_readings()), variable)
+
+
+def read_event_rain(tables: Tables, points: DataFrame, variable: str = RAIN_VARIABLE) -> DataFrame:
+    """The readings within the period and the area that all of some event ``points`` span together."""
+    return read_rain(tables, variable).where(event_extent(points).covers_readings())
 
 
 def read_revisions(tables: Tables) -> DataFrame:

@@ -7,8 +7,11 @@ Every reader returns ``huc_id``, ``fire_id``, ``basin_name``, ``outline_crs``, `
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burnshed.functions.crs import LONLAT, SUPPORTED
@@ -34,10 +37,34 @@ _SHAPE_PROBLEM = f"""
 """
 
 
-def read_outlines(tables: Tables, crs: str | None = None) -> DataFrame:
-    """Parse the ``watersheds`` table once, optionally into one CRS, and report the unusable outlines."""
-    tables.require("watersheds", ["huc_id"])
-    outlines = parse_outlines(spread(tables.read("watersheds")))
+@dataclass(frozen=True)
+class OutlineFiles:
+    """Outlines in the user's own GeoJSON feature collections and GeoParquet data sets, each a file, folder or pattern.
+
+    ``id_col`` and ``name_col`` name the property or column with a basin's id and name. Its fire is ``fire_id``, or if
+    that is None, its own property or column of that name. Each GeoParquet data set states its own CRS.
+    """
+
+    geojson: Sequence[str] = ()
+    geoparquet: Sequence[str] = ()
+    id_col: str = "huc12"
+    name_col: str = "name"
+    fire_id: int | None = None
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The outlines of all files."""
+        readers = ((read_geojson_outlines, self.geojson), (read_geoparquet_outlines, self.geoparquet))
+        names = {"fire_id": self.fire_id, "id_col": self.id_col, "name_col": self.name_col}
+        if not (parts := [read(spark, path, **names) for read, paths in readers for path in paths]):
+            raise ValueError("No outline file is given.")
+        return reduce(DataFrame.unionByName, parts)
+
+
+def read_outlines(tables: Tables, crs: str | None = None, files: OutlineFiles | None = None) -> DataFrame:
+    """Parse ``files``, or else the ``watersheds`` table, once, optionally into one CRS; report unusable outlines."""
+    if files is None:
+        tables.require("watersheds", ["huc_id"])
+    outlines = files.read(tables.spark) if files else parse_outlines(spread(tables.read("watersheds")))
     outlines, counts = materialize_measured(
         outlines_in(outlines, crs) if crs else outlines, basins=F.count("*"), unusable=F.count("problem")
     )
@@ -48,20 +75,24 @@ def read_outlines(tables: Tables, crs: str | None = None) -> DataFrame:
 
 
 def read_geojson_outlines(
-    spark: SparkSession, path: str, fire_id: int, id_col: str = "huc12", name_col: str = "name"
+    spark: SparkSession, path: str, fire_id: int | None = None, id_col: str = "huc12", name_col: str = "name"
 ) -> DataFrame:
-    """One fire's outlines from GeoJSON ``FeatureCollection`` files, with id and name taken from the properties."""
+    """Outlines from GeoJSON ``FeatureCollection`` files. A task reads a whole file, so split large collections."""
     feature = "struct<properties: map<string, string>, geometry: string>"
     features = (
         spark.read.schema(f"features array<{feature}>")
         .json(path, multiLine=True, mode="FAILFAST")
         .select(F.inline("features"))
     )
-    no_id = F.concat(F.lit(f"A feature lacks {id_col}; it has "), F.map_keys("properties").cast("string"))
+
+    def required(name: str) -> Column:
+        absent = F.concat(F.lit(f"A feature lacks {name}; it has "), F.map_keys("properties").cast("string"))
+        return F.coalesce(F.col("properties")[name], F.raise_error(absent))
+
     return parse_outlines(
         spread(features).select(
-            F.coalesce(F.col("properties")[id_col], F.raise_error(no_id)).alias("huc_id"),
-            F.lit(fire_id).cast("bigint").alias("fire_id"),
+            required(id_col).alias("huc_id"),
+            (required("fire_id") if fire_id is None else F.lit(fire_id)).cast("bigint").alias("fire_id"),
             F.col("properties")[name_col].alias("basin_name"),
             F.lit(LONLAT).alias("crs"),
             F.col("geometry").alias("geojson"),
@@ -70,15 +101,19 @@ def read_geojson_outlines(
 
 
 def read_geoparquet_outlines(
-    spark: SparkSession, path: str, id_col: str = "huc_id", name_col: str = "basin_name"
+    spark: SparkSession, path: str, fire_id: int | None = None, id_col: str = "huc_id", name_col: str = "basin_name"
 ) -> DataFrame:
-    """Outlines from GeoParquet files that have a ``fire_id`` and the two named columns."""
+    """Outlines from GeoParquet files that share one CRS. Without the name column, basins have no name."""
     rows = read_geoparquet(spark, path)
-    if id_col not in rows.columns:
-        raise KeyError(f"{path} lacks {id_col}; it has {rows.columns}.")
+    if absent := [name for name in ([id_col, "fire_id"] if fire_id is None else [id_col]) if name not in rows.columns]:
+        raise KeyError(f"{path} lacks {' and '.join(absent)}; it has {rows.columns}.")
     problem = F.expr("CASE WHEN outline_wkb IS NULL THEN 'no_outline' WHEN geometry IS NULL THEN 'not_a_polygon' END")
-    named = {"huc_id": F.col(id_col).cast("string"), "basin_name": F.col(name_col), "crs": F.col("outline_crs")}
-    return _validated(rows.withColumns({**named, "problem": problem}))
+    named = {
+        "huc_id": F.col(id_col).cast("string"),
+        "fire_id": (F.col("fire_id") if fire_id is None else F.lit(fire_id)).cast("bigint"),
+        "basin_name": (F.col(name_col) if name_col in rows.columns else F.lit(None)).cast("string"),
+    }
+    return _validated(rows.withColumns({**named, "crs": F.col("outline_crs"), "problem": problem}))
 
 
 def outlines_in(outlines: DataFrame, crs: str) -> DataFrame:

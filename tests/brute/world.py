@@ -152,9 +152,9 @@ class World:
         readings = self.sql(source).set_index("valid_time").sort_index()
         return {point: rows["precip_mm_h"] for point, rows in readings.groupby(["latitude", "longitude"])}
 
-    def rain_stats(self, source="rain_ingest"):
+    def rain_stats(self, source="rain_ingest", **bounds):
         series, rows = self.rain_series(source), []
-        for basin in self.basins:
+        for basin in (basin._replace(**bounds) for basin in self.basins):
             row = {"huc_id": basin.huc_id, "fire_id": basin.fire_id}
             for window in WINDOWS:
                 peaks = pd.Series([totals.max() for totals in self.event_totals(basin, series, window)], dtype=float)

@@ -7,8 +7,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from burnshed.operators.partitioning import join_lookup
+from burnshed.operators.partitioning import BROADCAST_LIMIT_SETTING, join_lookup
+from burnshed.operators.regrid import reproject
 from burnshed.plans import archive, burn, drainage, providers, rain, rasters, terrain, watersheds
+from burnshed.sources.rain import read_event_rain
+from burnshed.sources.rasters import read_dem
+from burnshed.sources.tables import Tables
 from burnshed.workspace import (
     SHARED_FOLDER_SETTING,
     checkpoint,
@@ -72,6 +76,30 @@ def test_per_cell_formulas_are_small_enough_to_be_compiled(spark, data_dir, expl
     assert max(map(int, sizes)) < JIT_LIMIT
 
 
+@pytest.mark.parametrize(
+    ("build", "most_exchanges"),
+    [
+        (lambda spark, folder: reproject(read_dem(Tables(spark, folder))).cells(), 9),
+        (terrain.slope_by_severity, 14),
+        (drainage.upstream_burn_share, 18),
+    ],
+)
+def test_elevation_is_scanned_once_when_headers_cannot_be_broadcast(spark, data_dir, explain, build, most_exchanges):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    for setting in (BROADCAST_LIMIT_SETTING, "spark.sql.autoBroadcastJoinThreshold"):
+        session.conf.set(setting, "-1")
+    plan = explain(build(session, data_dir), "simple")
+    assert len(re.findall(r"FileScan parquet \[[^]]*elevation", plan)) == 1
+    assert len(re.findall(r"- Exchange ", plan)) <= most_exchanges
+
+
+def test_event_windows_reach_the_rain_scan(spark, data_dir, explain):
+    points = spark.sql("SELECT 40D AS latitude, -120D AS longitude, 19723 AS first_day, 19724 AS last_day")
+    pushed = re.search(r"PushedFilters: .*", explain(read_event_rain(Tables(spark, data_dir), points)))[0]
+    assert "GreaterThanOrEqual(valid_time,2024-01-01T00:00)" in pushed and "LessThan(valid_time,2024-01-03" in pushed
+
+
 def test_a_hot_key_is_spread_when_its_lookup_is_too_large_to_broadcast(spark, cluster_sized):
     rows = spark.range(8000).selectExpr("id", "if(id % 10 = 0, id, 0) AS fire_id")
     lookup = spark.range(4000).selectExpr("id AS fire_id", "-id AS value")

@@ -2,6 +2,7 @@
 
 import json
 import logging
+from datetime import date
 from pathlib import Path
 
 import numpy as np
@@ -9,13 +10,16 @@ import pandas as pd
 import pytest
 
 from burnshed.__main__ import main
-from burnshed.plans import features, hazard_map, hazard_run, refresh
+from burnshed.model.settings import FEATURES, ForestSettings
+from burnshed.plans import features, hazard_map, hazard_run, history, refresh
 from burnshed.plans.hazard_run import HEADLINE_COLUMNS
-from burnshed.sinks.versions import current_version
+from burnshed.settings import HazardSettings
 from burnshed.sources.basins import read_provider_probs
 from burnshed.sources.rain import read_revisions
 from burnshed.sources.tables import Tables
+from burnshed.workspace import shared_folder
 from tests.brute.grids import Grid
+from tests.brute.water import Water
 from tests.brute.world import hazard_scores
 from tests.helpers import CELL, assert_same, cell_table, roc_area, to_pandas
 
@@ -33,17 +37,31 @@ def test_feature_table(spark, data_dir, world, caplog):
 
 
 def test_feature_table_on_equal_area_grids(spark, data_dir, world):
-    def in_albers(grid):
-        return grid.reprojected("EPSG:5070", grid.dx * 111000 if grid.crs == "EPSG:4326" else grid.dx)
-
-    dems = {fire: in_albers(grid).resampled(30) for fire, grid in world.grids("dem").items()}
-    burns = {fire: in_albers(grid) for fire, grid in world.grids("dnbr").items()}
+    dems = {
+        fire: grid.resampled(30) if grid.crs == "EPSG:5070" else grid.reprojected("EPSG:5070", 30, bilinear=True)
+        for fire, grid in world.grids("dem").items()
+    }
+    burns = {
+        fire: grid.reprojected("EPSG:5070", grid.dx * 111000 if grid.crs == "EPSG:4326" else grid.dx)
+        for fire, grid in world.grids("dnbr").items()
+    }
     result = to_pandas(features.basin_feature_table_metric(spark, data_dir))
     burn, terrain = world.burn_stats(burns, world.masks_on(burns)), world.terrain_stats(dems, world.masks_on(dems))
     for expected in (burn.drop(columns="valid_cells"), terrain):
         assert_same(result.dropna(subset=expected.columns[2])[expected.columns], expected, ["huc_id"])
-    cells = result.fire_id.map({fire: np.isfinite(grid.values).sum() for fire, grid in dems.items()})
-    assert result.max_flow_accum.between(1, cells)[result.elevation_mean.notna()].all()
+
+    # Where ground is level, the last digit of an elevation decides the way down, so both route the very same numbers.
+    warped = features.loaded_dem(Tables(spark, data_dir), HazardSettings(crs="EPSG:5070", dem_cell_size_m=30))
+    flows = {fire: np.full(grid.values.shape, np.nan) for fire, grid in dems.items()}
+    for fire, cells in to_pandas(warped.cells()).groupby("fire_id"):
+        assert dems[fire].values[cells.row_idx, cells.col_idx] == pytest.approx(cells.value.to_numpy())
+        dems[fire].values[cells.row_idx, cells.col_idx] = cells.value
+        for cell, count in Water(dems[fire]).accumulated(np.ones(flows[fire].shape)).items():
+            flows[fire][cell] = count
+    greatest = pd.Series(
+        {basin.huc_id: pd.Series(flows[basin.fire_id][mask]).max() for basin, mask in world.masks_on(dems)}
+    )
+    assert result.set_index("huc_id").max_flow_accum.dropna().to_dict() == greatest.dropna().to_dict()
 
 
 def test_coverage_audit(spark, data_dir, world):
@@ -82,14 +100,13 @@ def test_run_with_supplied_probabilities_publishes_all_products(spark, data_dir,
     assert_same(
         hazard_run.hazard_run_supplied(spark, data_dir, str(tmp_path)), expected[list(HEADLINE_COLUMNS)], ["huc_id"]
     )
-    folder = Path(current_version(spark, str(tmp_path)))
-    from_csv = pd.concat(pd.read_csv(file, dtype={"huc_id": str}) for file in folder.glob("basins_csv/*.csv"))
-    from_geoparquet = pd.read_parquet(folder / "basins")
+    from_csv = pd.concat(pd.read_csv(file, dtype={"huc_id": str}) for file in tmp_path.glob("basins_csv/*.csv"))
+    from_geoparquet = pd.read_parquet(tmp_path / "basins")
     assert_same(from_csv, from_geoparquet.drop(columns=["basin_name", "geometry"]), ["huc_id"])
     assert_same(from_csv[expected.columns], expected, ["huc_id"])
     assert from_geoparquet.geometry.count() == sum(bool(basin.polygons) for basin in world.basins)
-    assert len(list(folder.glob("reports/html/*.html"))) == expected.fire_id.nunique()
-    assert len(pd.read_parquet(folder / "tier_summary")) == 4 * expected.fire_id.nunique()
+    assert len(list(tmp_path.glob("reports/html/*.html"))) == expected.fire_id.nunique()
+    assert len(pd.read_parquet(tmp_path / "tier_summary")) == 4 * expected.fire_id.nunique()
 
 
 def test_training_run_and_its_cross_validation(spark, data_dir, world, tmp_path):
@@ -97,13 +114,11 @@ def test_training_run_and_its_cross_validation(spark, data_dir, world, tmp_path)
     assert_follows_from_its_probabilities(trained, world)
     assert list(trained.debris_flow) == list(trained.huc_id.isin(world.sql("flow_basins").huc_id))
 
-    first = current_version(spark, str(tmp_path))
     summary = hazard_run.hazard_run_cross_validated(spark, data_dir, str(tmp_path)).first()
     tiers = [(trained.risk_tier == tier).sum() for tier in ("Critical", "High", "Moderate", "Low")]
     assert summary[:7] == (len(trained), trained.debris_flow.sum(), trained.huc_id.str[:2].nunique(), *tiers)
     assert all(0 <= metric <= 1 for metric in summary[7:])
-    assert (second := current_version(spark, str(tmp_path))) != first
-    assert_same(pd.read_parquet(f"{second}/basins")[trained.columns], trained, ["huc_id"], 0)
+    assert_same(pd.read_parquet(tmp_path / "basins")[trained.columns], trained, ["huc_id"], 0)
 
 
 def test_run_with_a_saved_model(spark, data_dir, world):
@@ -123,11 +138,72 @@ def test_command_line_with_label_files_and_a_settings_file(spark, data_dir, worl
     assert "max_accum_12h_mm" in basins and basins.hazard_score.equals(basins.norm_slope_p90)
 
 
+def test_a_run_on_own_outlines_and_window_saves_a_model_that_the_next_one_loads(spark, data_dir, world, tmp_path):
+    def feature(basin):
+        properties = {"code": basin.huc_id, "fire_id": basin.fire_id}
+        return {
+            "type": "Feature",
+            "properties": properties,
+            "geometry": json.loads(basin.geojson) if basin.polygons else None,
+        }
+
+    def published():
+        files = (tmp_path / "output").glob("basins_csv/*.csv")
+        return pd.concat(pd.read_csv(file, dtype={"huc_id": str}) for file in files)
+
+    basins = [basin for basin in world.basins if basin.crs == "EPSG:4326"][1:]
+    (tmp_path / "own.geojson").write_text(
+        json.dumps({"type": "FeatureCollection", "features": list(map(feature, basins))})
+    )
+    (tmp_path / "run.toml").write_text("event_start = 2024-01-06\n[forest]\ntrees = 10\n")
+    world.database.execute(f"COPY basin_labels TO '{tmp_path}/labels.csv'")
+    run = [data_dir, f"{tmp_path}/output", "--geojson", f"{tmp_path}/own.geojson", "--id-col", "code"]
+    run += ["--settings", f"{tmp_path}/run.toml", "--event-end", "2024-01-15", "--event-name", "Winter Storm"]
+    stages = set(Path(shared_folder(spark)).glob("stage-*"))
+
+    main([*run, "--labels", f"{tmp_path}/labels.csv", "--save-model", f"{tmp_path}/model"])
+    trained, expected = published(), world.rain_stats(event_start=date(2024, 1, 6), event_end=date(2024, 1, 15))
+    assert_same(
+        trained[expected.columns], expected[expected.huc_id.isin([basin.huc_id for basin in basins])], ["huc_id"]
+    )
+    main([*run, "--model", f"{tmp_path}/model", "--formats", "html"])
+    assert_same(published(), trained.drop(columns="debris_flow"), ["huc_id"])
+    reports = [file.read_text() for file in tmp_path.glob("output/reports/html/*.html")]
+    assert len(reports) == trained.fire_id.nunique() and all("<h1>Winter Storm</h1>" in report for report in reports)
+    assert not (tmp_path / "output" / "basins").exists() and set(Path(shared_folder(spark)).glob("stage-*")) == stages
+
+
+def test_a_kept_model_gives_the_same_scores(spark, data_dir, world):
+    result = to_pandas(
+        hazard_run.hazard_run_keep_model(spark, data_dir, settings=HazardSettings(forest=ForestSettings(20)))
+    )
+    assert_follows_from_its_probabilities(result, world)
+    for first, second in (("debris_flow_prob", "prob"), ("hazard_score", "score"), ("risk_tier", "tier")):
+        assert result[first].equals(result[f"reloaded_{second}"])
+    shares = result.importances[0]
+    assert shares.sum() == pytest.approx(1) and set(result.top_feature) == {FEATURES[shares.argmax()]}
+
+
+def test_history_equals_a_run_that_ends_on_each_day(spark, data_dir, world, tmp_path):
+    days, fixed = [], world.supplied_scores()[["huc_id", "debris_flow_prob", "pct_high_severity", "slope_p90"]]
+    for day in world.query("SELECT DISTINCT valid_time::DATE AS day FROM rain_hours").day:
+        ongoing = world.query(
+            "SELECT huc_id FROM watersheds LEFT JOIN fires USING (fire_id)"
+            f" WHERE DATE '{day}' BETWEEN coalesce(event_start, DATE '{day}') AND coalesce(event_end, DATE '{day}')"
+        )
+        days.append(hazard_scores(world.rain_stats(event_end=day).merge(fixed)).merge(ongoing).assign(as_of_date=day))
+    result = history.hazard_daily_history(spark, data_dir, str(tmp_path))
+    assert_same(result, pd.concat(days)[result.columns], ["huc_id", "as_of_date"])
+    assert len(list(tmp_path.glob("history/as_of_date=*"))) == sum(len(rows) > 0 for rows in days)
+
+
 def test_run_needs_a_source_of_probabilities(spark, data_dir, tmp_path):
     with pytest.raises(ValueError, match="needs labels to train on"):
         hazard_run.run_hazard(Tables(spark, data_dir), str(tmp_path))
     with pytest.raises(ValueError, match="Cross-validation needs labels"):
         hazard_run.run_hazard(Tables(spark, data_dir), str(tmp_path), model_path=str(tmp_path), validate=True)
+    with pytest.raises(ValueError, match="Unknown formats"):
+        HazardSettings(formats=["html", "tiff"])
 
 
 def test_hazard_map(spark, data_dir, world):
