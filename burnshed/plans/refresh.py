@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from burnshed.operators.hazard import hazard_index
 from burnshed.operators.partitioning import join_lookup
-from burnshed.operators.rain import EVENT_SERIES, POINT, basin_rain_stats, event_days, event_points, pack_days
-from burnshed.plans.features import basin_features, loaded_outlines
+from burnshed.operators.rain import EVENT_SERIES, POINT, basin_rain_stats, event_days, pack_days
+from burnshed.plans.features import basin_features, loaded_outlines, loaded_points
 from burnshed.settings import HazardSettings
 from burnshed.sinks.keyed_table import DEFAULT_BUCKETS, KeyedTable
+from burnshed.sinks.publishing import publishing
 from burnshed.sinks.rain_store import RainStore
-from burnshed.sinks.versions import current_version, new_version
 from burnshed.sources.basins import read_provider_probs
-from burnshed.sources.rain import read_rain, read_revisions
+from burnshed.sources.rain import event_extent, read_rain, read_revisions
 from burnshed.sources.tables import Tables
-from burnshed.workspace import concurrently, fresh_folder, materialize
+from burnshed.workspace import concurrently, fresh_folder, materialize, temporary_stages
 
 
 class HazardStore:
@@ -29,18 +29,17 @@ class HazardStore:
         buckets: int = DEFAULT_BUCKETS,
     ) -> None:
         self.spark, self.settings = spark, settings
-        self.basins = KeyedTable.bucketed(spark, f"{path}/basins", ["huc_id"], buckets, by=["fire_id"])
+        self.basins = KeyedTable.bucketed(spark, f"{path}/basins", ["fire_id", "huc_id"], buckets, by=["fire_id"])
         self.rain = RainStore(spark, f"{path}/rain")
-        self._points_path = f"{path}/points"
+        self._path = path
 
     def build(self, tables: Tables, probabilities: DataFrame) -> None:
         """Score all basins on the rain as delivered, and keep that as ``previous_score`` and ``previous_tier``."""
         outlines = loaded_outlines(tables, self.settings)
 
         def store_points() -> None:
-            points = event_points(outlines, tables.read("fires"), self.settings.rain_spacing_deg)
-            with new_version(self.spark, self._points_path) as folder:
-                points.write.parquet(f"{folder}/points")
+            with publishing(self.spark, self._path, "points") as draft:
+                loaded_points(tables, outlines, self.settings).write.parquet(f"{draft}/points")
 
         features, *_ = concurrently(
             self.spark,
@@ -56,18 +55,25 @@ class HazardStore:
 
         Scores are scaled within a fire, so all basins of such a fire are rescored, and no others.
         """
-        points = self.spark.read.parquet(f"{current_version(self.spark, self._points_path)}/points")
+        points = self.spark.read.parquet(f"{self._path}/points")
         corrected = event_days(pack_days(revisions), points).select(*EVENT_SERIES).distinct()
         reached = join_lookup(points, corrected, EVENT_SERIES, spread_by=["huc_id"]).select("fire_id").distinct()
         fires, _ = concurrently(self.spark, lambda: materialize(reached), lambda: self.rain.correct(revisions))
         points = materialize(join_lookup(points, fires, ["fire_id"], spread_by=["huc_id"]))
         basins = join_lookup(self.basins.read_around(fires), fires, ["fire_id"], spread_by=["huc_id"])
-        readings = self.rain.read().join(points.select(*POINT).distinct(), list(POINT), "left_semi")
+        nearby = self.rain.read().where(event_extent(points).covers_readings())
+        readings = nearby.join(points.select(*POINT).distinct(), list(POINT), "left_semi")
         rain = basin_rain_stats(
             pack_days(readings), basins, points, self.settings.rain_windows_h, self.settings.rain_trigger_mm
         )
         self.basins.upsert(self._scored(basins.drop(*rain.drop("huc_id").columns).join(rain, "huc_id")))
 
+    def changes(self, *features: str) -> DataFrame:
+        """Each basin with some of its features, its rain flag, and its score and tier before any correction and now."""
+        scores = ("previous_score", "previous_tier", "hazard_score", "risk_tier")
+        moved = "NOT risk_tier <=> previous_tier AS tier_changed"
+        return self.basins.read().selectExpr("huc_id", "fire_id", *features, "precip_exceedance_flag", *scores, moved)
+
     def _scored(self, basins: DataFrame) -> DataFrame:
         return hazard_index(materialize(basins), self.settings.weights, unscored_tier=self.settings.unscored_tier)
 
@@ -77,18 +83,18 @@ def hazard_refresh_revised_rain(
 ) -> DataFrame:
     """Apply the rain corrections to the stored basin table, building that first if need be, and show what moved."""
     tables = Tables(spark, data_dir)
-    store = HazardStore(spark, output_dir or fresh_folder(spark, "hazard-store"), settings)
+    store = supplied_hazard_store(tables, output_dir or fresh_folder(spark, "hazard-store"), settings)
+    with temporary_stages(spark):
+        store.correct_rain(read_revisions(tables))
+    return store.changes("max_accum_24h_mm")
+
+
+def supplied_hazard_store(
+    tables: Tables, path: str, settings: HazardSettings, buckets: int = DEFAULT_BUCKETS
+) -> HazardStore:
+    """The store under ``path``, built with the default provider's probabilities if it is not there yet."""
+    store = HazardStore(tables.spark, path, settings, buckets)
     if not store.basins.exists():
-        store.build(tables, read_provider_probs(tables))
-    store.correct_rain(read_revisions(tables))
-    return store.basins.read().selectExpr(
-        "huc_id",
-        "fire_id",
-        "max_accum_24h_mm",
-        "precip_exceedance_flag",
-        "previous_score",
-        "previous_tier",
-        "hazard_score",
-        "risk_tier",
-        "NOT risk_tier <=> previous_tier AS tier_changed",
-    )
+        with temporary_stages(tables.spark):
+            store.build(tables, read_provider_probs(tables))
+    return store

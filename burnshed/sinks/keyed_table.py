@@ -3,13 +3,15 @@
 A change writes only the partitions it touches, into a new version, with a manifest that says in
 which versions each partition now lies. It takes effect whole or not at all, and repeating it
 changes nothing, which is what lets a stopped job simply run again. One job may write at a time.
+Within ``temporary_stages``, a job clears the versions that it has itself written and then superseded.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,12 +20,12 @@ from pyspark.sql.types import StructType
 
 from burnshed.sinks.files import read_text, write_text
 from burnshed.sinks.versions import current_version, find_current_version, new_version, versions
-from burnshed.workspace import materialize_measured
+from burnshed.workspace import mark_temporary, materialize_measured
 
 DEFAULT_BUCKETS = 8
 
 _MANIFEST = "_manifest.json"
-# A partition that appends have scattered over this many versions is rewritten in one piece.
+# A partition that appends have scattered over this many versions has its newer, smaller pieces merged.
 _MAX_PIECES = 16
 
 
@@ -39,6 +41,7 @@ class KeyedTable:
     keys: tuple[str, ...]
     partition: str
     partition_sql: str
+    _written: set[str] = field(default_factory=set, init=False, compare=False, repr=False)
 
     @classmethod
     def bucketed(
@@ -57,7 +60,7 @@ class KeyedTable:
         manifest = self._manifest()
         locations = manifest["partitions"]
         folders = [
-            f"{self.path}/{version}/{self.partition}={value}"
+            self._piece(value, version)
             for value in (locations if partitions is None else set(map(str, partitions)))
             for version in locations.get(value, ())
         ]
@@ -67,8 +70,10 @@ class KeyedTable:
         return self.spark.read.schema(schema).parquet(*folders)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """The current rows of the partitions into which ``rows`` would fall."""
-        return self.read(rows.agg(F.collect_set(F.expr(self.partition_sql))).first()[0])
+        """The current rows in the partitions into which ``rows`` would fall and in the range of their first key."""
+        lead = F.col(self.keys[0])
+        partitions, low, high = rows.agg(F.collect_set(F.expr(self.partition_sql)), F.min(lead), F.max(lead)).first()
+        return self.read(partitions).where(lead.between(low, high))
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -98,9 +103,14 @@ class KeyedTable:
         if not self.exists():
             return self.replace_all(rows)
         rows, touched = self._staged(rows)
-        unseen = rows.join(self.read(touched), list(self.keys), "left_anti")
-        scattered = [value for value, holders in self._manifest()["partitions"].items() if len(holders) >= _MAX_PIECES]
-        self._commit(self.read(scattered).unionByName(unseen), self._partitions_except(scattered))
+        self.append(rows.join(self.read(touched), list(self.keys), "left_anti"))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows as they are. Readers must then combine the rows of a key."""
+        partitions = self._manifest()["partitions"] if self.exists() else {}
+        kept = {value: _settled(holders) for value, holders in partitions.items()}
+        merged = [self._piece(value, name) for value in partitions for name in partitions[value][len(kept[value]) :]]
+        self._commit(rows.unionByName(self.spark.read.schema(rows.schema).parquet(*merged)) if merged else rows, kept)
 
     def unused_versions(self) -> list[str]:
         """Older version folders that the table no longer reads, for a retention policy to clear."""
@@ -108,6 +118,9 @@ class KeyedTable:
         used = {version for holders in self._manifest()["partitions"].values() for version in holders}
         return [folder for folder in versions(self.spark, self.path) if folder < current and _name(folder) not in used]
 
+    def _piece(self, value: str, version: str) -> str:
+        return f"{self.path}/{version}/{self.partition}={value}"
+
     def _manifest(self) -> dict[str, Any]:
         manifest = json.loads(read_text(self.spark, f"{current_version(self.spark, self.path)}/{_MANIFEST}"))
         if manifest["partition_sql"] != self.partition_sql:
@@ -125,8 +138,9 @@ class KeyedTable:
     def _commit(self, rows: DataFrame, partitions: dict[str, list[str]]) -> None:
         written = Observation()
         split = rows.withColumn(self.partition, F.expr(self.partition_sql)).hint("rebalance", self.partition)
+        split = split.observe(written, F.collect_set(self.partition).alias("values"))
         with new_version(self.spark, self.path) as folder:
-            writer = split.observe(written, F.collect_set(self.partition).alias("values")).write
+            writer = split.sortWithinPartitions(self.partition, self.keys[0]).write
             writer.partitionBy(self.partition).mode("append").parquet(folder)
             for value in written.get["values"]:
                 partitions.setdefault(str(value), []).append(_name(folder))
@@ -136,6 +150,19 @@ class KeyedTable:
                 "partitions": partitions,
             }
             write_text(self.spark, f"{folder}/{_MANIFEST}", json.dumps(manifest))
+        for superseded in self._written.difference(*partitions.values()):
+            mark_temporary(f"{self.path}/{superseded}")
+            self._written.remove(superseded)
+        self._written.add(_name(folder))
+
+
+def _settled(holders: list[str]) -> list[str]:
+    """The pieces of a partition that need no merging: each holds more appends than all the later ones together."""
+    if len(holders) < _MAX_PIECES:
+        return list(holders)
+    numbers = [0, *(int(name.partition("=")[2]) for name in holders)]
+    is_larger = [number - earlier > numbers[-1] + 1 - number for earlier, number in pairwise(numbers)]
+    return holders[: [*is_larger, False].index(False)]
 
 
 def _name(folder: str) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from burnshed.sinks.keyed_table import KeyedTable
 from burnshed.sources.rain import READING_KEY
+from burnshed.workspace import materialize
 
 
 class RainStore:
@@ -20,8 +21,12 @@ class RainStore:
         self.table.merge(_as_delivered(readings), _newest)
 
     def append(self, readings: DataFrame) -> None:
-        """Store the delivered readings of points and hours that have no row yet, by adding files."""
-        self.table.insert_new(_newest(_as_delivered(readings)))
+        """Like :meth:`load`, but by adding files. A date is rewritten only if a correction came before its reading."""
+        delivered = materialize(_newest(_as_delivered(readings)))
+        self.table.insert_new(delivered)
+        anticipated = self.table.read_around(delivered).where("NOT was_delivered")
+        if not (late := delivered.join(anticipated, list(READING_KEY), "left_semi")).isEmpty():
+            self.table.merge(late, _newest)
 
     def correct(self, revisions: DataFrame) -> None:
         """Merge corrections, rewriting only the dates they touch. A null ``precip_mm_h`` withdraws a reading."""

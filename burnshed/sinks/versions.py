@@ -1,7 +1,7 @@
-"""Outputs that a rerun replaces in one step.
+"""The numbered versions of a stored table.
 
-Each run writes a new ``version=<n>`` folder and marks it complete last. Readers take the newest
-complete version, so a stopped run leaves the earlier output intact, and no output is ever deleted.
+Each change writes a new ``version=<n>`` folder and marks it complete last. Readers take the newest
+complete version, so a stopped job leaves the table as it was.
 """
 
 from __future__ import annotations

@@ -10,7 +10,7 @@ from burnshed.operators.outcomes import is_correct
 from burnshed.operators.partitioning import deal, join_lookup
 from burnshed.plans.models import saved_archive_model
 from burnshed.sinks.keyed_table import KeyedTable
-from burnshed.sinks.versions import find_current_version
+from burnshed.sinks.publishing import is_published
 from burnshed.sources.basins import read_supplied_probs
 from burnshed.sources.tables import Tables
 from burnshed.streaming.runner import StreamSettings, maintain, run_stream
@@ -31,7 +31,7 @@ def stream_basin_scoring(
     tables, output_dir = Tables(spark, data_dir), output_dir or fresh_folder(spark, "score-stream")
     if model_path is None:
         model_path = f"{output_dir}/model"
-        if find_current_version(spark, model_path) is None:
+        if not is_published(spark, model_path):
             saved_archive_model(tables, path=model_path)
     arriving = deal(tables.stream("past_basins", stream.files_per_batch))
     scores = CalibratedForest.load(spark, model_path).score(arriving)
@@ -46,8 +46,9 @@ def stream_observed_accuracy(
     """Keep each provider's accuracy per day of observation current, however late the field reports come."""
     tables, output_dir = Tables(spark, data_dir), output_dir or fresh_folder(spark, "accuracy-stream")
     probabilities = materialize(read_supplied_probs(tables))
-    reports = KeyedTable.bucketed(spark, f"{output_dir}/reports", ["report_id"], stream.buckets, by=["observed_date"])
-    accuracy = KeyedTable.bucketed(spark, f"{output_dir}/accuracy", ["provider", "observed_date"], buckets=1)
+    by_month = ("month", "trunc(observed_date, 'month')")
+    reports = KeyedTable(spark, f"{output_dir}/reports", ("observed_date", "report_id"), *by_month)
+    accuracy = KeyedTable(spark, f"{output_dir}/accuracy", ("provider", "observed_date"), *by_month)
 
     def absorb(batch: DataFrame) -> None:
         dated = batch.selectExpr("* EXCEPT (observed_at)", "date(observed_at) AS observed_date")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from burnshed.operators.burn import BAND_TILE_SIZE, BANDS, band_placements, burn_map, span_burn_stats
 from burnshed.operators.cover import basin_spans
 from burnshed.operators.partitioning import join_lookup
-from burnshed.operators.raster import CELL, STRIP_WIDTH, Raster, pack_strips
+from burnshed.operators.raster import CELL, STRIP_WIDTH, TILE_SIZE, Raster, pack_strips
 from burnshed.sinks.keyed_table import KeyedTable
 from burnshed.sources.rasters import read_grids
 from burnshed.sources.tables import Tables
@@ -34,20 +34,25 @@ def stream_burn_basin_stats(
     strips = KeyedTable.bucketed(spark, f"{output_dir}/strips", _STRIP, stream.buckets, by=block)
     stats = KeyedTable.bucketed(spark, f"{output_dir}/stats", ["huc_id"], stream.buckets)
 
-    def strips_under(some_spans: DataFrame) -> DataFrame:
-        starts = f"explode(sequence(first_col - first_col % {STRIP_WIDTH}, last_col, {STRIP_WIDTH}))"
-        return some_spans.selectExpr("huc_id", "fire_id", "row_idx", f"{starts} AS first_col")
+    def tiles_under(pieces: DataFrame, last_col: str, *kept: str) -> DataFrame:
+        columns = f"explode(sequence(first_col div {TILE_SIZE}, {last_col} div {TILE_SIZE})) AS tile_col"
+        return pieces.selectExpr(*kept, "fire_id", f"row_idx div {TILE_SIZE} AS tile_row", columns).distinct()
+
+    basin_tiles = materialize(tiles_under(spans, "last_col", "huc_id"))
 
     def absorb(batch: DataFrame) -> None:
+        # Strips are only ever appended. Taking the greatest value of each cell makes repeated ones harmless.
         arrived = materialize(pack_strips(batch, "dnbr"))
-        values = F.array(*(F.expr(f"max(values[{slot}])") for slot in range(STRIP_WIDTH)))
-        strips.merge(arrived, lambda rows: rows.groupBy(*_STRIP).agg(values.alias("values")))
-
-        basins = strips_under(spans).join(arrived, _STRIP, "left_semi").select("huc_id").distinct()
+        strips.append(arrived)
+        tiles = tiles_under(arrived, "first_col")
+        basins = basin_tiles.join(tiles, tiles.columns, "left_semi").select("huc_id").distinct()
         changed = materialize(join_lookup(spans, basins, ["huc_id"], spread_by=["row_idx"]))
-        needed = strips_under(changed)
-        burn = Raster.from_strips(strips.read_around(needed).join(needed.hint("merge"), _STRIP, "left_semi"), grids)
-        stats.upsert(span_burn_stats(burn, changed))
+
+        starts = f"explode(sequence(first_col - first_col % {STRIP_WIDTH}, last_col, {STRIP_WIDTH})) AS first_col"
+        needed = changed.selectExpr("fire_id", "row_idx", starts)
+        parts = strips.read_around(needed).join(needed.hint("merge"), _STRIP, "left_semi")
+        values = F.array(*(F.expr(f"max(values[{slot}])") for slot in range(STRIP_WIDTH))).alias("values")
+        stats.upsert(span_burn_stats(Raster.from_strips(parts.groupBy(*_STRIP).agg(values), grids), changed))
 
     return maintain(stats, tables, "burn_cells", absorb, output_dir, stream)
 

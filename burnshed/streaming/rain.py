@@ -20,6 +20,8 @@ from burnshed.operators.rain import (
     pack_days,
     peak_columns,
 )
+from burnshed.plans.refresh import supplied_hazard_store
+from burnshed.settings import HazardSettings
 from burnshed.sinks.keyed_table import KeyedTable
 from burnshed.sinks.rain_store import RainStore
 from burnshed.sources.rain import in_millimetres
@@ -28,7 +30,7 @@ from burnshed.sources.watersheds import read_outlines
 from burnshed.streaming.runner import StreamSettings, maintain
 from burnshed.workspace import fresh_folder, materialize
 
-_DAYS_PER_PARTITION = 7
+_BY_DAY = ("rain_date", "date_from_unix_date(day)")
 
 
 class DailyDigest:
@@ -36,25 +38,26 @@ class DailyDigest:
 
     A digest row has the day's peaks, its ``latest`` hour and total, and the ``wet_hours`` whose 24-hour
     total reached the trigger. A reading, however late, changes only the few days that its windows
-    reach, so only those are recomputed. With ``points``, series are cut to the event windows.
+    reach, so only those are recomputed and rewritten. With ``points``, series are cut to the event windows.
+    With ``wet_only``, a day gets a digest only once it has had a wet hour.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        buckets: int,
         windows: tuple[int, ...] = (TRIGGER_WINDOW_H,),
         trigger_mm: float = TRIGGER_MM,
         points: DataFrame | None = None,
+        wet_only: bool = False,
     ) -> None:
-        self.windows, self.trigger_mm, self.points = windows, trigger_mm, points
+        self.windows, self.trigger_mm, self.points, self.wet_only = windows, trigger_mm, points, wet_only
         self.series = POINT if points is None else EVENT_SERIES
-        self.days = KeyedTable(spark, f"{folder}/days", (*POINT, "day"), "week", f"day div {_DAYS_PER_PARTITION}")
-        self.digests = KeyedTable.bucketed(spark, f"{folder}/digests", (*self.series, "day"), buckets, by=POINT)
+        self.days = KeyedTable(spark, f"{folder}/days", (*POINT, "day"), *_BY_DAY)
+        self.digests = KeyedTable(spark, f"{folder}/digests", (*self.series, "day"), *_BY_DAY)
 
     def absorb(self, weather: DataFrame) -> DataFrame:
-        """Take in a batch of weather rows, and return the points that it changed."""
+        """Take in a batch of weather rows, and return the digests that it changed."""
         arrived = materialize(pack_days(in_millimetres(weather)))
         hours = F.array(*(F.expr(f"max(hours[{hour}])") for hour in range(HOURS_PER_DAY)))
         self.days.merge(arrived, lambda days: days.groupBy(*POINT, "day").agg(hours.alias("hours")))
@@ -78,12 +81,17 @@ class DailyDigest:
                 F.collect_list(F.when(F.col("accum_24h_mm") >= self.trigger_mm, hour)).alias("wet_hours"),
             )
         )
+        digests = materialize(digests)
+        if self.wet_only:
+            known = self.digests.read_around(digests) if self.digests.exists() else digests.limit(0)
+            dried = digests.where("size(wet_hours) = 0").join(known, list(self.digests.keys), "left_semi")
+            digests = materialize(digests.where("size(wet_hours) > 0").unionByName(dried))
         self.digests.upsert(digests)
-        return arrived.select(*POINT).distinct()
+        return digests
 
     def of(self, points: DataFrame) -> DataFrame:
         """All digests of some points."""
-        return self.digests.read_around(points).join(points, list(POINT), "left_semi")
+        return self.digests.read().join(points, list(POINT), "left_semi")
 
 
 def stream_rain_ingest(
@@ -115,23 +123,38 @@ def stream_rain_ingest(
 def stream_rain_peaks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, stream: StreamSettings = StreamSettings()
 ) -> DataFrame:
-    """Keep each point's latest 24-hour total and its heaviest totals current."""
+    """Keep each point's latest 24-hour total and its heaviest totals current.
+
+    A batch's totals are merged into the stored records. A point's history is read again only in the rare case that
+    a late, negative reading lowers the very total that holds a record.
+    """
     output_dir = output_dir or fresh_folder(spark, "rain-peaks")
-    digest = DailyDigest(spark, output_dir, stream.buckets, WINDOWS_H)
-    peaks = KeyedTable.bucketed(spark, f"{output_dir}/peaks", POINT, stream.buckets)
+    digest = DailyDigest(spark, output_dir, WINDOWS_H)
+    stored = KeyedTable.bucketed(spark, f"{output_dir}/peaks", POINT, stream.buckets)
+    peaks = [f"peak_{window}h_mm" for window in WINDOWS_H]
+    moments = {"latest": "hour_no", **dict.fromkeys(peaks, "day")}
 
-    def absorb(batch: DataFrame) -> None:
-        peaks.upsert(
-            digest.of(digest.absorb(batch))
-            .groupBy(*POINT)
-            .agg(
-                hour_timestamp(F.max("latest")["hour_no"]).alias("latest_time"),
-                F.max("latest")["total"].alias("latest_24h_mm"),
-                *(F.max(f"peak_{window}h_mm").alias(f"peak_{window}h_mm") for window in WINDOWS_H),
-            )
-        )
+    def records(digests: DataFrame) -> DataFrame:
+        return digests.selectExpr(*POINT, "latest", *(f"struct({name} AS total, day) AS {name}" for name in peaks))
 
-    return maintain(peaks, Tables(spark, data_dir), "rain_hours", absorb, output_dir, stream)
+    def absorb(batch: DataFrame) -> None:
+        rivals = records(digest.absorb(batch))
+        if stored.exists():
+            holders = stored.read_around(rivals).join(rivals, list(POINT), "left_semi")
+            fell = (f"new.{name}.{at} = old.{name}.{at} AND new.{name} < old.{name}" for name, at in moments.items())
+            pairs = holders.alias("old").join(rivals.alias("new"), list(POINT))
+            lowered = materialize(pairs.where(" OR ".join(fell)).select(*POINT))
+            rivals = rivals.unionByName(holders.join(lowered, list(POINT), "left_anti"))
+            if not lowered.isEmpty():
+                rivals = rivals.unionByName(records(digest.of(lowered)))
+        stored.upsert(rivals.groupBy(*POINT).agg(*(F.max(name).alias(name) for name in moments)))
+
+    return maintain(stored, Tables(spark, data_dir), "rain_hours", absorb, output_dir, stream).select(
+        *POINT,
+        hour_timestamp(F.col("latest.hour_no")).alias("latest_time"),
+        F.col("latest.total").alias("latest_24h_mm"),
+        *(F.col(name)["total"].alias(name) for name in peaks),
+    )
 
 
 def stream_rain_exceedance_spells(
@@ -143,8 +166,8 @@ def stream_rain_exceedance_spells(
 ) -> DataFrame:
     """Keep a table of the unbroken spells in which a point's 24-hour rain stays at the trigger or above."""
     output_dir = output_dir or fresh_folder(spark, "rain-spells")
-    digest = DailyDigest(spark, output_dir, stream.buckets, trigger_mm=trigger_mm)
-    spells = KeyedTable.bucketed(spark, f"{output_dir}/spells", POINT, stream.buckets)
+    digest = DailyDigest(spark, output_dir, trigger_mm=trigger_mm, wet_only=True)
+    spells = KeyedTable(spark, f"{output_dir}/spells", (*POINT, "spell_start"), "start_date", "date(spell_start)")
 
     def absorb(batch: DataFrame) -> None:
         changed = digest.absorb(batch)
@@ -162,7 +185,10 @@ def stream_rain_exceedance_spells(
                 F.max("total").alias("peak_24h_mm"),
             )
         )
-        spells.upsert(current.drop("run"), replacing=changed)
+        current = materialize(current.drop("run"))
+        earlier = spells.read().join(changed, list(POINT), "left_semi") if spells.exists() else current.limit(0)
+        added = current.subtract(earlier)
+        spells.upsert(added, replacing=added.union(earlier.subtract(current)))
 
     return maintain(spells, Tables(spark, data_dir), "rain_hours", absorb, output_dir, stream)
 
@@ -177,11 +203,12 @@ def stream_basin_rain_alerts(
     """Keep an alert for each basin in which 24-hour rain has reached the trigger during its fire's event window."""
     tables, output_dir = Tables(spark, data_dir), output_dir or fresh_folder(spark, "rain-alerts")
     points = event_points(read_outlines(tables), tables.read("fires"))
-    digest = DailyDigest(spark, output_dir, stream.buckets, trigger_mm=trigger_mm, points=points)
+    digest = DailyDigest(spark, output_dir, trigger_mm=trigger_mm, points=points, wet_only=True)
     alerts = KeyedTable.bucketed(spark, f"{output_dir}/alerts", ["huc_id"], stream.buckets)
 
     def absorb(batch: DataFrame) -> None:
-        basins = join_lookup(points, digest.absorb(batch), POINT, spread_by=["huc_id"]).select("huc_id").distinct()
+        changed = digest.absorb(batch).select(*EVENT_SERIES).distinct()
+        basins = join_lookup(points, changed, EVENT_SERIES, spread_by=["huc_id"]).select("huc_id").distinct()
         watched = materialize(join_lookup(points, basins, ["huc_id"], spread_by=POINT))
         wet_days = digest.of(watched.select(*POINT).distinct()).where("size(wet_hours) > 0")
         current = (
@@ -198,3 +225,21 @@ def stream_basin_rain_alerts(
         alerts.upsert(current, replacing=watched.select("huc_id").distinct())
 
     return maintain(alerts, tables, "rain_hours", absorb, output_dir, stream)
+
+
+def stream_rain_revisions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stream: StreamSettings = StreamSettings(),
+    settings: HazardSettings = HazardSettings(),
+) -> DataFrame:
+    """Apply arriving corrections to the stored rain, and rescore the fires they reach from their stored features."""
+    tables, output_dir = Tables(spark, data_dir), output_dir or fresh_folder(spark, "revision-stream")
+    store = supplied_hazard_store(tables, output_dir, settings, stream.buckets)
+
+    def absorb(batch: DataFrame) -> None:
+        store.correct_rain(in_millimetres(batch))
+
+    maintain(store.basins, tables, "rain_revisions", absorb, output_dir, stream)
+    return store.changes(*(f"{kind}_accum_{w}h_mm" for w in settings.rain_windows_h for kind in ("mean", "max")))

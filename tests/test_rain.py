@@ -130,3 +130,10 @@ def test_fire_quantiles_keep_their_rank_error(spark, data_dir, world):
     for row in result.itertuples():
         for estimate, fraction in ((row.p90_mm, 0.9), (row.p95_mm, 0.95), (row.p99_mm, 0.99)):
             assert_near_rank(estimate, np.array(expected[row.fire_id]), fraction, 0.002)
+
+
+def test_a_reading_may_be_appended_after_its_correction(spark, tmp_path):
+    store = RainStore(spark, str(tmp_path))
+    store.correct(readings(spark, [(0, 9.0)]).selectExpr("*", "valid_time AS revised_at"))
+    store.append(readings(spark, [(0, 1.0), (1, 2.0)]))
+    assert sorted(store.read().select("precip_mm_h", "merge_action").collect()) == [(2, "kept"), (9, "updated")]

@@ -2,24 +2,27 @@ import html
 import json
 import re
 import struct
-from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from burnshed.functions.geometry import from_wkb
-from burnshed.plans import archive, watersheds
+from burnshed.plans import archive, rasters, watersheds
 from burnshed.sinks.delimited import read_csv, write_csv
 from burnshed.sinks.geoparquet import write_geoparquet
 from burnshed.sinks.html_report import read_reports, write_reports
 from burnshed.sinks.keyed_table import KeyedTable
-from burnshed.sinks.rasters import read_tile_raster, read_tiles, write_tile_pyramid
+from burnshed.sinks.products import FIRE_PRODUCTS
+from burnshed.sinks.publishing import is_published, publishing
+from burnshed.sinks.rasters import TileFormat, read_tile_raster, read_tiles, write_tile_pyramid
 from burnshed.sinks.versions import current_version, new_version
 from burnshed.sources.watersheds import outlines_in, read_geoparquet_outlines
+from burnshed.workspace import temporary_stages
 from tests.brute.geodesy import convert
-from tests.brute.grids import Grid
+from tests.brute.grids import Grid, severity
 from tests.helpers import CELL, assert_same, box, cell_table, frame, outlines, raster, to_pandas
 
 
@@ -42,6 +45,46 @@ def test_a_stopped_run_leaves_the_earlier_output_current(spark, tmp_path):
     assert current_version(spark, path) == third != first
 
 
+def test_a_rerun_replaces_only_its_own_products_and_deletes_nothing(spark, tmp_path):
+    def run(rows, *products, stop=False):
+        with publishing(spark, str(tmp_path), "table", "extra") as draft:
+            for name in products:
+                spark.range(rows).write.parquet(f"{draft}/{name}")
+            if stop:
+                raise InterruptedError
+
+    (tmp_path / "notes.txt").write_text("mine")
+    assert not is_published(spark, str(tmp_path))
+    run(3, "table", "extra")
+    with pytest.raises(InterruptedError):
+        run(4, "table", stop=True)
+    assert len(pd.read_parquet(tmp_path / "table")) == 3
+    run(5, "table")
+    assert spark.read.parquet(f"{tmp_path}/table").count() == 5 and is_published(spark, str(tmp_path))
+    assert sorted(path.name for path in tmp_path.glob("[!_.]*")) == ["notes.txt", "table"]
+    assert [len(pd.read_parquet(path)) for path in tmp_path.glob("_superseded/*/[et]*")] == [3, 3]
+
+
+def test_exports_hold_each_basin_once_after_a_rerun(spark, data_dir, tmp_path):
+    for _ in range(2):
+        outlined = watersheds.geoparquet_export(spark, data_dir, f"{tmp_path}/outlines").count()
+        scored = archive.index_table_export(spark, data_dir, f"{tmp_path}/index").count() // 2
+    assert len(pd.read_parquet(tmp_path / "outlines")) == spark.read.parquet(
+        f"{tmp_path}/outlines/basins"
+    ).count() == outlined
+    assert len(pd.read_parquet(tmp_path / "index" / "parquet")) == scored
+    assert sum(len(pd.read_csv(file)) for file in tmp_path.glob("index/csv/*.csv")) == scored
+
+
+def test_a_job_clears_only_the_versions_that_it_has_itself_superseded(spark, tmp_path):
+    for _ in range(2):
+        table = KeyedTable.bucketed(spark, str(tmp_path), ["id"], buckets=1)
+        for end in (1, 2, 3):
+            with temporary_stages(spark):
+                table.upsert(spark.range(end))
+    assert sorted(path.name[-1] for path in tmp_path.iterdir()) == ["3", "6"] and table.read().count() == 3
+
+
 def test_keyed_table_changes_only_what_it_must(spark, tmp_path):
     def rows(*pairs):
         return frame(spark, pairs, "id int, text string")
@@ -108,7 +151,7 @@ def test_tiles_restore_every_cell(spark, tmp_path):
     values = np.where(rng.random((21, 37)) < 0.2, np.nan, rng.integers(0, 99, (21, 37)))
     values[8:16, 16:24] = values[18:, 32:] = np.nan
     grids = {1: Grid(values), 2: Grid(np.ones((1, 1)))}
-    write_tile_pyramid(raster(spark, grids), str(tmp_path), tile_size=8, factors=[4])
+    write_tile_pyramid(raster(spark, grids), str(tmp_path), TileFormat(tile_size=8, factors=(4,)))
     assert_same(read_tile_raster(spark, str(tmp_path)).cells().select(*CELL, "value"), cell_table(grids), CELL, 0)
     tiles = read_tiles(spark, str(tmp_path)).where("fire_id = 1").collect()
     assert len(tiles) == 3 * 5 - 1 + 2 and all(
@@ -120,6 +163,43 @@ def test_tiles_restore_every_cell(spark, tmp_path):
     }
 
 
+def test_whole_number_tiles_cut_toward_zero_and_void_what_does_not_fit(spark, tmp_path):
+    values = np.array([[1.9, 2.9, -1.9, -2.1, 127.9, 128, -128.5, -9.5, np.nan, 1e30]])
+    write_tile_pyramid(raster(spark, {1: Grid(values)}), str(tmp_path), TileFormat("int8", -9, factors=(2,)))
+    tiles = read_tiles(spark, str(tmp_path))
+    assert dict(tiles.select("factor", "values").collect()) == {
+        1: [1, 2, -1, -2, 127, -9, -128, -9, -9, -9],
+        2: [2, -2, 127, -128, -9],
+    }
+    assert {
+        str(pq.read_schema(file).field("values").type.value_type) for file in tmp_path.glob("tiles/*/*.parquet")
+    } == {"int8"}
+    with pytest.raises(ValueError, match="void marker"):
+        TileFormat("int8")
+
+
+def test_burn_tiles(spark, data_dir, world):
+    levels = []
+    for fire, grid in world.grids("dnbr").items():
+        cells = cell_table({fire: grid})
+        cut = cells.assign(value=np.trunc(cells.value), product="dnbr", stored_type="int16")
+        classes = cells.assign(value=severity(cells.value), product="severity", stored_type="int8")
+        stored = pd.concat([cut.query("-32768 <= value <= 32767 and value != -9999"), classes])
+        for factor in (1, 2, 4, 8, 16, 32):
+            blocks = stored.assign(factor=factor, row_idx=stored.row_idx // factor, col_idx=stored.col_idx // factor)
+            levels.append(blocks.groupby([*CELL, "product", "stored_type", "factor"], as_index=False).value.mean())
+    means, tile = pd.concat(levels), ["fire_id", "product", "factor", "tile_row", "tile_col"]
+    rounded = means.assign(
+        value=np.trunc(
+            means.value + np.sign(means.value) / 2
+        ), tile_row=means.row_idx // 256, tile_col=means.col_idx // 256
+    )
+    expected = rounded.groupby([*tile, "stored_type"], as_index=False).value.agg(
+        valid_cells="count", min_value="min", max_value="max", sum_value="sum"
+    )
+    assert_same(rasters.burn_raster_export(spark, data_dir), expected, tile, 0)
+
+
 def test_wkb_in_either_byte_order(spark):
     ring = box(0.1, 0.2, 0.3, 0.4)
     blobs = [
@@ -172,25 +252,21 @@ def test_geoparquet_export(spark, data_dir, world):
             )
 
 
-def test_reports_list_every_basin_in_order_however_they_are_split(spark, data_dir, world, tmp_path):
+def test_a_report_is_one_file_with_every_basin_in_order_however_it_is_rendered(spark, data_dir, world, tmp_path):
     whole = to_pandas(archive.hazard_report_export(spark, data_dir, str(tmp_path / "whole")))
-    tables = (
-        spark.read.parquet(f"{current_version(spark, str(tmp_path / 'whole'))}/{name}")
-        for name in ("event_kpis", "tier_summary", "ranking")
-    )
-    kpis, tiers, ranked = tables
+    kpis, tiers, ranked = (spark.read.parquet(f"{tmp_path}/whole/{name}") for name in FIRE_PRODUCTS[:3])
     # An event name made up for the test, to show that markup is escaped.
     write_reports(
         kpis.withColumn("event_name", F.lit("<b>R&D</b> 100%s")),
         tiers,
         ranked,
         str(tmp_path / "split"),
-        basins_per_file=3,
+        basins_per_piece=3,
     )
     split = to_pandas(read_reports(spark, str(tmp_path / "split")))
 
     ranking = world.sql("basin_ranking").sort_values("hazard_rank").groupby("fire_id").huc_id.agg(list)
-    assert len(whole) == len(split) == len(ranking) < len(list(Path(tmp_path / "split" / "html").iterdir()))
+    assert len(whole) == len(split) == len(ranking) == len(list((tmp_path / "split" / "html").iterdir()))
     for report in (*whole.itertuples(), *split.itertuples()):
         basins, document = ranking[report.fire_id], report.report_html
         assert (report.total_basins, report.top_huc_id) == (len(basins), basins[0])

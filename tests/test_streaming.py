@@ -1,5 +1,6 @@
 """Each stream gets its table shuffled and partly repeated, is stopped in mid-batch, and must still end right."""
 
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from burnshed.model.forest import CalibratedForest
 from burnshed.sinks.keyed_table import KeyedTable
+from burnshed.sinks.rain_store import RainStore
 from burnshed.sources.tables import Tables
 from burnshed.streaming import basins, burn, rain
 from burnshed.streaming.runner import StreamSettings
@@ -79,6 +81,44 @@ def test_exceedance_spells(replay, world):
     assert_same(result, world.sql("rain_exceedance_spells"), [*POINT, "spell_start"])
 
 
+def hours(*readings):
+    return [(datetime(2024, 1, 1) + timedelta(hours=hour), 40.0, -120.0, mm / 1000) for hour, mm in readings]
+
+
+def test_one_more_hour_rewrites_only_the_days_that_it_reaches(spark, tmp_path):
+    def days_written():
+        rain.stream_rain_peaks(spark, str(tmp_path), str(tmp_path / "output"))
+        newest = (max((tmp_path / "output" / table).glob("version=*")) for table in ("days", "digests"))
+        return [sorted(day.name[-5:] for day in version.glob("rain_date=*")) for version in newest]
+
+    deliver(tmp_path, "rain_hours", hours(*((hour, 1) for hour in range(0, 24 * 40, 2))))
+    assert list(map(len, days_written())) == [40, 40]
+    deliver(tmp_path, "rain_hours", hours((24 * 9 + 1, 5)))
+    assert days_written() == [["01-10"], ["01-10", "01-11", "01-12", "01-13"]]
+
+
+def test_a_late_negative_reading_lowers_records_and_ends_spells(spark, tmp_path):
+    for delivery in (hours((0, 15.625), (240, 31.25)), hours((239, -23.4375))):
+        deliver(tmp_path, "rain_hours", delivery)
+        peaks = rain.stream_rain_peaks(spark, str(tmp_path), str(tmp_path / "peaks"))
+        spells = rain.stream_rain_exceedance_spells(spark, str(tmp_path), str(tmp_path / "spells"))
+        assert spells.count() == len(delivery) - 1
+    assert peaks.first()[3:] == (7.8125, 15.625, 15.625, 15.625)
+
+
+def test_rain_revisions(replay, world, spark, tmp_path):
+    before, after = world.supplied_scores(), world.supplied_scores("rain_revision_upsert")
+    expected = after.assign(
+        previous_score=before.hazard_score,
+        previous_tier=before.risk_tier,
+        tier_changed=before.risk_tier != after.risk_tier,
+    )
+    result = replay(rain.stream_rain_revisions, "rain_revisions", "basins")
+    assert_same(result, expected[result.columns], ["huc_id"])
+    stored = RainStore(spark, f"{tmp_path}/output/rain").read().drop("rain_date")
+    assert_same(stored, world.sql("rain_revision_upsert"), [*POINT, "valid_time"])
+
+
 def test_basin_alerts(replay, world):
     rows = []
     for basin in world.basins:
