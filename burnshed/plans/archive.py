@@ -13,23 +13,14 @@ from burnshed.operators.hazard import COMPONENTS, DEFAULT_WEIGHTS, Weights
 from burnshed.operators.outcomes import check_against_reports, flow_rate_by_tier
 from burnshed.sinks.delimited import read_csv, write_csv
 from burnshed.sinks.html_report import read_reports
-from burnshed.sinks.products import write_fire_reports
-from burnshed.sinks.versions import new_version
+from burnshed.sinks.products import FIRE_PRODUCTS, write_fire_reports
+from burnshed.sinks.publishing import publishing
 from burnshed.sources.basins import DEFAULT_PROVIDER, read_field_reports, read_past_basins, read_provider_probs
 from burnshed.sources.tables import Tables
-from burnshed.workspace import fresh_folder, materialize, materialize_measured
+from burnshed.workspace import fresh_folder, materialize, materialize_measured, store, temporary_stages
 
 logger = logging.getLogger(__name__)
 
-# What underwriters have asked to compare. The last two show how a wrong name and a wrong sum are handled.
-SCENARIOS: Mapping[str, Weights] = {
-    "default": DEFAULT_WEIGHTS,
-    "probability_only": {"debris_flow_prob": 1.0},
-    "severity_only": {"pct_high_severity": 1.0},
-    "unknown_key": {"debris_flow_prob": 0.5, "pct_high_severity": 0.25, "slope_p90": 0.15, "precip_72h_mm": 0.1},
-    "overweight": {"debris_flow_prob": 0.6, "pct_high_severity": 0.6},
-}
-
 _SCORE = ("debris_flow_prob", "hazard_score", "risk_tier")
 
 
@@ -41,9 +32,7 @@ def hazard_index(
     return scored.select("huc_id", "fire_id", *_SCORE, *(f"norm_{name}" for name in COMPONENTS))
 
 
-def hazard_weight_scenarios(
-    spark: SparkSession, data_dir: str, scenarios: Mapping[str, Weights] = SCENARIOS
-) -> DataFrame:
+def rescore_scenarios(spark: SparkSession, data_dir: str, scenarios: Mapping[str, Weights]) -> DataFrame:
     """Scores under other weights, and which basins they move to another tier."""
     return hazard.weight_scenarios(_basins(Tables(spark, data_dir)), scenarios)
 
@@ -89,14 +78,12 @@ def observed_rate_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_table_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the scored basins as Parquet and as CSV, and return what each reads back as."""
-    tables = Tables(spark, data_dir)
-    table = hazard.with_event_name(_scored(tables), tables.read("fires"))
-    table = table.select("huc_id", *(name for name in table.columns if name != "huc_id"))
-    with new_version(spark, output_dir or fresh_folder(spark, "hazard-table")) as folder:
-        table.write.parquet(f"{folder}/parquet")
-        from_parquet = spark.read.schema(table.schema).parquet(f"{folder}/parquet")
-        write_csv(from_parquet, f"{folder}/csv")
-    from_csv = read_csv(spark, f"{folder}/csv", table.schema)
+    tables, output_dir = Tables(spark, data_dir), output_dir or fresh_folder(spark, "hazard-table")
+    with temporary_stages(spark), publishing(spark, output_dir, "parquet", "csv") as draft:
+        table = hazard.with_event_name(_scored(tables), tables.read("fires")).selectExpr("huc_id", "* EXCEPT (huc_id)")
+        write_csv(store(table, f"{draft}/parquet"), f"{draft}/csv")
+    from_parquet = spark.read.schema(table.schema).parquet(f"{output_dir}/parquet")
+    from_csv = read_csv(spark, f"{output_dir}/csv", table.schema)
     both = from_parquet.withColumn("file_format", F.lit("parquet")).unionByName(
         from_csv.withColumn("file_format", F.lit("csv"))
     )
@@ -105,10 +92,10 @@ def index_table_export(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def hazard_report_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish an HTML report for every fire, and return the documents as written."""
-    tables = Tables(spark, data_dir)
-    with new_version(spark, output_dir or fresh_folder(spark, "reports")) as folder:
-        write_fire_reports(materialize(_scored(tables)), tables.read("fires"), folder)
-    return read_reports(spark, f"{folder}/reports")
+    tables, output_dir = Tables(spark, data_dir), output_dir or fresh_folder(spark, "reports")
+    with temporary_stages(spark), publishing(spark, output_dir, *FIRE_PRODUCTS) as draft:
+        write_fire_reports(materialize(_scored(tables)), tables.read("fires"), draft)
+    return read_reports(spark, f"{output_dir}/reports")
 
 
 def _basins(tables: Tables, provider: str = DEFAULT_PROVIDER) -> DataFrame:
