@@ -7,6 +7,7 @@ chunks are judged as well, since a repetitive half and a random half can add up
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -111,10 +112,8 @@ def _words_in_repeats(words: Words, width: int) -> np.ndarray:
 def _compression(texts: list[bytes], rules: QualityRules) -> dict:
     compress = zstandard.ZstdCompressor(rules.level, write_content_size=False).compress
     size, lengths = rules.chunk_bytes, np.array([len(text) for text in texts])
-    # The last chunk ends with the text and overlaps the one before, so that every chunk has the same length.
     n_chunks = np.where(lengths > size, -(-lengths // size), 0)
-    starts = ((text, min(chunk * size, len(text) - size)) for text, count in zip(texts, n_chunks) for chunk in range(count))
-    shares = np.array([len(compress(text[start : start + size])) for text, start in starts]) / size
+    shares = np.array([len(compress(chunk)) / size for text in texts for chunk in _chunks(text, size)])
     (lowest, highest), (chunk_lowest, chunk_highest) = rules.band(lengths), rules.band(size)
     return {
         "ratio": [len(compress(text)) / len(text) if text else None for text in texts],
@@ -124,3 +123,10 @@ def _compression(texts: list[bytes], rules: QualityRules) -> dict:
         "n_repetitive_chunks": np.diff(offsets_of(shares < chunk_lowest)[offsets_of(n_chunks)]),
         "n_incompressible_chunks": np.diff(offsets_of(shares > chunk_highest)[offsets_of(n_chunks)]),
     }
+
+
+def _chunks(text: bytes, size: int) -> Iterator[bytes]:
+    """The chunks of a text that is longer than one. The last overlaps the one before, so that all have one length."""
+    if len(text) > size:
+        yield from (text[start : start + size] for start in range(0, len(text) - size, size))
+        yield text[-size:]

@@ -5,7 +5,7 @@ checksums. Subtracting two sketches cancels the paragraphs that both versions ha
 gives it away, and taking that out of its other cells frees more (Eppstein et al. 2011, "What's the Difference?").
 If this peeling gets stuck, the versions differ in more than the sketch holds, and are sketched again, wider.
 
-A sketch is an array of its cells that are not empty. Everything is a column expression: no Python runs on the executors.
+A sketch is an array of its occupied cells. Everything is a column expression: no Python runs on the executors.
 """
 
 from __future__ import annotations
@@ -77,7 +77,7 @@ def subtract(left: Column, right: Column) -> Column:
 
 
 def peel(difference: Column, width: Column) -> Column:
-    """Recover digests from a difference. Returns ``removed``, ``added``, ``width`` and whether they are ``complete``."""
+    """The digests ``removed`` and ``added`` in a difference, its ``width``, and whether they are ``complete``."""
 
     def take_out(state: Column, alone: Column) -> Column:
         rest = F.concat(state["cells"], _entries(alone[0], -1, width), _entries(alone[1], 1, width))

@@ -75,7 +75,9 @@ TEMPLATES = (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     ),
     Template("unlicense", "public domain", "This is free and unencumbered software released into the public domain"),
-    Template("cc-by", "commons attribution 4", "licensed under a Creative Commons Attribution 4.0 International License"),
+    Template(
+        "cc-by", "commons attribution 4", "licensed under a Creative Commons Attribution 4.0 International License"
+    ),
     Template("cc-by", "cc by 4", "licensed under CC BY 4.0"),
     Template("cc-by-sa", "attribution sharealike", "licensed under a Creative Commons Attribution-ShareAlike"),
     Template("cc-by-sa", "cc by sa", "licensed under CC BY-SA"),

@@ -21,6 +21,7 @@ from burnshed.llm.texts import list_array, row_key, with_text_columns
 from burnshed.llm.words import ALPHANUMERIC, Words, window_hashes
 from burnshed.operators.partitioning import join_lookup
 
+_PHRASE_COLUMNS = "n_words long, places array<struct<word: long, label: string>>, has_key boolean"
 _MATCHES = pa.list_(
     pa.struct({"label": pa.string(), "first_word": pa.int64(), "last_word": pa.int64(), "similarity": pa.float64()})
 )
@@ -61,7 +62,7 @@ def scan_licenses(
         return pa.array([_verified(text, found, wordings) if text and found else [] for text, found in pairs], _MATCHES)
 
     docs = docs.select(F.struct("doc_id", row_key().alias("key")).alias("row"), "text")
-    scanned = with_text_columns(docs, read, "n_words long, places array<struct<word: long, label: string>>, has_key boolean")
+    scanned = with_text_columns(docs, read, _PHRASE_COLUMNS)
     # Only a text with a key phrase can hold a match, so only those travel to meet their spans.
     scanned = scanned.withColumn("text", F.when(F.col("has_key"), F.col("text")))
     judged = scanned.join(_voted_spans(docs, wordings, gram_words), "row", "left").withColumn(
@@ -97,7 +98,8 @@ class _Wording:
             raise ValueError(f"A template needs {gram_words} words or more, its key phrase among them; got {template}.")
         grams = window_hashes(words, np.array([0, len(words)]), gram_words)[0].view(np.int64)
         # An edit spoils up to `gram_words` grams, and one must be left to vote.
-        return cls(template.label, words, key, grams, min(int(max_edit_share * len(words)), (len(grams) - 1) // gram_words))
+        edits = min(int(max_edit_share * len(words)), (len(grams) - 1) // gram_words)
+        return cls(template.label, words, key, grams, edits)
 
 
 def _voted_spans(docs: DataFrame, wordings: Sequence[_Wording], gram_words: int) -> DataFrame:
@@ -108,14 +110,9 @@ def _voted_spans(docs: DataFrame, wordings: Sequence[_Wording], gram_words: int)
         hashes, _, offsets = window_hashes(words.hashes(), words.offsets, gram_words)
         return {"grams": list_array(hashes.view(np.int64), offsets)}
 
-    names = ["gram", "template", "template_word", "length", "edits"]
-    entries = [
-        dict(zip(names, (gram, number, place, len(wording.words), wording.edits)))
-        for number, wording in enumerate(wordings)
-        for place, gram in enumerate(wording.grams.tolist())
-    ]
-    index = docs.sparkSession.createDataFrame(pa.Table.from_pylist(entries, pa.schema(dict.fromkeys(names, pa.int64()))))
-    rolling = with_text_columns(docs, grams, "grams array<long>").select("row", F.posexplode("grams").alias("word", "gram"))
+    hashed = with_text_columns(docs, grams, "grams array<long>")
+    rolling = hashed.select("row", F.posexplode("grams").alias("word", "gram"))
+    index = docs.sparkSession.createDataFrame(_gram_places(wordings))
     votes = join_lookup(rolling, index, ["gram"], ["row", "word"])
 
     pairing, diagonal, edits = ["row", "template", "length", "edits"], F.col("diagonal"), F.col("edits")
@@ -135,6 +132,16 @@ def _voted_spans(docs: DataFrame, wordings: Sequence[_Wording], gram_words: int)
     return enough.groupBy("row").agg(F.collect_list(F.struct("template", "first", "end")).alias("spans"))
 
 
+def _gram_places(wordings: Sequence[_Wording]) -> pa.Table:
+    names = ["gram", "template", "template_word", "length", "edits"]
+    entries = [
+        dict(zip(names, (gram, number, place, len(wording.words), wording.edits)))
+        for number, wording in enumerate(wordings)
+        for place, gram in enumerate(wording.grams.tolist())
+    ]
+    return pa.Table.from_pylist(entries, pa.schema(dict.fromkeys(names, pa.int64())))
+
+
 def _verified(text: bytes, spans: list[dict], wordings: Sequence[_Wording]) -> list[tuple]:
     hashes, found = _split([text]).hashes(), []
     for span in spans:
@@ -143,7 +150,8 @@ def _verified(text: bytes, spans: list[dict], wordings: Sequence[_Wording]) -> l
         for stop in np.flatnonzero(distances <= wording.edits).tolist():
             first, end, distance = span["first"] + int(starts[stop]), span["first"] + stop, int(distances[stop])
             if _has_phrase(hashes[first:end], wording.key):
-                found.append((distance - len(wording.words), first, end, wording.label, 1 - distance / len(wording.words)))
+                length = len(wording.words)
+                found.append((distance - length, first, end, wording.label, 1 - distance / length))
     taken, matches = np.zeros(len(hashes), bool), []
     for _, first, end, label, similarity in sorted(found):
         if not taken[first:end].any():

@@ -31,7 +31,9 @@ class PieceModel:
 
     def __init__(self, path: str | Path) -> None:
         fields = list(_fields(Path(path).read_bytes()))
-        pieces = [{_SCORE: bytes(4), _KIND: _NORMAL, **dict(_fields(body))} for number, body in fields if number == _PIECE]
+        pieces = [
+            {_SCORE: bytes(4), _KIND: _NORMAL, **dict(_fields(body))} for number, body in fields if number == _PIECE
+        ]
         trainer, normaliser = (dict(_fields(dict(fields).get(number, b""))) for number in (_TRAINER, _NORMALISER))
         kinds = [piece[_KIND] for piece in pieces]
         unsupported = {
@@ -52,7 +54,9 @@ class PieceModel:
         self.surfaces = [_surface(piece[_TEXT], piece[_KIND]) for piece in pieces]
         self.texts = [surface.decode() if kind == _NORMAL else "" for surface, kind in zip(self.surfaces, kinds)]
         self.ids = {self.surfaces[index]: index for index, kind in enumerate(kinds) if kind == _NORMAL}
-        self.byte_ids = sorted((index for index, kind in enumerate(kinds) if kind == _BYTE), key=self.surfaces.__getitem__)
+        self.byte_ids = sorted(
+            (index for index, kind in enumerate(kinds) if kind == _BYTE), key=self.surfaces.__getitem__
+        )
         self._priorities = {text: score for text, score in zip(self.texts, self.scores) if text}
 
     def merge(self, text: str) -> list[str]:

@@ -33,6 +33,7 @@ from burnshed.llm.tokenizing import TOKENIZER_BATCH_BYTES, Encoded, SegmentCache
 from burnshed.llm.words import offsets_of
 
 _NO_PIECE = -1
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 _REMEMBERED_PAIRS = 500_000
 _DECODE_BATCH_IDS = 1 << 20
 
@@ -60,7 +61,9 @@ def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
     fallback bytes that are not UTF-8 as U+FFFD.
     """
     # The first piece of a text loses the space that the normaliser put before it.
-    openers = [surface.removeprefix(model.prefix) if text else surface for surface, text in zip(model.surfaces, model.texts)]
+    openers = [
+        surface.removeprefix(model.prefix) if text else surface for surface, text in zip(model.surfaces, model.texts)
+    ]
     surfaces, size, unknown_id = pa.array(model.surfaces + openers, pa.binary()), len(openers), model.unknown_id
     is_visible = np.array([bool(surface) for surface in model.surfaces])
 
@@ -96,12 +99,13 @@ class PieceTransducer:
 
         self._weight = np.zeros(len(model.scores)) if model.is_bpe else -np.array(model.scores)
         self._weight[self._byte_piece] = self._weight.max() + model.UNKNOWN_PENALTY
-        self._weight[self._byte_piece[0x80:0xC0]] = 0
+        self._weight[self._byte_piece[_CONTINUATION_BYTES]] = 0
 
         # No path can span two bytes that are neighbours in no piece, so the input falls apart between them.
         self._apart = np.ones((256, 256), bool)
-        self._apart[tuple(np.array([[*prefix[-2:]] for prefix in prefixes if len(prefix) > 1], int).reshape(-1, 2).T)] = False
-        self._apart[:, 0x80:0xC0] = False
+        for left, right in {prefix[-2:] for prefix in prefixes if len(prefix) > 1}:
+            self._apart[left, right] = False
+        self._apart[:, _CONTINUATION_BYTES] = False
         self._pair_weights: dict[int, float] = {}
 
     def encode(self, texts: Sequence[bytes]) -> Encoded:

@@ -18,6 +18,7 @@ from burnshed.llm.token_store import write_token_store
 from burnshed.llm.tokenizing import DocumentEncoder, tokenizer_file
 from burnshed.llm.toxicity import screen_toxicity
 from burnshed.llm.url_rules import ListedRule, filter_urls, mine_block_rules, with_listed_verdicts
+from burnshed.operators.partitioning import spread
 from burnshed.workspace import fresh_folder
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
@@ -59,7 +60,9 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     model = PieceModel(tokenizer_file(SENTENCEPIECE_FILE))
     coded = decode_pieces(encode_pieces(_documents(spark, data_dir), model), model)
     restored = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return coded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_pieces"), "decoded", restored.alias("restored"))
+    return coded.select(
+        "doc_id", "ids", F.size("ids").cast("long").alias("n_pieces"), "decoded", restored.alias("restored")
+    )
 
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +99,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents")
+    return spread(read_table(spark, data_dir, "documents"))
 
 
 def _fold(folds: int) -> Column:

@@ -15,12 +15,13 @@ import hashlib
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched, groupby
+from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -90,7 +91,7 @@ class TokenStore:
             unpack = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary)).decompress
             for batch in batches:
                 for run in _adjacent_runs(batch):
-                    ids = [np.frombuffer(unpack(frame), id_type).astype(TOKEN_ID).tobytes() for frame in _frames(uri, run)]
+                    ids = [_recast(unpack(frame), id_type, TOKEN_ID) for frame in _frames(uri, run)]
                     yield run.append_column("ids", pa.array(ids, pa.binary()))
 
         entries = (self.index if entries is None else entries).select(*_INDEX.names)
@@ -125,7 +126,7 @@ def write_token_store(
         packed = encoder.encode(texts)
         return {
             "n_tokens": [len(ids) // TOKEN_ID.itemsize for ids in packed],
-            "frame": [compressor.compress(_serialized(ids, id_type)) for ids in packed],
+            "frame": [compressor.compress(_recast(ids, TOKEN_ID, id_type)) for ids in packed],
         }
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,22 +144,24 @@ def write_token_store(
         tokens = dict(entries.groupBy("shard").sum("n_tokens").collect())
         before = offsets_of([tokens.get(shard, 0) for shard in range(len(shards))])
         entries.withColumn("start", F.col("start") + F.get(F.lit(before), "shard")).write.parquet(f"{folder}/index")
-    manifest = {"dictionary_sha256": hashlib.sha256(dictionary).hexdigest(), "id_type": id_type, "tokens": int(before[-1])}
+    manifest = {
+        "dictionary_sha256": hashlib.sha256(dictionary).hexdigest(), "id_type": id_type, "tokens": int(before[-1])
+    }
     write_bytes(spark, f"{folder}/dictionary.zdict", dictionary)
     write_bytes(spark, f"{folder}/manifest.json", json.dumps(manifest).encode())
     return TokenStore.open(spark, folder)
 
 
-def _serialized(packed: bytes, id_type: str) -> bytes:
-    return np.frombuffer(packed, TOKEN_ID).astype(id_type).tobytes()
+def _recast(ids: bytes, old: DTypeLike, new: DTypeLike) -> bytes:
+    return np.frombuffer(ids, old).astype(new).tobytes()
 
 
 def _train_dictionary(docs: DataFrame, encoder: DocumentEncoder, id_type: str, settings: StoreSettings) -> bytes:
     short = docs.where(F.octet_length("text") <= settings.short_text_bytes).select(row_key().alias("key"), "text")
     texts = lowest_hashes(short, "key", settings.sample_rows, docs.count()).toArrow()["text"]
-    samples = [_serialized(ids, id_type) for ids in encoder.encode(texts.cast(pa.binary()).to_pylist())]
+    samples = [_recast(ids, TOKEN_ID, id_type) for ids in encoder.encode(texts.cast(pa.binary()).to_pylist())]
     try:
-        return zstandard.train_dictionary(settings.dictionary_bytes, samples, k=256, d=6, level=settings.level).as_bytes()
+        return zstandard.train_dictionary(settings.dictionary_bytes, samples, k=256, d=6).as_bytes()
     except zstandard.ZstdError:
         # Too few samples to train on. They then serve as the dictionary themselves.
         return b"".join(samples)[-settings.dictionary_bytes :]
@@ -182,10 +185,11 @@ def _write_shards(uri: str, rows: Iterator[dict]) -> Iterator[dict]:
 
 def _adjacent_runs(entries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Cut index entries into runs of bounded size whose frames lie back to back in one file."""
-    shard, offset, length, tokens = (entries[name].to_numpy() for name in ("shard", "byte_offset", "byte_length", "n_tokens"))
-    apart = (np.diff(shard) != 0) | (np.diff(offset) != length[:-1]) | (np.diff(tokens.cumsum() // _READ_BATCH_TOKENS) != 0)
+    _, shard, offset, length, _, tokens = (column.to_numpy(zero_copy_only=False) for column in entries.columns)
+    run = tokens.cumsum() // _READ_BATCH_TOKENS
+    apart = (np.diff(shard) != 0) | (np.diff(offset) != length[:-1]) | (np.diff(run) != 0)
     cuts = [0, *np.flatnonzero(apart) + 1, len(entries)]
-    return (entries[first:end] for first, end in zip(cuts, cuts[1:]))
+    return (entries[first:end] for first, end in pairwise(cuts))
 
 
 def _frames(uri: str, run: pa.RecordBatch) -> list[bytes]:
@@ -193,4 +197,4 @@ def _frames(uri: str, run: pa.RecordBatch) -> list[bytes]:
     ends = offsets_of(run["byte_length"].to_numpy()).tolist()
     with files.open_input_file(f"{folder}/{_shard_name(run['shard'][0].as_py())}") as file:
         data = file.read_at(ends[-1], run["byte_offset"][0].as_py())
-    return [data[start:end] for start, end in zip(ends, ends[1:])]
+    return [data[start:end] for start, end in pairwise(ends)]

@@ -116,7 +116,8 @@ def screen_toxicity(
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> DataFrame:
     """The rows that :func:`screen_toxicity` does not reject, with all their columns."""
-    return join_rows(docs, screen_toxicity(docs, labels, settings=settings).where("rejected"), "anti")
+    rejected = screen_toxicity(docs, labels, settings=settings).where("rejected")
+    return join_rows(docs, materialize(rejected.select("doc_id", "row_key")), "anti")
 
 
 def language_thresholds(scored: DataFrame, labels: DataFrame, default: float) -> DataFrame:

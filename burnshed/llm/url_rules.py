@@ -18,6 +18,7 @@ from burnshed.operators.partitioning import join_lookup, shuffle_partitions
 from burnshed.workspace import fresh_folder, materialize, materialize_measured, store, temporary_stages
 
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
+_BASKETS_PER_ROW = 100_000
 
 
 class ListedRule(NamedTuple):
@@ -70,17 +71,20 @@ def mine_block_rules(labelled: DataFrame, settings: MiningSettings = MiningSetti
     """
     spark = labelled.sparkSession
     urls = labelled.select("url", "blocked").dropna().groupBy("url").agg(F.bool_or("blocked").alias("blocked"))
-    patterns = urls.groupBy(url_tokens().alias("found")).agg(F.count("*").alias("urls"), F.count_if("blocked").alias("blocked"))
+    patterns = urls.groupBy(url_tokens().alias("found")).agg(
+        F.count("*").alias("urls"), F.count_if("blocked").alias("blocked")
+    )
     totals = F.sum("urls").alias("urls"), F.sum("blocked").alias("blocked")
     with temporary_stages(spark):
-        patterns, overall = materialize_measured(patterns, blocked=F.coalesce(F.sum("blocked"), F.lit(0)))
-        needed = max(settings.min_urls, settings.min_support * overall["blocked"])
+        patterns, overall = materialize_measured(patterns, blocked=F.sum("blocked"))
+        all_blocked = max(overall["blocked"] or 0, settings.min_urls)
+        needed = max(settings.min_urls, settings.min_support * all_blocked)
         tokens = patterns.withColumn("token", F.explode("found")).groupBy("token").agg(*totals)
         tokens = materialize(tokens.where(F.col("blocked") >= needed))
-        proposals = materialize(_frequent_combinations(patterns, tokens, needed / max(overall["blocked"], needed), settings))
+        proposals = materialize(_frequent_combinations(patterns, tokens, needed / all_blocked, settings.max_tokens))
 
         counted = _matches(patterns, proposals).groupBy("tokens", "anchor").agg(*totals)
-        rates = {"support": F.col("blocked") / overall["blocked"], "confidence": F.col("blocked") / F.col("urls")}
+        rates = {"support": F.col("blocked") / all_blocked, "confidence": F.col("blocked") / F.col("urls")}
         rules = counted.where(F.col("blocked") >= needed).withColumns(rates).drop("urls", "blocked")
         rules = materialize(rules.where(F.col("confidence") >= settings.min_confidence))
         longer = _matches(rules.select(F.col("tokens").alias("found")), rules).where(F.size("found") > F.size("tokens"))
@@ -110,7 +114,7 @@ def filter_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame
 
 
 def url_tokens() -> Column:
-    """The sorted, distinct runs of letters in ``url``, in lower case and marked as ``host:``, ``path:`` or ``query:``."""
+    """The sorted, distinct runs of letters in ``url``, in lower case behind ``host:``, ``path:`` or ``query:``."""
 
     def marked(part: int, mark: str) -> Column:
         words = F.regexp_extract_all(F.lower(_url_part(part)), F.lit(r"\p{L}+"), 0)
@@ -123,22 +127,30 @@ def _url_part(number: int) -> Column:
     return F.coalesce(F.regexp_extract("url", _URL_PARTS, number), F.lit(""))
 
 
-def _frequent_combinations(patterns: DataFrame, tokens: DataFrame, support: float, settings: MiningSettings) -> DataFrame:
+def _frequent_combinations(patterns: DataFrame, tokens: DataFrame, support: float, max_tokens: int) -> DataFrame:
     """The combinations that FP-growth finds in the blocked URLs, as ``tokens`` with their ``anchor``."""
-    # An item is a token behind its zero-padded count, so that the lowest item of a combination is its rarest.
-    items = tokens.select(
-        "token", (-F.col("blocked") / F.col("urls")).alias("rank"), F.format_string("%019d %s", "urls", "token").alias("item")
-    )
-    entries = patterns.where(F.col("blocked") > 0).select(F.xxhash64("found").alias("key"), "blocked", F.explode("found").alias("token"))
-    telling = F.slice(F.sort_array(F.collect_list(F.struct("rank", "item")))["item"], 1, settings.max_tokens)
-    baskets = join_lookup(entries, items, ["token"], ["key"]).groupBy("key", "blocked").agg(telling.alias("items"))
-    baskets = baskets.select("items", F.explode(F.sequence(F.lit(1), "blocked")))
-    model = FPGrowth(minSupport=support * (1 - 1e-12), numPartitions=shuffle_partitions(patterns)).fit(baskets)
 
-    def token(item: Column) -> Column:
+    def token_of(item: Column) -> Column:
         return F.substring_index(item, " ", -1)
 
-    return model.freqItemsets.select(F.sort_array(F.transform("items", token)).alias("tokens"), token(F.array_min("items")).alias("anchor"))
+    # An item is a token behind its zero-padded count, so that the lowest item of a combination is its rarest.
+    items = tokens.selectExpr("token", "-blocked / urls AS rank", "format_string('%019d %s', urls, token) AS item")
+    entries = patterns.where("blocked > 0").selectExpr("xxhash64(found) AS key", "blocked", "explode(found) AS token")
+    most_telling = F.slice(F.sort_array(F.collect_list(F.struct("rank", "item")))["item"], 1, max_tokens)
+    baskets = (
+        join_lookup(entries, items, ["token"], ["key"])
+        .groupBy("key", "blocked")
+        .agg(most_telling.alias("items"))
+        .selectExpr("*", f"explode(sequence(0, blocked - 1, {_BASKETS_PER_ROW})) AS first")
+    )
+    # FP-growth takes no weights, so a pattern is repeated for each of its URLs, after a shuffle that spreads them.
+    baskets = materialize(baskets).repartition("key", "first").selectExpr(
+        "items", f"explode(sequence(first + 1, least(first + {_BASKETS_PER_ROW}, blocked)))"
+    )
+    miner = FPGrowth(minSupport=support * (1 - 1e-12), numPartitions=shuffle_partitions(patterns))
+    return miner.fit(baskets).freqItemsets.select(
+        F.sort_array(F.transform("items", token_of)).alias("tokens"), token_of(F.array_min("items")).alias("anchor")
+    )
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:

@@ -35,11 +35,15 @@ def examples(odd_one, seeds):
 
 
 def tables(spark, rows, flip=False):
-    return documents(spark, [row[:2] for row in rows], "lang"), frame(spark, [(row[0], row[2] ^ flip) for row in rows], LABELS)
+    return documents(spark, [row[:2] for row in rows], "lang"), frame(
+        spark, [(row[0], row[2] ^ flip) for row in rows], LABELS
+    )
 
 
 def scores(model, spark, texts):
-    return np.array([row["score"] for row in rows_of(model.score(documents(spark, enumerate(texts))).orderBy("doc_id"))])
+    return np.array(
+        [row["score"] for row in rows_of(model.score(documents(spark, enumerate(texts))).orderBy("doc_id"))]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -66,7 +70,9 @@ def test_insults_are_found_anywhere_in_a_very_long_text(spark, toxicity_model):
 
 def test_thresholds_are_calibrated_by_language(spark):
     cases = {"low": (0.1, 0.32), "high": (0.78, 0.95), "wide": (0.1, 0.9), None: (0.1, 0.2)}
-    rows = [(2 * n + label, lang, score) for n, (lang, pair) in enumerate(cases.items()) for label, score in enumerate(pair)]
+    rows = [
+        (2 * n + label, lang, score) for n, (lang, pair) in enumerate(cases.items()) for label, score in enumerate(pair)
+    ]
     scored = frame(spark, [*rows, (99, "unlabelled", 0.5)], "doc_id bigint, lang string, score double")
     thresholds = toxicity.language_thresholds(scored, frame(spark, [(n, n % 2) for n in range(8)], LABELS), 0.5)
     assert dict(thresholds.collect()) == {"low": 0.3, "high": 0.8, "wide": 0.5}
@@ -90,11 +96,15 @@ def test_word_vectors_reflect_context_whatever_the_partitioning(spark):
 def test_the_temperature_undoes_overconfidence():
     random = np.random.default_rng(0)
     logits = random.normal(0, 2, 20_000)
-    assert quality.fit_temperature(3 * logits, 1.0 * (random.random(len(logits)) < sigmoid(logits))) == pytest.approx(3, rel=0.1)
+    assert quality.fit_temperature(
+        3 * logits, 1.0 * (random.random(len(logits)) < sigmoid(logits))
+    ) == pytest.approx(3, rel=0.1)
 
 
 def test_the_sample_is_bounded_and_counts_copies_once(spark):
-    rows = [*((n, f"text {n}") for n in range(300)), *((n, "copy") for n in range(300, 600)), (600, None), (None, "no id")]
+    rows = [
+        *((n, f"text {n}") for n in range(300)), *((n, "copy") for n in range(300, 600)), (600, None), (None, "no id")
+    ]
     labels = [*((n, int(n > 310)) for n in range(601)), (0, 1), (1, None), (2, 7), (None, 1)]
     docs, labels = documents(spark, rows), frame(spark, labels, LABELS)
     texts, found = labelled_sample(docs, labels, SampleBound())
@@ -103,11 +113,15 @@ def test_the_sample_is_bounded_and_counts_copies_once(spark):
     assert labelled_sample(docs, labels, SampleBound(text_bytes=len(b"".join(texts[:9]))))[0] == texts[:9]
 
 
-@pytest.mark.parametrize(("drop", "odd_one", "flip"), [(toxicity.drop_toxic, rude, False), (quality.drop_low_quality, junk, True)])
+@pytest.mark.parametrize(
+    ("drop", "odd_one", "flip"), [(toxicity.drop_toxic, rude, False), (quality.drop_low_quality, junk, True)]
+)
 def test_filters_on_odd_rows_and_clashing_columns(spark, drop, odd_one, flip):
     known, unwanted = examples(odd_one, range(1_000, 1_300)), [(None, odd_one(60, 0)), (100, odd_one(60, 1))]
     columns = ("lang", "score", "row", "row_key", "rejected")
-    docs = documents(spark, [*(row[:2] for row in known), *odd_rows(), *unwanted], *columns).replace("lang", None, "lang")
+    docs = documents(spark, [*(row[:2] for row in known), *odd_rows(), *unwanted], *columns).replace(
+        "lang", None, "lang"
+    )
     kept = [tuple(row) for row in drop(docs, tables(spark, known, flip)[1]).collect()]
     assert {row[2:] for row in kept} == {(None, *columns[1:])} and not {row[:2] for row in kept} & set(unwanted)
     prose_rows = [row for row in odd_rows() if row[1] and row[1].endswith(".")]
@@ -117,10 +131,14 @@ def test_filters_on_odd_rows_and_clashing_columns(spark, drop, odd_one, flip):
 @pytest.mark.parametrize("drop", [toxicity.drop_toxic, quality.drop_low_quality])
 @pytest.mark.parametrize("count", [0, 3])
 def test_nothing_is_dropped_without_labels(spark, drop, count):
-    assert drop(documents(spark, [(n, junk(20, n)) for n in range(count)], "lang"), frame(spark, [], LABELS)).count() == count
+    assert drop(
+        documents(spark, [(n, junk(20, n)) for n in range(count)], "lang"), frame(spark, [], LABELS)
+    ).count() == count
 
 
-@pytest.mark.parametrize(("job", "folds", "remainder", "threshold"), [(toxicity_scores, 3, 1, 0.7), (quality_scores, 5, 0, 0.3)])
+@pytest.mark.parametrize(
+    ("job", "folds", "remainder", "threshold"), [(toxicity_scores, 3, 1, 0.7), (quality_scores, 5, 0, 0.3)]
+)
 def test_jobs_ignore_held_out_labels_and_all_columns_but_the_text(spark, tmp_path, job, folds, remainder, threshold):
     rows, results = examples(lambda count, seed: junk(count, seed) + " snarkle", range(300)), []
     held_out = [zlib.crc32(str(doc_id).encode()) % folds == remainder for doc_id, _, _ in rows]
@@ -128,7 +146,9 @@ def test_jobs_ignore_held_out_labels_and_all_columns_but_the_text(spark, tmp_pat
         docs = [(n, text, f"l{n * changed % 3}", f"s{n * changed}", n * changed) for n, text, _ in rows]
         labels = [(n, *[label ^ (changed & held_out[n])] * 2) for n, _, label in rows]
         folder = tmp_path / str(changed)
-        deliver(folder, "documents", arrow_table(docs, "doc_id long, text string, lang string, source string, n_chars long"))
+        deliver(
+            folder, "documents", arrow_table(docs, "doc_id long, text string, lang string, source string, n_chars long")
+        )
         deliver(folder, "labels", arrow_table(labels, "doc_id long, quality int, toxic int"))
         results.append(to_pandas(job(spark, str(folder))).sort_values("doc_id").iloc[:, :4])
     assert_same(*results, ["doc_id"], tolerance=0)

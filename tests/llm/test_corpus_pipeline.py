@@ -27,7 +27,9 @@ def test_each_stage_drops_its_own_cases_and_the_rest_is_packed(spark, tmp_path,
         stage(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / name))
         before, docs = docs, spark.read.parquet(str(tmp_path / name))
         expected -= set(unwanted.get(name, ()))
-        assert {row.doc_id for row in docs.collect()} == expected and (name == "packing" or docs.dtypes == before.dtypes)
+        assert {row.doc_id for row in docs.collect()} == expected and (
+            name == "packing" or docs.dtypes == before.dtypes
+        )
     pieces = sorted(rows_of(docs), key=lambda piece: (piece["doc_id"], piece["start"]))
     packed = [id_ for piece in pieces for id_ in unpack(piece["ids"])]
     assert packed == [id_ for text in clean.values() for id_ in [*plain_ids(text), 1]]

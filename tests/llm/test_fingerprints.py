@@ -25,8 +25,12 @@ def test_peeling_recovers_exactly_the_differing_paragraphs(spark):
     draw = random.Random(0)
     pairs = [tuple(lines(draw.choices(range(size + 1), k=size)) for _ in "ab") for size in range(0, 240, 3)]
     pairs += [(old, new) for old in ODD_TEXTS for new in ODD_TEXTS]
-    pairs += [(lines(range(20_000)), lines(range(3, 20_002))), (lines(range(3_000)), lines(range(2_000, 5_000))), pairs[5]]
-    every_line = frame(spark, [(line,) for line in set().union(*(paragraphs(a) | paragraphs(b) for a, b in pairs))], "line string")
+    pairs += [
+        (lines(range(20_000)), lines(range(3, 20_002))), (lines(range(3_000)), lines(range(2_000, 5_000))), pairs[5]
+    ]
+    every_line = frame(
+        spark, [(line,) for line in set().union(*(paragraphs(a) | paragraphs(b) for a, b in pairs))], "line string"
+    )
     digests = dict(every_line.select("line", F.xxhash64("line")).collect())
     found = rows_of(compared(spark, pairs))
     assert len(found) == len(pairs) and {row["cells"] for row in found} == {3}

@@ -30,10 +30,15 @@ def fewest_edits(template, text):
 
 
 def test_every_template_is_found_where_it_stands(spark):
-    texts = [f"{prose(20, n)}\n{template.text.upper().replace(' ', ' * ')}\n{prose(20, -n)}" for n, template in enumerate(TEMPLATES)]
+    texts = [
+        f"{prose(20, n)}\n{template.text.upper().replace(' ', ' * ')}\n{prose(20, -n)}"
+        for n, template in enumerate(TEMPLATES)
+    ]
     for row, template in zip(scanned(spark, texts), TEMPLATES, strict=True):
         last_word = 19 + len(words_of(template.text))
-        assert row["matches"] == [{"label": template.label, "first_word": 20, "last_word": last_word, "similarity": 1.0}]
+        assert row["matches"] == [
+            {"label": template.label, "first_word": 20, "last_word": last_word, "similarity": 1.0}
+        ]
         assert template.label in row["labels"].split(",") and row["score"] == 1
 
 
@@ -57,7 +62,9 @@ def test_look_alikes_and_neighbouring_notices(spark):
         "Licensed under the Imaginary License, Version 2.0": ("", "", 0),
         "Released under the table; a permit license is required": ("", "", 0),
         "the MIT-license, the Apache\nLicense": ("apache,mit", "apache,mit", 0),
-        "All rights reserved. All rights reserved. Licensed under CC BY-NC 4.0": ("", "all-rights-reserved,cc-by-nc", 3),
+        "All rights reserved. All rights reserved. Licensed under CC BY-NC 4.0": (
+            "", "all-rights-reserved,cc-by-nc", 3
+        ),
         next(template.text for template in TEMPLATES if template.label == "lgpl"): ("gpl", "gpl,lgpl", 1),
     }
     found = scanned(spark, cases)
@@ -67,7 +74,14 @@ def test_look_alikes_and_neighbouring_notices(spark):
 
 def test_odd_rows_and_clashing_columns(spark):
     notice = "Released under the MIT License"
-    rows = [*odd_rows(), (7, "ends with mit"), (8, "license starts"), (None, notice), (None, notice), (101, f"{prose(100_000, 5)} {notice}")]
+    rows = [
+        *odd_rows(),
+        (7, "ends with mit"),
+        (8, "license starts"),
+        (None, notice),
+        (None, notice),
+        (101, f"{prose(100_000, 5)} {notice}"),
+    ]
     found = rows_of(scan_licenses(documents(spark, rows, "row", "labels", "spans", "grams")))
     hits = [row for row in found if row["labels"]]
     assert len(found) == len(rows) and {(row["labels"], row["score"], row["n_base"]) for row in hits} == {("mit", 1, 1)}
@@ -84,4 +98,6 @@ def test_a_template_must_hold_its_key_phrase(spark):
 def test_job_equals_plain_sql(spark, data_dir, corpus_sql):
     result, expected = to_pandas(license_findings(spark, data_dir)), corpus_sql(LICENSE_PHRASES_SQL)
     assert_same(result[expected.columns], expected, ["doc_id"])
-    assert all(set(base.split(",")) - {""} <= set(labels.split(",")) for base, labels in zip(result.base_labels, result.labels))
+    assert all(
+        set(base.split(",")) - {""} <= set(labels.split(",")) for base, labels in zip(result.base_labels, result.labels)
+    )

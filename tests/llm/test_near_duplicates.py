@@ -29,7 +29,9 @@ def lowest_reachable(nodes, links):
 def groups_from_all_pairs(texts, percent):
     sets = dict(enumerate(map(shingles, texts)))
     pairs = combinations([number for number in sets if sets[number]], 2)
-    return lowest_reachable(sets, [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])])
+    return lowest_reachable(
+        sets, [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    )
 
 
 def family(length, size, most_edits, seed):
@@ -59,7 +61,9 @@ def hard_corpus():
 @pytest.mark.parametrize(("percent", "block_shingles"), [(80, 1_000_000), (85, 30_000)])
 def test_groups_equal_those_from_all_pairs(spark, cluster_sized, percent, block_shingles):
     texts = hard_corpus()
-    result = rows_of(near_duplicate_groups(documents(spark, enumerate(texts)), Similarity(percent / 100), block_shingles))
+    result = rows_of(
+        near_duplicate_groups(documents(spark, enumerate(texts)), Similarity(percent / 100), block_shingles)
+    )
     assert {row["doc_id"]: row["component_id"] for row in result} == groups_from_all_pairs(texts, percent)
     assert all(row["n_shingles"] == len(shingles(texts[row["doc_id"]])) for row in result)
     assert all(row["kept"] == (row["doc_id"] == row["component_id"]) for row in result)

@@ -44,10 +44,15 @@ def unigram_file(path, byte_fallback=True):
         return bytes([number << 3 | 2, len(body)]) + body
 
     draw = random.Random(0)
-    texts = [mark + "".join(letters) for mark in ("", "▁") for size in range(4) for letters in product("abé", repeat=size)]
+    texts = [
+        mark + "".join(letters) for mark in ("", "▁") for size in range(4) for letters in product("abé", repeat=size)
+    ]
     pieces = [("<unk>", 0, 2), *((f"<0x{byte:02X}>", 0, 6) for byte in range(256 * byte_fallback))]
     pieces += [(text, -draw.uniform(1, 9), 1) for text in texts if len(text) == 1 or text and draw.random() < 0.6]
-    bodies = (field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind]) for text, score, kind in pieces)
+    bodies = (
+        field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind])
+        for text, score, kind in pieces
+    )
     trainer = b"\x18\x01\x98\x02" + bytes([byte_fallback])
     path.write_bytes(b"".join(field(1, body) for body in bodies) + field(2, trainer) + field(3, field(1, b"identity")))
     return path
@@ -61,7 +66,9 @@ def test_shortest_paths_equal_merging(transducer, library, texts):
 
 def test_every_piece_glued_to_others(model, transducer, library):
     draw, pieces = random.Random(0), [text for text in model.texts if text]
-    texts = [draw.choice(pieces) + piece + draw.choice(pieces) for piece in pieces] + [" " * size + "a" for size in range(70)]
+    texts = [draw.choice(pieces) + piece + draw.choice(pieces) for piece in pieces] + [
+        " " * size + "a" for size in range(70)
+    ]
     assert encode(transducer, texts) == library.encode(texts)
 
 
@@ -90,7 +97,9 @@ def test_odd_rows_come_back_exactly(spark, model, library):
 def test_decoding_of_special_and_stray_ids(spark, model, library):
     word = library.encode("word")
     usual = [[1, *word, 2], [0, *word], [*word, 3 + 0xFF], library.encode("a▁b")]
-    cases = [*((ids, library.decode(ids)) for ids in usual), (None, ""), ([None, *word], "word"), ([-1, 10**6], " ⁇  ⁇ ")]
+    cases = [
+        *((ids, library.decode(ids)) for ids in usual), (None, ""), ([None, *word], "word"), ([-1, 10**6], " ⁇  ⁇ ")
+    ]
     found = rows_of(decode_pieces(frame(spark, cases, "ids array<int>, expected string"), model))
     assert [row["decoded"] for row in found] == [row["expected"] for row in found]
 

@@ -72,7 +72,9 @@ def test_one_document_is_read_with_one_seek(short_store, plain_ids):
     assert unpack(entry["ids"]) == [*plain_ids(prose(40, 300)), 0]
     frames = (folder / "frames" / f"shard-{entry['shard']:06d}.zst").read_bytes()
     dictionary = zstandard.ZstdCompressionDict((folder / "dictionary.zdict").read_bytes())
-    serialized = zstandard.ZstdDecompressor(dictionary).decompress(frames[entry["byte_offset"] :][: entry["byte_length"]])
+    serialized = zstandard.ZstdDecompressor(dictionary).decompress(
+        frames[entry["byte_offset"] :][: entry["byte_length"]]
+    )
     assert list(memoryview(serialized).cast("H")) == unpack(entry["ids"])
     assert dictionary.dict_id() and entry["byte_length"] < 0.9 * len(zstandard.compress(serialized))
 

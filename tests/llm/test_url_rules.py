@@ -75,8 +75,15 @@ def test_listed_rules_on_odd_urls(spark, mined):
         "http://casino.example/" + "a/" * 50_000: ("casino.example", "/" + "a/" * 50_000, None, "block"),
     }
     urls = [*cases, "http://example.org"]
-    pages = frame(spark, [(None, url, "", "", "") for url in urls], "page_id long, url string, host string, found string, rule string")
-    found = [(row["host"], row["path"], row["rule"], row["verdict"]) for row in rows_of(filter_urls(pages, LISTED_RULES, mined))]
+    pages = frame(
+        spark,
+        [(None, url, "", "", "") for url in urls],
+        "page_id long, url string, host string, found string, rule string",
+    )
+    found = [
+        (row["host"], row["path"], row["rule"], row["verdict"])
+        for row in rows_of(filter_urls(pages, LISTED_RULES, mined))
+    ]
     assert sorted(found, key=str) == sorted((cases[url] for url in urls), key=str)
 
 

@@ -11,7 +11,9 @@ from burnshed.llm.words import Words, window_hashes
 from tests.llm.samples import documents, rows_of
 
 
-@given(st.lists(st.lists(st.sampled_from([b"a", b"A", b"\0", b" ", b"\n", "é".encode(), b"abcdefgh" * 2])).map(b"".join)))
+@given(
+    st.lists(st.lists(st.sampled_from([b"a", b"A", b"\0", b" ", b"\n", "é".encode(), b"abcdefgh" * 2])).map(b"".join))
+)
 def test_equal_words_and_windows_and_no_others_have_equal_hashes(texts):
     expected = [re.findall(rb"[^\x20\x09-\x0D]+", text.lower()) for text in texts]
     words = Words.split(texts, lower=True)
