@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from burnshed.llm.texts import text_batches
+from burnshed.llm.texts import limit_transfers, text_batches
 from burnshed.llm.tokenizing import TOKEN_ID, TOKENIZER_BATCH_BYTES, DocumentEncoder
 from burnshed.workspace import materialize_measured
 
@@ -80,6 +80,7 @@ def pack_documents(docs: DataFrame, encoder: DocumentEncoder, settings: PackingS
                 yield packer.place(_Piece.whole(next(doc_ids), ids) for ids in encoder.encode(texts))
         yield packer.finish(close=False)
 
+    limit_transfers(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     placed, last_packer = _store(texts.mapInArrow(pack, from_arrow_schema(_PLACED)))
     pieces, levels = placed, count(1)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from burnshed.llm.learning import Adam, SampleBound, labelled_sample, minibatches, sigmoid
-from burnshed.llm.texts import text_batches, with_text_columns
+from burnshed.llm.texts import limit_transfers, text_batches, with_text_columns
 from burnshed.llm.words import ALPHANUMERIC_OR_PUNCTUATION, Words
 
 _BLOCK_WORDS = 4_096
@@ -113,6 +113,7 @@ def word_vectors(docs: DataFrame, settings: QualitySettings = QualitySettings())
         touched = np.flatnonzero(sums.any(axis=1))
         yield pa.record_batch([touched, *sums[touched].T], ["bucket", *names])
 
+    limit_transfers(docs.sparkSession)
     partial = docs.select("text").mapInArrow(count, ", ".join(f"{name} long" for name in ["bucket", *names]))
     buckets, *totals = (column.to_numpy() for column in partial.groupBy("bucket").sum(*names).toArrow().columns)
     contexts, index = np.zeros((2, settings.buckets, settings.dimensions), np.float32)

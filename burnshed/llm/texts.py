@@ -9,7 +9,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +18,17 @@ from burnshed.operators.partitioning import broadcast_if_small
 
 BATCH_BYTES = 1 << 19
 
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def limit_transfers(spark: SparkSession) -> None:
+    """Have the session send Python a few megabytes at a time, unless it has been given a limit of its own.
+
+    A batch is held several times over outside the executor's heap, which adds up at Spark's default of 64 MB.
+    """
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+
 
 def text_batches(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[list[bytes]]:
     """The texts as UTF-8, in runs of about ``batch_bytes``. A longer text stays whole, and null becomes empty."""
@@ -34,6 +45,7 @@ def with_text_columns(
 
     Only the texts travel to Python. Input columns of the same names are replaced, and all others are kept.
     """
+    limit_transfers(docs.sparkSession)
     schema = StructType.fromDDL(columns)
     fields = list(to_arrow_schema(schema))
 
