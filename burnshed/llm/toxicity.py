@@ -1,9 +1,9 @@
 """A convolutional toxicity classifier, with rejection thresholds that are calibrated for each language.
 
 A word's embedding is the sum of three rows of a hashed table: two for the word, so that one collision does not make
-two words alike, and one for its stem. Filters of several widths slide over the embeddings, each keeps its strongest
-response in the whole text, and a logistic unit weighs those (Kim 2014). So a single insult counts as much in a book
-as in a sentence.
+two words alike, and one for its stem. Filters of several widths slide over the embeddings, max pooling keeps the
+strongest responses of each in the whole text, and a logistic unit weighs those (Kim 2014). So an insult counts as much
+in a book as in a sentence.
 """
 
 from __future__ import annotations
@@ -35,17 +35,19 @@ _MARKER_LEAK = 0.1
 class ToxicitySettings:
     """The shape of the network and how it is trained.
 
-    It has ``filters`` filters of each of the ``widths``. ``marker_odds`` are the odds, before any label is seen,
-    that a word marks toxicity.
+    It has ``filters`` filters of each of the ``widths``. Keeping more than one of their ``peaks`` tells a lone word
+    with two meanings from repeated abuse. ``marker_odds`` are the odds, before any label is seen, that a word marks
+    toxicity.
     """
 
     buckets: int = 1 << 20
-    dimensions: int = 8
+    dimensions: int = 4
     stem_bytes: int = 5
     widths: tuple[int, ...] = (1, 3, 5)
     filters: int = 8
+    peaks: int = 2
     sample: SampleBound = SampleBound()
-    marker_odds: float = 0.003
+    marker_odds: float = 0.001
     epochs: int = 2
     least_steps: int = 150
     batch_rows: int = 32
@@ -73,21 +75,24 @@ class ToxicityModel:
     def probabilities(self, texts: list[bytes]) -> np.ndarray:
         """The chance that each of a batch of texts is toxic."""
         peaks = np.array([self.peaks(rows)[0] for rows in _embedding_rows(texts, self.settings)], np.float64)
-        return sigmoid((np.maximum(peaks + self.kernel_biases, 0) * self.weights).sum(axis=1) + self.bias)
+        return sigmoid((np.maximum(peaks + self.kernel_biases, 0) * self.weights).sum(axis=(1, 2)) + self.bias)
 
     def peaks(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's strongest response to one text, and where it is. Long texts are gone through in blocks."""
+        """The strongest responses to one text by rank and filter, and their places. Long texts are taken in blocks."""
         count, width, dimensions = self.kernels.shape
-        peaks, places = np.full(count, -np.inf, np.float32), np.zeros(count, int)
+        each, peaks, places = np.arange(count), [], []
         for first in range(0, rows.shape[1] - width + 1, _BLOCK_WORDS):
             vectors = self.embeddings.take(rows[:, first : first + _BLOCK_WORDS + width - 1], axis=0).sum(axis=0)
             shape = (len(vectors) - width + 1, width * dimensions)
             windows = np.ndarray(shape, np.float32, vectors, strides=vectors.strides).copy()
             responses = self.kernels.reshape(count, -1) @ windows.T
-            where = responses.argmax(axis=1)
-            strongest = responses[np.arange(count), where]
-            peaks, places = np.maximum(peaks, strongest), np.where(strongest > peaks, first + where, places)
-        return peaks, places
+            for _ in self.weights:
+                where = responses.argmax(axis=1)
+                peaks.append(responses[each, where])
+                places.append(first + where)
+                responses[each, where] = -np.inf
+        strongest = np.argsort(np.negative(peaks), axis=0, kind="stable")[: len(self.weights)]
+        return np.array(peaks)[strongest, each], np.array(places)[strongest, each]
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
@@ -150,7 +155,7 @@ def _train(texts: list[bytes], labels: np.ndarray, settings: ToxicitySettings) -
     if len(np.unique(labels)) < 2:
         model.weights[:], model.bias[:] = 0, -20
         return model
-    examples = [rows for run in batched(texts, 128) for rows in _embedding_rows(run, settings)]
+    examples = (rows for run in batched(texts, settings.batch_rows) for rows in _embedding_rows(run, settings))
     counts = np.zeros((2, settings.buckets), np.float32)
     for rows, label in zip(examples, labels.astype(int)):
         counts[label, rows] += 1
@@ -160,28 +165,31 @@ def _train(texts: list[bytes], labels: np.ndarray, settings: ToxicitySettings) -
     views = [replace(model, embeddings=model.embeddings.copy()), model]
     for view, own in zip(views, np.eye(2, dtype=np.float32)):
         view.embeddings[:, 0] = _marker_chance(np.maximum(counts - own[:, None], 0), labels.mean(), settings)
-    steps = max(settings.least_steps, settings.epochs * len(examples) // settings.batch_rows)
+    steps = max(settings.least_steps, settings.epochs * len(texts) // settings.batch_rows)
     optimizer = Adam([model.kernels, model.kernel_biases, model.weights, model.bias], settings.rate, 0.01, steps)
     in_use = model.kernels != 0
-    for batch in minibatches(len(examples), settings.batch_rows, steps, random):
-        peaks = [_peak_windows(views[int(labels[row])], examples[row], random) for row in batch]
+    for batch in minibatches(len(texts), settings.batch_rows, steps, random):
+        examples = _embedding_rows([texts[row] for row in batch], settings)
+        peaks = [_peak_windows(views[int(label)], rows, random) for rows, label in zip(examples, labels[batch])]
+        # The axes are text, rank of the peak, filter, word within the filter and dimension.
         rows, windows = map(np.stack, zip(*peaks))
-        features = np.maximum(np.einsum("tfwd,fwd->tf", windows, model.kernels) + model.kernel_biases, 0)
-        errors = (sigmoid(features @ model.weights + model.bias) - labels[batch]) / len(batch)
-        blame = errors[:, None] * model.weights * (features > 0)
-        change = settings.embedding_rate * blame[:, None, :, None, None] * model.kernels[..., 1:]
+        features = np.maximum(np.einsum("trfwd,fwd->trf", windows, model.kernels) + model.kernel_biases, 0)
+        errors = (sigmoid(np.tensordot(features, model.weights) + model.bias) - labels[batch]) / len(batch)
+        blame = errors[:, None, None] * model.weights * (features > 0)
+        change = settings.embedding_rate * blame[:, None, :, :, None, None] * model.kernels[..., 1:]
         np.subtract.at(model.embeddings[:, 1:], rows, change * (rows != _PADDING)[..., None])
         views[0].embeddings[rows, 1:] = model.embeddings[rows, 1:]
-        kernel_gradient = np.einsum("tf,tfwd->fwd", blame, windows) * in_use
-        optimizer.step([kernel_gradient, blame.sum(axis=0), errors @ features, errors.sum(keepdims=True)])
+        kernel_gradient = np.einsum("trf,trfwd->fwd", blame, windows) * in_use
+        output_gradients = np.tensordot(errors, features, 1), errors.sum(keepdims=True)
+        optimizer.step([kernel_gradient, blame.sum(axis=(0, 1)), *output_gradients])
     model.embeddings[:, 0] = _marker_chance(counts, labels.mean(), settings)
     return model
 
 
 def _peak_windows(model: ToxicityModel, rows: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """The table rows and embeddings under each filter at its peak, where alone max pooling lets gradients through."""
+    """The table rows and embeddings under each filter's peaks, where alone max pooling lets gradients through."""
     rows = np.where(random.random(rows.shape[1]) < model.settings.word_dropout, _PADDING, rows)
-    under = rows[:, model.peaks(rows)[1][:, None] + np.arange(model.kernels.shape[1])]
+    under = rows[:, model.peaks(rows)[1][..., None] + np.arange(model.kernels.shape[1])]
     return under, model.embeddings[under].sum(axis=0)
 
 
@@ -200,6 +208,7 @@ def _initial_model(settings: ToxicitySettings, random: np.random.Generator) -> T
     kernels = random.normal(0, 0.1, (len(widths), widths.max(), settings.dimensions))
     kernels[:, :, 0] += 1
     kernels[np.arange(widths.max()) >= widths[:, None]] = 0
-    layers = kernels, -random.uniform(0, 1.5, len(widths)), np.full(len(widths), 0.1), np.array([-2.0])
+    weights = np.full((settings.peaks, len(widths)), 0.1 / settings.peaks)
+    layers = kernels, -random.uniform(0, 1.5, len(widths)), weights, np.array([-2.0])
     embeddings = np.zeros((settings.buckets, settings.dimensions), np.float32)
     return ToxicityModel(settings, embeddings, *(layer.astype(np.float32) for layer in layers))
