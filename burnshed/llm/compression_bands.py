@@ -20,8 +20,10 @@ from burnshed.llm.words import Words, mix, offsets_of, window_hashes
 
 # Text length in bytes, with the lowest and highest compressed share that passes for prose at zstandard's level 3.
 PROSE_BANDS = (
+    (16, 0.60, 1.60),
     (64, 0.50, 1.25),
-    (256, 0.38, 0.86),
+    (128, 0.44, 1.10),
+    (256, 0.38, 0.88),
     (1_024, 0.28, 0.72),
     (4_096, 0.20, 0.66),
     (16_384, 0.15, 0.62),

@@ -61,7 +61,9 @@ class PackingSettings:
             raise ValueError(f"Packing needs a length, a window, a gap of 0 or more and a fan-in of 2; got {self}.")
 
 
-def pack_documents(docs: DataFrame, encoder: DocumentEncoder, settings: PackingSettings = PackingSettings()) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, encoder: DocumentEncoder, settings: PackingSettings = PackingSettings()
+) -> DataFrame:
     """Encode every whole text and place each of its ids in exactly one piece of one sequence.
 
     Returns a row per piece: ``doc_id``, ``start`` (the document's ids before it), ``length``, its packed ``ids``,
@@ -119,7 +121,7 @@ def _merge_leftovers(placed: DataFrame, settings: PackingSettings, level: int, f
         closed = packer.place(_Piece(**row) for row in longest_first.select(_Piece._fields).to_pylist())
         return pa.Table.from_batches([closed, packer.finish(close=final)])
 
-    leftovers = placed.where(F.col("sequence_id").isNull()).withColumn("packer", F.expr(f"packer div {settings.fan_in}"))
+    leftovers = placed.where("sequence_id IS NULL").withColumn("packer", F.expr(f"packer div {settings.fan_in}"))
     return leftovers.groupBy("packer").applyInArrow(repack, from_arrow_schema(_PLACED))
 
 

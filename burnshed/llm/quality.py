@@ -104,7 +104,7 @@ def drop_low_quality(
 def word_vectors(docs: DataFrame, settings: QualitySettings = QualitySettings()) -> np.ndarray:
     """A unit vector for each bucket of words: its index vector and its context over all documents, in equal parts.
 
-    Tasks add up their own texts, and Spark adds up the tasks. The sums are whole numbers, so their order is of no matter.
+    Tasks add up their own texts, and Spark adds up the tasks. The sums are whole numbers, so any order gives the same.
     """
     names = [f"sum_{dimension}" for dimension in range(settings.dimensions)]
 
