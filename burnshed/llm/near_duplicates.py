@@ -28,6 +28,9 @@ from burnshed.workspace import fresh_folder, materialize, materialize_measured,
 # A set counts for at least this many shingles, which bounds the number of sets in a block as well as their size.
 _LEAST_WEIGHT = 2_000
 
+# Fewer than this many inverted lists can each hold more than one in this many postings.
+_BROADCAST_LISTS = 10_000
+
 
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = 1_000_000
@@ -86,17 +89,27 @@ def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
     value that the two share is among the ``slack + 1`` rarest of each.
     """
     numerator, denominator = similarity.ratio
-    postings = sets.select("set_id", "n_shingles", F.explode("hashes").alias("value"))
-    lists = postings.groupBy("value").agg(F.count("*").alias("length"), F.min("set_id").alias("owner"))
-    shared = join_lookup(postings, materialize(lists.where(F.col("length") > 1)), ["value"], ["set_id"])
     rarest_first = F.sort_array(F.collect_list(F.struct("length", "value", "owner")))["owner"]
-    entered = shared.groupBy("set_id", "n_shingles").agg(rarest_first.alias("owners"))
+    entered = _shared_postings(sets).groupBy("set_id").agg(rarest_first.alias("owners"))
 
     slack = F.least(F.lit(similarity.slack), F.expr(f"n_shingles * {denominator - numerator} div {numerator}"))
     unshared = F.least("n_shingles", F.lit(similarity.sketch_size)) - F.size("owners")
     owners = F.array_distinct(F.slice("owners", 1, (slack + 1 - unshared).cast("int")))
-    chosen = entered.where(unshared <= slack).select("set_id", owners.alias("owners"))
-    return chosen.join(sets.select("set_id", "digest", "doc_id", "row_key"), "set_id")
+    chosen = entered.join(sets, "set_id").where(unshared <= slack)
+    return chosen.select("set_id", "digest", "doc_id", "row_key", owners.alias("owners"))
+
+
+def _shared_postings(sets: DataFrame) -> DataFrame:
+    """Each set's retained values that other sets retain too, with the ``length`` and the ``owner`` of their lists.
+
+    The longest lists are set apart and broadcast, so that no task gets more than a small share of the postings.
+    """
+    postings = sets.select("set_id", F.explode("hashes").alias("value"))
+    lists = postings.groupBy("value").agg(F.count("*").alias("length"), F.min("set_id").alias("owner"))
+    lists, found = materialize_measured(lists.where(F.col("length") > 1), postings=F.sum("length"))
+    longest = F.broadcast(lists.where(F.col("length") * _BROADCAST_LISTS > (found["postings"] or 0)))
+    others = postings.join(longest, "value", "anti").join(lists.hint("merge"), "value")
+    return postings.join(longest, "value").unionByName(others)
 
 
 def _with_full_sets(chosen: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
