@@ -12,8 +12,8 @@ from burnshed.workspace import materialize, materialize_measured
 def connected_components(links: DataFrame) -> DataFrame:
     """Turn links from a ``node`` to a lower ``root`` into one link from each node to the lowest it can reach.
 
-    The lowest node of a component has no row. Each round is stored, so the lineage stays short, and the number
-    of rounds grows with the logarithm of the longest chain. A node's neighbours are never gathered in one place.
+    The lowest node of a component has no row. Each pass is stored, so the lineage stays short, and the number
+    of passes grows with the logarithm of the longest chain. A node's neighbours are never gathered in one place.
     """
     links, moved = materialize(links.select("node", "root")), True
     while moved:

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from burnshed.llm.piece_model import WORD_MARK, PieceModel
-from burnshed.llm.texts import list_array, with_text_columns
+from burnshed.llm.texts import limit_transfers, list_array, with_text_columns
 from burnshed.llm.tokenizing import TOKENIZER_BATCH_BYTES, Encoded, SegmentCache
 from burnshed.llm.words import offsets_of
 
@@ -82,6 +82,7 @@ def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
         cuts = [*np.flatnonzero(np.diff(run, prepend=-1)), len(lists)]
         return pa.concat_arrays([pa.array(decode_run(lists[first:end]), pa.string()) for first, end in pairwise(cuts)])
 
+    limit_transfers(rows.sparkSession)
     return rows.withColumn("decoded", F.arrow_udf(decode, "string")("ids"))
 
 
