@@ -12,7 +12,7 @@ from burnshed.settings import HazardSettings
 from burnshed.sinks.rasters import read_tile_cells, write_tile_pyramid
 from burnshed.sources.basins import read_provider_probs
 from burnshed.sources.tables import Tables
-from burnshed.workspace import fresh_folder, materialize
+from burnshed.workspace import fresh_folder, materialize, temporary_stages
 
 
 def hazard_raster_export(
@@ -20,11 +20,12 @@ def hazard_raster_export(
 ) -> DataFrame:
     """Score basins with supplied probabilities, paint the scores onto the terrain grid and publish them as tiles."""
     tables, output_dir = Tables(spark, data_dir), output_dir or fresh_folder(spark, "hazard-tiles")
-    outlines = loaded_outlines(tables, settings)
-    basins = basin_features(tables, outlines, settings).join(read_provider_probs(tables), "huc_id", "left")
-    scores = hazard_index(materialize(basins), settings.weights)
-    painted = paint_basins(outlines, scores, "hazard_score", loaded_dem(tables, settings).grids)
-    write_tile_pyramid(painted, output_dir)
+    with temporary_stages(spark):
+        outlines = loaded_outlines(tables, settings)
+        basins = basin_features(tables, outlines, settings).join(read_provider_probs(tables), "huc_id", "left")
+        scores = hazard_index(materialize(basins), settings.weights)
+        painted = paint_basins(outlines, scores, "hazard_score", loaded_dem(tables, settings).grids)
+        write_tile_pyramid(painted, output_dir)
     return read_tile_cells(spark, output_dir).withColumnRenamed("value", "hazard_score")
 
 
