@@ -34,15 +34,12 @@ class MiningSettings:
     """Which token combinations become rules.
 
     A rule must fit ``min_support`` of the blocked URLs, and ``min_urls`` of them at least, and ``min_confidence`` of
-    the labelled URLs that it fits must be blocked. A URL proposes combinations of its ``max_tokens`` most telling
-    tokens, which keeps FP-growth from listing every subset of a long URL pattern: there are at most
-    ``2 ** max_tokens / min_support`` proposals. Support and confidence are then counted on all tokens of all URLs.
+    the labelled URLs that it fits must be blocked.
     """
 
     min_support: float = 0.01
     min_urls: int = 3
     min_confidence: float = 0.95
-    max_tokens: int = 8
 
 
 def with_listed_verdicts(pages: DataFrame, rules: Sequence[ListedRule]) -> DataFrame:
@@ -66,8 +63,9 @@ def mine_block_rules(labelled: DataFrame, settings: MiningSettings = MiningSetti
     """Mine the token combinations that mark a ``url`` as ``blocked``, a boolean.
 
     Returns each rule's sorted ``tokens``, the rarest of them as ``anchor``, its ``support`` and its ``confidence``.
-    A rule that contains a shorter rule is left out. Rows with a null URL or label are ignored, repeated rows count
-    once, and a URL with both labels counts as blocked. Without blocked URLs there are no rules.
+    A rule that contains a shorter rule is left out, and of tokens that only ever occur together, the first stands
+    for all in rules of several tokens. Rows with a null URL or label are ignored, repeated rows count once, and a
+    URL with both labels counts as blocked. Without blocked URLs there are no rules.
     """
     spark = labelled.sparkSession
     urls = labelled.select("url", "blocked").dropna().groupBy("url").agg(F.bool_or("blocked").alias("blocked"))
@@ -79,9 +77,15 @@ def mine_block_rules(labelled: DataFrame, settings: MiningSettings = MiningSetti
         patterns, overall = materialize_measured(patterns, blocked=F.sum("blocked"))
         all_blocked = max(overall["blocked"] or 0, settings.min_urls)
         needed = max(settings.min_urls, settings.min_support * all_blocked)
-        tokens = patterns.withColumn("token", F.explode("found")).groupBy("token").agg(*totals)
+        places = F.bit_xor(F.xxhash64("found")).alias("places")
+        tokens = patterns.withColumn("token", F.explode("found")).groupBy("token").agg(*totals, places)
         tokens = materialize(tokens.where(F.col("blocked") >= needed))
-        proposals = materialize(_frequent_combinations(patterns, tokens, needed / all_blocked, settings.max_tokens))
+        # A token that is a rule by itself needs no partners, and one that always comes with another adds nothing.
+        # Leaving both kinds out loses no rule, and keeps FP-growth from listing every subset of a long URL pattern.
+        decisive = F.col("blocked") / F.col("urls") >= settings.min_confidence
+        singles = tokens.where(decisive).select(F.array("token").alias("tokens"), F.col("token").alias("anchor"))
+        others = tokens.where(~decisive).groupBy("places", "urls").agg(F.min("token").alias("token"))
+        proposals = materialize(singles.unionByName(_frequent_combinations(patterns, others, needed / all_blocked)))
 
         counted = _matches(patterns, proposals).groupBy("tokens", "anchor").agg(*totals)
         rates = {"support": F.col("blocked") / all_blocked, "confidence": F.col("blocked") / F.col("urls")}
@@ -127,20 +131,19 @@ def _url_part(number: int) -> Column:
     return F.coalesce(F.regexp_extract("url", _URL_PARTS, number), F.lit(""))
 
 
-def _frequent_combinations(patterns: DataFrame, tokens: DataFrame, support: float, max_tokens: int) -> DataFrame:
+def _frequent_combinations(patterns: DataFrame, tokens: DataFrame, support: float) -> DataFrame:
     """The combinations that FP-growth finds in the blocked URLs, as ``tokens`` with their ``anchor``."""
 
     def token_of(item: Column) -> Column:
         return F.substring_index(item, " ", -1)
 
     # An item is a token behind its zero-padded count, so that the lowest item of a combination is its rarest.
-    items = tokens.selectExpr("token", "-blocked / urls AS rank", "format_string('%019d %s', urls, token) AS item")
+    items = tokens.selectExpr("token", "format_string('%019d %s', urls, token) AS item")
     entries = patterns.where("blocked > 0").selectExpr("xxhash64(found) AS key", "blocked", "explode(found) AS token")
-    most_telling = F.slice(F.sort_array(F.collect_list(F.struct("rank", "item")))["item"], 1, max_tokens)
     baskets = (
         join_lookup(entries, items, ["token"], ["key"])
         .groupBy("key", "blocked")
-        .agg(most_telling.alias("items"))
+        .agg(F.collect_list("item").alias("items"))
         .selectExpr("*", f"explode(sequence(0, blocked - 1, {_BASKETS_PER_ROW})) AS first")
     )
     # FP-growth takes no weights, so a pattern is repeated for each of its URLs, after a shuffle that spreads them.

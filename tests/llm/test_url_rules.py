@@ -57,8 +57,11 @@ def test_mined_rules_judge_unseen_urls_without_python(spark, mined, cluster_size
 
 def test_a_long_frequent_pattern_does_not_list_all_its_subsets(spark):
     path = "/".join(first + second for first in "abcdefgh" for second in "abcdefgh")
-    labelled = [(f"http://spam.example/{path}/{n}", True) for n in range(20)] + [("http://ham.example/", False)]
-    assert {len(row["tokens"]) for row in rows_of(mine_block_rules(frame(spark, labelled, LABELLED)))} == {1}
+    labelled = [(f"http://spam.example/{path}/{number}", True) for number in range(10)]
+    labelled += [(f"http://ham.example/{path}", False), ("http://spam.example/", False)]
+    assert [row["tokens"] for row in rows_of(mine_block_rules(frame(spark, labelled, LABELLED)))] == [
+        ["host:spam", "path:aa"]
+    ]
 
 
 def test_listed_rules_on_odd_urls(spark, mined):
