@@ -24,7 +24,7 @@ SKILL_METRICS = ("auc_roc", "brier_score", "f1", "ece")
 METRIC_DECIMALS = 4
 
 # Each fold fits three forests side by side and holds their trees until it has scored its group.
-_FOLDS_AT_ONCE = 3
+_FOLDS_AT_ONCE = 2
 _PERMUTED_BASINS_PER_TASK = 25_000
 
 
