@@ -47,9 +47,12 @@ WITH worded AS (
     SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
            list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
+), windows AS (
+    SELECT doc_id, place, string_agg(word, ' ') OVER five AS phrase, count(*) OVER five AS size
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM worded)
+    WINDOW five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
 ), repeated AS (
-    SELECT doc_id, place FROM (SELECT doc_id, words, unnest(range(1, len(words) - 3)) AS place FROM worded)
-    QUALIFY count(*) OVER (PARTITION BY doc_id, words[place:place + 4]) > 1
+    SELECT doc_id, place FROM windows WHERE size = 5 QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1
 ), covered AS (
     SELECT doc_id, count(DISTINCT word) AS n_covered
     FROM (SELECT doc_id, unnest(range(place, place + 5)) AS word FROM repeated) GROUP BY doc_id
