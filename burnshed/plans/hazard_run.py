@@ -23,17 +23,9 @@ from burnshed.sources.tables import Tables
 from burnshed.sources.watersheds import OutlineFiles
 from burnshed.workspace import concurrently, fresh_folder, materialize, temporary_stages, write_json
 
-HEADLINE_COLUMNS = (
-    "huc_id",
-    "fire_id",
-    "pct_high_severity",
-    "slope_p90",
-    "max_accum_24h_mm",
-    "burn_area_km2",
-    "debris_flow_prob",
-    "hazard_score",
-    "risk_tier",
-)
+_BASIN_COLUMNS = ("huc_id", "fire_id", "pct_high_severity", "slope_p90", "max_accum_24h_mm", "burn_area_km2")
+_SCORE_COLUMNS = ("debris_flow_prob", "hazard_score", "risk_tier")
+HEADLINE_COLUMNS = (*_BASIN_COLUMNS, *_SCORE_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -169,7 +161,8 @@ def hazard_run_keep_model(
     )
     shares, names = reloaded.model.importances, reloaded.model.settings.features
     reliance = {"importances": F.lit([shares[name] for name in names]), "top_feature": F.lit(next(iter(shares)))}
-    return trained.basins.select(*HEADLINE_COLUMNS, "debris_flow").join(again, "huc_id").withColumns(reliance)
+    first = trained.basins.select(*_BASIN_COLUMNS, "debris_flow", *_SCORE_COLUMNS)
+    return first.join(again, "huc_id").withColumns(reliance)
 
 
 def _counts(hazard: DataFrame) -> DataFrame:
