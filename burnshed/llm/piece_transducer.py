@@ -35,7 +35,7 @@ from burnshed.llm.words import offsets_of
 _NO_PIECE = -1
 _CONTINUATION_BYTES = slice(0x80, 0xC0)
 _REMEMBERED_PAIRS = 500_000
-_DECODE_BATCH_IDS = 1 << 20
+_DECODE_BATCH_IDS = 1 << 17
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
