@@ -272,9 +272,10 @@ def test_feature_ranking(spark, data_dir):
 
 
 def test_validation_report(spark, data_dir, tmp_path):
-    report = models.model_validation_report(spark, data_dir, str(tmp_path)).first()
+    settings = ForestSettings(trees=30)
+    report = models.model_validation_report(spark, data_dir, str(tmp_path), settings).first()
     held_out, fitted = (
-        to_pandas(job(spark, data_dir)) for job in (models.spatial_cv_predictions, models.model_train_sigmoid)
+        to_pandas(job(spark, data_dir, settings)) for job in (models.spatial_cv_predictions, models.model_train_sigmoid)
     )
     fingerprint = models.data_fingerprint(spark, data_dir).where("data_scope = 'all'").first()
     assert (report.n_samples, report.n_positive, report.data_hash) == fingerprint[1:]

@@ -110,11 +110,12 @@ def test_run_with_supplied_probabilities_publishes_all_products(spark, data_dir,
 
 
 def test_training_run_and_its_cross_validation(spark, data_dir, world, tmp_path):
-    trained = to_pandas(hazard_run.hazard_run_train(spark, data_dir, str(tmp_path)))
+    settings = HazardSettings(forest=ForestSettings(trees=30))
+    trained = to_pandas(hazard_run.hazard_run_train(spark, data_dir, str(tmp_path), settings))
     assert_follows_from_its_probabilities(trained, world)
     assert list(trained.debris_flow) == list(trained.huc_id.isin(world.sql("flow_basins").huc_id))
 
-    summary = hazard_run.hazard_run_cross_validated(spark, data_dir, str(tmp_path)).first()
+    summary = hazard_run.hazard_run_cross_validated(spark, data_dir, str(tmp_path), settings).first()
     tiers = [(trained.risk_tier == tier).sum() for tier in ("Critical", "High", "Moderate", "Low")]
     assert summary[:7] == (len(trained), trained.debris_flow.sum(), trained.huc_id.str[:2].nunique(), *tiers)
     assert all(0 <= metric <= 1 for metric in summary[7:])
