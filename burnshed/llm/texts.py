@@ -36,6 +36,9 @@ def text_batches(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[li
     run = np.cumsum(pc.binary_length(texts).to_numpy()) // batch_bytes
     for first, end in pairwise([*np.flatnonzero(np.diff(run, prepend=-1)), len(texts)]):
         yield texts[first:end].to_pylist()
+    # Workers are reused, and each allocator would otherwise keep the most memory that it has ever needed.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def with_text_columns(
