@@ -1,4 +1,4 @@
-"""The random forest that one task grows for a small model, with the same bins, bootstrap and leaf rule as MLlib."""
+"""The random forest that one task grows for a small model, with binned features and Poisson bootstraps like MLlib."""
 
 from __future__ import annotations
 
