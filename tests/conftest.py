@@ -14,7 +14,8 @@ def pytest_addoption(parser):
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        local_builder()
+        # All cores, and a second attempt for each task, as on a cluster.
+        local_builder("*, 2")
         # Far from UTC, so that anything that depends on the session's zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
