@@ -20,7 +20,7 @@ _UNIGRAM, _BPE = 1, 2
 
 
 class PieceModel:
-    """A unigram or BPE model with byte fallback whose normaliser only handles spaces. Others are refused.
+    """A unigram or BPE model that marks the starts of words and has no user-defined pieces. Others are refused.
 
     ``surfaces`` has the bytes that each id stands for, with spaces for word marks. ``texts`` has them as text for
     the ordinary pieces and is empty for the rest, and ``ids`` finds an ordinary piece by its bytes.
@@ -38,15 +38,15 @@ class PieceModel:
         kinds = [piece[_KIND] for piece in pieces]
         unsupported = {
             "an algorithm other than unigram or BPE": trainer.get(_ALGORITHM, _UNIGRAM) not in (_UNIGRAM, _BPE),
-            "no byte fallback": kinds.count(_BYTE) != 256,
+            "a fallback for only some bytes": kinds.count(_BYTE) not in (0, 256),
             "user-defined or unused pieces": set(kinds) - {_NORMAL, _UNKNOWN, _CONTROL, _BYTE},
-            "a character map": normaliser.get(_CHARACTER_MAP),
             "no word marks before words": trainer.get(_MARK_AS_SUFFIX) or not normaliser.get(_MARKS_SPACES, True),
         }
         if any(unsupported.values()):
             raise ValueError(f"{path} has {' and '.join(reason for reason, found in unsupported.items() if found)}.")
 
         self.is_bpe = trainer.get(_ALGORITHM) == _BPE
+        self.character_map = normaliser.get(_CHARACTER_MAP, b"")
         self.prefix = b" " if normaliser.get(_ADDS_PREFIX, True) else b""
         self.squeezes_spaces = bool(normaliser.get(_SQUEEZES_SPACES, True))
         self.unknown_id = kinds.index(_UNKNOWN)

@@ -2,9 +2,11 @@
 
 A model is compiled into one transducer from bytes to piece ids:
 
-- The normaliser maps a space to the word mark. Composed with the pieces, that makes their marks read spaces.
+- The normaliser applies the character map, and maps a space to the word mark. Composed with the pieces, that makes
+  their marks read spaces.
 - The pieces form a trie. The state at a piece's end puts out its id, with its weight, and returns to the start.
-- Every byte has a fallback arc of its own, too heavy to be taken where a piece would do.
+- Every byte has a fallback arc of its own, too heavy to be taken where a piece would do. In a model without byte
+  fallback, each run of such arcs puts out one unknown piece.
 
 Weights add up along a path and the lightest path wins, which is the tropical semiring. In a unigram model a piece
 weighs minus its score. The scores of a BPE model are merge priorities and cannot be added. But a sequence of pieces is
@@ -16,7 +18,6 @@ it is stable and infinitely much after any other, and the shortest path is the o
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Sequence
 from functools import cached_property
 from itertools import pairwise
@@ -27,7 +28,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from burnshed.llm.piece_model import WORD_MARK, PieceModel
+from burnshed.llm.piece_model import PieceModel
+from burnshed.llm.piece_normaliser import PieceNormaliser
 from burnshed.llm.texts import limit_transfers, list_array, with_text_columns
 from burnshed.llm.tokenizing import TOKENIZER_BATCH_BYTES, Encoded, SegmentCache
 from burnshed.llm.words import offsets_of
@@ -56,9 +58,9 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
 def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``decoded``, the text of each row's ``ids``.
 
-    It equals the encoded text, except that the normaliser is not undone: a word mark comes back as a space. Null
-    lists, null ids and control pieces give no text. Ids outside the vocabulary read as the unknown piece, and
-    fallback bytes that are not UTF-8 as U+FFFD.
+    With byte fallback it equals the encoded text, except that the normaliser is not undone: a word mark comes back as
+    a space. Null lists, null ids and control pieces give no text. Ids outside the vocabulary read as the unknown
+    piece, and fallback bytes that are not UTF-8 as U+FFFD.
     """
     # The first piece of a text loses the space that the normaliser put before it.
     openers = [
@@ -90,15 +92,19 @@ class PieceTransducer:
     """The compiled model. It is composed with many short segments of text at once, one byte of each per step."""
 
     def __init__(self, model: PieceModel) -> None:
-        self._model = model
+        self._model, self._normalise = model, PieceNormaliser(model)
         prefixes = sorted({piece[:end] for piece in model.ids for end in range(len(piece) + 1)})
         states = {prefix: state for state, prefix in enumerate(prefixes)}
         self._arcs_from = np.array([(states[prefix[:-1]], prefix[-1]) for prefix in prefixes[1:]], np.int32)
         self._output = np.array([model.ids.get(prefix, _NO_PIECE) for prefix in prefixes], np.int32)
-        self._size = np.array([len(surface) for surface in model.surfaces], np.int32)
-        self._byte_piece = np.array(model.byte_ids, np.int32)
 
-        self._weight = np.zeros(len(model.scores)) if model.is_bpe else -np.array(model.scores)
+        # Without byte fallback, the fallback arcs get stand-in ids beyond the vocabulary.
+        stand_ins = 256 - len(model.byte_ids)
+        self._texts = model.texts + [""] * stand_ins
+        self._size = np.array([len(surface) for surface in model.surfaces] + [1] * stand_ins, np.int32)
+        self._byte_piece = np.array(model.byte_ids or range(len(model.texts), len(self._texts)), np.int32)
+
+        self._weight = np.zeros(len(self._texts)) if model.is_bpe else -np.pad(model.scores, (0, stand_ins))
         self._weight[self._byte_piece] = self._weight.max() + model.UNKNOWN_PENALTY
         self._weight[self._byte_piece[_CONTINUATION_BYTES]] = 0
 
@@ -111,7 +117,8 @@ class PieceTransducer:
 
     def encode(self, texts: Sequence[bytes]) -> Encoded:
         """The ids of all texts, and each text's offset in them."""
-        return self._cache.encode([self._normalise(text) for text in texts], self._segment_starts)
+        ids, offsets = self._cache.encode([self._normalise(text) for text in texts], self._segment_starts)
+        return (ids, offsets) if self._model.byte_ids else self._with_unknowns(ids, offsets)
 
     @cached_property
     def _cache(self) -> SegmentCache:
@@ -124,11 +131,13 @@ class PieceTransducer:
         table[tuple(self._arcs_from.T)] = np.arange(1, len(self._output))
         return table
 
-    def _normalise(self, text: bytes) -> bytes:
-        text = text.decode(errors="replace").encode()
-        if self._model.squeezes_spaces:
-            text = re.sub(b" +", b" ", text).strip(b" ")
-        return text and self._model.prefix + text.replace(WORD_MARK, b" ")
+    def _with_unknowns(self, ids: np.ndarray, offsets: np.ndarray) -> Encoded:
+        """Replace each run of stand-in ids within a text by one unknown piece."""
+        unknown = ids >= len(self._model.texts)
+        continues = np.append(False, unknown) & np.append(unknown, False)
+        continues[offsets] = False
+        kept = ~continues[:-1]
+        return np.where(unknown, self._model.unknown_id, ids)[kept], offsets_of(kept)[offsets]
 
     def _segment_starts(self, data: bytes) -> np.ndarray:
         byte_pairs = np.ndarray(len(data), ">u2", b" " + data, strides=(1,))
@@ -181,6 +190,6 @@ class PieceTransducer:
         return np.array([weights[pair] for pair in distinct])[pairs.indices.to_numpy()]
 
     def _is_stable(self, before: int, piece: int) -> bool:
-        texts = self._model.texts
+        texts = self._texts
         pair = [texts[piece]] if before == _NO_PIECE or not texts[before] else [texts[before], texts[piece]]
         return self._model.merge("".join(pair)) == pair

@@ -5,9 +5,10 @@ from itertools import product
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from burnshed.llm.piece_model import PieceModel
+from burnshed.llm.piece_normaliser import PieceNormaliser
 from burnshed.llm.piece_transducer import PieceTransducer, decode_pieces, encode_pieces
 from burnshed.llm.queries import SENTENCEPIECE_FILE, piece_round_trip
 from burnshed.llm.tokenizing import tokenizer_file
@@ -15,6 +16,7 @@ from tests.helpers import frame
 from tests.llm.samples import documents, odd_rows, rows_of
 
 AWKWARD = [*" \n\t▁.-=aeinst7é日😀𓀀\x00", "    ", "the", "ing", "tion", "<s>", "<0x41>", "...."]
+UNNORMALISED = [*"aAbé  \n\t▁xＡｂ①ﬁ¨ｶﾞ각\u00a0\u200b\u0301\u0323\x00\x01\ufffd", "e\u0301", "\u1100\u1161\u11a8"]
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +39,7 @@ def encode(transducer, texts):
     return [ids[first:end].tolist() for first, end in zip(offsets, offsets[1:])]
 
 
-def unigram_file(path, byte_fallback=True):
+def unigram_file(path, byte_fallback=True, rule=None, more_pieces=()):
     """A made-up unigram model over three letters, written field by field."""
 
     def field(number, body):
@@ -47,14 +49,16 @@ def unigram_file(path, byte_fallback=True):
     texts = [
         mark + "".join(letters) for mark in ("", "▁") for size in range(4) for letters in product("abé", repeat=size)
     ]
-    pieces = [("<unk>", 0, 2), *((f"<0x{byte:02X}>", 0, 6) for byte in range(256 * byte_fallback))]
+    pieces = [("<unk>", 0, 2), *((f"<0x{byte:02X}>", 0, 6) for byte in range(256 * byte_fallback)), *more_pieces]
     pieces += [(text, -draw.uniform(1, 9), 1) for text in texts if len(text) == 1 or text and draw.random() < 0.6]
     bodies = (
         field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind])
         for text, score, kind in pieces
     )
     trainer = b"\x18\x01\x98\x02" + bytes([byte_fallback])
-    path.write_bytes(b"".join(field(1, body) for body in bodies) + field(2, trainer) + field(3, field(1, b"identity")))
+    identity = field(3, field(1, b"identity"))
+    normaliser = SentencePieceNormalizer(rule_name=rule).serialized_model_proto() if rule else identity
+    path.write_bytes(b"".join(field(1, body) for body in bodies) + field(2, trainer) + normaliser)
     return path
 
 
@@ -72,18 +76,33 @@ def test_every_piece_glued_to_others(model, transducer, library):
     assert encode(transducer, texts) == library.encode(texts)
 
 
-def test_unigram_paths_score_as_well_as_those_of_the_library(tmp_path):
-    path, draw = unigram_file(tmp_path / "unigram.model"), random.Random(1)
+@pytest.mark.parametrize("rule", [None, "nfkc", "nmt_nfkc", "nmt_nfkc_cf"])
+def test_normal_forms_equal_those_of_the_library(tmp_path, rule):
+    path, draw = unigram_file(tmp_path / "mapped.model", rule=rule), random.Random(2)
+    normalise, library = PieceNormaliser(PieceModel(path)), SentencePieceProcessor(model_file=str(path))
+    texts = ["".join(draw.choices(UNNORMALISED, k=draw.randrange(12))) for _ in range(2_000)]
+    texts.append("".join(map(chr, [*range(0xD800), *range(0xE000, 0x30000)])))
+    expected = [library.normalize(text).replace("▁", " ") for text in texts]
+    assert [normalise(text.encode()).decode() for text in texts] == expected
+
+
+@pytest.mark.parametrize("byte_fallback", [True, False])
+@pytest.mark.parametrize("rule", [None, "nmt_nfkc_cf"])
+def test_unigram_paths_score_as_well_as_those_of_the_library(tmp_path, byte_fallback, rule):
+    path, draw = unigram_file(tmp_path / "unigram.model", byte_fallback, rule), random.Random(1)
     library = SentencePieceProcessor(model_file=str(path))
     texts = ["".join(draw.choices("aabbé  x日", k=draw.randrange(30))) for _ in range(500)]
+    texts += ["".join(draw.choices(UNNORMALISED, k=draw.randrange(30))) for _ in range(500)]
     for found, expected in zip(encode(PieceTransducer(PieceModel(path)), texts), library.encode(texts)):
         assert library.decode(found) == library.decode(expected)
         assert sum(map(library.get_score, found)) == pytest.approx(sum(map(library.get_score, expected)))
 
 
 def test_models_that_cannot_be_compiled_are_refused(tmp_path):
-    with pytest.raises(ValueError, match="no byte fallback"):
-        PieceModel(unigram_file(tmp_path / "plain.model", byte_fallback=False))
+    with pytest.raises(ValueError, match="user-defined"):
+        PieceModel(unigram_file(tmp_path / "marked.model", more_pieces=[("<mask>", 0, 4)]))
+    with pytest.raises(ValueError, match="only some bytes"):
+        PieceModel(unigram_file(tmp_path / "partial.model", byte_fallback=False, more_pieces=[("<0x41>", 0, 6)]))
 
 
 def test_odd_rows_come_back_exactly(spark, model, library):
