@@ -57,11 +57,14 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep the one row with the lowest ``doc_id`` of each group, with all its columns. Repeats of it go too."""
     rows = near_duplicate_groups(docs, similarity).groupBy("doc_id", "row_key", "kept").count()
-    listed = materialize(rows.where("NOT kept OR count > 1"))
+    listed, found = materialize_measured(rows.where("NOT kept OR count > 1"), repeated=F.count_if("kept"))
+    unlisted = join_rows(docs, listed, "anti")
+    if not found["repeated"]:
+        return unlisted
     # Rows that are kept but repeated are set apart, so that only they have to be shuffled to lose their repeats.
-    repeated = join_rows(docs, listed.where("kept"), "semi").select("doc_id", row_key(), F.struct("*"))
+    repeated = join_rows(docs, materialize(listed.where("kept")), "semi").select("doc_id", row_key(), F.struct("*"))
     once = repeated.toDF("doc_id", "row_key", "row").dropDuplicates(["doc_id", "row_key"]).select("row.*")
-    return join_rows(docs, listed, "anti").union(once)
+    return unlisted.union(once)
 
 
 def _shingled(docs: DataFrame, similarity: Similarity, retain: int | None = None) -> DataFrame:

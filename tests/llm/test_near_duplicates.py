@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -9,6 +10,7 @@ from burnshed.llm.near_duplicates import drop_near_duplicates, near_duplicate_gr
 from burnshed.llm.queries import near_duplicates
 from burnshed.llm.sketches import Similarity, link_block, shingle_sets
 from burnshed.llm.statements import NEAR_DUPLICATE_GROUPS_SQL
+from burnshed.workspace import store
 from tests.helpers import assert_same, frame
 from tests.llm.samples import documents, odd_rows, rows_of, words
 
@@ -94,6 +96,14 @@ def test_odd_rows_and_clashing_columns(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(((*row, *clashing) for row in set(rows)), key=str)
 
 
+def test_dropping_reads_the_texts_once_if_no_row_is_repeated(spark, tmp_path, cluster_sized, capsys):
+    docs = store(documents(spark, enumerate(["a b", "A  b", "c"])), str(tmp_path / "documents"))
+    kept = drop_near_duplicates(docs)
+    kept.explain()
+    assert len(re.findall(r"FileScan parquet \[[^]]*text", capsys.readouterr().out)) == 1
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2]
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 
