@@ -10,12 +10,12 @@ from dataclasses import asdict
 from functools import partial, reduce
 from typing import Any
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burnshed.model.features import as_examples, feature_vector
+from burnshed.model.mllib import Forest, ForestLearner, load_forest
 from burnshed.model.settings import FOLDS, ForestSettings
 from burnshed.operators.calibration import calibrated, fit_curves
 from burnshed.operators.metrics import score_counts
@@ -41,7 +41,7 @@ class CalibratedForest:
     def __init__(self, settings: ForestSettings = ForestSettings()) -> None:
         self.settings = settings
         self.importances: dict[str, float] | None = None
-        self._forests: list[RandomForestClassificationModel] = []
+        self._forests: list[Forest] = []
         self._curves: list[dict[str, Any]] = []
 
     def fit(self, basins: DataFrame, with_importances: bool = True) -> CalibratedForest:
@@ -108,7 +108,7 @@ class CalibratedForest:
         require_published(spark, path)
         details = json.loads(read_text(spark, f"{path}/model.json"))
         model = cls(ForestSettings(**details["settings"]))
-        loads = (partial(RandomForestClassificationModel.load, f"{path}/forests/{fold}") for fold in range(FOLDS))
+        loads = (partial(load_forest, spark, f"{path}/forests/{fold}") for fold in range(FOLDS))
         model._forests = concurrently(spark, *loads)
         model._curves, model.importances = details["curves"], details["importances"]
         return model
@@ -138,27 +138,31 @@ def _stored(examples: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     return checkpoint(examples.repartition(tasks, "huc_id").sortWithinPartitions("huc_id")), counts
 
 
-def _grow(examples: DataFrame, settings: ForestSettings) -> RandomForestClassificationModel:
-    learner = RandomForestClassifier(
+def _grow(examples: DataFrame, settings: ForestSettings) -> Forest:
+    """A forest whose prediction is the mean, over its trees, of the leaf's share of debris flows.
+
+    The variance of 0/1 labels is half their Gini impurity, so these are the splits of a classifier. MLlib's classifier
+    would merge sibling leaves of one majority, which blurs the shares, and would travel with every task.
+    """
+    learner = ForestLearner(
         featuresCol="_vector",
         labelCol="debris_flow",
-        rawPredictionCol="_votes",
-        probabilityCol="_shares",
-        predictionCol="_class",
+        predictionCol="_share",
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_leaf_rows,
         maxBins=settings.max_bins,
         featureSubsetStrategy=str(settings.features_per_split),
         seed=settings.seed,
+        # Remembering each row's node spares walking it down every tree again at every level.
+        cacheNodeIds=True,
     )
-    # The copy lacks the training summary, which holds the session and cannot be sent to tasks.
-    return learner.fit(examples.select(array_to_vector("features").alias("_vector"), "debris_flow")).copy()
+    return learner.fit(examples.select(array_to_vector("features").alias("_vector"), "debris_flow"))
 
 
-def _with_score(rows: DataFrame, forest: RandomForestClassificationModel, features: Column, name: str) -> DataFrame:
+def _with_score(rows: DataFrame, forest: Forest, features: Column, name: str) -> DataFrame:
     voted = forest.transform(rows.withColumn("_vector", array_to_vector(features)))
-    return voted.withColumn(name, vector_to_array("_shares")[1]).drop("_vector", "_votes", "_shares", "_class")
+    return voted.withColumn(name, F.col("_share")).drop("_vector", "_share")
 
 
 def _repeatable(curve: dict[str, Any]) -> dict[str, Any]:
@@ -172,7 +176,7 @@ def _curve_type(curve: dict[str, Any]) -> str:
     )
 
 
-def _importances(forest: RandomForestClassificationModel, settings: ForestSettings) -> dict[str, float]:
+def _importances(forest: Forest, settings: ForestSettings) -> dict[str, float]:
     shares = forest.featureImportances.toArray()
     named = zip(settings.features, shares.tolist() if shares.any() else [1 / len(shares)] * len(shares))
     return dict(sorted(named, key=lambda item: (-item[1], item[0])))

@@ -4,10 +4,12 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from burnshed.model.features import fingerprints
-from burnshed.model.forest import CalibratedForest, with_folds
+from burnshed.model.features import as_examples, fingerprints
+from burnshed.model.forest import CalibratedForest, gini_importances, with_folds
 from burnshed.model.per_fire import leave_one_out_probabilities, per_fire_probabilities
 from burnshed.model.settings import FEATURES, ForestSettings
 from burnshed.model.trees import bin_features, grow
@@ -94,6 +96,17 @@ def test_model_generalizes_and_finds_the_signal(model, unseen):
     assert sum(model.importances.values()) == pytest.approx(1)
 
 
+def test_importances_are_those_of_gini_splits(spark):
+    rows = [(*row[:-1], int(row[2] > 0 and row[3] > -0.3)) for row in basin_rows(400, 9)]
+    basins, settings = frame(spark, rows, BASINS), replace(SMALL, trees=1, max_depth=12, min_leaf_rows=1)
+    examples = as_examples(basins, settings.features).withColumn("features", array_to_vector("features"))
+    classifier = RandomForestClassifier(
+        labelCol="debris_flow", impurity="gini", numTrees=1, maxDepth=12, featureSubsetStrategy="2", seed=settings.seed
+    )
+    shares = classifier.fit(examples.repartition(2, "huc_id").sortWithinPartitions("huc_id")).featureImportances
+    assert gini_importances(basins, settings) == pytest.approx(dict(zip(settings.features, shares.toArray())), abs=0.01)
+
+
 def test_scoring_stays_in_the_jvm(model, unseen, capsys):
     model.score(unseen).explain()
     assert "Python" not in capsys.readouterr().out
