@@ -28,7 +28,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     values = tomllib.loads(args.settings.read_text("utf-8")) if args.settings else {}
     given = {name: getattr(args, name) for name in ("event_name", "event_start", "event_end", "formats")}
     settings = HazardSettings.from_mapping(values | {name: value for name, value in given.items() if value is not None})
-    files = OutlineFiles(args.geojson, args.geoparquet, args.id_col, fire_id=args.fire_id)
+    paths = {name: getattr(args, name) for name in ("geojson", "geojson_lines", "geoparquet")}
+    files = OutlineFiles(**paths, id_col=args.id_col, fire_id=args.fire_id)
 
     spark = SparkSession.builder.appName("burnshed").config("spark.ui.enabled", "false").getOrCreate()
     tables = Tables(spark, args.data_dir)
@@ -36,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         tables,
         args.output_dir,
         settings,
-        outline_files=files if args.geojson or args.geoparquet else None,
+        outline_files=files if any(paths.values()) else None,
         labels=read_label_csv(spark, args.labels) if args.labels else None,
         model_path=args.model,
         probabilities=read_provider_probs(tables, args.provider) if args.provider else None,
@@ -55,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
 
     outlines = parser.add_argument_group("outlines, in place of the table watersheds")
     outlines.add_argument("--geojson", nargs="+", default=[], help="GeoJSON feature collections")
+    outlines.add_argument("--geojson-lines", nargs="+", default=[], help="files with one GeoJSON feature per line")
     outlines.add_argument("--geoparquet", nargs="+", default=[], help="GeoParquet data sets, each in one CRS")
     outlines.add_argument("--id-col", default=OutlineFiles.id_col, help="their property or column with the basin id")
     outlines.add_argument("--fire-id", type=int, help="the fire of all these basins, if they name none")

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from burnshed.functions.geometry import converted_geometry
 from burnshed.functions.grid import HEADER
-from burnshed.operators.partitioning import join_lookup
+from burnshed.operators.partitioning import join_lookup, partition_by_work
+
+# Edges are shuffled to bands of this many grid rows before they are cut, so that tasks share a large outline.
+_BAND_ROWS = 64
 
 # Every side of a polygon, from a to b, with the straight line that it lies on.
 _SIDES = """
@@ -55,7 +58,7 @@ def outline_spans(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
     has ``box_cells``, an upper bound on the number of cells that the outline touches.
     """
     earlier = (
-        Window.partitionBy(*keys, "row_idx")
+        Window.partitionBy(*keys, "row_band", "row_idx")
         .orderBy("first_col", F.desc("last_col"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -65,7 +68,7 @@ def outline_spans(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
     is_inside = F.bit_xor("crossing_mark").over(earlier) != 0
     first_col = F.when(is_inside, after_earlier).otherwise(F.greatest("first_col", after_earlier))
     return (
-        _row_pieces(_edges(placed, keys), keys)
+        _row_pieces(_in_bands(_edges(placed, keys), keys), keys)
         .select(*keys, "box_cells", "row_idx", first_col.alias("first_col"), "last_col")
         .where("first_col <= last_col")
     )
@@ -99,34 +102,54 @@ def _edges(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _in_bands(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Send each edge to every ``row_band`` that it crosses, with its ``first_row`` and ``last_row`` there."""
+    banded = (
+        edges.selectExpr(
+            "*",
+            f"int(floor({_within('least(y1, y2)', 'dy', 'height')})) AS first_row",
+            f"int(ceil({_within('greatest(y1, y2)', 'dy', 'height')})) - 1 AS last_row",
+        )
+        .selectExpr(
+            "*",
+            f"""explode(if(first_row <= last_row,
+                           sequence(first_row div {_BAND_ROWS}, last_row div {_BAND_ROWS}), array())) AS row_band""",
+        )
+        .selectExpr(
+            *keys,
+            *("row_band", "box_cells", "dx", "dy", "width", "polygon_idx", "x1", "y1", "x2", "y2"),
+            f"int(greatest(first_row, row_band * {_BAND_ROWS})) AS first_row",
+            f"int(least(last_row, (row_band + 1) * {_BAND_ROWS} - 1)) AS last_row",
+        )
+    )
+    return partition_by_work(banded, *keys, "row_band")
+
+
 def _row_pieces(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The columns whose interior an edge meets in each grid row; none if it runs along a column border.
 
     A piece that crosses the row's centre line carries the ``crossing_mark`` of its polygon.
     """
 
-    def within(offset: str, size: str, extent: str) -> str:
-        return f"least(greatest({offset} / {size}, 0), {extent})"
-
     def clipped_x(end: int) -> str:
         y = f"least(greatest(y{end}, row_idx * dy), (row_idx + 1D) * dy)"
         return f"if(y1 = y2 OR y{end} = {y}, x{end}, x1 + ({y} - y1) * (x2 - x1) / (y2 - y1))"
 
     return (
-        edges.selectExpr(
-            "*",
-            f"int(floor({within('least(y1, y2)', 'dy', 'height')})) AS first_row",
-            f"int(ceil({within('greatest(y1, y2)', 'dy', 'height')})) - 1 AS last_row",
-        )
-        .selectExpr("*", "explode(if(first_row <= last_row, sequence(first_row, last_row), array())) AS row_idx")
+        edges.selectExpr("*", "explode(sequence(first_row, last_row)) AS row_idx")
         .selectExpr("*", f"{clipped_x(1)} AS start_x", f"{clipped_x(2)} AS end_x")
         .selectExpr(
             *keys,
             "box_cells",
+            "row_band",
             "row_idx",
-            f"int(floor({within('least(start_x, end_x)', 'dx', 'width')})) AS first_col",
-            f"int(ceil({within('greatest(start_x, end_x)', 'dx', 'width')})) - 1 AS last_col",
+            f"int(floor({_within('least(start_x, end_x)', 'dx', 'width')})) AS first_col",
+            f"int(ceil({_within('greatest(start_x, end_x)', 'dx', 'width')})) - 1 AS last_col",
             """if((y1 <= (row_idx + 0.5D) * dy) != (y2 <= (row_idx + 0.5D) * dy), xxhash64(polygon_idx), 0)
                AS crossing_mark""",
         )
     )
+
+
+def _within(offset: str, size: str, extent: str) -> str:
+    return f"least(greatest({offset} / {size}, 0), {extent})"

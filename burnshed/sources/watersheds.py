@@ -23,6 +23,7 @@ from burnshed.workspace import materialize_measured
 
 logger = logging.getLogger(__name__)
 
+_FEATURE = "properties map<string, string>, geometry string"
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 _SHAPE_PROBLEM = f"""
@@ -43,6 +44,7 @@ class OutlineFiles:
 
     ``id_col`` and ``name_col`` name the property or column with a basin's id and name. Its fire is ``fire_id``, or if
     that is None, its own property or column of that name. Each GeoParquet data set states its own CRS.
+    ``geojson_lines`` are files with one feature per line, which unlike collections can be read in parallel.
     """
 
     geojson: Sequence[str] = ()
@@ -50,10 +52,15 @@ class OutlineFiles:
     id_col: str = "huc12"
     name_col: str = "name"
     fire_id: int | None = None
+    geojson_lines: Sequence[str] = ()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The outlines of all files."""
-        readers = ((read_geojson_outlines, self.geojson), (read_geoparquet_outlines, self.geoparquet))
+        readers = (
+            (read_geojson_outlines, self.geojson),
+            (read_geojson_line_outlines, self.geojson_lines),
+            (read_geoparquet_outlines, self.geoparquet),
+        )
         names = {"fire_id": self.fire_id, "id_col": self.id_col, "name_col": self.name_col}
         if not (parts := [read(spark, path, **names) for read, paths in readers for path in paths]):
             raise ValueError("No outline file is given.")
@@ -77,14 +84,19 @@ def read_outlines(tables: Tables, crs: str | None = None, files: OutlineFiles |
 def read_geojson_outlines(
     spark: SparkSession, path: str, fire_id: int | None = None, id_col: str = "huc12", name_col: str = "name"
 ) -> DataFrame:
-    """Outlines from GeoJSON ``FeatureCollection`` files. A task reads a whole file, so split large collections."""
-    feature = "struct<properties: map<string, string>, geometry: string>"
-    features = (
-        spark.read.schema(f"features array<{feature}>")
-        .json(path, multiLine=True, mode="FAILFAST")
-        .select(F.inline("features"))
-    )
+    """Outlines from GeoJSON ``FeatureCollection`` files. A task reads a whole file; large sets should come as lines."""
+    collections = spark.read.schema(f"features array<struct<{_FEATURE}>>").json(path, multiLine=True, mode="FAILFAST")
+    return _feature_outlines(collections.select(F.inline("features")), fire_id, id_col, name_col)
+
+
+def read_geojson_line_outlines(
+    spark: SparkSession, path: str, fire_id: int | None = None, id_col: str = "huc12", name_col: str = "name"
+) -> DataFrame:
+    """Outlines from files with one GeoJSON ``Feature`` per line. Tasks share a file, so it may have any size."""
+    return _feature_outlines(spark.read.schema(_FEATURE).json(path, mode="FAILFAST"), fire_id, id_col, name_col)
+
 
+def _feature_outlines(features: DataFrame, fire_id: int | None, id_col: str, name_col: str) -> DataFrame:
     def required(name: str) -> Column:
         absent = F.concat(F.lit(f"A feature lacks {name}; it has "), F.map_keys("properties").cast("string"))
         return F.coalesce(F.col("properties")[name], F.raise_error(absent))

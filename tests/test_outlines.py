@@ -8,7 +8,7 @@ import pytest
 from burnshed.operators.cover import basin_spans, span_cells
 from burnshed.plans import watersheds
 from burnshed.sources.tables import Tables
-from burnshed.sources.watersheds import parse_outlines, read_geojson_outlines, read_outlines
+from burnshed.sources.watersheds import OutlineFiles, parse_outlines, read_geojson_outlines, read_outlines
 from tests.brute.geodesy import convert
 from tests.brute.grids import Grid
 from tests.helpers import arrow_table, assert_same, box, deliver, frame, geojson, header_row, outlines, to_pandas
@@ -121,6 +121,22 @@ def test_feature_collection_files(spark, tmp_path):
         read_geojson_outlines(spark, str(tmp_path), fire_id=7, id_col="code").collect()
 
 
+def test_feature_lines_read_in_splits_equal_the_collection(spark, tmp_path):
+    shapes = [None, *(json.loads(geojson([box(0, 0, 1 + number / 100, 1)])) for number in range(200))]
+    features = [
+        {"type": "Feature", "properties": {"huc12": f"{number:04d}", "fire_id": number % 3}, "geometry": shape}
+        for number, shape in enumerate(shapes)
+    ]
+    lines, collection = tmp_path / "basins.geojsonl", tmp_path / "basins.geojson"
+    lines.write_text("\n".join(map(json.dumps, features)))
+    collection.write_text(json.dumps({"type": "FeatureCollection", "features": features}))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    found = OutlineFiles(geojson_lines=[str(lines)]).read(session).orderBy("huc_id").collect()
+    assert found == OutlineFiles(geojson=[str(collection)]).read(spark).orderBy("huc_id").collect()
+    assert [row.problem for row in found] == ["no_outline", *[None] * 200]
+
+
 def test_touching_needs_shared_area(spark):
     found = cover(
         spark,
@@ -170,6 +186,17 @@ def test_random_tangles_on_a_lattice_match_exact_arithmetic(spark, cluster_sized
     assert cover(spark, shapes, grid) == expected
 
 
+def test_a_tall_outline_is_cut_by_many_tasks(spark):
+    rows = 5_000
+    grid = Grid(np.zeros((rows, 4)), "EPSG:5070", 0.0, float(rows), 1.0, 1.0)
+    tall = outlines(spark, {"tall": [[box(0.5, 0.5, 2.5, rows - 0.5)]]})
+    spans = basin_spans(tall, frame(spark, [header_row(1, "dem", grid)], "raster_grids"))
+    found = to_pandas(spans.selectExpr("row_idx", "first_col", "last_col", "spark_partition_id() AS task"))
+    cells_per_row = (found.last_col - found.first_col + 1).groupby(found.row_idx).sum()
+    assert cells_per_row.to_dict() == dict.fromkeys(range(rows), 3)
+    assert found.task.value_counts().max() < len(found) / 3
+
+
 def test_cell_cover(spark, data_dir, world):
     rows = [
         (basin.huc_id, layer, row, col, basin.fire_id)
