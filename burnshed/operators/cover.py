@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from burnshed.functions.geometry import converted_geometry
 from burnshed.functions.grid import HEADER
-from burnshed.operators.partitioning import join_lookup, partition_by_work
+from burnshed.operators.partitioning import join_lookup
 
 # Edges are shuffled to bands of this many grid rows before they are cut, so that tasks share a large outline.
 _BAND_ROWS = 64
@@ -122,7 +122,7 @@ def _in_bands(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
             f"int(least(last_row, (row_band + 1) * {_BAND_ROWS} - 1)) AS last_row",
         )
     )
-    return partition_by_work(banded, *keys, "row_band")
+    return banded.repartition(*keys, "row_band")
 
 
 def _row_pieces(edges: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -186,7 +186,7 @@ def test_random_tangles_on_a_lattice_match_exact_arithmetic(spark, cluster_sized
     assert cover(spark, shapes, grid) == expected
 
 
-def test_a_tall_outline_is_cut_by_many_tasks(spark):
+def test_a_tall_outline_is_cut_by_many_tasks(spark, cluster_sized):
     rows = 5_000
     grid = Grid(np.zeros((rows, 4)), "EPSG:5070", 0.0, float(rows), 1.0, 1.0)
     tall = outlines(spark, {"tall": [[box(0.5, 0.5, 2.5, rows - 0.5)]]})
