@@ -6,10 +6,14 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A license wording. A match may differ from ``text`` in a few words, but must have ``key_phrase`` as it is."""
+    """A license wording. A match may differ from ``text`` in a few words.
+
+    ``key_phrase`` is the license's name, or None if the wording has none. A match must have the name as it is,
+    because the same sentence with another name grants another license.
+    """
 
     label: str
-    key_phrase: str
+    key_phrase: str | None
     text: str
 
 
@@ -20,7 +24,7 @@ NAMING_PHRASES = {"mit license": "mit", "apache license": "apache", "general pub
 TEMPLATES = (
     Template(
         "mit",
-        "permission is hereby granted",
+        None,
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
         ' documentation files (the "Software"), to deal in the Software without restriction, including without'
         " limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of"
@@ -28,7 +32,7 @@ TEMPLATES = (
     ),
     Template("mit", "mit license", "Released under the MIT License"),
     Template("mit", "mit license", "Licensed under the MIT License"),
-    Template("mit", "identifier mit", "SPDX-License-Identifier: MIT"),
+    Template("mit", "mit", "SPDX-License-Identifier: MIT"),
     Template(
         "apache",
         "apache license",
@@ -36,7 +40,7 @@ TEMPLATES = (
         " compliance with the License. You may obtain a copy of the License at",
     ),
     Template("apache", "apache license", "Licensed under the Apache License, Version 2.0"),
-    Template("apache", "identifier apache", "SPDX-License-Identifier: Apache-2.0"),
+    Template("apache", "apache", "SPDX-License-Identifier: Apache-2.0"),
     Template(
         "gpl",
         "gnu general public",
@@ -44,7 +48,7 @@ TEMPLATES = (
         " Public License as published by the Free Software Foundation",
     ),
     Template("gpl", "gnu general public", "licensed under the GNU General Public License"),
-    Template("gpl", "identifier gpl", "SPDX-License-Identifier: GPL"),
+    Template("gpl", "gpl", "SPDX-License-Identifier: GPL"),
     Template(
         "lgpl",
         "gnu lesser general",
@@ -59,13 +63,13 @@ TEMPLATES = (
     ),
     Template(
         "bsd",
-        "source and binary forms",
+        None,
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
         " the following conditions are met",
     ),
     Template(
         "isc",
-        "with or without fee",
+        None,
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is"
         " hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
     ),
@@ -74,7 +78,7 @@ TEMPLATES = (
         "mozilla public",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     ),
-    Template("unlicense", "public domain", "This is free and unencumbered software released into the public domain"),
+    Template("unlicense", None, "This is free and unencumbered software released into the public domain"),
     Template(
         "cc-by", "commons attribution 4", "licensed under a Creative Commons Attribution 4.0 International License"
     ),
@@ -83,5 +87,5 @@ TEMPLATES = (
     Template("cc-by-sa", "cc by sa", "licensed under CC BY-SA"),
     Template("cc-by-nc", "attribution noncommercial", "licensed under a Creative Commons Attribution-NonCommercial"),
     Template("cc-by-nc", "cc by nc", "licensed under CC BY-NC"),
-    Template("all-rights-reserved", "all rights reserved", "All rights reserved"),
+    Template("all-rights-reserved", None, "All rights reserved"),
 )

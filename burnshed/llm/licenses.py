@@ -19,9 +19,10 @@ from pyspark.sql.pandas.types import from_arrow_type
 from burnshed.llm.license_texts import NAMING_PHRASES, TEMPLATES, Template
 from burnshed.llm.texts import list_array, row_key, with_text_columns
 from burnshed.llm.words import ALPHANUMERIC, Words, window_hashes
-from burnshed.operators.partitioning import join_lookup
+from burnshed.operators.partitioning import broadcast_if_small, join_lookup
+from burnshed.workspace import materialize
 
-_PHRASE_COLUMNS = "n_words long, places array<struct<word: long, label: string>>, has_key boolean"
+_PHRASE_COLUMNS = "n_words long, places array<struct<word: long, label: string>>"
 _MATCHES = pa.list_(
     pa.struct({"label": pa.string(), "first_word": pa.int64(), "last_word": pa.int64(), "similarity": pa.float64()})
 )
@@ -40,6 +41,8 @@ def scan_licenses(
     Returns for every row ``doc_id``, ``n_words``, the phrases' number of places ``n_base`` with the ``first_word`` and
     ``last_word`` at which one starts and their ``base_labels``, all ``labels``, the best similarity to a template as
     ``score``, and the ``matches``. Of overlapping matches, the one with more agreeing words stands, then the earlier.
+    Edits may fall anywhere but in a template's key phrase, the license's name. A very short template allows only as
+    many as are sure to leave one run of ``gram_words`` words whole.
 
     A null or empty text has no words, null places, empty labels and score 0. Repeated rows and null ids are judged
     like any other, an empty table gives no rows, and other input columns are ignored.
@@ -49,13 +52,11 @@ def scan_licenses(
 
     def read(texts: list[bytes]) -> dict:
         words = _split(texts)
-        hashes, places, has_key = words.hashes(), [[] for _ in texts], np.zeros(len(texts), bool)
+        hashes, places = words.hashes(), [[] for _ in texts]
         for phrase, label in named:
             for text, word in _phrase_places(hashes, words.offsets, phrase):
                 places[text].append((word, label))
-        for key in {wording.key.tobytes(): wording.key for wording in wordings}.values():
-            has_key[[text for text, _ in _phrase_places(hashes, words.offsets, key)]] = True
-        return {"n_words": words.counts, "places": places, "has_key": has_key}
+        return {"n_words": words.counts, "places": places}
 
     def verify(texts: pa.Array, spans: pa.Array) -> pa.Array:
         pairs = zip(texts.cast(pa.large_binary()).to_pylist(), spans.to_pylist())
@@ -63,10 +64,11 @@ def scan_licenses(
 
     docs = docs.select(F.struct("doc_id", row_key().alias("key")).alias("row"), "text")
     scanned = with_text_columns(docs, read, _PHRASE_COLUMNS)
-    # Only a text with a key phrase can hold a match, so only those travel to meet their spans.
-    scanned = scanned.withColumn("text", F.when(F.col("has_key"), F.col("text")))
-    judged = scanned.join(_voted_spans(docs, wordings, gram_words), "row", "left").withColumn(
-        "matches", F.arrow_udf(verify, from_arrow_type(_MATCHES))("text", "spans")
+    # Stored spans have a known size, so that they can go to the texts for as long as they are few.
+    voted = broadcast_if_small(materialize(_voted_spans(docs, wordings, gram_words)))
+    voted_text = F.when(F.isnotnull("spans"), F.col("text"))
+    judged = scanned.join(voted, "row", "left").withColumn(
+        "matches", F.arrow_udf(verify, from_arrow_type(_MATCHES))(voted_text, "spans")
     )
     return judged.select(
         "row.doc_id",
@@ -87,14 +89,15 @@ class _Wording:
 
     label: str
     words: np.ndarray
-    key: np.ndarray
+    key: np.ndarray | None
     grams: np.ndarray
     edits: int
 
     @classmethod
     def of(cls, template: Template, gram_words: int, max_edit_share: float) -> _Wording:
-        words, key = _word_hashes(template.text), _word_hashes(template.key_phrase)
-        if len(words) < gram_words or not len(key) or not _has_phrase(words, key):
+        words = _word_hashes(template.text)
+        key = None if template.key_phrase is None else _word_hashes(template.key_phrase)
+        if len(words) < gram_words or (key is not None and not (len(key) and _has_phrase(words, key))):
             raise ValueError(f"A template needs {gram_words} words or more, its key phrase among them; got {template}.")
         grams = window_hashes(words, np.array([0, len(words)]), gram_words)[0].view(np.int64)
         # An edit spoils up to `gram_words` grams, and one must be left to vote.
@@ -149,7 +152,7 @@ def _verified(text: bytes, spans: list[dict], wordings: Sequence[_Wording]) -> l
         distances, starts = _align(wording.words, hashes[span["first"] : span["end"]])
         for stop in np.flatnonzero(distances <= wording.edits).tolist():
             first, end, distance = span["first"] + int(starts[stop]), span["first"] + stop, int(distances[stop])
-            if _has_phrase(hashes[first:end], wording.key):
+            if wording.key is None or _has_phrase(hashes[first:end], wording.key):
                 length = len(wording.words)
                 found.append((distance - length, first, end, wording.label, 1 - distance / length))
     taken, matches = np.zeros(len(hashes), bool), []

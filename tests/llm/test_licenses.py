@@ -48,7 +48,7 @@ def test_voting_finds_what_aligning_whole_texts_finds(spark, cluster_sized):
     for seed in range(150):
         copy = list(template)
         for _ in range(seed % 20):
-            place = draw.randrange(4, len(copy))
+            place = draw.randrange(len(copy))
             copy[place : place + 1] = draw.choice([[], ["other"], ["extra", copy[place]]])
         texts.append(words(seed % 7, seed) + copy + words(30, -seed))
     distances = [fewest_edits(template, text) for text in texts]
@@ -57,6 +57,24 @@ def test_voting_finds_what_aligning_whole_texts_finds(spark, cluster_sized):
     assert 0 in expected and len(set(expected)) > 10
 
 
+def test_a_wording_without_a_name_may_be_edited_at_any_word(spark):
+    # The license texts are garbled on purpose, made up for the test.
+    texts, expected = [], []
+    for label in ("mit", "bsd", "isc", "unlicense"):
+        template = words_of(next(template.text for template in TEMPLATES if template.label == label))
+        for place in range(len(template)):
+            for edit in ([], ["other"]):
+                texts.append(" ".join(template[:place] + edit + template[place + 1 :]))
+                expected.append((label, 1 - 1 / len(template)))
+    assert [(row["labels"], row["score"]) for row in scanned(spark, texts)] == expected
+
+
+def test_only_the_name_in_a_notice_must_stand_as_it_is(spark):
+    # These notices are made up for the test.
+    cases = {"SPDX-License-Id: Apache-2.0": "apache", "SPDX-License-Identifier: Imaginary-2.0": ""}
+    assert [row["labels"] for row in scanned(spark, cases)] == list(cases.values())
+
+
 def test_look_alikes_and_neighbouring_notices(spark):
     cases = {
         "Licensed under the Imaginary License, Version 2.0": ("", "", 0),
