@@ -63,9 +63,10 @@ def mine_block_rules(labelled: DataFrame, settings: MiningSettings = MiningSetti
     """Mine the token combinations that mark a ``url`` as ``blocked``, a boolean.
 
     Returns each rule's sorted ``tokens``, the rarest of them as ``anchor``, its ``support`` and its ``confidence``.
-    A rule that contains a shorter rule is left out, and of tokens that only ever occur together, the first stands
-    for all in rules of several tokens. Rows with a null URL or label are ignored, repeated rows count once, and a
-    URL with both labels counts as blocked. Without blocked URLs there are no rules.
+    A rule that contains a shorter rule is left out. In rules of several tokens, those that only ever occur together
+    form a class, which the first stands for; ``classes`` lists each token's class, of which a URL needs any one member.
+    Rows with a null URL or label are ignored, repeated rows count once, and a URL with both labels counts as blocked.
+    Without blocked URLs there are no rules.
     """
     spark = labelled.sparkSession
     urls = labelled.select("url", "blocked").dropna().groupBy("url").agg(F.bool_or("blocked").alias("blocked"))
@@ -80,11 +81,12 @@ def mine_block_rules(labelled: DataFrame, settings: MiningSettings = MiningSetti
         places = F.bit_xor(F.xxhash64("found")).alias("places")
         tokens = patterns.withColumn("token", F.explode("found")).groupBy("token").agg(*totals, places)
         tokens = materialize(tokens.where(F.col("blocked") >= needed))
-        # A token that is a rule by itself needs no partners, and one that always comes with another adds nothing.
-        # Leaving both kinds out loses no rule, and keeps FP-growth from listing every subset of a long URL pattern.
+        # A token that is a rule by itself needs no partners, and tokens that always come together have the same rules.
+        # Mining one token of each such class keeps FP-growth from listing every subset of a long URL pattern.
         decisive = F.col("blocked") / F.col("urls") >= settings.min_confidence
         singles = tokens.where(decisive).select(F.array("token").alias("tokens"), F.col("token").alias("anchor"))
-        others = tokens.where(~decisive).groupBy("places", "urls").agg(F.min("token").alias("token"))
+        members = F.sort_array(F.collect_list("token")).alias("members")
+        others = tokens.where(~decisive).groupBy("places", "urls").agg(F.min("token").alias("token"), members)
         proposals = materialize(singles.unionByName(_frequent_combinations(patterns, others, needed / all_blocked)))
 
         counted = _matches(patterns, proposals).groupBy("tokens", "anchor").agg(*totals)
@@ -93,19 +95,19 @@ def mine_block_rules(labelled: DataFrame, settings: MiningSettings = MiningSetti
         rules = materialize(rules.where(F.col("confidence") >= settings.min_confidence))
         longer = _matches(rules.select(F.col("tokens").alias("found")), rules).where(F.size("found") > F.size("tokens"))
         shortest = rules.join(longer.select(F.col("found").alias("tokens")), "tokens", "anti")
-        return store(shortest, fresh_folder(spark, "url-rules"))
+        return store(_with_classes(shortest, others), fresh_folder(spark, "url-rules"))
 
 
 def filter_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame) -> DataFrame:
     """Judge every page: by the longest listed rule, else ``block`` if a mined rule fits, else ``allow``.
 
     Returns for every row, also a repeated one, ``page_id``, ``host``, ``path``, the listed ``rule`` or null, the
-    ``verdict``, and the tokens and confidence of the surest fitting rule in ``mined_rule`` and ``confidence``.
+    ``verdict``, the URL's tokens that fit the surest rule as ``mined_rule``, and that rule's ``confidence``.
     A null URL is allowed, an empty table gives no rows, and other input columns are ignored.
     """
     judged = with_listed_verdicts(pages.select("page_id", "url"), listed).withColumn("found", url_tokens())
     surest = F.max(F.struct("confidence", "support", "tokens")).alias("mined")
-    fitting = materialize(_matches(judged.select("found").distinct(), mined).groupBy("found").agg(surest))
+    fitting = materialize(_class_matches(judged.select("found").distinct(), mined).groupBy("found").agg(surest))
     return join_lookup(judged, fitting, ["found"], ["page_id"], "left").select(
         "page_id",
         "host",
@@ -156,6 +158,33 @@ def _frequent_combinations(patterns: DataFrame, tokens: DataFrame, support: floa
     )
 
 
+def _with_classes(rules: DataFrame, classes: DataFrame) -> DataFrame:
+    """Add the ``members`` that each ``token`` of a rule stands for. One that is not listed stands for itself."""
+    entries = rules.withColumn("token", F.explode("tokens"))
+    entries = join_lookup(entries, classes.select("token", "members"), ["token"], ["tokens"], "left")
+    members = F.coalesce("members", F.array("token"))
+    return entries.groupBy(*rules.columns).agg(F.sort_array(F.collect_list(members)).alias("classes"))
+
+
+def _class_matches(patterns: DataFrame, rules: DataFrame) -> DataFrame:
+    """Join patterns to the rules of whose every class they have ``found`` a member; these members become ``tokens``."""
+    classes = rules.select(F.explode("classes").alias("members")).distinct()
+    leaders = materialize(classes.selectExpr("members[0] AS leader", "explode(members) AS token"))
+    entries = patterns.selectExpr("found AS pattern", "explode(found) AS token")
+    mapped = (
+        join_lookup(entries, leaders, ["token"], ["pattern"])
+        .groupBy("pattern", "leader")
+        .agg(F.min("token").alias("token"))
+        .groupBy("pattern")
+        .agg(F.map_from_entries(F.collect_list(F.struct("leader", "token"))).alias("own"))
+        .withColumn("found", F.sort_array(F.map_keys("own")))
+    )
+    own_tokens = F.sort_array(F.transform("tokens", lambda leader: F.col("own")[leader]))
+    return _matches(mapped, rules.drop("classes")).select(
+        F.col("pattern").alias("found"), own_tokens.alias("tokens"), "support", "confidence"
+    )
+
+
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Join rows to the rules whose tokens they have all ``found``, through an inverted index of the rules' anchors."""
     probes = rows.withColumn("anchor", F.explode("found"))

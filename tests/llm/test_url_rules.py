@@ -64,6 +64,22 @@ def test_a_long_frequent_pattern_does_not_list_all_its_subsets(spark):
     ]
 
 
+def test_tokens_that_were_only_seen_together_also_fire_a_rule_apart(spark):
+    # These URLs are made up for the test.
+    labelled = [(f"http://junk.spam.example/aa/bb/cc/{number}", True) for number in range(10)]
+    labelled += [("http://ham.example/aa/bb/cc", False), ("http://junk.spam.example/", False)]
+    cases = {
+        f"http://{host}.example/{word}": ("block", f"host:{host} path:{word}")
+        for host in ("junk", "spam")
+        for word in ("aa", "bb", "cc")
+    }
+    cases["http://spam.example/cc/bb"] = ("block", "host:spam path:bb")
+    cases |= dict.fromkeys(["http://ham.example/bb/cc", "http://junk.spam.example/dd"], ("allow", None))
+    pages = frame(spark, list(enumerate(cases)), "page_id bigint, url string")
+    judged = filter_urls(pages, [], mine_block_rules(frame(spark, labelled, LABELLED))).orderBy("page_id")
+    assert [(row["verdict"], row["mined_rule"]) for row in rows_of(judged)] == list(cases.values())
+
+
 def test_listed_rules_on_odd_urls(spark, mined):
     cases = {
         None: ("", "", None, "allow"),
