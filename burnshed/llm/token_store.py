@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched, groupby, pairwise
@@ -35,6 +36,8 @@ from burnshed.operators.sampling import lowest_hashes
 from burnshed.sinks.files import arrow_location, exists, folder_uri, make_folder, read_bytes, task_file, write_bytes
 from burnshed.workspace import materialize, temporary_stages
 
+logger = logging.getLogger(__name__)
+
 _INDEX = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -53,7 +56,7 @@ _READ_BATCH_TOKENS = 1 << 20
 class StoreSettings:
     """How a store is compressed and cut.
 
-    The dictionary is trained on those of ``sample_rows`` documents that have at most ``short_text_bytes``.
+    The dictionary is trained on up to ``sample_rows`` of the documents that have at most ``short_text_bytes``.
     ``shards`` defaults to the session's number of shuffle partitions.
     """
 
@@ -158,12 +161,12 @@ def _recast(ids: bytes, old: DTypeLike, new: DTypeLike) -> bytes:
 
 def _train_dictionary(docs: DataFrame, encoder: DocumentEncoder, id_type: str, settings: StoreSettings) -> bytes:
     short = docs.where(F.octet_length("text") <= settings.short_text_bytes).select(row_key().alias("key"), "text")
-    texts = lowest_hashes(short, "key", settings.sample_rows, docs.count()).toArrow()["text"]
+    texts = lowest_hashes(short, "key", settings.sample_rows, short.count()).toArrow()["text"]
     samples = [_recast(ids, TOKEN_ID, id_type) for ids in encoder.encode(texts.cast(pa.binary()).to_pylist())]
     try:
         return zstandard.train_dictionary(settings.dictionary_bytes, samples, k=256, d=6).as_bytes()
     except zstandard.ZstdError:
-        # Too few samples to train on. They then serve as the dictionary themselves.
+        logger.warning("%d short texts are too few to train a dictionary; they serve as one themselves.", len(samples))
         return b"".join(samples)[-settings.dictionary_bytes :]
 
 

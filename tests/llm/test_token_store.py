@@ -87,6 +87,22 @@ def test_files_hold_the_frames_in_id_order(short_store):
     assert sizes == [sum(row["byte_length"] for row in entries if row["shard"] == shard) for shard in range(4)]
 
 
+def test_long_texts_do_not_shrink_the_sample_for_the_dictionary(spark, encoder, tmp_path):
+    short = [(number, prose(40, number)) for number in range(100)]
+    long = [(number, "long " * 210) for number in range(100, 3_000)]
+    options = StoreSettings(2 << 10, sample_rows=100, short_text_bytes=1 << 10, shards=2)
+    alone, among_long = (
+        write_token_store(documents(spark, rows), encoder, str(tmp_path / name), options).dictionary
+        for name, rows in (("alone", short), ("among_long", short + long))
+    )
+    assert among_long == alone and zstandard.ZstdCompressionDict(alone).dict_id()
+
+
+def test_an_untrained_dictionary_is_reported(spark, encoder, tmp_path, caplog):
+    write_token_store(documents(spark, [(1, "long " * 1_000)]), encoder, str(tmp_path / "store"))
+    assert "0 short texts are too few" in caplog.text
+
+
 def test_empty_store_and_its_guards(spark, encoder, tmp_path):
     folder = tmp_path / "store"
     assert write_token_store(documents(spark, []), encoder, str(folder)).read().count() == 0
