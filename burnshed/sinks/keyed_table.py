@@ -11,7 +11,6 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
-from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,7 +24,7 @@ from burnshed.workspace import mark_temporary, materialize_measured
 DEFAULT_BUCKETS = 8
 
 _MANIFEST = "_manifest.json"
-# A partition that appends have scattered over this many versions has its newer, smaller pieces merged.
+# A partition that appends have scattered over this many versions is rewritten whole by the next append.
 _MAX_PIECES = 16
 
 
@@ -108,9 +107,9 @@ class KeyedTable:
     def append(self, rows: DataFrame) -> None:
         """Add rows as they are. Readers must then combine the rows of a key."""
         partitions = self._manifest()["partitions"] if self.exists() else {}
-        kept = {value: _settled(holders) for value, holders in partitions.items()}
-        merged = [self._piece(value, name) for value in partitions for name in partitions[value][len(kept[value]) :]]
-        self._commit(rows.unionByName(self.spark.read.schema(rows.schema).parquet(*merged)) if merged else rows, kept)
+        kept = {value: holders for value, holders in partitions.items() if len(holders) < _MAX_PIECES}
+        scattered = partitions.keys() - kept.keys()
+        self._commit(rows.unionByName(self.read(scattered)) if scattered else rows, kept)
 
     def unused_versions(self) -> list[str]:
         """Older version folders that the table no longer reads, for a retention policy to clear."""
@@ -156,14 +155,5 @@ class KeyedTable:
         self._written.add(_name(folder))
 
 
-def _settled(holders: list[str]) -> list[str]:
-    """The pieces of a partition that need no merging: each holds more appends than all the later ones together."""
-    if len(holders) < _MAX_PIECES:
-        return list(holders)
-    numbers = [0, *(int(name.partition("=")[2]) for name in holders)]
-    is_larger = [number - earlier > numbers[-1] + 1 - number for earlier, number in pairwise(numbers)]
-    return holders[: [*is_larger, False].index(False)]
-
-
 def _name(folder: str) -> str:
     return folder.rpartition("/")[2]

@@ -117,6 +117,17 @@ def test_scattered_appends_are_compacted(spark, tmp_path, monkeypatch):
     assert len(table.read().inputFiles()) == 1 and len(table.unused_versions()) == 2
 
 
+def test_a_partition_is_rewritten_whole_however_large_its_oldest_piece(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("burnshed.sinks.keyed_table._MAX_PIECES", 2)
+    table = KeyedTable(spark, str(tmp_path), ("id",), "decade", "id div 10")
+    table.append(spark.range(9, 11))
+    untouched = table.read([1]).inputFiles()
+    for start in range(4):
+        table.append(spark.range(start, start + 1))
+    assert sorted(row.id for row in table.read().collect()) == [0, 1, 2, 3, 9, 10]
+    assert len(table.read([0]).inputFiles()) == 1 and table.read([1]).inputFiles() == untouched
+
+
 def test_csv_loses_nothing(spark, tmp_path):
     # Names made up for the test, to be as awkward as possible.
     names = [
