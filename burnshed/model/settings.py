@@ -49,6 +49,8 @@ class ForestSettings:
             raise ValueError(f"Calibration must be one of {METHODS}; got {self.calibration!r}.")
         if min(self.trees, self.max_depth, self.min_leaf_rows, len(self.features), self.max_bins - 1) < 1:
             raise ValueError(f"A forest needs trees, depth, leaf rows, features and two bins or more; got {self}.")
+        if self.fire_sample_rows < 2 * FOLDS:
+            raise ValueError(f"A fire's sample needs room for {FOLDS} basins of each label; got {self}.")
 
     @property
     def features_per_split(self) -> int:

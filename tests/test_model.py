@@ -167,6 +167,25 @@ def test_fires_are_independent_and_all_their_basins_are_scored(spark, monkeypatc
     assert_same(together.query("fire_id == 2"), fit(basin_rows(300, 4, fire=2)), ["huc_id"], 0)
 
 
+def test_a_rare_label_reaches_the_sample_of_a_large_fire(spark):
+    # The rare label equals the fire's id, and the signal gives it away.
+    rows = [
+        (f"{fire}{index:04d}", fire, float(index < 4), 0.0, 0.0, 1.0, fire if index < 4 else 1 - fire)
+        for fire in (0, 1)
+        for index in range(300)
+    ]
+    basins = frame(spark, rows, BASINS)
+    settings = replace(SMALL, features=("signal",), min_leaf_rows=1, fire_sample_rows=20)
+    fitted = to_pandas(per_fire_probabilities(basins, settings)).rename(columns={"debris_flow_prob": "prob"})
+    held_out = to_pandas(leave_one_out_probabilities(basins, settings))
+    assert fitted.is_trained.sum() == held_out.is_modelled.sum() == len(rows)
+    for _, fire in (*fitted.groupby("fire_id"), *held_out.groupby("fire_id")):
+        assert roc_area(fire.debris_flow, fire.prob) == 1
+        assert fire.prob.mean() == pytest.approx(fire.debris_flow.mean(), abs=0.02)
+    with pytest.raises(ValueError, match="3 basins of each label"):
+        replace(settings, fire_sample_rows=5)
+
+
 def test_the_model_of_one_fire_agrees_with_that_of_mllib(training):
     settings = replace(SMALL, trees=200)
     in_task = to_pandas(per_fire_probabilities(training, settings)).set_index("huc_id").debris_flow_prob
