@@ -6,9 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burnshed.llm.compression_bands import apply_quality_rules
+from burnshed.llm.jaccard_join import jaccard_groups
+from burnshed.llm.lexical_search import rank_documents
 from burnshed.llm.licenses import scan_licenses
 from burnshed.llm.near_duplicates import near_duplicate_groups
 from burnshed.llm.packing import pack_documents
+from burnshed.llm.part_enum import PartEnum
+from burnshed.llm.periodic_runs import find_periodic_runs
 from burnshed.llm.piece_model import PieceModel
 from burnshed.llm.piece_transducer import decode_pieces, encode_pieces
 from burnshed.llm.quality import fit_quality
@@ -98,6 +102,36 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(docs).select(*_prediction(held_out, GOOD_FROM))
 
 
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group under an exact join at a Jaccard similarity of 0.9 between three-word shingles."""
+    return jaccard_groups(_documents(spark, data_dir), PartEnum(threshold=0.9), shingle_words=3)
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Every document's number of runs, its longest (then earliest) run, and checksums of all runs and the kept words."""
+    longest = "array_min(transform(runs, run -> struct(-run.length AS shortness, run.start, run.period, run.length)))"
+    listing = "array_join(transform(runs, run -> concat(concat_ws(',', run.start, run.length, run.period), '\\n')), '')"
+    return (
+        find_periodic_runs(docs.select("doc_id", "text"))
+        .withColumn("longest", F.expr(longest))
+        .selectExpr(
+            "doc_id",
+            "bigint(size(runs)) AS n_runs",
+            "longest.start",
+            "longest.length",
+            "longest.period",
+            "1000 * longest.length div longest.period AS exponent_milli",
+            f"sha2({listing}, 256) AS runs_sha256",
+            "sha2(collapsed, 256) AS collapsed_sha256",
+        )
+    )
+
+
+def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return rank_documents(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"), top_k=50)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
 

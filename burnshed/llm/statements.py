@@ -84,3 +84,58 @@ SELECT doc_id, len(any_value(words)) AS n_words, count(word) AS n_base, min(word
        coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
 FROM worded LEFT JOIN places USING (doc_id) GROUP BY doc_id
 """
+
+JACCARD_GROUPS_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER three AS shingle
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM worded)
+    WINDOW three AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+    QUALIFY place = 0 OR count(*) OVER three = 3
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), shared AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n_shared
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+), links AS (
+    SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * n_shared >= 90 * (a.n_shingles + b.n_shingles - n_shared)
+), reached(doc_id, member) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION
+    SELECT doc_id, other FROM reached JOIN links ON one = member
+)
+SELECT doc_id, n_shingles, min(member) AS component_id, count(*) AS component_size
+FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n_shingles
+"""
+
+BENCHMARK_HITS_SQL = r"""
+WITH terms AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+    )) AS term
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf FROM terms WHERE NOT is_item GROUP BY ALL
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS documents, sum(tf) AS terms FROM postings
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * any_value(documents) + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM postings, corpus GROUP BY term
+), factors AS (
+    SELECT doc_id, 50 + 50 * sum(tf) * any_value(documents) // any_value(corpus.terms) AS m
+    FROM postings, corpus GROUP BY doc_id
+), scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 20 * m)))::BIGINT AS score
+    FROM (SELECT DISTINCT id AS item_id, term FROM terms WHERE is_item)
+    JOIN postings USING (term) JOIN weights USING (term) JOIN factors USING (doc_id)
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""

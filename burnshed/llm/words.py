@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 
@@ -73,6 +74,13 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.offsets)
 
+    def spelled(self) -> pa.BinaryArray:
+        """The words themselves."""
+        borders = np.append(np.column_stack([self.starts, self.ends]), len(self.data)).astype(np.int32)
+        buffers = [None, pa.py_buffer(borders), pa.py_buffer(self.data)]
+        words_and_gaps = pa.BinaryArray.from_buffers(pa.binary(), len(borders) - 1, buffers)
+        return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2))
+
     def hashes(self, first_bytes: int | None = None) -> np.ndarray:
         """A 64-bit hash of each word, or of its first bytes."""
         lengths = self.ends - self.starts

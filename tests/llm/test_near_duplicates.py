@@ -1,6 +1,5 @@
 import random
 import re
-from itertools import combinations
 
 import numpy as np
 import pytest
@@ -12,52 +11,12 @@ from burnshed.llm.sketches import Similarity, link_block, shingle_sets
 from burnshed.llm.statements import NEAR_DUPLICATE_GROUPS_SQL
 from burnshed.workspace import store
 from tests.helpers import assert_same, frame
-from tests.llm.samples import documents, odd_rows, rows_of, words
-
-
-def shingles(text):
-    found = (text or "").encode().lower().split()
-    return {tuple(found[first : first + 5]) for first in range(max(len(found) - 4, bool(found)))}
-
-
-def lowest_reachable(nodes, links):
-    groups = {node: {node} for node in nodes}
-    for one, other in links:
-        merged = groups[one] | groups[other]
-        groups.update(dict.fromkeys(merged, merged))
-    return {node: min(group) for node, group in groups.items()}
+from tests.llm.samples import documents, hard_corpus, odd_rows, rows_of
+from tests.llm.similar import links_from_all_pairs, lowest_reachable, shingles
 
 
 def groups_from_all_pairs(texts, percent):
-    sets = dict(enumerate(map(shingles, texts)))
-    pairs = combinations([number for number in sets if sets[number]], 2)
-    return lowest_reachable(
-        sets, [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
-    )
-
-
-def family(length, size, most_edits, seed):
-    draw, original = random.Random(seed), words(length, seed)
-    for _ in range(size):
-        copy = list(original)
-        for _ in range(draw.randint(0, most_edits)):
-            place = draw.randrange(len(copy))
-            copy[place : place + 1] = draw.choice([[], ["new"], [copy[place].upper()], [f"w{draw.random()}"]])
-        yield " ".join(copy)
-
-
-def hard_corpus():
-    """A large family that straddles the threshold, small ones, a chain, and texts that are mostly one passage."""
-    chain, passage = words(500, 50), words(70, 51)
-    texts = [
-        *family(150, 160, 5, 0),
-        *(text for seed in range(1, 25) for text in family(6 * seed * seed, 3, seed, seed)),
-        *(" ".join(chain[first : first + 200]) for first in range(0, 300, 10)),
-        *(" ".join(passage + words(1 + seed % 40, 100 + seed)) for seed in range(80)),
-        *["Tiny text", "tiny\nTEXT", "tiny", "text tiny"],
-    ]
-    random.Random(0).shuffle(texts)
-    return texts
+    return lowest_reachable(range(len(texts)), links_from_all_pairs(texts, percent, 5))
 
 
 @pytest.mark.parametrize(("percent", "block_shingles"), [(80, 1_000_000), (85, 30_000)])
@@ -67,7 +26,7 @@ def test_groups_equal_those_from_all_pairs(spark, cluster_sized, percent, block_
         near_duplicate_groups(documents(spark, enumerate(texts)), Similarity(percent / 100), block_shingles)
     )
     assert {row["doc_id"]: row["component_id"] for row in result} == groups_from_all_pairs(texts, percent)
-    assert all(row["n_shingles"] == len(shingles(texts[row["doc_id"]])) for row in result)
+    assert all(row["n_shingles"] == len(shingles(texts[row["doc_id"]], 5)) for row in result)
     assert all(row["kept"] == (row["doc_id"] == row["component_id"]) for row in result)
 
 
