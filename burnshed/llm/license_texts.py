@@ -8,18 +8,50 @@ from typing import NamedTuple
 class Template(NamedTuple):
     """A license wording. A match may differ from ``text`` in a few words.
 
-    ``key_phrase`` is the license's name, or None if the wording has none. A match must have the name as it is,
-    because the same sentence with another name grants another license.
+    ``key_words`` tell the license from others that are granted in the same sentence, such as "apache" or "lesser".
+    A match must have each of them somewhere. They are None if the wording is one license's own.
     """
 
     label: str
-    key_phrase: str | None
+    key_words: str | None
     text: str
 
 
 # Phrases that name a license wherever they stand, with their labels.
 NAMING_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
+# How the SPDX identifiers of these licenses start, by label.
+_SPDX_TAGS = {
+    "agpl": "AGPL",
+    "apache": "Apache-2.0",
+    "bsd": "BSD",
+    "cc0": "CC0-1.0",
+    "epl": "EPL",
+    "gpl": "GPL",
+    "isc": "ISC",
+    "lgpl": "LGPL",
+    "mit": "MIT",
+    "mpl": "MPL",
+    "unlicense": "Unlicense",
+}
+
+# The terms of the Creative Commons licenses, and the six ways in which they are combined.
+_COMMONS_TERMS = {"by": "Attribution", "nc": "NonCommercial", "nd": "NoDerivatives", "sa": "ShareAlike"}
+_COMMONS_LICENSES = ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")
+
+
+def _commons_notices(terms: str) -> list[Template]:
+    label, name = f"cc-{terms}", "-".join(map(_COMMONS_TERMS.get, terms.split("-")))
+    # The plain license has so short a name that its notice needs the version to be a phrase of its own.
+    version = " 4.0" if terms == "by" else ""
+    spellings = dict.fromkeys([name, name.replace("NoDerivatives", "NoDerivs")])
+    return [
+        *(Template(label, spelling, f"licensed under a Creative Commons {spelling}{version}") for spelling in spellings),
+        Template(label, label, f"licensed under CC {terms.upper()}{version}"),
+        Template(label, label, f"SPDX-License-Identifier: {label.upper()}"),
+    ]
+
+
 # The granting sentences and short notices that the licenses' own texts and guides give.
 TEMPLATES = (
     Template(
@@ -30,34 +62,31 @@ TEMPLATES = (
         " limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of"
         " the Software, and to permit persons to whom the Software is furnished to do so",
     ),
-    Template("mit", "mit license", "Released under the MIT License"),
-    Template("mit", "mit license", "Licensed under the MIT License"),
-    Template("mit", "mit", "SPDX-License-Identifier: MIT"),
+    Template("mit", "mit", "Released under the MIT License"),
+    Template("mit", "mit", "Licensed under the MIT License"),
     Template(
         "apache",
-        "apache license",
+        "apache",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in'
         " compliance with the License. You may obtain a copy of the License at",
     ),
-    Template("apache", "apache license", "Licensed under the Apache License, Version 2.0"),
-    Template("apache", "apache", "SPDX-License-Identifier: Apache-2.0"),
+    Template("apache", "apache", "Licensed under the Apache License, Version 2.0"),
     Template(
         "gpl",
-        "gnu general public",
+        "general",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
         " Public License as published by the Free Software Foundation",
     ),
-    Template("gpl", "gnu general public", "licensed under the GNU General Public License"),
-    Template("gpl", "gpl", "SPDX-License-Identifier: GPL"),
+    Template("gpl", "general", "licensed under the GNU General Public License"),
     Template(
         "lgpl",
-        "gnu lesser general",
+        "lesser",
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser"
         " General Public License as published by the Free Software Foundation",
     ),
     Template(
         "agpl",
-        "gnu affero general",
+        "affero",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero"
         " General Public License as published by the Free Software Foundation",
     ),
@@ -75,17 +104,13 @@ TEMPLATES = (
     ),
     Template(
         "mpl",
-        "mozilla public",
+        "mozilla",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     ),
     Template("unlicense", None, "This is free and unencumbered software released into the public domain"),
-    Template(
-        "cc-by", "commons attribution 4", "licensed under a Creative Commons Attribution 4.0 International License"
-    ),
-    Template("cc-by", "cc by 4", "licensed under CC BY 4.0"),
-    Template("cc-by-sa", "attribution sharealike", "licensed under a Creative Commons Attribution-ShareAlike"),
-    Template("cc-by-sa", "cc by sa", "licensed under CC BY-SA"),
-    Template("cc-by-nc", "attribution noncommercial", "licensed under a Creative Commons Attribution-NonCommercial"),
-    Template("cc-by-nc", "cc by nc", "licensed under CC BY-NC"),
+    Template("lgpl", "lesser", "licensed under the GNU Lesser General Public License"),
+    Template("agpl", "affero", "licensed under the GNU Affero General Public License"),
+    *(Template(label, label, f"SPDX-License-Identifier: {tag}") for label, tag in _SPDX_TAGS.items()),
+    *(notice for terms in _COMMONS_LICENSES for notice in _commons_notices(terms)),
     Template("all-rights-reserved", None, "All rights reserved"),
 )

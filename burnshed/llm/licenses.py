@@ -7,11 +7,13 @@ move them to neighbouring ones, which are merged. Spans with enough votes are ve
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -19,10 +21,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 from burnshed.llm.license_texts import NAMING_PHRASES, TEMPLATES, Template
 from burnshed.llm.texts import list_array, row_key, with_text_columns
 from burnshed.llm.words import ALPHANUMERIC, Words, window_hashes
-from burnshed.operators.partitioning import broadcast_if_small, join_lookup
-from burnshed.workspace import materialize
+from burnshed.operators.partitioning import join_lookup
 
-_PHRASE_COLUMNS = "n_words long, places array<struct<word: long, label: string>>"
+_PHRASE_COLUMNS = "n_words long, places array<struct<word: long, label: string>>, electable boolean"
 _MATCHES = pa.list_(
     pa.struct({"label": pa.string(), "first_word": pa.int64(), "last_word": pa.int64(), "similarity": pa.float64()})
 )
@@ -40,9 +41,9 @@ def scan_licenses(
     Words are runs of ASCII letters and digits and of other than ASCII characters, with A-Z folded, counted from 0.
     Returns for every row ``doc_id``, ``n_words``, the phrases' number of places ``n_base`` with the ``first_word`` and
     ``last_word`` at which one starts and their ``base_labels``, all ``labels``, the best similarity to a template as
-    ``score``, and the ``matches``. Of overlapping matches, the one with more agreeing words stands, then the earlier.
-    Edits may fall anywhere but in a template's key phrase, the license's name. A very short template allows only as
-    many as are sure to leave one run of ``gram_words`` words whole.
+    ``score``, and the ``matches``. Of overlapping matches, the one with more key words stands, then the one with more
+    agreeing words, then the earlier. Edits may fall on any word but the key words, which tell licenses apart. A template
+    so short that its edits could spoil every run of ``gram_words`` words is voted for by shorter runs.
 
     A null or empty text has no words, null places, empty labels and score 0. Repeated rows and null ids are judged
     like any other, an empty table gives no rows, and other input columns are ignored.
@@ -56,16 +57,16 @@ def scan_licenses(
         for phrase, label in named:
             for text, word in _phrase_places(hashes, words.offsets, phrase):
                 places[text].append((word, label))
-        return {"n_words": words.counts, "places": places}
+        return {"n_words": words.counts, "places": places, "electable": _electable(hashes, words.offsets, wordings)}
 
     def verify(texts: pa.Array, spans: pa.Array) -> pa.Array:
         pairs = zip(texts.cast(pa.large_binary()).to_pylist(), spans.to_pylist())
         return pa.array([_verified(text, found, wordings) if text and found else [] for text, found in pairs], _MATCHES)
 
     docs = docs.select(F.struct("doc_id", row_key().alias("key")).alias("row"), "text")
-    scanned = with_text_columns(docs, read, _PHRASE_COLUMNS)
-    # Stored spans have a known size, so that they can go to the texts for as long as they are few.
-    voted = broadcast_if_small(materialize(_voted_spans(docs, wordings, gram_words)))
+    # Only the texts that have enough of some template's grams go into the join with their spans.
+    scanned = with_text_columns(docs, read, _PHRASE_COLUMNS).withColumn("text", F.expr("if(electable, text, null)"))
+    voted = _voted_spans(docs, wordings)
     voted_text = F.when(F.isnotnull("spans"), F.col("text"))
     judged = scanned.join(voted, "row", "left").withColumn(
         "matches", F.arrow_udf(verify, from_arrow_type(_MATCHES))(voted_text, "spans")
@@ -85,40 +86,63 @@ def scan_licenses(
 
 @dataclass(frozen=True)
 class _Wording:
-    """A template as hashes, with the number of edits that a match may have."""
+    """A template as hashes, with the number of edits that a match may have and the ``width`` of its grams."""
 
     label: str
     words: np.ndarray
-    key: np.ndarray | None
+    key: np.ndarray
     grams: np.ndarray
+    width: int
     edits: int
 
     @classmethod
     def of(cls, template: Template, gram_words: int, max_edit_share: float) -> _Wording:
-        words = _word_hashes(template.text)
-        key = None if template.key_phrase is None else _word_hashes(template.key_phrase)
-        if len(words) < gram_words or (key is not None and not (len(key) and _has_phrase(words, key))):
-            raise ValueError(f"A template needs {gram_words} words or more, its key phrase among them; got {template}.")
-        grams = window_hashes(words, np.array([0, len(words)]), gram_words)[0].view(np.int64)
-        # An edit spoils up to `gram_words` grams, and one must be left to vote.
-        edits = min(int(max_edit_share * len(words)), (len(grams) - 1) // gram_words)
-        return cls(template.label, words, key, grams, edits)
+        words, key = _word_hashes(template.text), _word_hashes(template.key_words or "")
+        edits = int(max_edit_share * len(words))
+        if edits >= len(words) or not np.isin(key, words).all():
+            raise ValueError(f"A template needs more words than edits, its key words among them; got {template}.")
+        # The template has room for one gram more than it allows edits, so that one is always left to vote.
+        width = min(gram_words, len(words) // (edits + 1))
+        grams = window_hashes(words, np.array([0, len(words)]), width)[0].view(np.int64)
+        return cls(template.label, words, key, grams, width, edits)
+
+    @property
+    def quorum(self) -> int:
+        """The fewest grams that a match has, since an edit spoils at most ``width`` of them."""
+        return len(self.grams) - self.width * self.edits
+
+
+def _electable(hashes: np.ndarray, offsets: np.ndarray, wordings: Sequence[_Wording]) -> list[bool]:
+    """Whether each text has the quorum of some template's grams anywhere. No other text can have a voted span."""
+    known, found = pa.array(np.concatenate([[0], *(wording.grams for wording in wordings)])), defaultdict(set)
+    for width in {wording.width for wording in wordings}:
+        grams, firsts, _ = window_hashes(hashes, offsets, width)
+        hits = pc.is_in(grams.view(np.int64), known).to_numpy(zero_copy_only=False)
+        for text, gram in zip(np.searchsorted(offsets, firsts[hits], side="right") - 1, grams[hits].view(np.int64)):
+            found[text].add(gram)
+    return [
+        text in found and any(sum(map(found[text].__contains__, one.grams)) >= one.quorum for one in wordings)
+        for text in range(len(offsets) - 1)
+    ]
 
 
-def _voted_spans(docs: DataFrame, wordings: Sequence[_Wording], gram_words: int) -> DataFrame:
+def _voted_spans(docs: DataFrame, wordings: Sequence[_Wording]) -> DataFrame:
     """The ``spans`` of each ``row`` that have as many of a template's grams as a match must have."""
+    widths = {f"grams_{wording.width}": wording.width for wording in wordings} or {"grams_1": 1}
 
     def grams(texts: list[bytes]) -> dict:
         words = _split(texts)
-        hashes, _, offsets = window_hashes(words.hashes(), words.offsets, gram_words)
-        return {"grams": list_array(hashes.view(np.int64), offsets)}
+        hashes = words.hashes()
+        found = {name: window_hashes(hashes, words.offsets, width) for name, width in widths.items()}
+        return {name: list_array(values.view(np.int64), offsets) for name, (values, _, offsets) in found.items()}
 
-    hashed = with_text_columns(docs, grams, "grams array<long>")
-    rolling = hashed.select("row", F.posexplode("grams").alias("word", "gram"))
+    hashed = with_text_columns(docs, grams, ", ".join(f"{name} array<long>" for name in widths))
+    by_width = hashed.select("row", F.explode(F.array(*widths)).alias("grams"))
+    rolling = by_width.select("row", F.posexplode("grams").alias("word", "gram"))
     index = docs.sparkSession.createDataFrame(_gram_places(wordings))
     votes = join_lookup(rolling, index, ["gram"], ["row", "word"])
 
-    pairing, diagonal, edits = ["row", "template", "length", "edits"], F.col("diagonal"), F.col("edits")
+    pairing, diagonal, edits = ["row", "template", "length", "edits", "quorum"], F.col("diagonal"), F.col("edits")
     diagonals = votes.groupBy(*pairing, (F.col("word") - F.col("template_word")).alias("diagonal")).agg(
         F.collect_set("template_word").alias("voters")
     )
@@ -131,14 +155,14 @@ def _voted_spans(docs: DataFrame, wordings: Sequence[_Wording], gram_words: int)
         (F.max(diagonal) + F.col("length") + edits).alias("end"),
         F.size(F.array_distinct(F.flatten(F.collect_list("voters")))).alias("votes"),
     )
-    enough = spans.where(F.col("votes") >= F.col("length") - gram_words + 1 - gram_words * edits)
+    enough = spans.where(F.col("votes") >= F.col("quorum"))
     return enough.groupBy("row").agg(F.collect_list(F.struct("template", "first", "end")).alias("spans"))
 
 
 def _gram_places(wordings: Sequence[_Wording]) -> pa.Table:
-    names = ["gram", "template", "template_word", "length", "edits"]
+    names = ["gram", "template", "template_word", "length", "edits", "quorum"]
     entries = [
-        dict(zip(names, (gram, number, place, len(wording.words), wording.edits)))
+        dict(zip(names, (gram, number, place, len(wording.words), wording.edits, wording.quorum)))
         for number, wording in enumerate(wordings)
         for place, gram in enumerate(wording.grams.tolist())
     ]
@@ -152,9 +176,10 @@ def _verified(text: bytes, spans: list[dict], wordings: Sequence[_Wording]) -> l
         distances, starts = _align(wording.words, hashes[span["first"] : span["end"]])
         for stop in np.flatnonzero(distances <= wording.edits).tolist():
             first, end, distance = span["first"] + int(starts[stop]), span["first"] + stop, int(distances[stop])
-            if wording.key is None or _has_phrase(hashes[first:end], wording.key):
+            if np.isin(wording.key, hashes[first:end]).all():
                 length = len(wording.words)
-                found.append((distance - length, first, end, wording.label, 1 - distance / length))
+                precedence = -len(wording.key), distance - length, first, distance
+                found.append((precedence, first, end, wording.label, 1 - distance / length))
     taken, matches = np.zeros(len(hashes), bool), []
     for _, first, end, label, similarity in sorted(found):
         if not taken[first:end].any():
@@ -191,7 +216,3 @@ def _phrase_places(hashes: np.ndarray, offsets: np.ndarray, phrase: np.ndarray)
     texts = np.searchsorted(offsets, starts, side="right") - 1
     within = starts + len(phrase) <= offsets[texts + 1]
     return zip(texts[within].tolist(), (starts - offsets[texts])[within].tolist())
-
-
-def _has_phrase(hashes: np.ndarray, phrase: np.ndarray) -> bool:
-    return any(_phrase_places(hashes, np.array([0, len(hashes)]), phrase))

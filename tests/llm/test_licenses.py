@@ -69,6 +69,40 @@ def test_a_wording_without_a_name_may_be_edited_at_any_word(spark):
     assert [(row["labels"], row["score"]) for row in scanned(spark, texts)] == expected
 
 
+def test_every_template_is_found_with_one_edit_at_any_word_but_its_key_words(spark):
+    # The license texts are garbled on purpose, made up for the test.
+    cases = []
+    for template in TEMPLATES:
+        wording = words_of(template.text)
+        for place, word in enumerate(wording if len(wording) >= 5 else ()):
+            edits = [["extra", word]] + [[], ["other"]] * (word not in words_of(template.key_words or ""))
+            cases += [(template, wording[:place] + edit + wording[place + 1 :]) for edit in edits]
+    found = scanned(spark, [" ".join(text) for _, text in cases])
+    for (template, text), row in zip(cases, found, strict=True):
+        assert [match["label"] for match in row["matches"]] == [template.label], text
+        namesakes = [words_of(other.text) for other in TEMPLATES if other.label == template.label]
+        assert row["score"] in [1 - fewest_edits(wording, text) / len(wording) for wording in namesakes]
+
+
+def test_variants_of_a_license_get_their_own_labels(spark):
+    apache = next(template.text for template in TEMPLATES if template.label == "apache")
+    gpl = next(template.text for template in TEMPLATES if template.label == "gpl")
+    cases = {
+        **{f"released under CC {terms.upper()} 4.0": f"cc-{terms}" for terms in ("by", "by-nd", "by-nc-nd", "by-nc-sa")},
+        "released under CC BY-NC": "cc-by-nc",
+        "released under CC BY-SA": "cc-by-sa",
+        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+        "Licensed under the Creative Commons Attribution-NoDerivs 3.0 License": "cc-by-nd",
+        **{apache.replace("Apache License", f"Apache {name}"): "apache" for name in ("Software License", "Licence")},
+        apache.replace("Apache License", "Apache 2.0 License"): "apache",
+        **{gpl.replace("GNU", f"GNU {name}"): label for name, label in (("Lesser", "lgpl"), ("Affero", "agpl"))},
+        "SPDX-License-Identifier: BSD-3-Clause": "bsd",
+        "SPDX-License-Identifier: AGPL-3.0-or-later": "agpl",
+    }
+    labels = [",".join(match["label"] for match in row["matches"]) for row in scanned(spark, cases)]
+    assert labels == list(cases.values())
+
+
 def test_only_the_name_in_a_notice_must_stand_as_it_is(spark):
     # These notices are made up for the test.
     cases = {"SPDX-License-Id: Apache-2.0": "apache", "SPDX-License-Identifier: Imaginary-2.0": ""}
@@ -108,8 +142,8 @@ def test_odd_rows_and_clashing_columns(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
 
 
-def test_a_template_must_hold_its_key_phrase(spark):
-    with pytest.raises(ValueError, match="key phrase"):
+def test_a_template_must_hold_its_key_words(spark):
+    with pytest.raises(ValueError, match="key words"):
         scan_licenses(documents(spark, []), [Template("x", "absent", "some other words")])
 
 
