@@ -59,10 +59,10 @@ def compare_versions(rows: DataFrame, old: str, new: str, width: int = DEFAULT_W
 
 
 def paragraph_digests(text: Column | str) -> Column:
-    """The distinct 64-bit digests of a text's lines, blank ones aside."""
+    """The distinct 64-bit digests of a text's lines without their line ends, blank ones aside."""
     lines = F.split(F.coalesce(text, F.lit("")), "\n")
     paragraphs = F.filter(lines, lambda line: F.btrim(line, F.lit(" \t\r\v\f")) != "")
-    return F.array_distinct(F.transform(paragraphs, lambda line: F.xxhash64(line)))
+    return F.array_distinct(F.transform(paragraphs, lambda line: F.xxhash64(F.rtrim(line, F.lit("\r")))))
 
 
 def sketch(digests: Column, width: Column) -> Column:

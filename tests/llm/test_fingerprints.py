@@ -1,15 +1,19 @@
+import hashlib
 import random
 import re
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from burnshed.llm.fingerprints import DEFAULT_WIDTH, compare_versions, parse_fingerprint, peel, subtract
+from burnshed.llm.versions import version_likeness
 from tests.helpers import frame
-from tests.llm.samples import ODD_TEXTS, rows_of
+from tests.llm.samples import ODD_TEXTS, documents, rows_of
 
 
 def paragraphs(text):
-    return {line for line in (text or "").split("\n") if line.encode().strip()}
+    return {line.rstrip("\r") for line in (text or "").split("\n") if line.encode().strip()}
 
 
 def lines(numbers):
@@ -61,3 +65,22 @@ def test_empty_table_and_no_python(spark):
     assert compared(spark, []).collect() == []
     plan = compared(spark, [("a", "b")], width=2)._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Arrow|Pandas", plan)
+
+
+@pytest.mark.parametrize("count", [0, 1, 30])
+def test_each_text_meets_its_edit_and_its_neighbour_also_with_null_and_repeated_ids(spark, count):
+    def likeness(*texts):
+        one, other = map(paragraphs, texts)
+        return len(one & other) / len(one | other) if one | other else 1
+
+    texts = [lines(range(9)), lines(range(9)).replace("\n", "\r\n"), lines(range(5, 300)), *ODD_TEXTS]
+    rows = [(number * 2 // 3 if number % 7 else None, texts[number % len(texts)]) for number in range(count)]
+    ordered = sorted(((doc_id, text or "") for doc_id, text in rows), key=lambda row: (row[0] is not None, *row))
+    expected = []
+    for (doc_id, text), (_, other) in zip(ordered, ordered[-1:] + ordered):
+        digest = hashlib.sha256((text + other[:40]).encode()).hexdigest()
+        expected.append((doc_id, len(text), digest, likeness(text, text + other[:40]), likeness(text, other)))
+    docs = documents(spark, rows, "edited", "range")
+    found = version_likeness(docs, lambda text, other: F.concat(text, other.substr(1, 40)))
+    found = found.select("doc_id", "n_chars", "edited_sha256", "near_edited", "near_next")
+    assert Counter(map(tuple, found.collect())) == Counter(expected)
