@@ -8,6 +8,7 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Literal, NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -19,6 +20,10 @@ from burnshed.workspace import fresh_folder, materialize, materialize_measured,
 
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _BASKETS_PER_ROW = 100_000
+# FP-growth lists every frequent subset of a basket, so longer baskets than this are first divided among prefixes.
+_BASKET_TOKENS = 8
+# The standard normal quantile of a one-sided bound that holds with 95% certainty.
+_CERTAINTY_Z = 1.645
 
 
 class ListedRule(NamedTuple):
@@ -34,12 +39,26 @@ class MiningSettings:
     """Which token combinations become rules.
 
     A rule must fit ``min_support`` of the blocked URLs, and ``min_urls`` of them at least, and ``min_confidence`` of
-    the labelled URLs that it fits must be blocked.
+    the labelled URLs that it fits must be blocked. They must also be so many that Wilson's lower bound on that share
+    reaches ``sure_confidence``, which keeps a handful of URLs from making a rule by chance.
     """
 
     min_support: float = 0.01
     min_urls: int = 3
     min_confidence: float = 0.95
+    sure_confidence: float = 0.75
+
+    def needed(self, all_blocked: int) -> float:
+        """The fewest blocked URLs that a rule can fit."""
+        to_be_sure = _CERTAINTY_Z**2 * self.sure_confidence / (1 - self.sure_confidence)
+        return max(self.min_urls, self.min_support * all_blocked, to_be_sure)
+
+    def is_confident(self) -> Column:
+        """Whether ``blocked`` of ``urls`` are enough for a rule."""
+        blocked, urls, square = F.col("blocked"), F.col("urls"), _CERTAINTY_Z**2
+        margin = _CERTAINTY_Z * F.sqrt(blocked / urls * (urls - blocked) + square / 4)
+        lower_bound = (blocked + square / 2 - margin) / (urls + square)
+        return (blocked / urls >= self.min_confidence) & (lower_bound >= self.sure_confidence)
 
 
 def with_listed_verdicts(pages: DataFrame, rules: Sequence[ListedRule]) -> DataFrame:
@@ -77,22 +96,22 @@ def mine_block_rules(labelled: DataFrame, settings: MiningSettings = MiningSetti
     with temporary_stages(spark):
         patterns, overall = materialize_measured(patterns, blocked=F.sum("blocked"))
         all_blocked = max(overall["blocked"] or 0, settings.min_urls)
-        needed = max(settings.min_urls, settings.min_support * all_blocked)
+        needed = settings.needed(all_blocked)
         places = F.bit_xor(F.xxhash64("found")).alias("places")
         tokens = patterns.withColumn("token", F.explode("found")).groupBy("token").agg(*totals, places)
         tokens = materialize(tokens.where(F.col("blocked") >= needed))
         # A token that is a rule by itself needs no partners, and tokens that always come together have the same rules.
         # Mining one token of each such class keeps FP-growth from listing every subset of a long URL pattern.
-        decisive = F.col("blocked") / F.col("urls") >= settings.min_confidence
+        decisive = settings.is_confident()
         singles = tokens.where(decisive).select(F.array("token").alias("tokens"), F.col("token").alias("anchor"))
         members = F.sort_array(F.collect_list("token")).alias("members")
         others = tokens.where(~decisive).groupBy("places", "urls").agg(F.min("token").alias("token"), members)
-        proposals = materialize(singles.unionByName(_frequent_combinations(patterns, others, needed / all_blocked)))
+        proposals = materialize(singles.unionByName(_frequent_combinations(patterns, others, needed, settings)))
 
         counted = _matches(patterns, proposals).groupBy("tokens", "anchor").agg(*totals)
         rates = {"support": F.col("blocked") / all_blocked, "confidence": F.col("blocked") / F.col("urls")}
-        rules = counted.where(F.col("blocked") >= needed).withColumns(rates).drop("urls", "blocked")
-        rules = materialize(rules.where(F.col("confidence") >= settings.min_confidence))
+        rules = counted.where((F.col("blocked") >= needed) & decisive)
+        rules = materialize(rules.withColumns(rates).drop("urls", "blocked"))
         longer = _matches(rules.select(F.col("tokens").alias("found")), rules).where(F.size("found") > F.size("tokens"))
         shortest = rules.join(longer.select(F.col("found").alias("tokens")), "tokens", "anti")
         return store(_with_classes(shortest, others), fresh_folder(spark, "url-rules"))
@@ -133,29 +152,75 @@ def _url_part(number: int) -> Column:
     return F.coalesce(F.regexp_extract("url", _URL_PARTS, number), F.lit(""))
 
 
-def _frequent_combinations(patterns: DataFrame, tokens: DataFrame, support: float) -> DataFrame:
-    """The combinations that FP-growth finds in the blocked URLs, as ``tokens`` with their ``anchor``."""
+def _frequent_combinations(patterns: DataFrame, tokens: DataFrame, needed: float, settings: MiningSettings) -> DataFrame:
+    """The combinations that fit ``needed`` blocked URLs and may be shortest rules, as ``tokens`` with their ``anchor``.
+
+    FP-growth mines the *base* of a prefix: the later tokens of the URLs that have that prefix. The first prefix is empty.
+    A base with long baskets is replaced by those of its prefix's extensions, one token at a time.
+    """
 
     def token_of(item: Column) -> Column:
         return F.substring_index(item, " ", -1)
 
     # An item is a token behind its zero-padded count, so that the lowest item of a combination is its rarest.
     items = tokens.selectExpr("token", "format_string('%019d %s', urls, token) AS item")
-    entries = patterns.where("blocked > 0").selectExpr("xxhash64(found) AS key", "blocked", "explode(found) AS token")
-    baskets = (
-        join_lookup(entries, items, ["token"], ["key"])
-        .groupBy("key", "blocked")
-        .agg(F.collect_list("item").alias("items"))
-        .selectExpr("*", f"explode(sequence(0, blocked - 1, {_BASKETS_PER_ROW})) AS first")
+    entries = patterns.selectExpr("xxhash64(found) AS key", "urls", "blocked", "explode(found) AS token")
+    bases = _baskets(join_lookup(entries, items, ["token"], ["key"]).withColumn("prefix", F.lit("")))
+    short, found = [], []
+    while True:
+        is_long = F.expr(f"blocked > 0 AND size(items) > {_BASKET_TOKENS}")
+        bases, counts = materialize_measured(bases, long=F.count_if(is_long))
+        if not counts["long"]:
+            break
+        prefixes = bases.groupBy("prefix").agg(F.bool_or(is_long).alias("is_long"), F.sum("urls").alias("prefix_urls"))
+        bases = join_lookup(bases, materialize(prefixes), ["prefix"], ["key"])
+        short.append(bases.where("NOT is_long").drop("is_long", "prefix_urls"))
+        rules, bases = _extended(bases.where("is_long"), needed, settings)
+        found.append(rules)
+    mined = _mined(reduce(DataFrame.unionByName, short, bases), needed)
+    members = F.array_remove(F.split("prefix", "/"), "")
+    return reduce(DataFrame.union, found, mined).select(
+        F.sort_array(F.transform(members, token_of)).alias("tokens"), token_of(F.array_min(members)).alias("anchor")
     )
-    # FP-growth takes no weights, so a pattern is repeated for each of its URLs, after a shuffle that spreads them.
-    baskets = materialize(baskets).repartition("key", "first").selectExpr(
-        "items", f"explode(sequence(first + 1, least(first + {_BASKETS_PER_ROW}, blocked)))"
+
+
+def _baskets(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("prefix", "key", "urls", "blocked").agg(F.sort_array(F.collect_list("item")).alias("items"))
+
+
+def _extended(bases: DataFrame, needed: float, settings: MiningSettings) -> tuple[DataFrame, DataFrame]:
+    """Extend each prefix by each of its items. Returns the extensions that are rules, and the bases of the others.
+
+    No shortest rule contains a rule, or an item that leaves its prefix with the same URLs, so neither is extended.
+    """
+    entries, extension = bases.withColumn("item", F.explode("items")).drop("items"), F.concat_ws("/", "prefix", "item")
+    counted = entries.groupBy("prefix", "item", "prefix_urls").agg(*(F.sum(n).alias(n) for n in ("urls", "blocked")))
+    telling = materialize(counted.where((F.col("blocked") >= needed) & (F.col("urls") < F.col("prefix_urls"))))
+    undecided = telling.where(~settings.is_confident()).select("prefix", "item")
+    longer = (
+        _baskets(join_lookup(entries, undecided, ["prefix", "item"], ["key"]))
+        .selectExpr("*", "posexplode(items) AS (place, item)")
+        .withColumns({"prefix": extension, "items": F.expr("slice(items, place + 2, size(items))")})
     )
-    miner = FPGrowth(minSupport=support * (1 - 1e-12), numPartitions=shuffle_partitions(patterns))
-    return miner.fit(baskets).freqItemsets.select(
-        F.sort_array(F.transform("items", token_of)).alias("tokens"), token_of(F.array_min("items")).alias("anchor")
+    rules = telling.where(settings.is_confident()).select(extension)
+    return rules, longer.drop("place", "item")
+
+
+def _mined(bases: DataFrame, needed: float) -> DataFrame:
+    """The frequent combinations of all bases, from one run of FP-growth in which each item carries its prefix."""
+    baskets, found = materialize_measured(
+        bases.where("blocked > 0").selectExpr("*", f"explode(sequence(0, blocked - 1, {_BASKETS_PER_ROW})) AS first"),
+        baskets=F.expr("sum(if(first = 0, blocked, 0))"),
+    )
+    # FP-growth takes no weights, so a pattern is repeated for each of its URLs, after a shuffle that spreads them.
+    baskets = baskets.repartition("key", "first").selectExpr(
+        "transform(items, item -> concat(prefix, '/', item)) AS items",
+        f"explode(sequence(first + 1, least(first + {_BASKETS_PER_ROW}, blocked)))",
     )
+    support = needed / max(found["baskets"] or 0, needed)
+    miner = FPGrowth(minSupport=support * (1 - 1e-12), numPartitions=shuffle_partitions(bases))
+    others = "transform(slice(items, 2, size(items)), item -> substring_index(item, '/', -1))"
+    return miner.fit(baskets).freqItemsets.selectExpr(f"concat_ws('/', items[0], {others}) AS prefix")
 
 
 def _with_classes(rules: DataFrame, classes: DataFrame) -> DataFrame:

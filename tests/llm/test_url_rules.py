@@ -64,6 +64,34 @@ def test_a_long_frequent_pattern_does_not_list_all_its_subsets(spark):
     ]
 
 
+def test_a_slug_whose_words_also_occur_apart_gives_its_pairs_and_no_more(spark):
+    slug = [first + second for first in "abcde" for second in "abcdefgh"]
+    labelled = [(f"http://site.example/{'-'.join(slug)}/{number}", True) for number in range(12)]
+    labelled += [(f"http://site.example/{word}", False) for word in slug]
+    rules = sorted(tuple(row["tokens"]) for row in rows_of(mine_block_rules(frame(spark, labelled, LABELLED))))
+    assert rules == list(combinations([f"path:{word}" for word in slug], 2))
+
+
+def test_dividing_long_baskets_loses_no_rule(spark, monkeypatch):
+    # Every subset of eight words makes ten made-up URLs, and three combinations of different lengths block.
+    blocking = [set("ab"), set("cde"), set("bfgh")]
+    paths = [words for size in range(9) for words in combinations("abcdefgh", size)]
+    labelled = [
+        (f"http://site.example/{'/'.join(path)}/{number}", any(rule <= set(path) for rule in blocking))
+        for path in paths
+        for number in range(10)
+    ]
+    monkeypatch.setattr("burnshed.llm.url_rules._BASKET_TOKENS", 5)
+    rules = sorted(row["tokens"] for row in rows_of(mine_block_rules(frame(spark, labelled, LABELLED))))
+    assert rules == sorted(sorted(f"path:{word}" for word in rule) for rule in blocking)
+
+
+def test_a_handful_of_urls_makes_no_rule(spark):
+    labelled = [(f"http://{host}.example/{n}", True) for host, count in (("few", 4), ("many", 9)) for n in range(count)]
+    rules = mine_block_rules(frame(spark, [*labelled, ("http://good.example/", False)], LABELLED))
+    assert [row["tokens"] for row in rows_of(rules)] == [["host:many"]]
+
+
 def test_tokens_that_were_only_seen_together_also_fire_a_rule_apart(spark):
     # These URLs are made up for the test.
     labelled = [(f"http://junk.spam.example/aa/bb/cc/{number}", True) for number in range(10)]
