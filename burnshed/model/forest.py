@@ -14,21 +14,21 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burnshed.model.features import as_examples, feature_vector
+from burnshed.model.examples import Examples, tasks_for
+from burnshed.model.features import feature_vector
 from burnshed.model.mllib import Forest, ForestLearner, load_forest
 from burnshed.model.settings import FOLDS, ForestSettings
 from burnshed.operators.calibration import calibrated, fit_curves
 from burnshed.operators.metrics import score_counts
-from burnshed.operators.ordering import number_rows
 from burnshed.operators.outcomes import DECISION_THRESHOLD, prediction
 from burnshed.sinks.files import read_text, write_text
 from burnshed.sinks.publishing import publishing, require_published
-from burnshed.workspace import checkpoint, concurrently, materialize, materialize_measured, temporary_stages
+from burnshed.workspace import concurrently, materialize, temporary_stages
 
 logger = logging.getLogger(__name__)
 
-_EXAMPLES_PER_TASK = 10_000
-_LEAST_TASKS = 2
+# MLlib spreads rows but not trees, so a forest is grown as groves of at most this many trees, side by side.
+_GROVE_TREES = 125
 
 
 class CalibratedForest:
@@ -45,16 +45,22 @@ class CalibratedForest:
         self._curves: list[dict[str, Any]] = []
 
     def fit(self, basins: DataFrame, with_importances: bool = True) -> CalibratedForest:
-        """Train on all basins, which have ``huc_id``, the features and the label ``debris_flow``.
+        """Train on basins that have ``huc_id``, the features and the label ``debris_flow``.
 
         Importances take a fourth forest, which a model that is only used once can do without.
         """
-        spark, settings = basins.sparkSession, self.settings
+        with temporary_stages(basins.sparkSession):
+            return self.fit_examples(Examples.prepare(basins, self.settings), with_importances)
+
+    def fit_examples(self, prepared: Examples, with_importances: bool = False) -> CalibratedForest:
+        """Like :meth:`fit`, for examples that several models share."""
+        spark, settings = prepared.rows.sparkSession, self.settings
+        if min(prepared.counts) < FOLDS:
+            raise ValueError(f"Training needs at least {FOLDS} basins of each label; got {prepared.counts}.")
+        drawn = prepared.at_most(settings.training_rows)
+        logger.info("Training on %s of %d basins.", drawn.counts, sum(prepared.counts))
+        examples = drawn.with_folds()
         with temporary_stages(spark):
-            examples, counts = _stored(with_folds(as_examples(basins, settings.features), [], settings.seed))
-            if min(counts["positives"], counts["basins"] - counts["positives"]) < FOLDS:
-                raise ValueError(f"Training needs at least {FOLDS} basins of each label; got {counts}.")
-            logger.info("Training on %(basins)d basins, %(positives)d of them with a debris flow.", counts)
             # No example is in the fold after the last, so that forest is grown on all of them.
             parts = (examples.where(F.col("fold") != fold) for fold in range(FOLDS + with_importances))
             forests = concurrently(spark, *(partial(_grow, part, settings) for part in parts))
@@ -117,25 +123,20 @@ class CalibratedForest:
 def gini_importances(basins: DataFrame, settings: ForestSettings = ForestSettings()) -> dict[str, float]:
     """Each feature's share of the Gini decrease in one uncalibrated forest on all labelled basins, greatest first."""
     with temporary_stages(basins.sparkSession):
-        examples, counts = _stored(as_examples(basins, settings.features))
-        if counts["basins"] < 2:
-            raise ValueError(f"A forest needs at least two basins; got {counts['basins']}.")
-        return _importances(_grow(examples, settings), settings)
+        examples = Examples.prepare(basins, settings)
+    if sum(examples.counts) < 2:
+        raise ValueError(f"A forest needs at least two basins; got {sum(examples.counts)}.")
+    return _importances(_grow(examples.at_most(settings.training_rows).rows, settings), settings)
 
 
-def with_folds(examples: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
-    """Deal each model's positives, and then its negatives, to the folds in a shuffled but repeatable order."""
-    dealt = number_rows(examples, [*keys, "debris_flow"], [F.xxhash64(F.lit(seed), "huc_id"), "huc_id"], "fold")
-    return dealt.withColumn("fold", F.expr(f"int(pmod(if(debris_flow = 1, fold - 1, -fold), {FOLDS}))"))
+def tasks_per_fit(examples: int, settings: ForestSettings) -> int:
+    """How many tasks the fit of one model on so many examples can run at a time."""
+    return FOLDS * len(_grove_sizes(settings)) * tasks_for(min(examples, settings.training_rows or examples))
 
 
-def _stored(examples: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    """Count the examples and fix their places: MLlib seeds its bootstrap by partition, and reruns must agree."""
-    examples, counts = materialize_measured(
-        examples, basins=F.count("*"), positives=F.expr("count_if(debris_flow = 1)")
-    )
-    tasks = max(_LEAST_TASKS, math.ceil(counts["basins"] / _EXAMPLES_PER_TASK))
-    return checkpoint(examples.repartition(tasks, "huc_id").sortWithinPartitions("huc_id")), counts
+def _grove_sizes(settings: ForestSettings) -> list[int]:
+    groves = math.ceil(settings.trees / _GROVE_TREES)
+    return [len(range(grove, settings.trees, groves)) for grove in range(groves)]
 
 
 def _grow(examples: DataFrame, settings: ForestSettings) -> Forest:
@@ -144,7 +145,8 @@ def _grow(examples: DataFrame, settings: ForestSettings) -> Forest:
     The variance of 0/1 labels is half their Gini impurity, so these are the splits of a classifier. MLlib's classifier
     would merge sibling leaves of one majority, which blurs the shares, and would travel with every task.
     """
-    learner = ForestLearner(
+    learner = partial(
+        ForestLearner,
         featuresCol="_vector",
         labelCol="debris_flow",
         predictionCol="_share",
@@ -157,7 +159,14 @@ def _grow(examples: DataFrame, settings: ForestSettings) -> Forest:
         # Remembering each row's node spares walking it down every tree again at every level.
         cacheNodeIds=True,
     )
-    return learner.fit(examples.select(array_to_vector("features").alias("_vector"), "debris_flow"))
+    spark, vectors = examples.sparkSession, examples.select(array_to_vector("features").alias("_vector"), "debris_flow")
+
+    def grove(number: int, trees: int) -> Forest:
+        # MLlib adds the partition's number to the seed, so the seeds of the groves lie far apart.
+        return learner(numTrees=trees, seed=settings.seed + (number << 32)).fit(vectors)
+
+    groves = concurrently(spark, *(partial(grove, *numbered) for numbered in enumerate(_grove_sizes(settings))))
+    return learner().joined(spark, groves)
 
 
 def _with_score(rows: DataFrame, forest: Forest, features: Column, name: str) -> DataFrame:

@@ -6,10 +6,15 @@ and nothing here looks at a single tree.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from py4j.java_gateway import JavaObject
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import SparkSession
 
+_MODEL_CLASS = "org.apache.spark.ml.regression.RandomForestRegressionModel"
+_TREE_CLASS = "org.apache.spark.ml.regression.DecisionTreeRegressionModel"
+
 
 class Forest(RandomForestRegressionModel):
     """A fitted forest without Python objects for its trees."""
@@ -23,8 +28,16 @@ class ForestLearner(RandomForestRegressor):
     def _create_model(self, java_model: JavaObject) -> Forest:
         return Forest(java_model)
 
+    def joined(self, spark: SparkSession, groves: Sequence[Forest]) -> Forest:
+        """One forest with this learner's parameters, from smaller ones that together have its number of trees."""
+        trees, filled = spark.sparkContext._gateway.new_array(getattr(spark._jvm, _TREE_CLASS), self.getNumTrees()), 0
+        for grove in (grove._java_obj.trees() for grove in groves):
+            getattr(spark._jvm, "java.lang.System").arraycopy(grove, 0, trees, filled, len(grove))
+            filled += len(grove)
+        return self._copyValues(Forest(getattr(spark._jvm, _MODEL_CLASS)(self.uid, trees, groves[0].numFeatures)))
+
 
 def load_forest(spark: SparkSession, path: str) -> Forest:
     """Read a forest that was saved in MLlib's format."""
-    reader = getattr(spark._jvm, "org.apache.spark.ml.regression.RandomForestRegressionModel").read()
+    reader = getattr(spark._jvm, _MODEL_CLASS).read()
     return Forest(reader.session(spark._jsparkSession).load(path))

@@ -31,7 +31,8 @@ class ForestSettings:
 
     ``max_bins`` limits the split points tried per feature. A leaf's ``min_leaf_rows`` are rows of its tree's bootstrap
     sample, in which a basin can stand more than once. ``fire_sample_rows`` bounds the labelled basins from which a
-    fire's own model learns; a model over all fires learns from all of them.
+    fire's own model learns. A model over all fires learns from all of them, or from ``training_rows`` if that is set
+    and they are more. Either sample keeps the shares of the labels, and all basins are scored in any case.
     """
 
     trees: int = 500
@@ -42,6 +43,7 @@ class ForestSettings:
     features: tuple[str, ...] = FEATURES
     max_bins: int = 32
     fire_sample_rows: int = 10_000
+    training_rows: int | None = None
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "features", tuple(self.features))
@@ -49,8 +51,8 @@ class ForestSettings:
             raise ValueError(f"Calibration must be one of {METHODS}; got {self.calibration!r}.")
         if min(self.trees, self.max_depth, self.min_leaf_rows, len(self.features), self.max_bins - 1) < 1:
             raise ValueError(f"A forest needs trees, depth, leaf rows, features and two bins or more; got {self}.")
-        if self.fire_sample_rows < 2 * FOLDS:
-            raise ValueError(f"A fire's sample needs room for {FOLDS} basins of each label; got {self}.")
+        if any(rows is not None and rows < 2 * FOLDS for rows in (self.fire_sample_rows, self.training_rows)):
+            raise ValueError(f"A sample needs room for {FOLDS} basins of each label; got {self}.")
 
     @property
     def features_per_split(self) -> int:

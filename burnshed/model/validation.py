@@ -2,29 +2,30 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
-from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from burnshed.functions.numeric import round_half_even
+from burnshed.model.examples import Examples, Group
 from burnshed.model.features import as_examples
-from burnshed.model.forest import CalibratedForest
+from burnshed.model.forest import CalibratedForest, tasks_per_fit
 from burnshed.model.settings import FOLDS, ForestSettings
 from burnshed.operators.metrics import probability_metrics
 from burnshed.operators.ordering import number_rows
 from burnshed.operators.outcomes import basin_region, prediction
-from burnshed.operators.partitioning import deal, side_by_side
+from burnshed.operators.partitioning import deal, join_lookup, side_by_side
 from burnshed.sinks.files import make_folder
-from burnshed.workspace import concurrently, fresh_folder, materialize, materialize_measured, temporary_stages
+from burnshed.workspace import fresh_folder, keep_running, materialize, materialize_measured, temporary_stages
 
 SKILL_METRICS = ("auc_roc", "brier_score", "f1", "ece")
 METRIC_DECIMALS = 4
 
-# Each fold fits three forests side by side and holds their trees until it has scored its group.
-_FOLDS_AT_ONCE = 2
+# About what Spark's driver holds for one node of a tree while MLlib grows and broadcasts it.
+_NODE_BYTES = 600
 _PERMUTED_BASINS_PER_TASK = 25_000
 
 
@@ -33,10 +34,10 @@ def fold_plan(basins: DataFrame, group: Column | None = None) -> DataFrame:
 
     Groups are regions unless ``group`` says otherwise. Basins without a group form one of their own.
     """
-    grouped = _with_group(basins, group)
-    folds = grouped.withColumn("fold_group", grouped.agg(F.collect_set("basin_group")).scalar())
-    folds = folds.withColumn("fold_group", F.explode("fold_group"))
-    return folds.withColumn("is_test", F.col("basin_group") == F.col("fold_group"))
+    grouped = _with_group(basins, group).withColumn("_plan", F.lit(0))
+    folds = materialize(grouped.selectExpr("_plan", "basin_group AS fold_group").distinct())
+    plan = join_lookup(materialize(grouped), folds, ["_plan"], spread_by=basins.columns).drop("_plan")
+    return plan.withColumn("is_test", F.col("basin_group") == F.col("fold_group"))
 
 
 def held_out_predictions(
@@ -44,35 +45,41 @@ def held_out_predictions(
 ) -> DataFrame:
     """Predict each labelled basin with a model that was fitted and calibrated without its group, as a stored table.
 
+    The examples are prepared once for all folds, and as many folds run at a time as :func:`folds_in_flight` says.
     If the other groups have fewer than three basins of either label, their mean label stands in, or 0.5.
     """
     spark, folder = basins.sparkSession, fresh_folder(basins.sparkSession, "held-out")
-    label_counts = {"positives": F.expr("count_if(debris_flow = 1)"), "basins": F.count("*")}
     columns = "huc_id string, fold_group string, debris_flow int, debris_flow_prob double"
 
-    def predict(number: int, fold: Row) -> None:
-        is_test = F.col("basin_group") == fold["basin_group"]
-        positives, others = (totals[name] - fold[name] for name in label_counts)
-        if min(positives, others - positives) < FOLDS:
-            scored = grouped.where(is_test).withColumn("debris_flow_prob", F.lit(positives / others if others else 0.5))
+    def predict(number: int, held_out: Group) -> None:
+        others, tested = examples.without(held_out), examples.rows.where(F.col("basin_group") == held_out.name)
+        if min(others.counts) < FOLDS:
+            mean_label = others.counts.positives / sum(others.counts) if any(others.counts) else 0.5
+            scored = tested.withColumn("debris_flow_prob", F.lit(mean_label))
         else:
-            model = CalibratedForest(settings).fit(grouped.where(~is_test), with_importances=False)
-            scored = model.with_probability(grouped.where(is_test))
+            scored = CalibratedForest(settings).fit_examples(others).with_probability(tested, features=F.col("features"))
         scored.withColumnRenamed("basin_group", "fold_group").to(StructType.fromDDL(columns)).write.parquet(
             f"{folder}/{number}"
         )
 
     make_folder(spark, folder)
     with temporary_stages(spark):
-        grouped, totals = materialize_measured(_with_group(basins, group), **label_counts)
-        folds = grouped.groupBy("basin_group").agg(*(count.alias(name) for name, count in label_counts.items()))
-        fits = (partial(predict, *numbered) for numbered in enumerate(folds.toLocalIterator()))
-        for some in batched(fits, 100):
-            concurrently(spark, *some, at_once=_FOLDS_AT_ONCE)
+        examples = Examples.prepare(_with_group(basins, group), settings, grouped=True)
+    folds = (partial(predict, *numbered) for numbered in enumerate(examples.groups()))
+    keep_running(spark, folds, lambda: folds_in_flight(sum(examples.counts), settings, *_capacity(spark)))
     predicted = spark.read.schema(columns).parquet(folder, recursiveFileLookup=True)
     return predicted.withColumn("debris_flow_pred", prediction(F.col("debris_flow_prob")))
 
 
+def folds_in_flight(examples: int, settings: ForestSettings, cores: int, driver_bytes: int) -> int:
+    """Enough folds to give every core a task, and one more for the time in which another is calibrated.
+
+    Only the trees limit that: those of all running folds must fit into half the memory of Spark's driver.
+    """
+    nodes = FOLDS * settings.trees * min(2 ** (settings.max_depth + 1), 2 * examples // settings.min_leaf_rows + 1)
+    return max(min(math.ceil(cores / tasks_per_fit(examples, settings)) + 1, driver_bytes // 2 // (nodes * _NODE_BYTES)), 1)
+
+
 def pooled_cases(predictions: DataFrame) -> DataFrame:
     """Scored basins as one group of cases, keyed by ``scope``, for :mod:`burnshed.operators.metrics`."""
     return predictions.select(F.lit("all").alias("scope"), F.col("debris_flow_prob").alias("prob"), "debris_flow")
@@ -122,6 +129,11 @@ def permutation_importance(model: CalibratedForest, basins: DataFrame) -> DataFr
     )
 
 
+def _capacity(spark: SparkSession) -> tuple[int, int]:
+    """The cores that the cluster has now, and the most bytes that Spark's driver may use."""
+    return spark.sparkContext.defaultParallelism, getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
+
+
 def _with_group(basins: DataFrame, group: Column | None) -> DataFrame:
     named = (basin_region() if group is None else group).cast("string")
     return basins.withColumn("basin_group", F.coalesce(named, F.lit("")))

@@ -37,18 +37,35 @@ def map_groups(rows: DataFrame, function: Callable[[Arrays], Arrays], keys: Sequ
     schema, produced = _schemas(rows, keys, columns)
 
     def run(group: pa.Table) -> pa.Table:
-        batch = group.combine_chunks().to_batches()[0]
-        result = function({name: _from_array(batch[name]) for name in batch.schema.names})
-        return pa.Table.from_batches([_result_batch(result, produced, batch.select(keys), 0)])
+        return _group_result(function(_from_table(group)), produced, group.select(keys))
 
     return rows.groupBy(*keys).applyInArrow(run, schema)
 
 
+def map_cogroups(
+    rows: DataFrame, others: DataFrame, function: Callable[[Arrays, Arrays], Arrays], keys: Sequence[str], columns: str
+) -> DataFrame:
+    """Like :func:`map_groups`, for the groups of two tables that have the same keys."""
+    keys = list(keys)
+    schema, produced = _schemas(rows, keys, columns)
+
+    def run(group: pa.Table, other: pa.Table) -> pa.Table:
+        return _group_result(function(_from_table(group), _from_table(other)), produced, group.select(keys))
+
+    # Naming the columns anew keeps Spark from taking two sides that stem from one table for an ambiguous self-join.
+    rows, others = (side.toDF(*side.columns) for side in (rows, others))
+    return rows.groupBy(*keys).cogroup(others.groupBy(*keys)).applyInArrow(run, schema)
+
+
 def _schemas(rows: DataFrame, kept: Sequence[str], columns: str) -> tuple[StructType, pa.Schema]:
     produced = StructType.fromDDL(columns)
     return StructType([rows.schema[name] for name in kept] + produced.fields), to_arrow_schema(produced)
 
 
+def _from_table(group: pa.Table) -> Arrays:
+    return {name: _from_array(group[name].combine_chunks()) for name in group.column_names}
+
+
 def _from_scalar(value: pa.Scalar) -> Any:
     return _from_array(value.values) if value.is_valid and pa.types.is_list(value.type) else value.as_py()
 
@@ -61,6 +78,10 @@ def _from_array(values: pa.Array) -> Any:
     return values.to_numpy(zero_copy_only=False)
 
 
+def _group_result(result: Arrays, produced: pa.Schema, keys: pa.Table) -> pa.Table:
+    return pa.Table.from_batches([_result_batch(result, produced, keys.slice(0, 1).to_batches()[0], 0)])
+
+
 def _result_batch(result: Arrays, produced: pa.Schema, kept: pa.RecordBatch, index: int) -> pa.RecordBatch:
     columns = [pa.array(result[field.name], field.type) for field in produced]
     repeated = kept.take(np.full(len(columns[0]), index))

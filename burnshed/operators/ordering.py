@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from burnshed.operators.partitioning import join_lookup
-from burnshed.workspace import materialize
+from burnshed.workspace import materialize, materialize_measured
 
 # The most values of one group that are sorted in memory to find its percentiles.
 IN_MEMORY_VALUES = 250_000
@@ -20,7 +21,14 @@ def ordered_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
 
     The cuts come from a sample, so they are stored: a retried task must see the same slices.
     """
-    return materialize(rows.repartitionByRange(*keys, *order).withColumn("slice_id", F.spark_partition_id()))
+    return materialize(_sliced(rows, keys, order))
+
+
+def measured_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`ordered_slices`, also returning aggregates that are gathered on the way."""
+    return materialize_measured(_sliced(rows, keys, order), **measures)
 
 
 def running_totals(slices: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **terms: Column) -> DataFrame:
@@ -87,6 +95,10 @@ def estimate_percentiles(
     return grouped.select(*keys, count, *(F.col("estimates")[i].alias(name) for i, name in enumerate(percentiles)))
 
 
+def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    return rows.repartitionByRange(*keys, *order).withColumn("slice_id", F.spark_partition_id())
+
+
 def _ranked_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, percentiles: Mapping[str, float]
 ) -> DataFrame:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
+import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cache
@@ -106,8 +107,25 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def concurrently(spark: SparkSession, *jobs: Callable[[], T], at_once: int | None = None) -> list[T]:
-    """Submit independent Spark jobs side by side, all or ``at_once`` of them, and return their results in order."""
-    with ThreadPoolExecutor(max_workers=at_once or len(jobs)) as pool:
+def concurrently(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
+    """Submit independent Spark jobs side by side, and return their results in order."""
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]
+
+
+def keep_running(spark: SparkSession, jobs: Iterable[Callable[[], None]], at_once: Callable[[], int]) -> None:
+    """Work off any number of jobs, starting the next whenever fewer than ``at_once()`` run. A failure ends it all.
+
+    The limit is asked for anew each time, so that it can follow a cluster that grows or shrinks.
+    """
+    with ThreadPoolExecutor(max_workers=sys.maxsize) as pool:
+        running = set()
+        for job in jobs:
+            while len(running) >= max(at_once(), 1):
+                finished, running = wait(running, return_when=FIRST_COMPLETED)
+                for future in finished:
+                    future.result()
+            running.add(pool.submit(copy_context().run, inheritable_thread_target(spark)(job)))
+        for future in running:
+            future.result()

@@ -1,4 +1,6 @@
 import logging
+import os
+import threading
 from dataclasses import replace
 
 import numpy as np
@@ -8,14 +10,22 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from burnshed.model.examples import Examples
 from burnshed.model.features import as_examples, fingerprints
-from burnshed.model.forest import CalibratedForest, gini_importances, with_folds
+from burnshed.model.forest import CalibratedForest, gini_importances
 from burnshed.model.per_fire import leave_one_out_probabilities, per_fire_probabilities
 from burnshed.model.settings import FEATURES, ForestSettings
 from burnshed.model.trees import bin_features, grow
-from burnshed.model.validation import fold_plan, held_out_predictions, permutation_importance
+from burnshed.model.validation import (
+    fold_plan,
+    folds_in_flight,
+    held_out_predictions,
+    permutation_importance,
+    pooled_skill,
+)
 from burnshed.plans import models
 from burnshed.sources.tables import Tables
+from burnshed.workspace import checkpoint, keep_running
 from tests.helpers import assert_same, frame, roc_area, to_pandas
 
 SMALL = ForestSettings(trees=30, max_depth=4, features=("signal", "weak", "noise", "constant"))
@@ -85,11 +95,39 @@ def test_a_tree_makes_the_best_split_at_every_node():
 
 
 def test_folds_have_like_label_shares(training, cluster_sized):
-    counts = to_pandas(with_folds(training, ["fire_id"], 42)).value_counts(["debris_flow", "fold"]).unstack()
+    counts = to_pandas(Examples.prepare(training, SMALL).with_folds()).value_counts(["debris_flow", "fold"]).unstack()
     assert list(counts.columns) == [0, 1, 2]
     assert (np.ptp(counts.to_numpy(), axis=1) <= 1).all() and np.ptp(counts.sum().to_numpy()) <= 1
 
 
+def test_leaving_out_a_group_numbers_the_others_as_if_it_had_never_been_there(training):
+    grouped = training.withColumn("basin_group", F.expr("if(noise > 0.5, 'ä', right(huc_id, 1))"))
+    examples = Examples.prepare(grouped, SMALL, grouped=True)
+    left = examples.without(next(group for group in examples.groups() if group.name == "4"))
+    fresh = Examples.prepare(grouped.where("basin_group != '4'"), SMALL, grouped=True)
+    assert left.counts == fresh.counts and left.with_folds().collect() == fresh.with_folds().collect()
+
+
+def test_a_bound_on_the_training_rows_keeps_the_shares_and_scores_all(training, unseen):
+    examples = Examples.prepare(training, SMALL)
+    drawn = to_pandas(examples.at_most(150).with_folds())
+    assert len(drawn) == drawn.huc_id.nunique() == 150
+    assert drawn.debris_flow.sum() == round(150 * examples.counts.positives / 400)
+    assert (np.ptp(drawn.value_counts(["debris_flow", "fold"]).unstack().to_numpy(), axis=1) <= 1).all()
+    assert examples.at_most(400) is examples
+    scored = to_pandas(CalibratedForest(replace(SMALL, training_rows=150)).fit_examples(examples).score(unseen))
+    assert len(scored) == 400 and roc_area(scored.debris_flow, scored.debris_flow_prob) >= 0.85
+
+
+def test_groves_make_up_one_forest_of_distinct_trees(spark, training, unseen, tmp_path, monkeypatch):
+    monkeypatch.setattr("burnshed.model.forest._GROVE_TREES", 11)
+    fitted = CalibratedForest(replace(SMALL, trees=31)).fit(training, with_importances=False)
+    fitted.save(spark, str(tmp_path))
+    nodes = spark.read.parquet(f"{tmp_path}/forests/0/data")
+    assert nodes.groupBy("treeID").agg(F.sum("nodeData.prediction")).drop("treeID").distinct().count() == 31
+    assert_same(CalibratedForest.load(spark, str(tmp_path)).score(unseen), fitted.score(unseen), ["huc_id"], 0)
+
+
 def test_model_generalizes_and_finds_the_signal(model, unseen):
     assert_skilful(model.score(unseen))
     assert list(model.importances)[0] == "signal" and model.importances["constant"] == 0
@@ -195,18 +233,57 @@ def test_the_model_of_one_fire_agrees_with_that_of_mllib(training):
     assert (in_task - by_mllib).abs().mean() < 0.02
 
 
-def test_held_out_labels_never_reach_their_own_predictions(spark):
+def test_held_out_labels_never_reach_their_own_predictions(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr("burnshed.model.examples.checkpoint", lambda rows: stored.append(rows) or checkpoint(rows))
     basins = frame(
         spark, basin_rows(150, 6) + basin_rows(150, 7, region="02") + basin_rows(150, 8, region="03"), BASINS
     )
     flipped = basins.withColumn("debris_flow", F.expr("if(huc_id LIKE '02%', 1 - debris_flow, debris_flow)"))
     before, after = (to_pandas(held_out_predictions(rows, SMALL)) for rows in (basins, flipped))
     assert_skilful(before)
+    assert len(stored) == 2, "each validation prepares its examples once"
     assert_same(
         *(rows.query("fold_group == '02'").drop(columns="debris_flow") for rows in (before, after)), ["huc_id"], 0
     )
 
 
+def test_folds_in_flight_follow_the_cores_until_the_trees_fill_the_memory():
+    def in_flight(cores, gigabytes, examples=20_000):
+        return folds_in_flight(examples, ForestSettings(), cores, gigabytes << 30)
+
+    assert 2 == in_flight(8, 8) < in_flight(80, 64) < in_flight(800, 64) < in_flight(8_000, 512)
+    assert 1 == in_flight(8_000, 1) < in_flight(8_000, 16) < in_flight(8_000, 64)
+    assert in_flight(800, 64, examples=10**9) == 2
+
+
+def test_jobs_start_as_room_opens_up_and_a_failure_stops_the_rest(spark):
+    meeting, started = threading.Barrier(5, timeout=60), []
+
+    def fail():
+        started.append(None)
+        raise ArithmeticError
+
+    keep_running(spark, [meeting.wait] * 10, lambda: 5)
+    with pytest.raises(ArithmeticError):
+        keep_running(spark, iter(lambda: fail, None), lambda: 3)
+    assert len(started) == 3
+
+
+def test_a_task_gets_the_sample_of_a_fire_by_one_shuffle_of_its_own_choosing(training, capsys):
+    leave_one_out_probabilities(training, SMALL).explain()
+    plan = capsys.readouterr().out
+    assert "FlatMapCoGroupsInArrow" in plan and "ENSURE_REQUIREMENTS" not in plan
+
+
+def test_cross_validation_of_the_archive_is_skilful_and_calibrated(spark, data_dir):
+    held_out = models.spatial_cv_predictions(spark, os.path.join(os.path.dirname(data_dir), "sf0.01"))
+    cases, skill = to_pandas(held_out), pooled_skill(held_out).first()
+    assert len(cases) >= 1_000 and skill.n_folds == 5 and cases.debris_flow_prob.between(0, 1).all()
+    assert skill.auc_roc >= 0.75 and skill.ece <= 0.08
+    assert skill.brier_score < min(0.2, cases.debris_flow.var(ddof=0))
+
+
 def test_folds_without_enough_labels_predict_the_mean(spark):
     basins = frame(
         spark,
