@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from burnshed.operators.partitioning import join_lookup
 from burnshed.workspace import materialize, materialize_measured
 
+# The most links that one task resolves by itself, in about 100 MB.
+TASK_LINKS = 1_000_000
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     """Turn links from a ``node`` to a lower ``root`` into one link from each node to the lowest it can reach.
 
     The lowest node of a component has no row. Each pass is stored, so the lineage stays short, and the number
     of passes grows with the logarithm of the longest chain. A node's neighbours are never gathered in one place.
+    Every pass leaves fewer links, or as many, and once they are at most ``task_links`` a single task finishes them.
     """
-    links, moved = materialize(links.select("node", "root")), True
-    while moved:
+    links, found = materialize_measured(links.select("node", "root"), links=F.count("*"), moved=F.count("*"))
+    while found["moved"]:
+        if found["links"] <= task_links:
+            return materialize(links.repartition(1).mapInArrow(_stars, links.schema))
         lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
         # Small star: a node's other lower neighbours are tied to its lowest one, in place of the node itself.
         rival = F.col("root") != F.col("lowest")
@@ -30,6 +40,19 @@ def connected_components(links: DataFrame) -> DataFrame:
         distinct = lifted.groupBy("node", F.coalesce("lowest", "root").alias("root")).agg(
             F.bool_or(F.col("moved") | F.col("lowest").isNotNull()).alias("moved")
         )
-        stored, found = materialize_measured(distinct, moved=F.count_if("moved"))
-        links, moved = stored.drop("moved"), found["moved"]
+        stored, found = materialize_measured(distinct, links=F.count("*"), moved=F.count_if("moved"))
+        links = stored.drop("moved")
     return links
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hook every root to its lowest neighbour and shorten the paths, until no link joins two trees."""
+    links = pa.Table.from_batches(batches)
+    nodes, ends = np.unique(np.stack([column.to_numpy() for column in links.columns]), return_inverse=True)
+    parent = np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(parent, grandparent := parent[parent]):
+            parent = grandparent
+        ends = parent[ends]
+    yield pa.record_batch([nodes, nodes[parent]], links.column_names).filter(nodes != nodes[parent])

@@ -39,11 +39,13 @@ def test_pairs_right_at_the_threshold_link_and_those_just_below_do_not():
                 assert link_block(sets, np.arange(2), 2, Similarity(0.85)).tolist() == expected
 
 
-def test_components_of_chains_and_random_links(spark):
+@pytest.mark.parametrize("task_links", [0, 318, 1_000])
+def test_components_of_chains_and_random_links(spark, task_links):
     draw = random.Random(0)
     chain = draw.sample(range(1_000), 120)
     links = [*zip(chain, chain[1:]), *(draw.sample(range(1_000, 1_300), 2) for _ in range(200))]
-    found = connected_components(frame(spark, [(max(link), min(link)) for link in links], "node bigint, root bigint"))
+    ordered = frame(spark, [(max(link), min(link)) for link in links], "node bigint, root bigint")
+    found = connected_components(ordered, task_links)
     expected = lowest_reachable({node for link in links for node in link}, links)
     assert sorted(map(tuple, found.collect())) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
 
