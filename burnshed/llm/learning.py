@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -13,6 +14,11 @@ from pyspark.sql import functions as F
 from burnshed.operators.sampling import lowest_hashes
 from burnshed.workspace import materialize_measured, temporary_stages
 
+logger = logging.getLogger(__name__)
+
+# A text is outsized if it is over this many times as long as the median one, and so many like it overfill the sample.
+_OUTSIZED = 100
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -31,7 +37,8 @@ def clean_labels(labels: DataFrame) -> DataFrame:
 def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> tuple[list[bytes], np.ndarray]:
     """Whole labelled texts and their labels, chosen and ordered by a hash of the text.
 
-    Copies of a text count once, with the label that most of them have, or 1 on a tie. Null is an empty text.
+    Copies of a text count once, with the label that most of them have, or 1 on a tie. Null is an empty text. A text
+    too long for the bytes that are left is passed over, and outsized ones come last, so that none crowds out the rest.
     """
     spark, text = docs.sparkSession, F.coalesce("text", F.lit(""))
     keyed = docs.select("doc_id", F.xxhash64(text).alias("key"), text.alias("text"))
@@ -43,13 +50,26 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> t
     with temporary_stages(spark):
         distinct, found = materialize_measured(distinct, texts=F.count("*"))
         chosen = lowest_hashes(distinct, "key", bound.rows, found["texts"]).toArrow()
-    chosen = chosen.filter(np.cumsum(chosen["bytes"].to_numpy(), dtype=np.int64) <= bound.text_bytes)
+    chosen = chosen.filter(_fitting(chosen["bytes"].to_numpy(), bound.text_bytes))
+    logger.info("Fitting on %d of %d distinct labelled texts.", len(chosen), found["texts"])
+    if len(chosen["label"].unique()) < 2:
+        logger.warning("The %d labelled texts lack one of the two labels, so there is nothing to learn.", len(chosen))
     wanted = F.broadcast(spark.createDataFrame(chosen.drop_columns("bytes")))
     sample = keyed.join(wanted, ["doc_id", "key"]).dropDuplicates(["key"]).toArrow()
     texts, order = sample["text"].cast(pa.binary()).to_pylist(), np.argsort(sample["key"].to_numpy())
     return [texts[index] for index in order], sample["label"].to_numpy()[order].astype(np.float32)
 
 
+def _fitting(sizes: np.ndarray, room: int) -> np.ndarray:
+    taken = np.zeros(len(sizes), bool)
+    if len(sizes):
+        is_outsized = (sizes > _OUTSIZED * np.median(sizes)) & (sizes > room / _OUTSIZED)
+        for text in np.argsort(is_outsized, kind="stable"):
+            taken[text] = max(sizes[text], 1) <= room
+            room -= int(sizes[text] * taken[text])
+    return taken
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return np.exp(-np.logaddexp(0, -logits))

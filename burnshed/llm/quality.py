@@ -62,6 +62,12 @@ class _Network:
     def logits(self, features: np.ndarray) -> np.ndarray:
         return self.activations(features) @ self.output + self.output_bias
 
+    def gradients(self, features: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+        active = self.activations(features)
+        errors = (sigmoid(active @ self.output + self.output_bias) - labels) / len(labels)
+        blame = errors[:, None] * self.output * (active > 0)
+        return [features.T @ blame, blame.sum(axis=0), errors @ active, errors.sum(keepdims=True)]
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -118,14 +124,14 @@ def word_vectors(docs: DataFrame, settings: QualitySettings = QualitySettings())
     buckets, *totals = (column.to_numpy() for column in partial.groupBy("bucket").sum(*names).toArrow().columns)
     contexts, index = np.zeros((2, settings.buckets, settings.dimensions), np.float32)
     contexts[buckets] = np.column_stack(totals)
-    for places, sign in _index_entries(settings):
+    for places, sign in index_entries(settings):
         index[np.arange(settings.buckets), places] = sign
     return _unit(_unit(index) + _unit(contexts))
 
 
 def context_sums(batches: Iterator[list[bytes]], settings: QualitySettings) -> np.ndarray:
     """For each bucket, the sum of the index vectors of its words' neighbours in some batches of texts."""
-    sums, entries = np.zeros(settings.buckets * settings.dimensions, np.int64), _index_entries(settings)
+    sums, entries = np.zeros(settings.buckets * settings.dimensions, np.int64), index_entries(settings)
     for texts in batches:
         buckets, offsets = word_buckets(texts, settings.buckets)
         text_of = np.repeat(np.arange(len(texts)), np.diff(offsets))
@@ -138,7 +144,7 @@ def context_sums(batches: Iterator[list[bytes]], settings: QualitySettings) -> n
     return sums.reshape(settings.buckets, settings.dimensions)
 
 
-def _index_entries(settings: QualitySettings) -> list[tuple[np.ndarray, int]]:
+def index_entries(settings: QualitySettings) -> list[tuple[np.ndarray, int]]:
     """The entries of all index vectors: each with its dimension by bucket, and its sign."""
     dimensions = np.tile(np.arange(settings.dimensions, dtype=np.int16), (settings.buckets, 1))
     shuffled = np.random.default_rng(settings.seed).permuted(dimensions, axis=1)
@@ -187,11 +193,7 @@ def _fit_network(features: np.ndarray, labels: np.ndarray, settings: QualitySett
     layers = random.normal(0, 0.1, (len(centre), units)), np.zeros(units), random.normal(0, 0.1, units), np.zeros(1)
     network, optimizer = _Network(*layers), Adam(layers, settings.rate, settings.weight_decay, settings.steps)
     for batch in minibatches(len(labels), settings.batch_rows, settings.steps, random):
-        inputs = features[batch] - centre
-        active = network.activations(inputs)
-        errors = (sigmoid(active @ network.output + network.output_bias) - labels[batch]) / len(batch)
-        blame = errors[:, None] * network.output * (active > 0)
-        optimizer.step([inputs.T @ blame, blame.sum(axis=0), errors @ active, errors.sum(keepdims=True)])
+        optimizer.step(network.gradients(features[batch] - centre, labels[batch]))
     return replace(network, hidden_bias=network.hidden_bias - centre @ network.hidden)
 
 

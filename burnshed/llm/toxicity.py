@@ -8,12 +8,14 @@ in a book as in a sentence.
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import batched, pairwise
+from itertools import batched, compress, pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +39,8 @@ class ToxicitySettings:
 
     It has ``filters`` filters of each of the ``widths``. Keeping more than one of their ``peaks`` tells a lone word
     with two meanings from repeated abuse. ``marker_odds`` are the odds, before any label is seen, that a word marks
-    toxicity.
+    toxicity. Thresholds are calibrated with models that each left out one of ``folds`` parts of the sample, and one
+    leaves the default only if that saves ``threshold_inertia`` errors per unit, which steadies rare languages.
     """
 
     buckets: int = 1 << 20
@@ -54,6 +57,8 @@ class ToxicitySettings:
     rate: float = 0.03
     embedding_rate: float = 0.3
     word_dropout: float = 0.2
+    folds: int = 3
+    threshold_inertia: float = 20.0
     seed: int = 0
 
 
@@ -74,7 +79,7 @@ class ToxicityModel:
 
     def probabilities(self, texts: list[bytes]) -> np.ndarray:
         """The chance that each of a batch of texts is toxic."""
-        peaks = np.array([self.peaks(rows)[0] for rows in _embedding_rows(texts, self.settings)], np.float64)
+        peaks = np.array([self.peaks(rows)[0] for rows in embedding_rows(texts, self.settings)], np.float64)
         return sigmoid((np.maximum(peaks + self.kernel_biases, 0) * self.weights).sum(axis=(1, 2)) + self.bias)
 
     def peaks(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -94,6 +99,18 @@ class ToxicityModel:
         strongest = np.argsort(np.negative(peaks), axis=0, kind="stable")[: len(self.weights)]
         return np.array(peaks)[strongest, each], np.array(places)[strongest, each]
 
+    def gradients(self, windows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+        """The gradients of the mean log loss by the ``windows``, the kernels, their biases, the weights and the bias.
+
+        The windows are the embeddings under the peaks, by text, rank, filter, word within the filter and dimension.
+        """
+        features = np.maximum(np.einsum("trfwd,fwd->trf", windows, self.kernels) + self.kernel_biases, 0)
+        errors = (sigmoid(np.tensordot(features, self.weights) + self.bias) - labels) / len(labels)
+        blame = errors[:, None, None] * self.weights * (features > 0)
+        by_filter = np.einsum("trf,trfwd->fwd", blame, windows), blame.sum(axis=(0, 1))
+        by_output = np.tensordot(errors, features, 1), errors.sum(keepdims=True)
+        return [blame[..., None, None] * self.kernels, *by_filter, *by_output]
+
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
     """Fit on a bounded sample of the documents that ``labels`` gives a ``label`` of 0 or 1, where 1 is toxic.
@@ -109,12 +126,21 @@ def screen_toxicity(
     """Fit a model, score every document, and reject those at or above the threshold of their ``lang``.
 
     Returns for every row, also a repeated one, ``doc_id``, ``row_key``, ``lang``, ``score``, ``threshold`` and
-    ``rejected``. Only the text enters a score. A null language, or one without labels, has the default threshold.
-    A null id has no label. An empty table gives no rows, and other input columns are ignored.
+    ``rejected``. Only the text enters a score. Thresholds rest on all labelled documents, each scored by a model that
+    has not seen its text. A language that is null or has no labels has the default threshold, as has a table without
+    ``lang``. A null id has no label. An empty table gives no rows, and other input columns are ignored.
     """
-    scored = fit_toxicity(docs, labels, settings).score(docs.select("doc_id", "lang", "text"))
-    scored = materialize(scored.select("doc_id", row_key().alias("row_key"), "lang", "score"))
-    thresholds = materialize(language_thresholds(scored, labels, default_threshold))
+    texts, marks = labelled_sample(docs, labels, settings.sample)
+    digests = pa.array([hashlib.sha256(text).hexdigest() for text in texts], pa.string())
+    unseen = pa.table({"digest": digests, "unseen": out_of_fold_scores(texts, marks, settings)})
+    lang = "lang" if "lang" in docs.columns else F.lit(None).cast("string").alias("lang")
+    scored = _train(texts, marks, settings).score(docs.select("doc_id", lang, "text"))
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")
+    scored = materialize(scored.select("doc_id", row_key().alias("row_key"), "lang", "score", digest))
+    # The sample's bound is also that of this broadcast.
+    honest = scored.join(F.broadcast(docs.sparkSession.createDataFrame(unseen)), "digest", "left")
+    honest, scored = honest.withColumn("score", F.coalesce("unseen", "score")), scored.drop("digest")
+    thresholds = materialize(language_thresholds(honest, labels, default_threshold, settings.threshold_inertia))
     judged = join_lookup(scored, thresholds, ["lang"], ["row_key"], "left").fillna({"threshold": default_threshold})
     return judged.select(*scored.columns, "threshold", (F.col("score") >= F.col("threshold")).alias("rejected"))
 
@@ -125,21 +151,33 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings =
     return join_rows(docs, materialize(rejected.select("doc_id", "row_key")), "anti")
 
 
-def language_thresholds(scored: DataFrame, labels: DataFrame, default: float) -> DataFrame:
+def language_thresholds(scored: DataFrame, labels: DataFrame, default: float, inertia: float = 0.0) -> DataFrame:
     """For each ``lang``, the ``threshold`` that misjudges the fewest of all its labelled documents.
 
-    Thresholds are tried in steps of 0.05. Of equally good ones, the nearest to ``default`` is taken, then the lower.
+    Thresholds are tried in steps of 0.05. Each is charged ``inertia`` errors per unit of its distance from
+    ``default``. Of equally good ones, the nearest to that is taken, then the lower.
     """
     score, toxic = F.col("score"), F.col("label") == 1
-    candidates = [
-        F.struct(F.count_if((score >= value) != toxic), F.lit(abs(value - default)), F.lit(value).alias("threshold"))
-        for value in (default, *(step / _THRESHOLD_STEPS for step in range(1, _THRESHOLD_STEPS)))
-    ]
+    candidates = []
+    for value in (default, *(step / _THRESHOLD_STEPS for step in range(1, _THRESHOLD_STEPS))):
+        distance = round(abs(value - default), 9)
+        cost = F.count_if((score >= value) != toxic) + round(inertia * distance, 9)
+        candidates.append(F.struct(cost, F.lit(distance), F.lit(value).alias("threshold")))
     labelled = scored.select("doc_id", "lang", "score").dropna().join(clean_labels(labels), "doc_id")
     return labelled.groupBy("lang").agg(F.least(*candidates)["threshold"].alias("threshold"))
 
 
-def _embedding_rows(texts: Sequence[bytes], settings: ToxicitySettings) -> list[np.ndarray]:
+def out_of_fold_scores(texts: list[bytes], labels: np.ndarray, settings: ToxicitySettings) -> np.ndarray:
+    """Each text's score from a model that was fitted on the other folds of the sample."""
+    fold, scores = np.arange(len(texts)) % settings.folds, np.zeros(len(texts))
+    for left_out in (fold == number for number in np.unique(fold)):
+        model = _train(list(compress(texts, ~left_out)), labels[~left_out], settings)
+        runs = batched(compress(texts, left_out), settings.batch_rows)
+        scores[left_out] = np.concatenate([model.probabilities(run) for run in runs])
+    return scores
+
+
+def embedding_rows(texts: Sequence[bytes], settings: ToxicitySettings) -> list[np.ndarray]:
     """For each text, the three table rows of each word, with enough padding for a filter to slide on and off."""
     words = Words.split(texts, ALPHANUMERIC, lower=True)
     whole = mix(words.hashes())
@@ -155,7 +193,7 @@ def _train(texts: list[bytes], labels: np.ndarray, settings: ToxicitySettings) -
     if len(np.unique(labels)) < 2:
         model.weights[:], model.bias[:] = 0, -20
         return model
-    examples = (rows for run in batched(texts, settings.batch_rows) for rows in _embedding_rows(run, settings))
+    examples = (rows for run in batched(texts, settings.batch_rows) for rows in embedding_rows(run, settings))
     counts = np.zeros((2, settings.buckets), np.float32)
     for rows, label in zip(examples, labels.astype(int)):
         counts[label, rows] += 1
@@ -169,19 +207,14 @@ def _train(texts: list[bytes], labels: np.ndarray, settings: ToxicitySettings) -
     optimizer = Adam([model.kernels, model.kernel_biases, model.weights, model.bias], settings.rate, 0.01, steps)
     in_use = model.kernels != 0
     for batch in minibatches(len(texts), settings.batch_rows, steps, random):
-        examples = _embedding_rows([texts[row] for row in batch], settings)
+        examples = embedding_rows([texts[row] for row in batch], settings)
         peaks = [_peak_windows(views[int(label)], rows, random) for rows, label in zip(examples, labels[batch])]
-        # The axes are text, rank of the peak, filter, word within the filter and dimension.
         rows, windows = map(np.stack, zip(*peaks))
-        features = np.maximum(np.einsum("trfwd,fwd->trf", windows, model.kernels) + model.kernel_biases, 0)
-        errors = (sigmoid(np.tensordot(features, model.weights) + model.bias) - labels[batch]) / len(batch)
-        blame = errors[:, None, None] * model.weights * (features > 0)
-        change = settings.embedding_rate * blame[:, None, :, :, None, None] * model.kernels[..., 1:]
+        by_window, by_kernel, *others = model.gradients(windows, labels[batch])
+        change = settings.embedding_rate * by_window[:, None, ..., 1:]
         np.subtract.at(model.embeddings[:, 1:], rows, change * (rows != _PADDING)[..., None])
         views[0].embeddings[rows, 1:] = model.embeddings[rows, 1:]
-        kernel_gradient = np.einsum("trf,trfwd->fwd", blame, windows) * in_use
-        output_gradients = np.tensordot(errors, features, 1), errors.sum(keepdims=True)
-        optimizer.step([kernel_gradient, blame.sum(axis=(0, 1)), *output_gradients])
+        optimizer.step([by_kernel * in_use, *others])
     model.embeddings[:, 0] = _marker_chance(counts, labels.mean(), settings)
     return model
 

@@ -1,5 +1,6 @@
 import random
 import zlib
+from dataclasses import astuple, replace
 
 import numpy as np
 import pytest
@@ -68,14 +69,100 @@ def test_insults_are_found_anywhere_in_a_very_long_text(spark, toxicity_model):
     assert clean < 0.3 and min(others) > 0.7
 
 
+def assert_are_slopes(gradients, loss, arrays):
+    """Each gradient equals the finite differences of ``loss()`` as its array is changed in place."""
+    for gradient, values in zip(gradients, arrays, strict=True):
+        for place in random.Random(0).choices(list(np.ndindex(values.shape)), k=25):
+            values[place] += 1e-6
+            above = loss()
+            values[place] -= 2e-6
+            below = loss()
+            values[place] += 1e-6
+            assert gradient[place] == pytest.approx((above - below) / 2e-6, abs=1e-6)
+
+
+def test_toxicity_scores_equal_plain_loops_also_across_blocks(toxicity_model):
+    noise = np.random.default_rng(0).normal(0, 0.05, toxicity_model.embeddings.shape).astype(np.float32)
+    model, text = replace(toxicity_model, embeddings=toxicity_model.embeddings / 3 + noise), words(4_200, 2)
+    texts = [b"", b"snarkle", *(" ".join([*text[:n], "wazzock snarkle", *text[n:]]).encode() for n in (4_090, 4_092))]
+    for found, rows in zip(model.probabilities(texts), toxicity.embedding_rows(texts, model.settings)):
+        vectors, logit = np.array([sum(model.embeddings[row] for row in word) for word in rows.T], float), model.bias[0]
+        for number, kernel in enumerate(model.kernels):
+            responses = [np.vdot(kernel, vectors[first : first + 5]) for first in range(len(vectors) - 4)]
+            for weight, response in zip(model.weights[:, number], sorted(responses, reverse=True)):
+                logit += weight * max(response + model.kernel_biases[number], 0)
+        assert np.log(found / (1 - found)) == pytest.approx(logit, abs=1e-3)
+
+
+def test_toxicity_gradients_equal_finite_differences():
+    rng, labels = np.random.default_rng(1), np.array([0.0, 1.0, 1.0])
+    arrays = [rng.normal(0, 0.4, shape) for shape in ((3, 2, 6, 5, 4), (6, 5, 4), 6, (2, 6), 1)]
+    windows, kernels, biases, weights, bias = arrays
+
+    def loss():
+        logits = (np.maximum((windows * kernels).sum(axis=(3, 4)) + biases, 0) * weights).sum(axis=(1, 2)) + bias
+        return np.mean(np.logaddexp(0, logits) - labels * logits)
+
+    assert_are_slopes(toxicity.ToxicityModel(None, None, *arrays[1:]).gradients(windows, labels), loss, arrays)
+
+
+def test_a_text_does_not_inform_the_score_that_calibrates_its_threshold():
+    _, texts, labels = zip(*examples(rude, range(60)))
+    settings = toxicity.ToxicitySettings(buckets=1 << 14, least_steps=10)
+    texts, labels, flipped = [text.encode() for text in texts], np.float32(labels), np.arange(60) == 8
+    before, after = (toxicity.out_of_fold_scores(texts, marks, settings) for marks in (labels, labels * ~flipped))
+    assert before[flipped] == after[flipped] and (before != after).any()
+
+
+def test_without_languages_the_default_threshold_holds(spark):
+    docs, labels = tables(spark, examples(rude, range(20)))
+    screened = toxicity.screen_toxicity(docs.drop("lang"), labels, 0.6, toxicity.ToxicitySettings(least_steps=5))
+    assert {(row.lang, row.threshold) for row in screened.collect()} == {(None, 0.6)}
+
+
+def test_quality_vectors_scores_and_gradients_equal_plain_loops(quality_model):
+    texts, settings = [prose(count, count).encode() for count in (1, 50, 4_300)], quality.QualitySettings()
+    sums = np.zeros((settings.buckets, settings.dimensions), int)
+    for text, found in zip(texts, quality_model.probabilities(texts)):
+        buckets = quality.word_buckets([text], settings.buckets)[0]
+        for places, sign in quality.index_entries(settings):
+            for word, neighbour in (*zip(buckets, buckets[1:]), *zip(buckets[1:], buckets)):
+                sums[word, places[neighbour]] += sign
+        vectors = quality_model.vectors[buckets].astype(float)
+        mean = sum(vectors) / len(vectors)
+        alike = [sum(one @ other for one, other in zip(vectors, vectors[lag:])) / len(vectors) for lag in (1, 2)]
+        features = 4 * np.array([*mean, np.sqrt(mean @ mean), *alike, len(vectors) ** -0.5])
+        hidden, hidden_bias, output, bias = astuple(quality_model.network)
+        units = zip(hidden.T, hidden_bias, output)
+        logit = bias[0] + sum(weight * max(features @ unit + offset, 0) for unit, offset, weight in units)
+        assert np.log(found / (1 - found)) == pytest.approx(logit / quality_model.temperature, abs=1e-3)
+    assert np.array_equal(quality.context_sums(iter([texts]), settings), sums)
+
+    layers, inputs = astuple(quality_model.network), np.random.default_rng(0).normal(0, 0.2, (9, len(features)))
+    network, labels = type(quality_model.network)(*layers), np.arange(9) % 2
+    assert_are_slopes(
+        network.gradients(inputs, labels),
+        lambda: np.mean(np.logaddexp(0, network.logits(inputs)) - labels * network.logits(inputs)),
+        layers,
+    )
+
+
+def test_one_long_text_cannot_crowd_out_the_sample(spark):
+    rows = [*((n, f"text {n:05d}") for n in range(1_000)), *((-n, f"{n}" + "long " * 1_900) for n in range(1, 30))]
+    labels = frame(spark, [(n, n % 2) for n, _ in rows], LABELS)
+    assert len(labelled_sample(documents(spark, rows), labels, SampleBound(text_bytes=10_000))[0]) == 1_000
+
+
 def test_thresholds_are_calibrated_by_language(spark):
     cases = {"low": (0.1, 0.32), "high": (0.78, 0.95), "wide": (0.1, 0.9), None: (0.1, 0.2)}
     rows = [
         (2 * n + label, lang, score) for n, (lang, pair) in enumerate(cases.items()) for label, score in enumerate(pair)
     ]
     scored = frame(spark, [*rows, (99, "unlabelled", 0.5)], "doc_id bigint, lang string, score double")
-    thresholds = toxicity.language_thresholds(scored, frame(spark, [(n, n % 2) for n in range(8)], LABELS), 0.5)
-    assert dict(thresholds.collect()) == {"low": 0.3, "high": 0.8, "wide": 0.5}
+    labels = frame(spark, [(n, n % 2) for n in range(8)], LABELS)
+    assert dict(toxicity.language_thresholds(scored, labels, 0.5).collect()) == {"low": 0.3, "high": 0.8, "wide": 0.5}
+    steadied = toxicity.language_thresholds(scored, labels, 0.5, inertia=4)
+    assert dict(steadied.collect()) == {"low": 0.3, "high": 0.5, "wide": 0.5}
 
 
 def test_quality_on_held_out_texts(spark, quality_model):
