@@ -1,22 +1,25 @@
 """An artificial gradient across lakes and filled depressions (Barnes, Lehman and Mulla 2014).
 
-Each flat cell learns its distance to the flat's outflow and from its higher rim. Tiles work these
-out for themselves, then exchange the values of their seam cells until none changes. Only the tiles
-next to a change take part in a pass.
+Each flat cell learns its distance to the flat's outflow and from its higher rim. Tiles work these out for themselves,
+and contract the flats that run through them to a sparse graph (:mod:`burnshed.operators.drainage.seam_graph`). The
+graphs of a whole *region* of tiles are searched at once, so a flat takes one pass however many of its tiles it crosses.
+Regions are as large as one task can hold. Where there are several, they exchange their seam cells until none changes.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from burnshed.operators.arrays import Arrays, map_rows
+from burnshed.operators.arrays import Arrays, map_groups, map_rows
 from burnshed.operators.drainage.depressions import Edges, contract, filled_surface, with_filled_surface
+from burnshed.operators.drainage.seam_graph import ONWARD, UNREACHED, SeamGraph, covering_squares
 from burnshed.operators.drainage.tiles import (
     DRAINAGE_TILE_SIZE,
     TILE,
@@ -24,7 +27,6 @@ from burnshed.operators.drainage.tiles import (
     addressed,
     deliver,
     drainage_tiles,
-    mailboxes,
     settle_seams,
 )
 from burnshed.operators.partitioning import broadcast_if_small, join_lookup
@@ -33,9 +35,11 @@ from burnshed.workspace import materialize, materialize_measured
 
 logger = logging.getLogger(__name__)
 
-UNREACHED = 1 << 60
+# The most nodes in the graph of a region. A tile of open water has about 4,000, and one on a shore several times that.
+REGION_NODES = 2_000_000
 
-_SEAM_COLUMNS = "cell bigint, to_low bigint, from_high bigint, flat_id bigint, farthest bigint, changed boolean"
+_REGION = ("fire_id", "tile_size", "region")
+_GRAPH_COLUMNS = "cell bigint, side bigint, level double, to_low bigint, from_high bigint, flat_id bigint"
 _STATE = ("to_low", "from_high", "flat_id")
 # The log is folded into one table after this many passes, which keeps the plans small.
 _PASSES_PER_LOG = 32
@@ -68,36 +72,13 @@ def resolve_flats(dem: Raster, tile_size: int = DRAINAGE_TILE_SIZE) -> DataFrame
 def with_flat_seams(tiles: DataFrame) -> DataFrame:
     """Attach the final distances of the seam cells at which level ground crosses from tile to tile.
 
-    Distances and ids only ever fall, so the exchange always ends, and only when it is complete. A pass moves and
-    writes only the tiles that it wakes; a cell's state is its latest entry in the log of all passes.
+    Once those are known, one more visit tells each flat its greatest distance from the rim.
     """
-
-    def seam_cells(of: DataFrame, number: int) -> tuple[DataFrame, int]:
-        cells = map_rows(of, _level_seam_cells, ["fire_id", "tile_size"], _SEAM_COLUMNS)
-        cells, found = materialize_measured(cells.withColumn("pass", F.lit(number)), changes=F.count_if("changed"))
-        return cells, found["changes"]
-
-    def latest(entries: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
-        return entries.groupBy(*keys, "cell").agg(*(F.max_by(name, "pass").alias(name) for name in fields))
-
-    def current(log: DataFrame) -> DataFrame:
-        return materialize(latest(log, ["fire_id", "tile_size"], [*_STATE, "farthest", "changed", "pass"]))
-
-    frontier, changes = seam_cells(tiles, 0)
-    log, passes = frontier, 0
-    while changes:
-        passes += 1
-        woken = addressed(frontier.where("changed")).where("NOT is_own").select(*TILE).distinct()
-        woken = broadcast_if_small(materialize(woken))
-        letters = latest(addressed(log).join(woken, list(TILE), "left_semi"), [*TILE, "is_own"], _STATE)
-        informed = tiles.join(woken, list(TILE), "left_semi").join(mailboxes(letters, "flats"), list(TILE))
-        frontier, changes = seam_cells(informed, passes)
-        log = (log if passes % _PASSES_PER_LOG else current(log)).unionByName(frontier)
-    logger.info("The flats across seams settled in %d passes.", passes)
-    known = current(log).drop("changed", "pass")
-    extents = known.groupBy("fire_id", "flat_id").agg(F.max("farthest").alias("farthest"))
-    settled = join_lookup(known.drop("farthest"), extents, ["fire_id", "flat_id"], spread_by=["cell"])
-    return deliver(tiles, materialize(settled), "flats")
+    known = _settled_seams(materialize(map_rows(tiles, _tile_graph, [*TILE, "tile_size"], _GRAPH_COLUMNS)))
+    informed = deliver(tiles, known, "flats").where("flats IS NOT NULL")
+    parts = map_rows(informed, _farthest_in_tile, ["fire_id"], "flat_id bigint, farthest bigint")
+    extents = materialize(parts.groupBy("fire_id", "flat_id").agg(F.max("farthest").alias("farthest")))
+    return deliver(tiles, materialize(join_lookup(known, extents, ["fire_id", "flat_id"], spread_by=["cell"])), "flats")
 
 
 def find_flats(tile: Tile, surface: np.ndarray) -> Flats:
@@ -143,15 +124,94 @@ def _spread(
         front = np.unique(ahead[better])
 
 
-def _level_seam_cells(row: Arrays) -> Arrays:
+def _settled_seams(graphs: DataFrame) -> DataFrame:
+    """Search each region, and search it again whenever a seam cell next to it has changed.
+
+    Distances and ids only ever fall, so this always ends, and only when it is complete. A pass moves and writes only
+    the regions that it wakes; a cell's state is its least entry in the log of all passes.
+    """
+
+    def least(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return entries.groupBy(*keys, "cell").agg(*(F.min(name).alias(name) for name in ("side", "level", *_STATE)))
+
+    def with_region(rows: DataFrame) -> DataFrame:
+        return rows.drop("tile_size").join(broadcast_if_small(regions), list(TILE))
+
+    regions = materialize(_regions(graphs))
+    squares = with_region(graphs.where("side > 0")).drop("tile_row", "tile_col")
+    log, woken = graphs.where("side = 0").drop("tile_row", "tile_col"), regions
+    for passes in count(1):
+        # The side tells the rows apart: above 0 for a square, 0 for a region's own seam cell, and null for another's.
+        letters = with_region(addressed(log)).withColumn("side", F.when(F.col("is_own"), F.col("side")))
+        letters, awake = (rows.join(broadcast_if_small(woken), list(_REGION), "semi") for rows in (letters, squares))
+        searched = least(letters, _REGION).unionByName(awake)
+        changed = materialize(map_groups(searched, _changed_seam_cells, _REGION, _GRAPH_COLUMNS))
+        log = log if passes % _PASSES_PER_LOG else materialize(least(log, _REGION[:2]))
+        log = log.unionByName(changed.drop("region"))
+        reached = with_region(addressed(changed.withColumnRenamed("region", "sender"))).where("region != sender")
+        woken, found = materialize_measured(reached.select(*_REGION).distinct(), regions=F.count("*"))
+        if not found["regions"]:
+            logger.info("The flats across seams settled in %d passes.", passes)
+            return materialize(least(log, _REGION[:2]).drop("side", "level"))
+
+
+def _regions(graphs: DataFrame) -> DataFrame:
+    """Each tile's ``region``: the largest aligned block of 2, 4, 8, ... tiles a side whose graph fits into a task."""
+    sizes = graphs.groupBy(*TILE, "tile_size").agg(F.expr("sum(greatest(4 * (side - 1), 1)) AS nodes"))
+    blocks = sizes.selectExpr("*", "explode(sequence(0, 31)) AS scale").selectExpr(
+        "*", "concat_ws('/', scale, shiftright(tile_row, scale), shiftright(tile_col, scale)) AS region"
+    )
+    fitting = blocks.groupBy(*_REGION, "scale").agg(F.sum("nodes").alias("nodes"))
+    fitting = fitting.where(f"nodes <= {REGION_NODES} OR scale = 0")
+    chosen = blocks.join(fitting, list(_REGION), "semi").groupBy(*TILE, "tile_size")
+    return chosen.agg(F.max_by("region", "scale").alias("region"))
+
+
+def _level_seam_slots(tile: Tile, surface: np.ndarray) -> np.ndarray:
+    return tile.own[((surface[tile.around] == surface[tile.own]) & ~tile.is_own[tile.around]).any(axis=0)]
+
+
+def _tile_graph(row: Arrays) -> Arrays:
+    """The cells at which level ground leaves a tile, with ``side`` 0, and the squares of the flats between them."""
     tile = Tile(row)
     surface = filled_surface(tile)
-    slots = tile.own[((surface[tile.around] == surface[tile.own]) & ~tile.is_own[tile.around]).any(axis=0)]
-    found, earlier = find_flats(tile, surface)._asdict(), np.full((len(_STATE), surface.size), -1)
-    if received := tile.received("flats"):
-        earlier[:, received[0]] = [received[1][name] for name in _STATE]
-    changed = (earlier != [found[name] for name in _STATE]).any(axis=0)
-    return {name: values[slots] for name, values in {"cell": tile.cell, "changed": changed, **found}.items()}
+    flats, seam = find_flats(tile, surface), _level_seam_slots(tile, surface)
+    ports = seam[flats.is_flat[seam]]
+    # A flat that leaves by one straight row or column of cells offers no way between them that is shorter than that.
+    rows, columns = (np.unique_counts(flats.flat_id[np.setdiff1d(ports, ports + step)]) for step in (1, row["stride"]))
+    crossing = flats.is_flat & np.isin(flats.flat_id, rows.values[np.minimum(rows.counts, columns.counts) > 1])
+    corners, sides = covering_squares(tile.cell[crossing])
+    slots = np.concatenate([seam, np.searchsorted(tile.cell, corners)])
+    found = {"cell": tile.cell, "level": surface, **flats._asdict()}
+    return {"side": np.concatenate([0 * seam, sides]), **{name: values[slots] for name, values in found.items()}}
+
+
+def _changed_seam_cells(region: Arrays) -> Arrays:
+    """The own seam cells of a region whose state falls when all its flats are searched."""
+    cell, level, is_square = region["cell"], region["level"], region["side"] > 0
+    ports, outlets = (np.flatnonzero(~is_square & is_kind) for is_kind in (region["to_low"] > 0, region["to_low"] == 0))
+    before = {name: values[ports] for name, values in region.items()}
+    to_low, outlets = before["to_low"].copy(), outlets[np.argsort(cell[outlets])]
+    for step in (*ONWARD, *-ONWARD) if outlets.size else ():
+        beside = outlets[np.searchsorted(cell[outlets], cell[ports] + step) % len(outlets)]
+        to_low[(cell[beside] == cell[ports] + step) & (level[beside] == level[ports])] = 1
+
+    graph = SeamGraph(cell[is_square], region["side"][is_square].astype(int), cell[ports])
+    after = {
+        "to_low": graph.distances(to_low),
+        "from_high": graph.distances(before["from_high"]),
+        "flat_id": graph.least_connected(before["flat_id"]),
+    }
+    changed = (before["side"] == 0) & np.any([after[name] != before[name] for name in _STATE], axis=0)
+    return {name: values[changed] for name, values in {**before, **after}.items()}
+
+
+def _farthest_in_tile(row: Arrays) -> Arrays:
+    tile = Tile(row)
+    surface = filled_surface(tile)
+    flats, seam = find_flats(tile, surface), _level_seam_slots(tile, surface)
+    ids, first = np.unique(flats.flat_id[seam], return_index=True)
+    return {"flat_id": ids, "farthest": flats.farthest[seam[first]]}
 
 
 def _flat_cells(row: Arrays) -> Arrays:

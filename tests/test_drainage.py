@@ -1,10 +1,15 @@
+import logging
 from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from burnshed.operators.drainage import fill_depressions, fill_pits, flow_direction, resolve_flats, route_flow
+from burnshed.operators.drainage.seam_graph import UNREACHED, SeamGraph, covering_squares
+from burnshed.operators.drainage.tiles import ROW_UNIT
 from burnshed.plans import drainage
 from tests.brute.grids import Grid, severity
 from tests.brute.water import Water
@@ -75,6 +80,34 @@ def test_flats_resolve_alike_at_any_tile_size(spark, hard_terrain, tile_size):
     assert_same(resolve_flats(hard_raster(spark, hard_terrain), tile_size), flat_table(hard_terrain), CELL, 0)
 
 
+@settings(max_examples=60, deadline=None)
+@given(st.integers(0, 10_000), st.sampled_from([0, 0.003, 0.05, 0.55]))
+def test_the_seam_graph_has_the_distances_of_its_cells(seed, land_share):
+    rng = np.random.default_rng(seed)
+    water = rng.random((32, 48)) >= land_share
+    water[rng.integers(0, 40) :, rng.integers(0, 48)] = False
+    cells = np.add.outer(np.arange(32) * ROW_UNIT, np.arange(48))
+    is_port = water & np.pad(np.zeros((30, 46), bool), 1, constant_values=True)
+    distance = np.where(is_port & (rng.random(water.shape) < 0.015), rng.integers(0, 9, water.shape), UNREACHED)
+    found = SeamGraph(*covering_squares(cells[water]), cells[is_port]).distances(distance[is_port])
+    before = None
+    while not np.array_equal(before, distance):
+        around = np.lib.stride_tricks.sliding_window_view(np.pad(distance, 1, constant_values=UNREACHED), (3, 3))
+        before, distance = distance, np.where(water, np.minimum(distance, around.min(axis=(2, 3)) + 1), UNREACHED)
+    assert found.tolist() == distance[is_port].tolist()
+
+
+@pytest.mark.parametrize(("region_nodes", "passes"), [(10_000, [1]), (700, range(3, 7))])
+def test_a_lake_sixteen_tiles_long_takes_a_pass_per_region(spark, monkeypatch, caplog, region_nodes, passes):
+    lake = np.pad(np.ones((14, 126)), 1, constant_values=9)
+    lake[5, 0], lake[1:12, 40], lake[4:, 87], lake[6:10, 60:70] = 1, 9, 9, 9
+    waters = {1: Water(Grid(lake))}
+    monkeypatch.setattr("burnshed.operators.drainage.flats.REGION_NODES", region_nodes)
+    with caplog.at_level(logging.INFO, "burnshed"):
+        assert_same(resolve_flats(hard_raster(spark, waters), 8), flat_table(waters), CELL, 0)
+    assert next(record.args[0] for record in caplog.records if "flats across" in record.msg) in passes
+
+
 @pytest.mark.parametrize("tile_size", [9, 64])
 def test_paths_and_weights_carry_across_tiles(spark, hard_terrain, tile_size):
     rng = np.random.default_rng(5)
@@ -94,7 +127,8 @@ def test_seams_too_long_for_one_task_are_thinned_out_first(spark, hard_terrain,
     assert_same(fill_depressions(hard_raster(spark, hard_terrain), 2), filled_table(hard_terrain), CELL, 0)
 
 
-def test_one_river_through_one_lake_across_many_tiles(spark, cluster_sized):
+def test_one_river_through_one_lake_across_many_tiles(spark, cluster_sized, monkeypatch):
+    monkeypatch.setattr("burnshed.operators.drainage.flats.REGION_NODES", 700)
     rows, cols = np.indices((36, 72))
     valley = 2.0 * abs(rows - 17) + cols
     valley[6:30, 24:48] = 5
