@@ -19,6 +19,19 @@ from burnshed.sources.basins import read_label_csv, read_provider_probs
 from burnshed.sources.tables import Tables
 from burnshed.sources.watersheds import OutlineFiles
 
+# The options that put an input in a place of its own, with the input's name and what it is.
+_LOCATIONS = {
+    "--burn": ("burn_cells", "cells of the burn maps"),
+    "--dem": ("dem_cells", "cells of the elevation rasters"),
+    "--grids": ("raster_grids", "headers of those cells"),
+    "--burn-tiles": ("burn_tiles", "published tiles of the burn maps, in place of cells and headers"),
+    "--dem-tiles": ("dem_tiles", "published tiles of elevation, in place of cells and headers"),
+    "--rain": ("rain_hours", "hourly weather"),
+    "--watersheds": ("watersheds", "table of basin outlines"),
+    "--fires": ("fires", "names and event windows of the fires"),
+    "--supplied-probs": ("supplied_probs", "probabilities from providers"),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the whole job and print its summary."""
@@ -32,7 +45,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     files = OutlineFiles(**paths, id_col=args.id_col, fire_id=args.fire_id)
 
     spark = SparkSession.builder.appName("burnshed").config("spark.ui.enabled", "false").getOrCreate()
-    tables = Tables(spark, args.data_dir)
+    locations = {name: path for name, _ in _LOCATIONS.values() if (path := getattr(args, name))}
+    tables = Tables(spark, args.data_dir, locations)
     run = run_hazard(
         tables,
         args.output_dir,
@@ -54,6 +68,10 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--settings", type=Path, help="TOML file with fields of HazardSettings")
     parser.add_argument("--formats", nargs="*", choices=FORMATS, help="products to write beside the CSV; default: all")
 
+    inputs = parser.add_argument_group("inputs that do not lie in data_dir")
+    for option, (name, content) in _LOCATIONS.items():
+        inputs.add_argument(option, dest=name, metavar="PATH", help=content)
+
     outlines = parser.add_argument_group("outlines, in place of the table watersheds")
     outlines.add_argument("--geojson", nargs="+", default=[], help="GeoJSON feature collections")
     outlines.add_argument("--geojson-lines", nargs="+", default=[], help="files with one GeoJSON feature per line")

@@ -1,4 +1,4 @@
-"""Conversions between longitude/latitude, Albers equal-area and northern UTM, as Spark SQL.
+"""Conversions between longitude/latitude, Albers equal-area, UTM and Web Mercator, as Spark SQL.
 
 The formulas are those of Snyder (1987) for Albers and Krüger's series (Karney 2011) for UTM. They
 apply no datum shift and are accurate to well under 0.01 mm. The CRS may differ from row to row, so
@@ -8,6 +8,7 @@ every ``source`` and ``target`` below is either a CRS name or the name of a colu
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import zip_longest
 
@@ -18,9 +19,12 @@ from pyspark.sql import functions as F
 from burnshed.functions.staging import evaluate
 
 LONLAT = "EPSG:4326"
+NAD83_LONLAT = "EPSG:4269"
 ALBERS = "EPSG:5070"
-UTM_PREFIX = "EPSG:326"
-SUPPORTED = r"^EPSG:(4326|5070|326(0[1-9]|[1-5][0-9]|60))$"
+WEB_MERCATOR = "EPSG:3857"
+# A UTM code is one of these and the zone's two digits. NAD83 has the zones 1 to 23; its later codes are no UTM.
+UTM_NORTH, UTM_SOUTH, UTM_NAD83 = "EPSG:326", "EPSG:327", "EPSG:269"
+SUPPORTED = r"^EPSG:(4326|4269|5070|3857|32[67](0[1-9]|[1-5][0-9]|60)|269(0[1-9]|1[0-9]|2[0-3]))$"
 
 EQUATOR_RADIUS_M = 6378137.0
 GRS80_FLATTENING = 1 / 298.257222101
@@ -30,14 +34,15 @@ ALBERS_PARALLELS = (29.5, 45.5)
 ALBERS_ORIGIN = (-96.0, 23.0)
 UTM_SCALE = 0.9996
 UTM_FALSE_EASTING_M = 500000.0
+UTM_SOUTH_FALSE_NORTHING_M = 10000000.0
 
-# One step of a conversion: SQL for the next x and y, in terms of {x}, {y} and the zone's {meridian}.
+# One step of a conversion: SQL for the next x and y, in terms of {x}, {y}, the {crs} and its zone's {meridian}.
 Step = tuple[str, str]
 
 
 @dataclass(frozen=True)
 class _Projection:
-    prefix: str
+    prefixes: tuple[str, ...]
     forward: tuple[Step, ...]
     inverse: tuple[Step, ...]
 
@@ -50,10 +55,20 @@ def _number(value: float) -> str:
     return f"({float(value)!r}D)"
 
 
-def _series(given: np.ndarray, wanted: np.ndarray, term: str = "sin({k} * {{y}})") -> str:
-    """SQL for ``wanted - given`` as a sine series, where both are kinds of latitude at ``_LATITUDES``."""
-    weights = np.linalg.lstsq(np.sin(np.outer(given, _HARMONICS)), wanted - given, rcond=None)[0]
-    return " + ".join(f"{_number(weight)} * {term.format(k=k)}" for k, weight in zip(_HARMONICS, weights))
+def _sine_weights(given: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The weights of ``wanted - given`` as a sine series, where both are kinds of latitude at ``_LATITUDES``."""
+    return np.linalg.lstsq(np.sin(np.outer(given, _HARMONICS)), wanted - given, rcond=None)[0]
+
+
+def _series(weights: Iterable[str], term: str = "sin({k} * {{y}})") -> str:
+    return " + ".join(f"{weight} * {term.format(k=k)}" for k, weight in zip(_HARMONICS, weights))
+
+
+def _by_datum(wgs84: float, nad83: float) -> str:
+    """SQL for a UTM constant. The ellipsoids differ by 0.1 mm, so only its largest terms have to tell them apart."""
+    if abs(wgs84 - nad83) < 1e-12:
+        return _number(wgs84)
+    return f"if(startswith({{crs}}, '{UTM_NAD83}'), {_number(nad83)}, {_number(wgs84)})"
 
 
 def _albers(parallels: tuple[float, float], origin_lon: float, origin_lat: float) -> _Projection:
@@ -69,14 +84,14 @@ def _albers(parallels: tuple[float, float], origin_lon: float, origin_lat: float
     cone = (circles[0] - circles[1]) / (areas[1] - areas[0])
     constant = circles[0] + cone * areas[0]
     polar_area = zone_area(np.pi / 2)
-    authalic = np.arcsin(zone_area(_LATITUDES) / polar_area)
+    from_authalic = _series(map(_number, _sine_weights(np.arcsin(zone_area(_LATITUDES) / polar_area), _LATITUDES)))
 
     n, c, unit, lon0 = map(_number, (cone, constant, EQUATOR_RADIUS_M / cone, origin_lon))
     apex = _number(EQUATOR_RADIUS_M / cone * np.sqrt(constant - cone * zone_area(np.radians(origin_lat))))
     e_sine = f"{_number(e)} * {{y}}"
     area = f"{_number(1 - e2)} * ({{y}} / (1 - pow({e_sine}, 2)) + atanh({e_sine}) / {_number(e)})"
     return _Projection(
-        ALBERS,
+        (ALBERS,),
         forward=(
             (f"{n} * radians({{x}} - {lon0})", "sin(radians({y}))"),
             ("{x}", f"{unit} * sqrt({c} - {n} * {area})"),
@@ -87,13 +102,14 @@ def _albers(parallels: tuple[float, float], origin_lon: float, origin_lat: float
                 f"atan2({{x}}, {apex} - {{y}})",
                 f"asin(({c} - pow(hypot({{x}}, {apex} - {{y}}) / {unit}, 2)) / {_number(cone * polar_area)})",
             ),
-            (f"degrees({{x}} / {n}) + {lon0}", f"degrees({{y}} + {_series(authalic, _LATITUDES)})"),
+            (f"degrees({{x}} / {n}) + {lon0}", f"degrees({{y}} + {from_authalic})"),
         ),
     )
 
 
-def _utm(scale: float, false_easting: float) -> _Projection:
-    e2 = WGS84_FLATTENING * (2 - WGS84_FLATTENING)
+def _ellipsoid(flattening: float) -> dict[str, np.ndarray]:
+    """An ellipsoid's three kinds of latitude at ``_LATITUDES``, and its mean ``radius`` along a meridian."""
+    e2 = flattening * (2 - flattening)
     e = np.sqrt(e2)
     nodes, weights = np.polynomial.legendre.leggauss(24)
 
@@ -104,36 +120,71 @@ def _utm(scale: float, false_easting: float) -> _Projection:
     mean_radius = meridian_arc(np.pi / 2) / (np.pi / 2)
     rectifying = meridian_arc(_LATITUDES) / mean_radius
     conformal = np.arctan(np.sinh(np.arcsinh(np.tan(_LATITUDES)) - e * np.arctanh(e * np.sin(_LATITUDES))))
+    radius = EQUATOR_RADIUS_M * mean_radius
+    return {"geodetic": _LATITUDES, "conformal": conformal, "rectifying": rectifying, "radius": radius}
+
+
+def _utm() -> _Projection:
+    datums = _ellipsoid(WGS84_FLATTENING), _ellipsoid(GRS80_FLATTENING)
+
+    def series(given: str, wanted: str, *term: str) -> str:
+        return _series(map(_by_datum, *(_sine_weights(datum[given], datum[wanted]) for datum in datums)), *term)
 
-    unit, easting = _number(scale * EQUATOR_RADIUS_M * mean_radius), _number(false_easting)
+    unit, easting = _by_datum(*(UTM_SCALE * datum["radius"] for datum in datums)), _number(UTM_FALSE_EASTING_M)
+    northing = f"if(startswith({{crs}}, '{UTM_SOUTH}'), {_number(UTM_SOUTH_FALSE_NORTHING_M)}, 0D)"
     east, north = "cos({k} * {{y}}) * sinh({k} * {{x}})", "sin({k} * {{y}}) * cosh({k} * {{x}})"
     return _Projection(
-        UTM_PREFIX,
+        (UTM_NORTH, UTM_SOUTH, UTM_NAD83),
         forward=(
             ("radians({x} - {meridian})", "radians({y})"),
-            ("{x}", f"{{y}} + {_series(_LATITUDES, conformal)}"),
+            ("{x}", f"{{y}} + {series('geodetic', 'conformal')}"),
             ("atanh(cos({y}) * sin({x}))", "atan2(tan({y}), cos({x}))"),
             (
-                f"{easting} + {unit} * ({{x}} + {_series(conformal, rectifying, east)})",
-                f"{unit} * ({{y}} + {_series(conformal, rectifying, north)})",
+                f"{easting} + {unit} * ({{x}} + {series('conformal', 'rectifying', east)})",
+                f"{northing} + {unit} * ({{y}} + {series('conformal', 'rectifying', north)})",
             ),
         ),
         inverse=(
-            (f"({{x}} - {easting}) / {unit}", f"{{y}} / {unit}"),
-            (f"{{x}} + {_series(rectifying, conformal, east)}", f"{{y}} + {_series(rectifying, conformal, north)}"),
+            (f"({{x}} - {easting}) / {unit}", f"({{y}} - {northing}) / {unit}"),
+            (
+                f"{{x}} + {series('rectifying', 'conformal', east)}",
+                f"{{y}} + {series('rectifying', 'conformal', north)}",
+            ),
             ("atan2(sinh({x}), cos({y}))", "asin(sin({y}) / cosh({x}))"),
-            ("degrees({x}) + {meridian}", f"degrees({{y}} + {_series(conformal, _LATITUDES)})"),
+            ("degrees({x}) + {meridian}", f"degrees({{y}} + {series('conformal', 'geodetic')})"),
         ),
     )
 
 
-_PROJECTIONS = (_albers(ALBERS_PARALLELS, *ALBERS_ORIGIN), _utm(UTM_SCALE, UTM_FALSE_EASTING_M))
+def _web_mercator() -> _Projection:
+    radius = _number(EQUATOR_RADIUS_M)
+    return _Projection(
+        (WEB_MERCATOR,),
+        forward=((f"{radius} * radians({{x}})", f"{radius} * atanh(sin(radians({{y}})))"),),
+        inverse=((f"degrees({{x}} / {radius})", f"degrees(atan(sinh({{y}} / {radius})))"),),
+    )
+
+
+_PROJECTIONS = (_albers(ALBERS_PARALLELS, *ALBERS_ORIGIN), _utm(), _web_mercator())
 
 
 def checked_crs(crs: Column, default: Column) -> Column:
-    """``crs`` with nulls replaced by the default. An unsupported name fails the job."""
+    """``crs`` with nulls replaced by the default, and NAD83 degrees taken for ``LONLAT``. An unknown name fails."""
     unsupported = F.raise_error(F.concat(F.lit("Unsupported CRS: "), crs))
-    return F.when(crs.isNull(), default).when(crs.rlike(SUPPORTED), crs).otherwise(unsupported)
+    known = F.when(crs.isNull(), default).when(crs == NAD83_LONLAT, LONLAT).when(crs.rlike(SUPPORTED), crs)
+    return known.otherwise(unsupported)
+
+
+def checked_name(crs: str) -> str:
+    """:func:`checked_crs` for a single name."""
+    if not re.match(SUPPORTED, crs):
+        raise ValueError(f"Unsupported CRS: {crs}")
+    return LONLAT if crs == NAD83_LONLAT else crs
+
+
+def crs_sql(crs: str) -> str:
+    """SQL for a CRS that is given by its name or by that of a column."""
+    return f"'{checked_name(crs)}'" if _is_name(crs) else crs
 
 
 def utm_zone(longitude: Column) -> Column:
@@ -141,9 +192,9 @@ def utm_zone(longitude: Column) -> Column:
     return (F.floor((longitude + 180) / 6) + 1).try_cast("int")
 
 
-def utm_crs(zone: Column) -> Column:
-    """CRS name of a northern UTM zone."""
-    return F.concat(F.lit(UTM_PREFIX), F.lpad(zone.cast("string"), 2, "0"))
+def utm_crs(zone: Column, prefix: str = UTM_NORTH) -> Column:
+    """CRS name of a UTM zone, by default the northern one on WGS 84."""
+    return F.concat(F.lit(prefix), F.lpad(zone.cast("string"), 2, "0"))
 
 
 def converted_points_sql(points: str, source: str, target: str, depth: int = 1) -> str:
@@ -165,14 +216,14 @@ def converted_points_sql(points: str, source: str, target: str, depth: int = 1)
         lonlat = f"transform(array({array}), given -> {leg('given', source, 'inverse')})"
         return f"transform({lonlat}, lonlat -> {leg('lonlat', target, 'forward')})[0]"
 
-    return f"if({_sql(source)} = {_sql(target)}, {points}, {converted(points, depth)})"
+    return f"if({crs_sql(source)} = {crs_sql(target)}, {points}, {converted(points, depth)})"
 
 
 def convert_coordinates(
     rows: DataFrame, x: Column, y: Column, source: str, target: str, into: tuple[str, str] = ("x", "y")
 ) -> DataFrame:
     """Add the point ``(x, y)`` in the target CRS as two columns, staying within whole-stage codegen."""
-    rows = rows.withColumns({"_x": x, "_y": y, "_moves": F.expr(f"{_sql(source)} != {_sql(target)}")})
+    rows = rows.withColumns({"_x": x, "_y": y, "_moves": F.expr(f"{crs_sql(source)} != {crs_sql(target)}")})
     for crs, direction in ((source, "inverse"), (target, "forward")):
         alternatives = _alternatives(crs, direction)
         if alternatives:
@@ -192,23 +243,19 @@ def _is_name(crs: str) -> bool:
     return ":" in crs
 
 
-def _sql(crs: str) -> str:
-    if not _is_name(crs):
-        return crs
-    if not re.match(SUPPORTED, crs):
-        raise ValueError(f"Unsupported CRS: {crs}")
-    return f"'{crs}'"
-
-
 def _alternatives(crs: str, direction: str) -> list[tuple[str, tuple[Step, ...]]]:
     """The condition and the steps of each projection that ``crs`` may stand for."""
+
+    def applies(projection: _Projection) -> str:
+        return " OR ".join(f"startswith({crs_sql(crs)}, '{prefix}')" for prefix in projection.prefixes)
+
     return [
-        (f"startswith({_sql(crs)}, '{projection.prefix}')", getattr(projection, direction))
+        (f"({applies(projection)})", getattr(projection, direction))
         for projection in _PROJECTIONS
-        if not _is_name(crs) or crs.startswith(projection.prefix)
+        if not _is_name(crs) or crs.startswith(projection.prefixes)
     ]
 
 
 def _filled(step: Step, x: str, y: str, crs: str) -> list[str]:
-    meridian = f"(try_cast(right({_sql(crs)}, 2) AS INT) * 6 - 183)"
-    return [formula.format(x=x, y=y, meridian=meridian) for formula in step]
+    meridian = f"(try_cast(right({crs_sql(crs)}, 2) AS INT) * 6 - 183)"
+    return [formula.format(x=x, y=y, crs=crs_sql(crs), meridian=meridian) for formula in step]

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from burnshed.functions.crs import LONLAT
+from burnshed.functions.crs import LONLAT, converted_points_sql, utm_zone
 
 HEADER = ("crs", "x0", "y0", "dx", "dy", "width", "height")
 HEADER_SCHEMA = "crs string, x0 double, y0 double, dx double, dy double, width int, height int"
@@ -29,6 +29,11 @@ def holding_cell(header: str = "") -> tuple[Column, Column]:
     return F.expr(f"floor(({header}y0 - y) / {header}dy)"), F.expr(f"floor((x - {header}x0) / {header}dx)")
 
 
+def corner_utm_zone() -> Column:
+    """Number of the UTM zone in which the grid's north-west corner lies."""
+    return utm_zone(F.expr(converted_points_sql("array(struct(x0 AS x, y0 AS y))", "crs", LONLAT))[0]["x"])
+
+
 def ground_cell_size() -> dict[str, Column]:
     """``cell_x_m`` and ``cell_y_m``: a cell's sides in metres, taken at the grid's middle latitude."""
     east_west = f"dx * {METRES_PER_DEGREE_LONGITUDE} * cos(radians(y0 - height * dy / 2))"

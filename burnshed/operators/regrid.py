@@ -10,25 +10,33 @@ import math
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from burnshed.functions.crs import LONLAT, convert_coordinates, converted_points_sql
+from burnshed.functions.crs import LONLAT, checked_name, convert_coordinates, converted_points_sql, crs_sql
 from burnshed.functions.grid import HEADER, METRES_PER_DEGREE, cell_centre, holding_cell
 from burnshed.functions.staging import evaluate
-from burnshed.operators.partitioning import deal, is_small, join_in_bands
+from burnshed.operators.partitioning import deal, is_small, join_in_bands, join_lookup
 from burnshed.operators.raster import BAND_ROWS, CELL, STRIP_WIDTH, TILE_SIZE, Raster, Tiles
-from burnshed.workspace import materialize_measured
+from burnshed.workspace import materialize, materialize_measured
 
 OVERVIEW_FACTORS = (2, 4, 8, 16, 32)
 OTHER_HEADER = tuple(f"other_{name}" for name in HEADER)
 
 
-def reproject(raster: Raster, crs: str = LONLAT, cell_size_m: float | None = None, bilinear: bool = False) -> Raster:
+def reproject(
+    raster: Raster,
+    crs: str | Column = LONLAT,
+    cell_size_m: float | None = None,
+    bilinear: bool = False,
+    corners_only: bool = False,
+) -> Raster:
     """Bring rasters into ``crs``; a new cell takes the value of the source cell that holds its centre.
 
     A raster that is already in ``crs`` keeps its grid. Any other gets square cells of ``cell_size_m``
-    (by default its own cell width) with borders on whole multiples of that size.
+    (by default its own cell width) with borders on whole multiples of that size. A grid in degrees spans the raster's
+    four corners; one in metres spans its whole curved border, unless ``corners_only`` is set. ``crs`` may also be an
+    expression over the header that gives each raster a metric system of its own, such as its UTM zone.
 
     With ``bilinear``, values are interpolated as in :func:`resample`, and rasters already in ``crs`` are resampled to
     any given cell size too. Use that for slopes: copied values leave steps, which make even a plane look steeper.
@@ -37,15 +45,53 @@ def reproject(raster: Raster, crs: str = LONLAT, cell_size_m: float | None = Non
     def in_place(rasters: Raster) -> Raster:
         return resample(rasters, cell_size_m) if bilinear and cell_size_m else rasters
 
-    kept, moved = raster.where(F.col("crs") == crs), raster.where(F.col("crs") != crs)
-    grids, found = materialize_measured(
-        _new_grids(_with_target_grid(moved.grids, crs, cell_size_m)), moved=F.count("*")
-    )
+    def with_target_grid(headers: DataFrame) -> DataFrame:
+        return _with_target_grid(headers.withColumn("own_target", wanted), target, cell_size_m, corners_only)
+
+    is_common = isinstance(crs, str)
+    target, wanted = (checked_name(crs), F.lit(checked_name(crs))) if is_common else ("own_target", crs)
+    kept, moved = raster.where(F.col("crs") == wanted), raster.where(F.col("crs") != wanted)
+    grids, found = materialize_measured(_new_grids(with_target_grid(moved.grids)), moved=F.count("*"))
     if not found["moved"]:
         return in_place(raster)
-    merged = in_place(kept).union(Raster.from_cells(_warped_cells(moved, crs, cell_size_m, bilinear), grids, "value"))
+    tiles = moved.tiles(margin=int(bilinear))
+    warped = _warped_cells(replace(tiles, rows=with_target_grid(tiles.rows)), target, bilinear)
+    merged = in_place(kept).union(Raster.from_cells(warped, grids, "value"))
     # A literal CRS lets the optimizer drop later conversions to the same one.
-    return replace(merged, grids=merged.grids.withColumn("crs", F.lit(crs)))
+    return replace(merged, grids=merged.grids.withColumn("crs", wanted)) if is_common else merged
+
+
+def source_windows(
+    grids: DataFrame, outlines: DataFrame, crs: str = LONLAT, cell_size_m: float | None = None, reach: int = 0
+) -> DataFrame:
+    """For each basin, the block of its fire's raster that it needs once that is in ``crs`` with any given cell size.
+
+    Returns ``first_row``, ``last_row``, ``first_col`` and ``last_col``. They hold all that goes into the new cells in
+    the basin's bounding box and within ``reach`` cells of it. A basin that is off the raster needs nothing.
+    """
+    unchanged = _resampled_header(cell_size_m) if cell_size_m else [f"{name} AS new_{name}" for name in HEADER]
+    moved = _with_target_grid(grids.where(F.col("crs") != crs), crs, cell_size_m)
+    headers = materialize(moved.unionByName(grids.where(F.col("crs") == crs).selectExpr("*", *unchanged)))
+
+    def around_points(rows: DataFrame, grid: str, spare: int) -> DataFrame:
+        down, across = f"({grid}y0 - array_%s(points.y)) / {grid}dy", f"(array_%s(points.x) - {grid}x0) / {grid}dx"
+        return evaluate(
+            rows,
+            first_row=f"greatest(floor({down % 'max'} - {spare}), 0)",
+            last_row=f"least(floor({down % 'min'} + {spare}), {grid}height - 1)",
+            first_col=f"greatest(floor({across % 'min'} - {spare}), 0)",
+            last_col=f"least(floor({across % 'max'} + {spare}), {grid}width - 1)",
+        ).where("first_row <= last_row AND first_col <= last_col")
+
+    placed = join_lookup(outlines.where("geometry IS NOT NULL"), headers, ["fire_id"], spread_by=["huc_id"])
+    corners = evaluate(placed, points=converted_points_sql("flatten(flatten(geometry))", "outline_crs", crs))
+    columns, rows = "(last_col - first_col + 1)", "(last_row - first_row + 1)"
+    steps = f"int(ceil(greatest({columns}, {rows}) / {STRIP_WIDTH}))"
+    border = _outline_sql("first_col", "first_row", columns, rows, steps, "new_")
+    boxes = evaluate(around_points(corners, "new_", reach + 1), points=border)
+    # One spare cell allows for the curve between the border's points, and one for interpolation.
+    needed = around_points(evaluate(boxes, points=converted_points_sql("points", crs, "crs")), "", 2)
+    return needed.select("fire_id", "first_row", "last_row", "first_col", "last_col")
 
 
 def resample(raster: Raster, cell_size_m: float) -> Raster:
@@ -55,10 +101,7 @@ def resample(raster: Raster, cell_size_m: float) -> Raster:
     """
     if cell_size_m <= 0:
         raise ValueError(f"The cell size must be positive; got {cell_size_m}.")
-    size = f"if(crs = '{LONLAT}', {cell_size_m / METRES_PER_DEGREE!r}D, {float(cell_size_m)!r}D)"
-    new_grid = _new_header(
-        "crs", "x0", "y0", size, f"ceil(width * dx / {size} - 0.5D)", f"ceil(height * dy / {size} - 0.5D)"
-    )
+    new_grid = _resampled_header(cell_size_m)
     tiles = raster.tiles(margin=1)
     candidates = _new_cells(
         tiles.rows.selectExpr("*", *new_grid),
@@ -175,15 +218,13 @@ def _interpolated(tiles: Tiles, candidates: DataFrame, down: str, across: str) -
     )
 
 
-def _warped_cells(raster: Raster, crs: str, cell_size_m: float | None, bilinear: bool) -> DataFrame:
+def _warped_cells(tiles: Tiles, crs: str, bilinear: bool) -> DataFrame:
     """Let each tile try the new cells within its projected outline, and keep those whose centre it holds."""
-    tiles = raster.tiles(margin=int(bilinear))
     # A spare cell on every side allows for the curve between the outline's points.
     outline = _outline_sql("`left` - 1", "top - 1", "tile_width + 2", "tile_height + 2", steps="2")
+    outlined = tiles.rows.withColumn("reach", F.expr(outline))
     candidates = _new_cells(
-        _with_target_grid(tiles.rows, crs, cell_size_m)
-        .withColumn("reach", F.expr(outline))
-        .withColumn("reach", F.expr(converted_points_sql("reach", "crs", crs))),
+        outlined.withColumn("reach", F.expr(converted_points_sql("reach", "crs", crs))),
         rows=("(new_y0 - array_max(reach.y)) / new_dy", "(new_y0 - array_min(reach.y)) / new_dy"),
         cols=("(array_min(reach.x) - new_x0) / new_dx", "(array_max(reach.x) - new_x0) / new_dx"),
     )
@@ -191,7 +232,7 @@ def _warped_cells(raster: Raster, crs: str, cell_size_m: float | None, bilinear:
     if bilinear:
         return _interpolated(tiles, evaluate(located, down="(y0 - y) / dy", across="(x - x0) / dx"), "down", "across")
     source_row, source_col = holding_cell()
-    value_type = raster.strips.schema["values"].dataType.elementType
+    value_type = tiles.rows.schema["values"].dataType.elementType
     return (
         _within_tile(located.withColumns({"source_row": source_row, "source_col": source_col}))
         .select(*CELL, F.expr(tiles.value_sql("source_row", "source_col")).cast(value_type).alias("value"))
@@ -199,33 +240,43 @@ def _warped_cells(raster: Raster, crs: str, cell_size_m: float | None, bilinear:
     )
 
 
-def _outline_sql(left: str, top: str, columns: str, rows: str, steps: str) -> str:
+def _outline_sql(left: str, top: str, columns: str, rows: str, steps: str, grid: str = "") -> str:
     """SQL for points around a block of cells: its corners, with each side divided into ``steps`` parts."""
 
     def point(across: str, down: str) -> str:
-        return f"struct(x0 + ({left} + ({columns}) * {across}) * dx AS x, y0 - ({top} + ({rows}) * {down}) * dy AS y)"
+        x, y = f"({left} + ({columns}) * {across}) * {grid}dx", f"({top} + ({rows}) * {down}) * {grid}dy"
+        return f"struct({grid}x0 + {x} AS x, {grid}y0 - {y} AS y)"
 
     ahead, back = f"(i / {steps})", f"(1 - i / {steps})"
     sides = ", ".join((point(ahead, "0"), point("1", ahead), point(back, "1"), point("0", back)))
     return f"flatten(transform(sequence(0, {steps} - 1), i -> array({sides})))"
 
 
-def _with_target_grid(headers: DataFrame, crs: str, cell_size_m: float | None) -> DataFrame:
-    """Add the ``new_`` header. In degrees it spans the raster's four corners, in metres its whole curved border."""
+def _with_target_grid(headers: DataFrame, crs: str, cell_size_m: float | None, corners_only: bool = False) -> DataFrame:
+    """Add the ``new_`` header that :func:`reproject` describes."""
     metres = f"{float(cell_size_m)!r}D" if cell_size_m else f"if(crs = '{LONLAT}', dx * {METRES_PER_DEGREE}, dx)"
     if crs == LONLAT:
         size, steps = f"{metres} / {METRES_PER_DEGREE}", "1"
     else:
         size, steps = metres, f"int(least(ceil(greatest(width, height) / {STRIP_WIDTH}), 1024))"
-    headers = headers.withColumn("border", F.expr(_outline_sql("0", "0", "width", "height", steps)))
+    border = _outline_sql("0", "0", "width", "height", "1" if corners_only else steps)
+    headers = headers.withColumn("border", F.expr(border))
     west, east = "floor(array_min(border.x) / size)", "ceil(array_max(border.x) / size)"
     south, north = "floor(array_min(border.y) / size)", "ceil(array_max(border.y) / size)"
     return evaluate(headers, size=size, border=converted_points_sql("border", "crs", crs)).selectExpr(
         "* EXCEPT (size, border)",
-        *_new_header(f"'{crs}'", f"{west} * size", f"{north} * size", "size", f"{east} - {west}", f"{north} - {south}"),
+        *_new_header(
+            crs_sql(crs), f"{west} * size", f"{north} * size", "size", f"{east} - {west}", f"{north} - {south}"
+        ),
     )
 
 
+def _resampled_header(cell_size_m: float) -> list[str]:
+    size = f"if(crs = '{LONLAT}', {cell_size_m / METRES_PER_DEGREE!r}D, {float(cell_size_m)!r}D)"
+    width, height = f"ceil(width * dx / {size} - 0.5D)", f"ceil(height * dy / {size} - 0.5D)"
+    return _new_header("crs", "x0", "y0", size, width, height)
+
+
 def _new_header(crs: str, x0: str, y0: str, size: str, width: str, height: str) -> list[str]:
     """SQL for the header of a grid with square cells, as columns prefixed with ``new_``."""
     values = (crs, x0, y0, size, size, f"int({width})", f"int({height})")

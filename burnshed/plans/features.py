@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +15,8 @@ from burnshed.operators.drainage import basin_flow_stats, route_flow
 from burnshed.operators.partitioning import join_lookup
 from burnshed.operators.rain import EVENT_SERIES, basin_rain_stats, event_days, event_points, pack_days
 from burnshed.operators.raster import Raster
-from burnshed.operators.regrid import reproject
-from burnshed.operators.terrain import basin_terrain_stats
+from burnshed.operators.regrid import reproject, source_windows
+from burnshed.operators.terrain import basin_terrain_stats, window_reach
 from burnshed.settings import HazardSettings
 from burnshed.sinks.publishing import publishing
 from burnshed.sources.rain import READING_KEY, read_event_rain
@@ -29,8 +29,11 @@ logger = logging.getLogger(__name__)
 
 
 def loaded_outlines(tables: Tables, settings: HazardSettings, files: OutlineFiles | None = None) -> DataFrame:
-    """The outlines, converted up front if rasters and weather will all be in degrees. None is ever converted twice."""
-    return read_outlines(tables, LONLAT if settings.crs == LONLAT else None, files)
+    """The outlines, converted up front if rasters and weather will all be in degrees. None is ever converted twice.
+
+    An unknown CRS fails the job, since its basins would otherwise go without data and rank as Critical.
+    """
+    return read_outlines(tables, LONLAT if settings.crs == LONLAT else None, files, strict_crs=True)
 
 
 def loaded_fires(tables: Tables, outlines: DataFrame, settings: HazardSettings) -> DataFrame:
@@ -47,10 +50,20 @@ def loaded_points(tables: Tables, outlines: DataFrame, settings: HazardSettings)
     return event_points(outlines, loaded_fires(tables, outlines, settings), settings.rain_spacing_deg)
 
 
-def loaded_dem(tables: Tables, settings: HazardSettings) -> Raster:
-    """Elevation in the CRS, and at the cell size, that the settings ask for."""
-    size = settings.dem_cell_size_m
-    return reproject(read_dem(tables), settings.crs, size, bilinear=size is not None)
+def loaded_burn(tables: Tables, settings: HazardSettings, outlines: DataFrame) -> Raster:
+    """The burn maps in the CRS of the settings, at least as far as the basins reach."""
+    return reproject(read_burn(tables, partial(source_windows, outlines=outlines, crs=settings.crs)), settings.crs)
+
+
+def loaded_dem(tables: Tables, settings: HazardSettings, outlines: DataFrame | None = None) -> Raster:
+    """Elevation in the CRS, and at the cell size, that the settings ask for.
+
+    With ``outlines``, it may end beyond those basins and their neighbouring cells, unless water is to be routed on it.
+    """
+    size, reach = settings.dem_cell_size_m, max(window_reach(settings.ruggedness_window), 1)
+    windows = partial(source_windows, outlines=outlines, crs=settings.crs, cell_size_m=size, reach=reach)
+    dem = read_dem(tables, None if outlines is None or settings.with_drainage else windows)
+    return reproject(dem, settings.crs, size, bilinear=size is not None)
 
 
 def basin_features(
@@ -63,11 +76,12 @@ def basin_features(
     tables.require("rain_hours", [*READING_KEY, settings.rain_variable])
 
     def burn() -> DataFrame:
-        stats = basin_burn_stats(reproject(read_burn(tables), settings.crs), outlines, settings.severity_ranges)
+        stats = basin_burn_stats(loaded_burn(tables, settings, outlines), outlines, settings.severity_ranges)
         return stats.drop("valid_cells")
 
     def terrain() -> DataFrame:
-        dem = loaded_dem(tables, settings).stored() if settings.with_drainage else loaded_dem(tables, settings)
+        dem = loaded_dem(tables, settings, outlines)
+        dem = dem.stored() if settings.with_drainage else dem
         stats = basin_terrain_stats(dem, outlines, settings.slope_percentiles, settings.ruggedness_window)
         if not settings.with_drainage:
             return stats

@@ -8,7 +8,7 @@ from datetime import date
 from typing import Any
 
 from burnshed.functions.burn import STANDARD_RANGES, ClassRanges
-from burnshed.functions.crs import LONLAT
+from burnshed.functions.crs import LONLAT, checked_name
 from burnshed.model.settings import ForestSettings
 from burnshed.operators.hazard import DEFAULT_WEIGHTS, UNSCORED_TIER, Weights, check_weights
 from burnshed.operators.rain import GRID_SPACING_DEG, TRIGGER_MM, WINDOWS_H
@@ -45,6 +45,7 @@ class HazardSettings:
     forest: ForestSettings = ForestSettings()
 
     def __post_init__(self) -> None:
+        object.__setattr__(self, "crs", checked_name(self.crs))
         check_weights(self.weights)
         window_reach(self.ruggedness_window)
         if unknown := sorted(set(self.formats) - set(FORMATS)):

@@ -71,7 +71,7 @@ def _projjson(crs: str) -> dict[str, Any]:
 
     datum, ellipsoid, flattening = (
         ("North American Datum 1983", "GRS 1980", projections.GRS80_FLATTENING)
-        if crs == ALBERS
+        if crs.startswith((ALBERS, projections.NAD83_LONLAT, projections.UTM_NAD83))
         else ("World Geodetic System 1984", "WGS 84", projections.WGS84_FLATTENING)
     )
     shape = {"name": ellipsoid, "semi_major_axis": projections.EQUATOR_RADIUS_M, "inverse_flattening": 1 / flattening}
@@ -84,7 +84,7 @@ def _projjson(crs: str) -> dict[str, Any]:
         ),
     }
     identifier = {"id": {"authority": "EPSG", "code": int(crs.partition(":")[2])}}
-    if crs == LONLAT:
+    if projections.checked_name(crs) == LONLAT:
         return {**geographic, **identifier}
     if crs == ALBERS:
         method = "Albers Equal Area"
@@ -96,6 +96,14 @@ def _projjson(crs: str) -> dict[str, Any]:
             ("Easting at false origin", 0, "metre"),
             ("Northing at false origin", 0, "metre"),
         ]
+    elif crs == projections.WEB_MERCATOR:
+        method = "Popular Visualisation Pseudo Mercator"
+        parameters = [
+            ("Latitude of natural origin", 0, "degree"),
+            ("Longitude of natural origin", 0, "degree"),
+            ("False easting", 0, "metre"),
+            ("False northing", 0, "metre"),
+        ]
     else:
         method = "Transverse Mercator"
         parameters = [
@@ -103,7 +111,7 @@ def _projjson(crs: str) -> dict[str, Any]:
             ("Longitude of natural origin", int(crs[-2:]) * 6 - 183, "degree"),
             ("Scale factor at natural origin", projections.UTM_SCALE, "unity"),
             ("False easting", projections.UTM_FALSE_EASTING_M, "metre"),
-            ("False northing", 0, "metre"),
+            ("False northing", projections.UTM_SOUTH_FALSE_NORTHING_M * crs.startswith(projections.UTM_SOUTH), "metre"),
         ]
     return {
         "type": "ProjectedCRS",

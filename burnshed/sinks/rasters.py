@@ -108,7 +108,7 @@ def write_tile_pyramid(raster: Raster, path: str, layout: TileFormat = TileForma
         concurrently(
             spark,
             lambda: writer.parquet(f"{draft}/tiles", compression=layout.compression),
-            lambda: levels.select(*level).write.parquet(f"{draft}/grids"),
+            lambda: levels.select(*level, F.lit(layout.tile_size).alias("tile_size")).write.parquet(f"{draft}/grids"),
         )
         write_text(spark, f"{draft}/stored_type", layout.stored_type)
 
@@ -134,7 +134,7 @@ def read_tile_cells(spark: SparkSession, path: str, factor: int = 1) -> DataFram
     )
 
 
-def read_tile_raster(spark: SparkSession, path: str, factor: int = 1) -> Raster:
-    """One level of a published pyramid, as input for the raster operators."""
-    grids = spark.read.schema(_LEVEL_SCHEMA).parquet(f"{path}/grids")
-    return Raster.from_cells(read_tile_cells(spark, path, factor), grids.where(F.col("factor") == factor), "value")
+def read_levels(spark: SparkSession, path: str) -> DataFrame:
+    """The header, type, void marker and ``tile_size`` of every fire and ``factor`` of a published pyramid."""
+    require_published(spark, path)
+    return spark.read.schema(f"{_LEVEL_SCHEMA}, tile_size int").parquet(f"{path}/grids")

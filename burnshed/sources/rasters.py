@@ -9,6 +9,7 @@ from burnshed.functions.crs import ALBERS, LONLAT, checked_crs
 from burnshed.operators.partitioning import spread
 from burnshed.operators.raster import Raster
 from burnshed.sources.tables import Tables
+from burnshed.sources.tiles import Windows, read_tile_raster
 
 
 def read_grids(tables: Tables, *layers: str) -> DataFrame:
@@ -20,13 +21,20 @@ def read_grids(tables: Tables, *layers: str) -> DataFrame:
     return grids.withColumn("crs", checked_crs(F.col("crs"), default))
 
 
-def read_dem(tables: Tables) -> Raster:
-    """Each fire's elevation raster, in metres, on its own grid."""
+def read_dem(tables: Tables, windows: Windows | None = None) -> Raster:
+    """Each fire's elevation raster, in metres, on its own grid.
+
+    If ``tables`` has a location ``dem_tiles``, it comes from that pyramid, and tiles outside ``windows`` are skipped.
+    """
+    if "dem_tiles" in tables.locations:
+        return read_tile_raster(tables.spark, tables.path("dem_tiles"), windows=windows)
     return Raster.from_cells(tables.read("dem_cells"), read_grids(tables, "dem"), "elevation")
 
 
-def read_burn(tables: Tables) -> Raster:
-    """Each fire's delivered dNBR raster on its own grid."""
+def read_burn(tables: Tables, windows: Windows | None = None) -> Raster:
+    """Each fire's delivered dNBR raster on its own grid; as in :func:`read_dem`, from any location ``burn_tiles``."""
+    if "burn_tiles" in tables.locations:
+        return read_tile_raster(tables.spark, tables.path("burn_tiles"), windows=windows)
     return Raster.from_cells(tables.read("burn_cells"), read_grids(tables, "dnbr"), "dnbr")
 
 

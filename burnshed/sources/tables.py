@@ -33,7 +33,10 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Tables:
-    """Input locations. A table is the file or folder ``<folder>/<name>.parquet`` unless ``locations`` names it."""
+    """Input locations. A table is the file or folder ``<folder>/<name>.parquet`` unless ``locations`` names it.
+
+    The locations ``burn_tiles`` and ``dem_tiles`` name published pyramids, which take the place of cells and headers.
+    """
 
     spark: SparkSession
     folder: str

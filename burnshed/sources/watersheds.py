@@ -14,12 +14,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burnshed.functions.crs import LONLAT, SUPPORTED
+from burnshed.functions.crs import LONLAT, SUPPORTED, checked_name
 from burnshed.functions.geometry import converted_geometry
-from burnshed.operators.partitioning import spread
+from burnshed.operators.partitioning import join_lookup, spread
 from burnshed.sinks.geoparquet import read_geoparquet
+from burnshed.sources.geojson import read_collection_members
 from burnshed.sources.tables import Tables
-from burnshed.workspace import materialize_measured
+from burnshed.workspace import materialize, materialize_measured
 
 logger = logging.getLogger(__name__)
 
@@ -67,14 +68,22 @@ class OutlineFiles:
         return reduce(DataFrame.unionByName, parts)
 
 
-def read_outlines(tables: Tables, crs: str | None = None, files: OutlineFiles | None = None) -> DataFrame:
-    """Parse ``files``, or else the ``watersheds`` table, once, optionally into one CRS; report unusable outlines."""
+def read_outlines(
+    tables: Tables, crs: str | None = None, files: OutlineFiles | None = None, strict_crs: bool = False
+) -> DataFrame:
+    """Parse ``files``, or else the ``watersheds`` table, once, optionally into one CRS; report unusable outlines.
+
+    An outline in an unknown CRS is unusable, or with ``strict_crs`` an error.
+    """
     if files is None:
         tables.require("watersheds", ["huc_id"])
     outlines = files.read(tables.spark) if files else parse_outlines(spread(tables.read("watersheds")))
-    outlines, counts = materialize_measured(
-        outlines_in(outlines, crs) if crs else outlines, basins=F.count("*"), unusable=F.count("problem")
-    )
+    outlines = outlines.withColumn("unknown_crs", F.expr(f"if(outline_crs RLIKE '{SUPPORTED}', null, outline_crs)"))
+    figures = {"basins": F.count("*"), "unusable": F.count("problem"), "unknown_crs": F.min("unknown_crs")}
+    outlines, counts = materialize_measured(outlines_in(outlines, crs) if crs else outlines, **figures)
+    outlines = outlines.drop("unknown_crs")
+    if strict_crs and counts["unknown_crs"] is not None:
+        checked_name(counts["unknown_crs"])
     if counts["unusable"]:
         logger.warning("%(unusable)d of %(basins)d basins have an unusable outline and touch no cell.", counts)
     # A literal CRS lets the optimizer drop later conversions to the same one.
@@ -84,16 +93,22 @@ def read_outlines(tables: Tables, crs: str | None = None, files: OutlineFiles |
 def read_geojson_outlines(
     spark: SparkSession, path: str, fire_id: int | None = None, id_col: str = "huc12", name_col: str = "name"
 ) -> DataFrame:
-    """Outlines from GeoJSON ``FeatureCollection`` files. A task reads a whole file; large sets should come as lines."""
-    collections = spark.read.schema(f"features array<struct<{_FEATURE}>>").json(path, multiLine=True, mode="FAILFAST")
-    return _feature_outlines(collections.select(F.inline("features")), fire_id, id_col, name_col)
+    """Outlines from GeoJSON ``FeatureCollection`` files of any size, in degrees unless a file names an EPSG ``crs``."""
+    member = F.from_json("json", f"type string, {_FEATURE}", {"mode": "FAILFAST"}).alias("member")
+    members = materialize(read_collection_members(spark, path).select("file", member)).select("file", "member.*")
+    named = members.where("type = 'name' AND NOT endswith(properties.name, 'CRS84')").groupBy("file")
+    systems = named.agg(F.regexp_replace(F.min("properties.name"), "^urn:ogc:def:crs:EPSG:.*:", "EPSG:").alias("crs"))
+    features = members.where("coalesce(type = 'Feature', geometry IS NOT NULL)")
+    placed = join_lookup(features, materialize(systems), ["file"], spread_by=["geometry"], how="left")
+    return _feature_outlines(placed, fire_id, id_col, name_col)
 
 
 def read_geojson_line_outlines(
     spark: SparkSession, path: str, fire_id: int | None = None, id_col: str = "huc12", name_col: str = "name"
 ) -> DataFrame:
     """Outlines from files with one GeoJSON ``Feature`` per line. Tasks share a file, so it may have any size."""
-    return _feature_outlines(spark.read.schema(_FEATURE).json(path, mode="FAILFAST"), fire_id, id_col, name_col)
+    features = spread(spark.read.schema(_FEATURE).json(path, mode="FAILFAST"))
+    return _feature_outlines(features.withColumn("crs", F.lit(LONLAT)), fire_id, id_col, name_col)
 
 
 def _feature_outlines(features: DataFrame, fire_id: int | None, id_col: str, name_col: str) -> DataFrame:
@@ -102,11 +117,11 @@ def _feature_outlines(features: DataFrame, fire_id: int | None, id_col: str, nam
         return F.coalesce(F.col("properties")[name], F.raise_error(absent))
 
     return parse_outlines(
-        spread(features).select(
+        features.select(
             required(id_col).alias("huc_id"),
             (required("fire_id") if fire_id is None else F.lit(fire_id)).cast("bigint").alias("fire_id"),
             F.col("properties")[name_col].alias("basin_name"),
-            F.lit(LONLAT).alias("crs"),
+            "crs",
             F.col("geometry").alias("geojson"),
         )
     )

@@ -3,6 +3,7 @@
 import numpy as np
 
 RADIUS = 6378137.0
+DEGREES = ("EPSG:4326", "EPSG:4269")
 
 
 def albers(lon, lat):
@@ -22,8 +23,8 @@ def albers(lon, lat):
     return np.array([rho * np.sin(theta), rho0 - rho * np.cos(theta)])
 
 
-def utm(lon, lat, zone):
-    flattening = 1 / 298.257223563
+def utm(lon, lat, crs):
+    zone, flattening = int(crs[-2:]), 1 / (298.257222101 if crs.startswith("EPSG:269") else 298.257223563)
     e, n = np.sqrt(flattening * (2 - flattening)), flattening / (2 - flattening)
     # Krüger's coefficients to the fifth power of the third flattening.
     alphas = (
@@ -38,18 +39,22 @@ def utm(lon, lat, zone):
     z = np.arctan2(t, np.cos(turn)) + 1j * np.arctanh(np.sin(turn) / np.sqrt(1 + t * t))
     z = z + sum(alpha * np.sin(2 * j * z) for j, alpha in enumerate(alphas, start=1))
     z = z * 0.9996 * RADIUS / (1 + n) * (1 + n**2 / 4 + n**4 / 64)
-    return np.array([500000 + z.imag, z.real])
+    return np.array([500000 + z.imag, 10_000_000 * crs.startswith("EPSG:327") + z.real])
 
 
 def from_lonlat(lon, lat, crs):
-    if crs == "EPSG:4326":
+    if crs in DEGREES:
         return np.array([lon, lat])
-    return albers(lon, lat) if crs == "EPSG:5070" else utm(lon, lat, int(crs[-2:]))
+    if crs == "EPSG:3857":
+        return RADIUS * np.array([np.radians(lon), np.log(np.tan(np.radians(45 + lat / 2)))])
+    return albers(lon, lat) if crs == "EPSG:5070" else utm(lon, lat, crs)
 
 
 def to_lonlat(x, y, crs):
-    if crs == "EPSG:4326":
+    if crs in DEGREES:
         return x, y
+    if crs == "EPSG:3857":
+        return np.degrees(x / RADIUS), 2 * np.degrees(np.arctan(np.exp(y / RADIUS))) - 90
     lon = np.full(np.shape(x), -110.0 if crs == "EPSG:5070" else 6.0 * int(crs[-2:]) - 183)
     lat = np.full(np.shape(x), 40.0)
     for _ in range(8):

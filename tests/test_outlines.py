@@ -7,6 +7,9 @@ import pytest
 
 from burnshed.operators.cover import basin_spans, span_cells
 from burnshed.plans import watersheds
+from burnshed.plans.features import loaded_outlines
+from burnshed.settings import HazardSettings
+from burnshed.sources.geojson import read_collection_members
 from burnshed.sources.tables import Tables
 from burnshed.sources.watersheds import OutlineFiles, parse_outlines, read_geojson_outlines, read_outlines
 from tests.brute.geodesy import convert
@@ -75,11 +78,11 @@ def cover(spark, shapes, grid=UNIT_GRID):
 
 def test_unusable_outlines_get_a_reason(spark):
     rows = [(repr(text), 1, None, None, text) for text in TEXTS] + [
-        ("mercator", 1, None, "EPSG:3857", polygon(f"[{RING}]"))
+        ("state_plane", 1, None, "EPSG:26945", polygon(f"[{RING}]"))
     ]
     parsed = parse_outlines(frame(spark, rows, "watersheds")).collect()
     assert {row.huc_id: row.problem for row in parsed} == {
-        "mercator": "unsupported_crs",
+        "state_plane": "unsupported_crs",
         **{repr(t): p for t, p in TEXTS.items()},
     }
     assert all((row.geometry is None) == (row.problem is not None) for row in parsed)
@@ -99,6 +102,35 @@ def test_reading_reports_unusable_outlines_and_needs_the_id(spark, tmp_path, cap
         read_outlines(Tables(spark, str(tmp_path / "bad")))
 
 
+def test_a_run_refuses_outlines_in_an_unknown_system(spark, tmp_path):
+    deliver(tmp_path, "watersheds", [("01", 1, None, "EPSG:26945", geojson([box(0, 0, 1, 1)]))])
+    with pytest.raises(ValueError, match="Unsupported CRS: EPSG:26945"):
+        loaded_outlines(Tables(spark, str(tmp_path)), HazardSettings())
+
+
+@pytest.mark.parametrize("split_bytes", [61, 1 << 20])
+def test_collections_are_cut_into_features_wherever_their_splits_fall(spark, tmp_path, split_bytes):
+    # Names made up for the test, which look like the JSON around them.
+    names = ['"}, {"type": "Feature"', "\\" * 70, '\\"{' * 25, "{{é😀", "x" * 200]
+    features = [{"properties": {"name": name}, "geometry": {"type": "Polygon"}, "type": "Feature"} for name in names]
+    collection = {"name": "{", "features": features, "bbox": [0, 0, 1, 1]}
+    (tmp_path / "all basins 100%.geojson").write_text(json.dumps(collection, ensure_ascii=False), "utf-8")
+    members = read_collection_members(spark, str(tmp_path), split_bytes).collect()
+    assert sorted((json.loads(row.json) for row in members), key=features.index) == features
+
+
+def test_a_collection_may_name_its_system_and_must_be_whole(spark, tmp_path):
+    feature = {"type": "Feature", "properties": {"huc12": "01"}, "geometry": json.loads(geojson([box(0, 0, 1, 1)]))}
+    for number, name in enumerate(("urn:ogc:def:crs:EPSG::26911", "EPSG:3857", "urn:ogc:def:crs:OGC:1.3:CRS84")):
+        text = json.dumps({"features": [feature], "crs": {"type": "name", "properties": {"name": name}}})
+        (tmp_path / f"{number}.geojson").write_text(text)
+    found = read_geojson_outlines(spark, str(tmp_path), fire_id=1).collect()
+    assert sorted(row.outline_crs for row in found) == ["EPSG:26911", "EPSG:3857", "EPSG:4326"]
+    (tmp_path / "cut.geojson").write_text(text[:60])
+    with pytest.raises(ValueError, match="cut.geojson is not a complete"):
+        read_geojson_outlines(spark, str(tmp_path), fire_id=1)
+
+
 def test_feature_collection_files(spark, tmp_path):
     features = [
         {

@@ -3,18 +3,19 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from burnshed.functions.crs import convert_coordinates, converted_points_sql
+from burnshed.functions.crs import UTM_SOUTH, convert_coordinates, converted_points_sql, utm_crs
+from burnshed.functions.grid import corner_utm_zone
 from burnshed.operators.raster import Raster
 from burnshed.operators.regrid import fill_voids, overviews, reproject, resample
 from burnshed.operators.terrain import slope
 from burnshed.plans import rasters
 from burnshed.sources.rasters import read_grids
 from burnshed.sources.tables import Tables
-from tests.brute.geodesy import convert
+from tests.brute.geodesy import DEGREES, convert
 from tests.brute.grids import Grid
 from tests.helpers import CELL, assert_near_rank, assert_same, cell_table, deliver, frame, raster, to_pandas
 
-SYSTEMS = ("EPSG:4326", "EPSG:5070", "EPSG:32610", "EPSG:32611")
+SYSTEMS = ("EPSG:4326", "EPSG:5070", "EPSG:32610", "EPSG:32611", "EPSG:4269", "EPSG:26911", "EPSG:32711", "EPSG:3857")
 
 
 def located_cells(grids, axes, name):
@@ -30,7 +31,7 @@ def patchy(seed, shape):
 
 def test_conversions_between_all_systems_are_accurate_to_a_hundredth_of_a_millimetre(spark):
     rng = np.random.default_rng(1)
-    lon, lat = rng.uniform(-126, -112, 20), rng.uniform(5, 70, 20)
+    lon, lat = rng.uniform(-126, -112, 20), rng.uniform(-45, 70, 20)
     rows = [
         (source, target, *map(float, given), *map(float, wanted))
         for source in SYSTEMS
@@ -41,7 +42,7 @@ def test_conversions_between_all_systems_are_accurate_to_a_hundredth_of_a_millim
     nested = converted_points_sql("array(struct(a AS x, b AS y))", "source", "target")
     flat = convert_coordinates(points, F.col("a"), F.col("b"), "source", "target")
     for result in map(to_pandas, (flat, points.selectExpr("*", f"inline({nested})"))):
-        unit = np.where(result.target == SYSTEMS[0], 111000, 1)
+        unit = np.where(result.target.isin(DEGREES), 111000, 1)
         metres = np.hypot(result.x - result.want_x, result.y - result.want_y) * unit
         assert metres.max() < 1e-5
         assert (metres[result.source == result.target] == 0).all()
@@ -55,11 +56,37 @@ def test_projection_origins(spark):
     assert tuple(pole) == pytest.approx((500000, 0.9996 * 10001965.729), abs=1e-3)
 
 
+def test_known_points_of_the_further_systems(spark):
+    known = [
+        ("EPSG:3857", 180.0, 85.0511287798066, 20037508.3428, 20037508.3428),
+        ("EPSG:3857", -90.0, -45.0, -10018754.1714, -5621521.4862),
+        ("EPSG:32756", 153.0, 0.0, 500000.0, 10000000.0),
+        ("EPSG:32756", 153.0, -90.0, 500000.0, 10000000 - 0.9996 * 10001965.72931),
+        # The meridian from the equator to the pole is 0.08 mm shorter on GRS 80.
+        ("EPSG:26911", -117.0, 90.0, 500000.0, 0.9996 * 10001965.72923),
+        ("EPSG:4269", -117.5, 34.25, -117.5, 34.25),
+    ]
+    points = frame(spark, known, "crs string, a double, b double, want_x double, want_y double")
+    for point in convert_coordinates(points, F.col("a"), F.col("b"), "EPSG:4326", "crs").collect():
+        assert (point.x, point.y) == pytest.approx((point.want_x, point.want_y), abs=3e-5)
+
+
+def test_each_raster_can_move_to_its_own_southern_zone(spark):
+    places = {1: (150.3, -33.7, "EPSG:32756"), 2: (-71.2, -35.1, "EPSG:32719")}
+    grids = {fire: Grid(patchy(fire, (30, 70)), "EPSG:4326", x, y, 3e-4, 3e-4) for fire, (x, y, _) in places.items()}
+    moved = reproject(raster(spark, grids), utm_crs(corner_utm_zone(), UTM_SOUTH), 30, corners_only=True)
+    expected = {fire: grid.reprojected(places[fire][2], 30) for fire, grid in grids.items()}
+    assert_same(moved.cells().select(*CELL, "value"), cell_table(expected), CELL, 0)
+    assert sorted(moved.grids.select("fire_id", "crs", "x0", "y0").collect()) == [
+        (fire, grid.crs, grid.x0, grid.y0) for fire, grid in expected.items()
+    ]
+
+
 def test_unsupported_crs_fails(spark, tmp_path):
     with pytest.raises(ValueError, match="Unsupported CRS"):
-        reproject(raster(spark, {1: Grid(np.ones((2, 2)))}), "EPSG:3857")
-    deliver(tmp_path, "raster_grids", [(1, "dem", "EPSG:3857", 0.0, 0.0, 1.0, 1.0, 1, 1, None)])
-    with pytest.raises(Exception, match="Unsupported CRS: EPSG:3857"):
+        reproject(raster(spark, {1: Grid(np.ones((2, 2)))}), "EPSG:26945")
+    deliver(tmp_path, "raster_grids", [(1, "dem", "EPSG:26945", 0.0, 0.0, 1.0, 1.0, 1, 1, None)])
+    with pytest.raises(Exception, match="Unsupported CRS: EPSG:26945"):
         read_grids(Tables(spark, str(tmp_path))).collect()
 
 

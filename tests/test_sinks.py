@@ -17,9 +17,10 @@ from burnshed.sinks.html_report import read_reports, write_reports
 from burnshed.sinks.keyed_table import KeyedTable
 from burnshed.sinks.products import FIRE_PRODUCTS
 from burnshed.sinks.publishing import is_published, publishing
-from burnshed.sinks.rasters import TileFormat, read_tile_raster, read_tiles, write_tile_pyramid
+from burnshed.sinks.rasters import TileFormat, read_tiles, write_tile_pyramid
 from burnshed.sinks.versions import current_version, new_version
 from burnshed.sources.watersheds import outlines_in, read_geoparquet_outlines
+from burnshed.sources.tiles import read_tile_raster
 from burnshed.workspace import temporary_stages
 from tests.brute.geodesy import convert
 from tests.brute.grids import Grid, severity
