@@ -51,11 +51,10 @@ class Group(NamedTuple):
 
 @dataclass(frozen=True)
 class Examples:
-    """Rows of ``huc_id``, ``features``, ``debris_flow``, ``basin_group`` and ``place``, in ``tasks`` fixed partitions."""
+    """Rows of ``huc_id``, ``features``, ``debris_flow``, ``basin_group`` and ``place``, in fixed partitions."""
 
     rows: DataFrame
     counts: LabelCounts
-    tasks: int
 
     @classmethod
     def prepare(cls, basins: DataFrame, settings: ForestSettings, grouped: bool = False) -> Examples:
@@ -75,7 +74,7 @@ class Examples:
         """The other groups, numbered as if this one had never been there. Nothing is sorted or stored for that."""
         gap = F.when(F.col("basin_group") > group.name, F.expr(group.counts.own_sql())).otherwise(0)
         others = self.rows.where(F.col("basin_group") != group.name).withColumn("place", F.col("place") - gap)
-        return Examples(others, LabelCounts(*(every - own for every, own in zip(self.counts, group.counts))), self.tasks)
+        return Examples(others, LabelCounts(*(every - own for every, own in zip(self.counts, group.counts))))
 
     def at_most(self, limit: int | None) -> Examples:
         """All examples, or ``limit`` of them at evenly spaced places, so that every label and group keeps its share."""
@@ -95,9 +94,12 @@ class Examples:
 
     @classmethod
     def _stored(cls, rows: DataFrame, counts: LabelCounts) -> Examples:
-        """Fix the rows' partitions and order: MLlib seeds its bootstrap by partition, and reruns must agree."""
-        tasks = tasks_for(sum(counts))
-        return cls(checkpoint(rows.repartition(tasks, "huc_id").sortWithinPartitions("huc_id")), counts, tasks)
+        """Fix the rows' partitions and order: MLlib seeds its bootstrap by partition, and reruns must agree.
+
+        Rows with like features take like paths through the trees, so as neighbours they find more nodes in the cache.
+        """
+        placed = rows.repartition(tasks_for(sum(counts)), "huc_id").sortWithinPartitions("features", "huc_id")
+        return cls(checkpoint(placed), counts)
 
 
 def tasks_for(examples: int) -> int:

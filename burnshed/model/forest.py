@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import logging
 import math
-from collections.abc import Sequence
 from dataclasses import asdict
 from functools import partial, reduce
 from typing import Any
@@ -29,6 +28,7 @@ logger = logging.getLogger(__name__)
 
 # MLlib spreads rows but not trees, so a forest is grown as groves of at most this many trees, side by side.
 _GROVE_TREES = 125
+_SCORES = tuple(f"_score_{fold}" for fold in range(FOLDS))
 
 
 class CalibratedForest:
@@ -54,26 +54,22 @@ class CalibratedForest:
 
     def fit_examples(self, prepared: Examples, with_importances: bool = False) -> CalibratedForest:
         """Like :meth:`fit`, for examples that several models share."""
-        spark, settings = prepared.rows.sparkSession, self.settings
-        if min(prepared.counts) < FOLDS:
-            raise ValueError(f"Training needs at least {FOLDS} basins of each label; got {prepared.counts}.")
-        drawn = prepared.at_most(settings.training_rows)
-        logger.info("Training on %s of %d basins.", drawn.counts, sum(prepared.counts))
-        examples = drawn.with_folds()
-        with temporary_stages(spark):
-            # No example is in the fold after the last, so that forest is grown on all of them.
-            parts = (examples.where(F.col("fold") != fold) for fold in range(FOLDS + with_importances))
-            forests = concurrently(spark, *(partial(_grow, part, settings) for part in parts))
+        with temporary_stages(prepared.rows.sparkSession):
+            self._train(self._drawn(prepared).with_folds().withColumn("is_wanted", F.lit(False)), with_importances)
+        return self
 
-            def held_back(fold: int) -> DataFrame:
-                scored = _with_score(examples.where(F.col("fold") == fold), forests[fold], F.col("features"), "prob")
-                return materialize(score_counts(scored, ["fold"]))
+    def fit_and_score(self, prepared: Examples, others: DataFrame | None = None) -> DataFrame:
+        """Fit, and add ``debris_flow_prob`` to the prepared rows, or else to ``others`` with the same columns.
 
-            scores = reduce(DataFrame.union, concurrently(spark, *(partial(held_back, fold) for fold in range(FOLDS))))
-            curves = sorted(fit_curves(scores, ["fold"], settings.calibration).take(FOLDS))
-        self._forests, self._curves = forests[:FOLDS], [_repeatable(row["curve"].asDict()) for row in curves]
-        self.importances = _importances(forests[FOLDS], settings) if with_importances else None
-        return self
+        The pass that calibrates a forest scores these rows too, so its trees are shipped to the executors only once.
+        """
+        drawn, wanted = self._drawn(prepared), prepared.rows if others is None else others
+        examples = drawn.with_folds().withColumn("is_wanted", F.lit(wanted is drawn.rows))
+        if wanted is not drawn.rows:
+            examples = examples.unionByName(wanted.withColumn("is_wanted", F.lit(True)), allowMissingColumns=True)
+        by_forest = (F.expr(f"max(prob) FILTER (WHERE forest = {fold}) AS {name}") for fold, name in enumerate(_SCORES))
+        scores = self._train(examples).where("is_wanted").groupBy(*wanted.drop("features").columns).agg(*by_forest)
+        return self._with_calibrated_mean(scores, "debris_flow_prob")
 
     def with_probability(
         self, basins: DataFrame, name: str = "debris_flow_prob", features: Column | None = None
@@ -82,12 +78,9 @@ class CalibratedForest:
         self.require_fitted()
         if features is None:
             features = feature_vector(basins, self.settings.features)
-        scores = [f"_score_{fold}" for fold in range(FOLDS)]
-        for forest, score in zip(self._forests, scores):
+        for forest, score in zip(self._forests, _SCORES):
             basins = _with_score(basins, forest, features, score)
-        curves = (F.from_json(F.lit(json.dumps(curve)), _curve_type(curve)) for curve in self._curves)
-        per_fold = (calibrated(self.settings.calibration, F.col(score), curve) for score, curve in zip(scores, curves))
-        return basins.withColumn(name, sum(per_fold) / FOLDS).drop(*scores)
+        return self._with_calibrated_mean(basins, name)
 
     def score(self, basins: DataFrame, threshold: float = DECISION_THRESHOLD) -> DataFrame:
         """Add ``debris_flow_prob`` and the 0/1 prediction ``debris_flow_pred``."""
@@ -119,6 +112,37 @@ class CalibratedForest:
         model._curves, model.importances = details["curves"], details["importances"]
         return model
 
+    def _drawn(self, prepared: Examples) -> Examples:
+        if min(prepared.counts) < FOLDS:
+            raise ValueError(f"Training needs at least {FOLDS} basins of each label; got {prepared.counts}.")
+        drawn = prepared.at_most(self.settings.training_rows)
+        logger.info("Training on %s of %d basins.", drawn.counts, sum(prepared.counts))
+        return drawn
+
+    def _train(self, examples: DataFrame, with_importances: bool = False) -> DataFrame:
+        """Fit on the rows with a ``fold``. Returns each ``forest``'s ``prob`` for its own fold and the wanted rows."""
+
+        def grown(fold: int) -> tuple[Forest, DataFrame | None]:
+            # No example is in the fold after the last, so that forest is grown on all of them.
+            forest = _grow(examples.where(F.col("fold") != fold), self.settings)
+            rows = examples.where(f"is_wanted OR fold = {fold}").withColumn("forest", F.lit(fold))
+            return forest, _with_score(rows, forest, F.col("features"), "prob") if fold < FOLDS else None
+
+        jobs = (partial(grown, fold) for fold in range(FOLDS + with_importances))
+        forests, scored = zip(*concurrently(examples.sparkSession, *jobs))
+        scores = materialize(reduce(DataFrame.union, scored[:FOLDS]).drop("features"))
+        with temporary_stages(examples.sparkSession):
+            counts = score_counts(scores.where("fold = forest"), ["fold"])
+            curves = sorted(fit_curves(counts, ["fold"], self.settings.calibration).take(FOLDS))
+        self._forests, self._curves = list(forests[:FOLDS]), [_repeatable(row["curve"].asDict()) for row in curves]
+        self.importances = _importances(forests[FOLDS], self.settings) if with_importances else None
+        return scores
+
+    def _with_calibrated_mean(self, scored: DataFrame, name: str) -> DataFrame:
+        curves = (F.from_json(F.lit(json.dumps(curve)), _curve_type(curve)) for curve in self._curves)
+        per_fold = (calibrated(self.settings.calibration, F.col(score), curve) for score, curve in zip(_SCORES, curves))
+        return scored.withColumn(name, sum(per_fold) / FOLDS).drop(*_SCORES)
+
 
 def gini_importances(basins: DataFrame, settings: ForestSettings = ForestSettings()) -> dict[str, float]:
     """Each feature's share of the Gini decrease in one uncalibrated forest on all labelled basins, greatest first."""

@@ -51,21 +51,23 @@ def held_out_predictions(
     spark, folder = basins.sparkSession, fresh_folder(basins.sparkSession, "held-out")
     columns = "huc_id string, fold_group string, debris_flow int, debris_flow_prob double"
 
-    def predict(number: int, held_out: Group) -> None:
+    def predict(held_out: Group) -> DataFrame:
         others, tested = examples.without(held_out), examples.rows.where(F.col("basin_group") == held_out.name)
         if min(others.counts) < FOLDS:
             mean_label = others.counts.positives / sum(others.counts) if any(others.counts) else 0.5
             scored = tested.withColumn("debris_flow_prob", F.lit(mean_label))
         else:
-            scored = CalibratedForest(settings).fit_examples(others).with_probability(tested, features=F.col("features"))
-        scored.withColumnRenamed("basin_group", "fold_group").to(StructType.fromDDL(columns)).write.parquet(
-            f"{folder}/{number}"
-        )
+            scored = CalibratedForest(settings).fit_and_score(others, tested)
+        return scored.withColumnRenamed("basin_group", "fold_group").to(StructType.fromDDL(columns))
+
+    def write(number: int, held_out: Group) -> None:
+        with temporary_stages(spark):
+            predict(held_out).write.parquet(f"{folder}/{number}")
 
     make_folder(spark, folder)
     with temporary_stages(spark):
         examples = Examples.prepare(_with_group(basins, group), settings, grouped=True)
-    folds = (partial(predict, *numbered) for numbered in enumerate(examples.groups()))
+    folds = (partial(write, *numbered) for numbered in enumerate(examples.groups()))
     keep_running(spark, folds, lambda: folds_in_flight(sum(examples.counts), settings, *_capacity(spark)))
     predicted = spark.read.schema(columns).parquet(folder, recursiveFileLookup=True)
     return predicted.withColumn("debris_flow_pred", prediction(F.col("debris_flow_prob")))
@@ -77,7 +79,8 @@ def folds_in_flight(examples: int, settings: ForestSettings, cores: int, driver_
     Only the trees limit that: those of all running folds must fit into half the memory of Spark's driver.
     """
     nodes = FOLDS * settings.trees * min(2 ** (settings.max_depth + 1), 2 * examples // settings.min_leaf_rows + 1)
-    return max(min(math.ceil(cores / tasks_per_fit(examples, settings)) + 1, driver_bytes // 2 // (nodes * _NODE_BYTES)), 1)
+    wanted = math.ceil(cores / tasks_per_fit(examples, settings)) + 1
+    return max(min(wanted, driver_bytes // 2 // (nodes * _NODE_BYTES)), 1)
 
 
 def pooled_cases(predictions: DataFrame) -> DataFrame:

@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burnshed.model import features, validation
+from burnshed.model.examples import Examples
 from burnshed.model.forest import CalibratedForest, gini_importances
 from burnshed.model.per_fire import leave_one_basin_out, per_fire_probabilities
 from burnshed.model.settings import ForestSettings
 from burnshed.operators import metrics
-from burnshed.operators.outcomes import with_labels
+from burnshed.operators.outcomes import prediction, with_labels
 from burnshed.operators.partitioning import side_by_side, spread
 from burnshed.sinks.publishing import publishing
 from burnshed.sources.basins import read_past_basins
@@ -158,6 +159,7 @@ def saved_archive_model(tables: Tables, settings: ForestSettings = ForestSetting
 
 
 def _train_and_score(tables: Tables, settings: ForestSettings) -> DataFrame:
-    basins = labelled_archive(tables)
-    scored = CalibratedForest(settings).fit(basins, with_importances=False).score(basins)
-    return scored.select("huc_id", "debris_flow", "debris_flow_prob", "debris_flow_pred")
+    with temporary_stages(tables.spark):
+        examples = Examples.prepare(labelled_archive(tables), settings)
+    scored = CalibratedForest(settings).fit_and_score(examples).select("huc_id", "debris_flow", "debris_flow_prob")
+    return scored.withColumn("debris_flow_pred", prediction(F.col("debris_flow_prob")))

@@ -119,6 +119,12 @@ def test_a_bound_on_the_training_rows_keeps_the_shares_and_scores_all(training,
     assert len(scored) == 400 and roc_area(scored.debris_flow, scored.debris_flow_prob) >= 0.85
 
 
+def test_scoring_while_fitting_gives_the_scores_of_the_fitted_model(model, training):
+    scored = CalibratedForest(SMALL).fit_and_score(Examples.prepare(training, SMALL))
+    columns = ["huc_id", "debris_flow", "debris_flow_prob"]
+    assert_same(scored.select(columns), model.score(training).select(columns), ["huc_id"], 0)
+
+
 def test_groves_make_up_one_forest_of_distinct_trees(spark, training, unseen, tmp_path, monkeypatch):
     monkeypatch.setattr("burnshed.model.forest._GROVE_TREES", 11)
     fitted = CalibratedForest(replace(SMALL, trees=31)).fit(training, with_importances=False)
@@ -137,11 +143,11 @@ def test_model_generalizes_and_finds_the_signal(model, unseen):
 def test_importances_are_those_of_gini_splits(spark):
     rows = [(*row[:-1], int(row[2] > 0 and row[3] > -0.3)) for row in basin_rows(400, 9)]
     basins, settings = frame(spark, rows, BASINS), replace(SMALL, trees=1, max_depth=12, min_leaf_rows=1)
-    examples = as_examples(basins, settings.features).withColumn("features", array_to_vector("features"))
+    examples = as_examples(basins, settings.features).repartition(2, "huc_id").sortWithinPartitions("features")
     classifier = RandomForestClassifier(
         labelCol="debris_flow", impurity="gini", numTrees=1, maxDepth=12, featureSubsetStrategy="2", seed=settings.seed
     )
-    shares = classifier.fit(examples.repartition(2, "huc_id").sortWithinPartitions("huc_id")).featureImportances
+    shares = classifier.fit(examples.withColumn("features", array_to_vector("features"))).featureImportances
     assert gini_importances(basins, settings) == pytest.approx(dict(zip(settings.features, shares.toArray())), abs=0.01)
 
 
