@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from burnshed.functions.burn import STANDARD_RANGES, ClassRanges, is_burned, is_severe, nbr, severity_code
@@ -98,9 +98,14 @@ def burn_map(
     tiles: DataFrame, grids: DataFrame, ranges: ClassRanges = STANDARD_RANGES, scale: float = DNBR_SCALE
 ) -> DataFrame:
     """``dnbr`` and ``severity_code`` of the cells that all four bands cover, on the ``pre_nir`` grid."""
+    return classified_cells(aligned_bands(tiles, grids, BANDS), ranges, scale)
+
+
+def classified_cells(bands: DataFrame, ranges: ClassRanges = STANDARD_RANGES, scale: float = DNBR_SCALE) -> DataFrame:
+    """``dnbr`` and ``severity_code`` of cells that have a column for each of the four bands."""
     pre_nir, pre_swir, post_nir, post_swir = map(F.col, BANDS)
     dnbr = (nbr(pre_nir, pre_swir) - nbr(post_nir, post_swir)) * scale
-    cells = aligned_bands(tiles, grids, BANDS).select("fire_id", "row_idx", "col_idx", dnbr.alias("dnbr"))
+    cells = bands.select("fire_id", "row_idx", "col_idx", dnbr.alias("dnbr"))
     return cells.withColumn("severity_code", severity_code(F.col("dnbr"), ranges))
 
 
@@ -128,26 +133,59 @@ def severity_areas(burn: Raster, schemes: Mapping[str, ClassRanges]) -> DataFram
 
 def basin_burn_stats(burn: Raster, outlines: DataFrame, ranges: ClassRanges = STANDARD_RANGES) -> DataFrame:
     """dNBR statistics, severity shares and burned area of each basin that touches a valid cell."""
-    return span_burn_stats(burn, basin_spans(outlines, burn.grids), ranges)
+    tiles = burn.tiles().with_columns({"cell_area": cell_area_km2()})
+    cells = tiles.positions_in(basin_spans(outlines, burn.grids)).withColumn("dnbr", F.expr(tiles.neighbour_sql()))
+    return burn_stats(burn_moments(cells, ["huc_id", "fire_id"], ranges))
 
 
-def span_burn_stats(burn: Raster, spans: DataFrame, ranges: ClassRanges = STANDARD_RANGES) -> DataFrame:
-    """:func:`basin_burn_stats` for basins whose spans are known. Shares are of all valid cells."""
-    tiles = burn.tiles().with_columns({"cell_area": cell_area_km2()})
-    code, valid = F.col("code"), F.count("*")
+def burn_moments(cells: DataFrame, keys: Sequence[str], ranges: ClassRanges = STANDARD_RANGES) -> DataFrame:
+    """Sum up the valid ``dnbr`` of cells with a ``cell_area`` in figures that can be merged with others.
+
+    ``squares`` adds up the squared deviations from the mean.
+    """
     return (
-        tiles.positions_in(spans)
-        .selectExpr("huc_id", "fire_id", "cell_area", f"{tiles.neighbour_sql()} AS dnbr")
-        .where("dnbr IS NOT NULL")
+        cells.where("dnbr IS NOT NULL")
         .withColumn("code", severity_code(F.col("dnbr"), ranges))
-        .groupBy("huc_id", "fire_id")
+        .groupBy(*keys)
         .agg(
-            valid.alias("valid_cells"),
+            F.count("*").alias("valid_cells"),
             F.avg("dnbr").alias("mean_dnbr"),
-            F.stddev_pop("dnbr").alias("std_dnbr"),
+            (F.var_pop("dnbr") * F.count("*")).alias("squares"),
             F.max("dnbr").alias("max_dnbr"),
-            (100 * F.count_if(is_severe(code)) / valid).alias("pct_high_severity"),
-            (100 * F.count_if(~is_burned(code)) / valid).alias("pct_unburned"),
-            (F.count_if(is_burned(code)) * F.max("cell_area")).alias("burn_area_km2"),
+            F.max("cell_area").alias("cell_area"),
+            F.count_if(is_severe(F.col("code"))).alias("severe_cells"),
+            F.count_if(is_burned(F.col("code"))).alias("burned_cells"),
         )
     )
+
+
+def merged_burn_moments(moments: DataFrame, *further: Column) -> DataFrame:
+    """Merge the moments of each basin's disjoint parts (Chan, Golub and LeVeque 1983), with ``further`` aggregates."""
+    basin = Window.partitionBy("huc_id", "fire_id")
+    mean = F.expr("sum(valid_cells * mean_dnbr)").over(basin) / F.sum("valid_cells").over(basin)
+    return (
+        moments.withColumn("mean", mean)
+        .groupBy("huc_id", "fire_id")
+        .agg(
+            F.max("mean").alias("mean_dnbr"),
+            F.expr("sum(squares + valid_cells * pow(mean_dnbr - mean, 2)) AS squares"),
+            *(F.max(name).alias(name) for name in ("max_dnbr", "cell_area")),
+            *(F.sum(name).alias(name) for name in ("valid_cells", "severe_cells", "burned_cells")),
+            *further,
+        )
+    )
+
+
+def burn_stats(moments: DataFrame) -> DataFrame:
+    """The statistics that follow from each basin's moments. Shares are of all valid cells."""
+    return moments.selectExpr(
+        "huc_id",
+        "fire_id",
+        "valid_cells",
+        "mean_dnbr",
+        "sqrt(squares / valid_cells) AS std_dnbr",
+        "max_dnbr",
+        "100 * severe_cells / valid_cells AS pct_high_severity",
+        "100 * (valid_cells - burned_cells) / valid_cells AS pct_unburned",
+        "burned_cells * cell_area AS burn_area_km2",
+    )

@@ -39,19 +39,29 @@ _TERMS_PER_STEP = 24
 
 def pack_days(readings: DataFrame) -> DataFrame:
     """One row per point and ``day``, with 24 ``hours``: null where absent, NaN where listed without a reading."""
-    slots = ", ".join(f"max(mm) FILTER (WHERE hour = {hour})" for hour in range(HOURS_PER_DAY))
+    return _by_day_and_hour(readings).groupBy(*POINT, "day").agg(_hours_from(0).alias("hours"))
+
+
+def pack_days_with_eves(readings: DataFrame) -> DataFrame:
+    """:func:`pack_days` with the hours of the day before as ``eve``, so that a row gives its 24-hour totals alone.
+
+    This is a single aggregation, which a stream can keep as its state.
+    """
+    twice = _by_day_and_hour(readings).selectExpr("*", "explode(array(0, 1)) AS ahead")
     return (
-        readings.select(
-            *POINT,
-            day_number("valid_time").alias("day"),
-            F.hour("valid_time").alias("hour"),
-            F.coalesce("precip_mm_h", F.lit(math.nan)).alias("mm"),
-        )
+        twice.selectExpr(*POINT, "day + ahead AS day", f"hour - ahead * {HOURS_PER_DAY} AS hour", "mm")
         .groupBy(*POINT, "day")
-        .agg(F.expr(f"array({slots}) AS hours"))
+        .agg(_hours_from(0).alias("hours"), _hours_from(-HOURS_PER_DAY).alias("eve"))
+        .where("array_max(hours) IS NOT NULL")
     )
 
 
+def totals_since_eve(days: DataFrame) -> DataFrame:
+    """``accum_24h_mm`` at every listed ``hour`` of the result of :func:`pack_days_with_eves`."""
+    recent = days.selectExpr("* EXCEPT (eve)", "reverse(transform(eve || hours, mm -> nanvl(mm, null))) AS recent")
+    return _with_totals(_listed_hours(recent), [TRIGGER_WINDOW_H])
+
+
 def hourly_totals(
     days: DataFrame, windows: Sequence[int] = WINDOWS_H, series: Sequence[str] = POINT, wanted: Column | None = None
 ) -> DataFrame:
@@ -244,6 +254,20 @@ def lead_in_days(windows: Sequence[int]) -> int:
     return math.ceil((max(windows) - 1) / HOURS_PER_DAY)
 
 
+def _by_day_and_hour(readings: DataFrame) -> DataFrame:
+    return readings.select(
+        *POINT,
+        day_number("valid_time").alias("day"),
+        F.hour("valid_time").alias("hour"),
+        F.coalesce("precip_mm_h", F.lit(math.nan)).alias("mm"),
+    )
+
+
+def _hours_from(first: int) -> Column:
+    slots = ", ".join(f"max(mm) FILTER (WHERE hour = {hour})" for hour in range(first, first + HOURS_PER_DAY))
+    return F.expr(f"array({slots})")
+
+
 def _with_recent(days: DataFrame, windows: Sequence[int], series: Sequence[str]) -> DataFrame:
     """Add ``recent``: the readings from the end of the day backward, as far as any window reaches; null if missing."""
     back = lead_in_days(windows)

@@ -9,7 +9,7 @@ from burnshed.operators.partitioning import join_lookup
 from burnshed.operators.rain import EVENT_SERIES, POINT, basin_rain_stats, event_days, pack_days
 from burnshed.plans.features import basin_features, loaded_outlines, loaded_points
 from burnshed.settings import HazardSettings
-from burnshed.sinks.keyed_table import DEFAULT_BUCKETS, KeyedTable
+from burnshed.sinks.editions import FireEditions
 from burnshed.sinks.publishing import publishing
 from burnshed.sinks.rain_store import RainStore
 from burnshed.sources.basins import read_provider_probs
@@ -21,15 +21,9 @@ from burnshed.workspace import concurrently, fresh_folder, materialize, temporar
 class HazardStore:
     """The scored ``basins``, with the stored ``rain`` and the weather points of each basin that a refresh needs."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        settings: HazardSettings = HazardSettings(),
-        buckets: int = DEFAULT_BUCKETS,
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, settings: HazardSettings = HazardSettings()) -> None:
         self.spark, self.settings = spark, settings
-        self.basins = KeyedTable.bucketed(spark, f"{path}/basins", ["fire_id", "huc_id"], buckets, by=["fire_id"])
+        self.basins = FireEditions(spark, f"{path}/basins")
         self.rain = RainStore(spark, f"{path}/rain")
         self._path = path
 
@@ -53,20 +47,22 @@ class HazardStore:
     def correct_rain(self, revisions: DataFrame) -> None:
         """Merge corrections and rescore the fires they reach. After a stop, call it again with the same corrections.
 
-        Scores are scaled within a fire, so all basins of such a fire are rescored, and no others.
+        Scores are scaled within a fire, so all basins of such a fire are rescored and written, and no others.
         """
         points = self.spark.read.parquet(f"{self._path}/points")
         corrected = event_days(pack_days(revisions), points).select(*EVENT_SERIES).distinct()
         reached = join_lookup(points, corrected, EVENT_SERIES, spread_by=["huc_id"]).select("fire_id").distinct()
         fires, _ = concurrently(self.spark, lambda: materialize(reached), lambda: self.rain.correct(revisions))
+        if fires.isEmpty():
+            return
         points = materialize(join_lookup(points, fires, ["fire_id"], spread_by=["huc_id"]))
-        basins = join_lookup(self.basins.read_around(fires), fires, ["fire_id"], spread_by=["huc_id"])
+        basins = materialize(self.basins.read(fires))
         nearby = self.rain.read().where(event_extent(points).covers_readings())
         readings = nearby.join(points.select(*POINT).distinct(), list(POINT), "left_semi")
         rain = basin_rain_stats(
             pack_days(readings), basins, points, self.settings.rain_windows_h, self.settings.rain_trigger_mm
         )
-        self.basins.upsert(self._scored(basins.drop(*rain.drop("huc_id").columns).join(rain, "huc_id")))
+        self.basins.replace_fires(self._scored(basins.drop(*rain.drop("huc_id").columns).join(rain, "huc_id")))
 
     def changes(self, *features: str) -> DataFrame:
         """Each basin with some of its features, its rain flag, and its score and tier before any correction and now."""
@@ -89,11 +85,9 @@ def hazard_refresh_revised_rain(
     return store.changes("max_accum_24h_mm")
 
 
-def supplied_hazard_store(
-    tables: Tables, path: str, settings: HazardSettings, buckets: int = DEFAULT_BUCKETS
-) -> HazardStore:
+def supplied_hazard_store(tables: Tables, path: str, settings: HazardSettings) -> HazardStore:
     """The store under ``path``, built with the default provider's probabilities if it is not there yet."""
-    store = HazardStore(tables.spark, path, settings, buckets)
+    store = HazardStore(tables.spark, path, settings)
     if not store.basins.exists():
         with temporary_stages(tables.spark):
             store.build(tables, read_provider_probs(tables))

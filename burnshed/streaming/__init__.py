@@ -1,8 +1,7 @@
 """Structured Streaming jobs that keep stored tables current as files arrive.
 
-Deliveries may be repeated, or late without any bound, so no watermark could be right. What a job
-must remember therefore lies in Parquet tables and not in executor memory. Each batch reads only the
-partitions it touches and recomputes only the keys it changes, with the same operators as the batch
-jobs. All of these writes can be repeated safely, so a job that is started again with the same
-``output_dir`` resumes from its checkpoint with nothing lost or counted twice.
+Deliveries may be repeated, or late without any bound, so no watermark could be right and no state is ever dropped.
+State is therefore keyed finely, by day or by block of cells, and lies in RocksDB and not on the heap: a batch reads
+only the keys that it touches, however long the history. All writes to the stored tables can be repeated safely, so a
+job that is started again with the same ``output_dir`` resumes from its checkpoint with nothing lost or counted twice.
 """

@@ -36,7 +36,7 @@ def stream_basin_scoring(
     arriving = deal(tables.stream("past_basins", stream.files_per_batch))
     scores = CalibratedForest.load(spark, model_path).score(arriving)
     scores = scores.select("huc_id", "fire_id", "debris_flow_prob", "debris_flow_pred")
-    run_stream(scores.writeStream.format("parquet").option("path", f"{output_dir}/scores"), output_dir, stream)
+    run_stream(spark, scores.writeStream.format("parquet").option("path", f"{output_dir}/scores"), output_dir, stream)
     return spark.read.schema(scores.schema).parquet(f"{output_dir}/scores")
 
 

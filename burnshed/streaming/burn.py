@@ -2,87 +2,95 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from burnshed.operators.burn import BAND_TILE_SIZE, BANDS, band_placements, burn_map, span_burn_stats
+from burnshed.functions.grid import cell_area_km2
+from burnshed.operators.burn import (
+    BANDS,
+    burn_moments,
+    burn_stats,
+    cells_on_base_grid,
+    classified_cells,
+    merged_burn_moments,
+)
 from burnshed.operators.cover import basin_spans
-from burnshed.operators.partitioning import join_lookup
-from burnshed.operators.raster import CELL, STRIP_WIDTH, TILE_SIZE, Raster, pack_strips
+from burnshed.operators.partitioning import broadcast_if_small
+from burnshed.operators.raster import valid_value_sql
 from burnshed.sinks.keyed_table import KeyedTable
 from burnshed.sources.rasters import read_grids
 from burnshed.sources.tables import Tables
 from burnshed.sources.watersheds import read_outlines
-from burnshed.streaming.runner import StreamSettings, maintain
+from burnshed.streaming.blocks import BLOCK, BLOCK_SIZE, as_tiles, completed_blocks
+from burnshed.streaming.runner import StreamSettings, maintain_from_state, run_stream
 from burnshed.workspace import fresh_folder, materialize
 
-_STRIP = ["fire_id", "row_idx", "first_col"]
-
-# Cells that lie in one square block of this side are stored, and recomputed, together.
-_BLOCK_SIZE = 256
-_BLOCK = ["fire_id", "block_row", "block_col"]
-
 
 def stream_burn_basin_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, stream: StreamSettings = StreamSettings()
 ) -> DataFrame:
-    """Keep each basin's burn statistics current while the blocks of its burn map are still arriving."""
+    """Keep each basin's burn statistics current while the blocks of its burn map are still arriving.
+
+    The state lets every cell through once. A batch sums up its new cells by basin and block, and merges these moments
+    into the basin's stored ones, so no earlier cell is ever read again.
+    """
     tables, output_dir = Tables(spark, data_dir), output_dir or fresh_folder(spark, "burn-stream")
-    grids = read_grids(tables, "dnbr")
-    spans = materialize(basin_spans(read_outlines(tables), grids))
-    block = ["fire_id", f"row_idx div {_BLOCK_SIZE}", f"first_col div {_BLOCK_SIZE}"]
-    strips = KeyedTable.bucketed(spark, f"{output_dir}/strips", _STRIP, stream.buckets, by=block)
+    spans = _spans_by_block(read_outlines(tables), read_grids(tables, "dnbr"))
     stats = KeyedTable.bucketed(spark, f"{output_dir}/stats", ["huc_id"], stream.buckets)
 
-    def tiles_under(pieces: DataFrame, last_col: str, *kept: str) -> DataFrame:
-        columns = f"explode(sequence(first_col div {TILE_SIZE}, {last_col} div {TILE_SIZE})) AS tile_col"
-        return pieces.selectExpr(*kept, "fire_id", f"row_idx div {TILE_SIZE} AS tile_row", columns).distinct()
-
-    basin_tiles = materialize(tiles_under(spans, "last_col", "huc_id"))
+    def absorb(blocks: DataFrame) -> None:
+        cells = as_tiles(blocks).positions_in(_within_blocks(spans, blocks).drop("tile_row", "tile_col"))
+        cells = cells.withColumn("dnbr", F.expr(f"double({valid_value_sql('dnbr[slot]')})"))
+        by_block = burn_moments(cells, ["huc_id", *BLOCK, "batch"])
+        stats.merge(merged_burn_moments(by_block, F.max("batch").alias("batch")), _merged_once)
 
-    def absorb(batch: DataFrame) -> None:
-        # Strips are only ever appended. Taking the greatest value of each cell makes repeated ones harmless.
-        arrived = materialize(pack_strips(batch, "dnbr"))
-        strips.append(arrived)
-        tiles = tiles_under(arrived, "first_col")
-        basins = basin_tiles.join(tiles, tiles.columns, "left_semi").select("huc_id").distinct()
-        changed = materialize(join_lookup(spans, basins, ["huc_id"], spread_by=["row_idx"]))
-
-        starts = f"explode(sequence(first_col - first_col % {STRIP_WIDTH}, last_col, {STRIP_WIDTH})) AS first_col"
-        needed = changed.selectExpr("fire_id", "row_idx", starts)
-        parts = strips.read_around(needed).join(needed.hint("merge"), _STRIP, "left_semi")
-        values = F.array(*(F.expr(f"max(values[{slot}])") for slot in range(STRIP_WIDTH))).alias("values")
-        stats.upsert(span_burn_stats(Raster.from_strips(parts.groupBy(*_STRIP).agg(values), grids), changed))
-
-    return maintain(stats, tables, "burn_cells", absorb, output_dir, stream)
+    arriving = tables.stream("burn_cells", stream.files_per_batch).selectExpr("*", "'dnbr' AS layer", "dnbr AS value")
+    changes = completed_blocks(arriving, ["dnbr"])
+    return burn_stats(maintain_from_state(stats, changes, "append", absorb, output_dir, stream))
 
 
 def stream_band_dnbr(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, stream: StreamSettings = StreamSettings()
 ) -> DataFrame:
-    """Append each cell's dNBR and severity class to a stored table as soon as all four of its bands are in."""
+    """Append each cell's dNBR and severity class to a stored table as soon as all four of its bands are in.
+
+    Bands wait for one another in the state, and Spark's file sink writes each batch once. The table is never read.
+    """
     tables, output_dir = Tables(spark, data_dir), output_dir or fresh_folder(spark, "band-stream")
-    grids = read_grids(tables, *BANDS)
-    tile = (*_BLOCK, "layer", "tile_row", "tile_col")
-    tiles = KeyedTable.bucketed(spark, f"{output_dir}/tiles", tile, stream.buckets, by=_BLOCK)
-    block = ["fire_id", f"row_idx div {_BLOCK_SIZE}", f"col_idx div {_BLOCK_SIZE}"]
-    cells = KeyedTable.bucketed(spark, f"{output_dir}/cells", CELL, stream.buckets, by=block)
-
-    def blocks_reached(axis: str) -> str:
-        """The blocks of the base grid from a tile's first to its last row, or column."""
-        first, last = (
-            f"floor(rint({axis}_shift + ({BAND_TILE_SIZE}L * tile_{axis} + {offset}) * {axis}_step) / {_BLOCK_SIZE})"
-            for offset in (0, BAND_TILE_SIZE - 1)
-        )
-        return f"explode(sequence({first}, {last})) AS block_{axis}"
-
-    def absorb(batch: DataFrame) -> None:
-        placed = join_lookup(
-            batch, band_placements(grids, BANDS), ["fire_id", "layer"], spread_by=["tile_row", "tile_col"]
-        )
-        arrived = placed.selectExpr("*", blocks_reached("row")).selectExpr("*", blocks_reached("col"))
-        arrived = materialize(arrived.select(*tile, "pixels").dropDuplicates(list(tile)))
-        tiles.insert_new(arrived)
-        cells.insert_new(burn_map(tiles.read_around(arrived).join(arrived, _BLOCK, "left_semi"), grids))
-
-    return maintain(cells, tables, "band_tiles", absorb, output_dir, stream)
+    tiles = tables.stream("band_tiles", stream.files_per_batch)
+    arriving = cells_on_base_grid(tiles, read_grids(tables, *BANDS), BANDS)
+    positions = as_tiles(completed_blocks(arriving, BANDS)).positions()
+    bands = positions.withColumns({band: F.expr(f"nanvl(double({band}[slot]), null)") for band in BANDS})
+    cells = classified_cells(bands.dropna(subset=BANDS))
+    run_stream(spark, cells.writeStream.format("parquet").option("path", f"{output_dir}/cells"), output_dir, stream)
+    return spark.read.schema(cells.schema).parquet(f"{output_dir}/cells")
+
+
+def _spans_by_block(outlines: DataFrame, grids: DataFrame) -> DataFrame:
+    """The basins' spans cut at the borders of blocks, stored in the order of the blocks so that readers can skip."""
+    spans = basin_spans(outlines, grids.withColumn("cell_area", cell_area_km2()), ["nodata", "cell_area"])
+    pieces = spans.selectExpr(
+        "*",
+        f"int(row_idx div {BLOCK_SIZE}) AS tile_row",
+        f"explode(sequence(int(first_col div {BLOCK_SIZE}), int(last_col div {BLOCK_SIZE}))) AS tile_col",
+    ).selectExpr(
+        "* EXCEPT (box_cells, first_col, last_col)",
+        f"greatest(first_col, tile_col * {BLOCK_SIZE}) AS first_col",
+        f"least(last_col, tile_col * {BLOCK_SIZE} + {BLOCK_SIZE - 1}) AS last_col",
+    )
+    return materialize(pieces.orderBy(*BLOCK))
+
+
+def _within_blocks(spans: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The spans in some blocks. The blocks' ranges of fires, rows and columns reach the scan."""
+    ranges = blocks.agg(*(F.array(F.min(name), F.max(name)) for name in BLOCK)).first()
+    for name, (low, high) in zip(BLOCK, ranges):
+        spans = spans.where(F.col(name).between(low, high))
+    return spans.join(broadcast_if_small(blocks.select(*BLOCK)), list(BLOCK), "left_semi")
+
+
+def _merged_once(moments: DataFrame) -> DataFrame:
+    """Merge stored and new moments, unless the stored ones name the same ``batch`` and so include the new already."""
+    fuller_first = Window.partitionBy("huc_id", "fire_id", "batch").orderBy(F.desc("valid_cells"))
+    distinct = moments.repartition("huc_id").withColumn("place", F.row_number().over(fuller_first)).where("place = 1")
+    return merged_burn_moments(distinct, F.max("batch").alias("batch"))

@@ -2,59 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burnshed.functions.clock import HOURS_PER_DAY, hour_timestamp
-from burnshed.operators.partitioning import join_lookup
-from burnshed.operators.rain import (
-    EVENT_SERIES,
-    POINT,
-    TRIGGER_MM,
-    TRIGGER_WINDOW_H,
-    WINDOWS_H,
-    event_days,
-    event_points,
-    hourly_totals,
-    lead_in_days,
-    pack_days,
-    peak_columns,
-)
+from burnshed.operators.rain import POINT, WINDOWS_H, hourly_totals, lead_in_days, pack_days, peak_columns
 from burnshed.plans.refresh import supplied_hazard_store
 from burnshed.settings import HazardSettings
 from burnshed.sinks.keyed_table import KeyedTable
 from burnshed.sinks.rain_store import RainStore
 from burnshed.sources.rain import in_millimetres
 from burnshed.sources.tables import Tables
-from burnshed.sources.watersheds import read_outlines
 from burnshed.streaming.runner import StreamSettings, maintain
 from burnshed.workspace import fresh_folder, materialize
 
-_BY_DAY = ("rain_date", "date_from_unix_date(day)")
+BY_DAY = ("rain_date", "date_from_unix_date(day)")
 
 
 class DailyDigest:
-    """Remembers all readings, and keeps a digest of the trailing totals per series and day.
+    """Remembers all readings, and keeps a digest of the trailing totals per point and day.
 
-    A digest row has the day's peaks, its ``latest`` hour and total, and the ``wet_hours`` whose 24-hour
-    total reached the trigger. A reading, however late, changes only the few days that its windows
-    reach, so only those are recomputed and rewritten. With ``points``, series are cut to the event windows.
-    With ``wet_only``, a day gets a digest only once it has had a wet hour.
+    A digest row has the day's peaks, and its ``latest`` hour and total. A reading, however late, changes only the few
+    days that its windows reach, so only those are recomputed and rewritten.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        windows: tuple[int, ...] = (TRIGGER_WINDOW_H,),
-        trigger_mm: float = TRIGGER_MM,
-        points: DataFrame | None = None,
-        wet_only: bool = False,
-    ) -> None:
-        self.windows, self.trigger_mm, self.points, self.wet_only = windows, trigger_mm, points, wet_only
-        self.series = POINT if points is None else EVENT_SERIES
-        self.days = KeyedTable(spark, f"{folder}/days", (*POINT, "day"), *_BY_DAY)
-        self.digests = KeyedTable(spark, f"{folder}/digests", (*self.series, "day"), *_BY_DAY)
+    def __init__(self, spark: SparkSession, folder: str, windows: tuple[int, ...]) -> None:
+        self.windows = windows
+        self.days = KeyedTable(spark, f"{folder}/days", (*POINT, "day"), *BY_DAY)
+        self.digests = KeyedTable(spark, f"{folder}/digests", (*POINT, "day"), *BY_DAY)
 
     def absorb(self, weather: DataFrame) -> DataFrame:
         """Take in a batch of weather rows, and return the digests that it changed."""
@@ -69,23 +44,9 @@ class DailyDigest:
             .agg(F.expr("max(later) >= 0 AS is_changed"))
         )
         days = self.days.read_around(nearby).join(nearby.hint("merge"), [*POINT, "day"])
-        if self.points is not None:
-            days = event_days(days, self.points)
-        hour = F.struct("hour_no", F.col("accum_24h_mm").alias("total"))
-        digests = (
-            hourly_totals(days, self.windows, self.series, wanted=F.col("is_changed"))
-            .groupBy(*self.series, "day")
-            .agg(
-                *peak_columns(self.windows),
-                F.max(hour).alias("latest"),
-                F.collect_list(F.when(F.col("accum_24h_mm") >= self.trigger_mm, hour)).alias("wet_hours"),
-            )
-        )
-        digests = materialize(digests)
-        if self.wet_only:
-            known = self.digests.read_around(digests) if self.digests.exists() else digests.limit(0)
-            dried = digests.where("size(wet_hours) = 0").join(known, list(self.digests.keys), "left_semi")
-            digests = materialize(digests.where("size(wet_hours) > 0").unionByName(dried))
+        latest = F.max(F.struct("hour_no", F.col("accum_24h_mm").alias("total"))).alias("latest")
+        totals = hourly_totals(days, self.windows, wanted=F.col("is_changed"))
+        digests = materialize(totals.groupBy(*POINT, "day").agg(*peak_columns(self.windows), latest))
         self.digests.upsert(digests)
         return digests
 
@@ -157,76 +118,6 @@ def stream_rain_peaks(
     )
 
 
-def stream_rain_exceedance_spells(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    stream: StreamSettings = StreamSettings(),
-    trigger_mm: float = TRIGGER_MM,
-) -> DataFrame:
-    """Keep a table of the unbroken spells in which a point's 24-hour rain stays at the trigger or above."""
-    output_dir = output_dir or fresh_folder(spark, "rain-spells")
-    digest = DailyDigest(spark, output_dir, trigger_mm=trigger_mm, wet_only=True)
-    spells = KeyedTable(spark, f"{output_dir}/spells", (*POINT, "spell_start"), "start_date", "date(spell_start)")
-
-    def absorb(batch: DataFrame) -> None:
-        changed = digest.absorb(batch)
-        # Within a run of consecutive hours, the hour and its rank rise in step.
-        run = F.col("hour_no") - F.row_number().over(Window.partitionBy(*POINT).orderBy("hour_no"))
-        current = (
-            digest.of(changed)
-            .select(*POINT, F.inline("wet_hours"))
-            .withColumn("run", run)
-            .groupBy(*POINT, "run")
-            .agg(
-                hour_timestamp(F.min("hour_no")).alias("spell_start"),
-                hour_timestamp(F.max("hour_no")).alias("spell_end"),
-                F.count("*").cast("int").alias("spell_hours"),
-                F.max("total").alias("peak_24h_mm"),
-            )
-        )
-        current = materialize(current.drop("run"))
-        earlier = spells.read().join(changed, list(POINT), "left_semi") if spells.exists() else current.limit(0)
-        added = current.subtract(earlier)
-        spells.upsert(added, replacing=added.union(earlier.subtract(current)))
-
-    return maintain(spells, Tables(spark, data_dir), "rain_hours", absorb, output_dir, stream)
-
-
-def stream_basin_rain_alerts(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    stream: StreamSettings = StreamSettings(),
-    trigger_mm: float = TRIGGER_MM,
-) -> DataFrame:
-    """Keep an alert for each basin in which 24-hour rain has reached the trigger during its fire's event window."""
-    tables, output_dir = Tables(spark, data_dir), output_dir or fresh_folder(spark, "rain-alerts")
-    points = event_points(read_outlines(tables), tables.read("fires"))
-    digest = DailyDigest(spark, output_dir, trigger_mm=trigger_mm, points=points, wet_only=True)
-    alerts = KeyedTable.bucketed(spark, f"{output_dir}/alerts", ["huc_id"], stream.buckets)
-
-    def absorb(batch: DataFrame) -> None:
-        changed = digest.absorb(batch).select(*EVENT_SERIES).distinct()
-        basins = join_lookup(points, changed, EVENT_SERIES, spread_by=["huc_id"]).select("huc_id").distinct()
-        watched = materialize(join_lookup(points, basins, ["huc_id"], spread_by=POINT))
-        wet_days = digest.of(watched.select(*POINT).distinct()).where("size(wet_hours) > 0")
-        current = (
-            watched.join(wet_days, list(EVENT_SERIES))
-            .select("huc_id", "fire_id", F.inline("wet_hours"))
-            .groupBy("huc_id", "fire_id")
-            .agg(
-                hour_timestamp(F.min("hour_no")).alias("first_alert"),
-                hour_timestamp(F.max("hour_no")).alias("last_alert"),
-                F.count_distinct("hour_no").cast("int").alias("alert_hours"),
-                F.max("total").alias("max_accum_24h_mm"),
-            )
-        )
-        alerts.upsert(current, replacing=watched.select("huc_id").distinct())
-
-    return maintain(alerts, tables, "rain_hours", absorb, output_dir, stream)
-
-
 def stream_rain_revisions(
     spark: SparkSession,
     data_dir: str,
@@ -236,7 +127,7 @@ def stream_rain_revisions(
 ) -> DataFrame:
     """Apply arriving corrections to the stored rain, and rescore the fires they reach from their stored features."""
     tables, output_dir = Tables(spark, data_dir), output_dir or fresh_folder(spark, "revision-stream")
-    store = supplied_hazard_store(tables, output_dir, settings, stream.buckets)
+    store = supplied_hazard_store(tables, output_dir, settings)
 
     def absorb(batch: DataFrame) -> None:
         store.correct_rain(in_millimetres(batch))

@@ -5,12 +5,22 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from burnshed.sinks.editions import FireEditions
 from burnshed.sinks.keyed_table import DEFAULT_BUCKETS, KeyedTable
 from burnshed.sources.tables import Tables
-from burnshed.workspace import temporary_stages
+from burnshed.workspace import fresh_folder, mark_temporary, temporary_stages
+
+# State lies on the executors' disks, and a batch uploads only its changes, unless the session has settings of its own.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -26,14 +36,17 @@ class StreamSettings:
     buckets: int = DEFAULT_BUCKETS
 
 
-def run_stream(writer: DataStreamWriter, output_dir: str, settings: StreamSettings) -> None:
+def run_stream(spark: SparkSession, writer: DataStreamWriter, output_dir: str, settings: StreamSettings) -> None:
     """Run a stream whose checkpoint lies beside its output."""
+    for name, value in _STATE_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger).start().awaitTermination()
 
 
 def maintain(
-    result: KeyedTable,
+    result: KeyedTable | FireEditions,
     tables: Tables,
     source: str,
     absorb: Callable[[DataFrame], None],
@@ -47,7 +60,34 @@ def maintain(
             absorb(batch)
 
     stream = tables.stream(source, settings.files_per_batch)
-    run_stream(stream.writeStream.foreachBatch(each_batch), output_dir, settings)
+    run_stream(tables.spark, stream.writeStream.foreachBatch(each_batch), output_dir, settings)
     if not result.exists():
         absorb(tables.spark.createDataFrame([], stream.schema))
     return result.read()
+
+
+def maintain_from_state(
+    result: KeyedTable,
+    changes: DataFrame,
+    output_mode: str,
+    absorb: Callable[[DataFrame], None],
+    output_dir: str,
+    settings: StreamSettings,
+) -> DataFrame:
+    """Like :func:`maintain`, for the ``changes`` that a stateful operator puts out, with the number of their ``batch``.
+
+    Each batch is stored first, since every further pass over it would run the operator again.
+    """
+    spark = result.spark
+
+    def each_batch(batch: DataFrame, number: int) -> None:
+        with temporary_stages(spark):
+            mark_temporary(path := fresh_folder(spark, "stage"))
+            batch.write.parquet(path)
+            # The batch's own session has adaptive execution switched off.
+            absorb(spark.read.schema(batch.schema).parquet(path).withColumn("batch", F.lit(number).cast("long")))
+
+    run_stream(spark, changes.writeStream.outputMode(output_mode).foreachBatch(each_batch), output_dir, settings)
+    if not result.exists():
+        each_batch(spark.createDataFrame([], changes.schema), -1)
+    return result.read()

@@ -8,14 +8,17 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from burnshed.model.forest import CalibratedForest
+from burnshed.operators.burn import classified_cells
+from burnshed.sinks.editions import FireEditions
 from burnshed.sinks.keyed_table import KeyedTable
 from burnshed.sinks.rain_store import RainStore
 from burnshed.sources.tables import Tables
-from burnshed.streaming import basins, burn, rain
+from burnshed.streaming import alerts, basins, burn, rain
 from burnshed.streaming.runner import StreamSettings
-from tests.helpers import CELL, assert_same, deliver
+from tests.helpers import CELL, assert_same, box, deliver, geojson
 
 POINT = ["latitude", "longitude"]
 FILE_BY_FILE = StreamSettings(files_per_batch=1, buckets=3)
@@ -53,6 +56,9 @@ def replay(spark, arrivals, tmp_path, monkeypatch):
                 raise InterruptedError
             commit(table, *change)
 
+        def stop_while_writing_cells(bands):
+            return classified_cells(bands).withColumn("dnbr", F.raise_error("InterruptedError").cast("double"))
+
         def start():
             return job(spark, str(inbox), str(tmp_path / "output"), FILE_BY_FILE)
 
@@ -61,6 +67,8 @@ def replay(spark, arrivals, tmp_path, monkeypatch):
         deliver(inbox, source, second)
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
             patch.setattr(KeyedTable, "_commit", stop_before_the_result)
+            patch.setattr(FireEditions, "replace_fires", stop_before_the_result)
+            patch.setattr(burn, "classified_cells", stop_while_writing_cells)
             start()
         deliver(inbox, source, third)
         return start()
@@ -77,7 +85,7 @@ def test_rain_peaks(replay, world):
 
 
 def test_exceedance_spells(replay, world):
-    result = replay(rain.stream_rain_exceedance_spells, "rain_hours", "spells")
+    result = replay(alerts.stream_rain_exceedance_spells, "rain_hours", "spells")
     assert_same(result, world.sql("rain_exceedance_spells"), [*POINT, "spell_start"])
 
 
@@ -101,11 +109,52 @@ def test_a_late_negative_reading_lowers_records_and_ends_spells(spark, tmp_path)
     for delivery in (hours((0, 15.625), (240, 31.25)), hours((239, -23.4375))):
         deliver(tmp_path, "rain_hours", delivery)
         peaks = rain.stream_rain_peaks(spark, str(tmp_path), str(tmp_path / "peaks"))
-        spells = rain.stream_rain_exceedance_spells(spark, str(tmp_path), str(tmp_path / "spells"))
+        spells = alerts.stream_rain_exceedance_spells(spark, str(tmp_path), str(tmp_path / "spells"))
         assert spells.count() == len(delivery) - 1
     assert peaks.first()[3:] == (7.8125, 15.625, 15.625, 15.625)
 
 
+def watched_basin(folder):
+    """One basin under the point of :func:`hours`, with an open event window."""
+    deliver(folder, "fires", [(1, "Storm", None, None)])
+    deliver(folder, "watersheds", [("01", 1, None, None, geojson([box(-120.001, 39.999, -119.999, 40.001)]))])
+
+
+@pytest.mark.parametrize("job", [alerts.stream_rain_exceedance_spells, alerts.stream_basin_rain_alerts])
+def test_one_more_hour_reads_no_more_after_a_long_history(spark, tmp_path, monkeypatch, job):
+    read, counted = KeyedTable.read, []
+
+    def counting(table, partitions=None):
+        rows = read(table, partitions)
+        counted.append(rows.count())
+        return rows
+
+    def rows_read_for_one_hour(storms):
+        deliver(tmp_path, "rain_hours", hours(*((120 * storm + 12, 31.25) for storm in storms)))
+        job(spark, str(tmp_path), str(tmp_path / "output"))
+        deliver(tmp_path, "rain_hours", hours((120 * storms[-1] + 13, 0)))
+        counted.clear()
+        with monkeypatch.context() as patch:
+            patch.setattr(KeyedTable, "read", counting)
+            result = job(spark, str(tmp_path), str(tmp_path / "output"))
+        assert sum(row[-2] for row in result.collect()) == storms[-1] + 2 + (storms[0] > 0)
+        return counted[:-1]
+
+    watched_basin(tmp_path)
+    assert rows_read_for_one_hour(range(2)) == rows_read_for_one_hour(range(2, 30))
+
+
+def test_late_readings_join_and_split_spells_that_span_days(spark, tmp_path):
+    def spells(*readings):
+        deliver(tmp_path, "rain_hours", hours(*readings))
+        found = alerts.stream_rain_exceedance_spells(spark, str(tmp_path), str(tmp_path / "output"))
+        return [row.spell_hours for row in found.orderBy("spell_start").collect()]
+
+    assert spells(*((hour, 31.25) for hour in range(240) if hour != 120)) == [120, 119]
+    assert spells((120, 0), (-30, 31.25)) == [1, 240]
+    assert spells((-1, -1_000)) == [1, 217]
+
+
 def test_rain_revisions(replay, world, spark, tmp_path):
     before, after = world.supplied_scores(), world.supplied_scores("rain_revision_upsert")
     expected = after.assign(
@@ -130,7 +179,7 @@ def test_basin_alerts(replay, world):
             rows.append(
                 (basin.huc_id, basin.fire_id, hours.index.min(), hours.index.max(), hours.index.nunique(), hours.max())
             )
-    result = replay(rain.stream_basin_rain_alerts, "rain_hours", "alerts")
+    result = replay(alerts.stream_basin_rain_alerts, "rain_hours", "alerts")
     assert_same(result, pd.DataFrame(rows, columns=result.columns), ["huc_id"])
 
 
@@ -139,6 +188,27 @@ def test_basin_burn_stats(replay, world):
     assert_same(replay(burn.stream_burn_basin_stats, "burn_cells", "stats"), expected, ["huc_id"])
 
 
+def test_burn_moments_count_once_if_the_job_stops_after_storing_them(spark, arrivals, world, tmp_path, monkeypatch):
+    inbox, deliveries = arrivals("burn_cells")
+    merge, merged = KeyedTable.merge, []
+
+    def stop_after_the_second(table, moments, combine):
+        merge(table, moments, combine)
+        merged.append(moments.agg(F.sum("valid_cells")).first()[0] or 0)
+        if len(merged) == 2:
+            raise InterruptedError
+
+    for delivery in deliveries:
+        deliver(inbox, "burn_cells", delivery)
+    monkeypatch.setattr(KeyedTable, "merge", stop_after_the_second)
+    with pytest.raises(StreamingQueryException, match="InterruptedError"):
+        burn.stream_burn_basin_stats(spark, str(inbox), str(tmp_path / "output"), FILE_BY_FILE)
+    result = burn.stream_burn_basin_stats(spark, str(inbox), str(tmp_path / "output"), FILE_BY_FILE)
+    expected = world.burn_stats(world.grids("dnbr"), world.masks("dnbr"))
+    assert_same(result, expected, ["huc_id"])
+    assert sum(merged) - merged[1] == expected.valid_cells.sum(), "only the repeated batch sums up a cell again"
+
+
 def test_band_dnbr(replay, world):
     assert_same(replay(burn.stream_band_dnbr, "band_tiles", "cells"), world.sql("burn_map_from_bands"), CELL)
 
@@ -163,3 +233,4 @@ def test_scoring_equals_the_batch_scores_of_the_saved_model(spark, data_dir, arr
 def test_a_stream_may_start_before_any_file_has_arrived(spark, arrivals):
     inbox, _ = arrivals("rain_hours")
     assert rain.stream_rain_peaks(spark, str(inbox)).collect() == []
+    assert alerts.stream_rain_exceedance_spells(spark, str(inbox)).collect() == []
