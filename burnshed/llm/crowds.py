@@ -93,6 +93,7 @@ def prefix_postings(crowd: DataFrame, ratio: tuple[int, int]) -> DataFrame:
     shingles = crowd.select("set_id", "n_shingles", F.explode("hashes").alias("value"))
     rarest_first = F.sort_array(F.collect_list(F.struct("length", "value"))).alias("shared")
     least_overlap = f"(n_shingles * {numerator} + {denominator - 1}) div {denominator}"
+    prefix = f"slice(shared.value, 1, int(size(shared) - {least_overlap} + 1))"
     return materialize(
         with_shared_lists(shingles)
         .groupBy("set_id", "n_shingles")
@@ -103,7 +104,7 @@ def prefix_postings(crowd: DataFrame, ratio: tuple[int, int]) -> DataFrame:
             "size(filter(shared, one -> 2 * one.length > shared[int(size(shared) div 2)].length)) / n_shingles"
             " AS typicality",
         )
-        .selectExpr("*", f"posexplode(slice(shared.value, 1, int(size(shared) - {least_overlap} + 1))) AS (place, value)")
+        .selectExpr("*", f"posexplode({prefix}) AS (place, value)")
         .selectExpr(
             "* EXCEPT (shared, place)",
             f"bigint(size(shared) - place) * {numerator + denominator} div {numerator} - n_shingles AS reach",
@@ -137,9 +138,9 @@ def open_tiles(postings: DataFrame, crowd: DataFrame, block_shingles: int) -> Da
         .agg(F.max("reach").alias("reach"))
     )
     components = entries.groupBy("owner", "root").agg(F.sum(set_weight()).alias("weight"))
-    cores = components.groupBy("owner").agg(F.expr("max(struct(weight, root)).root AS core"), F.count("*").alias("parts"))
-    entries = join_lookup(entries, materialize(cores.where("parts > 1")), ["owner"], ["set_id"]).selectExpr(
-        "* EXCEPT (core, parts)", "root = core AS in_core", "if(root = core, n_shingles, reach) AS measure"
+    cores = components.groupBy("owner").agg(*map(F.expr, ("max(struct(weight, root)).root AS core", "count(*) AS n")))
+    entries = join_lookup(entries, materialize(cores.where("n > 1")), ["owner"], ["set_id"]).selectExpr(
+        "* EXCEPT (core, n)", "root = core AS in_core", "if(root = core, n_shingles, reach) AS measure"
     )
     order = ["in_core", "measure", "set_id"]
     filled = running_totals(ordered_slices(entries, ["owner"], order), ["owner"], order, block=set_weight())

@@ -2,35 +2,29 @@
 
 1. Texts with equal shingle sets are folded into one set, which is sketched by its k lowest hashes.
 2. Every retained value has an inverted list of the sets that retain it. Linked sets share most of their values, so
-   a set is entered only in the lists of its rarest ones. Boilerplate thereby brings nothing together.
+   a set is entered only in the lists of its rarest ones.
 3. Lists with the same lowest member form a neighbourhood, so that a family of copies is shipped once and not once
    per value. In blocks of bounded size, the lists give each pair's overlap, the sketch of the pair's union filters,
    and the full sets confirm. A block puts out one link per set, never its pairs.
-4. A neighbourhood of several blocks is finished exactly. Its largest component needs no further comparisons within
-   itself, and a set with too many shingles of its own can be linked with nothing. Only the rest meets all blocks.
+4. Neighbourhoods that exceed a block, such as large families and the pages of one site, are cut into tiles by
+   :mod:`burnshed.llm.crowds`, which loses no link.
 """
 
 from __future__ import annotations
 
 import hashlib
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from burnshed.llm import crowds
 from burnshed.llm.components import connected_components
 from burnshed.llm.sketches import Similarity, link_block, shingle_sets
 from burnshed.llm.texts import join_rows, row_key, with_text_columns
-from burnshed.operators.partitioning import broadcast_if_small, join_lookup, partition_by_work
+from burnshed.operators.partitioning import broadcast_if_small, join_lookup
 from burnshed.workspace import fresh_folder, materialize, materialize_measured, store, temporary_stages
 
-# A set counts for at least this many shingles, which bounds the number of sets in a block as well as their size.
-_LEAST_WEIGHT = 2_000
-
-# Fewer than this many inverted lists can each hold more than one in this many postings.
-_BROADCAST_LISTS = 10_000
-
 
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = 1_000_000
@@ -96,7 +90,9 @@ def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """
     numerator, denominator = similarity.ratio
     rarest_first = F.sort_array(F.collect_list(F.struct("length", "value", "owner")))["owner"]
-    entered = _shared_postings(sets).groupBy("set_id").agg(rarest_first.alias("owners"))
+    postings = sets.select("set_id", F.explode("hashes").alias("value"))
+    shared = crowds.with_shared_lists(postings, F.min("set_id").alias("owner"))
+    entered = shared.groupBy("set_id").agg(rarest_first.alias("owners"))
 
     slack = F.least(F.lit(similarity.slack), F.expr(f"n_shingles * {denominator - numerator} div {numerator}"))
     unshared = F.least("n_shingles", F.lit(similarity.sketch_size)) - F.size("owners")
@@ -105,19 +101,6 @@ def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return chosen.select("set_id", "digest", "doc_id", "row_key", owners.alias("owners"))
 
 
-def _shared_postings(sets: DataFrame) -> DataFrame:
-    """Each set's retained values that other sets retain too, with the ``length`` and the ``owner`` of their lists.
-
-    The longest lists are set apart and broadcast, so that no task gets more than a small share of the postings.
-    """
-    postings = sets.select("set_id", F.explode("hashes").alias("value"))
-    lists = postings.groupBy("value").agg(F.count("*").alias("length"), F.min("set_id").alias("owner"))
-    lists, found = materialize_measured(lists.where(F.col("length") > 1), postings=F.sum("length"))
-    longest = F.broadcast(lists.where(F.col("length") * _BROADCAST_LISTS > (found["postings"] or 0)))
-    others = postings.join(longest, "value", "anti").join(lists.hint("merge"), "value")
-    return postings.join(longest, "value").unionByName(others)
-
-
 def _with_full_sets(chosen: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Shingle the chosen sets' documents again, which costs less than storing the full sets of all documents."""
     full = _shingled(join_rows(docs, chosen, "semi").select("text").distinct(), similarity)
@@ -126,76 +109,16 @@ def _with_full_sets(chosen: DataFrame, docs: DataFrame, similarity: Similarity)
 
 def _linked_sets(members: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
     """Every linked set as ``node``, with the lowest set that it can reach as ``root``."""
-    entries = members.withColumn("owner", F.explode("owners")).drop("owners")
-    sizes = entries.groupBy("owner").agg(F.ceil(F.sum(_weight()) / block_shingles).alias("blocks"))
-    large, found = materialize_measured(sizes.where(F.col("blocks") > 1), count=F.count("*"))
+    link, entries = partial(link_block, similarity=similarity), members.withColumn("owner", F.explode("owners"))
+    sizes = entries.groupBy("owner").agg(F.sum(crowds.set_weight()).alias("excess"))
+    large, found = materialize_measured(sizes.where(F.col("excess") > block_shingles), count=F.count("*"))
     entries = join_lookup(entries, large, ["owner"], ["set_id"], "left")
-
-    # A large neighbourhood is dealt into blocks in two different ways, which ties its near copies together.
-    deals = F.when(F.isnull("blocks"), F.lit([0])).otherwise(F.lit([0, 1]))
-    block = F.pmod(F.xxhash64("set_id", "row"), F.coalesce("blocks", F.lit(1)))
-    dealt = entries.withColumn("row", F.explode(deals)).withColumns(
-        {"column": block, "root": F.col("set_id"), "probing": F.lit(True)}
-    )
-    roots = connected_components(_compare(dealt, similarity))
-    if not found["count"]:
-        return roots
-    tiles = _remaining_tiles(entries.where(F.col("blocks") > 1), roots, similarity, block_shingles)
-    return connected_components(roots.unionByName(_compare(tiles, similarity)))
-
-
-def _remaining_tiles(entries: DataFrame, roots: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
-    """Pair each block of the sets outside a neighbourhood's largest component with itself and all later blocks."""
-    labelled = entries.join(broadcast_if_small(roots.withColumnRenamed("node", "set_id")), "set_id", "left")
-    linkable = labelled.join(_too_distinct(entries, similarity), ["owner", "set_id"], "anti")
-    entries = materialize(linkable.withColumn("root", F.coalesce("root", "set_id")))
-
-    components = entries.groupBy("owner", "root").agg(F.sum(_weight()).alias("weight"))
-    outside = F.ceil((F.sum("weight") - F.max("weight")) / block_shingles)
-    layout = components.groupBy("owner").agg(
-        F.max(F.struct("weight", "root"))["root"].alias("core"),
-        F.ceil(F.max("weight") / block_shingles).alias("core_blocks"),
-        outside.alias("outer_blocks"),
-    )
-    draw, outer, block = F.xxhash64("set_id"), F.col("outer_blocks"), F.col("block")
-    in_core = F.col("root") == F.col("core")
-    placed = join_lookup(entries, materialize(layout.where(outer > 0)), ["owner"], ["set_id"]).withColumn(
-        "block", F.when(in_core, outer + F.pmod(draw, "core_blocks")).otherwise(F.pmod(draw, outer))
-    )
-    partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + F.col("core_blocks")) - 1)
-    return placed.withColumn("partner", F.explode(partners)).withColumns(
-        {"row": F.least(block, "partner"), "column": F.greatest(block, "partner"), "probing": block <= F.col("partner")}
-    )
-
-
-def _too_distinct(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """The sets that could not reach the threshold even if one neighbour had all that any neighbour has of them."""
-    numerator, denominator = similarity.ratio
-    shingles = entries.select("owner", "set_id", "n_shingles", F.explode("hashes").alias("value"))
-    holders = shingles.groupBy("owner", "value").agg(
-        F.count("*").alias("holders"), F.min("set_id").alias("set_id"), F.min("n_shingles").alias("n_shingles")
-    )
-    own = holders.where(F.col("holders") == 1).groupBy("owner", "set_id", "n_shingles").count()
-    return own.where(denominator * F.col("count") > (denominator - numerator) * F.col("n_shingles"))
-
-
-def _weight() -> Column:
-    return F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))
-
-
-def _compare(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between the roots that the sets of each tile turn out to tie together."""
-
-    def link(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("probing", "descending")])
-        before, probes = tile["root"].to_numpy(), np.count_nonzero(tile["probing"].to_numpy())
-        after = link_block(tile["hashes"].to_numpy(), before, probes, similarity)
-        nodes, places = np.unique(before[after != before], return_index=True)
-        return pa.table({"node": nodes, "root": after[after != before][places]})
-
-    place = ["owner", "row", "column"]
-    tiles = partition_by_work(tiles.select(*place, "probing", "root", "hashes"), *place)
-    return tiles.groupBy(*place).applyInArrow(link, "node long, root long")
+    links = crowds.link_tiles(crowds.own_tiles(entries.where("excess IS NULL")), link)
+    if found["count"]:
+        crowded = materialize(entries.where("excess IS NOT NULL").select("set_id").distinct())
+        crowd = materialize(members.join(broadcast_if_small(crowded), "set_id", "semi").drop("owners"))
+        links = links.unionByName(crowds.link_crowd(crowd, similarity.ratio, link, block_shingles))
+    return connected_components(links)
 
 
 def _label_rows(rows: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:
