@@ -30,6 +30,7 @@ BLOCK_TERMS = 65_536
 _LEAST_TERMS = 32
 # A task scores as many documents at a time as give this many accumulator entries.
 _ACCUMULATOR_ENTRIES = 1 << 21
+_CANDIDATES = "item_id long, doc_id long, score long"
 _HITS = "item_id long, rank int, doc_id long, score long"
 
 
@@ -102,7 +103,7 @@ class TermIndex:
     def _write_hits(self, block: _QueryBlock, path: str) -> None:
         limit_transfers(self.counts.sparkSession)
         shipped = self.counts.sparkSession.sparkContext.broadcast(block)
-        best = self.counts.mapInArrow(lambda batches: shipped.value.best(batches), "item_id long, doc_id long, score long")
+        best = self.counts.mapInArrow(lambda batches: shipped.value.best(batches), _CANDIDATES)
         rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("score"), F.asc_nulls_last("doc_id")))
         hits = best.select("item_id", rank.alias("rank"), "doc_id", "score")
         hits.where(F.col("rank") <= block.top_k).write.parquet(path)

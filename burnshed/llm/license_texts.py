@@ -46,7 +46,7 @@ def _commons_notices(terms: str) -> list[Template]:
     version = " 4.0" if terms == "by" else ""
     spellings = dict.fromkeys([name, name.replace("NoDerivatives", "NoDerivs")])
     return [
-        *(Template(label, spelling, f"licensed under a Creative Commons {spelling}{version}") for spelling in spellings),
+        *(Template(label, words, f"licensed under a Creative Commons {words}{version}") for words in spellings),
         Template(label, label, f"licensed under CC {terms.upper()}{version}"),
         Template(label, label, f"SPDX-License-Identifier: {label.upper()}"),
     ]

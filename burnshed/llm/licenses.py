@@ -42,8 +42,8 @@ def scan_licenses(
     Returns for every row ``doc_id``, ``n_words``, the phrases' number of places ``n_base`` with the ``first_word`` and
     ``last_word`` at which one starts and their ``base_labels``, all ``labels``, the best similarity to a template as
     ``score``, and the ``matches``. Of overlapping matches, the one with more key words stands, then the one with more
-    agreeing words, then the earlier. Edits may fall on any word but the key words, which tell licenses apart. A template
-    so short that its edits could spoil every run of ``gram_words`` words is voted for by shorter runs.
+    agreeing words, then the earlier. Edits may fall on any word but the key words, which tell licenses apart. A
+    template so short that its edits could spoil every run of ``gram_words`` words is voted for by shorter runs.
 
     A null or empty text has no words, null places, empty labels and score 0. Repeated rows and null ids are judged
     like any other, an empty table gives no rows, and other input columns are ignored.

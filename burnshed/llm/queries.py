@@ -108,7 +108,7 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def periodic_run_digests(docs: DataFrame) -> DataFrame:
-    """Every document's number of runs, its longest (then earliest) run, and checksums of all runs and the kept words."""
+    """Every document's number of runs, its longest (then earliest) run, and checksums of all runs and kept words."""
     longest = "array_min(transform(runs, run -> struct(-run.length AS shortness, run.start, run.period, run.length)))"
     listing = "array_join(transform(runs, run -> concat(concat_ws(',', run.start, run.length, run.period), '\\n')), '')"
     return (

@@ -152,10 +152,12 @@ def _url_part(number: int) -> Column:
     return F.coalesce(F.regexp_extract("url", _URL_PARTS, number), F.lit(""))
 
 
-def _frequent_combinations(patterns: DataFrame, tokens: DataFrame, needed: float, settings: MiningSettings) -> DataFrame:
+def _frequent_combinations(
+    patterns: DataFrame, tokens: DataFrame, needed: float, settings: MiningSettings
+) -> DataFrame:
     """The combinations that fit ``needed`` blocked URLs and may be shortest rules, as ``tokens`` with their ``anchor``.
 
-    FP-growth mines the *base* of a prefix: the later tokens of the URLs that have that prefix. The first prefix is empty.
+    FP-growth mines the *base* of a prefix: the later tokens of the URLs that have it. The first prefix is empty.
     A base with long baskets is replaced by those of its prefix's extensions, one token at a time.
     """
 

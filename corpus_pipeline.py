@@ -1,4 +1,8 @@
-"""From raw documents to packed training sequences: drop toxic, poor and duplicate texts, then pack the rest."""
+"""From raw documents to packed training sequences: drop toxic, poor and duplicate texts, then pack the rest.
+
+Every stage takes texts of any length whole, and gives no rows for an empty table. The three filters keep all columns of
+their input, whatever those are called.
+"""
 
 from __future__ import annotations
 
@@ -16,22 +20,35 @@ from burnshed.workspace import fresh_folder, store
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose toxicity reaches the threshold of their language."""
+    """Drop the documents whose toxicity reaches the threshold of their language.
+
+    A null text is scored like an empty one, and a null or absent language has the default threshold. Rows with a null
+    or repeated id are judged by their own text, so repeats of a row all stay or all go.
+    """
     return drop_toxic(docs, read_labels(spark, sf_dir, "toxic"))
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects, among them all without words."""
+    """Drop the documents that the quality classifier rejects, among them all null texts and those without words.
+
+    Each row is judged by its text alone, whatever its id. A score right at the threshold stays.
+    """
     return drop_low_quality(docs, read_labels(spark, sf_dir, "quality"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group that is linked at a similarity of 0.8 between five-word shingles."""
+    """Keep the lowest id of each group that is linked at a similarity of 0.8 between five-word shingles.
+
+    A text without words is in no group. A repeated row stays once, and a null id only if its group has no other.
+    """
     return drop_near_duplicates(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents, each ended by id 1, into sequences of 2048 tokens. Returns their pieces with the ids."""
+    """Pack the documents, each ended by id 1, into sequences of 2048 tokens. Returns their pieces with the ids.
+
+    A null text is just its end id. Every row is packed, also with a null or repeated id; other columns are ignored.
+    """
     pieces = pack_documents(docs, DocumentEncoder(tokenizer_file(BYTE_BPE_FILE), end_id=1))
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 

@@ -1,7 +1,8 @@
 import corpus_pipeline
 from burnshed.llm.tables import SCHEMAS, read_table
+from burnshed.workspace import store
 from tests.helpers import arrow_table, deliver
-from tests.llm.samples import prose, rows_of, unpack
+from tests.llm.samples import documents, prose, rows_of, unpack
 from tests.llm.test_classifiers import junk, rude
 
 
@@ -35,6 +36,22 @@ def test_each_stage_drops_its_own_cases_and_the_rest_is_packed(spark, tmp_path,
     assert packed == [id_ for text in clean.values() for id_ in [*plain_ids(text), 1]]
 
 
+def test_null_ids_a_very_long_text_and_clashing_columns(spark, tmp_path, plain_ids):
+    clean = [*((number, prose(80 + number, number)) for number in range(100)), (None, prose(90, 1_001))]
+    clean.append((500, prose(150_000, 1_002)))
+    toxic = [(number, rude(80, number)) for number in range(200, 240)]
+    poor = [(number, junk(80, number)) for number in range(300, 340)]
+    labels = [(number, int(number < 300), int(200 <= number < 300)) for number, _ in clean[:100] + toxic + poor]
+    deliver_corpus(tmp_path, [], labels)
+    unnamed = [(None, text) for text in (None, rude(80, 0), junk(80, 0), clean[3][1])]
+    docs = documents(spark, clean + toxic + poor + unnamed, "score", "digest", "row_key", "kept", "ids", "start")
+    for name, stage in corpus_pipeline.STAGES:
+        before, docs = docs, store(stage(spark, docs, str(tmp_path)), str(tmp_path / name))
+        assert name == "packing" or docs.first()[2:] == tuple(before.columns[2:])
+    tokens = dict(docs.groupBy("doc_id").sum("length").collect())
+    assert tokens == {doc_id: len(plain_ids(text)) + 1 for doc_id, text in clean}
+
+
 def test_empty_tables(spark, tmp_path):
     deliver_corpus(tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

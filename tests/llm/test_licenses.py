@@ -88,7 +88,7 @@ def test_variants_of_a_license_get_their_own_labels(spark):
     apache = next(template.text for template in TEMPLATES if template.label == "apache")
     gpl = next(template.text for template in TEMPLATES if template.label == "gpl")
     cases = {
-        **{f"released under CC {terms.upper()} 4.0": f"cc-{terms}" for terms in ("by", "by-nd", "by-nc-nd", "by-nc-sa")},
+        **{f"released under CC {kind.upper()} 4.0": f"cc-{kind}" for kind in ("by", "by-nd", "by-nc-nd", "by-nc-sa")},
         "released under CC BY-NC": "cc-by-nc",
         "released under CC BY-SA": "cc-by-sa",
         "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",

@@ -57,7 +57,7 @@ def test_sequences_that_are_full_of_runs(symbols):
 def test_a_run_needs_twelve_words_and_two_periods_and_never_crosses_texts(spark):
     seven = "a b c d e f g "
     texts = ["x " * 11, "x " * 12, "x " * 6, "x " * 6, seven + seven[:-2], seven * 2, "x X " * 6, "go " + "a b " * 7]
-    result = sorted(rows_of(find_periodic_runs(documents(spark, enumerate(texts)).coalesce(1))), key=lambda row: row["doc_id"])
+    result = rows_of(find_periodic_runs(documents(spark, enumerate(texts)).coalesce(1).sortWithinPartitions("doc_id")))
     runs = [[tuple(run.values()) for run in row["runs"]] for row in result]
     assert runs == [[], [(0, 12, 1)], [], [], [], [(0, 14, 7)], [(0, 12, 2)], [(1, 14, 2)]]
     assert [row["collapsed"] for row in result[-3:]] == [seven.strip(), "x X", "go a b"]
