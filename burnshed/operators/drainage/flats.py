@@ -2,15 +2,15 @@
 
 Each flat cell learns its distance to the flat's outflow and from its higher rim. Tiles work these out for themselves,
 and contract the flats that run through them to a sparse graph (:mod:`burnshed.operators.drainage.seam_graph`). The
-graphs of a whole *region* of tiles are searched at once, so a flat takes one pass however many of its tiles it crosses.
-Regions are as large as one task can hold. Where there are several, they exchange their seam cells until none changes.
+graphs of a whole *region* of tiles, as large as one task can hold, are searched at once. That settles all flats within
+the region, so the next pass has only those that leave it, and its regions can be larger. Passes thus grow with the
+logarithm of a flat's length. Only a flat that alone overfills a task takes a further pass for each region it crosses.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from itertools import count
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +29,7 @@ from burnshed.operators.drainage.tiles import (
     drainage_tiles,
     settle_seams,
 )
-from burnshed.operators.partitioning import broadcast_if_small, join_lookup
+from burnshed.operators.partitioning import broadcast_if_small, join_lookup, partition_by_work
 from burnshed.operators.raster import Raster
 from burnshed.workspace import materialize, materialize_measured
 
@@ -41,8 +41,6 @@ REGION_NODES = 2_000_000
 _REGION = ("fire_id", "tile_size", "region")
 _GRAPH_COLUMNS = "cell bigint, side bigint, level double, to_low bigint, from_high bigint, flat_id bigint"
 _STATE = ("to_low", "from_high", "flat_id")
-# The log is folded into one table after this many passes, which keeps the plans small.
-_PASSES_PER_LOG = 32
 
 
 class Flats(NamedTuple):
@@ -74,7 +72,7 @@ def with_flat_seams(tiles: DataFrame) -> DataFrame:
 
     Once those are known, one more visit tells each flat its greatest distance from the rim.
     """
-    known = _settled_seams(materialize(map_rows(tiles, _tile_graph, [*TILE, "tile_size"], _GRAPH_COLUMNS)))
+    known = _settled_seams(materialize(map_rows(tiles, _tile_graph, _REGION[:2], _GRAPH_COLUMNS)))
     informed = deliver(tiles, known, "flats").where("flats IS NOT NULL")
     parts = map_rows(informed, _farthest_in_tile, ["fire_id"], "flat_id bigint, farthest bigint")
     extents = materialize(parts.groupBy("fire_id", "flat_id").agg(F.max("farthest").alias("farthest")))
@@ -124,40 +122,29 @@ def _spread(
         front = np.unique(ahead[better])
 
 
-def _settled_seams(graphs: DataFrame) -> DataFrame:
-    """Search each region, and search it again whenever a seam cell next to it has changed.
+def _settled_seams(graph: DataFrame) -> DataFrame:
+    """Search ever larger regions, each with the seam cells around it, until no flat that leaves its region changes.
 
-    Distances and ids only ever fall, so this always ends, and only when it is complete. A pass moves and writes only
-    the regions that it wakes; a cell's state is its least entry in the log of all passes.
+    Distances and ids only ever fall, so this always ends, and only when it is complete.
     """
-
-    def least(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return entries.groupBy(*keys, "cell").agg(*(F.min(name).alias(name) for name in ("side", "level", *_STATE)))
-
-    def with_region(rows: DataFrame) -> DataFrame:
-        return rows.drop("tile_size").join(broadcast_if_small(regions), list(TILE))
-
-    regions = materialize(_regions(graphs))
-    squares = with_region(graphs.where("side > 0")).drop("tile_row", "tile_col")
-    log, woken = graphs.where("side = 0").drop("tile_row", "tile_col"), regions
-    for passes in count(1):
-        # The side tells the rows apart: above 0 for a square, 0 for a region's own seam cell, and null for another's.
-        letters = with_region(addressed(log)).withColumn("side", F.when(F.col("is_own"), F.col("side")))
-        letters, awake = (rows.join(broadcast_if_small(woken), list(_REGION), "semi") for rows in (letters, squares))
-        searched = least(letters, _REGION).unionByName(awake)
-        changed = materialize(map_groups(searched, _changed_seam_cells, _REGION, _GRAPH_COLUMNS))
-        log = log if passes % _PASSES_PER_LOG else materialize(least(log, _REGION[:2]))
-        log = log.unionByName(changed.drop("region"))
-        reached = with_region(addressed(changed.withColumnRenamed("region", "sender"))).where("region != sender")
-        woken, found = materialize_measured(reached.select(*_REGION).distinct(), regions=F.count("*"))
-        if not found["regions"]:
-            logger.info("The flats across seams settled in %d passes.", passes)
-            return materialize(least(log, _REGION[:2]).drop("side", "level"))
-
-
-def _regions(graphs: DataFrame) -> DataFrame:
+    fields, settled = ("cell", "side", "level", *_STATE), []
+    while True:
+        letters = addressed(graph.withColumn("size", F.col("tile_size"))).withColumnRenamed("size", "tile_size")
+        regions = materialize(_regions(letters.where("is_own")))
+        placed = letters.where("is_own OR side = 0").join(broadcast_if_small(regions), [*TILE, "tile_size"])
+        placed = partition_by_work(placed, *_REGION).groupBy(*_REGION, *fields).agg(F.expr("any(is_own) AS is_own"))
+        searched = map_groups(placed, _searched_region, _REGION, f"{_GRAPH_COLUMNS}, leaves boolean, changed boolean")
+        searched, found = materialize_measured(searched, changes=F.expr("count_if(leaves AND changed)"))
+        if not found["changes"]:
+            logger.info("The flats across seams settled in %d passes.", len(settled) + 1)
+            return reduce(DataFrame.union, settled, searched).where("side = 0").select(*_REGION[:2], "cell", *_STATE)
+        settled.append(searched.where("NOT leaves"))
+        graph = searched.where("leaves").drop("region")
+
+
+def _regions(graph: DataFrame) -> DataFrame:
     """Each tile's ``region``: the largest aligned block of 2, 4, 8, ... tiles a side whose graph fits into a task."""
-    sizes = graphs.groupBy(*TILE, "tile_size").agg(F.expr("sum(greatest(4 * (side - 1), 1)) AS nodes"))
+    sizes = graph.groupBy(*TILE, "tile_size").agg(F.expr("sum(greatest(4 * (side - 1), 1)) AS nodes"))
     blocks = sizes.selectExpr("*", "explode(sequence(0, 31)) AS scale").selectExpr(
         "*", "concat_ws('/', scale, shiftright(tile_row, scale), shiftright(tile_col, scale)) AS region"
     )
@@ -186,24 +173,21 @@ def _tile_graph(row: Arrays) -> Arrays:
     return {"side": np.concatenate([0 * seam, sides]), **{name: values[slots] for name, values in found.items()}}
 
 
-def _changed_seam_cells(region: Arrays) -> Arrays:
-    """The own seam cells of a region whose state falls when all its flats are searched."""
-    cell, level, is_square = region["cell"], region["level"], region["side"] > 0
-    ports, outlets = (np.flatnonzero(~is_square & is_kind) for is_kind in (region["to_low"] > 0, region["to_low"] == 0))
-    before = {name: values[ports] for name, values in region.items()}
-    to_low, outlets = before["to_low"].copy(), outlets[np.argsort(cell[outlets])]
+def _searched_region(region: Arrays) -> Arrays:
+    """A region's own seam cells and squares after the search, and whether their flat ``leaves`` the region."""
+    cell, level, is_square, is_flat = region["cell"], region["level"], region["side"] > 0, region["to_low"] > 0
+    after, outlets = {name: region[name].copy() for name in _STATE}, np.flatnonzero(~is_flat)
+    outlets = outlets[np.argsort(cell[outlets])]
     for step in (*ONWARD, *-ONWARD) if outlets.size else ():
-        beside = outlets[np.searchsorted(cell[outlets], cell[ports] + step) % len(outlets)]
-        to_low[(cell[beside] == cell[ports] + step) & (level[beside] == level[ports])] = 1
-
-    graph = SeamGraph(cell[is_square], region["side"][is_square].astype(int), cell[ports])
-    after = {
-        "to_low": graph.distances(to_low),
-        "from_high": graph.distances(before["from_high"]),
-        "flat_id": graph.least_connected(before["flat_id"]),
-    }
-    changed = (before["side"] == 0) & np.any([after[name] != before[name] for name in _STATE], axis=0)
-    return {name: values[changed] for name, values in {**before, **after}.items()}
+        beside = outlets[np.searchsorted(cell[outlets], cell + step) % len(outlets)]
+        after["to_low"][is_flat & (cell[beside] == cell + step) & (level[beside] == level)] = 1
+
+    graph, leaves = SeamGraph(cell[is_square], region["side"][is_square], cell[is_flat]), np.zeros(len(cell), bool)
+    for name, search in zip(_STATE, (graph.distances, graph.distances, graph.least_connected)):
+        after[name][is_flat] = search(after[name][is_flat])
+    leaves[is_flat] = np.isin(after["flat_id"][is_flat], after["flat_id"][is_flat & ~region["is_own"]])
+    marks = {"leaves": leaves, "changed": np.any([after[name] != region[name] for name in _STATE], axis=0)}
+    return {name: values[region["is_own"]] for name, values in {**region, **after, **marks}.items()}
 
 
 def _farthest_in_tile(row: Arrays) -> Arrays:

@@ -68,7 +68,7 @@ class SeamGraph:
         starts = np.cumsum(degrees) - degrees
 
         distance = np.full(self._nodes, _STEP * UNREACHED)
-        distance[self._ports] = _STEP * known
+        np.minimum.at(distance, self._ports, _STEP * known)
         pending = self._ports[known < UNREACHED]
         while pending.size:
             is_final = distance[pending] < distance[pending].min() + _STEP

@@ -97,15 +97,33 @@ def test_the_seam_graph_has_the_distances_of_its_cells(seed, land_share):
     assert found.tolist() == distance[is_port].tolist()
 
 
+@pytest.fixture
+def passes_for(spark, monkeypatch, caplog):
+    """Checks the flats of a surface in tiles of 8 against brute force, and returns the passes that they took."""
+
+    def resolve(surface, region_nodes):
+        waters = {1: Water(Grid(surface))}
+        monkeypatch.setattr("burnshed.operators.drainage.flats.REGION_NODES", region_nodes)
+        with caplog.at_level(logging.INFO, "burnshed"):
+            assert_same(resolve_flats(hard_raster(spark, waters), 8), flat_table(waters), CELL, 0)
+        return next(record.args[0] for record in caplog.records if "flats across" in record.msg)
+
+    return resolve
+
+
 @pytest.mark.parametrize(("region_nodes", "passes"), [(10_000, [1]), (700, range(3, 7))])
-def test_a_lake_sixteen_tiles_long_takes_a_pass_per_region(spark, monkeypatch, caplog, region_nodes, passes):
+def test_a_lake_sixteen_tiles_long_takes_a_pass_per_region(passes_for, region_nodes, passes):
     lake = np.pad(np.ones((14, 126)), 1, constant_values=9)
     lake[5, 0], lake[1:12, 40], lake[4:, 87], lake[6:10, 60:70] = 1, 9, 9, 9
-    waters = {1: Water(Grid(lake))}
-    monkeypatch.setattr("burnshed.operators.drainage.flats.REGION_NODES", region_nodes)
-    with caplog.at_level(logging.INFO, "burnshed"):
-        assert_same(resolve_flats(hard_raster(spark, waters), 8), flat_table(waters), CELL, 0)
-    assert next(record.args[0] for record in caplog.records if "flats across" in record.msg) in passes
+    assert passes_for(lake, region_nodes) in passes
+
+
+def test_regions_grow_once_the_ponds_along_a_canal_of_64_tiles_are_settled(passes_for):
+    ground = np.full((16, 512), 9.0) + np.arange(16)[:, None]
+    ground[1, :-1] = 1
+    for seam in range(8, 512, 8):
+        ground[3:14, seam - 3 : seam + 3] = 2
+    assert passes_for(ground, 1_100) <= 4
 
 
 @pytest.mark.parametrize("tile_size", [9, 64])
