@@ -284,7 +284,7 @@ def test_a_task_gets_the_sample_of_a_fire_by_one_shuffle_of_its_own_choosing(tra
 
 def test_cross_validation_of_the_archive_is_skilful_and_calibrated(spark, data_dir):
     held_out = models.spatial_cv_predictions(spark, os.path.join(os.path.dirname(data_dir), "sf0.01"))
-    cases, skill = to_pandas(held_out), pooled_skill(held_out).first()
+    cases, skill = to_pandas(held_out), pooled_skill(held_out.withColumnRenamed("fold_region", "fold_group")).first()
     assert len(cases) >= 1_000 and skill.n_folds == 5 and cases.debris_flow_prob.between(0, 1).all()
     assert skill.auc_roc >= 0.75 and skill.ece <= 0.08
     assert skill.brier_score < min(0.2, cases.debris_flow.var(ddof=0))
