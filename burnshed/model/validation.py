@@ -48,7 +48,18 @@ def held_out_predictions(
     The examples are prepared once for all folds, and as many folds run at a time as :func:`folds_in_flight` says.
     If the other groups have fewer than three basins of either label, their mean label stands in, or 0.5.
     """
-    spark, folder = basins.sparkSession, fresh_folder(basins.sparkSession, "held-out")
+    return predict_groups(grouped_examples(basins, settings, group), settings)
+
+
+def grouped_examples(basins: DataFrame, settings: ForestSettings, group: Column | None = None) -> Examples:
+    """The basins, prepared for any number of calls of :func:`predict_groups` with the same features and seed."""
+    with temporary_stages(basins.sparkSession):
+        return Examples.prepare(_with_group(basins, group), settings, grouped=True)
+
+
+def predict_groups(examples: Examples, settings: ForestSettings) -> DataFrame:
+    """:func:`held_out_predictions` for examples that are prepared already."""
+    spark, folder = examples.rows.sparkSession, fresh_folder(examples.rows.sparkSession, "held-out")
     columns = "huc_id string, fold_group string, debris_flow int, debris_flow_prob double"
 
     def predict(held_out: Group) -> DataFrame:
@@ -65,8 +76,6 @@ def held_out_predictions(
             predict(held_out).write.parquet(f"{folder}/{number}")
 
     make_folder(spark, folder)
-    with temporary_stages(spark):
-        examples = Examples.prepare(_with_group(basins, group), settings, grouped=True)
     folds = (partial(write, *numbered) for numbered in enumerate(examples.groups()))
     keep_running(spark, folds, lambda: folds_in_flight(sum(examples.counts), settings, *_capacity(spark)))
     predicted = spark.read.schema(columns).parquet(folder, recursiveFileLookup=True)

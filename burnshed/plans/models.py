@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -9,11 +11,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burnshed.model import features, validation
+from burnshed.model import features, transfer, validation
 from burnshed.model.examples import Examples
 from burnshed.model.forest import CalibratedForest, gini_importances
 from burnshed.model.per_fire import leave_one_basin_out, per_fire_probabilities
-from burnshed.model.settings import ForestSettings
+from burnshed.model.settings import FOLDS, ForestSettings
 from burnshed.operators import metrics
 from burnshed.operators.outcomes import prediction, with_labels
 from burnshed.operators.partitioning import side_by_side, spread
@@ -99,6 +101,29 @@ def leave_one_basin_out_cv(
     return leave_one_basin_out(labelled_archive(Tables(spark, data_dir)), settings)
 
 
+def unseen_fire_skill(
+    spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings(), folds: int = transfer.GROUP_FOLDS
+) -> DataFrame:
+    """The skill to expect on the next fire: per fold of whole fires and pooled, with an interval for the ROC area."""
+    with temporary_stages(spark):
+        return transfer.skill_by_fold(labelled_archive(Tables(spark, data_dir)), settings, folds=folds)
+
+
+def model_learning_curve(
+    spark: SparkSession,
+    data_dir: str,
+    settings: ForestSettings = ForestSettings(),
+    folds: int = 2,
+    shares: Sequence[float] = (1 / 32, 1 / 8, 1),
+) -> DataFrame:
+    """The skill on unseen fires with ``training_rows`` set to ``shares`` of the archive, to choose that bound by."""
+    with temporary_stages(spark):
+        basins = labelled_archive(Tables(spark, data_dir))
+        total = basins.count()
+        bounds = [max(math.ceil(share * total), 2 * FOLDS) for share in shares]
+        return transfer.learning_curve(basins, bounds, settings, folds=folds)
+
+
 def model_validation_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
