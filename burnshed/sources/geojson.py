@@ -7,6 +7,7 @@ and a second pass cuts out the objects that start in it.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from functools import partial
 
@@ -17,20 +18,24 @@ from pyspark.sql import functions as F
 
 from burnshed.operators.arrays import Arrays, map_rows
 from burnshed.operators.partitioning import deal
-from burnshed.sinks.files import arrow_location
-from burnshed.workspace import materialize_measured
+from burnshed.sinks.files import arrow_location, make_folder, task_file
+from burnshed.workspace import fresh_folder, mark_temporary, materialize, materialize_measured
 
 SPLIT_BYTES = 32 << 20
 
+_COMPRESSED = r"\.(gz|bz2|zst)$"
+
 
 def read_collection_members(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """The ``file`` and the ``json`` text of each object directly within the outermost one: features, and any ``crs``.
 
-    ``path`` is an uncompressed file, a folder or a pattern. A task holds one split, and the rest of the feature in
-    which it ends. A file that is cut off, or has unbalanced quotes or braces, raises.
+    ``path`` is a file, a folder or a pattern; files may be compressed as ``.gz``, ``.bz2`` or ``.zst``. A task holds
+    one split, and the rest of the feature in which it ends. A file that is cut off, or has unbalanced quotes or braces,
+    raises.
     """
     files = spark.read.format("binaryFile").load(path).selectExpr("_metadata.file_path AS file", "length")
-    splits = files.selectExpr("file", f"explode(sequence(0, greatest(length - 1, 0), {split_bytes})) AS start")
+    starts = f"explode(sequence(0, greatest(length - 1, 0), {split_bytes})) AS start"
+    splits = _uncompressed(files, split_bytes).selectExpr("file", "plain", starts)
     tasks = splits.count()
     counts = "quotes bigint, from_outside bigint, from_inside bigint"
     counted = map_rows(deal(splits, tasks), partial(_counts, size=split_bytes), splits.columns, counts)
@@ -49,15 +54,38 @@ def read_collection_members(spark: SparkSession, path: str, split_bytes: int = S
     return map_rows(deal(placed, tasks), partial(_members, size=split_bytes), ["file"], "json string")
 
 
+def _uncompressed(files: DataFrame, split_bytes: int) -> DataFrame:
+    """Each ``file`` with the place ``plain`` and the ``length`` of its uncompressed bytes.
+
+    A compressed stream cannot be entered half way, so one task copies it to shared storage, a split at a time.
+    """
+    spark, is_compressed = files.sparkSession, F.col("file").rlike(_COMPRESSED)
+    as_they_are = files.where(~is_compressed).withColumn("plain", F.col("file"))
+    if not (tasks := files.where(is_compressed).count()):
+        return as_they_are
+    folder = fresh_folder(spark, "geojson")
+    mark_temporary(folder)
+    expand = partial(_expanded, folder=make_folder(spark, folder), size=split_bytes)
+    copies = map_rows(deal(files.where(is_compressed), tasks), expand, ["file"], "plain string, length bigint")
+    return as_they_are.unionByName(materialize(copies))
+
+
+def _expanded(compressed: Arrays, folder: str, size: int) -> Arrays:
+    (files, path), name = arrow_location(compressed["file"]), hashlib.sha256(compressed["file"].encode()).hexdigest()
+    with files.open_input_stream(path) as source, task_file(folder, name) as copy:
+        length = sum(map(copy.write, iter(partial(source.read, size), b"")))
+    return {"plain": [f"{folder}/{name}"], "length": [length]}
+
+
 def _counts(split: Arrays, size: int) -> Arrays:
-    with _opened(split["file"]) as file:
+    with _opened(split["plain"]) as file:
         _, quotes, steps = _marks(file.read_at(size, split["start"]), _is_escaped(file, split["start"]))
     flipped = np.cumsum(quotes) % 2 == 1
     return {"quotes": [quotes.sum()], "from_outside": [steps[~flipped].sum()], "from_inside": [steps[flipped].sum()]}
 
 
 def _members(split: Arrays, size: int) -> Arrays:
-    with _opened(split["file"]) as file:
+    with _opened(split["plain"]) as file:
         is_escaped, beyond = _is_escaped(file, split["start"]), size // 16 + 1
         while True:
             text = file.read_at(size + beyond, split["start"])

@@ -3,7 +3,9 @@ import logging
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
+from pyspark.errors import PySparkException
 
 from burnshed.operators.cover import basin_spans, span_cells
 from burnshed.plans import watersheds
@@ -119,6 +121,21 @@ def test_collections_are_cut_into_features_wherever_their_splits_fall(spark, tmp
     assert sorted((json.loads(row.json) for row in members), key=features.index) == features
 
 
+def test_compressed_collections_give_the_features_of_plain_ones(spark, tmp_path):
+    features = [{"type": "Feature", "properties": {"huc12": f"{number:012d}"}} for number in range(300)]
+    names = [f"all basins.geojson{suffix}" for suffix in ("", ".gz", ".bz2", ".zst")]
+    for name in names:
+        with pa.output_stream(tmp_path / name) as file:
+            file.write(json.dumps({"features": features}).encode())
+    members = to_pandas(read_collection_members(spark, str(tmp_path), 5_000))
+    by_file = {file.rpartition("%20")[2]: sorted(rows.json) for file, rows in members.groupby("file")}
+    assert by_file == {name.removeprefix("all "): list(map(json.dumps, features)) for name in names}
+
+    (tmp_path / "cut.geojson.gz").write_bytes((tmp_path / names[1]).read_bytes()[:-40])
+    with pytest.raises(PySparkException, match="Truncated"):
+        read_collection_members(spark, str(tmp_path / "cut.geojson.gz"))
+
+
 def test_a_collection_may_name_its_system_and_must_be_whole(spark, tmp_path):
     feature = {"type": "Feature", "properties": {"huc12": "01"}, "geometry": json.loads(geojson([box(0, 0, 1, 1)]))}
     for number, name in enumerate(("urn:ogc:def:crs:EPSG::26911", "EPSG:3857", "urn:ogc:def:crs:OGC:1.3:CRS84")):
