@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from bisect import bisect
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from burnshed.llm.texts import list_array, with_text_columns
-from burnshed.llm.words import Words, offsets_of
+from burnshed.llm.words import Words, offsets_of, ranges
 
 MIN_RUN_WORDS = 12
 
@@ -39,11 +39,20 @@ def find_periodic_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataF
     whole, in time that grows with n log² n. Each row is judged on its own, whatever its id, and an empty table gives no
     rows. Input columns with these three names are replaced, and all others are kept. Nothing is shuffled.
     """
-    if min_words < 2:
-        raise ValueError(f"A run has two words at least; got {min_words}.")
+    _require_two_words(min_words)
     return with_text_columns(docs, lambda texts: _examine(texts, min_words), _COLUMNS)
 
 
+def trim_periodic_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
+    """Add ``trimmed``, which has the words of ``collapsed`` in the text's own layout, and the ``n_cut_words``.
+
+    A word is cut together with the white space before it. So lines and indents stay, and a text without runs comes back
+    byte for byte. Odd rows and columns of these two names are treated as in :func:`find_periodic_runs`.
+    """
+    _require_two_words(min_words)
+    return with_text_columns(docs, lambda texts: _trim(texts, min_words), "trimmed string, n_cut_words long")
+
+
 def maximal_runs(symbols: np.ndarray, min_length: int) -> np.ndarray:
     """Start, length and period of each run, by start and period. The last symbol must occur nowhere else."""
     one, other, shared = _suffix_neighbours(symbols, (min_length + 1) // 2)
@@ -61,26 +70,43 @@ def maximal_runs(symbols: np.ndarray, min_length: int) -> np.ndarray:
     return np.array(sorted(runs, key=itemgetter(0, 2)), np.int64).reshape(-1, 3)
 
 
+def _require_two_words(min_words: int) -> None:
+    if min_words < 2:
+        raise ValueError(f"A run has two words at least; got {min_words}.")
+
+
 def _examine(texts: list[bytes], min_words: int) -> dict:
     words = Words.split(texts)
     spelled = words.spelled()
-    text_of = np.repeat(np.arange(len(texts)), words.counts)
+    runs, kept = _search(words, spelled, min_words)
+    kept_words = list_array(spelled.filter(kept), offsets_of(kept)[words.offsets])
+    return {"n_words": words.counts, "runs": runs, "collapsed": pc.binary_join(kept_words, b" ").view(pa.string())}
+
+
+def _trim(texts: list[bytes], min_words: int) -> dict:
+    words = Words.split(texts)
+    cut = np.flatnonzero(~_search(words, words.spelled(), min_words)[1])
+    stays, borders = np.ones(len(words.data), bool), offsets_of([len(text) + 1 for text in texts])
+    stays[borders] = stays[ranges(words.ends[cut - 1], words.ends[cut] - words.ends[cut - 1])] = False
+    data = np.frombuffer(words.data, np.uint8)
+    left = pa.array([data[first:end][stays[first:end]].tobytes() for first, end in pairwise(borders)], pa.binary())
+    return {"trimmed": left.view(pa.string()), "n_cut_words": np.diff(np.searchsorted(cut, words.offsets))}
+
+
+def _search(words: Words, spelled: pa.Array, min_words: int) -> tuple[pa.ListArray, np.ndarray]:
+    """The runs of each text, and for every word whether it lies past the first period of no run."""
+    texts = len(words.counts)
+    text_of = np.repeat(np.arange(texts), words.counts)
     # Every text has an alphabet of its own and ends in a mark of its own, so that a batch is searched in one go.
     numbered = spelled.dictionary_encode().indices.to_numpy() + text_of * len(spelled)
-    symbols = np.insert(numbered, words.offsets[1:], -1 - np.arange(len(texts)))
+    symbols = np.insert(numbered, words.offsets[1:], -1 - np.arange(texts))
     starts, lengths, periods = maximal_runs(symbols, min_words).T
 
-    first_symbols = words.offsets + np.arange(len(texts) + 1)
+    first_symbols = words.offsets + np.arange(texts + 1)
     owners = np.searchsorted(first_symbols, starts, side="right") - 1
     opened, closed = (np.bincount(starts - owners + span, minlength=len(spelled) + 1) for span in (periods, lengths))
-    kept = np.cumsum(opened - closed)[:-1] == 0
-    kept_words = list_array(spelled.filter(kept), offsets_of(kept)[words.offsets])
     runs = pa.StructArray.from_arrays([starts - first_symbols[owners], lengths, periods], ["start", "length", "period"])
-    return {
-        "n_words": words.counts,
-        "runs": list_array(runs, np.searchsorted(starts, first_symbols)),
-        "collapsed": pc.binary_join(kept_words, b" ").view(pa.string()),
-    }
+    return list_array(runs, np.searchsorted(starts, first_symbols)), np.cumsum(opened - closed)[:-1] == 0
 
 
 def _suffix_neighbours(symbols: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -6,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from burnshed.llm.periodic_runs import find_periodic_runs, maximal_runs
+from burnshed.llm.periodic_runs import find_periodic_runs, maximal_runs, trim_periodic_runs
 from burnshed.llm.queries import periodic_run_digests
 from burnshed.llm.tables import read_table
 from tests.llm.repeats import collapsed, digest_row, runs_by_every_period, split
@@ -70,6 +71,21 @@ def test_digests_of_looping_and_odd_rows(spark):
     assert Counter(map(tuple, result.collect())) == Counter(digest_row(number, split(text)) for number, text in rows)
 
 
+def test_trimming_cuts_the_repeats_and_keeps_the_layout(spark):
+    def trimmed(text):
+        runs = runs_by_every_period(split(text))
+        cut = {place for start, length, period in runs for place in range(start + period, start + length)}
+        parts = re.findall(r"\s*\S+|\s+", text or "", re.ASCII)
+        return "".join(part for place, part in enumerate(parts) if place not in cut), len(cut)
+
+    texts = [*ODD_TEXTS, *map(looping_text, range(200)), looping_text(3)]
+    known = {"Title\n\n  " + "né no " * 100_000 + "\n\tEnd\n": ("Title\n\n  né no \n\tEnd\n", 199_998)}
+    docs = documents(spark, [(None, text) for text in (*texts, *known)], "trimmed")
+    expected = [(None, text, *(known.get(text) or trimmed(text))) for text in (*texts, *known)]
+    assert Counter(map(tuple, trim_periodic_runs(docs).collect())) == Counter(expected)
+    assert trim_periodic_runs(documents(spark, [])).collect() == []
+
+
 def test_very_long_texts_and_clashing_columns(spark):
     passage = split(prose(60_000, 1))
     texts = [" ".join(["start", *passage * 3]), "ha " * 200_000 + "oh " + "ha " * 200_000]
