@@ -36,6 +36,18 @@ class JaccardPairs(NamedTuple):
     links: DataFrame
     members: DataFrame
 
+    def link_counts(self) -> DataFrame:
+        """The ``members`` with ``n_links``, the number of other rows that each is similar to; 0 without words.
+
+        Copies count, the row's own and those of its partners, but by the size of their class and never pair by pair.
+        """
+        sizes = materialize(self.members.dropna(subset="class_id").groupBy("class_id").count())
+        ends = self.links.selectExpr("stack(2, one, other, other, one) AS (linked, class_id)")
+        partners = join_lookup(ends, sizes, ["class_id"], ["linked"]).selectExpr("linked AS class_id", "count")
+        reached = materialize(partners.union(sizes).groupBy("class_id").agg(F.expr("sum(count) - 1 AS n_links")))
+        counted = join_lookup(self.members, reached, ["class_id"], ["doc_id"], "left").fillna({"n_links": 0})
+        return counted.select(*self.members.columns, "n_links")
+
 
 def jaccard_groups(
     docs: DataFrame,

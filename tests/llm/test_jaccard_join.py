@@ -12,7 +12,7 @@ from burnshed.llm.part_enum import PartEnum
 from burnshed.llm.queries import jaccard_components
 from burnshed.llm.statements import JACCARD_GROUPS_SQL
 from tests.helpers import assert_same
-from tests.llm.samples import documents, hard_corpus, odd_rows, rows_of
+from tests.llm.samples import documents, hard_corpus, odd_rows, rows_of, words
 from tests.llm.similar import links_from_all_pairs, lowest_reachable, shingles
 
 
@@ -76,6 +76,16 @@ def test_links_and_members_expand_to_all_similar_pairs(spark):
     assert {pair: value for pair, value in found.items() if value} == links_from_all_pairs(texts, 90, 3)
 
 
+def test_link_counts_equal_those_from_all_pairs(spark):
+    passage = words(230, 0)
+    chain = [" ".join(passage[first : first + 200]) for first in range(0, 30, 6)]
+    rows = [*enumerate([*chain, *[chain[1]] * 6, "alone", "two words", "Two  words", "", None]), (None, chain[4])]
+    rows.append(rows[0])
+    ends = Counter(end for pair in links_from_all_pairs([text for _, text in rows], 90, 3) for end in pair)
+    counted = jaccard_pairs(documents(spark, rows, "n_links")).link_counts().select("doc_id", "n_links")
+    assert Counter(map(tuple, counted.collect())) == Counter((row[0], ends[place]) for place, row in enumerate(rows))
+
+
 def test_a_third_of_all_rows_may_be_copies_of_one_text(spark):
     texts = hard_corpus()
     texts += [texts[7]] * (len(texts) // 2)
