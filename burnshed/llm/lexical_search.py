@@ -22,6 +22,7 @@ from burnshed.llm.texts import limit_transfers, with_text_columns
 from burnshed.llm.words import ALPHANUMERIC, Words
 from burnshed.operators.ordering import ordered_slices, running_totals
 from burnshed.sinks.files import make_folder
+from burnshed.sinks.publishing import publishing, require_published
 from burnshed.workspace import fresh_folder, materialize, materialize_measured, temporary_stages
 
 BLOCK_TERMS = 65_536
@@ -62,8 +63,23 @@ class TermIndex:
     @classmethod
     def of(cls, docs: DataFrame) -> TermIndex:
         """Count the terms of all documents once, for any number of searches."""
-        counts = materialize(_with_terms(docs.select("doc_id", "text")).where("n_terms > 0"))
-        return cls(counts, *counts.selectExpr("count(*)", "coalesce(sum(n_terms), 0)").first())
+        return cls._measured(materialize(_with_terms(docs.select("doc_id", "text")).where("n_terms > 0")))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, *more: str) -> TermIndex:
+        """One index over the documents of all these saved ones, so that a new crawl needs only its own terms counted.
+
+        No weight is saved, so the scores are those of an index that was made of all these documents at once.
+        """
+        paths = dict.fromkeys((path, *more))
+        for one in paths:
+            require_published(spark, one)
+        return cls._measured(spark.read.parquet(*(f"{one}/counts" for one in paths)))
+
+    def save(self, path: str) -> None:
+        """Publish the term counts under ``path``, where they take the place of any earlier ones."""
+        with publishing(self.counts.sparkSession, path, "counts") as draft:
+            self.counts.write.parquet(f"{draft}/counts")
 
     def search(
         self, items: DataFrame, top_k: int = 50, scoring: Bm25 = Bm25(), block_terms: int = BLOCK_TERMS
@@ -81,6 +97,10 @@ class TermIndex:
                     self._write_hits(block, f"{folder}/{number}")
         return spark.read.schema(_HITS).parquet(folder, recursiveFileLookup=True)
 
+    @classmethod
+    def _measured(cls, counts: DataFrame) -> TermIndex:
+        return cls(counts, *counts.selectExpr("count(*)", "coalesce(sum(n_terms), 0)").first())
+
     def _weighed(self, queries: DataFrame, top_k: int, scoring: Bm25) -> _QueryBlock:
         """Count the documents that hold each term of a block, and mine the sets that its queries share."""
         wanted = F.broadcast(queries.select(F.explode("terms").alias("term")))

@@ -80,6 +80,17 @@ def test_hits_equal_those_from_scoring_one_by_one_in_any_blocks(spark, cluster_s
     assert found(in_blocks) == hits_one_by_one(docs, items, 3, 12, 75)
 
 
+def test_saved_parts_rank_like_one_index(spark, tmp_path):
+    docs = [(number, prose(5 + number, number)) for number in range(90)]
+    parts = {str(tmp_path / name): rows for name, rows in (("old", docs[:70]), ("new", docs[70:]), ("none", []))}
+    for path, rows in parts.items():
+        TermIndex.of(documents(spark, rows)).save(path)
+    items = [(number, prose(12, 500 + number)) for number in range(5)]
+    assert found(TermIndex.load(spark, *parts, *parts).search(queries(spark, items))) == hits_one_by_one(docs, items)
+    with pytest.raises(FileNotFoundError, match="absent"):
+        TermIndex.load(spark, *parts, str(tmp_path / "absent"))
+
+
 def test_ties_across_batches_and_tasks_go_to_the_lowest_ids(spark):
     docs = [(number * 7_919 % 40_009, "same words" if number % 3 else "other") for number in range(40_000)]
     items = [(1, "words"), (2, "other, same")]
