@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burnshed.llm.near_duplicates import drop_near_duplicates
-from burnshed.llm.packing import pack_documents
+from burnshed.llm.packing import PackingSettings, assemble_sequences, pack_documents
 from burnshed.llm.quality import drop_low_quality
 from burnshed.llm.queries import BYTE_BPE_FILE
 from burnshed.llm.tables import read_labels, read_table
@@ -62,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def training_sequences(spark: SparkSession, sf_dir: str, pad_id: int = 0) -> DataFrame:
+    """:func:`run`, with the pieces joined into the rows that a trainer reads: ``sequence_id``, ``n_tokens``, ``ids``.
+
+    The ids are little-endian unsigned 32-bit integers, padded to 2048 unless ``n_tokens`` is a power of two.
+    """
+    return assemble_sequences(run(spark, sf_dir), PackingSettings().length, pad_id)
