@@ -69,6 +69,20 @@ def test_insults_are_found_anywhere_in_a_very_long_text(spark, toxicity_model):
     assert clean < 0.3 and min(others) > 0.7
 
 
+def test_only_the_wider_filters_learn_the_order_of_words():
+    def sentence(seed):
+        # A phrase that is made up for the test, and harmless when read backwards.
+        phrase, text, place = ["snarkle", "you", "off"], words(10, seed), random.Random(seed).randrange(10)
+        return " ".join([*text[:place], *(phrase if seed % 2 else phrase[::-1]), *text[place:]]).encode()
+
+    def held_out_accuracy(**shape):
+        model = toxicity._train(texts[:600], labels[:600], toxicity.ToxicitySettings(buckets=1 << 16, **shape))
+        return np.mean((model.probabilities(texts[600:]) >= 0.5) == labels[600:])
+
+    texts, labels = list(map(sentence, range(800))), np.float32(np.arange(800) % 2)
+    assert held_out_accuracy() >= 0.95 and held_out_accuracy(widths=(1, 1, 1)) <= 0.6
+
+
 def assert_are_slopes(gradients, loss, arrays):
     """Each gradient equals the finite differences of ``loss()`` as its array is changed in place."""
     for gradient, values in zip(gradients, arrays, strict=True):

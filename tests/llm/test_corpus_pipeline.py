@@ -52,6 +52,18 @@ def test_null_ids_a_very_long_text_and_clashing_columns(spark, tmp_path, plain_i
     assert tokens == {doc_id: len(plain_ids(text)) + 1 for doc_id, text in clean}
 
 
+def test_training_sequences_hold_every_id_once_and_are_padded(spark, tmp_path, plain_ids, monkeypatch):
+    texts = [prose(300 + number, number) for number in range(12)]
+    deliver_corpus(tmp_path, list(enumerate(texts)), [])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    packed = []
+    for row in rows_of(corpus_pipeline.training_sequences(spark, str(tmp_path), pad_id=7)):
+        ids, length = unpack(row["ids"]), row["n_tokens"]
+        assert ids[length:] == ([] if length.bit_count() == 1 else [7] * (2048 - length))
+        packed += ids[:length]
+    assert sorted(packed) == sorted(id_ for text in texts for id_ in [*plain_ids(text), 1])
+
+
 def test_empty_tables(spark, tmp_path):
     deliver_corpus(tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

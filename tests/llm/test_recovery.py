@@ -1,13 +1,22 @@
 """Tasks that fail half way and run again leave the same results as tasks that succeed at once."""
 
+from collections import Counter
+from dataclasses import replace
+
 from pyspark import TaskContext
 
+from burnshed.llm.jaccard_join import jaccard_groups
+from burnshed.llm.lexical_search import TermIndex
 from burnshed.llm.packing import pack_documents
-from burnshed.llm.queries import BYTE_BPE_FILE
+from burnshed.llm.queries import BYTE_BPE_FILE, periodic_run_digests
 from burnshed.llm.token_store import write_token_store
 from burnshed.llm.tokenizing import DocumentEncoder, tokenizer_file
 from burnshed.workspace import store
-from tests.llm.samples import documents, prose, rows_of
+from tests.llm.repeats import digest_row, split
+from tests.llm.samples import documents, family, prose, rows_of
+from tests.llm.similar import links_from_all_pairs, lowest_reachable
+from tests.llm.test_lexical_search import found, hits_one_by_one, queries
+from tests.llm.test_periodic_runs import looping_text
 
 
 def steady_encoder():
@@ -31,6 +40,18 @@ def failing_encoder(marks):
     return FailingEncoder(tokenizer_file(BYTE_BPE_FILE), end_id=1)
 
 
+def failing_late(rows, marks):
+    """The same rows, but each task's first attempt fails after it has passed on all of its own."""
+
+    def relay(batches):
+        yield from batches
+        if (task := TaskContext.get()).attemptNumber() == 0:
+            (marks / f"failed-{task.taskAttemptId()}").touch()
+            raise OSError("A failure made up for the test.")
+
+    return rows.mapInArrow(relay, rows.schema)
+
+
 def several_batches_per_task(spark, folder):
     rows = [(number, prose(100 + number * 37 % 4_000, number)) for number in range(400)]
     return store(documents(spark, rows), str(folder / "documents")).coalesce(2)
@@ -53,3 +74,25 @@ def test_token_store(spark, tmp_path):
     steady = write_token_store(docs, steady_encoder(), str(tmp_path / "steady"))
     assert list(tmp_path.glob("failed-*"))
     assert in_order(retried.read()) == in_order(steady.read())
+
+
+def test_jaccard_join(spark, tmp_path):
+    texts = [text for seed in range(4) for text in family(120, 6, 4, seed)]
+    groups = rows_of(jaccard_groups(failing_late(documents(spark, enumerate(texts)), tmp_path)))
+    expected = lowest_reachable(range(len(texts)), links_from_all_pairs(texts, 90, 3))
+    assert list(tmp_path.glob("failed-*")) and len(groups) == len(texts)
+    assert {row["doc_id"]: row["component_id"] for row in groups} == expected
+
+
+def test_periodic_runs(spark, tmp_path):
+    rows = [(number, looping_text(number)) for number in range(30)]
+    digests = found(periodic_run_digests(failing_late(documents(spark, rows), tmp_path)))
+    assert list(tmp_path.glob("failed-*"))
+    assert digests == Counter(digest_row(number, split(text)) for number, text in rows)
+
+
+def test_ranked_search(spark, tmp_path):
+    docs, items = [(number, prose(5 + number, number)) for number in range(90)], [(1, prose(12, 500))]
+    index = TermIndex.of(documents(spark, docs))
+    hits = found(replace(index, counts=failing_late(index.counts, tmp_path)).search(queries(spark, items)))
+    assert list(tmp_path.glob("failed-*")) and hits == hits_one_by_one(docs, items)
