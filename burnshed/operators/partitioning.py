@@ -7,10 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from burnshed.workspace import materialize
+
 BROADCAST_LIMIT_SETTING = "spark.burnshed.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 8 << 20
 SALTS_PER_PARTITION = 4
 
+# Steps of a plan that neither shuffle nor call Python.
+_LIGHT_STEPS = {"Project", "Filter", "Generate"}
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether a table is below the size limit for broadcasts."""
@@ -31,12 +36,14 @@ def join_lookup(
     A lookup below the size limit is broadcast. Beyond it, the rows of a key are salted by the hash
     of ``spread_by``, and a lookup row is copied only for the salts that occur: a hot key spreads
     over the whole cluster, while a rare key costs a copy or two. Finding those salts takes a second
-    pass over the keys of ``rows``; for rows that are costly to produce, see :func:`join_in_bands`.
+    pass over the keys, so ``rows`` that are more than a scan are materialized first and computed only
+    once. :func:`join_in_bands` needs neither.
     """
     keys = list(keys)
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     salts = SALTS_PER_PARTITION * shuffle_partitions(rows)
+    rows = rows if _is_scan(rows) else materialize(rows)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
     copies = salted.select(*keys, "_salt").distinct().join(lookup, keys)
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
@@ -82,6 +89,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _is_scan(rows: DataFrame) -> bool:
+    """Whether the rows come straight from one table, so that a second pass is cheap and gives the same rows."""
+    step = rows._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() in _LIGHT_STEPS and step.deterministic():
+        step = step.child()
+    return step.children().isEmpty()
+
+
 def _size_in_bytes(rows: DataFrame) -> int:
     """The planner's size figure. It starts from file sizes and takes no credit for filters or grouping."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

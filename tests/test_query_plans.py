@@ -109,6 +109,32 @@ def test_a_hot_key_is_spread_when_its_lookup_is_too_large_to_broadcast(spark, cl
     assert max(row[1] for row in per_task) < 2500
 
 
+def test_costly_rows_are_computed_once_for_a_salted_join(spark, cluster_sized):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = spark.range(500).selectExpr("id", "id % 7 AS fire_id").mapInArrow(counted, "id long, fire_id long")
+    joined = join_lookup(rows, spark.range(7).selectExpr("id AS fire_id", "-id AS value"), ["fire_id"], ["id"])
+    assert sorted(joined.select("id", "value").collect()) == [(n, -(n % 7)) for n in range(500)]
+    assert computed.value == 500
+
+
+def test_a_salted_join_loses_no_row_whose_values_differ_from_pass_to_pass(spark, cluster_sized):
+    rows = spark.range(300).selectExpr("id AS fire_id", "java_method('java.util.UUID', 'randomUUID') AS name")
+    assert len(join_lookup(rows, spark.range(300).toDF("fire_id"), ["fire_id"], ["name"]).collect()) == 300
+
+
+def test_a_scan_is_not_copied_for_a_salted_join(spark, cluster_sized):
+    rows = materialize(spark.range(100)).where("id > 9").selectExpr("id", "explode(array(0L, 1L, 5L)) AS fire_id")
+    before = set(Path(shared_folder(spark)).iterdir())
+    assert join_lookup(rows, spark.range(2).toDF("fire_id"), ["fire_id"], ["id"]).count() == 180
+    assert set(Path(shared_folder(spark)).iterdir()) == before
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     folder = spark.conf.get(SHARED_FOLDER_SETTING)
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
