@@ -45,7 +45,7 @@ def map_groups(rows: DataFrame, function: Callable[[Arrays], Arrays], keys: Sequ
 def map_cogroups(
     rows: DataFrame, others: DataFrame, function: Callable[[Arrays, Arrays], Arrays], keys: Sequence[str], columns: str
 ) -> DataFrame:
-    """Like :func:`map_groups`, for the groups of two tables that have the same keys."""
+    """Like :func:`map_groups`, for the groups of two tables with the same keys. ``others`` may lack a group."""
     keys = list(keys)
     schema, produced = _schemas(rows, keys, columns)
 
@@ -74,7 +74,7 @@ def _from_array(values: pa.Array) -> Any:
     if pa.types.is_struct(values.type):
         return {field.name: _from_array(child) for field, child in zip(values.type, values.flatten())}
     if pa.types.is_list(values.type):
-        return _from_array(values.flatten()).reshape(len(values), -1)
+        return _from_array(values.flatten()).reshape(len(values), -1 if len(values) else 0)
     return values.to_numpy(zero_copy_only=False)
 
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burnshed.model import features, transfer, validation
+from burnshed.model import features, fire_blocks, transfer, validation
 from burnshed.model.examples import Examples
 from burnshed.model.forest import CalibratedForest, gini_importances
 from burnshed.model.per_fire import leave_one_basin_out, per_fire_probabilities
@@ -101,6 +101,21 @@ def leave_one_basin_out_cv(
     return leave_one_basin_out(labelled_archive(Tables(spark, data_dir)), settings)
 
 
+def per_fire_fold_plan(spark: SparkSession, data_dir: str, blocks: int = fire_blocks.BLOCKS) -> DataFrame:
+    """How each fire is cut into blocks of neighbouring basins, and which folds have the labels for a model."""
+    tables = Tables(spark, data_dir)
+    basins = with_labels(tables.read("past_basins").select("huc_id", "fire_id"), tables.read("basin_labels"))
+    return fire_blocks.block_summary(fire_blocks.block_plan(basins, blocks))
+
+
+def per_fire_spatial_cv(
+    spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings(), blocks: int = fire_blocks.BLOCKS
+) -> DataFrame:
+    """The skill of each fire's own model on parts of the fire that it has not seen, from a few fits per fire."""
+    with temporary_stages(spark):
+        return fire_blocks.skill_by_fire(labelled_archive(Tables(spark, data_dir)), settings, blocks)
+
+
 def unseen_fire_skill(
     spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings(), folds: int = transfer.GROUP_FOLDS
 ) -> DataFrame:
