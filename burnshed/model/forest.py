@@ -1,4 +1,8 @@
-"""The calibrated random forest that gives a basin its debris-flow probability. MLlib grows and applies the trees."""
+"""The calibrated random forest that gives a basin its debris-flow probability.
+
+MLlib grows and applies the trees of a small table, and :mod:`burnshed.model.binned` those of a large one. Both learn
+from every row by the same method, with random numbers of their own.
+"""
 
 from __future__ import annotations
 
@@ -13,6 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from burnshed.model.binned import MAX_BINS, MAX_DEPTH, BinnedForest, grow_binned
 from burnshed.model.examples import Examples, tasks_for
 from burnshed.model.features import feature_vector
 from burnshed.model.mllib import Forest, ForestLearner, load_forest
@@ -28,6 +33,8 @@ logger = logging.getLogger(__name__)
 
 # MLlib spreads rows but not trees, so a forest is grown as groves of at most this many trees, side by side.
 _GROVE_TREES = 125
+# Beyond this many examples, MLlib's cost for each row and tree outweighs all else.
+_MLLIB_EXAMPLES = 50_000
 _SCORES = tuple(f"_score_{fold}" for fold in range(FOLDS))
 
 
@@ -41,7 +48,7 @@ class CalibratedForest:
     def __init__(self, settings: ForestSettings = ForestSettings()) -> None:
         self.settings = settings
         self.importances: dict[str, float] | None = None
-        self._forests: list[Forest] = []
+        self._forests: list[Forest | BinnedForest] = []
         self._curves: list[dict[str, Any]] = []
 
     def fit(self, basins: DataFrame, with_importances: bool = True) -> CalibratedForest:
@@ -55,7 +62,8 @@ class CalibratedForest:
     def fit_examples(self, prepared: Examples, with_importances: bool = False) -> CalibratedForest:
         """Like :meth:`fit`, for examples that several models share."""
         with temporary_stages(prepared.rows.sparkSession):
-            self._train(self._drawn(prepared).with_folds().withColumn("is_wanted", F.lit(False)), with_importances)
+            drawn = self._drawn(prepared)
+            self._train(drawn.with_folds().withColumn("is_wanted", F.lit(False)), sum(drawn.counts), with_importances)
         return self
 
     def fit_and_score(self, prepared: Examples, others: DataFrame | None = None) -> DataFrame:
@@ -68,7 +76,8 @@ class CalibratedForest:
         if wanted is not drawn.rows:
             examples = examples.unionByName(wanted.withColumn("is_wanted", F.lit(True)), allowMissingColumns=True)
         by_forest = (F.expr(f"max(prob) FILTER (WHERE forest = {fold}) AS {name}") for fold, name in enumerate(_SCORES))
-        scores = self._train(examples).where("is_wanted").groupBy(*wanted.drop("features").columns).agg(*by_forest)
+        scores = self._train(examples, sum(drawn.counts)).where("is_wanted")
+        scores = scores.groupBy(*wanted.drop("features").columns).agg(*by_forest)
         return self._with_calibrated_mean(scores, "debris_flow_prob")
 
     def with_probability(
@@ -93,11 +102,13 @@ class CalibratedForest:
             raise RuntimeError("The model is not fitted.")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Publish the ``forests`` in MLlib's format, and settings, curves and importances as ``model.json``."""
+        """Publish the three ``forests``, and settings, curves and importances as ``model.json``."""
         self.require_fitted()
         details = {"settings": asdict(self.settings), "curves": self._curves, "importances": self.importances}
+        details["binned"] = isinstance(self._forests[0], BinnedForest)
         with publishing(spark, path, "forests", "model.json") as draft:
-            saves = (partial(forest.save, f"{draft}/forests/{fold}") for fold, forest in enumerate(self._forests))
+            writers = (partial(forest.save, spark) if details["binned"] else forest.save for forest in self._forests)
+            saves = (partial(write, f"{draft}/forests/{fold}") for fold, write in enumerate(writers))
             concurrently(spark, *saves)
             write_text(spark, f"{draft}/model.json", json.dumps(details, indent=2))
 
@@ -107,7 +118,8 @@ class CalibratedForest:
         require_published(spark, path)
         details = json.loads(read_text(spark, f"{path}/model.json"))
         model = cls(ForestSettings(**details["settings"]))
-        loads = (partial(load_forest, spark, f"{path}/forests/{fold}") for fold in range(FOLDS))
+        read = BinnedForest.load if details.get("binned") else load_forest
+        loads = (partial(read, spark, f"{path}/forests/{fold}") for fold in range(FOLDS))
         model._forests = concurrently(spark, *loads)
         model._curves, model.importances = details["curves"], details["importances"]
         return model
@@ -119,12 +131,16 @@ class CalibratedForest:
         logger.info("Training on %s of %d basins.", drawn.counts, sum(prepared.counts))
         return drawn
 
-    def _train(self, examples: DataFrame, with_importances: bool = False) -> DataFrame:
-        """Fit on the rows with a ``fold``. Returns each ``forest``'s ``prob`` for its own fold and the wanted rows."""
+    def _train(self, examples: DataFrame, count: int, with_importances: bool = False) -> DataFrame:
+        """Fit on the ``count`` rows with a ``fold``.
+
+        Returns each ``forest``'s ``prob`` for its own fold and the wanted rows.
+        """
 
-        def grown(fold: int) -> tuple[Forest, DataFrame | None]:
+        def grown(fold: int) -> tuple[Forest | BinnedForest, DataFrame | None]:
             # No example is in the fold after the last, so that forest is grown on all of them.
-            forest = _grow(examples.where(F.col("fold") != fold), self.settings)
+            share = (FOLDS - (fold < FOLDS)) / FOLDS
+            forest = _grow(examples.where(F.col("fold") != fold), self.settings, count, share)
             rows = examples.where(f"is_wanted OR fold = {fold}").withColumn("forest", F.lit(fold))
             return forest, _with_score(rows, forest, F.col("features"), "prob") if fold < FOLDS else None
 
@@ -150,7 +166,8 @@ def gini_importances(basins: DataFrame, settings: ForestSettings = ForestSetting
         examples = Examples.prepare(basins, settings)
     if sum(examples.counts) < 2:
         raise ValueError(f"A forest needs at least two basins; got {sum(examples.counts)}.")
-    return _importances(_grow(examples.at_most(settings.training_rows).rows, settings), settings)
+    drawn = examples.at_most(settings.training_rows)
+    return _importances(_grow(drawn.rows, settings, sum(drawn.counts)), settings)
 
 
 def tasks_per_fit(examples: int, settings: ForestSettings) -> int:
@@ -163,7 +180,14 @@ def _grove_sizes(settings: ForestSettings) -> list[int]:
     return [len(range(grove, settings.trees, groves)) for grove in range(groves)]
 
 
-def _grow(examples: DataFrame, settings: ForestSettings) -> Forest:
+def _grow(examples: DataFrame, settings: ForestSettings, count: int, share: float = 1) -> Forest | BinnedForest:
+    """A forest on a ``share`` of a model's ``count`` examples. All forests of one model are of one kind."""
+    if count > _MLLIB_EXAMPLES and settings.max_depth <= MAX_DEPTH and settings.max_bins <= MAX_BINS:
+        return grow_binned(examples, round(count * share), settings, _grove_sizes(settings))
+    return _grow_with_mllib(examples, settings)
+
+
+def _grow_with_mllib(examples: DataFrame, settings: ForestSettings) -> Forest:
     """A forest whose prediction is the mean, over its trees, of the leaf's share of debris flows.
 
     The variance of 0/1 labels is half their Gini impurity, so these are the splits of a classifier. MLlib's classifier
@@ -193,7 +217,9 @@ def _grow(examples: DataFrame, settings: ForestSettings) -> Forest:
     return learner().joined(spark, groves)
 
 
-def _with_score(rows: DataFrame, forest: Forest, features: Column, name: str) -> DataFrame:
+def _with_score(rows: DataFrame, forest: Forest | BinnedForest, features: Column, name: str) -> DataFrame:
+    if isinstance(forest, BinnedForest):
+        return rows.withColumn(name, forest.score(features))
     voted = forest.transform(rows.withColumn("_vector", array_to_vector(features)))
     return voted.withColumn(name, F.col("_share")).drop("_vector", "_share")
 
@@ -209,7 +235,7 @@ def _curve_type(curve: dict[str, Any]) -> str:
     )
 
 
-def _importances(forest: Forest, settings: ForestSettings) -> dict[str, float]:
-    shares = forest.featureImportances.toArray()
+def _importances(forest: Forest | BinnedForest, settings: ForestSettings) -> dict[str, float]:
+    shares = forest.importances() if isinstance(forest, BinnedForest) else forest.featureImportances.toArray()
     named = zip(settings.features, shares.tolist() if shares.any() else [1 / len(shares)] * len(shares))
     return dict(sorted(named, key=lambda item: (-item[1], item[0])))
