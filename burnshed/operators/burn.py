@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from burnshed.functions.burn import STANDARD_RANGES, ClassRanges, is_burned, is_severe, nbr, severity_code
 from burnshed.functions.grid import cell_area_km2
 from burnshed.operators.cover import basin_spans
-from burnshed.operators.partitioning import join_in_bands
+from burnshed.operators.partitioning import join_in_bands, partition_by_work
 from burnshed.operators.raster import Raster, valid_value_sql
 
 # The four band layers. Burn maps are drawn on the grid of the first.
@@ -26,8 +26,7 @@ def band_cells(tiles: DataFrame, grids: DataFrame) -> DataFrame:
     """Unpack band tiles into valid cells that carry the columns of ``grids``. Repeated tiles repeat them."""
     size = BAND_TILE_SIZE
     return (
-        join_in_bands(tiles, grids, ["fire_id", "layer"], "tile_row", f"(height - 1) div {size}")
-        .where(f"tile_row BETWEEN 0 AND (height - 1) div {size} AND tile_col BETWEEN 0 AND (width - 1) div {size}")
+        _tiles_on_grid(tiles, grids)
         .selectExpr("*", "posexplode(pixels) AS (slot, pixel)")
         .selectExpr(
             *grids.columns,
@@ -77,15 +76,71 @@ def cells_on_base_grid(tiles: DataFrame, grids: DataFrame, layers: Sequence[str]
 
 
 def aligned_bands(tiles: DataFrame, grids: DataFrame, layers: Sequence[str]) -> DataFrame:
-    """One column per layer, for the cells of ``layers[0]`` at whose centre every layer has a valid cell."""
+    """One column per layer, for the cells of ``layers[0]`` at whose centre every layer has a valid cell.
+
+    The layers meet tile by tile and are unpacked afterwards, so no task keeps an entry for each cell.
+    """
+    size, tile = BAND_TILE_SIZE, ("fire_id", "base_row", "base_col")
+    greatest = "(merged, piece) -> zip_with(merged, piece, (one, other) -> greatest(one, other))"
     return (
-        cells_on_base_grid(tiles, grids, layers)
-        .groupBy("fire_id", "row_idx", "col_idx")
-        .agg(*(F.expr(f"max(value) FILTER (WHERE layer = '{layer}') AS {layer}") for layer in layers))
+        partition_by_work(_pieces_on_base_tiles(tiles, grids, layers), *tile)
+        .groupBy(*tile)
+        .agg(*(F.expr(f"collect_set(if(layer = '{layer}', piece, null)) AS {layer}") for layer in layers))
+        .where(" AND ".join(f"size({layer}) > 0" for layer in layers))
+        .selectExpr(
+            *tile,
+            *(f"reduce(slice({layer}, 2, size({layer})), {layer}[0], {greatest}) AS {layer}" for layer in layers),
+        )
+        .selectExpr("*", f"explode(sequence(0, {size * size - 1})) AS slot")
+        .selectExpr(
+            "fire_id",
+            f"base_row * {size} + int(slot div {size}) AS row_idx",
+            f"base_col * {size} + slot % {size} AS col_idx",
+            *(f"double({layer}[slot]) AS {layer}" for layer in layers),
+        )
         .dropna()
     )
 
 
+def _pieces_on_base_tiles(tiles: DataFrame, grids: DataFrame, layers: Sequence[str]) -> DataFrame:
+    """Each tile's valid cells as a ``piece`` for every tile of ``layers[0]`` with which it shares a centre."""
+    size = BAND_TILE_SIZE
+
+    def base_indexes(axis: str, extent: str, count: str) -> str:
+        place = f"({axis}_shift + own * {axis}_step)"
+        is_centre = f"own < {extent} AND rint({place}) >= 0 AND abs({place} - rint({place})) < {SAME_CENTRE}"
+        own = f"sequence(tile_{axis} * {size}, tile_{axis} * {size} + {count} - 1)"
+        return f"transform({own}, own -> if({is_centre}, try_cast(rint({place}) AS INT), null)) AS {axis}s"
+
+    def base_tiles(axis: str) -> str:
+        reached = f"array_distinct(transform(array_compact({axis}s), index -> int(index div {size})))"
+        source = f"int(nullif(array_position({axis}s, base * {size} + step), 0)) - 1"
+        sources = f"transform(sequence(0, {size - 1}), step -> {source})"
+        return f"inline(transform({reached}, base -> struct(base, {sources}))) AS (base_{axis}, source_{axis}s)"
+
+    picked = f"transform(source_rows, r -> transform(source_cols, c -> get(pixels, r * {size} + c)))"
+    return (
+        _tiles_on_grid(tiles, band_placements(grids, layers))
+        .selectExpr(
+            "fire_id",
+            "layer",
+            f"transform(pixels, pixel -> {valid_value_sql('pixel')}) AS pixels",
+            base_indexes("row", "height", f"int(greatest(ceil(size(pixels) / {size}), 1))"),
+            base_indexes("col", "width", str(size)),
+        )
+        .selectExpr("*", base_tiles("row"))
+        .selectExpr("*", base_tiles("col"))
+        .selectExpr("fire_id", "layer", "base_row", "base_col", f"flatten({picked}) AS piece")
+    )
+
+
+def _tiles_on_grid(tiles: DataFrame, grids: DataFrame) -> DataFrame:
+    size = BAND_TILE_SIZE
+    return join_in_bands(tiles, grids, ["fire_id", "layer"], "tile_row", f"(height - 1) div {size}").where(
+        f"tile_row BETWEEN 0 AND (height - 1) div {size} AND tile_col BETWEEN 0 AND (width - 1) div {size}"
+    )
+
+
 def burn_ratio(tiles: DataFrame, grids: DataFrame, phase: str) -> DataFrame:
     """``nbr`` of every cell before (``phase="pre"``) or after (``"post"``) the fire, on the near-infrared grid."""
     nir, swir = f"{phase}_nir", f"{phase}_swir"

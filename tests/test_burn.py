@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from burnshed.functions.burn import GAP_FREE_RANGES, nbr, severity_code
-from burnshed.operators.burn import BANDS, basin_burn_stats, burn_map
+from burnshed.operators.burn import BANDS, aligned_bands, basin_burn_stats, burn_map
 from burnshed.plans import burn
 from tests.brute.grids import Grid
 from tests.helpers import assert_same, box, frame, outlines, raster
@@ -55,6 +55,22 @@ def test_bands_are_matched_by_centre_and_not_by_index(spark, cluster_sized):
     assert all(cell.dnbr == pytest.approx(1000) and cell.severity_code == 4 for cell in cells)
 
 
+def test_bands_meet_as_tiles_and_no_step_groups_single_cells(spark, capsys):
+    # The second band is twice as coarse, and its first centre is that of row 1 and column 3 of the first.
+    headers = [
+        (1, "pre_nir", "EPSG:32611", 0.0, 0.0, 30.0, 30.0, 70, 70, -9999.0),
+        (1, "pre_swir", "EPSG:32611", 75.0, -15.0, 60.0, 60.0, 32, 32, 5.0),
+    ]
+    tiles = [(1, "pre_nir", row, col, [3.0 * row + col] * 1024) for row in range(3) for col in range(3)]
+    tiles += [(1, "pre_swir", 0, 0, [float(slot) for slot in range(1024)]), (1, "pre_swir", 0, 0, [0.5, None, 0.5])]
+    cells = aligned_bands(frame(spark, tiles, "band_tiles"), frame(spark, headers, "raster_grids"), BANDS[:2])
+    places = {slot: (1 + slot // 32 * 2, 3 + slot % 32 * 2) for slot in range(1024) if slot != 5}
+    expected = [(1, row, col, row // 32 * 3 + col // 32, max(slot, 0.5)) for slot, (row, col) in places.items()]
+    cells.explain()
+    assert not [step for step in capsys.readouterr().out.splitlines() if "Aggregate" in step and "row_idx" in step]
+    assert sorted(map(tuple, cells.collect())) == expected
+
+
 def test_basin_figures_by_hand(spark):
     grid = Grid(np.array([[50.0, 200.0, 500.0, 700.0, np.nan]]), "EPSG:5070", 0.0, 100.0, 200.0, 100.0)
     basins = outlines(
