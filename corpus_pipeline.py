@@ -16,7 +16,7 @@ from burnshed.llm.queries import BYTE_BPE_FILE
 from burnshed.llm.tables import read_labels, read_table
 from burnshed.llm.tokenizing import DocumentEncoder, tokenizer_file
 from burnshed.llm.toxicity import drop_toxic
-from burnshed.workspace import fresh_folder, store
+from burnshed.workspace import fresh_folder, release_memory, store
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,6 +25,7 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null text is scored like an empty one, and a null or absent language has the default threshold. Rows with a null
     or repeated id are judged by their own text, so repeats of a row all stay or all go.
     """
+    release_memory(spark)
     return drop_toxic(docs, read_labels(spark, sf_dir, "toxic"))
 
 
@@ -33,6 +34,7 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Each row is judged by its text alone, whatever its id. A score right at the threshold stays.
     """
+    release_memory(spark)
     return drop_low_quality(docs, read_labels(spark, sf_dir, "quality"))
 
 
@@ -41,6 +43,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     A text without words is in no group. A repeated row stays once, and a null id only if its group has no other.
     """
+    release_memory(spark)
     return drop_near_duplicates(docs)
 
 
@@ -49,6 +52,7 @@ def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text is just its end id. Every row is packed, also with a null or repeated id; other columns are ignored.
     """
+    release_memory(spark)
     pieces = pack_documents(docs, DocumentEncoder(tokenizer_file(BYTE_BPE_FILE), end_id=1))
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 

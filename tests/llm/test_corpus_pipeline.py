@@ -1,3 +1,5 @@
+import pytest
+
 import corpus_pipeline
 from burnshed.llm.tables import SCHEMAS, read_table
 from burnshed.workspace import store
@@ -12,6 +14,18 @@ def deliver_corpus(folder, rows, labels):
     deliver(folder, "labels", arrow_table(labels, SCHEMAS["labels"]))
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_a_stage_first_frees_what_earlier_ones_left_on_the_driver(spark, monkeypatch, name, stage):
+    for step in ("drop_toxic", "drop_low_quality", "drop_near_duplicates", "read_labels"):
+        monkeypatch.setattr(corpus_pipeline, step, lambda *_: None)
+    monkeypatch.setattr(corpus_pipeline, "pack_documents", lambda *_: spark.sql("SELECT X'00' AS ids"))
+    beans = getattr(spark._jvm, "java.lang.management.ManagementFactory").getGarbageCollectorMXBeans()
+    full = next(bean for bean in beans if "Old" in bean.getName() or "MarkSweep" in bean.getName())
+    before = full.getCollectionCount()
+    stage(spark, None, "")
+    assert full.getCollectionCount() > before, name
+
+
 def test_each_stage_drops_its_own_cases_and_the_rest_is_packed(spark, tmp_path, plain_ids):
     clean = {number: prose(80 + number, number) for number in range(200)}
     unwanted = {
