@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from burnshed.functions.numeric import clip, finite, round_half_even, round_total
 from burnshed.operators.ordering import number_rows
-from burnshed.operators.partitioning import join_lookup, side_by_side
+from burnshed.operators.partitioning import join_lookup, side_by_side, with_group_figures
 
 logger = logging.getLogger(__name__)
 
@@ -199,9 +199,11 @@ def _with_scaled(basins: DataFrame, within: Sequence[str]) -> DataFrame:
     values = {name: clip(finite(name), high=CAPS[name]) if name in CAPS else finite(name) for name in COMPONENTS}
     bounds = F.struct(
         *(F.struct(F.min(value).alias("low"), F.max(value).alias("high")).alias(name) for name, value in values.items())
-    )
-    ranges = basins.groupBy(*within).agg(bounds.alias("bounds"))
-    bounded = join_lookup(basins, ranges, within, spread_by=["huc_id"]) if within else side_by_side(basins, ranges)
+    ).alias("bounds")
+    if within:
+        bounded = with_group_figures(basins, within, ["huc_id"], bounds)
+    else:
+        bounded = side_by_side(basins, basins.agg(bounds))
 
     def scaled(name: str) -> Column:
         low, high = F.col(f"bounds.{name}.low"), F.col(f"bounds.{name}.high")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from burnshed.functions.clock import day_number
 from burnshed.operators import rain
-from burnshed.operators.hazard import hazard_index
+from burnshed.operators.hazard import COMPONENTS, hazard_index
 from burnshed.operators.partitioning import join_lookup
 from burnshed.operators.rain import EVENT_SERIES, TRIGGER_WINDOW_H
 from burnshed.plans.features import basin_features, loaded_fires, loaded_outlines, loaded_points
@@ -35,40 +35,57 @@ def hazard_daily_history(
             lambda: basin_features(tables, outlines, settings, with_rain=False),
             lambda: materialize(_peaks_so_far(tables, outlines, settings)),
         )
-        fixed = features.drop("fire_id").join(read_provider_probs(tables), "huc_id", "left")
-        scored = hazard_index(
-            materialize(peaks.join(fixed, "huc_id")), settings.weights, [
-                "fire_id", "as_of_date"
-            ], settings.unscored_tier
+        fixed = features.join(read_provider_probs(tables), "huc_id", "left")
+        fixed = fixed.select("huc_id", *(name for name in COMPONENTS if name in fixed.columns))
+        days = materialize(peaks.join(fixed, "huc_id")).selectExpr("* EXCEPT (days)", "inline(days)")
+        scored = hazard_index(days, settings.weights, ["fire_id", "as_of_date"], settings.unscored_tier)
+        exceeded = F.when(F.col("max_accum_24h_mm") >= settings.rain_trigger_mm, 1).otherwise(0)
+        history = scored.select(
+            "huc_id",
+            "as_of_date",
+            "fire_id",
+            "max_accum_24h_mm",
+            exceeded.alias("precip_exceedance_flag"),
+            "hazard_score",
+            "risk_tier",
         )
-        history = scored.select(*peaks.columns, "hazard_score", "risk_tier")
         history.hint("rebalance", "as_of_date").write.partitionBy("as_of_date").parquet(f"{draft}/history")
     return spark.read.schema(history.schema).parquet(f"{output_dir}/history").select(history.columns)
 
 
 def _peaks_so_far(tables: Tables, outlines: DataFrame, settings: HazardSettings) -> DataFrame:
+    """One row per basin, whose ``days`` list each ``as_of_date`` with the ``max_accum_24h_mm`` up to then.
+
+    Days travel as arrays, which the calendar bounds, so that no shuffle has a row for every basin and day.
+    """
     points, windows = loaded_points(tables, outlines, settings), [TRIGGER_WINDOW_H]
     days = rain.event_days(rain.pack_days(read_event_rain(tables, points, settings.rain_variable)), points)
     daily = rain.hourly_totals(days, windows, EVENT_SERIES).groupBy(*EVENT_SERIES, "day").agg(
         *rain.peak_columns(windows)
     )
+    earlier = Window.partitionBy(*EVENT_SERIES).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    # Only a day that beats all earlier ones at its point can raise a basin's peak.
+    records = (
+        daily.withColumn("record", F.max("peak_24h_mm").over(earlier))
+        .where("peak_24h_mm > record OR record IS NULL AND peak_24h_mm IS NOT NULL")
+        .groupBy(*EVENT_SERIES)
+        .agg(F.expr("collect_list(struct(day, peak_24h_mm AS peak)) AS records"))
+    )
     per_basin = (
-        join_lookup(points, materialize(daily), EVENT_SERIES, spread_by=["huc_id"])
+        join_lookup(points, materialize(records), EVENT_SERIES, spread_by=["huc_id"])
+        .selectExpr("huc_id", "inline(records)")
         .groupBy("huc_id", "day")
-        .agg(F.max("peak_24h_mm").alias("peak"))
-    )
-    calendar = tables.read("rain_hours").agg(F.collect_set(day_number("valid_time"))).scalar()
-    basin_days = (
-        rain.with_event_window(outlines.select("huc_id", "fire_id"), loaded_fires(tables, outlines, settings))
-        .withColumn("day", calendar)
-        .withColumn("day", F.explode("day"))
-        .where("day BETWEEN first_day AND last_day")
+        .agg(F.max("peak").alias("peak"))
+        .groupBy("huc_id")
+        .agg(F.expr("collect_list(struct(day, peak)) AS records"))
     )
-    so_far = F.max("peak").over(Window.partitionBy("huc_id").orderBy("day"))
-    return basin_days.join(per_basin, ["huc_id", "day"], "left").select(
-        "huc_id",
-        F.date_from_unix_date("day").alias("as_of_date"),
-        "fire_id",
-        so_far.alias("max_accum_24h_mm"),
-        F.when(so_far >= settings.rain_trigger_mm, 1).otherwise(0).alias("precip_exceedance_flag"),
+    calendar = tables.read("rain_hours").agg(F.array_sort(F.collect_set(day_number("valid_time")))).scalar()
+    basins = rain.with_event_window(outlines.select("huc_id", "fire_id"), loaded_fires(tables, outlines, settings))
+    so_far = "array_max(transform(records, record -> if(record.day <= today, record.peak, null)))"
+    entry = f"struct(date_from_unix_date(today) AS as_of_date, {so_far} AS max_accum_24h_mm)"
+    within = "filter(calendar, today -> today BETWEEN first_day AND last_day)"
+    return (
+        basins.join(per_basin, "huc_id", "left")
+        .withColumn("calendar", calendar)
+        .selectExpr("huc_id", "fire_id", f"transform({within}, today -> {entry}) AS days")
     )
