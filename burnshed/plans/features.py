@@ -67,11 +67,16 @@ def loaded_dem(tables: Tables, settings: HazardSettings, outlines: DataFrame | N
 
 
 def basin_features(
-    tables: Tables, outlines: DataFrame, settings: HazardSettings = HazardSettings(), with_rain: bool = True
+    tables: Tables,
+    outlines: DataFrame,
+    settings: HazardSettings = HazardSettings(),
+    with_rain: bool = True,
+    known_points: DataFrame | None = None,
 ) -> DataFrame:
     """The burn, terrain and rain statistics of every basin, null where it has no data.
 
     The three grids are never aligned with each other. They are summarized side by side and meet by basin id.
+    A caller that has the :func:`loaded_points` already can pass them as ``known_points``.
     """
     tables.require("rain_hours", [*READING_KEY, settings.rain_variable])
 
@@ -89,7 +94,7 @@ def basin_features(
         return stats.join(flow.select("huc_id", "max_flow_accum"), "huc_id", "full")
 
     def rain() -> DataFrame:
-        points = loaded_points(tables, outlines, settings)
+        points = loaded_points(tables, outlines, settings) if known_points is None else known_points
         days = pack_days(read_event_rain(tables, points, settings.rain_variable))
         return basin_rain_stats(days, outlines, points, settings.rain_windows_h, settings.rain_trigger_mm)
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from burnshed.operators.hazard import hazard_index
-from burnshed.operators.partitioning import join_lookup
+from burnshed.operators.partitioning import is_small, join_lookup
 from burnshed.operators.rain import EVENT_SERIES, POINT, basin_rain_stats, event_days, pack_days
 from burnshed.plans.features import basin_features, loaded_outlines, loaded_points
 from burnshed.settings import HazardSettings
@@ -30,14 +31,15 @@ class HazardStore:
     def build(self, tables: Tables, probabilities: DataFrame) -> None:
         """Score all basins on the rain as delivered, and keep that as ``previous_score`` and ``previous_tier``."""
         outlines = loaded_outlines(tables, self.settings)
+        points = loaded_points(tables, outlines, self.settings)
 
         def store_points() -> None:
             with publishing(self.spark, self._path, "points") as draft:
-                loaded_points(tables, outlines, self.settings).write.parquet(f"{draft}/points")
+                points.write.parquet(f"{draft}/points")
 
         features, *_ = concurrently(
             self.spark,
-            lambda: basin_features(tables, outlines, self.settings),
+            lambda: basin_features(tables, outlines, self.settings, known_points=points),
             lambda: self.rain.load(read_rain(tables, self.settings.rain_variable)),
             store_points,
         )
@@ -57,8 +59,10 @@ class HazardStore:
             return
         points = materialize(join_lookup(points, fires, ["fire_id"], spread_by=["huc_id"]))
         basins = materialize(self.basins.read(fires))
-        nearby = self.rain.read().where(event_extent(points).covers_readings())
-        readings = nearby.join(points.select(*POINT).distinct(), list(POINT), "left_semi")
+        readings = self.rain.read().where(event_extent(points).covers_readings())
+        # Other points drop out after packing in any case, so doing that earlier is not worth a shuffle of every hour.
+        if is_small(points):
+            readings = readings.join(F.broadcast(points.select(*POINT).distinct()), list(POINT), "left_semi")
         rain = basin_rain_stats(
             pack_days(readings), basins, points, self.settings.rain_windows_h, self.settings.rain_trigger_mm
         )
