@@ -6,14 +6,20 @@ from collections.abc import Sequence
 from dataclasses import replace
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from burnshed.functions.burn import STANDARD_RANGES, ClassRanges, severity_code
 from burnshed.functions.grid import HEADER, ground_cell_size
 from burnshed.functions.staging import evaluate
 from burnshed.operators.cover import basin_spans
-from burnshed.operators.ordering import IN_MEMORY_VALUES, aggregate_with_percentiles, estimate_percentiles
+from burnshed.operators.ordering import (
+    IN_MEMORY_VALUES,
+    aggregate_with_percentiles,
+    estimate_percentiles,
+    with_percentiles,
+)
+from burnshed.operators.partitioning import shuffle_partitions
 from burnshed.operators.raster import CELL, Raster, Tiles
 from burnshed.operators.regrid import OTHER_HEADER, overlay, with_other_header
 from burnshed.workspace import checkpoint, materialize, materialize_measured
@@ -26,6 +32,10 @@ LEVEL_GRADIENT = 1e-6
 LEVEL_ASPECT = -1.0
 
 _SQUARES_PER_STEP = 20
+# A basin's slopes are packed in squares of this many cells a side before they are gathered.
+_PATCH_SIDE = 4
+# A task keeps its patches in memory, so large rasters get a task for this many cells in basins.
+_CELLS_PER_TASK = 2_000_000
 
 
 def slope(dem: Raster) -> DataFrame:
@@ -71,24 +81,26 @@ def basin_terrain_stats(
     """
     fractions = _slope_fractions(percentiles)
     tiles = dem.tiles(margin=max(1, window_reach(ruggedness_window))).with_columns(ground_cell_size())
-    spans, is_large = basin_spans(outlines, dem.grids), None
+    spans, is_large, tasks = basin_spans(outlines, dem.grids), None, None
     if _any_grid_exceeds(dem, in_memory_values):
-        spans, found = materialize_measured(spans, large=F.count_if(F.col("box_cells") > in_memory_values))
+        spans, found = materialize_measured(
+            spans,
+            large=F.count_if(F.col("box_cells") > in_memory_values),
+            cells=F.expr("sum(last_col - first_col + 1)"),
+        )
+        tasks = max(shuffle_partitions(spans), (found["cells"] or 0) // _CELLS_PER_TASK)
         if found["large"]:
             tiles, is_large = replace(tiles, rows=checkpoint(tiles.rows)), F.col("box_cells") > in_memory_values
-    stats = aggregate_with_percentiles(
-        _with_ruggedness(_with_slope(tiles.positions_in(spans)), tri=ruggedness_window),
-        ["huc_id", "fire_id"],
-        "slope_deg",
-        fractions,
-        [
-            F.expr("avg(slope_deg) AS slope_mean"),
-            F.expr("avg(elevation) AS elevation_mean"),
-            F.expr("max(elevation) - min(elevation) AS elevation_range"),
-            F.expr("avg(tri) AS tri_mean"),
-        ],
-        is_large,
+    cells = _with_ruggedness(_with_slope(tiles.positions_in(spans, tasks)), tri=ruggedness_window)
+    basins = _patches(cells, is_large).groupBy("huc_id", "fire_id").agg(
+        F.expr("sort_array(flatten(collect_list(if(packed > 0, slopes, null)))) AS _sorted"),
+        F.expr("sum(packed) AS packed"),
+        F.expr("sum(sum_slope_deg) / sum(count_slope_deg) AS slope_mean"),
+        F.expr("sum(sum_elevation) / sum(count_elevation) AS elevation_mean"),
+        F.expr("max(highest) - min(lowest) AS elevation_range"),
+        F.expr("sum(sum_tri) / sum(count_tri) AS tri_mean"),
     )
+    stats = with_percentiles(basins, F.col("packed"), cells, ["huc_id", "fire_id"], "slope_deg", fractions, is_large)
     figures = ("slope_mean", "elevation_mean", "elevation_range", "tri_mean")
     return stats.where("slope_mean IS NOT NULL").select("huc_id", "fire_id", *fractions, *figures)
 
@@ -134,6 +146,29 @@ def window_reach(window: int) -> int:
     return window // 2
 
 
+def _patches(cells: DataFrame, is_large: Column | None) -> DataFrame:
+    """Sum up each basin's cells by small squares, with the ``slopes`` unless it is large. NaN fills the empty slots.
+
+    Spark sorts, and soon spills, all rows from which it gathers lists. Patches are a tenth as many as cells, and
+    since they lie within tiles, forming them takes no shuffle.
+    """
+    side = _PATCH_SIDE
+    place = F.expr(f"row_idx % {side} * {side} + col_idx % {side}")
+    slots = (f"coalesce(max(slope_deg) FILTER (WHERE place = {slot}), double('nan'))" for slot in range(side * side))
+    figures = product(("sum", "count"), ("slope_deg", "elevation", "tri"))
+    return (
+        cells.withColumn("place", place if is_large is None else F.when(~is_large, place))
+        .groupBy("huc_id", "fire_id", "tile_row", "tile_col", *(F.expr(f"{name} div {side}") for name in CELL[1:]))
+        .agg(
+            F.expr(f"array({', '.join(slots)}) AS slopes"),
+            F.expr("count(place, slope_deg) AS packed"),
+            F.expr("max(elevation) AS highest"),
+            F.expr("min(elevation) AS lowest"),
+            *(F.expr(f"{kind}({name}) AS {kind}_{name}") for kind, name in figures),
+        )
+    )
+
+
 def _any_grid_exceeds(raster: Raster, cells: int) -> bool:
     return not raster.grids.where(f"bigint(width) * height > {cells}").isEmpty()
 
