@@ -14,24 +14,25 @@ from pyspark.sql import functions as F
 
 from burnshed.functions.geometry import converted_geometry
 from burnshed.functions.grid import HEADER
+from burnshed.functions.staging import evaluate
 from burnshed.operators.partitioning import join_lookup
 
 # Edges are shuffled to bands of this many grid rows before they are cut, so that tasks share a large outline.
 _BAND_ROWS = 64
 
-# Every side of a polygon, from a to b, with the straight line that it lies on.
-_SIDES = """
+# A formula for every side of a polygon, from a to b.
+_FOR_SIDES = """
     flatten(transform(polygon, ring -> zip_with(
-        slice(ring, 1, size(ring) - 1),
-        slice(ring, 2, size(ring) - 1),
-        (a, b) -> struct(
-            try_divide(b.y - a.y, b.x - a.x) AS slope,
-            CASE WHEN a.x = b.x THEN a.x
-                 WHEN a.y = b.y THEN a.y
-                 ELSE (a.y * b.x - b.y * a.x) / (b.x - a.x) END AS intercept,
-            a.x AS xa, a.y AS ya, b.x AS xb, b.y AS yb))))
+        slice(ring, 1, size(ring) - 1), slice(ring, 2, size(ring) - 1), (a, b) -> {})))
 """
 
+# The straight line that a side lies on. Adding zero leaves no negative zero.
+_SLOPE = "try_divide(b.y - a.y, b.x - a.x)"
+_INTERCEPT = """
+    CASE WHEN a.x = b.x THEN a.x WHEN a.y = b.y THEN a.y ELSE (a.y * b.x - b.y * a.x) / (b.x - a.x) END + 0D
+"""
+_SIDE = f"struct({_SLOPE} AS slope, {_INTERCEPT} AS intercept, a.x AS xa, a.y AS ya, b.x AS xb, b.y AS yb)"
+
 # Both ends of every side, sorted along its line. Taken two by two they are the true boundary: a stretch
 # that is traced twice (a spike, or a hole that runs along the shell) has no area beside it and drops out.
 _BOUNDARY_ENDS = """
@@ -82,22 +83,35 @@ def span_cells(spans: DataFrame) -> DataFrame:
 
 
 def _edges(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Boundary edges, measured east (``x1``, ``x2``) and south (``y1``, ``y2``) from the grid's corner."""
+    """Boundary edges, measured east (``x1``, ``x2``) and south (``y1``, ``y2``) from the grid's corner.
+
+    Only sides on one line can retrace each other. A polygon without such sides is its own boundary and is not sorted.
+    """
 
     def cells_across(axis: str, size: str, extent: str) -> str:
-        values = f"flatten(flatten(geometry)).{axis}"
-        return f"least((array_max({values}) - array_min({values})) / {size} + 2, {extent})"
+        return f"least((array_max(points.{axis}) - array_min(points.{axis})) / {size} + 2, {extent})"
 
-    return (
+    rings = "transform(polygon, ring -> struct(ring.x AS xs, ring.y AS ys, 1 AS step))"
+    sorted_ends = f"transform(array({_FOR_SIDES.format(_SIDE)}), sides -> {_BOUNDARY_ENDS})"
+    pairs = f"transform({sorted_ends}, ends -> struct(ends.x AS xs, ends.y AS ys, 2 AS step))"
+    sides = (
         placed.where("geometry IS NOT NULL")
         .withColumn("geometry", converted_geometry("geometry", "outline_crs", "crs"))
+        .withColumn("points", F.expr("flatten(flatten(geometry))"))
         .withColumn("box_cells", F.expr(f"{cells_across('x', 'dx', 'width')} * {cells_across('y', 'dy', 'height')}"))
         .selectExpr(*keys, *HEADER, "box_cells", "posexplode_outer(geometry) AS (polygon_idx, polygon)")
-        .selectExpr("* EXCEPT (polygon)", f"{_SIDES} AS sides")
-        .selectExpr("* EXCEPT (sides)", f"{_BOUNDARY_ENDS} AS ends")
-        .selectExpr("* EXCEPT (ends)", "ends.x AS xs", "ends.y AS ys")
-        .selectExpr("*", "explode(sequence(0, size(xs) - 2, 2)) AS i")
-        .selectExpr("*", "xs[i] - x0 AS x1", "y0 - ys[i] AS y1", "xs[i + 1] - x0 AS x2", "y0 - ys[i + 1] AS y2")
+        .selectExpr("*", f"{_FOR_SIDES.format(_INTERCEPT)} AS lines")
+        .selectExpr(
+            "* EXCEPT (polygon, lines)", f"if(size(array_distinct(lines)) = size(lines), {rings}, {pairs}) AS chains"
+        )
+        .selectExpr("* EXCEPT (chains)", "inline_outer(chains)")
+        .selectExpr("*", "explode(sequence(0, size(xs) - 2, step)) AS i")
+    )
+    # Edges run eastward, or else northward, so that rounding does not depend on a ring's direction.
+    return (
+        evaluate(sides, turn="if(xs[i] > xs[i + 1] OR xs[i] = xs[i + 1] AND ys[i] > ys[i + 1], 1, 0)")
+        .selectExpr("*", "i + turn AS a", "i + 1 - turn AS b")
+        .selectExpr("*", "xs[a] - x0 AS x1", "y0 - ys[a] AS y1", "xs[b] - x0 AS x2", "y0 - ys[b] AS y2")
         .where("x1 != x2 OR y1 != y2")
     )
 
