@@ -153,17 +153,32 @@ def _count(
     last_codes = np.tile(np.arange(1, 2 * settings.max_bins, 2, dtype=np.uint8), (features, 1))
     series = _random(settings, 0).poisson(size=_DRAW_STARTS + _CHUNK_ROWS).astype(np.int32)
     drawn, weights = np.flatnonzero(series), series[series > 0]
+    drawn_starts, slot_type = drawn * features, np.min_scalar_type(slots)
+    places, nodes = np.empty((2, _CHUNK_ROWS), np.intp)
     for chunk in (row for batch in batches for row in batch.to_pylist()):
         codes = np.frombuffer(chunk["codes"], np.uint8).reshape(-1, features)
-        above, first_slots = _exceeding(codes, last_codes), codes.ravel().astype(np.min_scalar_type(slots)) * width
-        starts = _random(settings, 1, chunk["block"], chunk["chunk"]).integers(_DRAW_STARTS, size=settings.trees)
-        for tree, own_tried, histograms in zip(trees, tried, counts):
-            stretch = slice(*drawn.searchsorted([starts[tree], starts[tree] + len(codes)]))
-            rows = drawn[stretch] - starts[tree]
-            node = _nodes_reached(above, splits[tree, None], len(codes))[0].take(rows).astype(np.intp)
-            rows *= features
-            for feature, histogram in zip(own_tried, histograms):
-                np.add.at(histogram, first_slots.take(rows + feature.take(node)) + node, weights[stretch])
+        starts = _random(settings, 1, chunk["block"], chunk["chunk"]).integers(_DRAW_STARTS, size=settings.trees)[trees]
+        if width == 1:
+            # At the root all rows try the same features, whose columns are counted as they stand.
+            columns = codes.T.astype(np.intp, order="C")
+            for start, own_tried, histograms in zip(starts, tried, counts):
+                for (feature,), histogram in zip(own_tried, histograms):
+                    np.add.at(histogram, columns[feature], series[start : start + len(codes)])
+            continue
+        above, first_slots = _exceeding(codes, last_codes), codes.ravel().astype(slot_type) * width
+        stretches = map(slice, drawn.searchsorted(starts), drawn.searchsorted(starts + len(codes)))
+        for tree, start, stretch, own_tried, histograms in zip(trees, starts, stretches, tried, counts):
+            place, node = places[: stretch.stop - stretch.start], nodes[: stretch.stop - stretch.start]
+            reached = _nodes_reached(above, splits[tree, None], len(codes))[0]
+            reached = reached.take(np.subtract(drawn[stretch], start, out=place), mode="wrap").astype(slot_type)
+            node[:] = reached
+            for feature, histogram in zip(own_tried - start * features, histograms):
+                feature.take(node, out=place, mode="wrap")
+                place += drawn_starts[stretch]
+                slot = first_slots.take(place, mode="wrap")
+                slot += reached
+                place[:] = slot
+                np.add.at(histogram, place, weights[stretch])
     for tree, histograms in zip(trees, counts):
         yield pa.record_batch({"tree": pa.array([tree], pa.int32()), "counts": [histograms.tobytes()]})
 

@@ -1,10 +1,11 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from burnshed.model.binned import BinnedForest, grow_binned
+from burnshed.model.binned import BinnedForest, _count, grow_binned
 from burnshed.model.examples import Examples
 from burnshed.model.forest import CalibratedForest, gini_importances
 from burnshed.model.validation import held_out_predictions
@@ -55,6 +56,20 @@ def test_every_block_counts_and_no_leaf_is_too_small(spark, monkeypatch):
     assert is_split.mean() == pytest.approx(0.53, abs=0.1) and (forest.votes[is_split, :2] == [0, 1]).all()
 
 
+def test_roots_are_counted_without_routing_any_row(monkeypatch):
+    settings, trees = replace(SMALL, features=("a", "b", "c", "d"), trees=3), np.arange(3)
+    codes = np.random.default_rng(0).integers(2 * settings.max_bins, size=(900, 1), dtype=np.uint8).repeat(4, axis=1)
+    chunks = [pa.record_batch({"block": [0], "chunk": [0], "codes": [codes.tobytes()]})]
+
+    def counts(splits):
+        found = (batch["counts"][0].as_py() for batch in _count(splits, trees, settings, chunks))
+        return np.frombuffer(b"".join(found), np.int32).reshape(-1, splits.shape[1] + 1)
+
+    children = counts(np.full((3, 1), 10))
+    monkeypatch.setattr("burnshed.model.binned._nodes_reached", None)
+    assert children.any(axis=0).all() and (counts(np.zeros((3, 0), int))[:, 0] == children.sum(axis=1)).all()
+
+
 def test_the_model_agrees_with_that_of_mllib(training, monkeypatch):
     settings = replace(SMALL, trees=200)
     by_mllib = CalibratedForest(settings).fit(training)
