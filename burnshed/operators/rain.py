@@ -9,8 +9,11 @@ hour never pulls in an older reading.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,6 +91,19 @@ def peak_columns(windows: Sequence[int]) -> list[Column]:
     return [F.max(f"accum_{window}h_mm").alias(f"peak_{window}h_mm") for window in windows]
 
 
+def series_peaks(days: DataFrame, windows: Sequence[int] = WINDOWS_H, series: Sequence[str] = POINT) -> DataFrame:
+    """The :func:`peak_columns` of each series, whose columns are numbers, without a row for every hour.
+
+    Every total of :func:`hourly_totals` is formed, by the same additions, but for a batch of days at a time.
+    """
+    names = {window: f"peak_{window}h_mm" for window in windows}
+    keyed = days.select(F.xxhash64(*series).alias("series_hash"), *series, "day", "hours")
+    ordered = partition_by_work(keyed, "series_hash").sortWithinPartitions("series_hash", *series, "day")
+    schema = days.select(*series, *(F.lit(None).cast("double").alias(name) for name in names.values())).schema
+    daily = ordered.mapInArrow(partial(_daily_peaks, list(series), names, lead_in_days(windows)), schema)
+    return daily.groupBy(*series).agg(*(F.max(name).alias(name) for name in names.values()))
+
+
 def nth_peaks(days: DataFrame, window: int = TRIGGER_WINDOW_H, top_n: int = 3) -> DataFrame:
     """Per point and place 1 to ``top_n``: the total with that rank, and the one that many places from the end.
 
@@ -189,11 +205,7 @@ def basin_rain_stats(
     ``points`` comes from :func:`event_points`. Rain from before the window never counts. Without a
     24-hour window the flag is 0.
     """
-    peaks = (
-        hourly_totals(event_days(days, points), windows, EVENT_SERIES)
-        .groupBy(*EVENT_SERIES)
-        .agg(*peak_columns(windows))
-    )
+    peaks = series_peaks(event_days(days, points), windows, EVENT_SERIES)
     stats = (
         join_lookup(points, materialize(peaks), EVENT_SERIES, spread_by=["huc_id"])
         .groupBy("huc_id")
@@ -283,6 +295,43 @@ def _with_recent(days: DataFrame, windows: Sequence[int], series: Sequence[str])
     )
 
 
+def _daily_peaks(
+    series: list[str], names: dict[int, str], back: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each day's greatest totals, for days in the order of their series. A batch's last days lead into the next."""
+    lead_in = []
+    for batch in batches:
+        days = pa.Table.from_batches([*lead_in, batch])
+        hours = days["hours"].combine_chunks().flatten()
+        is_listed = hours.is_valid().to_numpy(zero_copy_only=False).reshape(-1, HOURS_PER_DAY).T
+        recent = _recent_readings(days, series, hours.to_numpy(zero_copy_only=False).reshape(-1, HOURS_PER_DAY).T, back)
+        is_read = ~np.isnan(recent)
+        recent[~is_read] = 0
+        total, has_reading, peaks = np.zeros(is_listed.shape), np.zeros(is_listed.shape, bool), {}
+        for age in range(max(names)):
+            earlier = slice(back * HOURS_PER_DAY - age, len(recent) - age)
+            total += recent[earlier]
+            has_reading |= is_read[earlier]
+            if age + 1 in names:
+                counts = is_listed & has_reading
+                peak = pa.array(np.where(counts, total, -np.inf).max(axis=0), mask=~counts.any(axis=0))
+                peaks[age + 1] = peak[len(days) - len(batch) :]
+        yield pa.record_batch([*batch.select(series).columns, *map(peaks.get, names)], [*series, *names.values()])
+        lead_in = days.slice(max(len(days) - back, 0)).to_batches()
+
+
+def _recent_readings(days: pa.Table, series: list[str], hours: np.ndarray, back: int) -> np.ndarray:
+    """For each day (last axis), the ``hours`` from ``back`` days before to its own end; NaN if missing."""
+    day, keys = days["day"].to_numpy(), [days[name].to_numpy() for name in series]
+    recent = np.full((back + 1, HOURS_PER_DAY, len(day)), np.nan)
+    recent[back] = hours
+    for lag in range(1, back + 1):
+        gap = day[lag:] - day[:-lag]
+        near = np.flatnonzero(np.logical_and.reduce([gap <= back, *(key[lag:] == key[:-lag] for key in keys)]))
+        recent[back - gap[near], :, near + lag] = hours[:, near].T
+    return recent.reshape(-1, len(day))
+
+
 def _listed_hours(days: DataFrame) -> DataFrame:
     hours = days.selectExpr("* EXCEPT (hours)", "posexplode(hours) AS (hour, listed)").where("listed IS NOT NULL")
     return hours.selectExpr("*", f"day * {HOURS_PER_DAY} + hour AS hour_no")
