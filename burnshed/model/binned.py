@@ -67,16 +67,18 @@ class BinnedForest:
         return F.arrow_udf(vote, "double")(features)
 
     def mean_votes(self, features: np.ndarray) -> np.ndarray:
-        """The mean vote of the trees for each row of a batch."""
-        total = np.zeros(len(features))
-        for first in range(0, len(features), _CHUNK_ROWS):
-            chunk = features[first : first + _CHUNK_ROWS]
-            above, at_once = _exceeding(chunk, self.thresholds), _CHUNK_ROWS // len(chunk)
+        """The mean vote of the trees for each row of a batch. Rows that agree in all bins go down the trees once."""
+        bins = _bins(features, self.thresholds)
+        _, distinct, same_as = np.unique(bins.view(f"V{bins.shape[1]}").ravel(), return_index=True, return_inverse=True)
+        total, cuts = np.zeros(len(distinct)), np.indices(self.thresholds.shape, np.uint8)[1]
+        for first in range(0, len(distinct), _CHUNK_ROWS):
+            chunk = bins[distinct[first : first + _CHUNK_ROWS]]
+            above, at_once = _exceeding(chunk, cuts), _CHUNK_ROWS // len(chunk)
             for tree in range(0, len(self.splits), at_once):
                 leaves = _nodes_reached(above, self.splits[tree : tree + at_once], len(chunk))
                 for votes, leaf in zip(self.votes[tree:], leaves):
-                    total[first : first + _CHUNK_ROWS] += votes.take(leaf)
-        return total / len(self.splits)
+                    total[first : first + _CHUNK_ROWS] += votes.take(leaf, mode="wrap")
+        return total[same_as] / len(self.splits)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the Parquet tables ``trees`` and ``features``."""
@@ -134,11 +136,19 @@ def _thresholds(keyed: DataFrame, count: int, bins: int) -> np.ndarray:
     return thresholds
 
 
+def _bins(features: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    """For each row and feature, how many thresholds the value exceeds."""
+    bins = np.zeros(features.shape[::-1], np.uint8)
+    for own_bins, column, cuts in zip(bins, features.T.astype(float, order="C"), thresholds):
+        for cut in cuts:
+            own_bins += column > cut
+    return np.ascontiguousarray(bins.T)
+
+
 def _chunks(block: Arrays, thresholds: np.ndarray) -> Arrays:
     """A block in chunks of codes: for each row and feature, twice the bin plus the row's label."""
     order = np.argsort(block["key"])
-    bins = [np.searchsorted(cuts, column).astype(np.uint8) for cuts, column in zip(thresholds, block["features"].T)]
-    codes = (2 * np.column_stack(bins) + block["debris_flow"].astype(np.uint8)[:, None])[order]
+    codes = (2 * _bins(block["features"], thresholds) + block["debris_flow"].astype(np.uint8)[:, None])[order]
     chunks = [codes[first : first + _CHUNK_ROWS].tobytes() for first in range(0, len(codes), _CHUNK_ROWS)]
     return {"chunk": range(len(chunks)), "codes": chunks}
 

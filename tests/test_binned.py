@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from burnshed.model import binned
 from burnshed.model.binned import BinnedForest, _count, grow_binned
 from burnshed.model.examples import Examples
 from burnshed.model.forest import CalibratedForest, gini_importances
@@ -101,3 +102,14 @@ def test_held_out_labels_never_reach_their_own_predictions(training, large):
     assert_same(
         *(rows.query("fold_group == '02'").drop(columns="debris_flow") for rows in (before, after)), ["huc_id"], 0
     )
+
+
+def test_rows_that_agree_in_all_bins_go_down_the_trees_once(monkeypatch):
+    rng, routed, route = np.random.default_rng(0), [], binned._nodes_reached
+    thresholds = np.array([[0.25, 0.5, 0.75, np.inf]] * 3)
+    forest = BinnedForest(thresholds, rng.integers(0, 12, (5, 15)), rng.random((5, 16)), None)
+    rows = (rng.integers(0, 65, (300, 3)) / 64 * [1, 1, 0]).astype(np.float32)
+    one_by_one = [forest.mean_votes(row[None])[0] for row in rows]
+    monkeypatch.setattr(binned, "_nodes_reached", lambda *given: routed.append(given[-1]) or route(*given))
+    assert forest.mean_votes(rows).tolist() == one_by_one and routed == [16]
+    assert forest.mean_votes(rows[:0]).size == 0
