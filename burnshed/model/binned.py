@@ -163,8 +163,6 @@ def _count(
     last_codes = np.tile(np.arange(1, 2 * settings.max_bins, 2, dtype=np.uint8), (features, 1))
     series = _random(settings, 0).poisson(size=_DRAW_STARTS + _CHUNK_ROWS).astype(np.int32)
     drawn, weights = np.flatnonzero(series), series[series > 0]
-    drawn_starts, slot_type = drawn * features, np.min_scalar_type(slots)
-    places, nodes = np.empty((2, _CHUNK_ROWS), np.intp)
     for chunk in (row for batch in batches for row in batch.to_pylist()):
         codes = np.frombuffer(chunk["codes"], np.uint8).reshape(-1, features)
         starts = _random(settings, 1, chunk["block"], chunk["chunk"]).integers(_DRAW_STARTS, size=settings.trees)[trees]
@@ -175,22 +173,35 @@ def _count(
                 for (feature,), histogram in zip(own_tried, histograms):
                     np.add.at(histogram, columns[feature], series[start : start + len(codes)])
             continue
-        above, first_slots = _exceeding(codes, last_codes), codes.ravel().astype(slot_type) * width
+        # All trees route the chunk before any counts it, so the tables of only one step are in the cache at a time.
+        above = _exceeding(codes, last_codes)
+        nodes = [_nodes_reached(above, splits[tree, None], len(codes))[0] for tree in trees]
         stretches = map(slice, drawn.searchsorted(starts), drawn.searchsorted(starts + len(codes)))
-        for tree, start, stretch, own_tried, histograms in zip(trees, starts, stretches, tried, counts):
-            place, node = places[: stretch.stop - stretch.start], nodes[: stretch.stop - stretch.start]
-            reached = _nodes_reached(above, splits[tree, None], len(codes))[0]
-            reached = reached.take(np.subtract(drawn[stretch], start, out=place), mode="wrap").astype(slot_type)
-            node[:] = reached
-            for feature, histogram in zip(own_tried - start * features, histograms):
-                feature.take(node, out=place, mode="wrap")
-                place += drawn_starts[stretch]
-                slot = first_slots.take(place, mode="wrap")
-                slot += reached
-                place[:] = slot
-                np.add.at(histogram, place, weights[stretch])
+        columns = np.ascontiguousarray(codes.T)
+        for reached, start, stretch, own_tried, histograms in zip(nodes, starts, stretches, tried, counts):
+            _add_drawn(histograms, columns, own_tried, reached, drawn[stretch] - start, weights[stretch])
     for tree, histograms in zip(trees, counts):
-        yield pa.record_batch({"tree": pa.array([tree], pa.int32()), "counts": [histograms.tobytes()]})
+        by_code = histograms.reshape(len(histograms), width, -1).swapaxes(1, 2)
+        yield pa.record_batch({"tree": pa.array([tree], pa.int32()), "counts": [by_code.tobytes()]})
+
+
+def _add_drawn(
+    histograms: np.ndarray,
+    columns: np.ndarray,
+    tried: np.ndarray,
+    reached: np.ndarray,
+    rows: np.ndarray,
+    weights: np.ndarray,
+) -> None:
+    """Add the ``weights`` of one tree's drawn ``rows`` to its histograms, by tried feature, node and code."""
+    slots, reached = histograms.shape[1], reached.take(rows, mode="wrap")
+    first_slot = reached.astype(np.min_scalar_type(slots)) * (slots // tried.shape[1])
+    node, place = reached.astype(np.intp), np.empty_like(rows)
+    for first_places, histogram in zip(tried * columns.shape[1], histograms):
+        first_places.take(node, out=place, mode="wrap")
+        place += rows
+        place[:] = first_slot + columns.take(place, mode="wrap")
+        np.add.at(histogram, place, weights)
 
 
 def _split(splits: np.ndarray, settings: ForestSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

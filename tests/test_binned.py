@@ -104,6 +104,31 @@ def test_held_out_labels_never_reach_their_own_predictions(training, large):
     )
 
 
+def test_counts_are_those_of_walking_each_drawn_row_down_each_tree(monkeypatch):
+    settings, trees = replace(SMALL, features=("a", "b", "c", "d"), trees=3), np.arange(3)
+    rng, bins, steps = np.random.default_rng(0), settings.max_bins, []
+    codes = (2 * rng.integers(bins, size=(900, 4)) + rng.integers(2, size=(900, 1))).astype(np.uint8)
+    splits = rng.integers(4 * bins, size=(3, 7))
+    for name in ("_nodes_reached", "_add_drawn"):
+        step = getattr(binned, name)
+        monkeypatch.setattr(binned, name, lambda *given, step=step: steps.append(step.__name__) or step(*given))
+    chunks = [pa.record_batch({"block": [0], "chunk": [0], "codes": [codes.tobytes()]})]
+    found = [batch["counts"][0].as_py() for batch in _count(splits, trees, settings, chunks)]
+    assert steps == ["_nodes_reached"] * 3 + ["_add_drawn"] * 3
+
+    series = binned._random(settings, 0).poisson(size=binned._DRAW_STARTS + len(codes))
+    starts = binned._random(settings, 1, 0, 0).integers(binned._DRAW_STARTS, size=3)
+    for tree, start, counts in zip(trees, starts, found):
+        expected, tried = np.zeros((2, 2 * bins, 8), np.int32), binned._tried(tree, 8, settings)
+        for row, weight in zip(codes, series[start:]):
+            node = 0
+            for width in (1, 2, 4):
+                feature, cut = divmod(splits[tree, width - 1 + node], bins)
+                node += width * (row[feature] // 2 > cut)
+            expected[[0, 1], row[tried[:, node]], node] += weight
+        assert counts == expected.tobytes()
+
+
 def test_rows_that_agree_in_all_bins_go_down_the_trees_once(monkeypatch):
     rng, routed, route = np.random.default_rng(0), [], binned._nodes_reached
     thresholds = np.array([[0.25, 0.5, 0.75, np.inf]] * 3)
