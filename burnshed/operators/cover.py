@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from burnshed.functions.geometry import converted_geometry
 from burnshed.functions.grid import HEADER
 from burnshed.functions.staging import evaluate
-from burnshed.operators.partitioning import join_lookup
+from burnshed.operators.partitioning import join_lookup, partition_by_work
 
 # Edges are shuffled to bands of this many grid rows before they are cut, so that tasks share a large outline.
 _BAND_ROWS = 64
+# Consecutive edges travel together, as runs of at most this many.
+_RUN_EDGES = 32
 
 # A formula for every side of a polygon, from a to b.
 _FOR_SIDES = """
@@ -69,7 +71,7 @@ def outline_spans(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
     is_inside = F.bit_xor("crossing_mark").over(earlier) != 0
     first_col = F.when(is_inside, after_earlier).otherwise(F.greatest("first_col", after_earlier))
     return (
-        _row_pieces(_in_bands(_edges(placed, keys), keys), keys)
+        _row_pieces(_edges(_in_bands(_runs(placed, keys), keys)), keys)
         .select(*keys, "box_cells", "row_idx", first_col.alias("first_col"), "last_col")
         .where("first_col <= last_col")
     )
@@ -82,8 +84,8 @@ def span_cells(spans: DataFrame) -> DataFrame:
     )
 
 
-def _edges(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Boundary edges, measured east (``x1``, ``x2``) and south (``y1``, ``y2``) from the grid's corner.
+def _runs(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The boundary as runs of connected edges, through the points ``xs`` and ``ys``.
 
     Only sides on one line can retrace each other. A polygon without such sides is its own boundary and is not sorted.
     """
@@ -91,10 +93,10 @@ def _edges(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
     def cells_across(axis: str, size: str, extent: str) -> str:
         return f"least((array_max(points.{axis}) - array_min(points.{axis})) / {size} + 2, {extent})"
 
-    rings = "transform(polygon, ring -> struct(ring.x AS xs, ring.y AS ys, 1 AS step))"
+    rings = f"transform(polygon, ring -> struct(ring.x AS xs, ring.y AS ys, {_RUN_EDGES} AS run, 0 AS gap))"
     sorted_ends = f"transform(array({_FOR_SIDES.format(_SIDE)}), sides -> {_BOUNDARY_ENDS})"
-    pairs = f"transform({sorted_ends}, ends -> struct(ends.x AS xs, ends.y AS ys, 2 AS step))"
-    sides = (
+    pairs = f"transform({sorted_ends}, ends -> struct(ends.x AS xs, ends.y AS ys, 1 AS run, 1 AS gap))"
+    return (
         placed.where("geometry IS NOT NULL")
         .withColumn("geometry", converted_geometry("geometry", "outline_crs", "crs"))
         .withColumn("points", F.expr("flatten(flatten(geometry))"))
@@ -105,38 +107,46 @@ def _edges(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
             "* EXCEPT (polygon, lines)", f"if(size(array_distinct(lines)) = size(lines), {rings}, {pairs}) AS chains"
         )
         .selectExpr("* EXCEPT (chains)", "inline_outer(chains)")
-        .selectExpr("*", "explode(sequence(0, size(xs) - 2, step)) AS i")
+        .selectExpr("*", "explode(sequence(1, size(xs) - 1, run + gap)) AS i")
+        .selectExpr("* EXCEPT (xs, ys, run, gap, i)", "slice(xs, i, run + 1) AS xs", "slice(ys, i, run + 1) AS ys")
+    )
+
+
+def _in_bands(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Send each run to every ``row_band`` that it crosses, or to all if a point of it could not be converted."""
+    north, south = "y0 - array_max(ys)", "y0 - array_min(ys)"
+    banded = runs.selectExpr("*", *_row_range(f"nanvl({north}, 0D)", f"greatest({north}, {south})")).selectExpr(
+        "* EXCEPT (crs, first_row, last_row)",
+        f"""explode(if(first_row <= last_row,
+                       sequence(first_row div {_BAND_ROWS}, last_row div {_BAND_ROWS}), array())) AS row_band""",
     )
+    return partition_by_work(banded, *keys, "row_band")
+
+
+def _edges(runs: DataFrame) -> DataFrame:
+    """The edges that cross each run's band, with their ``first_row`` and ``last_row`` there.
+
+    They are measured east (``x1``, ``x2``) and south (``y1``, ``y2``) from the grid's corner.
+    """
+    sides = runs.selectExpr("*", "explode(sequence(0, size(xs) - 2)) AS i")
     # Edges run eastward, or else northward, so that rounding does not depend on a ring's direction.
-    return (
+    edges = (
         evaluate(sides, turn="if(xs[i] > xs[i + 1] OR xs[i] = xs[i + 1] AND ys[i] > ys[i + 1], 1, 0)")
         .selectExpr("*", "i + turn AS a", "i + 1 - turn AS b")
         .selectExpr("*", "xs[a] - x0 AS x1", "y0 - ys[a] AS y1", "xs[b] - x0 AS x2", "y0 - ys[b] AS y2")
-        .where("x1 != x2 OR y1 != y2")
+        .selectExpr("*", *_row_range("least(y1, y2)", "greatest(y1, y2)"))
     )
+    return evaluate(
+        edges,
+        first_row=f"int(greatest(first_row, row_band * {_BAND_ROWS}))",
+        last_row=f"int(least(last_row, (row_band + 1) * {_BAND_ROWS} - 1))",
+    ).where("first_row <= last_row AND (x1 != x2 OR y1 != y2)")
 
 
-def _in_bands(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Send each edge to every ``row_band`` that it crosses, with its ``first_row`` and ``last_row`` there."""
-    banded = (
-        edges.selectExpr(
-            "*",
-            f"int(floor({_within('least(y1, y2)', 'dy', 'height')})) AS first_row",
-            f"int(ceil({_within('greatest(y1, y2)', 'dy', 'height')})) - 1 AS last_row",
-        )
-        .selectExpr(
-            "*",
-            f"""explode(if(first_row <= last_row,
-                           sequence(first_row div {_BAND_ROWS}, last_row div {_BAND_ROWS}), array())) AS row_band""",
-        )
-        .selectExpr(
-            *keys,
-            *("row_band", "box_cells", "dx", "dy", "width", "polygon_idx", "x1", "y1", "x2", "y2"),
-            f"int(greatest(first_row, row_band * {_BAND_ROWS})) AS first_row",
-            f"int(least(last_row, (row_band + 1) * {_BAND_ROWS} - 1)) AS last_row",
-        )
-    )
-    return banded.repartition(*keys, "row_band")
+def _row_range(north: str, south: str) -> tuple[str, str]:
+    """SQL for the ``first_row`` and ``last_row`` whose interior lies between two distances south of the corner."""
+    first, last = (_within(f"({offset})", "dy", "height") for offset in (north, south))
+    return f"int(floor({first})) AS first_row", f"int(ceil({last})) - 1 AS last_row"
 
 
 def _row_pieces(edges: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,5 +1,7 @@
 """Only polygons that may retrace a side have their boundary sorted out."""
 
+import math
+
 from burnshed.operators import cover
 from tests.helpers import frame, outlines
 
@@ -22,3 +24,19 @@ def test_a_plain_polygon_is_cut_without_sorting_its_sides(spark, monkeypatch):
 def test_a_spike_on_a_line_through_the_origin_touches_nothing(spark):
     spiked = [[5, 6], [34, 7], [68, 14], [34, 7], [6, 33], [5, 6]]
     assert touched(spark, spiked) == sorted(CELLS)
+
+
+def test_edges_travel_in_runs_and_touch_the_same_cells(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    turns = [2 * math.pi * (step + 0.3) / 1000 for step in range(1000)]
+    ring = [[1000 + 903 * math.cos(turn), 1000 + 903 * math.sin(turn)] for turn in turns]
+    grids = frame(session, [(1, "dem", "EPSG:5070", 0.0, 2000.0, 10.0, 10.0, 200, 200, None)], "raster_grids")
+    cells = cover.span_cells(cover.basin_spans(outlines(session, {"round": [[ring + ring[:1]]]}), grids))
+    found = sorted((cell.row_idx, cell.col_idx) for cell in cells.collect())
+    gaps = [max(index - 100, 99 - index) * 10 for index in range(200)]
+    assert found == [(row, col) for row in range(200) for col in range(200) if math.hypot(gaps[row], gaps[col]) < 903]
+    step = cells._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Exchange":
+        step = step.children().head()
+    assert step.metrics().apply("shuffleRecordsWritten").value() < 50
