@@ -120,7 +120,9 @@ def _in_bands(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
         f"""explode(if(first_row <= last_row,
                        sequence(first_row div {_BAND_ROWS}, last_row div {_BAND_ROWS}), array())) AS row_band""",
     )
-    return partition_by_work(banded, *keys, "row_band")
+    # Spark would not recognize a partitioning by floating-point keys as the one that the sweep needs.
+    exact = (name for name, kind in runs.select(*keys).dtypes if kind not in ("float", "double"))
+    return partition_by_work(banded, *exact, "row_band")
 
 
 def _edges(runs: DataFrame) -> DataFrame:

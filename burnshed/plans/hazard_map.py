@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from burnshed.operators.cover import basin_spans, span_cells
+from burnshed.operators.cover import basin_spans
 from burnshed.operators.hazard import hazard_index
-from burnshed.operators.raster import Raster
+from burnshed.operators.raster import Raster, paint_strips
 from burnshed.plans.features import basin_features, loaded_dem, loaded_outlines
 from burnshed.settings import HazardSettings
 from burnshed.sinks.rasters import read_tile_cells, write_tile_pyramid
@@ -33,4 +33,4 @@ def paint_basins(outlines: DataFrame, basins: DataFrame, column: str, grids: Dat
     """A raster on ``grids`` in which each cell has the greatest value of ``column`` among the basins that touch it."""
     valued = outlines.join(basins.select("huc_id", column).dropna(), "huc_id")
     spans = basin_spans(valued, grids, carried=[column])
-    return Raster.from_cells(span_cells(spans), grids.drop("nodata"), f"float({column})")
+    return Raster.from_strips(paint_strips(spans, f"float({column})"), grids.drop("nodata"))
